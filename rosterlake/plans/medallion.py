@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from rosterlake.plans.exporting import export_reports
 from rosterlake.plans.extraction import extract
 from rosterlake.plans.loading import load_latest
-from rosterlake.plans.publishing import register_views, verify
+from rosterlake.plans.publishing import GoldViews
 from rosterlake.sources.lakehouse import Lakehouse
 
 
@@ -25,6 +25,5 @@ def run_all(
     if responses is not None:
         extract(lake, responses, now)
     load_latest(lake)
-    register_views(lake.bronze.read(), lake.catalogue())
-    verify(lake.spark)
+    GoldViews(lake).verify()
     return export_reports(lake.spark, report_folder, now).read("summary_report/parquet")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 
 from rosterlake.model import Catalogue
 from rosterlake.operators import views
@@ -35,15 +35,8 @@ def register_views(archive: DataFrame, catalogue: Catalogue) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def verify(spark: SparkSession) -> Row:
-    """Read the dashboard summary, which touches all four tables, and log it."""
-    summary = spark.table("dashboard_summary").first()
-    logger.info("Gold layer: %s", summary.asDict())
-    return summary
-
-
-class Gold:
-    """The published views of a lakehouse. They store no rows, and follow its commits.
+class GoldViews:
+    """The views of a lakehouse, published on creation. They store no rows and follow its commits.
 
     Commits through the given handle renew the views at once. Those of other processes are picked
     up by ``sql`` and ``refresh``.
@@ -53,8 +46,7 @@ class Gold:
         self._lake = lake
         self._shown: tuple[list[str], int] | None = None
         self.refresh()
-        lake.bronze.listeners.append(self.refresh)
-        lake.silver.listeners.append(self.refresh)
+        lake.bronze.on_change = lake.silver.on_change = self.refresh
 
     def refresh(self) -> None:
         """Point the views at the layers' present state, if that is not the one they show."""
@@ -68,3 +60,9 @@ class Gold:
         """Answer SQL over the layer tables and gold views; ``:name`` marks a parameter."""
         self.refresh()
         return self._lake.spark.sql(text, args=dict(parameters or {}))
+
+    def verify(self) -> Row:
+        """Read the dashboard summary, which touches all four tables, and log it."""
+        summary = self.sql("SELECT * FROM dashboard_summary").first()
+        logger.info("Gold layer: %s", summary.asDict())
+        return summary

@@ -16,7 +16,7 @@ from rosterlake.plans import loading
 from rosterlake.plans.exporting import export_catalogue, export_reports
 from rosterlake.plans.extraction import extract
 from rosterlake.plans.medallion import run_all
-from rosterlake.plans.publishing import register_views, verify
+from rosterlake.plans.publishing import GoldViews, register_views
 from rosterlake.plans.recovery import rehearse_recovery
 from rosterlake.plans.setup import set_up_layers
 from rosterlake.queries.workspace import RUN_TIME, adopt_tables
@@ -113,9 +113,9 @@ def silver_load_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold views, replace them, and read each by name for its control totals."""
-    for _ in range(2):
-        register_views(read_bronze(spark, data_dir), read_silver(spark, data_dir))
-    verify(spark)
+    lake = adopt_tables(spark, data_dir)
+    GoldViews(lake)
+    GoldViews(lake).verify()
     measures = {
         (view,): spark.sql(f"SELECT {column} FROM {view}") for view, column in VIEW_MEASURES.items()
     }

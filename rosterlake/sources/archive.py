@@ -24,7 +24,7 @@ class Archive:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = StoragePath(spark, root)
-        self.listeners: list[Callable[[], object]] = []
+        self.on_change: Callable[[], None] = lambda: None
 
     def adopt(self, path: str) -> None:
         """Take an existing table of pages as the start of the archive, without copying it."""
@@ -55,8 +55,7 @@ class Archive:
         ordered = pages.select(*PAGE.names).sortWithinPartitions("snapshot_id", "page_no")
         ordered.write.parquet(draft.uri)
         draft.move_to(self.root / f"from-{first_snapshot_id:012d}")
-        for listener in self.listeners:
-            listener()
+        self.on_change()
 
     def create(self) -> None:
         """Store the columns and types of an archive that has no files yet."""

@@ -37,6 +37,10 @@ FORMAT_OPTIONS: dict[str, dict[str, str]] = {
     "text": {},
 }
 
+# CSV holds null as nothing and the empty text as "". The reader keeps the two apart only if its
+# stand-in for null is something else; this one is a Unicode noncharacter.
+_READ_OPTIONS = {"nullValue": "\uffff"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -47,8 +51,8 @@ class Table:
 
     def scan(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         """The rows in ``paths``. Without paths, a frame that the optimizer knows to be empty."""
-        reader = spark.read.schema(self.schema).options(**FORMAT_OPTIONS[self.file_format])
-        rows = reader.load(paths, self.file_format)
+        options = FORMAT_OPTIONS[self.file_format] | _READ_OPTIONS
+        rows = spark.read.load(paths, self.file_format, self.schema, **options)
         return rows if paths else rows.limit(0)
 
 
@@ -83,7 +87,7 @@ class TableStore:
         self.spark = spark
         self.root = StoragePath(spark, root)
         self.tables = tables
-        self.listeners: list[Callable[[], object]] = []
+        self.on_change: Callable[[], None] = lambda: None
         self._manifests = self.root / "_commits"
 
     def locate(self, folder: str) -> str:
@@ -147,6 +151,5 @@ class TableStore:
             "properties": {**base.properties, **properties},
         }
         self._manifests.publish_text(f"{base.number + 1:012d}.json", json.dumps(manifest, indent=1))
-        for listener in self.listeners:
-            listener()
+        self.on_change()
         return Version(self, **manifest)
