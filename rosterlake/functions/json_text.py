@@ -3,100 +3,88 @@
 On its own, ``from_json`` accepts single quotes and ``NaN``, and ignores whatever follows the first
 value. Here a text is parsed as the first of two array elements, the second being a seal made from
 its hash: the seal is found in its place only if the text was exactly one value.
+
+The functions take and return SQL expressions. Spark receives those in one call, where the same
+expression built from columns would take hundreds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+ANY_OBJECT = "map<string, string>"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'misfit')"""
+_IS_PAIR = "framed.misfit IS NULL AND array_size(framed.pair) <=> 2"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` evaluated once however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is evaluated only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
 
+def _seal(text: str) -> str:
+    return f"string(xxhash64({text}))"
 
-def _is_whole(framed: Column) -> Column:
-    return framed["misfit"].isNull() & (F.size(framed["pair"]) == 2)
 
-
-def parse_object(text: Column, fields: str) -> Column:
+def parse_object(text: str, fields: str) -> str:
     """A struct of the DDL ``fields``; null unless ``text`` is one JSON object that fits them."""
-    framed = F.concat(F.lit('{"pair":['), text, F.lit(',{"seal":"'), _seal(text), F.lit('"}]}'))
+    frame = f"""concat('{{"pair":[', {text}, ',{{"seal":"', {_seal(text)}, '"}}]}}')"""
     layout = f"pair array<struct<seal: string, {fields}>>, misfit string"
-
-    def unframe(parsed: Column) -> Column:
-        sealed = _is_whole(parsed) & (F.get(parsed["pair"], 1)["seal"] == _seal(text))
-        return F.when(sealed, F.get(parsed["pair"], 0))
-
-    return _let(F.from_json(framed, layout, _STRICT), unframe)
+    return let(
+        "framed",
+        f"from_json({frame}, '{layout}', {_STRICT})",
+        f"if({_IS_PAIR} AND get(framed.pair, 1).seal = {_seal(text)}, get(framed.pair, 0), NULL)",
+    )
 
 
-def is_json(text: Column) -> Column:
+def is_json(text: str) -> str:
     """Whether ``text`` is exactly one JSON value, of any shape. False for null."""
-    framed = F.concat(F.lit('{"pair":['), text, F.lit(',"'), _seal(text), F.lit('"]}'))
-    any_value = _let(
-        F.from_json(framed, "pair array<string>, misfit string", _STRICT),
-        lambda parsed: _is_whole(parsed) & F.get(parsed["pair"], 1).eqNullSafe(_seal(text)),
+    frame = f"""concat('{{"pair":[', {text}, ',"', {_seal(text)}, '"]}}')"""
+    any_value = let(
+        "framed",
+        f"from_json({frame}, 'pair array<string>, misfit string', {_STRICT})",
+        f"{_IS_PAIR} AND get(framed.pair, 1) <=> {_seal(text)}",
     )
     # Objects, the usual case, are skimmed without being copied.
-    return parse_object(text, "unused: string").isNotNull() | any_value
+    return f"({parse_object(text, 'unused: string')} IS NOT NULL OR {any_value})"
 
 
-def integer_id(text: Column) -> Column:
+def integer_id(text: str) -> str:
     """The 64-bit integer that ``text`` spells in JSON's notation; null for anything else."""
-    return F.when(text.rlike(r"^-?(0|[1-9][0-9]*)\z"), text.try_cast("bigint"))
+    return rf"if({text} RLIKE r'^-?(0|[1-9][0-9]*)\z', try_cast({text} AS bigint), NULL)"
 
 
-def last_members(members: Column) -> Column:
-    """Of an array of ``(key, value)`` structs, those whose key does not come again later."""
-    return F.filter(
-        members,
-        lambda member, index: ~F.array_contains(
-            F.slice(members["key"], index + 2, F.size(members)), member["key"]
-        ),
-    )
+def last_members(members: str) -> str:
+    """Of an array of structs with a ``key``, those whose key does not come again later."""
+    later_keys = "slice(members.key, place + 2, size(members))"
+    is_last = f"(candidate, place) -> NOT array_contains({later_keys}, candidate.key)"
+    return let("members", members, f"filter(members, {is_last})")
 
 
-def without_superseded_keys(text: Column, list_key: str) -> Column:
+def without_superseded_keys(text: str, list_key: str) -> str:
     """Valid JSON rewritten so that only the last of a repeated key remains.
 
     This covers the root object and the objects in its array ``list_key``. A typed parse rejects a
     wrongly typed value even when a later value of the same key replaces it; this is the way to
     give such a text a second reading. Null if the root is no object.
     """
-    # Read as text, the string "[]" and the array [] look alike, so strings wear a mark meanwhile.
-    marked = F.regexp_replace(text, f'"{_STRING_BODY}"', '"~$1"')
-
-    def literal(value: Column) -> Column:
-        quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
-        return F.coalesce(F.when(value.startswith("~"), quoted), value, F.lit("null"))
 
-    def rewrite_object(source: Column, rewrite_value: Callable[[Column], Column]) -> Column:
-        members = _let(F.map_entries(F.from_json(source, "map<string, string>")), last_members)
-        texts = F.transform(members, lambda m: F.concat_ws(":", literal(m["key"]), rewrite_value(m)))
-        return F.concat(F.lit("{"), F.array_join(texts, ","), F.lit("}"))
+    def as_written(value: str) -> str:
+        quoted = f"btrim(to_json(array({value})), '[]')"
+        return f"if(startswith({value}, '~'), {quoted}, coalesce({value}, 'null'))"
 
-    def rewrite_element(element: Column) -> Column:
-        return F.coalesce(rewrite_object(element, lambda m: literal(m["value"])), literal(element))
+    def rewritten_object(source: str, value: str) -> str:
+        members = last_members(f"map_entries(from_json({source}, '{ANY_OBJECT}'))")
+        texts = f"transform({members}, member -> concat({as_written('member.key')}, ':', {value}))"
+        return f"concat('{{', array_join({texts}, ','), '}}')"
 
-    def rewrite_root_value(member: Column) -> Column:
-        is_list = (member["key"] == f"~{list_key}") & member["value"].startswith("[")
-        elements = F.transform(F.from_json(member["value"], "array<string>"), rewrite_element)
-        rewritten = F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))
-        return F.when(is_list, rewritten).otherwise(literal(member["value"]))
+    plain_value = as_written("member.value")
+    element = f"coalesce({rewritten_object('element', plain_value)}, {as_written('element')})"
+    elements = f"transform(from_json(member.value, 'array<string>'), element -> {element})"
+    is_list = f"member.key = '~{list_key}' AND startswith(member.value, '[')"
+    root_value = f"if({is_list}, concat('[', array_join({elements}, ','), ']'), {plain_value})"
 
-    return F.regexp_replace(rewrite_object(marked, rewrite_root_value), f'"~{_STRING_BODY}"', '"$1"')
+    # Read as text, the string "[]" and the array [] look alike, so strings wear a ~ meanwhile.
+    marked = f"""regexp_replace({text}, r'"{_STRING_BODY}"', '"~$1"')"""
+    return f"""regexp_replace({rewritten_object(marked, root_value)}, r'"~{_STRING_BODY}"', '"$1"')"""

@@ -1,4 +1,7 @@
-"""Quotients with a defined rounding: exact and half up in views, binary and half even in text."""
+"""Quotients with a defined rounding: exact and half up in views, binary and half even in text.
+
+The operands are SQL expressions for non-negative integers.
+"""
 
 from __future__ import annotations
 
@@ -6,22 +9,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exact_ratio(numerator: Column, denominator: Column, places: int) -> Column:
-    """The quotient of two counts, rounded half up; null if the denominator is 0.
+def exact_ratio(numerator: str, denominator: str, places: int) -> Column:
+    """The quotient rounded half up; null if the denominator is 0.
 
     The rounding is done on integers, because a double cannot hold a tie such as 1.005.
     """
     scale = 10**places
-    doubled = numerator.cast("decimal(20, 0)") * (2 * scale) + denominator
-    return F.call_function("div", doubled, F.nullifzero(denominator * 2)) / float(scale)
+    doubled = f"CAST({numerator} AS decimal(20, 0)) * {2 * scale} + ({denominator})"
+    return F.expr(f"(({doubled}) div nullif(2 * ({denominator}), 0)) / {scale}D")
 
 
-def percentage(count: Column, total: Column) -> Column:
+def percentage(count: str, total: str) -> Column:
     """``count`` as a percentage of ``total``, rounded half up to two decimals."""
-    return exact_ratio(count * 100, total, 2)
+    return exact_ratio(f"100 * ({count})", total, places=2)
 
 
-def ratio_text(numerator: Column, denominator: Column, places: int) -> Column:
+def ratio_text(numerator: str, denominator: str, places: int) -> Column:
     """The floating-point quotient as ``printf`` shows it; null if the denominator is 0."""
-    pattern = F.lit("0." + "0" * places)
-    return F.call_function("format_number", F.try_divide(numerator, denominator), pattern)
+    return F.expr(f"format_number(try_divide({numerator}, {denominator}), '0.{'0' * places}')")

@@ -43,16 +43,11 @@ ABILITY_RULES = (
     max_length("name", NAME_LIMIT),
 )
 
-
-def entity_fault() -> Column:
-    """The first rule that an entity row breaks, such as ``name_max_length``; null if it is valid."""
-    cases = " ".join(f"WHEN {rule.broken} THEN '{rule.column}_{rule.name}'" for rule in ENTITY_RULES)
-    return F.expr(f"CASE {cases} END")
-
-
-def is_valid_entity() -> Column:
-    """Whether an entity row, staged or parsed, may be stored. Never null."""
-    return entity_fault().isNull()
+# The first rule that an entity row breaks, such as ``name_max_length``; null if it is valid.
+ENTITY_FAULT = "CASE {} END".format(
+    " ".join(f"WHEN {rule.broken} THEN '{rule.column}_{rule.name}'" for rule in ENTITY_RULES)
+)
+IS_VALID_ENTITY = f"{ENTITY_FAULT} IS NULL"
 
 
 def storable_name() -> Column:

@@ -11,7 +11,6 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -91,7 +90,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def union_tagged(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Stack named frames, with each row's frame name in a leading column ``tag``."""
-    return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items())
+    return union_all(rows.selectExpr(f"'{name}' AS {tag}", "*") for name, rows in frames.items())
 
 
 class Catalogue(NamedTuple):

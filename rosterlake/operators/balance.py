@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlake.functions.aggregates import named, sums
 from rosterlake.functions.collation import folded
 from rosterlake.functions.numbers import exact_ratio
 from rosterlake.model import FULL_KIT
@@ -33,9 +34,7 @@ _TOTALS = {
 
 def _totals_by_spelling(kits: DataFrame) -> DataFrame:
     """Additive totals for each pair of spellings, relabelled with their groups' shown spellings."""
-    totals = kits.groupBy("tier", "category").agg(
-        *(F.expr(f"{total} AS {name}") for name, total in _TOTALS.items())
-    )
+    totals = kits.groupBy("tier", "category").agg(*named(_TOTALS))
     return with_shown_spellings(totals, "tier", "category")
 
 
@@ -43,13 +42,13 @@ def _cells(kits: DataFrame) -> DataFrame:
     return (
         fully_labelled(_totals_by_spelling(kits))
         .groupBy("tier", "category")
-        .agg(F.sum("entity_count").alias("entity_count"), F.sum("abilities").alias("abilities"))
+        .agg(*sums(["entity_count", "abilities"]))
     )
 
 
 def average_abilities(kits: DataFrame) -> DataFrame:
     """The mean kit size of each cell that has entities, rounded half up to four decimals."""
-    mean = exact_ratio(F.col("abilities"), F.col("entity_count"), places=4)
+    mean = exact_ratio("abilities", "entity_count", places=4)
     return _cells(kits).select("tier", "category", mean.alias("avg_abilities"))
 
 
@@ -90,8 +89,7 @@ def heatmap(averages: DataFrame) -> DataFrame:
 def completeness_cube(kits: DataFrame) -> DataFrame:
     """Full kits, empty kits and mean sizes per cell, per tier, per category and overall."""
     level = "elt(int(grouping_id()) + 1, 'tier_category', 'tier', 'category', 'all') AS level"
-    totals = (F.sum(name).alias(name) for name in _TOTALS)
-    cube = _totals_by_spelling(kits).cube("tier", "category").agg(F.expr(level), *totals)
+    cube = _totals_by_spelling(kits).cube("tier", "category").agg(F.expr(level), *sums(_TOTALS))
     return cube.selectExpr(
         "level",
         "tier",

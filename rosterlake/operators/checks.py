@@ -62,7 +62,7 @@ def reconcile(stored: Catalogue, pages: DataFrame) -> DataFrame:
     kept = stored.stacked().select("kind", "id", F.struct(*compared).alias("kept"))
     differing = ", ".join(f"if(listed.{name} <=> kept.{name}, NULL, '{name}')" for name in compared)
     return (
-        listed.join(kept, ["kind", "id"], "full")
+        listed.join(kept, ["id", "kind"], "full")
         .where("NOT listed <=> kept")
         .selectExpr(
             "kind",

@@ -7,24 +7,25 @@ A page holds one JSON document::
 
 Each element of ``list`` is an *entry*: one sighting of an entity. Keys are case-sensitive, other
 keys are ignored, the last of a repeated key counts, and null reads as missing. Ids may be quoted.
-A page is *corrupt* if it is no JSON object or an array or object above has another type.
+A page is *corrupt* if it is no JSON object, or if an array or object above has another type.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.json_text import (
     integer_id,
     is_json,
+    let,
     parse_object,
     without_superseded_keys,
 )
-from rosterlake.functions.rules import entity_fault
-from rosterlake.model import ABILITY_ORDER, ENTITY_VALUES, ENTRY_ORDER, KINDS
+from rosterlake.functions.rules import ENTITY_FAULT
+from rosterlake.model import ABILITY_ORDER, ENTITY_VALUES, KINDS
 
 # The document's keys for the entry list, the two labels and the two kinds of ability.
 LIST_KEY = "list"
@@ -42,29 +43,27 @@ def document_layout(label_type: str, ability_type: str) -> str:
     return f"{LIST_KEY}: array<struct<id: string, name: string, {', '.join(labels + abilities)}>>"
 
 
-def read_document(payload: Column, layout: str) -> Column:
-    """A generator of one value: the payload read with ``layout``, or null if the page is corrupt.
+def read_document(layout: str) -> str:
+    """The select item ``document``: the payload read with ``layout``, null if the page is corrupt.
 
-    As a generator it is evaluated once per page. As a plain column, the optimizer would copy the
-    parse into every filter that it pushes down.
+    It is a generator of one value, and so is evaluated once per page. Were it a plain column, the
+    optimizer would copy the parse into every filter that it pushes down.
     """
-    rewritten = F.array(without_superseded_keys(payload, LIST_KEY))
-    second_reading = F.transform(rewritten, lambda text: parse_object(text, layout))[0]
-    document = F.coalesce(parse_object(payload, layout), F.when(is_json(payload), second_reading))
-    return F.explode(F.array(document))
+    rewritten = without_superseded_keys("payload", LIST_KEY)
+    second_reading = let("rewritten", rewritten, parse_object("rewritten", layout))
+    readings = f"{parse_object('payload', layout)}, if({is_json('payload')}, {second_reading}, NULL)"
+    return f"explode(array(coalesce({readings}))) AS document"
 
 
 def spread_pages(pages: DataFrame) -> DataFrame:
-    """Redistribute pages that lie in too few splits to keep the cores busy parsing them.
+    """Redistribute pages that lie in too few splits to keep half of the cores busy parsing them.
 
     Pages compress so well that one split can hold gigabytes of text, and the pages of a snapshot
     lie together. The check reads no payloads, and an input that is large enough is left as it is.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    busy_splits = pages.select(F.spark_partition_id().alias("split")).agg(
-        F.approx_count_distinct("split")
-    )
-    if busy_splits.first()[0] * 2 > cores:
+    splits = pages.selectExpr("spark_partition_id()")
+    if splits.rdd.getNumPartitions() * 2 > cores and splits.distinct().count() * 2 > cores:
         return pages
     return pages.repartition(cores, "snapshot_id", "page_no")
 
@@ -76,8 +75,7 @@ def parse_pages(pages: DataFrame, ability_fields: Sequence[str] = ABILITY_FIELDS
     """
     ability_type = f"struct<{', '.join(f'{name}: string' for name in ability_fields)}>"
     layout = document_layout("struct<name: string>", ability_type)
-    document = read_document(F.col("payload"), layout).alias("document")
-    return spread_pages(pages).select(*PAGE_COLUMNS, document)
+    return spread_pages(pages).selectExpr(*PAGE_COLUMNS, read_document(layout))
 
 
 def page_contents(pages: DataFrame) -> DataFrame:
@@ -102,19 +100,21 @@ def page_entries(pages: DataFrame, ability_fields: Sequence[str] = ABILITY_FIELD
     Besides the page's columns and ``corrupt``, a row has ``pos``, ``id``, ``name``, ``tier``,
     ``category``, the arrays ``power`` and ``gadget``, and ``fault``: why the entry is invalid.
     """
-    unnested = parse_pages(pages, ability_fields).selectExpr(
-        *PAGE_COLUMNS, "document IS NULL AS corrupt", f"document.{LIST_KEY} AS entries"
-    )
-    flat = unnested.select("*", F.posexplode_outer("entries").alias("pos", "entry")).select(
-        *PAGE_COLUMNS,
-        "corrupt",
-        "pos",
-        integer_id(F.col("entry.id")).alias("id"),
-        "entry.name",
-        *(F.expr(f"entry.{key}.name AS {label}") for label, key in LABEL_KEYS.items()),
-        *(F.expr(f"entry.{key} AS {kind}") for kind, key in ABILITY_KEYS.items()),
+    return (
+        parse_pages(pages, ability_fields)
+        .selectExpr(*PAGE_COLUMNS, "document IS NULL AS corrupt", f"document.{LIST_KEY} AS entries")
+        .selectExpr("*", "posexplode_outer(entries) AS (pos, entry)")
+        .selectExpr(
+            *PAGE_COLUMNS,
+            "corrupt",
+            "pos",
+            f"{integer_id('entry.id')} AS id",
+            "entry.name",
+            *(f"entry.{key}.name AS {label}" for label, key in LABEL_KEYS.items()),
+            *(f"entry.{key} AS {kind}" for kind, key in ABILITY_KEYS.items()),
+        )
+        .selectExpr("*", f"nvl2(pos, {ENTITY_FAULT}, NULL) AS fault")
     )
-    return flat.withColumn("fault", F.when(F.isnotnull("pos"), entity_fault()))
 
 
 def valid_entries(entries: DataFrame) -> DataFrame:
@@ -126,64 +126,81 @@ def _ability_texts(entries: DataFrame) -> list[str]:
     return [name for name in entries.schema[KINDS[0]].dataType.elementType.names if name != "id"]
 
 
-def entry_abilities(entries: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """One row per ability of the entries, with its place, ``kind`` and owner's ``entity_id``."""
-    place = [*PAGE_COLUMNS, "pos", "kind"]
+def entry_abilities(
+    entries: DataFrame, kinds: Sequence[str] = KINDS, carry: Sequence[str] = ()
+) -> DataFrame:
+    """One row per ability, with its place, ``kind``, ``entity_id`` and the columns to ``carry``."""
+    place = [*carry, *PAGE_COLUMNS, "pos", "kind"]
     lists = ", ".join(f"'{kind}', {kind}" for kind in kinds)
     return (
         entries.selectExpr("*", f"stack({len(kinds)}, {lists}) AS (kind, listed)")
         .selectExpr(*place, "id AS entity_id", "posexplode(listed) AS (ability_pos, ability)")
-        .select(
+        .selectExpr(
             *place,
             "ability_pos",
-            integer_id(F.col("ability.id")).alias("id"),
+            f"{integer_id('ability.id')} AS id",
             "entity_id",
             *(f"ability.{name}" for name in _ability_texts(entries)),
         )
     )
 
 
+def _own_and_ability_rows(entries: DataFrame) -> DataFrame:
+    """Each row once with the ``kind`` ``entity``, and once more for each ``ability`` it lists."""
+    lists = ", ".join(f"'{kind}', {kind}" for kind in KINDS)
+    itself = f"CAST(array(NULL) AS {entries.schema[KINDS[0]].dataType.simpleString()})"
+    return entries.selectExpr(
+        "*", f"stack({1 + len(KINDS)}, 'entity', {itself}, {lists}) AS (kind, listed)"
+    ).selectExpr("*", "posexplode(listed) AS (ability_pos, ability)")
+
+
 def entry_records(entries: DataFrame) -> DataFrame:
     """Entries and their abilities as rows of one shape, so that one parse serves all three tables.
 
     ``kind`` is ``entity``, ``power`` or ``gadget``, and an entity is its own ``entity_id``.
     Records without an id are left out.
     """
-    lists = ", ".join(f"'{kind}', {kind}" for kind in KINDS)
-    itself = f"CAST(array(NULL) AS {entries.schema[KINDS[0]].dataType.simpleString()})"
     texts = _ability_texts(entries)
 
-    def value(name: str) -> Column:
+    def value(name: str) -> str:
         own = name if name in ENTITY_VALUES else "NULL"
         listed = f"ability.{name}" if name in texts else "NULL"
-        return F.expr(f"if(kind = 'entity', {own}, {listed}) AS {name}")
-
-    record_id = F.when(F.col("kind") == "entity", F.col("id")).otherwise(
-        integer_id(F.col("ability.id"))
-    )
-    return (
-        entries.selectExpr("*", f"stack(3, 'entity', {itself}, {lists}) AS (kind, listed)")
-        .selectExpr("*", "posexplode(listed) AS (ability_pos, ability)")
-        .select(
-            *PAGE_COLUMNS,
-            "pos",
-            "ability_pos",
-            "kind",
-            record_id.alias("id"),
-            F.col("id").alias("entity_id"),
-            *map(value, dict.fromkeys([*ENTITY_VALUES, *texts])),
-        )
-        .where("id IS NOT NULL")
+        return f"if(kind = 'entity', {own}, {listed}) AS {name}"
+
+    records = _own_and_ability_rows(entries).selectExpr(
+        *ABILITY_ORDER,
+        "kind",
+        f"if(kind = 'entity', id, {integer_id('ability.id')}) AS id",
+        "id AS entity_id",
+        *map(value, dict.fromkeys([*ENTITY_VALUES, *texts])),
     )
+    return records.where("id IS NOT NULL")
 
 
 def winning_records(entries: DataFrame) -> DataFrame:
     """One record per kind and id, by the loads' rules: an entity's last and an ability's first."""
-    records = entry_records(entries).drop("source")
-    values = [name for name in records.columns if name not in ("kind", "id", *ABILITY_ORDER)]
-    last = f"max(struct({', '.join([*ENTRY_ORDER, 'ability_pos', *values])}))"
-    first = f"min(struct({', '.join([*ABILITY_ORDER, *values])}))"
-    winner = f"coalesce({last} FILTER (WHERE kind = 'entity'), {first} FILTER (WHERE kind != 'entity'))"
-    return records.groupBy("kind", "id").agg(F.expr(winner).alias("winner")).select(
-        "kind", "id", "winner.extraction_date", *(f"winner.{name}" for name in values)
+    records = entry_records(entries)
+    record = f"struct({', '.join(name for name in records.columns if name not in ('id', 'kind'))})"
+    last, first = f"max(if(kind = 'entity', {record}, NULL))", f"min({record})"
+    winners = records.groupBy("id", "kind").agg(F.expr(f"coalesce({last}, {first}) AS winner"))
+    return winners.selectExpr("id", "kind", "winner.*")
+
+
+def unloadable_records(entries: DataFrame) -> DataFrame:
+    """The place, ``kind`` and ``reason`` of every page, entry and ability that no load can take."""
+    reason = f"""CASE
+        WHEN corrupt THEN 'corrupt_page'
+        WHEN kind = 'entity' THEN fault
+        WHEN fault IS NOT NULL THEN 'invalid_owner'
+        WHEN {integer_id("ability.id")} IS NULL THEN 'id_not_null'
+    END"""
+    records = _own_and_ability_rows(entries).selectExpr(
+        "snapshot_id",
+        "extraction_date",
+        "page_no",
+        "pos",
+        "if(corrupt, 'page', kind) AS kind",
+        "if(kind = 'entity', NULL, ability_pos) AS ability_pos",
+        f"{reason} AS reason",
     )
+    return records.where("reason IS NOT NULL")

@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rosterlake.functions.aggregates import kind_counts, named
 from rosterlake.functions.collation import folded, ladder_rank
 from rosterlake.functions.numbers import percentage
 from rosterlake.functions.times import time_literal
-from rosterlake.model import ENTITY_VALUES, KINDS, SNAPSHOT, TIER_LADDER, union_all
+from rosterlake.model import ENTITY_VALUES, SNAPSHOT, TIER_LADDER, union_all
 from rosterlake.operators.documents import (
     entry_abilities,
     entry_records,
@@ -45,7 +46,7 @@ def sightings(archive: DataFrame) -> DataFrame:
     return _last_entries(entries, ["id", "source", *SNAPSHOT])
 
 
-def _timeline() -> Window:
+def _timeline() -> WindowSpec:
     return Window.partitionBy("id", "source").orderBy(*SNAPSHOT)
 
 
@@ -55,10 +56,7 @@ def kit_sizes_of_entries(entries: DataFrame) -> DataFrame:
     kits = (
         winning_records(entries)
         .groupBy("entity_id")
-        .agg(
-            F.expr(f"max({own}) FILTER (WHERE kind = 'entity') AS own"),
-            *(F.expr(f"count_if(kind = '{kind}') AS {kind}_count") for kind in KINDS),
-        )
+        .agg(F.expr(f"max({own}) FILTER (WHERE kind = 'entity') AS own"), *kind_counts())
     )
     return kits.selectExpr(
         "entity_id AS id",
@@ -146,12 +144,12 @@ def tier_mix(archive: DataFrame) -> DataFrame:
     """The tier distribution within each snapshot of each source."""
     snapshot = ("source", "snapshot_id", "extraction_date")
     spellings = sightings(archive).groupBy(*snapshot, "tier").count()
-    total = F.sum("entity_count").over(Window.partitionBy(*snapshot))
+    total = f"sum(entity_count) OVER (PARTITION BY {', '.join(snapshot)})"
     return (
         with_shown_spellings(spellings, "tier")
         .groupBy(*snapshot, "tier")
         .agg(F.sum("count").alias("entity_count"))
-        .withColumn("percentage", percentage(F.col("entity_count"), total))
+        .withColumn("percentage", percentage("entity_count", total))
         .where("tier IS NOT NULL")
     )
 
@@ -251,33 +249,47 @@ def dashboard_history(archive: DataFrame) -> DataFrame:
 
 
 def ability_revisions(archive: DataFrame) -> DataFrame:
-    """The abilities that were listed with several names, descriptions or owners."""
-    listings = entry_abilities(valid_entries(page_entries(archive))).where("id IS NOT NULL")
-    # Most listings repeat the one before, so texts cross the first shuffle only.
-    variants = listings.groupBy("id", "kind", "entity_id", "name", "description").agg(
-        F.collect_set(F.struct(*SNAPSHOT)).alias("snapshots")
-    )
-    facts = variants.selectExpr(
-        "id",
-        "kind",
-        """stack(4,
-            'name', name, NULL, 'description', description, NULL,
-            'owner', string(entity_id), NULL, 'snapshot', '', snapshots
-        ) AS (facet, text, snapshots)""",
+    """The abilities that were listed with several names, descriptions or owners.
+
+    Most listings repeat an earlier one, so they are first reduced to distinct variants. A variant
+    notes the snapshots that list it as bits, 64 snapshots to a word.
+    """
+    steps = archive.select(*SNAPSHOT).distinct()
+    steps = steps.withColumn("step", F.row_number().over(Window.orderBy(*SNAPSHOT)))
+    entries = Lookup(steps, SNAPSHOT).join(valid_entries(page_entries(archive)), "inner", ["page_no"])
+    seen = {
+        "snapshots": "bit_or(snapshots)",
+        "first_seen": "min(first_seen)",
+        "last_seen": "max(last_seen)",
+    }
+    variants = (
+        entry_abilities(entries, carry=["step"])
+        .where("id IS NOT NULL")
+        .selectExpr(
+            "*",
+            "step div 64 AS word",
+            "shiftleft(1L, step % 64) AS snapshots",
+            "extraction_date AS first_seen",
+            "extraction_date AS last_seen",
+        )
+        .groupBy("id", "kind", "entity_id", "name", "description", "word")
+        .agg(*named(seen))
     )
-    distinct_facts = (
-        facts.where("text IS NOT NULL")
-        .select("id", "kind", "facet", "text", F.inline_outer("snapshots"))
-        .distinct()
+    facets = """stack(4,
+        'name', name, 'description', description, 'owner', string(entity_id), 'word', string(word)
+    ) AS (facet, value)"""
+    values = (
+        variants.selectExpr("*", facets)
+        .where("value IS NOT NULL")
+        .groupBy("id", "kind", "facet", "value")
+        .agg(*named(seen))
     )
-    facets = ("name", "description", "owner", "snapshot")
+    counts = {f"{facet}_count": f"count_if(facet = '{facet}')" for facet in ("name", "description", "owner")}
+    counts["snapshot_count"] = "sum(if(facet = 'word', bit_count(snapshots), 0))"
     return (
-        distinct_facts.groupBy("kind", "id")
-        .agg(
-            *(F.expr(f"count_if(facet = '{facet}') AS {facet}_count") for facet in facets),
-            F.min("extraction_date").alias("first_seen"),
-            F.max("extraction_date").alias("last_seen"),
-        )
+        values.groupBy("kind", "id")
+        .agg(*named(counts | seen))
+        .drop("snapshots")
         .where("greatest(name_count, description_count, owner_count) > 1")
     )
 

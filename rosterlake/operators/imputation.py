@@ -99,8 +99,8 @@ def impute_categories(catalogue: Catalogue) -> DataFrame:
     texts = teachers.join(abilities, "inner", spread_by=["id"])
     weights = materialize(_train(texts, spellings, classes), "weights")
 
-    words = abilities.select("entity_id", F.explode(description_words()).alias("word")).union(
-        entities.select("id", F.lit(_PRIOR_WORD))
+    words = abilities.select("entity_id", "id", F.explode(description_words()).alias("word")).union(
+        entities.select("id", "id", F.lit(_PRIOR_WORD))
     )
     predicted = best_class(words, weights, classes, keys=["entity_id"])
     names = spellings.where("class_no IS NOT NULL").selectExpr(

@@ -11,9 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlake.functions.aggregates import named
 from rosterlake.functions.collation import folded, ladder_rank
 from rosterlake.model import DIMENSIONS, UNKNOWN
 
+# On label counts: the number of entities in all groups together.
+ALL_ENTITIES = "sum(entity_count) OVER ()"
+
 
 def with_shown_spellings(aggregated: DataFrame, *labels: str) -> DataFrame:
     """Replace each label by the bytewise smallest spelling that its group has in ``aggregated``."""
@@ -24,17 +28,18 @@ def with_shown_spellings(aggregated: DataFrame, *labels: str) -> DataFrame:
 
 def merge_spellings(counts: DataFrame, label: str, within: Sequence[str] = ()) -> DataFrame:
     """Add up ``entity_count`` over each label group, shown as its smallest spelling."""
-    return (
-        counts.groupBy(*within, folded(label).alias("_group"))
-        .agg(F.min(label).alias(label), F.sum("entity_count").alias("entity_count"))
-        .drop("_group")
-    )
+    merged = named({label: f"min({label})", "entity_count": "sum(entity_count)"})
+    return counts.groupBy(*within, folded(label)).agg(*merged).select(*counts.columns)
+
+
+def spelling_counts(entities: DataFrame, *keys: str) -> DataFrame:
+    """``entity_count`` for each exact spelling of the keys."""
+    return entities.groupBy(*keys).agg(F.expr("count(*) AS entity_count"))
 
 
 def label_counts(entities: DataFrame, label: str, within: Sequence[str] = ()) -> DataFrame:
     """``entity_count`` per label group. Null is a group of its own and stays null."""
-    spellings = entities.groupBy(*within, label).agg(F.count("*").alias("entity_count"))
-    return merge_spellings(spellings, label, within)
+    return merge_spellings(spelling_counts(entities, *within, label), label, within)
 
 
 def by_dimension(entities: DataFrame, *keep: str) -> DataFrame:
@@ -49,22 +54,19 @@ def fully_labelled(rows: DataFrame) -> DataFrame:
 
 def or_unknown(label: str) -> Column:
     """The label as it is displayed: ``Unknown`` for the null group."""
-    return F.coalesce(label, F.lit(UNKNOWN))
+    return F.expr(f"coalesce({label}, '{UNKNOWN}')")
 
 
-def all_entities() -> Column:
-    """On label counts: the number of entities in all groups together."""
-    return F.sum("entity_count").over(Window.partitionBy())
+def _position(label: str, rank: Column) -> Column:
+    order = Window.orderBy(rank, folded(or_unknown(label)), label)
+    return F.row_number().over(order).cast("bigint")
 
 
-def position_by_size(label: str) -> Column:
+def position_by_size(label: str, size: str = "entity_count") -> Column:
     """On label counts: the place from 1 by size, then displayed label, the null group first."""
-    order = F.desc("entity_count"), folded(or_unknown(label)), F.asc_nulls_first(label)
-    return F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return _position(label, F.desc(size))
 
 
 def position_on_ladder(label: str, ladder: Sequence[str]) -> Column:
     """On label counts: the place from 1 in ladder order, after the labels that are not on it."""
-    shown = or_unknown(label)
-    order = ladder_rank(shown, ladder), folded(shown), F.asc_nulls_first(label)
-    return F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return _position(label, ladder_rank(or_unknown(label), ladder))

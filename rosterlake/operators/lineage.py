@@ -14,12 +14,12 @@ from rosterlake.sources.scratch import materialize
 def _links(listings: DataFrame) -> DataFrame:
     """An edge from each owner of a shared ability to its smallest owner: a star, not all pairs."""
     shared = (
-        listings.groupBy("kind", "id")
+        listings.groupBy("id", "kind")
         .agg(F.min("entity_id").alias("hub"), F.count("*").alias("owners"))
         .where("owners > 1")
         .drop("owners")
     )
-    spokes = Lookup(shared, ["kind", "id"]).join(listings, "inner", spread_by=["entity_id"])
+    spokes = Lookup(shared, ["id", "kind"]).join(listings, "inner", spread_by=["entity_id"])
     return spokes.where("entity_id != hub").selectExpr("hub AS a", "entity_id AS b").distinct()
 
 

@@ -2,68 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.model import ENTITY_VALUES, KINDS, Catalogue, union_all
-from rosterlake.operators.documents import ABILITY_KEYS, LABEL_KEYS, LIST_KEY
-from rosterlake.operators.ordering import id_block, sum_before
+from rosterlake.functions.aggregates import named
+from rosterlake.model import KINDS, Catalogue, union_all
+from rosterlake.operators.documents import ABILITY_FIELDS, ABILITY_KEYS, LABEL_KEYS, LIST_KEY
+from rosterlake.operators.joins import Lookup
+from rosterlake.operators.ordering import with_group_places
 from rosterlake.sources.scratch import materialize
 
 RUN_LENGTH = 100
 
-_BLOCK = ["entity_id", "kind", "block"]
+_KIT = ["entity_id", "kind"]
 
 
-def _long_kit_blocks(abilities: DataFrame, run_length: int) -> DataFrame:
-    """The id blocks of kits that need several entries, with their ``count`` and what comes ``before``."""
-    kit = Window.partitionBy("entity_id", "kind")
-    blocks = (
-        abilities.groupBy(*_BLOCK)
-        .count()
-        .withColumns(
-            {"before": sum_before("count", kit.orderBy("block")), "total": F.sum("count").over(kit)}
-        )
-    )
-    return blocks.where(F.col("total") > run_length).drop("total")
+def _entries(catalogue: Catalogue, run_length: int) -> DataFrame:
+    """One row per entity and ``entry_no``, with that entry's runs in ``power`` and ``gadget``."""
+    abilities = catalogue.abilities().select(*_KIT, *ABILITY_FIELDS)
+    sizes = abilities.groupBy(_KIT).count()
+    long_kits = Lookup(materialize(sizes.where(F.col("count") > run_length), "kits"), _KIT)
+
+    # Only the kits that need several entries are ranked; the rest are shuffled just once.
+    short = long_kits.join(abilities, "left_anti", spread_by=["id"]).selectExpr("*", "0L AS entry_no")
+    long = with_group_places(long_kits.join(abilities, "left_semi", spread_by=["id"]), _KIT, ["id"])
+    long = long.selectExpr("*", f"place div {run_length} AS entry_no")
+
+    ability = f"struct({', '.join(ABILITY_FIELDS)})"
+    arrays = {kind: f"sort_array(collect_list(if(kind = '{kind}', {ability}, NULL)))" for kind in KINDS}
+    runs = union_all([short, long]).groupBy("entity_id", "entry_no").agg(*named(arrays))
+
+    numbers = long.selectExpr("entity_id AS id", "entry_no").distinct()
+    headers = catalogue.entity.join(numbers, "id", "left").fillna({"entry_no": 0})
+    return headers.join(runs.withColumnRenamed("entity_id", "id"), ["id", "entry_no"], "left")
 
 
 def catalogue_documents(catalogue: Catalogue, run_length: int = RUN_LENGTH) -> DataFrame:
     """The catalogue as JSON documents of one entry each, in a column ``value``.
 
     An entry holds at most ``run_length`` abilities of each kind, in id order. A longer kit goes on
-    in further entries of the same entity, numbered by ``entry_no``, so no document and no group
-    grows with the largest kit. Only those long kits are ranked, block by block.
+    in further entries of the same entity, numbered by ``entry_no``, so that neither a document nor
+    a task's share of the work grows with the largest kit.
     """
     if run_length < 1:
         raise ValueError("run_length must be at least 1")
-    abilities = catalogue.abilities().select(
-        "entity_id", "kind", id_block().alias("block"), "id", "name", "description"
-    )
-    blocks = materialize(_long_kit_blocks(abilities, run_length), "blocks")
-
-    short = abilities.join(blocks, _BLOCK, "left_anti").withColumn("place", F.lit(0))
-    in_block = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("id"))
-    long = abilities.join(blocks, _BLOCK).withColumn("place", F.col("before") + in_block - 1)
-    runs = (
-        union_all([short, long])
-        .selectExpr("*", f"place div {run_length} AS entry_no", "struct(id, name, description) AS item")
-        .groupBy("entity_id", "entry_no")
-        .agg(
-            *(
-                F.expr(f"sort_array(collect_list(if(kind = '{kind}', item, NULL))) AS {kind}")
-                for kind in KINDS
-            )
-        )
-        .withColumnRenamed("entity_id", "id")
-    )
-
-    covered = f"sequence(before div {run_length}, (before + count - 1) div {run_length})"
-    numbers = blocks.selectExpr("entity_id AS id", f"explode({covered}) AS entry_no").distinct()
-    headers = catalogue.entity.join(numbers, "id", "left").selectExpr(
-        "id", "coalesce(entry_no, 0) AS entry_no", *ENTITY_VALUES
-    )
-
     entry = F.struct(
         "id",
         "entry_no",
@@ -75,7 +57,7 @@ def catalogue_documents(catalogue: Catalogue, run_length: int = RUN_LENGTH) -> D
         *(F.expr(f"coalesce({kind}, array()) AS {key}") for kind, key in ABILITY_KEYS.items()),
     )
     document = F.to_json(F.struct(F.array(entry).alias(LIST_KEY)), {"ignoreNullFields": "true"})
-    return headers.join(runs, ["id", "entry_no"], "left").select(document.alias("value"))
+    return _entries(catalogue, run_length).select(document.alias("value"))
 
 
 def exported_entries(documents: DataFrame) -> DataFrame:

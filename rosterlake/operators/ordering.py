@@ -1,85 +1,115 @@
-"""Order-dependent results computed without bringing a whole group into one task."""
+"""Order-dependent results computed without bringing a whole group into one task.
+
+Where a window or a list would put a group in one place, the rows are instead range-partitioned into
+*slices*. Slices are of about equal size however the groups are skewed, and they follow each other
+in sort order, so each can be worked on alone and the outcomes put together afterwards.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rosterlake.functions.aggregates import comma_list, named
 from rosterlake.operators.joins import Lookup
 from rosterlake.sources.scratch import materialize
 
-_ID_BLOCK_BITS = 16
+_SLICE = "spark_partition_id() AS _slice"
 
 
 def _extreme_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    winner = extreme(F.struct(*order, *others)).alias("winner")
-    return rows.groupBy(*keys).agg(winner).select(*keys, "winner.*")
+    winner = F.expr(f"{extreme}(struct({', '.join([*order, *others])})) AS winner")
+    return rows.groupBy(*keys).agg(winner).selectExpr(*keys, "winner.*")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's least row by ``order``. It is reduced before the shuffle, so hot keys are safe."""
-    return _extreme_per_key(rows, keys, order, F.min)
+    """Each key's least row by ``order``. It is reduced before the shuffle, so hot keys are safe.
+
+    The rows get sorted by ``keys``, which is fastest with the most selective one in front.
+    """
+    return _extreme_per_key(rows, keys, order, "min")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's greatest row by ``order``, reduced before the shuffle like ``first_per_key``."""
-    return _extreme_per_key(rows, keys, order, F.max)
+    """Each key's greatest row by ``order``; otherwise like ``first_per_key``."""
+    return _extreme_per_key(rows, keys, order, "max")
+
+
+def sum_before(count: str, window: WindowSpec) -> Column:
+    """The sum of ``count`` over the earlier rows of an ordered window; 0 for the first row."""
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum(count).over(earlier))
 
 
-def id_block() -> Column:
-    """A number that rises with ``id`` and is shared by at most 65,536 ids.
+def name_lists(rows: DataFrame, key: str, group: Column, order: Sequence[str]) -> DataFrame:
+    """Per ``group`` of ``key`` values: the least ``key``, a ``name_count`` and all ``names``.
 
-    Adding it to a key splits that key's rows into bounded pieces without disturbing the id order.
+    The names are joined by commas in ``order``, SQL terms that leave no ties. They are sorted and
+    joined slice by slice, and only a group's finished pieces meet in one task.
     """
-    return F.shiftright("id", _ID_BLOCK_BITS)
+    sliced = rows.repartitionByRange(group, *map(F.expr, order)).selectExpr("*", _SLICE)
+    piece = {key: f"min({key})", "name_count": "count(*)", "names": comma_list("name", ", ".join(order))}
+    whole = {key: f"min({key})", "name_count": "sum(name_count)", "names": comma_list("names", "_slice")}
+    pieces = sliced.groupBy(group.alias("_group"), "_slice").agg(*named(piece))
+    return pieces.groupBy("_group").agg(*named(whole)).drop("_group")
 
 
-def sum_before(count: Column | str, window: Window) -> Column:
-    """The sum of ``count`` over the earlier rows of an ordered window; 0 for the first row."""
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(count).over(earlier), F.lit(0))
+def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows with a ``_slice``, and a ``_row`` number that counts up by one within each slice.
+
+    They are materialized, because a second evaluation could cut the slices elsewhere.
+    """
+    sliced = rows.orderBy(*order).selectExpr("*", _SLICE, "monotonically_increasing_id() AS _row")
+    return materialize(sliced, "slices")
+
+
+def with_group_places(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``place``, which numbers the rows of each group of ``keys`` from 0 in ``order``."""
+    sliced = _sorted_slices(rows, [*keys, *order])
+    earlier = sum_before("size", Window.partitionBy(*keys).orderBy("_slice"))
+    shifts = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(*named({"size": "count(*)", "first_row": "min(_row)"}))
+        .select(*keys, "_slice", (earlier - F.col("first_row")).alias("_shift"))
+    )
+    return sliced.join(shifts, [*keys, "_slice"]).selectExpr(*rows.columns, "_row + _shift AS place")
 
 
 def with_positions(
-    rows: DataFrame, measures: Mapping[str, Column], ties: Sequence[Column | str]
+    rows: DataFrame, measures: Mapping[str, str], ties: Sequence[Column | str]
 ) -> DataFrame:
     """Add a column per measure that numbers all rows from 1: by the measure, then by ``ties``.
 
-    A measure is a non-null integer with few distinct values, such as a count; negate it to put the
-    largest first. ``ties`` must order the rows totally. The rows are sorted by ``ties`` once, into
-    slices. A position is then the row's place among its slice's rows of equal measure, plus an
-    offset from a table with one row per measure value and slice.
+    A measure is SQL for a non-null integer with few distinct values, such as a count; negate it to
+    put the largest first. ``ties`` must order the rows totally. However many measures there are,
+    the rows are sorted by ``ties`` only once. A position is then the row's number among its slice's
+    rows of equal measure, plus an offset from a table with one row per measure value and slice.
     """
-    values = {name: f"_{name}_value" for name in measures}
-    sliced = materialize(
-        rows.orderBy(*ties).withColumns(
-            {values[name]: measure.cast("bigint") for name, measure in measures.items()}
-            | {"_slice": F.spark_partition_id(), "_tie": F.monotonically_increasing_id()}
+    sliced = _sorted_slices(rows, ties)
+    key = ["_measure", "_value", "_slice"]
+    values = ", ".join(f"'{name}', bigint({measure})" for name, measure in measures.items())
+    sizes = sliced.selectExpr("_slice", f"stack({len(measures)}, {values}) AS (_measure, _value)")
+    offset = sum_before("count", Window.partitionBy("_measure").orderBy("_value", "_slice"))
+    starts = sizes.groupBy(key).count().select(*key, offset.alias("_offset"))
+    offsets = Lookup(materialize(starts, "offsets"), key)
+
+    placed = sliced.repartition("_slice").selectExpr(
+        "*",
+        *(
+            f"row_number() OVER (PARTITION BY {measure}, _slice ORDER BY _row) AS {name}"
+            for name, measure in measures.items()
         ),
-        "positions",
-    )
-    sizes = (
-        sliced.unpivot("_slice", list(values.values()), "_measure", "_value")
-        .groupBy("_measure", "_value", "_slice")
-        .count()
-    )
-    in_order = Window.partitionBy("_measure").orderBy("_value", "_slice")
-    offsets = materialize(sizes.withColumn("_offset", sum_before("count", in_order)), "offsets")
-
-    placed = sliced.repartitionByRange("_slice").withColumns(
-        {
-            name: F.row_number().over(Window.partitionBy("_slice", value).orderBy("_tie"))
-            for name, value in values.items()
-        }
     )
-    for name, value in values.items():
-        own = offsets.where(F.col("_measure") == value)
-        lookup = Lookup(own.selectExpr("_slice", f"_value AS {value}", "_offset"), ["_slice", value])
-        placed = lookup.join(placed, "inner", spread_by=["_tie"])
-        placed = placed.withColumn(name, F.expr(f"{name} + _offset")).drop("_offset")
+    for name, measure in measures.items():
+        keyed = placed.selectExpr("*", f"'{name}' AS _measure", f"bigint({measure}) AS _value")
+        placed = (
+            offsets.join(keyed, "inner", spread_by=["_row"])
+            .withColumn(name, F.expr(f"{name} + _offset"))
+            .drop("_measure", "_value", "_offset")
+        )
     return placed.select(*rows.columns, *measures)

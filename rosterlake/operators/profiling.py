@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.json_text import integer_id, last_members
+from rosterlake.functions.json_text import ANY_OBJECT, integer_id, last_members
 from rosterlake.model import KINDS, SNAPSHOT, union_tagged
 from rosterlake.operators.documents import (
     ABILITY_FIELDS,
@@ -30,23 +30,20 @@ KNOWN_KEYS = {
 
 # 2^15 registers give a distinct count a standard error of about 0.6%.
 _SKETCH_BITS = 15
-_ANY_OBJECT = "map<string, string>"
 
 
 def key_usage(archive: DataFrame) -> DataFrame:
     """Which JSON keys each source fills on each level, since when, and whether a load reads them."""
-    payload = F.col("payload")
-    document = read_document(payload, document_layout(_ANY_OBJECT, _ANY_OBJECT))
     pages = (
         spread_pages(archive)
-        .select("source", "extraction_date", payload, document.alias("document"))
+        .selectExpr("*", read_document(document_layout(ANY_OBJECT, ANY_OBJECT)))
         .where("document IS NOT NULL")
-        .withColumn("root", F.explode(F.array(F.from_json(payload, _ANY_OBJECT))))
+        .selectExpr("*", f"explode(array(from_json(payload, '{ANY_OBJECT}'))) AS root")
     )
     list_text = f"try_element_at(filter(map_entries(root), m -> m.key = '{LIST_KEY}'), -1).value"
     levels = {
         "document": "array(root)",
-        "entry": f"from_json({list_text}, 'array<{_ANY_OBJECT}>')",
+        "entry": f"from_json({list_text}, 'array<{ANY_OBJECT}>')",
         **{key: f"document.{LIST_KEY}.{key}" for key in LABEL_KEYS.values()},
         **{
             kind: f"flatten(array_compact(document.{LIST_KEY}.{key}))"
@@ -64,7 +61,7 @@ def key_usage(archive: DataFrame) -> DataFrame:
     )
     known = [f"{level}.{key}" for level, keys in KNOWN_KEYS.items() for key in keys]
     return (
-        shapes.select("*", F.inline(last_members(F.col("shape"))).alias("json_key", "filled"))
+        shapes.selectExpr("*", f"inline({last_members('shape')}) AS (json_key, filled)")
         .where("filled")
         .groupBy("source", "level", "json_key")
         .agg(
@@ -145,7 +142,7 @@ def estimate_distinct_ids(archive: DataFrame) -> DataFrame:
         page_entries(archive, ability_fields=["id"])
         .selectExpr("source", "pos", f"stack(3, 'entity', array(string(id)), {lists}) AS (kind, ids)")
         .selectExpr("source", "pos", "kind", "explode(ids) AS id")
-        .withColumn("id", integer_id(F.col("id")))
+        .withColumn("id", F.expr(integer_id("id")))
     )
     sketches = ids.groupBy("source", "kind").agg(
         F.count("pos").alias("rows"), F.hll_sketch_agg("id", _SKETCH_BITS).alias("sketch")

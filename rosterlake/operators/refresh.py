@@ -1,19 +1,30 @@
-"""Bringing per-category counts up to date from changes, without counting everything again."""
+"""Bringing per-category counts up to date from changes, without counting everything again.
+
+Counts are kept per exact spelling, so that a group can always show the smallest one still in use.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.aggregates import sums
 from rosterlake.functions.collation import COLLATION, folded
-from rosterlake.functions.rules import is_valid_entity
-from rosterlake.model import STAGE_ORDER, union_all
+from rosterlake.functions.rules import IS_VALID_ENTITY
+from rosterlake.model import STAGE_ORDER
+from rosterlake.operators import labels, views
 from rosterlake.operators.ordering import last_per_key
 
+COUNT_COLUMNS = ("count_before", "inserted", "moved_in", "moved_out", "count_after")
+
+
+def _unmoved(counts: DataFrame, count: str) -> DataFrame:
+    return counts.selectExpr("category", count, "0L", "0L", "0L", count).toDF("category", *COUNT_COLUMNS)
 
-def spelling_counts(entities: DataFrame) -> DataFrame:
-    """``entity_count`` per exact spelling of ``category``: the form in which counts are kept."""
-    return entities.groupBy("category").agg(F.count("*").alias("entity_count"))
+
+def initial_counts(entities: DataFrame) -> DataFrame:
+    """The counts of a full recount, with no movements."""
+    return _unmoved(entities.groupBy("category").count(), "count")
 
 
 def category_updates(assignments: DataFrame, staged: DataFrame) -> DataFrame:
@@ -24,57 +35,42 @@ def category_updates(assignments: DataFrame, staged: DataFrame) -> DataFrame:
     same columns, plus ``is_new`` and the ``old_category`` that the row replaces.
     """
     columns = ["id", "category", *STAGE_ORDER]
-    winners = last_per_key(staged.where(is_valid_entity()).select(columns), ["id"], STAGE_ORDER)
-    current = last_per_key(assignments.join(winners, "id", "left_semi"), ["id"], STAGE_ORDER)
     order = f"struct({', '.join(STAGE_ORDER)})"
+    winners = last_per_key(staged.where(IS_VALID_ENTITY).select(columns), ["id"], STAGE_ORDER)
+    known = last_per_key(assignments.join(winners, "id", "left_semi"), ["id"], STAGE_ORDER)
+    replaced = known.selectExpr("id", "category AS old_category", f"{order} AS since")
     return (
-        winners.join(current.selectExpr("id", "category AS old_category", f"{order} AS since"), "id", "left")
+        winners.join(replaced, "id", "left")
         .where(f"since IS NULL OR {order} > since")
         .selectExpr(*columns, "since IS NULL AS is_new", "old_category")
     )
 
 
-def category_flows(updates: DataFrame) -> DataFrame:
-    """Per spelling: the ``gain`` in entities, and how many were inserted, moved in and moved out.
+def updated_counts(counts: DataFrame, updates: DataFrame) -> DataFrame:
+    """The counts after ``updates``, with what these inserted, moved in and moved out.
 
     A respelling shifts an entity between two spellings of one group, which is no move.
     """
     same_group = f"category COLLATE {COLLATION} <=> old_category COLLATE {COLLATION}"
-    pairs = (
-        updates.groupBy("is_new", "old_category", "category")
-        .count()
-        .selectExpr("*", "if(is_new, count, 0) AS added", f"if(is_new OR {same_group}, 0, count) AS moved")
-    )
-    sides = pairs.selectExpr(
-        """stack(2,
-            category, count, added, moved, 0L,
-            old_category, added - count, 0L, 0L, moved
-        ) AS (category, gain, inserted, moved_in, moved_out)"""
+    changes = updates.selectExpr(
+        "*", "bigint(is_new) AS added", f"bigint(NOT (is_new OR {same_group})) AS moved"
+    ).selectExpr(
+        f"""stack(2,
+            category, 0L, added, moved, 0L, 1L,
+            old_category, 0L, 0L, 0L, moved, added - 1
+        ) AS (category, {", ".join(COUNT_COLUMNS)})"""
     )
-    return sides.where("gain != 0")
+    entries = _unmoved(counts, "count_after").unionByName(changes).where("count_after != 0")
+    return entries.groupBy("category").agg(*sums(COUNT_COLUMNS))
 
 
-def apply_flows(counts: DataFrame, flows: DataFrame) -> DataFrame:
-    """The spelling counts after ``flows``; spellings that nobody has any more are gone."""
-    return (
-        counts.unionByName(flows.selectExpr("category", "gain AS entity_count"))
-        .groupBy("category")
-        .agg(F.sum("entity_count").alias("entity_count"))
-        .where("entity_count > 0")
-    )
+def group_movements(counts: DataFrame) -> DataFrame:
+    """The counts per category group. A group that the last load emptied is there, with 0."""
+    groups = counts.groupBy(folded("category"))
+    return groups.agg(F.min("category").alias("category"), *sums(COUNT_COLUMNS)).select(counts.columns)
 
 
-def category_movements(counts: DataFrame, flows: DataFrame) -> DataFrame:
-    """Per category group: its count before ``flows``, what it gained and lost, and its count after."""
-    return (
-        union_all([counts, flows])
-        .fillna(0)
-        .groupBy(folded("category").alias("group"))
-        .agg(
-            F.min("category").alias("category"),
-            F.sum("entity_count").alias("count_before"),
-            *(F.sum(name).alias(name) for name in ("inserted", "moved_in", "moved_out")),
-            F.expr("sum(entity_count + gain) AS count_after"),
-        )
-        .drop("group")
-    )
+def group_distribution(counts: DataFrame) -> DataFrame:
+    """``count`` and ``percentage`` of each non-null category group that has entities."""
+    present = counts.where("count_after > 0").selectExpr("category", "count_after AS entity_count")
+    return views.distribution(labels.merge_spellings(present, "category"), "category")

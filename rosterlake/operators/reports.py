@@ -8,16 +8,17 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rosterlake.functions.aggregates import comma_list
 from rosterlake.functions.collation import folded, ladder_rank
 from rosterlake.functions.numbers import percentage, ratio_text
 from rosterlake.functions.times import as_utc
 from rosterlake.model import FULL_KIT, KINDS, TIER_LADDER, UNKNOWN
 from rosterlake.operators import labels
 from rosterlake.operators.ordering import with_positions
-from rosterlake.operators.views import comma_list, largest_first
+from rosterlake.operators.views import largest_first
 
 # The colour of each tier's bar, and of any other bar.
 TIER_COLOURS = {
@@ -34,7 +35,7 @@ OTHER_COLOUR = "#808080"
 
 def category_share(entities: DataFrame) -> DataFrame:
     """Pie-chart slices: each category's share as text with one decimal, the null group included."""
-    share = ratio_text(F.col("entity_count") * 100, labels.all_entities(), places=1)
+    share = ratio_text("100 * entity_count", labels.ALL_ENTITIES, places=1)
     return (
         labels.label_counts(entities, "category")
         .withColumns({"position": labels.position_by_size("category"), "share": share})
@@ -72,15 +73,14 @@ def dominant_groups(entities: DataFrame) -> DataFrame:
         "dimension",
         F.col("label").alias("value"),
         F.col("entity_count").alias("count"),
-        percentage(F.col("entity_count"), F.col("total")).alias("percentage"),
+        percentage("entity_count", "total").alias("percentage"),
     )
 
 
 def summary_report(summary: DataFrame, generated_at: datetime) -> DataFrame:
     """The dashboard summary with abilities per entity and the report's time, all three as text."""
-    entities = F.col("total_entities")
     return summary.withColumns(
-        {f"avg_{kind}s": ratio_text(F.col(f"total_{kind}s"), entities, places=2) for kind in KINDS}
+        {f"avg_{kind}s": ratio_text(f"total_{kind}s", "total_entities", places=2) for kind in KINDS}
         | {"generated": F.lit(as_utc(generated_at).isoformat(" ", "seconds"))}
     )
 
@@ -119,7 +119,7 @@ def top_entities(kits: DataFrame, k: int = 15) -> DataFrame:
     return top.select(rank.alias("rank"), "*")
 
 
-def _leaders(rows: DataFrame, group: Window, k: int) -> DataFrame:
+def _leaders(rows: DataFrame, group: WindowSpec, k: int) -> DataFrame:
     """The first ``k`` rows of each ordered group. Spark cuts every partition before the shuffle."""
     return rows.withColumn("rank", F.row_number().over(group)).where(F.col("rank") <= k)
 
@@ -148,7 +148,7 @@ def group_name_previews(entities: DataFrame, k: int = 20) -> DataFrame:
         .agg(
             F.min("label").alias("label"),
             F.sum("count").alias("entity_count"),
-            comma_list("name", "rank").alias("first_names"),
+            F.expr(comma_list("name", "rank")).alias("first_names"),
             F.expr("sum(count) - count(rank) AS omitted"),
         )
         .drop("group")
@@ -160,9 +160,9 @@ def entity_ranking(kits: DataFrame) -> DataFrame:
     return with_positions(
         kits.select("id", "name", "power_count", "gadget_count"),
         measures={
-            "total_position": F.expr("-(power_count + gadget_count)"),
-            "power_position": F.expr("-power_count"),
-            "gadget_position": F.expr("-gadget_count"),
+            "total_position": "-(power_count + gadget_count)",
+            "power_position": "-power_count",
+            "gadget_position": "-gadget_count",
         },
         ties=[folded("name"), "id"],
     )
@@ -176,6 +176,6 @@ def tier_listing(entities: DataFrame, ladder: Sequence[str] = TIER_LADDER) -> Da
     tier_rank = ladder_rank(labels.or_unknown("tier"), [*ladder, UNKNOWN])
     return with_positions(
         entities.select("id", "name", "tier", tier_rank.alias("tier_rank")),
-        measures={"position": F.col("tier_rank")},
+        measures={"position": "tier_rank"},
         ties=[folded("name"), "id"],
     )

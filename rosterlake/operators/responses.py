@@ -15,10 +15,12 @@ from rosterlake.sources.scratch import materialize
 
 def reject_reason() -> Column:
     """``no_response``, ``http_error`` or ``invalid_json``, whichever applies first; else null."""
-    return (
-        F.when(F.isnull("status"), "no_response")
-        .when(F.expr("status BETWEEN 400 AND 599"), "http_error")
-        .when(~is_json(F.col("body")), "invalid_json")
+    return F.expr(
+        f"""CASE
+            WHEN status IS NULL THEN 'no_response'
+            WHEN status BETWEEN 400 AND 599 THEN 'http_error'
+            WHEN NOT {is_json("body")} THEN 'invalid_json'
+        END"""
     )
 
 
@@ -54,6 +56,6 @@ def responses_as_pages(responses: DataFrame, runs: DataFrame, archived_at: datet
         .selectExpr(
             "snapshot_id", "response_id AS page_no", "source", "extraction_date", "body AS payload"
         )
-        .dropDuplicates(["snapshot_id", "page_no"])
+        .dropDuplicates(["page_no"])
         .withColumn("created_at", time_literal(archived_at))
     )

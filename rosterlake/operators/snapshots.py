@@ -9,9 +9,10 @@ from __future__ import annotations
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.aggregates import named, sums
 from rosterlake.functions.json_text import integer_id
 from rosterlake.functions.times import time_literal
 from rosterlake.model import KINDS, SNAPSHOT
@@ -20,6 +21,14 @@ from rosterlake.operators.joins import Lookup
 
 LOADABLE = "corrupt_pages = 0 AND invalid_entries = 0"
 
+_ABILITY_IDS = " || ".join(f"coalesce({kind}.id, array())" for kind in KINDS)
+_TALLIES = {
+    "corrupt_pages": "count_if(corrupt)",
+    "entry_count": "count(pos)",
+    "invalid_entries": "count(fault)",
+    "idless_abilities": f"sum(size(filter({_ABILITY_IDS}, text -> {integer_id('text')} IS NULL)))",
+}
+
 
 class EmptyArchiveError(LookupError):
     """A snapshot was asked for, but the archive has none."""
@@ -60,20 +69,9 @@ def latest_pages_if_any(archive: DataFrame) -> DataFrame:
         return archive
 
 
-def _tallies() -> dict[str, Column]:
-    ids = F.concat(*(F.coalesce(f"{kind}.id", F.array()) for kind in KINDS))
-    idless = F.size(F.filter(ids, lambda text: integer_id(text).isNull()))
-    return {
-        "corrupt_pages": F.count_if("corrupt"),
-        "entry_count": F.count("pos"),
-        "invalid_entries": F.count("fault"),
-        "idless_abilities": F.sum(idless),
-    }
-
-
 def snapshot_findings(entries: DataFrame) -> DataFrame:
     """Per snapshot of ``page_entries``: its entries and what in it a load cannot take."""
-    return entries.groupBy(*SNAPSHOT).agg(*(c.alias(name) for name, c in _tallies().items()))
+    return entries.groupBy(*SNAPSHOT).agg(*named(_TALLIES))
 
 
 def entries_of(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -84,14 +82,11 @@ def entries_of(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def validate_snapshots(archive: DataFrame) -> DataFrame:
     """A dry run of the load's checks: one row per snapshot with what is wrong with it."""
-    tallies = {"page_count": F.count_if(F.expr("coalesce(pos, 0) = 0"))} | _tallies()
-    per_id = (
-        page_entries(archive, ability_fields=["id"])
-        .groupBy(*SNAPSHOT, "id")
-        .agg(*(tally.alias(name) for name, tally in tallies.items()))
-    )
+    tallies = {"page_count": "count_if(coalesce(pos, 0) = 0)", **_TALLIES}
+    entries = page_entries(archive, ability_fields=["id"])
+    per_id = entries.groupBy(*SNAPSHOT, "id").agg(*named(tallies))
     per_snapshot = per_id.groupBy(*SNAPSHOT).agg(
-        *(F.sum(name).alias(name) for name in tallies),
+        *sums(tallies),
         F.expr("count_if(id IS NOT NULL AND entry_count > 1) AS repeated_ids"),
     )
     return per_snapshot.selectExpr(

@@ -10,18 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.aggregates import kind_counts
 from rosterlake.functions.collation import COLLATION, folded
 from rosterlake.functions.numbers import percentage
-from rosterlake.model import ENTITY_VALUES, KINDS, TIER_LADDER, UNKNOWN, Catalogue, union_all
+from rosterlake.model import ENTITY_VALUES, TIER_LADDER, UNKNOWN, Catalogue, union_all
 from rosterlake.operators import labels
-from rosterlake.operators.ordering import id_block
+from rosterlake.operators.ordering import name_lists
 
-NAME_ORDER = f"name COLLATE {COLLATION}, name"
-
-
-def comma_list(values: str, order: str) -> Column:
-    """The aggregate that joins ``values`` with commas, in the SQL ``order``. Nothing is cut."""
-    return F.expr(f"listagg({values}, ', ') WITHIN GROUP (ORDER BY {order})")
+_NAME_ORDER = (f"name COLLATE {COLLATION}", "name", "id")
 
 
 def largest_first(measure: str) -> list[Column]:
@@ -30,25 +26,14 @@ def largest_first(measure: str) -> list[Column]:
 
 
 def _rosters(entities: DataFrame, label: str, position: Column) -> DataFrame:
-    """Each label group's size and sorted names.
-
-    A group can hold a large share of all entities, so its names are not sorted in one task: they
-    are cut into alphabetical slices that are sorted and joined in parallel, and only the finished
-    pieces meet.
-    """
-    sliced = entities.repartitionByRange(folded("name"), "name", "id").select(
-        label, "name", F.spark_partition_id().alias("slice")
-    )
-    pieces = sliced.groupBy("slice", folded(label).alias("group")).agg(
-        F.min(label).alias("spelling"), comma_list("name", NAME_ORDER).alias("piece")
-    )
-    lists = pieces.groupBy("group").agg(
-        F.min("spelling").alias("spelling"), comma_list("piece", "slice").alias("entities")
-    )
+    """Each label group's size and sorted names. Groups are numbered apart from their long lists."""
+    members = entities.selectExpr(f"{label} AS spelling", "name", "id")
+    lists = name_lists(members, "spelling", folded("spelling"), _NAME_ORDER)
     groups = labels.label_counts(entities, label).withColumn("position", position)
     return (
         groups.join(lists, F.expr(f"{label} <=> spelling"))
-        .select("position", labels.or_unknown(label).alias(label), "entity_count", "entities")
+        .withColumn(label, labels.or_unknown(label))
+        .selectExpr("position", label, "entity_count", "names AS entities")
         .orderBy("position")
     )
 
@@ -64,19 +49,14 @@ def entities_by_tier(entities: DataFrame, ladder: Sequence[str] = TIER_LADDER) -
 
 
 def abilities_per_entity(entities: DataFrame, abilities: DataFrame, kind: str) -> DataFrame:
-    """Every entity with the number of its abilities of one kind, and their names in id order.
-
-    Names are joined per block of ids first, which spreads the work for an owner of very many.
-    """
-    pieces = abilities.groupBy("entity_id", id_block().alias("block")).agg(
-        F.count("*").alias("owned"), comma_list("name", "id").alias("piece")
-    )
-    kits = pieces.groupBy(F.col("entity_id").alias("id")).agg(
-        F.sum("owned").alias("owned"), comma_list("piece", "block").alias(f"{kind}s")
-    )
+    """Every entity with the number of its abilities of one kind, and their names in id order."""
+    owned = abilities.select("entity_id", "id", "name")
+    kits = name_lists(owned, "entity_id", F.col("entity_id"), order=["id"])
     return (
-        entities.join(kits, "id", "left")
-        .selectExpr("id", *ENTITY_VALUES, f"coalesce(owned, 0) AS {kind}_count", f"{kind}s")
+        entities.join(kits, F.expr("id = entity_id"), "left")
+        .selectExpr(
+            "id", *ENTITY_VALUES, f"coalesce(name_count, 0) AS {kind}_count", f"names AS {kind}s"
+        )
         .orderBy(*largest_first(f"{kind}_count"))
     )
 
@@ -86,17 +66,13 @@ def kit_sizes(catalogue: Catalogue) -> DataFrame:
 
     Abilities are counted before the join, so it is one-to-one however many an entity owns.
     """
-    owned = (
-        catalogue.abilities()
-        .groupBy(F.col("entity_id").alias("id"))
-        .agg(*(F.expr(f"count_if(kind = '{kind}') AS {kind}s") for kind in KINDS))
-    )
+    owned = catalogue.abilities().groupBy(F.expr("entity_id AS id")).agg(*kind_counts())
     return catalogue.entity.join(owned, "id", "left").selectExpr(
         "id",
         *ENTITY_VALUES,
-        "coalesce(powers, 0) AS power_count",
-        "coalesce(gadgets, 0) AS gadget_count",
-        "coalesce(powers + gadgets, 0) AS total_abilities",
+        "coalesce(power_count, 0) AS power_count",
+        "coalesce(gadget_count, 0) AS gadget_count",
+        "coalesce(power_count + gadget_count, 0) AS total_abilities",
     )
 
 
@@ -109,14 +85,14 @@ def dashboard_summary(catalogue: Catalogue, archive: DataFrame) -> DataFrame:
     """The catalogue's totals and the time of its last extraction. Always exactly one row."""
     parts = union_all(
         [
-            catalogue.entity.groupBy("category", "tier").agg(F.count("*").alias("entities")),
+            labels.spelling_counts(catalogue.entity, "category", "tier"),
             catalogue.power.selectExpr("count(*) AS powers"),
             catalogue.gadget.selectExpr("count(*) AS gadgets"),
             archive.selectExpr("max(extraction_date) AS last_update"),
         ]
     )
     return parts.selectExpr(
-        "coalesce(sum(entities), 0) AS total_entities",
+        "coalesce(sum(entity_count), 0) AS total_entities",
         "sum(powers) AS total_powers",
         "sum(gadgets) AS total_gadgets",
         f"count(DISTINCT category COLLATE {COLLATION}) AS total_categories",
@@ -125,28 +101,21 @@ def dashboard_summary(catalogue: Catalogue, archive: DataFrame) -> DataFrame:
     )
 
 
-def distribution(counts: DataFrame, label: str, position: Column) -> DataFrame:
+def distribution(counts: DataFrame, label: str) -> DataFrame:
     """From label counts: each non-null group's share of all entities, the unlabelled included."""
-    return (
-        counts.withColumn("total", labels.all_entities())
-        .where(F.isnotnull(label))
-        .select(
-            label,
-            F.col("entity_count").alias("count"),
-            percentage(F.col("entity_count"), F.col("total")).alias("percentage"),
-            position.alias("position"),
-        )
-        .orderBy("position")
-    )
+    shares = counts.withColumn("percentage", percentage("entity_count", labels.ALL_ENTITIES))
+    return shares.where(f"{label} IS NOT NULL").withColumnRenamed("entity_count", "count")
 
 
 def category_distribution(entities: DataFrame) -> DataFrame:
     """Each category's share of all entities, largest first."""
-    counts = labels.label_counts(entities, "category")
-    return distribution(counts, "category", labels.position_by_size("category"))
+    shares = distribution(labels.label_counts(entities, "category"), "category")
+    position = labels.position_by_size("category", size="count")
+    return shares.withColumn("position", position).orderBy("position")
 
 
 def tier_distribution(entities: DataFrame, ladder: Sequence[str] = TIER_LADDER) -> DataFrame:
     """Each tier's share of all entities, in tier order."""
-    counts = labels.label_counts(entities, "tier")
-    return distribution(counts, "tier", labels.position_on_ladder("tier", ladder))
+    shares = distribution(labels.label_counts(entities, "tier"), "tier")
+    position = labels.position_on_ladder("tier", ladder)
+    return shares.withColumn("position", position).orderBy("position")

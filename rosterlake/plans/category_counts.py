@@ -6,27 +6,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from rosterlake.model import BIGINT, DOUBLE, STRING, TIMESTAMP, schema
-from rosterlake.operators import labels, refresh, views
+from rosterlake.model import BIGINT, DOUBLE, STRING, TIMESTAMP, schema, union_all
+from rosterlake.operators import refresh
 from rosterlake.sources.scratch import cached
 from rosterlake.sources.store import Table, TableStore, Version
 
 _ASSIGNMENT = schema(id=BIGINT, category=STRING, extraction_date=TIMESTAMP, stage_id=BIGINT)
-_MOVEMENTS = ("count_before", "inserted", "moved_in", "moved_out", "count_after")
 
-# ``distribution`` and ``movements`` (of the last load) are for readers; the others are the state.
 TABLES = {
     "assignments": Table(_ASSIGNMENT),
-    "counts": Table(schema(category=STRING, entity_count=BIGINT)),
+    "counts": Table(schema(category=STRING, **dict.fromkeys(refresh.COUNT_COLUMNS, BIGINT))),
     "distribution": Table(schema(category=STRING, count=BIGINT, percentage=DOUBLE)),
-    "movements": Table(schema(category=STRING, **dict.fromkeys(_MOVEMENTS, BIGINT))),
 }
 
 
-def _count_tables(counts: DataFrame) -> dict[str, DataFrame]:
-    groups = labels.merge_spellings(counts, "category")
-    shares = views.distribution(groups, "category", labels.position_by_size("category"))
-    return {"counts": counts, "distribution": shares.drop("position")}
+def _published(counts: DataFrame) -> dict[str, DataFrame]:
+    return {"counts": counts, "distribution": refresh.group_distribution(counts)}
 
 
 def open_counts(entities: DataFrame, folder: str) -> TableStore:
@@ -34,11 +29,9 @@ def open_counts(entities: DataFrame, folder: str) -> TableStore:
     store = TableStore(entities.sparkSession, folder, TABLES)
     base = store.current()
     if not base.number:
-        start = base.read("assignments").unionByName(
-            entities.select("id", "category"), allowMissingColumns=True
-        )
-        counts = _count_tables(refresh.spelling_counts(entities))
-        store.commit(base, replace={"assignments": start, **counts})
+        start = union_all([base.read("assignments"), entities.select("id", "category")])
+        counts = refresh.initial_counts(entities)
+        store.commit(base, append={"assignments": start}, replace=_published(counts))
     return store
 
 
@@ -51,13 +44,9 @@ def apply_load(
     whole loads applied twice, change nothing.
     """
     with cached(refresh.category_updates(base.read("assignments"), staged)) as updates:
-        counts, flows = base.read("counts"), refresh.category_flows(updates)
         return base.store.commit(
             base,
             append={"assignments": updates.select(*_ASSIGNMENT.names)},
-            replace={
-                **_count_tables(refresh.apply_flows(counts, flows)),
-                "movements": refresh.category_movements(counts, flows),
-            },
+            replace=_published(refresh.updated_counts(base.read("counts"), updates)),
             properties=properties,
         )

@@ -19,9 +19,10 @@ def extract(lake: Lakehouse, responses: DataFrame, now: datetime) -> DataFrame:
     Returns a row per run with its ``snapshot_id``, or the ``reject_reason`` for which it was
     refused. The archive records extractions, so giving it the same run twice archives it twice.
     """
-    last_snapshot_id = lake.bronze.read().agg(F.max("snapshot_id")).first()[0] or 0
+    archived = lake.bronze.paths()
+    last_snapshot_id = lake.bronze.read(archived).agg(F.max("snapshot_id")).first()[0] or 0
     runs = materialize(number_runs(responses, last_snapshot_id), "runs")
     warn_rows("Run refused", runs.where("snapshot_id IS NULL").select("run_id", "reject_reason"))
     if not runs.where("snapshot_id IS NOT NULL").isEmpty():
-        lake.bronze.append(responses_as_pages(responses, runs, now), last_snapshot_id + 1)
+        lake.bronze.append(responses_as_pages(responses, runs, now), after=archived)
     return runs

@@ -18,13 +18,16 @@ from rosterlake.model import (
     ENTITY,
     ENTITY_VALUES,
     ENTRY_ORDER,
-    KINDS,
     SNAPSHOT,
     Catalogue,
-    union_all,
 )
 from rosterlake.operators import merge
-from rosterlake.operators.documents import entry_abilities, page_entries, valid_entries
+from rosterlake.operators.documents import (
+    entry_abilities,
+    page_entries,
+    unloadable_records,
+    valid_entries,
+)
 from rosterlake.operators.ordering import last_per_key
 from rosterlake.operators.snapshots import LOADABLE, entries_of, latest_pages, snapshot_findings
 from rosterlake.plans.notices import logger, warn_rows
@@ -142,26 +145,6 @@ def replay(lake: Lakehouse) -> LoadResult:
         return LoadResult(base, lake.silver.commit(base, replace=replace, append={"load_log": log}))
 
 
-def set_aside(entries: DataFrame) -> DataFrame:
-    """The place, ``kind`` and ``reason`` of every page, entry and ability that cannot be loaded."""
-    place = ["snapshot_id", "extraction_date", "page_no", "pos"]
-    records = entries.where("corrupt OR fault IS NOT NULL").selectExpr(
-        *place,
-        "if(corrupt, 'page', 'entity') AS kind",
-        "int(NULL) AS ability_pos",
-        "coalesce(fault, 'corrupt_page') AS reason",
-    )
-    orphaned = entry_abilities(entries.where("fault IS NOT NULL"), KINDS)
-    idless = entry_abilities(valid_entries(entries), KINDS).where("id IS NULL")
-    return union_all(
-        [
-            records,
-            orphaned.selectExpr(*place, "kind", "ability_pos", "'invalid_owner' AS reason"),
-            idless.selectExpr(*place, "kind", "ability_pos", "'id_not_null' AS reason"),
-        ]
-    )
-
-
 def replay_with_quarantine(lake: Lakehouse) -> LoadResult:
     """Rebuild silver from the whole archive, losing only the bad records and not their snapshots.
 
@@ -171,5 +154,5 @@ def replay_with_quarantine(lake: Lakehouse) -> LoadResult:
     with cached(page_entries(lake.bronze.read())) as entries:
         outcome = f"if({LOADABLE}, 'loaded', 'partly_loaded') AS outcome"
         log = snapshot_findings(entries).selectExpr("*", outcome)
-        replace = {**_rebuilt(lake, valid_entries(entries)), "quarantine": set_aside(entries)}
+        replace = {**_rebuilt(lake, valid_entries(entries)), "quarantine": unloadable_records(entries)}
         return LoadResult(base, lake.silver.commit(base, replace=replace, append={"load_log": log}))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.rules import entity_fault, is_valid_entity
+from rosterlake.functions.rules import ENTITY_FAULT, IS_VALID_ENTITY
 from rosterlake.functions.times import time_literal
 from rosterlake.model import KINDS, STAGE_ORDER, Catalogue, union_tagged
 from rosterlake.operators import merge
@@ -34,7 +34,7 @@ def upsert_staged_entities(
     date, so the audit columns tell when a change happened and not when it was caught up on.
     """
     base = lake.silver.current()
-    invalid = staged.withColumn("fault", entity_fault()).where("fault IS NOT NULL")
+    invalid = staged.withColumn("fault", F.expr(ENTITY_FAULT)).where("fault IS NOT NULL")
     warn_rows("Staged entity rows set aside", invalid.groupBy("fault").count())
 
     if load_time is None:
@@ -42,7 +42,7 @@ def upsert_staged_entities(
     else:
         loads, order, time = [], STAGE_ORDER, time_literal(load_time)
     merged = merge.upsert_entities(
-        base.read("entity"), staged.where(is_valid_entity()), loads=loads, order=order, load_time=time
+        base.read("entity"), staged.where(IS_VALID_ENTITY), loads=loads, order=order, load_time=time
     )
     # The two outcome columns are stored with the rows; the table's own schema does not show them.
     after = lake.silver.commit(base, replace={"entity": merged})
@@ -56,7 +56,7 @@ def insert_staged_abilities(lake: Lakehouse, staged: Catalogue, load_time: datet
     ``inserted`` true for the new rows.
     """
     base = lake.silver.current()
-    owner_ids = base.read("entity").select("id").union(staged.entity.where(is_valid_entity()).select("id"))
+    owner_ids = base.read("entity").select("id").union(staged.entity.where(IS_VALID_ENTITY).select("id"))
     owners = Lookup(owner_ids.toDF("entity_id"), ["entity_id"])
     unseen = {
         kind: merge.unseen_abilities(

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlake.model import ABILITY_VALUES, ENTITY_VALUES
 from rosterlake.operators import documents, profiling, snapshots
 from rosterlake.operators.responses import gate_responses
-from rosterlake.plans.loading import set_aside
 from rosterlake.sources.landing import read_landing, write_landing
 from rosterlake.sources.scratch import scratch_folder
 from rosterlake.sources.tables import read_bronze, read_table
@@ -60,7 +59,8 @@ def snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place and reason of every page, entry and ability that no load can take."""
-    return set_aside(documents.page_entries(read_bronze(spark, data_dir), ability_fields=["id"]))
+    entries = documents.page_entries(read_bronze(spark, data_dir), ability_fields=["id"])
+    return documents.unloadable_records(entries)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

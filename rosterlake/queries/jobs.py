@@ -54,7 +54,7 @@ def layers_init(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = set_up_layers(spark, root)
     phases = {"created": lake.describe()}
 
-    lake.bronze.append(read_bronze(spark, data_dir), first_snapshot_id=0)
+    lake.bronze.append(read_bronze(spark, data_dir))
     lake.silver.commit(lake.silver.current(), append=read_silver(spark, data_dir).tables())
     phases["filled"] = lake.describe()
 

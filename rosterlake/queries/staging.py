@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlake.functions.rules import ABILITY_RULES, ENTITY_RULES
 from rosterlake.model import ABILITY_VALUES, ENTITY_VALUES, FULL_KIT, KINDS, union_tagged
 from rosterlake.operators import checks, merge
+from rosterlake.operators.refresh import group_movements
 from rosterlake.operators.snapshots import latest_pages_if_any
 from rosterlake.operators.views import kit_sizes
 from rosterlake.plans import staging
@@ -59,7 +60,8 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the per-category counts, update them from the staged rows, and show the movements."""
     stored = read_entities(spark, data_dir)
     counts = open_counts(stored, scratch_folder(spark, "counts"))
-    return apply_load(counts.current(), read_table(spark, data_dir, "staged_entity")).read("movements")
+    refreshed = apply_load(counts.current(), read_table(spark, data_dir, "staged_entity"))
+    return group_movements(refreshed.read("counts"))
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from rosterlake.sources.paths import StoragePath
 from rosterlake.sources.store import Table
 
 _ADOPTED = "_adopted"
+_PAGES = Table(PAGE)
 
 
 class Archive:
@@ -31,37 +32,31 @@ class Archive:
         self.root.publish_text(_ADOPTED, StoragePath(self.spark, path).qualified())
 
     def paths(self) -> list[str]:
-        """The folders that hold the archive."""
+        """The folders that hold the archive, oldest first."""
         return self._adopted_paths() + [(self.root / name).uri for name in self.root.children()]
 
-    def read(self) -> DataFrame:
-        """Every page archived so far."""
-        return Table(PAGE).scan(self.spark, self.paths())
+    def read(self, paths: list[str] | None = None) -> DataFrame:
+        """Every page archived so far, or as of an earlier answer of ``paths``."""
+        return _PAGES.scan(self.spark, self.paths() if paths is None else paths)
 
     def stream(self) -> DataFrame:
         """The pages archived so far and from now on. A micro-batch holds only whole appends."""
-        # The file source takes a single file only when it is named by a pattern.
-        patterns = [f"{path[:-1]}[{path[-1]}]" for path in self._adopted_paths()]
-        patterns.append((self.root / "from-*").uri)
-        return union_all(self.spark.readStream.schema(PAGE).parquet(p) for p in patterns)
+        sources = [*self._adopted_paths(), (self.root / "append-*").uri]
+        return union_all(_PAGES.stream(self.spark, path) for path in sources)
 
-    def append(self, pages: DataFrame, first_snapshot_id: int) -> None:
-        """Add whole snapshots, numbered from ``first_snapshot_id``.
+    def append(self, pages: DataFrame, after: list[str] | None = None) -> None:
+        """Add whole snapshots, sorted so that a read of one skips the row groups of the others.
 
-        The number names the folder, so of two writers that hand out the same numbers the second
-        gets a ``FileExistsError``. Sorting lets a read of one snapshot skip the others' row groups.
+        ``after`` is the ``paths`` that the caller numbered its snapshots by. If another writer has
+        appended since, this raises ``FileExistsError`` and the archive does not change.
         """
+        number = len(self.paths() if after is None else after)
         draft = self.root / f"_draft-{uuid.uuid4().hex}"
-        ordered = pages.select(*PAGE.names).sortWithinPartitions("snapshot_id", "page_no")
+        ordered = pages.select(*PAGE.names).sortWithinPartitions("snapshot_id")
         ordered.write.parquet(draft.uri)
-        draft.move_to(self.root / f"from-{first_snapshot_id:012d}")
+        draft.move_to(self.root / f"append-{number:08d}")
         self.on_change()
 
-    def create(self) -> None:
-        """Store the columns and types of an archive that has no files yet."""
-        if not self.paths():
-            self.read().write.parquet((self.root / "empty").uri)
-
     def _adopted_paths(self) -> list[str]:
         pointer = self.root / _ADOPTED
         return [pointer.read_text()] if pointer.exists() else []

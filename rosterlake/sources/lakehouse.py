@@ -90,7 +90,8 @@ class Lakehouse:
         path = StoragePath(spark, root)
         generation = _last_generation(path)
         lake = cls._at(path, generation + 1 if reset or not generation else generation)
-        lake.bronze.create()
+        if not lake.bronze.paths():
+            lake.bronze.append(lake.bronze.read())
         version = lake.silver.current()
         if not version.number:
             lake.silver.commit(version, replace=catalogue_of(version).tables())

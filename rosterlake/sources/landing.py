@@ -51,15 +51,14 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     Columns: ``response_id`` and ``run_id`` from the file's ``path``, ``landed_at`` (its
     modification time in UTC) and its text as ``payload``.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    path = F.col("_metadata.file_path")
-    landed_micros = "unix_micros(_metadata.file_modification_time)"
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
+    landed_micros = "unix_micros(modificationTime)"
     return files.select(
-        F.regexp_extract(path, _FILE_NAME, 2).try_cast("bigint").alias("response_id"),
-        F.regexp_extract(path, _FILE_NAME, 1).try_cast("bigint").alias("run_id"),
-        path.alias("path"),
+        F.regexp_extract("path", _FILE_NAME, 2).try_cast("bigint").alias("response_id"),
+        F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint").alias("run_id"),
+        "path",
         F.expr(f"timestampadd(MICROSECOND, {landed_micros}, TIMESTAMP_NTZ '1970') AS landed_at"),
-        F.col("value").alias("payload"),
+        F.col("content").cast("string").alias("payload"),
     )
 
 

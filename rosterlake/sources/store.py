@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from rosterlake.sources.concurrency import map_concurrently
 from rosterlake.sources.paths import StoragePath
 
+COMPACTION_FAN_IN = 16
+
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # Options under which every value comes back from a file exactly as it was written.
@@ -55,6 +57,16 @@ class Table:
         rows = spark.read.load(paths, self.file_format, self.schema, **options)
         return rows if paths else rows.limit(0)
 
+    def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+        """The files that ``path`` has and gets as a stream, oldest first."""
+        options = FORMAT_OPTIONS[self.file_format] | _READ_OPTIONS
+        if files_per_batch:
+            options["maxFilesPerTrigger"] = str(files_per_batch)
+        # The file source takes a single file only when it is named by a pattern.
+        parent, slash, name = path.rpartition("/")
+        pattern = f"{parent}{slash}{{{name}}}"
+        return spark.readStream.load(pattern, self.file_format, self.schema, **options)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -63,7 +75,7 @@ class Version:
     store: TableStore
     number: int
     folders: Mapping[str, list[str]]
-    properties: Mapping[str, int | str]
+    properties: Mapping[str, int]
 
     def paths(self, table: str) -> list[str]:
         """The folders that hold the table's rows."""
@@ -80,6 +92,15 @@ class Version:
         return self.store.tables[table].scan(self.store.spark, paths)
 
 
+def _manifest_name(number: int) -> str:
+    return f"{number:012d}"
+
+
+def _folder_name(base: Version, level: int) -> str:
+    """A unique name that ends in the number of times its rows have been compacted."""
+    return f"{base.number + 1:06d}-{uuid.uuid4().hex[:12]}-{level}"
+
+
 class TableStore:
     """The named ``tables`` under the folder ``root``; empty until the first commit."""
 
@@ -89,6 +110,7 @@ class TableStore:
         self.tables = tables
         self.on_change: Callable[[], None] = lambda: None
         self._manifests = self.root / "_commits"
+        self._last_seen = 0
 
     def locate(self, folder: str) -> str:
         """The path of a manifest's folder: own folders are relative, adopted ones full URIs."""
@@ -100,10 +122,13 @@ class TableStore:
 
     def current(self) -> Version:
         """The last committed version."""
-        names = self._manifests.children()
-        if not names:
+        number = self._last_seen or max(map(int, self._manifests.children()), default=0)
+        while (self._manifests / _manifest_name(number + 1)).exists():
+            number += 1
+        if not number:
             return self.empty()
-        return Version(self, **json.loads((self._manifests / names[-1]).read_text()))
+        self._last_seen = number
+        return Version(self, **json.loads((self._manifests / _manifest_name(number)).read_text()))
 
     def adopt(self, paths: Mapping[str, str]) -> Version:
         """Take existing files as the content of tables, without copying or ever changing them."""
@@ -117,7 +142,7 @@ class TableStore:
         *,
         replace: Mapping[str, DataFrame | None] | None = None,
         append: Mapping[str, DataFrame] | None = None,
-        properties: Mapping[str, int | str] | None = None,
+        properties: Mapping[str, int] | None = None,
     ) -> Version:
         """Write the changes side by side, then make them visible at once.
 
@@ -125,7 +150,7 @@ class TableStore:
         since ``base``, this raises ``FileExistsError`` and nothing changes.
         """
         replace, append = replace or {}, append or {}
-        label = f"{base.number + 1:06d}-{uuid.uuid4().hex[:12]}"
+        label = _folder_name(base, level=0)
         folders = {name: [] for name in replace}
         folders |= {name: list(base.folders.get(name, [])) for name in append}
         changes = {name: rows for name, rows in {**replace, **append}.items() if rows is not None}
@@ -137,19 +162,49 @@ class TableStore:
         map_concurrently(self.spark, write, changes)
         return self._publish(base, folders, properties or {})
 
+    def compact(self, base: Version, fan_in: int = COMPACTION_FAN_IN) -> Version:
+        """Merge each table's newest ``fan_in`` folders if they have been compacted equally often.
+
+        Called after every append, this keeps the folders that a read must list logarithmic in the
+        number of appends. Mostly there is nothing to do, and then nothing is committed.
+        """
+        for table, folders in base.folders.items():
+            newest = [folder for folder in folders[-fan_in:] if folder.startswith(f"{table}/")]
+            levels = {folder.rpartition("-")[2] for folder in newest}
+            if len(newest) == fan_in and len(levels) == 1:
+                merged = f"{table}/{_folder_name(base, int(levels.pop()) + 1)}"
+                rows = self.tables[table].scan(self.spark, base.paths(table)[-fan_in:])
+                self.write_folder(table, rows, merged)
+                compacted = self._publish(base, {table: [*folders[:-fan_in], merged]}, {})
+                return self.compact(compacted, fan_in)
+        return base
+
+    def unused_paths(self, version: Version) -> list[str]:
+        """The folders of earlier and failed commits that ``version`` does not read.
+
+        They are listed for a retention job, which may remove them once their readers are done.
+        """
+        return [
+            self.locate(f"{table}/{name}")
+            for table in self.tables
+            for name in (self.root / table).children()
+            if int(name.partition("-")[0]) <= version.number
+            and f"{table}/{name}" not in version.folders.get(table, [])
+        ]
+
     def write_folder(self, table: str, rows: DataFrame, folder: str) -> None:
         """Write rows of ``table`` to a new folder, which no reader sees before a commit lists it."""
         file_format = self.tables[table].file_format
         rows.write.options(**FORMAT_OPTIONS[file_format]).save(self.locate(folder), file_format)
 
     def _publish(
-        self, base: Version, folders: Mapping[str, list[str]], properties: Mapping[str, int | str]
+        self, base: Version, folders: Mapping[str, list[str]], properties: Mapping[str, int]
     ) -> Version:
         manifest = {
             "number": base.number + 1,
             "folders": {**base.folders, **folders},
             "properties": {**base.properties, **properties},
         }
-        self._manifests.publish_text(f"{base.number + 1:012d}.json", json.dumps(manifest, indent=1))
+        self._manifests.publish_text(_manifest_name(base.number + 1), json.dumps(manifest, indent=1))
         self.on_change()
         return Version(self, **manifest)

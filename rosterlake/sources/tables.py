@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake import model
 from rosterlake.model import Catalogue
+from rosterlake.sources.store import Table
 
 SCHEMAS = {
     "api_responses": model.RESPONSE,
@@ -37,11 +38,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One input table as a stream of the files it has and gets, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a single file only when it is named by a pattern.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return Table(SCHEMAS[name]).stream(spark, table_path(data_dir, name), files_per_batch)
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

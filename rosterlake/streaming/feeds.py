@@ -39,7 +39,7 @@ def announce_new_abilities(
 
     Both frames have a ``kind``. Rows arrive in ``stage_id`` order, which also decides within a batch.
     """
-    key = ["kind", "id"]
+    key = ["id", "kind"]
 
     def announce(base: Version, batch: DataFrame, progress: Mapping[str, int]) -> None:
         known = stored.select(*key).union(base.read("announcements").select(*key))

@@ -45,7 +45,7 @@ def start_job(
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        base = store.current()
+        base = store.compact(store.current())
         if batch_id > base.properties.get(name, -1):
             step(base, batch, {name: batch_id})
 

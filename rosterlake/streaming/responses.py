@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.aggregates import sums
 from rosterlake.model import BIGINT, DOUBLE, RESPONSE, STRING, TIMESTAMP, schema, union_all
 from rosterlake.operators.responses import reject_reason
 from rosterlake.sources.scratch import cached
@@ -85,7 +86,7 @@ def _count_health(base: Version, batch: DataFrame, progress: Mapping[str, int])
         hourly = (
             union_all([base.read("hourly"), added])
             .groupBy("source", "hour_start")
-            .agg(*(F.sum(name).alias(name) for name in _HEALTH_COUNTS))
+            .agg(*sums(_HEALTH_COUNTS))
             .selectExpr("*", "(timeouts + client_errors + server_errors) / responses AS failure_rate")
         )
         base.store.commit(

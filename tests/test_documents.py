@@ -10,7 +10,6 @@ import json
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from rosterlake.functions.json_text import is_json
 from rosterlake.model import PAGE, STRING, schema
@@ -102,7 +101,7 @@ def test_generated_pages(spark, payloads):
 def test_json_check_agrees_with_python(spark, damaged):
     texts = [None, *TRICKY_TEXTS, *damaged]
     rows = frame(spark, schema(text=STRING), [(text,) for text in texts])
-    verdicts = dict(rows.select("text", is_json(F.col("text"))).collect())
+    verdicts = dict(rows.selectExpr("text", is_json("text")).collect())
     assert verdicts == {text: row_model.is_json(text) for text in texts}
 
 

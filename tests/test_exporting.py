@@ -62,7 +62,7 @@ def test_loading_an_export_gives_back_the_catalogue(spark, awkward_dir, root):
 
 
 def test_a_run_whose_snapshot_is_refused_reports_silver_as_it_was(spark, lake, tmp_path):
-    lake.bronze.append(frame(spark, PAGE, snapshot(1, day(1), [entry(1, powers=[(7,)])])), 1)
+    lake.bronze.append(frame(spark, PAGE, snapshot(1, day(1), [entry(1, powers=[(7,)])])))
     folder = str(tmp_path / "reports")
     resumed = run_all(lake, None, folder, day(2)).first()
     assert tuple(resumed) == (1, 1, 0, 0, 0, day(1), "1.00", "0.00", "2024-03-02 00:00:00")

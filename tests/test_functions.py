@@ -5,14 +5,13 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import functions as F
-
 from rosterlake.functions.collation import ladder_rank
 from rosterlake.functions.numbers import exact_ratio, percentage, ratio_text
 from rosterlake.functions.times import time_literal, whole_seconds
 from rosterlake.model import BIGINT, STRING, TIER_LADDER, schema
 from tests.support import frame, in_order, session_settings
 
+PAIR = schema(n=BIGINT, d=BIGINT)
 PAIRS = [(n, d) for d in (1, 3, 8, 16, 20, 32, 40, 200, 2000, 20_000) for n in range(260)]
 PAIRS += [(10**15 + 1, 2 * 10**15), (123_456_789, 8)]
 
@@ -22,20 +21,17 @@ def _half_up(numerator: int, denominator: int, places: int) -> float:
 
 
 def test_view_figures_are_exact_and_rounded_half_up(spark):
-    n, d = F.col("n"), F.col("d")
-    found = frame(spark, schema(n=BIGINT, d=BIGINT), PAIRS).select(percentage(n, d), exact_ratio(n, d, 4))
+    found = frame(spark, PAIR, PAIRS).select(percentage("n", "d"), exact_ratio("n", "d", 4))
     assert in_order(found) == [(_half_up(100 * n, d, 2), _half_up(n, d, 4)) for n, d in PAIRS]
 
 
 def test_report_texts_match_printf(spark):
-    n, d = F.col("n"), F.col("d")
-    found = frame(spark, schema(n=BIGINT, d=BIGINT), PAIRS).select(ratio_text(n, d, 1), ratio_text(n, d, 2))
+    found = frame(spark, PAIR, PAIRS).select(ratio_text("n", "d", 1), ratio_text("n", "d", 2))
     assert in_order(found) == [(f"{n / d:.1f}", f"{n / d:.2f}") for n, d in PAIRS]
 
 
 def test_quotients_by_zero_are_null(spark):
-    one, zero = F.lit(1), F.lit(0)
-    found = spark.range(1).select(percentage(one, zero), ratio_text(one, zero, 2))
+    found = frame(spark, PAIR, [(1, 0)]).select(percentage("n", "d"), ratio_text("n", "d", 2))
     assert in_order(found) == [(None, None)]
 
 

@@ -46,7 +46,7 @@ AFTER_BOTH = [
 
 
 def archive(lake, rows):
-    lake.bronze.append(frame(lake.spark, PAGE, rows), first_snapshot_id=rows[0][0])
+    lake.bronze.append(frame(lake.spark, PAGE, rows))
 
 
 def silver(lake):
@@ -158,5 +158,5 @@ def test_applying_a_load_to_the_counts_twice_changes_none(spark, awkward_dir, ro
     staged = read_table(spark, awkward_dir, "staged_entity")
     once = apply_load(store.current(), staged)
     twice = apply_load(once, staged)
-    assert bag(twice.read("counts")) == bag(once.read("counts"))
-    assert twice.read("movements").where("inserted + moved_in + moved_out > 0").isEmpty()
+    kept = once.read("counts").where("count_after > 0").select("category", "count_after").collect()
+    assert bag(twice.read("counts")) == bag((label, count, 0, 0, 0, count) for label, count in kept)

@@ -48,7 +48,7 @@ def test_positions_equal_a_sort_in_one_place(spark, as_if_large):
     rows = [(key, random.choice([2, 2, 2, 0, 7]), random.randrange(40)) for key in range(3000)]
     numbered = with_positions(
         frame(spark, schema(id=BIGINT, size=BIGINT, tie=BIGINT), rows),
-        measures={"largest": -F.col("size"), "smallest": F.col("size")},
+        measures={"largest": "-size", "smallest": "size"},
         ties=["tie", "id"],
     ).collect()
     for name, sign in (("largest", -1), ("smallest", 1)):

@@ -56,6 +56,19 @@ def test_the_second_of_two_writers_is_refused(spark, root):
     assert bag(store.current().read("left")) == bag([(0,)])
 
 
+def test_compaction_keeps_every_row_in_few_folders(spark, root):
+    store = TableStore(spark, root, NUMBERS)
+    version = store.current()
+    for number in range(5):
+        version = store.commit(version, append={"left": spark.range(number, number + 1)})
+        version = store.compact(version, fan_in=2)
+    assert bag(store.current().read("left")) == bag(spark.range(5))
+    assert len(version.paths("left")) == 2
+
+    unused = store.unused_paths(version)
+    assert sorted(unused + version.paths("left")) == sorted(map(str, Path(root, "left").iterdir()))
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_every_value_survives_every_format(spark, root, file_format):
     texts = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#"]
@@ -70,12 +83,13 @@ def test_every_value_survives_every_format(spark, root, file_format):
 def test_an_append_is_seen_whole_or_not_at_all(spark, lake):
     pages = frame(spark, PAGE, snapshot(1, day(1), [], []))
     with pytest.raises(PySparkException, match="disk full"):
-        lake.bronze.append(pages.union(_failing(pages.repartition(1))), first_snapshot_id=1)
+        lake.bronze.append(pages.union(_failing(pages.repartition(1))))
     assert lake.bronze.read().isEmpty()
 
-    lake.bronze.append(pages, first_snapshot_id=1)
+    seen = lake.bronze.paths()
+    lake.bronze.append(pages, after=seen)
     with pytest.raises(FileExistsError):
-        lake.bronze.append(pages, first_snapshot_id=1)
+        lake.bronze.append(pages, after=seen)
     assert bag(lake.bronze.read()) == bag(pages)
 
 

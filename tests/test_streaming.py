@@ -59,7 +59,7 @@ def test_silver_follows_the_archive_across_restarts(spark, awkward_dir, lake, ro
     pages = table_rows(awkward_dir, "bronze_pages")
     for numbers in ([1, 2], [3, 5, 6, 7, 8], [9, 10]):
         arrived = [page for page in pages if page[0] in numbers]
-        lake.bronze.append(frame(spark, PAGE, arrived), numbers[0])
+        lake.bronze.append(frame(spark, PAGE, arrived))
         version = follow_archive(Lakehouse.open(spark, root)).finish()
 
     assert bag(lake.catalogue().stacked()) == bag(run_sql(awkward_dir, streams_sql.SILVER_STREAM)[1])

@@ -102,7 +102,7 @@ def test_published_views_follow_loads_from_this_handle_and_from_others(spark, la
     gold = GoldViews(lake)
     assert tuple(gold.verify()) == (0, 0, 0, 0, 0, None)
 
-    lake.bronze.append(frame(spark, PAGE, snapshot(1, day(1), [entry(1, powers=[(7,)])])), 1)
+    lake.bronze.append(frame(spark, PAGE, snapshot(1, day(1), [entry(1, powers=[(7,)])])))
     load_latest(lake)
     assert bag(spark.table("dashboard_summary")) == bag([(1, 1, 0, 0, 0, day(1))])
 
