@@ -87,4 +87,5 @@ def without_superseded_keys(text: str, list_key: str) -> str:
 
     # Read as text, the string "[]" and the array [] look alike, so strings wear a ~ meanwhile.
     marked = f"""regexp_replace({text}, r'"{_STRING_BODY}"', '"~$1"')"""
-    return f"""regexp_replace({rewritten_object(marked, root_value)}, r'"~{_STRING_BODY}"', '"$1"')"""
+    rewritten = rewritten_object(marked, root_value)
+    return f"""regexp_replace({rewritten}, r'"~{_STRING_BODY}"', '"$1"')"""

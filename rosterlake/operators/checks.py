@@ -1,4 +1,4 @@
-"""Integrity checks. Parquet enforces no constraints, so each check is a query for the violations."""
+"""Integrity checks. Parquet enforces no constraints, so each is a query for the violations."""
 
 from __future__ import annotations
 
@@ -15,12 +15,12 @@ from rosterlake.operators.joins import Lookup
 
 def column_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each row once for every rule that it breaks, with ``column_name`` and ``rule`` added."""
-    findings = ", ".join(
-        f"if({rule.broken}, named_struct('column_name', '{rule.column}', 'rule', '{rule.name}'), NULL)"
-        for rule in rules
+    verdicts = ", ".join(f"'{rule.column}', '{rule.name}', {rule.broken}" for rule in rules)
+    return (
+        rows.selectExpr("*", f"stack({len(rules)}, {verdicts}) AS (column_name, rule, broken)")
+        .where("broken")
+        .drop("broken")
     )
-    offenders = rows.where(" OR ".join(rule.broken for rule in rules))
-    return offenders.selectExpr("*", f"inline(array_compact(array({findings})))")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], content: Sequence[str]) -> DataFrame:
@@ -34,7 +34,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], content: Sequence[str]) -
 
 
 def orphans(abilities: DataFrame, entities: DataFrame, row_key: Sequence[str]) -> DataFrame:
-    """The abilities without an owner among ``entities``: a ``null_owner`` or an ``unknown_owner``."""
+    """The abilities without an owner among ``entities``, each with the ``reason``."""
     owners = Lookup(entities.selectExpr("id AS entity_id"), ["entity_id"])
     return owners.join(abilities, "left_anti", spread_by=row_key).selectExpr(
         *abilities.columns, "if(entity_id IS NULL, 'null_owner', 'unknown_owner') AS reason"

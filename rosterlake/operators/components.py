@@ -38,7 +38,7 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _finish(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of a graph of checked size, one ``target`` shared by its whole component."""
+    """For each ``node`` of a graph of checked size, a ``target`` that its component shares."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]

@@ -50,9 +50,10 @@ def read_document(layout: str) -> str:
     optimizer would copy the parse into every filter that it pushes down.
     """
     rewritten = without_superseded_keys("payload", LIST_KEY)
+    first_reading = parse_object("payload", layout)
     second_reading = let("rewritten", rewritten, parse_object("rewritten", layout))
-    readings = f"{parse_object('payload', layout)}, if({is_json('payload')}, {second_reading}, NULL)"
-    return f"explode(array(coalesce({readings}))) AS document"
+    document = f"coalesce({first_reading}, if({is_json('payload')}, {second_reading}, NULL))"
+    return f"explode(array({document})) AS document"
 
 
 def spread_pages(pages: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def catalogue_as_of(archive: DataFrame, moment: datetime) -> DataFrame:
 
 
 def snapshot_changes(archive: DataFrame) -> DataFrame:
-    """The entities ``added``, ``removed`` or ``changed`` between a source's consecutive snapshots."""
+    """The entities added, removed or changed between consecutive snapshots of a source."""
     in_order = Window.partitionBy("source").orderBy(*SNAPSHOT)
     calendar = (
         archive.select("source", *SNAPSHOT)
@@ -177,14 +177,15 @@ def tier_transitions(archive: DataFrame, ladder: Sequence[str] = TIER_LADDER) ->
         moves = moves.join(shown.toDF(f"{side}_key", f"{side}_tier"), f"{side}_key")
 
     origin, target = ladder_rank("from_tier", ladder), ladder_rank("to_tier", ladder)
-    direction = F.when(origin * target == 0, "unranked").when(origin < target, "up").otherwise("down")
+    off_ladder = (origin == 0) | (target == 0)
+    direction = F.when(off_ladder, "unranked").when(origin < target, "up").otherwise("down")
     return moves.select(
         "source", "from_tier", "to_tier", "move_count", "entity_count", direction.alias("direction")
     )
 
 
 def _label_turnover(entries: DataFrame) -> DataFrame:
-    """Per snapshot, ``change`` 1 for each label that comes into use and -1 for each that goes out."""
+    """Per snapshot, a ``change`` of 1 for a label that comes into use, -1 for one that goes."""
     in_order = Window.partitionBy("id").orderBy(*SNAPSHOT)
     seen = _last_entries(entries, ["id", *SNAPSHOT]).withColumns(
         {f"old_{label}": F.lag(label).over(in_order) for label in ("category", "tier")}
@@ -254,9 +255,9 @@ def ability_revisions(archive: DataFrame) -> DataFrame:
     Most listings repeat an earlier one, so they are first reduced to distinct variants. A variant
     notes the snapshots that list it as bits, 64 snapshots to a word.
     """
-    steps = archive.select(*SNAPSHOT).distinct()
-    steps = steps.withColumn("step", F.row_number().over(Window.orderBy(*SNAPSHOT)))
-    entries = Lookup(steps, SNAPSHOT).join(valid_entries(page_entries(archive)), "inner", ["page_no"])
+    step = F.row_number().over(Window.orderBy(*SNAPSHOT))
+    steps = Lookup(archive.select(*SNAPSHOT).distinct().withColumn("step", step), SNAPSHOT)
+    entries = steps.join(valid_entries(page_entries(archive)), "inner", spread_by=["page_no"])
     seen = {
         "snapshots": "bit_or(snapshots)",
         "first_seen": "min(first_seen)",
@@ -284,8 +285,12 @@ def ability_revisions(archive: DataFrame) -> DataFrame:
         .groupBy("id", "kind", "facet", "value")
         .agg(*named(seen))
     )
-    counts = {f"{facet}_count": f"count_if(facet = '{facet}')" for facet in ("name", "description", "owner")}
-    counts["snapshot_count"] = "sum(if(facet = 'word', bit_count(snapshots), 0))"
+    counts = {
+        "name_count": "count_if(facet = 'name')",
+        "description_count": "count_if(facet = 'description')",
+        "owner_count": "count_if(facet = 'owner')",
+        "snapshot_count": "sum(if(facet = 'word', bit_count(snapshots), 0))",
+    }
     return (
         values.groupBy("kind", "id")
         .agg(*named(counts | seen))
@@ -301,9 +306,11 @@ def merge_sources(archive: DataFrame, ranking: Sequence[str] = SOURCE_RANKING) -
     follow those that are, in bytewise order.
     """
     key = ["source", *SNAPSHOT]
-    latest = materialize(last_per_key(archive.select(*key).distinct(), ["source"], SNAPSHOT), "latest")
+    snapshots = archive.select(*key).distinct()
+    latest = materialize(last_per_key(snapshots, ["source"], SNAPSHOT), "latest")
     # Unlike the join, this bound reaches the scan, which can then skip older payloads.
-    recent = archive.where(F.col("extraction_date") >= latest.agg(F.min("extraction_date")).scalar())
+    oldest_needed = latest.agg(F.min("extraction_date")).scalar()
+    recent = archive.where(F.col("extraction_date") >= oldest_needed)
     pages = Lookup(latest, key).join(recent, "left_semi", spread_by=["page_no"])
 
     rank = F.nullifzero(F.array_position(F.lit(list(ranking)), F.col("source")))

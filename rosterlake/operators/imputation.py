@@ -57,12 +57,11 @@ def _train(texts: DataFrame, spellings: DataFrame, classes: int) -> DataFrame:
     counts = materialize(
         _per_class(occurrences.withColumn("count", F.lit(1)), ["word"], classes), "word-counts"
     )
-    smoothed_totals = _per_class(
-        counts.selectExpr("posexplode(counts)").selectExpr("pos + 1 AS class_no", "col + 1 AS count"),
-        [],
-        classes,
+    smoothed = counts.selectExpr("posexplode(counts) AS (index, seen)").selectExpr(
+        "index + 1 AS class_no", "seen + 1 AS count"
     )
-    likelihoods = counts.withColumn("totals", smoothed_totals.scalar()).selectExpr(
+    totals = _per_class(smoothed, [], classes).scalar()
+    likelihoods = counts.withColumn("totals", totals).selectExpr(
         "word", "zip_with(counts, totals, (count, total) -> (count + 1) / total) AS odds"
     )
     priors = _per_class(spellings.withColumnRenamed("train_count", "count"), [], classes).select(
@@ -79,7 +78,7 @@ def impute_categories(catalogue: Catalogue) -> DataFrame:
     An entity is ``unlabelled`` if its category is null, empty or Unknown. The others are ``train``
     or ``test``; only the former are learned from. An entity without text gets the commonest class.
     """
-    entities = catalogue.entity.selectExpr("id", "category", f"id % {HOLDOUT_EVERY} = 0 AS held_out")
+    entities = catalogue.entity.withColumn("held_out", F.col("id") % HOLDOUT_EVERY == 0)
     spellings = materialize(_spellings(entities), "spellings")
     classes = spellings.agg(F.max("class_no")).first()[0] or 0
     split = (
@@ -119,7 +118,7 @@ def impute_categories(catalogue: Catalogue) -> DataFrame:
 
 
 def holdout_accuracy(predictions: DataFrame) -> DataFrame:
-    """One row: the test entities, the accuracy on them, and that of the commonest training label."""
+    """The accuracy on the test entities, and that of always naming the commonest training label."""
     per_label = (
         predictions.where("known_category IS NOT NULL")
         .groupBy("known_category")

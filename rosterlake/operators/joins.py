@@ -66,5 +66,7 @@ class Lookup:
         salt = F.pmod(F.xxhash64(*spread_by), partitions * _SALTS_PER_PARTITION)
         salted = rows.withColumn(_SALT, salt)
         needed = salted.select(*self._keys, _SALT).distinct()
-        table = self._table.select(*self._keys).distinct() if how in _FILTERING_JOINS else self._table
+        table = self._table
+        if how in _FILTERING_JOINS:
+            table = table.select(*self._keys).distinct()
         return salted.join(needed.join(table, self._keys), [*self._keys, _SALT], how).drop(_SALT)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.aggregates import named
 from rosterlake.operators.components import TASK_EDGE_LIMIT, connected_components
 from rosterlake.operators.documents import entry_records, page_entries, valid_entries
 from rosterlake.operators.joins import Lookup
@@ -32,7 +33,7 @@ def lineage_groups(archive: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -
     listings = materialize(records.select("kind", "id", "entity_id").distinct(), "listings")
     components = connected_components(_links(listings.where("kind != 'entity'")), task_edge_limit)
 
-    groups = components.groupBy("target").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    groups = components.groupBy("target").agg(*named({"least": "min(node)", "size": "count(*)"}))
     linked = Lookup(groups, ["target"]).join(components, "inner", spread_by=["node"])
     return (
         listings.where("kind = 'entity'")

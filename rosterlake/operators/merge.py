@@ -81,7 +81,7 @@ def first_abilities(offered: DataFrame, order: Sequence[str]) -> DataFrame:
 def unseen_abilities(
     stored: DataFrame, offered: DataFrame, *, order: Sequence[str], load_time: Column
 ) -> DataFrame:
-    """The rows to append to one ability table: the first write wins, and stored rows never change."""
+    """The rows to append to one ability table: the first write wins, and none is ever changed."""
     unseen = first_abilities(offered, order).join(stored.select("id"), "id", "left_anti")
     return unseen.select(
         "id", *ABILITY_VALUES, load_time.alias("created_at"), load_time.alias("updated_at")
@@ -114,7 +114,7 @@ def mirror_table(
 
 
 def without_entities(catalogue: Catalogue, requests: DataFrame) -> Catalogue:
-    """The catalogue without the stored entities named by ``entity_id``, and without their abilities."""
+    """The catalogue without the stored entities that ``entity_id`` names, and their abilities."""
     requested = requests.selectExpr("entity_id AS id").distinct()
     deleted = requested.join(catalogue.entity, "id", "left_semi").toDF("entity_id")
     owners = Lookup(deleted, ["entity_id"])

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.aggregates import named
 from rosterlake.model import KINDS, Catalogue, union_all
 from rosterlake.operators.documents import ABILITY_FIELDS, ABILITY_KEYS, LABEL_KEYS, LIST_KEY
 from rosterlake.operators.joins import Lookup
@@ -24,15 +23,18 @@ def _entries(catalogue: Catalogue, run_length: int) -> DataFrame:
     long_kits = Lookup(materialize(sizes.where(F.col("count") > run_length), "kits"), _KIT)
 
     # Only the kits that need several entries are ranked; the rest are shuffled just once.
-    short = long_kits.join(abilities, "left_anti", spread_by=["id"]).selectExpr("*", "0L AS entry_no")
-    long = with_group_places(long_kits.join(abilities, "left_semi", spread_by=["id"]), _KIT, ["id"])
-    long = long.selectExpr("*", f"place div {run_length} AS entry_no")
+    short = long_kits.join(abilities, "left_anti", spread_by=["id"])
+    long = long_kits.join(abilities, "left_semi", spread_by=["id"])
+    entry_no = F.expr(f"place div {run_length}")
+    ranked = with_group_places(long, _KIT, ["id"]).withColumn("entry_no", entry_no)
+    numbered = union_all([short.withColumn("entry_no", F.lit(0)), ranked])
 
-    ability = f"struct({', '.join(ABILITY_FIELDS)})"
-    arrays = {kind: f"sort_array(collect_list(if(kind = '{kind}', {ability}, NULL)))" for kind in KINDS}
-    runs = union_all([short, long]).groupBy("entity_id", "entry_no").agg(*named(arrays))
+    def run(kind: str) -> Column:
+        ability = F.when(F.col("kind") == kind, F.struct(*ABILITY_FIELDS))
+        return F.sort_array(F.collect_list(ability)).alias(kind)
 
-    numbers = long.selectExpr("entity_id AS id", "entry_no").distinct()
+    runs = numbered.groupBy("entity_id", "entry_no").agg(*map(run, KINDS))
+    numbers = ranked.selectExpr("entity_id AS id", "entry_no").distinct()
     headers = catalogue.entity.join(numbers, "id", "left").fillna({"entry_no": 0})
     return headers.join(runs.withColumnRenamed("entity_id", "id"), ["id", "entry_no"], "left")
 

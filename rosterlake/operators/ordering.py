@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterlake.functions.aggregates import comma_list, named
-from rosterlake.operators.joins import Lookup
+from rosterlake.model import union_all
 from rosterlake.sources.scratch import materialize
 
 _SLICE = "spark_partition_id() AS _slice"
@@ -53,10 +53,15 @@ def name_lists(rows: DataFrame, key: str, group: Column, order: Sequence[str]) -
     joined slice by slice, and only a group's finished pieces meet in one task.
     """
     sliced = rows.repartitionByRange(group, *map(F.expr, order)).selectExpr("*", _SLICE)
-    piece = {key: f"min({key})", "name_count": "count(*)", "names": comma_list("name", ", ".join(order))}
-    whole = {key: f"min({key})", "name_count": "sum(name_count)", "names": comma_list("names", "_slice")}
-    pieces = sliced.groupBy(group.alias("_group"), "_slice").agg(*named(piece))
-    return pieces.groupBy("_group").agg(*named(whole)).drop("_group")
+    pieces = sliced.groupBy(group.alias("_group"), "_slice").agg(
+        F.min(key).alias(key),
+        *named({"name_count": "count(*)", "names": comma_list("name", ", ".join(order))}),
+    )
+    lists = pieces.groupBy("_group").agg(
+        F.min(key).alias(key),
+        *named({"name_count": "sum(name_count)", "names": comma_list("names", "_slice")}),
+    )
+    return lists.drop("_group")
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -77,7 +82,8 @@ def with_group_places(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
         .agg(*named({"size": "count(*)", "first_row": "min(_row)"}))
         .select(*keys, "_slice", (earlier - F.col("first_row")).alias("_shift"))
     )
-    return sliced.join(shifts, [*keys, "_slice"]).selectExpr(*rows.columns, "_row + _shift AS place")
+    shifted = sliced.join(shifts, [*keys, "_slice"])
+    return shifted.selectExpr(*rows.columns, "_row + _shift AS place")
 
 
 def with_positions(
@@ -87,29 +93,35 @@ def with_positions(
 
     A measure is SQL for a non-null integer with few distinct values, such as a count; negate it to
     put the largest first. ``ties`` must order the rows totally. However many measures there are,
-    the rows are sorted by ``ties`` only once. A position is then the row's number among its slice's
-    rows of equal measure, plus an offset from a table with one row per measure value and slice.
+    the rows are sorted by ``ties`` only once. Each slice then gets a marker row per measure value,
+    which says how many rows come before, and its rows of that value count on from there.
     """
-    sliced = _sorted_slices(rows, ties)
-    key = ["_measure", "_value", "_slice"]
-    values = ", ".join(f"'{name}', bigint({measure})" for name, measure in measures.items())
-    sizes = sliced.selectExpr("_slice", f"stack({len(measures)}, {values}) AS (_measure, _value)")
-    offset = sum_before("count", Window.partitionBy("_measure").orderBy("_value", "_slice"))
-    starts = sizes.groupBy(key).count().select(*key, offset.alias("_offset"))
-    offsets = Lookup(materialize(starts, "offsets"), key)
-
-    placed = sliced.repartition("_slice").selectExpr(
-        "*",
-        *(
-            f"row_number() OVER (PARTITION BY {measure}, _slice ORDER BY _row) AS {name}"
-            for name, measure in measures.items()
-        ),
-    )
-    for name, measure in measures.items():
-        keyed = placed.selectExpr("*", f"'{name}' AS _measure", f"bigint({measure}) AS _value")
-        placed = (
-            offsets.join(keyed, "inner", spread_by=["_row"])
-            .withColumn(name, F.expr(f"{name} + _offset"))
-            .drop("_measure", "_value", "_offset")
+    values = {name: f"_{name}" for name in measures}
+    measured = (f"bigint({measure}) AS {values[name]}" for name, measure in measures.items())
+    sliced = _sorted_slices(rows, ties).selectExpr("*", *measured)
+
+    in_order = Window.partitionBy("measure").orderBy("value", "_slice")
+    markers = (
+        sliced.unpivot("_slice", list(values.values()), "measure", "value")
+        .groupBy("measure", "value", "_slice")
+        .count()
+        .withColumn("_before", sum_before("count", in_order))
+        .selectExpr(
+            "_slice",
+            "_before",
+            *(f"if(measure = '{value}', value, NULL) AS {value}" for value in values.values()),
         )
-    return placed.select(*rows.columns, *measures)
+    )
+
+    def position(value: str) -> Column:
+        marker_first = Window.partitionBy(value, "_slice").orderBy(F.asc_nulls_first("_row"))
+        return F.sum(F.expr("coalesce(_before, 1)")).over(marker_first)
+
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        union_all([sliced, markers])
+        .repartitionById(slices, "_slice")
+        .withColumns({name: position(value) for name, value in values.items()})
+        .where("_row IS NOT NULL")
+        .select(*rows.columns, *measures)
+    )

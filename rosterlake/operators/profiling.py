@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlake.functions.aggregates import named
 from rosterlake.functions.json_text import ANY_OBJECT, integer_id, last_members
 from rosterlake.model import KINDS, SNAPSHOT, union_tagged
 from rosterlake.operators.documents import (
@@ -33,7 +34,7 @@ _SKETCH_BITS = 15
 
 
 def key_usage(archive: DataFrame) -> DataFrame:
-    """Which JSON keys each source fills on each level, since when, and whether a load reads them."""
+    """Which JSON keys each source fills on each level, since when, and whether they are read."""
     pages = (
         spread_pages(archive)
         .selectExpr("*", read_document(document_layout(ANY_OBJECT, ANY_OBJECT)))
@@ -137,10 +138,10 @@ def estimate_distinct_ids(archive: DataFrame) -> DataFrame:
     Each source gets HyperLogLog sketches; the overall row is their union, not a second pass.
     """
     estimates = {"entity": "approx_entities", "power": "approx_powers", "gadget": "approx_gadgets"}
-    lists = ", ".join(f"'{kind}', {kind}.id" for kind in KINDS)
+    lists = ", ".join(["'entity', array(string(id))", *(f"'{kind}', {kind}.id" for kind in KINDS)])
     ids = (
         page_entries(archive, ability_fields=["id"])
-        .selectExpr("source", "pos", f"stack(3, 'entity', array(string(id)), {lists}) AS (kind, ids)")
+        .selectExpr("source", "pos", f"stack({len(estimates)}, {lists}) AS (kind, ids)")
         .selectExpr("source", "pos", "kind", "explode(ids) AS id")
         .withColumn("id", F.expr(integer_id("id")))
     )
@@ -152,13 +153,11 @@ def estimate_distinct_ids(archive: DataFrame) -> DataFrame:
     levels = sketches.selectExpr(
         "stack(2, 'source', source, 'all', NULL) AS (level, source)", "kind", "rows", "sketch"
     ).unionByName(overall, allowMissingColumns=True)
-    return levels.groupBy("level", "source").agg(
-        F.expr("sum(if(kind = 'entity', rows, 0)) AS entry_count"),
-        *(
-            F.expr(f"hll_sketch_estimate(hll_union_agg(if(kind = '{kind}', sketch, NULL))) AS {name}")
-            for kind, name in estimates.items()
-        ),
-    )
+    figures = {"entry_count": "sum(if(kind = 'entity', rows, 0))"} | {
+        name: f"hll_sketch_estimate(hll_union_agg(if(kind = '{kind}', sketch, NULL)))"
+        for kind, name in estimates.items()
+    }
+    return levels.groupBy("level", "source").agg(*named(figures))
 
 
 def length_quantiles(

@@ -15,11 +15,15 @@ from rosterlake.model import STAGE_ORDER
 from rosterlake.operators import labels, views
 from rosterlake.operators.ordering import last_per_key
 
-COUNT_COLUMNS = ("count_before", "inserted", "moved_in", "moved_out", "count_after")
+_MOVEMENTS = ("inserted", "moved_in", "moved_out")
+COUNT_COLUMNS = ("count_before", *_MOVEMENTS, "count_after")
 
 
 def _unmoved(counts: DataFrame, count: str) -> DataFrame:
-    return counts.selectExpr("category", count, "0L", "0L", "0L", count).toDF("category", *COUNT_COLUMNS)
+    none = (f"0L AS {name}" for name in _MOVEMENTS)
+    return counts.selectExpr(
+        "category", f"{count} AS count_before", *none, f"{count} AS count_after"
+    )
 
 
 def initial_counts(entities: DataFrame) -> DataFrame:
@@ -66,8 +70,8 @@ def updated_counts(counts: DataFrame, updates: DataFrame) -> DataFrame:
 
 def group_movements(counts: DataFrame) -> DataFrame:
     """The counts per category group. A group that the last load emptied is there, with 0."""
-    groups = counts.groupBy(folded("category"))
-    return groups.agg(F.min("category").alias("category"), *sums(COUNT_COLUMNS)).select(counts.columns)
+    merged = F.min("category").alias("category"), *sums(COUNT_COLUMNS)
+    return counts.groupBy(folded("category")).agg(*merged).select(counts.columns)
 
 
 def group_distribution(counts: DataFrame) -> DataFrame:

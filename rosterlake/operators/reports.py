@@ -39,7 +39,8 @@ def category_share(entities: DataFrame) -> DataFrame:
     return (
         labels.label_counts(entities, "category")
         .withColumns({"position": labels.position_by_size("category"), "share": share})
-        .select("position", labels.or_unknown("category").alias("category"), "entity_count", "share")
+        .withColumn("category", labels.or_unknown("category"))
+        .select("position", "category", "entity_count", "share")
         .orderBy("position")
     )
 
@@ -139,8 +140,9 @@ def group_name_previews(entities: DataFrame, k: int = 20) -> DataFrame:
     """Each category and tier with its full count, but only its first ``k`` names."""
     members = labels.by_dimension(entities, "name")
     order = folded("name"), "name"
-    candidates = _leaders(members, Window.partitionBy("dimension", "label").orderBy(*order), k)
-    leaders = _leaders(candidates, Window.partitionBy("dimension", folded("label")).orderBy(*order), k)
+    per_spelling = Window.partitionBy("dimension", "label").orderBy(*order)
+    per_group = Window.partitionBy("dimension", folded("label")).orderBy(*order)
+    leaders = _leaders(_leaders(members, per_spelling, k), per_group, k)
     counts = members.groupBy("dimension", "label").count()
     return (
         leaders.unionByName(counts, allowMissingColumns=True)

@@ -20,14 +20,14 @@ def reject_reason() -> Column:
             WHEN status IS NULL THEN 'no_response'
             WHEN status BETWEEN 400 AND 599 THEN 'http_error'
             WHEN NOT {is_json("body")} THEN 'invalid_json'
-        END"""
+        END AS reject_reason"""
     )
 
 
 def gate_responses(responses: DataFrame) -> DataFrame:
-    """Each distinct response with its ``reject_reason``, and whether its whole run is free of any."""
-    judged = responses.select("response_id", "run_id", "status", reject_reason().alias("reject_reason"))
-    verdicts = materialize(judged.distinct(), "verdicts")
+    """Each distinct response with its ``reject_reason``, and whether its run is free of any."""
+    checked = responses.select("response_id", "run_id", "status", reject_reason())
+    verdicts = materialize(checked.distinct(), "verdicts")
     runs = verdicts.groupBy("run_id").agg(F.expr("count(reject_reason) = 0 AS run_accepted"))
     gated = Lookup(runs, ["run_id"]).join(verdicts, "inner", spread_by=["response_id"])
     return gated.select(*verdicts.columns, "run_accepted")
@@ -38,6 +38,7 @@ def number_runs(responses: DataFrame, last_snapshot_id: int) -> DataFrame:
 
     Runs without a failed response are numbered in ``run_id`` order after ``last_snapshot_id``.
     """
+    # A plain min() of strings would make Spark sort the bodies; the set has at most three members.
     runs = responses.groupBy("run_id").agg(
         whole_seconds(F.max("fetched_at")).alias("extraction_date"),
         F.array_min(F.collect_set(reject_reason())).alias("reject_reason"),

@@ -1,4 +1,4 @@
-"""Choosing and judging snapshots.
+"""Choosing and checking snapshots.
 
 A *snapshot* is the pages that share a ``snapshot_id`` and an ``extraction_date``. Snapshots are
 ordered by date, then by number; one with a corrupt page or an invalid entry cannot be loaded.
@@ -50,15 +50,19 @@ def latest_snapshot(archive: DataFrame) -> Snapshot:
     """The last snapshot in snapshot order. Raises ``EmptyArchiveError`` if there is none."""
     last = archive.select(*SNAPSHOT).orderBy(*map(F.desc, SNAPSHOT)).first()
     if last is None:
-        raise EmptyArchiveError("The bronze archive has no matching snapshot; run an extraction first")
+        raise EmptyArchiveError("The archive has no matching snapshot; run an extraction first")
     return Snapshot(*last)
 
 
+def of_source(archive: DataFrame, source: str | None) -> DataFrame:
+    """The pages of one ``source``, or all pages if it is ``None``."""
+    return archive if source is None else archive.where(F.col("source") == source)
+
+
 def latest_pages(archive: DataFrame, source: str | None = None) -> DataFrame:
     """Every page of the latest snapshot, of one ``source`` or of any."""
-    if source is not None:
-        archive = archive.where(F.col("source") == source)
-    return latest_snapshot(archive).pages(archive)
+    pages = of_source(archive, source)
+    return latest_snapshot(pages).pages(pages)
 
 
 def latest_pages_if_any(archive: DataFrame) -> DataFrame:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from rosterlake.model import BIGINT, DOUBLE, STRING, TIMESTAMP, schema, union_all
 from rosterlake.operators import refresh
 from rosterlake.sources.scratch import cached
-from rosterlake.sources.store import Table, TableStore, Version
+from rosterlake.sources.store import Properties, Table, TableStore, Version
 
 _ASSIGNMENT = schema(id=BIGINT, category=STRING, extraction_date=TIMESTAMP, stage_id=BIGINT)
 
@@ -35,9 +33,7 @@ def open_counts(entities: DataFrame, folder: str) -> TableStore:
     return store
 
 
-def apply_load(
-    base: Version, staged: DataFrame, properties: Mapping[str, int] | None = None
-) -> Version:
+def apply_load(base: Version, staged: DataFrame, properties: Properties | None = None) -> Version:
     """Adjust the counts by what the staged entity rows change.
 
     A row counts only if it is newer than what is known of its id, so repeated and late rows, and

@@ -6,6 +6,7 @@ single step, and a reader never finds half of each.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from contextlib import ExitStack
 from datetime import datetime
@@ -21,6 +22,9 @@ from rosterlake.sources.store import Table, TableStore, Version
 
 REPORT_FORMATS = ("parquet", "csv", "json")
 
+# A dataset is split into several files only when it has more rows than this.
+ROWS_PER_FILE = 100_000
+
 
 def report_datasets(
     kits: DataFrame, summary: DataFrame, generated_at: datetime
@@ -38,7 +42,10 @@ def report_datasets(
 
 
 def export_reports(
-    spark: SparkSession, folder: str, generated_at: datetime, formats: Sequence[str] = REPORT_FORMATS
+    spark: SparkSession,
+    folder: str,
+    generated_at: datetime,
+    formats: Sequence[str] = REPORT_FORMATS,
 ) -> Version:
     """Write the report datasets of the published gold views, replacing the last export.
 
@@ -50,13 +57,14 @@ def export_reports(
         kits = stack.enter_context(cached(spark.table("entity_statistics").repartition("id")))
         planned = report_datasets(kits, spark.table("dashboard_summary"), generated_at)
         datasets = {name: stack.enter_context(cached(rows)) for name, rows in planned.items()}
-        empty = map_concurrently(spark, lambda rows: rows.isEmpty(), datasets.values())
+        sizes = map_concurrently(spark, lambda rows: rows.count(), datasets.values())
 
         tables, contents = {}, {}
-        for (name, rows), is_empty in zip(datasets.items(), empty, strict=True):
+        for (name, rows), size in zip(datasets.items(), sizes, strict=True):
+            content = rows.coalesce(math.ceil(size / ROWS_PER_FILE)) if size else None
             for file_format in formats:
                 tables[f"{name}/{file_format}"] = Table(rows.schema, file_format)
-                contents[f"{name}/{file_format}"] = None if is_empty else rows
+                contents[f"{name}/{file_format}"] = content
         store = TableStore(spark, folder, tables)
         base = store.current()
         return store.commit(base, replace=dict.fromkeys(base.folders) | contents)

@@ -1,12 +1,11 @@
 """The jobs that turn archived snapshots into silver: load, mirror and replay.
 
-Each parses its pages once, judges them before anything changes, and commits the three tables
+Each parses its pages once, checks them before anything changes, and commits the three tables
 together with a line in ``load_log`` for every snapshot it looked at.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,11 +28,18 @@ from rosterlake.operators.documents import (
     valid_entries,
 )
 from rosterlake.operators.ordering import last_per_key
-from rosterlake.operators.snapshots import LOADABLE, entries_of, latest_pages, snapshot_findings
+from rosterlake.operators.snapshots import (
+    LOADABLE,
+    entries_of,
+    latest_pages,
+    latest_snapshot,
+    of_source,
+    snapshot_findings,
+)
 from rosterlake.plans.notices import logger, warn_rows
 from rosterlake.sources.lakehouse import Lakehouse, catalogue_of
 from rosterlake.sources.scratch import cached
-from rosterlake.sources.store import Version
+from rosterlake.sources.store import Properties, Version
 
 
 @dataclass(frozen=True)
@@ -48,9 +54,33 @@ class LoadResult:
         return self.after.written_since(self.before, "load_log")
 
 
-def judge_snapshots(entries: DataFrame) -> DataFrame:
-    """Load-log lines for ``page_entries``: a snapshot is ``loaded`` whole or ``refused`` whole."""
-    return snapshot_findings(entries).selectExpr("*", f"if({LOADABLE}, 'loaded', 'refused') AS outcome")
+def log_lines(entries: DataFrame, if_faulty: str = "refused") -> DataFrame:
+    """The load log's line for each snapshot of ``page_entries``; a sound one is ``loaded``."""
+    outcome = f"if({LOADABLE}, 'loaded', '{if_faulty}') AS outcome"
+    return snapshot_findings(entries).selectExpr("*", outcome)
+
+
+def accepted_entries(entries: DataFrame, log: DataFrame) -> DataFrame:
+    """The entries of the snapshots that ``log`` marks as loaded; the others are reported."""
+    warn_rows("Snapshot skipped", log.where("outcome != 'loaded'"))
+    return entries_of(entries, log.where("outcome = 'loaded'"))
+
+
+def _is_accepted(log: DataFrame) -> bool:
+    """Whether the one snapshot in ``log`` may be loaded; a refusal or a loss is reported."""
+    line = log.first()
+    if line.outcome != "loaded":
+        logger.warning(
+            "Snapshot %d refused: %d corrupt pages, %d invalid entries",
+            line.snapshot_id,
+            line.corrupt_pages,
+            line.invalid_entries,
+        )
+    elif line.idless_abilities:
+        logger.warning(
+            "Snapshot %d: dropped %d abilities without id", line.snapshot_id, line.idless_abilities
+        )
+    return line.outcome == "loaded"
 
 
 def _merged(stored: Catalogue, entries: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -68,44 +98,35 @@ def _merged(stored: Catalogue, entries: DataFrame) -> tuple[DataFrame, dict[str,
 
 
 def commit_merge(
-    base: Version, entries: DataFrame, log: DataFrame, properties: Mapping[str, int] | None = None
+    base: Version, entries: DataFrame, log: DataFrame, properties: Properties
 ) -> Version:
     """Merge valid ``entries`` into silver. Abilities never change, so only new ones are written."""
     entity, abilities = _merged(catalogue_of(base), entries)
-    return base.store.commit(
-        base, replace={"entity": entity}, append={**abilities, "load_log": log}, properties=properties
-    )
-
-
-def _is_accepted(log: DataFrame) -> bool:
-    """Whether the one snapshot in ``log`` may be loaded; a refusal or a loss is logged."""
-    line = log.first()
-    if line.outcome != "loaded":
-        logger.warning(
-            "Snapshot %d refused: %d corrupt pages, %d invalid entries",
-            line.snapshot_id,
-            line.corrupt_pages,
-            line.invalid_entries,
-        )
-    elif line.idless_abilities:
-        logger.warning(
-            "Snapshot %d: dropped %d abilities without id", line.snapshot_id, line.idless_abilities
-        )
-    return line.outcome == "loaded"
+    added = {**abilities, "load_log": log}
+    return base.store.commit(base, replace={"entity": entity}, append=added, properties=properties)
 
 
 def load_latest(lake: Lakehouse, source: str | None = None) -> LoadResult:
     """Merge the latest snapshot into silver, all or nothing, with its date as the load time.
 
-    Entities are upserted and unseen abilities inserted; nothing is deleted, and a rerun changes
-    nothing. Raises ``EmptyArchiveError`` if there is no snapshot.
+    Entities are upserted and unseen abilities inserted; nothing is deleted. A rerun changes
+    nothing, and is not even carried out if this very load was silver's last commit. Raises
+    ``EmptyArchiveError`` if there is no snapshot.
     """
     base = lake.silver.current()
-    pages = latest_pages(lake.bronze.read(), source)
-    with cached(page_entries(pages)) as entries, cached(judge_snapshots(entries)) as log:
-        if _is_accepted(log):
-            return LoadResult(base, commit_merge(base, valid_entries(entries), log))
-        return LoadResult(base, lake.silver.commit(base, append={"load_log": log}))
+    archive = of_source(lake.bronze.read(), source)
+    snapshot = latest_snapshot(archive)
+    load = [snapshot.snapshot_id, snapshot.extraction_date.isoformat(), source]
+    if base.properties.get("last_load") == [base.number, *load]:
+        logger.info("Snapshot %d is loaded already", snapshot.snapshot_id)
+        return LoadResult(base, base)
+
+    pages = snapshot.pages(archive)
+    with cached(page_entries(pages)) as entries, cached(log_lines(entries)) as log:
+        if not _is_accepted(log):
+            return LoadResult(base, lake.silver.commit(base, append={"load_log": log}))
+        note = {"last_load": [base.number + 1, *load]}
+        return LoadResult(base, commit_merge(base, valid_entries(entries), log, note))
 
 
 def _mirrored(stored: Catalogue, entries: DataFrame) -> dict[str, DataFrame]:
@@ -118,13 +139,17 @@ def _mirrored(stored: Catalogue, entries: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
+def _replace(base: Version, tables: dict[str, DataFrame | None], log: DataFrame) -> LoadResult:
+    return LoadResult(base, base.store.commit(base, replace=tables, append={"load_log": log}))
+
+
 def mirror_latest(lake: Lakehouse, source: str | None = None) -> LoadResult:
-    """Make silver hold exactly the latest snapshot: insert, update and delete in all three tables."""
+    """Make silver hold exactly the latest snapshot, by inserts, updates and deletes."""
     base = lake.silver.current()
     pages = latest_pages(lake.bronze.read(), source)
-    with cached(page_entries(pages)) as entries, cached(judge_snapshots(entries)) as log:
+    with cached(page_entries(pages)) as entries, cached(log_lines(entries)) as log:
         tables = _mirrored(catalogue_of(base), valid_entries(entries)) if _is_accepted(log) else {}
-        return LoadResult(base, lake.silver.commit(base, replace=tables, append={"load_log": log}))
+        return _replace(base, tables, log)
 
 
 def _rebuilt(lake: Lakehouse, entries: DataFrame) -> dict[str, DataFrame]:
@@ -138,11 +163,9 @@ def replay(lake: Lakehouse) -> LoadResult:
     The outcome is that of loading the snapshots one by one, but it takes a single pass.
     """
     base = lake.silver.current()
-    with cached(page_entries(lake.bronze.read())) as entries, cached(judge_snapshots(entries)) as log:
-        warn_rows("Snapshot skipped", log.where("outcome != 'loaded'"))
-        tables = _rebuilt(lake, entries_of(entries, log.where("outcome = 'loaded'")))
-        replace = {**tables, "quarantine": None}
-        return LoadResult(base, lake.silver.commit(base, replace=replace, append={"load_log": log}))
+    with cached(page_entries(lake.bronze.read())) as entries, cached(log_lines(entries)) as log:
+        tables = _rebuilt(lake, accepted_entries(entries, log))
+        return _replace(base, {**tables, "quarantine": None}, log)
 
 
 def replay_with_quarantine(lake: Lakehouse) -> LoadResult:
@@ -152,7 +175,6 @@ def replay_with_quarantine(lake: Lakehouse) -> LoadResult:
     """
     base = lake.silver.current()
     with cached(page_entries(lake.bronze.read())) as entries:
-        outcome = f"if({LOADABLE}, 'loaded', 'partly_loaded') AS outcome"
-        log = snapshot_findings(entries).selectExpr("*", outcome)
-        replace = {**_rebuilt(lake, valid_entries(entries)), "quarantine": unloadable_records(entries)}
-        return LoadResult(base, lake.silver.commit(base, replace=replace, append={"load_log": log}))
+        tables = _rebuilt(lake, valid_entries(entries))
+        log = log_lines(entries, if_faulty="partly_loaded")
+        return _replace(base, {**tables, "quarantine": unloadable_records(entries)}, log)

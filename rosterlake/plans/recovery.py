@@ -1,4 +1,4 @@
-"""A recovery drill: stop a load between its table writes and see what readers and a restart find."""
+"""A recovery drill: stop a load between its table writes, look at silver, and restart."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.rules import ENTITY_FAULT, IS_VALID_ENTITY
 from rosterlake.functions.times import time_literal
-from rosterlake.model import KINDS, STAGE_ORDER, Catalogue, union_tagged
+from rosterlake.model import KINDS, STAGE_ORDER, Catalogue, union_all, union_tagged
 from rosterlake.operators import merge
 from rosterlake.operators.joins import Lookup
 from rosterlake.plans.notices import warn_rows
@@ -56,8 +56,8 @@ def insert_staged_abilities(lake: Lakehouse, staged: Catalogue, load_time: datet
     ``inserted`` true for the new rows.
     """
     base = lake.silver.current()
-    owner_ids = base.read("entity").select("id").union(staged.entity.where(IS_VALID_ENTITY).select("id"))
-    owners = Lookup(owner_ids.toDF("entity_id"), ["entity_id"])
+    entities = union_all([base.read("entity"), staged.entity.where(IS_VALID_ENTITY)])
+    owners = Lookup(entities.selectExpr("id AS entity_id"), ["entity_id"])
     unseen = {
         kind: merge.unseen_abilities(
             base.read(kind),

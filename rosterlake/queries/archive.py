@@ -11,6 +11,8 @@ from rosterlake.sources.landing import read_landing, write_landing
 from rosterlake.sources.scratch import scratch_folder
 from rosterlake.sources.tables import read_bronze, read_table
 
+_PLACE = ("snapshot_id", "page_no", "pos")
+
 
 def landing_file_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each response as a file, read the files back whole, and give their sizes and digests."""
@@ -43,13 +45,13 @@ def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived entry, valid or not, as a flat row with its place."""
     entries = documents.page_entries(read_bronze(spark, data_dir), ability_fields=())
-    return entries.where("pos IS NOT NULL").select("snapshot_id", "page_no", "pos", "id", *ENTITY_VALUES)
+    return entries.where("pos IS NOT NULL").select(*_PLACE, "id", *ENTITY_VALUES)
 
 
 def ability_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived power and gadget as a flat row with its place and its owner's id."""
     abilities = documents.entry_abilities(documents.page_entries(read_bronze(spark, data_dir)))
-    return abilities.select("snapshot_id", "page_no", "pos", "kind", "ability_pos", "id", *ABILITY_VALUES)
+    return abilities.select(*_PLACE, "kind", "ability_pos", "id", *ABILITY_VALUES)
 
 
 def snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:

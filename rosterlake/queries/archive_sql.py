@@ -21,7 +21,9 @@ QUALIFY rank() OVER (ORDER BY extraction_date DESC, snapshot_id DESC) = 1
 
 PAYLOAD_PARSE = f"""
 WITH {ARCHIVE},
-element AS (SELECT step, page_no, kind FROM ability UNION ALL SELECT step, page_no, 'entry' FROM entry)
+element AS (
+    SELECT step, page_no, kind FROM ability UNION ALL SELECT step, page_no, 'entry' FROM entry
+)
 SELECT snapshot_id, page_no, corrupt,
        count(*) FILTER (kind = 'entry') AS entry_count,
        count(*) FILTER (kind = 'power') AS power_count,

@@ -76,6 +76,6 @@ def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_adhoc_sql(spark: SparkSession, data_dir: str, sql: str = POWER_NAME_USAGE) -> DataFrame:
-    """Answer ``sql`` over the layer tables and gold views; by default, how widely power names are used."""
+    """Answer ``sql`` over the layers and views; by default, how widely each power name is used."""
     register_views(read_bronze(spark, data_dir), read_silver(spark, data_dir))
     return spark.sql(sql)

@@ -18,7 +18,8 @@ FROM kit GROUP BY shown_category
 ENTITIES_BY_TIER = f"""
 WITH {KIT}
 SELECT row_number() OVER (
-           ORDER BY {ladder_place(_TIER, TIERS + ", 'Unknown'")}, {fold(_TIER)}, shown_tier NULLS FIRST
+           ORDER BY {ladder_place(_TIER, TIERS + ", 'Unknown'")}, {fold(_TIER)},
+                    shown_tier NULLS FIRST
        ) AS position,
        {_TIER} AS tier, count(*) AS entity_count, {_NAMES} AS entities
 FROM kit GROUP BY shown_tier

@@ -22,7 +22,9 @@ def latest_snapshot_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.kit_sizes_of_entries(entries).drop("last_seen")
 
 
-def catalogue_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
+def catalogue_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT
+) -> DataFrame:
     """Time travel: the per-entity statistics that replaying the archive up to ``moment`` gives."""
     return history.catalogue_as_of(read_bronze(spark, data_dir), moment)
 
@@ -58,7 +60,7 @@ def ability_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One entity list from every source's latest snapshot, one source's gaps filled by the others."""
+    """One entity list from every source's latest snapshot, each filling the others' gaps."""
     return history.merge_sources(read_bronze(spark, data_dir))
 
 

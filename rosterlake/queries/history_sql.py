@@ -104,13 +104,16 @@ move AS (
 SELECT source, from_tier, to_tier, count(*) AS move_count, count(DISTINCT id) AS entity_count,
        CASE WHEN 0 IN (origin, target) THEN 'unranked' WHEN origin < target THEN 'up'
             ELSE 'down' END AS direction
-FROM (SELECT *, {ladder_place("from_tier")} AS origin, {ladder_place("to_tier")} AS target FROM move)
+FROM (
+    SELECT *, {ladder_place("from_tier")} AS origin, {ladder_place("to_tier")} AS target FROM move
+)
 GROUP BY ALL
 """
 
 ABILITY_REVISIONS = f"""
 WITH {ARCHIVE}
-SELECT kind, id, count(DISTINCT name) AS name_count, count(DISTINCT description) AS description_count,
+SELECT kind, id, count(DISTINCT name) AS name_count,
+       count(DISTINCT description) AS description_count,
        count(DISTINCT entity_id) AS owner_count, count(DISTINCT step) AS snapshot_count,
        min(extraction_date) AS first_seen, max(extraction_date) AS last_seen
 FROM ability WHERE valid AND id IS NOT NULL GROUP BY kind, id

@@ -20,6 +20,7 @@ from rosterlake.plans.publishing import GoldViews, register_views
 from rosterlake.plans.recovery import rehearse_recovery
 from rosterlake.plans.setup import set_up_layers
 from rosterlake.queries.workspace import RUN_TIME, adopt_tables
+from rosterlake.sources.lakehouse import Lakehouse
 from rosterlake.sources.scratch import scratch_folder
 from rosterlake.sources.tables import read_bronze, read_silver, read_table
 
@@ -48,12 +49,12 @@ DATASET_MEASURES = {
 def layers_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a new root through its life cycle, and list its tables' rows and columns at each step.
 
-    The layers are ``created``, ``filled`` with the inputs, ``kept`` by a second setup and ``reset``.
+    They are ``created``, ``filled`` with the inputs, ``kept`` by a second setup, and ``reset``.
     """
     root = scratch_folder(spark, "layers")
-    lake = set_up_layers(spark, root)
-    phases = {"created": lake.describe()}
+    phases = {"created": set_up_layers(spark, root).describe()}
 
+    lake = Lakehouse.open(spark, root)
     lake.bronze.append(read_bronze(spark, data_dir))
     lake.silver.commit(lake.silver.current(), append=read_silver(spark, data_dir).tables())
     phases["filled"] = lake.describe()

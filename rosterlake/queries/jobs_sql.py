@@ -17,7 +17,8 @@ _EXTENDED = f"""{RESPONSE},
 extended AS (
     SELECT snapshot_id, page_no, source, extraction_date, created_at, payload FROM bronze_pages
     UNION ALL
-    SELECT (SELECT coalesce(max(snapshot_id), 0) FROM bronze_pages) + dense_rank() OVER (ORDER BY run_id),
+    SELECT (SELECT coalesce(max(snapshot_id), 0) FROM bronze_pages)
+               + dense_rank() OVER (ORDER BY run_id),
            response_id, source, date_trunc('second', max(fetched_at) OVER (PARTITION BY run_id)),
            {RUN_TIME}, body
     FROM response WHERE run_id NOT IN (SELECT run_id FROM response WHERE reject_reason IS NOT NULL)
@@ -37,7 +38,10 @@ WITH layer(table_name, filled, column_types) AS (
     UNION ALL
     SELECT *, 'created_at:timestamp_ntz,description:string,entity_id:bigint,id:bigint,name:string,'
               || 'updated_at:timestamp_ntz'
-    FROM (SELECT 'power', count(*) FROM silver_power UNION ALL SELECT 'gadget', count(*) FROM silver_gadget)
+    FROM (
+        SELECT 'power', count(*) FROM silver_power
+        UNION ALL SELECT 'gadget', count(*) FROM silver_gadget
+    )
 )
 SELECT phase, table_name, if(phase IN ('filled', 'kept'), filled, 0) AS row_count, column_types
 FROM (SELECT *, unnest(['created', 'filled', 'kept', 'reset']) AS phase FROM layer)
@@ -70,7 +74,8 @@ UNION ALL
 SELECT l.kind, l.id, l.entity_id, l.name, l.tier, l.category, l.description,
        if(s.id IS NULL, extraction_date, created_at),
        if([l.entity_id::VARCHAR, l.name, l.tier, l.category, l.description] IS DISTINCT FROM
-          [s.entity_id::VARCHAR, s.name, s.tier, s.category, s.description], extraction_date, updated_at)
+          [s.entity_id::VARCHAR, s.name, s.tier, s.category, s.description],
+          extraction_date, updated_at)
 FROM listed l LEFT JOIN stored s ON s.kind = l.kind AND s.id = l.id
 """
 
@@ -92,13 +97,15 @@ FROM line LEFT JOIN seen USING (phase, kind) GROUP BY phase, kind
 MEDALLION_RUN = f"""
 WITH {_EXTENDED}
 SELECT * FROM (
-    WITH bronze_pages AS (SELECT * FROM extended), {ARCHIVE}, {STORED}, {loaded("latest AND loadable")}
+    WITH bronze_pages AS (SELECT * FROM extended),
+    {ARCHIVE}, {STORED}, {loaded("latest AND loadable")}
     {summary("loaded")}
 )
 """
 
 GOLD_PUBLISH = " UNION ALL ".join(
-    f"""SELECT '{view}' AS view_name, count(*) AS row_count, coalesce(sum({column}), 0)::BIGINT AS total
+    f"""SELECT '{view}' AS view_name, count(*) AS row_count,
+               coalesce(sum({column}), 0)::BIGINT AS total
         FROM ({statement})"""
     for view, column, statement in (
         ("entities_by_category", "entity_count", gold_sql.ENTITIES_BY_CATEGORY),

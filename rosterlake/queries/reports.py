@@ -97,10 +97,10 @@ def kit_completeness_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kit_balance_outliers(spark: SparkSession, data_dir: str, min_deviation: float = 2) -> DataFrame:
-    """The entities whose kit is much larger or smaller than is usual for their tier and category."""
+    """The entities whose kit is much larger or smaller than usual for their tier and category."""
     return balance.kit_outliers(_kits(spark, data_dir), min_deviation)
 
 
 def kit_size_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each heatmap cell's mean kit size against what its tier and its category lead one to expect."""
+    """Each heatmap cell's mean kit size against the size expected from its two labels."""
     return balance.kit_size_model(_kits(spark, data_dir))

@@ -38,7 +38,8 @@ QUALIFY row_number() OVER (PARTITION BY dimension ORDER BY count DESC, {fold("va
 GROUP_NAME_PREVIEWS = f"""
 WITH {KIT}
 SELECT dimension, label, count(*) AS entity_count,
-       list_aggregate(list(name ORDER BY {fold("name")}, name)[:20], 'string_agg', ', ') AS first_names,
+       list_aggregate(list(name ORDER BY {fold("name")}, name)[:20], 'string_agg', ', ')
+           AS first_names,
        greatest(count(*) - 20, 0) AS omitted
 FROM (
     SELECT 'category' AS dimension, shown_category AS label, name FROM kit
@@ -81,7 +82,8 @@ FROM kit QUALIFY rank <= 15
 TOP_ENTITIES_PER_CATEGORY = f"""
 WITH {KIT}
 SELECT shown_category AS category,
-       row_number() OVER (PARTITION BY shown_category ORDER BY total_abilities DESC, {_TIES}) AS rank,
+       row_number() OVER (PARTITION BY shown_category ORDER BY total_abilities DESC, {_TIES})
+           AS rank,
        id, name, total_abilities
 FROM kit WHERE shown_category IS NOT NULL QUALIFY rank <= 10
 """
@@ -115,7 +117,8 @@ FROM cell LEFT JOIN average USING (tier, category)
 
 KIT_COMPLETENESS_CUBE = f"""
 WITH {KIT}
-SELECT ['tier_category', 'tier', 'category', 'all'][grouping(shown_tier, shown_category) + 1] AS level,
+SELECT ['tier_category', 'tier', 'category', 'all'][grouping(shown_tier, shown_category) + 1]
+           AS level,
        shown_tier AS tier, shown_category AS category, count(*) AS entity_count,
        count(*) FILTER (power_count = 2 AND gadget_count = 2) AS full_both,
        count(*) FILTER (total_abilities = 0) AS empty_kits,

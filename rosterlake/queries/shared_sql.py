@@ -28,7 +28,8 @@ def ladder_place(label: str, ladder: str = TIERS) -> str:
 def half_up(numerator: str, denominator: str, places: int) -> str:
     """An integer quotient rounded half up."""
     scale = 10**places
-    return f"((({numerator}) * {2 * scale} + ({denominator})) // (2 * ({denominator})))::DOUBLE / {scale}"
+    scaled = f"(({numerator}) * {2 * scale} + ({denominator})) // (2 * ({denominator}))"
+    return f"({scaled})::DOUBLE / {scale}"
 
 
 def _id_of(item: str) -> str:
@@ -120,7 +121,7 @@ stored_ability AS (
 STORED = f"""{STORED_ABILITY},
 stored AS (
     SELECT kind, id, entity_id, name, tier, category, description, created_at, updated_at
-    FROM (SELECT 'entity' AS kind, * FROM silver_entity UNION ALL BY NAME SELECT * FROM stored_ability)
+    FROM (SELECT 'entity' AS kind, * FROM silver_entity UNION ALL BY NAME FROM stored_ability)
 )"""
 
 STAGED_ABILITY = """

@@ -35,17 +35,20 @@ def entity_upsert(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME)
 def entity_audit_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the staged entities batch by batch; returns the table with each row's changes."""
     staged = read_table(spark, data_dir, "staged_entity")
-    return staging.upsert_staged_entities(adopt_tables(spark, data_dir), staged).entities.drop("action")
+    result = staging.upsert_staged_entities(adopt_tables(spark, data_dir), staged)
+    return result.entities.drop("action")
 
 
-def ability_insert_ignore(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def ability_insert_ignore(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
+) -> DataFrame:
     """Add the unseen staged powers and gadgets; returns both tables with the new rows marked."""
     lake = adopt_tables(spark, data_dir)
     return staging.insert_staged_abilities(lake, read_staged(spark, data_dir), now)
 
 
 def ability_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct staged ability row, adjusted to the stored columns' rules, and what that took."""
+    """Each distinct staged ability row, adjusted to silver's rules, and what that took."""
     staged = read_staged(spark, data_dir).abilities().drop("extraction_date")
     return merge.coerce_abilities(staged.distinct())
 

@@ -16,7 +16,8 @@ from rosterlake.queries.shared_sql import (
 ENTITY_UPSERT = f"""
 WITH {STAGED_WINNER},
 changed AS (
-    SELECT w.id, w.name, w.tier, w.category, if(s.id IS NULL, {RUN_TIME}, s.created_at) AS created_at,
+    SELECT w.id, w.name, w.tier, w.category,
+           if(s.id IS NULL, {RUN_TIME}, s.created_at) AS created_at,
            {RUN_TIME} AS updated_at, if(s.id IS NULL, 'inserted', 'updated') AS action
     FROM staged_winner w LEFT JOIN silver_entity s ON s.id = w.id
     WHERE [w.name, w.tier, w.category] IS DISTINCT FROM [s.name, s.tier, s.category]
@@ -36,8 +37,8 @@ WITH state AS (
 ),
 new_state AS (
     SELECT * FROM state
-    QUALIFY [name, tier, category]
-        IS DISTINCT FROM lag([name, tier, category]) OVER (PARTITION BY id ORDER BY batch NULLS FIRST)
+    QUALIFY [name, tier, category] IS DISTINCT FROM
+        lag([name, tier, category]) OVER (PARTITION BY id ORDER BY batch NULLS FIRST)
 )
 SELECT id, name, tier, category,
        first_value(created_at) OVER (PARTITION BY id ORDER BY batch NULLS FIRST) AS created_at,
@@ -105,9 +106,10 @@ CHECK_COLUMNS = f"""
 WITH {STAGED_ABILITY},
 staged AS (
     SELECT 'staged_' || kind AS table_name, *
-    FROM (SELECT 'entity' AS kind, * FROM staged_entity UNION ALL BY NAME SELECT * FROM staged_ability)
+    FROM (SELECT 'entity' AS kind, * FROM staged_entity UNION ALL BY NAME FROM staged_ability)
 )
-SELECT table_name, stage_id, 'id' AS column_name, 'not_null' AS rule, id FROM staged WHERE id IS NULL
+SELECT table_name, stage_id, 'id' AS column_name, 'not_null' AS rule, id
+FROM staged WHERE id IS NULL
 UNION SELECT table_name, stage_id, 'name', 'not_null', id FROM staged WHERE name IS NULL
 UNION SELECT table_name, stage_id, 'entity_id', 'not_null', id FROM staged
       WHERE entity_id IS NULL AND kind != 'entity'
@@ -119,7 +121,8 @@ UNION SELECT table_name, stage_id, 'category', 'max_length', id FROM staged
 
 CHECK_PRIMARY_KEY = f"""
 WITH {STAGED_ABILITY}
-SELECT table_name, extraction_date, id, count(*) AS row_count, count(DISTINCT content) AS version_count
+SELECT table_name, extraction_date, id, count(*) AS row_count,
+       count(DISTINCT content) AS version_count
 FROM (
     SELECT 'staged_entity' AS table_name, extraction_date, id, [name, tier, category] AS content
     FROM staged_entity

@@ -16,6 +16,9 @@ from rosterlake.streaming.feeds import announce_new_abilities, track_categories,
 from rosterlake.streaming.responses import land_responses, landed_runs, watch_fetch_health
 from rosterlake.streaming.silver import follow_archive
 
+# Where the order of arrival does not matter, a backlog is committed in steps of this many files.
+FILES_PER_BATCH = 5000
+
 
 def silver_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the snapshots into silver in their order of arrival; returns the three tables."""
@@ -27,15 +30,18 @@ def silver_stream(spark: SparkSession, data_dir: str, folder: str | None = None)
     return catalogue_of(follow_archive(lake).finish()).stacked()
 
 
-def stream_response_landing(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_response_landing(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Land sound responses and quarantine failed ones; returns each run's tally."""
-    responses = stream_table(spark, data_dir, "api_responses")
-    return landed_runs(land_responses(responses, folder or scratch_folder(spark, "landing")).finish())
+    responses = stream_table(spark, data_dir, "api_responses", FILES_PER_BATCH)
+    job = land_responses(responses, folder or scratch_folder(spark, "landing"))
+    return landed_runs(job.finish())
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Responses, timeouts and HTTP errors per source and hour."""
-    responses = stream_table(spark, data_dir, "api_responses")
+    responses = stream_table(spark, data_dir, "api_responses", FILES_PER_BATCH)
     job = watch_fetch_health(responses, folder or scratch_folder(spark, "health"))
     return job.finish().read("hourly")
 
@@ -46,13 +52,15 @@ def stream_category_distribution(
     """The category distribution of the stored entities after the staged rows have streamed in."""
     job = track_categories(
         read_entities(spark, data_dir),
-        stream_table(spark, data_dir, "staged_entity"),
+        stream_table(spark, data_dir, "staged_entity", FILES_PER_BATCH),
         folder or scratch_folder(spark, "categories"),
     )
     return job.finish().read("distribution")
 
 
-def stream_new_abilities(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_new_abilities(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """One announcement for each power or gadget that is new to the catalogue."""
     job = announce_new_abilities(
         read_silver(spark, data_dir).abilities(),
@@ -62,7 +70,10 @@ def stream_new_abilities(spark: SparkSession, data_dir: str, folder: str | None
     return job.finish().read("announcements")
 
 
-def stream_orphan_abilities(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_orphan_abilities(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The staged ability rows for which no owner row of the same batch has arrived."""
-    job = watch_orphans(stream_staged(spark, data_dir), folder or scratch_folder(spark, "orphans"))
+    staged = stream_staged(spark, data_dir, FILES_PER_BATCH)
+    job = watch_orphans(staged, folder or scratch_folder(spark, "orphans"))
     return job.finish().read("unmatched")

@@ -14,7 +14,8 @@ from rosterlake.queries.shared_sql import (
 
 _IN_TIME = """loadable AND NOT EXISTS (
     FROM snapshot other
-    WHERE other.snapshot_id < snapshot.snapshot_id AND other.extraction_date > snapshot.extraction_date
+    WHERE other.snapshot_id < snapshot.snapshot_id
+      AND other.extraction_date > snapshot.extraction_date
 )"""
 
 SILVER_STREAM = f"WITH {ARCHIVE}, {STORED}, {loaded(_IN_TIME)} SELECT * FROM loaded"

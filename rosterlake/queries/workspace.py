@@ -16,7 +16,7 @@ RUN_TIME = datetime(2024, 7, 1)
 
 
 def adopt_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> Lakehouse:
-    """Layers at ``root``, or in a scratch folder, that start from the folder's bronze and silver."""
+    """Layers at ``root``, or in a scratch folder, that start from the data folder's tables."""
     return Lakehouse.adopt(
         spark,
         root or scratch_folder(spark, "layers"),

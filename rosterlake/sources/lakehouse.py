@@ -99,13 +99,12 @@ class Lakehouse:
 
     @classmethod
     def adopt(
-        cls, spark: SparkSession, root: str, bronze: str | None, silver: Mapping[str, str]
+        cls, spark: SparkSession, root: str, bronze: str, silver: Mapping[str, str]
     ) -> Lakehouse:
         """Start a new generation from existing Parquet tables, which are read where they lie."""
         path = StoragePath(spark, root)
         lake = cls._at(path, _last_generation(path) + 1)
-        if bronze:
-            lake.bronze.adopt(bronze)
+        lake.bronze.adopt(bronze)
         lake.silver.adopt(silver)
         return lake
 
@@ -123,7 +122,7 @@ class Lakehouse:
         return catalogue_of(self.silver.current())
 
     def describe(self) -> DataFrame:
-        """``table_name``, ``row_count`` and ``column_types`` of the four tables, from their files."""
+        """Each table's ``table_name``, ``row_count`` and ``column_types``, read from its files."""
         version = self.silver.current()
         paths = {"bronze": self.bronze.paths()}
         paths |= {name: version.paths(name) for name in Catalogue._fields}

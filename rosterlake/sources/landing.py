@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -16,24 +17,28 @@ _FILE_NAME = r"/(-?[0-9]+)/(-?[0-9]+)\.json$"
 
 
 def write_landing(responses: DataFrame, folder: str) -> int:
-    """Write each distinct response that has a body to its own file; returns how many.
+    """Give each distinct response that has a body its own file; returns how many there are.
 
     Spark's writers choose their own file names, so the executors write these through Arrow's file
-    systems. A retried task writes the same bytes under the same names.
+    systems. A file gets its name only once it is complete, and one that is there already is left
+    alone, so tasks and whole runs can be repeated.
     """
-    spark = responses.sparkSession
-    root = StoragePath(spark, folder)
+    root = StoragePath(responses.sparkSession, folder)
     root.make_folder()
     uri = quote(root.qualified(), safe=":/@")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(uri)
+        draft = f"{base}/_draft-{uuid.uuid4().hex}"
         for batch in batches:
-            for run_id in batch["run_id"].unique().to_pylist():
+            for run_id in batch["run_id"].unique():
                 file_system.create_dir(f"{base}/{run_id}")
             for run_id, response_id, body in zip(*batch.columns, strict=True):
-                with file_system.open_output_stream(f"{base}/{run_id}/{response_id}.json") as file:
-                    file.write(body.as_buffer())
+                path = f"{base}/{run_id}/{response_id}.json"
+                if not file_system.get_file_info(path).is_file:
+                    with file_system.open_output_stream(draft) as file:
+                        file.write(body.as_buffer())
+                    file_system.move(draft, path)
             yield pa.record_batch({"files": [batch.num_rows]})
 
     documents = (

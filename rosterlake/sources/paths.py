@@ -1,4 +1,4 @@
-"""Small file operations on whatever file system Spark is set up to read. None of them overwrites."""
+"""Small file operations on any file system that Spark can read. None of them overwrites."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ class StoragePath:
         return self._file_system.exists(self._path)
 
     def children(self) -> list[str]:
-        """The sorted names in this folder, except the hidden ones that start with ``_`` or ``.``."""
+        """The sorted names in this folder, except those that start with ``_`` or ``.``."""
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._path))

@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +20,9 @@ from pyspark.sql.types import StructType
 from rosterlake.sources.concurrency import map_concurrently
 from rosterlake.sources.paths import StoragePath
 
+# What a job notes with a commit, such as how far it has got. Later commits carry it along.
+Properties = Mapping[str, Any]
+
 COMPACTION_FAN_IN = 16
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -57,7 +61,9 @@ class Table:
         rows = spark.read.load(paths, self.file_format, self.schema, **options)
         return rows if paths else rows.limit(0)
 
-    def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, path: str, files_per_batch: int | None = None
+    ) -> DataFrame:
         """The files that ``path`` has and gets as a stream, oldest first."""
         options = FORMAT_OPTIONS[self.file_format] | _READ_OPTIONS
         if files_per_batch:
@@ -75,7 +81,7 @@ class Version:
     store: TableStore
     number: int
     folders: Mapping[str, list[str]]
-    properties: Mapping[str, int]
+    properties: Properties
 
     def paths(self, table: str) -> list[str]:
         """The folders that hold the table's rows."""
@@ -132,9 +138,8 @@ class TableStore:
 
     def adopt(self, paths: Mapping[str, str]) -> Version:
         """Take existing files as the content of tables, without copying or ever changing them."""
-        base = self.current()
-        adopted = {name: [StoragePath(self.spark, path).qualified()] for name, path in paths.items()}
-        return self._publish(base, adopted, {})
+        uris = {name: [StoragePath(self.spark, path).qualified()] for name, path in paths.items()}
+        return self._publish(self.current(), uris, {})
 
     def commit(
         self,
@@ -142,7 +147,7 @@ class TableStore:
         *,
         replace: Mapping[str, DataFrame | None] | None = None,
         append: Mapping[str, DataFrame] | None = None,
-        properties: Mapping[str, int] | None = None,
+        properties: Properties | None = None,
     ) -> Version:
         """Write the changes side by side, then make them visible at once.
 
@@ -193,18 +198,19 @@ class TableStore:
         ]
 
     def write_folder(self, table: str, rows: DataFrame, folder: str) -> None:
-        """Write rows of ``table`` to a new folder, which no reader sees before a commit lists it."""
+        """Write rows of ``table`` to a new folder, which readers see once a commit lists it."""
         file_format = self.tables[table].file_format
         rows.write.options(**FORMAT_OPTIONS[file_format]).save(self.locate(folder), file_format)
 
     def _publish(
-        self, base: Version, folders: Mapping[str, list[str]], properties: Mapping[str, int]
+        self, base: Version, folders: Mapping[str, list[str]], properties: Properties
     ) -> Version:
+        number = base.number + 1
         manifest = {
-            "number": base.number + 1,
+            "number": number,
             "folders": {**base.folders, **folders},
             "properties": {**base.properties, **properties},
         }
-        self._manifests.publish_text(_manifest_name(base.number + 1), json.dumps(manifest, indent=1))
+        self._manifests.publish_text(_manifest_name(number), json.dumps(manifest, indent=1))
         self.on_change()
         return Version(self, **manifest)

@@ -61,8 +61,9 @@ def read_staged(spark: SparkSession, data_dir: str) -> Catalogue:
     return Catalogue(*(read_table(spark, data_dir, f"staged_{name}") for name in Catalogue._fields))
 
 
-def stream_staged(spark: SparkSession, data_dir: str) -> Catalogue:
+def stream_staged(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> Catalogue:
     """The three staged feeds as streams."""
-    return Catalogue(
-        *(stream_table(spark, data_dir, f"staged_{name}") for name in Catalogue._fields)
-    )
+    names = (f"staged_{name}" for name in Catalogue._fields)
+    return Catalogue(*(stream_table(spark, data_dir, name, files_per_batch) for name in names))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from rosterlake.functions.rules import storable_name
@@ -12,14 +10,21 @@ from rosterlake.operators.joins import Lookup
 from rosterlake.operators.ordering import first_per_key
 from rosterlake.plans.category_counts import apply_load, open_counts
 from rosterlake.sources.scratch import cached
-from rosterlake.sources.store import Table, TableStore, Version
+from rosterlake.sources.store import Properties, Table, TableStore, Version
 from rosterlake.streaming.incremental import RunningJob, start_job, within_range
 
 _ANNOUNCEMENT = schema(
-    kind=STRING, id=BIGINT, stage_id=BIGINT, extraction_date=TIMESTAMP, entity_id=BIGINT, name=STRING
+    kind=STRING,
+    id=BIGINT,
+    stage_id=BIGINT,
+    extraction_date=TIMESTAMP,
+    entity_id=BIGINT,
+    name=STRING,
 )
 _OWNER = schema(extraction_date=TIMESTAMP, entity_id=BIGINT)
-_ORPHAN = schema(kind=STRING, stage_id=BIGINT, extraction_date=TIMESTAMP, id=BIGINT, entity_id=BIGINT)
+_ORPHAN = schema(
+    kind=STRING, stage_id=BIGINT, extraction_date=TIMESTAMP, id=BIGINT, entity_id=BIGINT
+)
 
 ANNOUNCEMENT_TABLES = {"announcements": Table(_ANNOUNCEMENT)}
 ORPHAN_TABLES = {"owners": Table(_OWNER), "unmatched": Table(_ORPHAN)}
@@ -28,7 +33,7 @@ ORPHAN_TABLES = {"owners": Table(_OWNER), "unmatched": Table(_ORPHAN)}
 def track_categories(
     stored: DataFrame, staged: DataFrame, folder: str, every: str | None = None
 ) -> RunningJob:
-    """Keep ``distribution`` current while staged entity rows move the ``stored`` entities around."""
+    """Keep ``distribution`` current while ``staged`` rows change the ``stored`` entities."""
     return start_job("track_categories", staged, open_counts(stored, folder), apply_load, every)
 
 
@@ -37,11 +42,11 @@ def announce_new_abilities(
 ) -> RunningJob:
     """Append to ``announcements`` the first arrival of each ability that is not ``stored``.
 
-    Both frames have a ``kind``. Rows arrive in ``stage_id`` order, which also decides within a batch.
+    Both frames have a ``kind``. Rows arrive in ``stage_id`` order, which decides within a batch.
     """
     key = ["id", "kind"]
 
-    def announce(base: Version, batch: DataFrame, progress: Mapping[str, int]) -> None:
+    def announce(base: Version, batch: DataFrame, progress: Properties) -> None:
         known = stored.select(*key).union(base.read("announcements").select(*key))
         news = first_per_key(batch, key, ["stage_id"]).join(
             within_range(known, batch, "id"), key, "left_anti"
@@ -57,7 +62,7 @@ def announce_new_abilities(
     return start_job("announce_new_abilities", candidates, store, announce, every)
 
 
-def _match_owners(base: Version, batch: DataFrame, progress: Mapping[str, int]) -> None:
+def _match_owners(base: Version, batch: DataFrame, progress: Properties) -> None:
     with cached(batch) as rows:
         arrived = rows.where("kind = 'entity' AND id IS NOT NULL").selectExpr(
             "extraction_date", "id AS entity_id"

@@ -8,17 +8,17 @@ operators for deduplication and joins do not.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterlake.sources.store import TableStore, Version
+from rosterlake.sources.store import Properties, TableStore, Version
 
 # Commits a micro-batch on top of a version, together with the given progress properties.
-Step = Callable[[Version, DataFrame, Mapping[str, int]], object]
+Step = Callable[[Version, DataFrame, Properties], object]
 
 
 @dataclass(frozen=True)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from rosterlake.functions.aggregates import sums
 from rosterlake.model import BIGINT, DOUBLE, RESPONSE, STRING, TIMESTAMP, schema, union_all
 from rosterlake.operators.responses import reject_reason
 from rosterlake.sources.scratch import cached
-from rosterlake.sources.store import Table, TableStore, Version
+from rosterlake.sources.store import Properties, Table, TableStore, Version
 from rosterlake.streaming.incremental import RunningJob, start_job, within_range
 
 LANDING_TABLES = {
@@ -25,6 +23,8 @@ _HEALTH_COUNTS = {
     "client_errors": "status BETWEEN 400 AND 499",
     "server_errors": "status BETWEEN 500 AND 599",
 }
+_FAILURE_RATE = "(timeouts + client_errors + server_errors) / responses"
+
 HEALTH_TABLES = {
     "counted": Table(schema(response_id=BIGINT)),
     "hourly": Table(
@@ -44,12 +44,12 @@ def _unhandled(batch: DataFrame, handled: DataFrame) -> DataFrame:
     return batch.dropDuplicates(["response_id"]).join(known, "response_id", "left_anti")
 
 
-def _land(base: Version, batch: DataFrame, progress: Mapping[str, int]) -> None:
+def _land(base: Version, batch: DataFrame, progress: Properties) -> None:
     fresh = _unhandled(batch, union_all(map(base.read, LANDING_TABLES)))
-    with cached(fresh.withColumn("reject_reason", reject_reason())) as judged:
+    with cached(fresh.select("*", reject_reason())) as checked:
         outputs = {
-            "landed": judged.where("reject_reason IS NULL").drop("reject_reason"),
-            "quarantine": judged.where("reject_reason IS NOT NULL"),
+            "landed": checked.where("reject_reason IS NULL").drop("reject_reason"),
+            "quarantine": checked.where("reject_reason IS NOT NULL"),
         }
         base.store.commit(base, append=outputs, properties=progress)
 
@@ -76,7 +76,7 @@ def landed_runs(landing: Version) -> DataFrame:
     )
 
 
-def _count_health(base: Version, batch: DataFrame, progress: Mapping[str, int]) -> None:
+def _count_health(base: Version, batch: DataFrame, progress: Properties) -> None:
     with cached(_unhandled(batch, base.read("counted"))) as fresh:
         added = fresh.select(
             "source",
@@ -87,7 +87,7 @@ def _count_health(base: Version, batch: DataFrame, progress: Mapping[str, int])
             union_all([base.read("hourly"), added])
             .groupBy("source", "hour_start")
             .agg(*sums(_HEALTH_COUNTS))
-            .selectExpr("*", "(timeouts + client_errors + server_errors) / responses AS failure_rate")
+            .withColumn("failure_rate", F.expr(_FAILURE_RATE))
         )
         base.store.commit(
             base,

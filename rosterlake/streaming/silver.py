@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.operators.documents import page_entries
-from rosterlake.operators.snapshots import entries_of
-from rosterlake.plans.loading import commit_merge, judge_snapshots
-from rosterlake.plans.notices import warn_rows
+from rosterlake.plans.loading import accepted_entries, commit_merge, log_lines
 from rosterlake.sources.lakehouse import Lakehouse
 from rosterlake.sources.scratch import cached
-from rosterlake.sources.store import Version
+from rosterlake.sources.store import Properties, Version
 from rosterlake.streaming.incremental import RunningJob, start_job
 
 
@@ -25,13 +21,12 @@ def _mark_late(log: DataFrame, earlier_log: DataFrame) -> DataFrame:
     return log.withColumn("outcome", F.when(is_late, "late").otherwise(F.col("outcome")))
 
 
-def _load_arrivals(base: Version, pages: DataFrame, progress: Mapping[str, int]) -> None:
+def _load_arrivals(base: Version, pages: DataFrame, progress: Properties) -> None:
     with (
         cached(page_entries(pages)) as entries,
-        cached(_mark_late(judge_snapshots(entries), base.read("load_log"))) as log,
+        cached(_mark_late(log_lines(entries), base.read("load_log"))) as log,
     ):
-        warn_rows("Snapshot skipped", log.where("outcome != 'loaded'"))
-        commit_merge(base, entries_of(entries, log.where("outcome = 'loaded'")), log, progress)
+        commit_merge(base, accepted_entries(entries, log), log, progress)
 
 
 def follow_archive(lake: Lakehouse, every: str | None = None) -> RunningJob:

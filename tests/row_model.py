@@ -18,8 +18,8 @@ class Entry(NamedTuple):
     abilities: list[tuple]
 
     def is_valid(self) -> bool:
-        too_long = len(self.name or "") > 100 or max(len(self.tier or ""), len(self.category or "")) > 50
-        return self.id is not None and self.name is not None and not too_long
+        labels_fit = len(self.tier or "") <= 50 and len(self.category or "") <= 50
+        return None not in (self.id, self.name) and len(self.name) <= 100 and labels_fit
 
 
 def _refuse(constant: str) -> None:
@@ -57,9 +57,8 @@ def _entry(item: dict) -> Entry:
     for kind, key in (("power", "starPowers"), ("gadget", "gadgets")):
         for position, element in enumerate(_typed(item.get(key), list)):
             found = _typed(element, dict).get
-            abilities.append(
-                (kind, position, _id(found("id")), _text(found("name")), _text(found("description")))
-            )
+            texts = _text(found("name")), _text(found("description"))
+            abilities.append((kind, position, _id(found("id")), *texts))
     labels = (_text(_typed(item.get(key), dict).get("name")) for key in ("rarity", "class"))
     return Entry(_id(item.get("id")), _text(item.get("name")), *labels, abilities)
 

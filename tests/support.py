@@ -37,7 +37,9 @@ def frame(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) ->
 
 def catalogue(spark: SparkSession, entities=(), powers=(), gadgets=()) -> Catalogue:
     return Catalogue(
-        frame(spark, ENTITY, entities), frame(spark, ABILITY, powers), frame(spark, ABILITY, gadgets)
+        frame(spark, ENTITY, entities),
+        frame(spark, ABILITY, powers),
+        frame(spark, ABILITY, gadgets),
     )
 
 

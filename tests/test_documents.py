@@ -19,7 +19,7 @@ from tests import row_model
 from tests.support import bag, day, frame, snapshot
 
 TRICKY_TEXTS = [
-    *("", " ", "{}", " {}\r\n", "[]", "[{}]", "null", "true", "5", "-", '"text"', "﻿{}"),
+    *("", " ", "{}", " {}\r\n", "[]", "[{}]", "null", "true", "5", "-", '"text"', "\ufeff{}"),
     *("{} x", "{}{}", "{},{}", "{}]}", '{},{"seal":"0"}]}', '1,"0"]}', "1 2", "nul", "01", "1."),
     *("{'list': []}", "{list: []}", '{"a": NaN}', '{"a": -Infinity}', '{"a": 1,}', "{} // note"),
     *('{"a": "\t"}', r'{"a": "\x"}', r'{"list": [{"gadgets": [{"note": "\u12"}]}]}'),
@@ -28,12 +28,14 @@ TRICKY_TEXTS = [
     *('{"list": [null]}', '{"list": ["{}"]}', '{"list": [{"rarity": "{}"}]}'),
     *('{"list": [{"class": []}]}', '{"list": [{"class": ""}]}', '{"list": [{"gadgets": [0]}]}'),
     r'{"list": [{"id": -0, "name": "é🌀\u0000\/", "starPowers": [null]}]}',
-    '{"list": [{"id": "7"}, {"id": " 7"}, {"id": "7\\n"}, {"id": "+7"}, {"id": "07"}, {"id": 7.0}]}',
-    '{"list": [{"id": 9223372036854775807}, {"id": 9223372036854775808}, {"id": true}, {"id": [7]}]}',
+    '{"list": [{"id": "7"}, {"id": " 7"}, {"id": "7\\n"}, {"id": "+7"}, {"id": "07"}]}',
+    '{"list": [{"id": 9223372036854775807}, {"id": 9223372036854775808}]}',
+    '{"list": [{"id": 7.0}, {"id": true}, {"id": [7]}]}',
     '{"list": [{"name": 42}, {"name": false}, {"name": {"a": [1, "b"]}}, {"name": ""}]}',
     '{"list": [{"name": "first", "name": null, "rarity": {"name": "Epic"}, "rarity": {}}]}',
     *('{"list": 5, "list": [{"id": 1}]}', '{"list": [], "list": 5}', '{"list": [], "list": "[]"}'),
-    '{"list": [{"name": "~\\"[x]\\\\", "gadgets": [1, {}], "gadgets": [{"name": ["~", {"k": 1}]}]}]}',
+    '{"list": [{"name": "~\\"[x]\\\\", "gadgets": [1, {}],'
+    ' "gadgets": [{"name": ["~", {"k": 1}]}]}]}',
     '{"list": [{"class": "Tank", "class": {"name": "' + 'long \\" ' * 20_000 + '"}}]}',
 ]
 

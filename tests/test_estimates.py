@@ -30,7 +30,8 @@ def test_distinct_ids_are_within_five_percent(spark, data_dir):
     for level, source, entry_count, *estimates in rows:
         entries = listed[level, source]
         ids = [{entry.id for entry in entries}]
-        ids += [{a[2] for entry in entries for a in entry.abilities if a[0] == kind} for kind in KINDS]
+        abilities = [ability for entry in entries for ability in entry.abilities]
+        ids += [{ability[2] for ability in abilities if ability[0] == kind} for kind in KINDS]
         assert entry_count == len(entries)
         assert estimates == pytest.approx([len(found - {None}) for found in ids], rel=0.05, abs=2)
 
@@ -45,7 +46,7 @@ def test_length_percentiles_are_within_half_a_percent_of_their_rank(spark, data_
     }
     rows = insights.approx_text_length_quantiles(spark, data_dir).collect()
     assert Counter(row[:2] for row in rows) == Counter(
-        (field, percent) for field, values in texts.items() if values for percent in (50, 90, 95, 99)
+        (field, percent) for field in texts if texts[field] for percent in (50, 90, 95, 99)
     )
     for field, percent, count, longest, length in rows:
         lengths = sorted(len(text) for text in texts[field] if text is not None)
@@ -68,12 +69,13 @@ def assert_heavy_owners(rows, exact: Counter):
 def test_heavy_owners_of_the_feeds(spark, data_dir):
     rows = insights.approx_heavy_parents(spark, data_dir).collect()
     for kind in KINDS:
-        exact = Counter(row[3] for row in table_rows(data_dir, f"staged_{kind}") if row[3] is not None)
+        exact = Counter(row[3] for row in table_rows(data_dir, f"staged_{kind}"))
+        del exact[None]
         assert_heavy_owners([row for row in rows if row.kind == kind], exact)
 
 
 def test_heavy_owners_among_far_more_owners_than_the_sketch_holds(spark):
-    owner = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id % 3 = 0 THEN 0 ELSE id END"
+    owner = "if(id % 100 = 0, -1, if(id % 250 = 1, -2, if(id % 3 = 0, 0, id)))"
     abilities = spark.range(300_000).selectExpr("'power' AS kind", f"{owner} AS entity_id")
     exact = Counter(abilities.toArrow()["entity_id"].to_pylist())
     assert_heavy_owners(heavy_owners(abilities).collect(), exact)

@@ -46,7 +46,8 @@ def test_exported_entries_split_kits_into_runs(spark, awkward_dir, as_if_large,
     assert bag(row[:-1] for row in entries) == bag(expected)
     for row in entries:
         written = json.loads(row.entry_json)
-        assert ("rarity" in written, "class" in written) == (row.tier is not None, row.category is not None)
+        assert ("rarity" in written) == (row.tier is not None)
+        assert ("class" in written) == (row.category is not None)
         assert ",".join(str(power["id"]) for power in written["starPowers"]) == row.power_ids
 
 
@@ -58,7 +59,8 @@ def test_loading_an_export_gives_back_the_catalogue(spark, awkward_dir, root):
     stored = silver.stacked().collect()
     owners = {None, *(row.id for row in stored if row.kind == "entity")}
     loaded = row_model.load_in_order(snapshot(1, day(1), *documents))
-    assert bag(row[:-2] for row in loaded) == bag(row[:-2] for row in stored if row.entity_id in owners)
+    owned = (row for row in stored if row.entity_id in owners)
+    assert bag(row[:-2] for row in loaded) == bag(row[:-2] for row in owned)
 
 
 def test_a_run_whose_snapshot_is_refused_reports_silver_as_it_was(spark, lake, tmp_path):
@@ -68,5 +70,6 @@ def test_a_run_whose_snapshot_is_refused_reports_silver_as_it_was(spark, lake, t
     assert tuple(resumed) == (1, 1, 0, 0, 0, day(1), "1.00", "0.00", "2024-03-02 00:00:00")
 
     body = json.dumps({"list": [entry(2), entry(None)]})
-    refused = run_all(lake, frame(spark, RESPONSE, [(1, 1, "a", day(3), 200, body)]), folder, day(4))
+    responses = frame(spark, RESPONSE, [(1, 1, "a", day(3), 200, body)])
+    refused = run_all(lake, responses, folder, day(4))
     assert tuple(refused.first()) == (1, 1, 0, 0, 0, day(3), "1.00", "0.00", "2024-03-04 00:00:00")

@@ -39,7 +39,9 @@ def test_times_ignore_the_session_zone(spark):
     skipped_in_new_york = datetime(2024, 3, 10, 2, 30, 59, 999_999)
     in_berlin = datetime(2024, 3, 10, 3, 30, tzinfo=timezone(timedelta(hours=1)))
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        found = spark.range(1).select(whole_seconds(time_literal(skipped_in_new_york)), time_literal(in_berlin))
+        found = spark.range(1).select(
+            whole_seconds(time_literal(skipped_in_new_york)), time_literal(in_berlin)
+        )
         assert in_order(found) == [(datetime(2024, 3, 10, 2, 30, 59), datetime(2024, 3, 10, 2, 30))]
 
 

@@ -57,7 +57,8 @@ def test_groups_equal_brute_force(spark, request, folder):
             keys = [(kind, key) for kind, _, key, *_ in listed.abilities if key is not None]
             for key in [("entity", listed.id), *keys]:
                 owners.setdefault(key, set()).add(listed.id)
-    expected = [(key, min(group), len(group)) for group in merged_sets(owners.values()) for key in group]
+    groups = merged_sets(owners.values())
+    expected = [(key, min(group), len(group)) for group in groups for key in group]
     assert bag(entity_lineage_groups(spark, data_dir)) == bag(expected)
 
 

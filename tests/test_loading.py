@@ -73,12 +73,18 @@ def test_last_entity_wins_first_ability_wins_and_a_rerun_changes_nothing(lake):
     assert silver(lake) == bag(AFTER_BOTH)
     assert (report.outcome, report.idless_abilities) == ("loaded", 1)
 
-    loading.load_latest(lake)
+    skipped = loading.load_latest(lake)
+    assert skipped.after.number == skipped.before.number
+
+    lake.silver.commit(skipped.after)
+    merged_again = loading.load_latest(lake)
+    assert merged_again.after.number > merged_again.before.number
     assert silver(lake) == bag(AFTER_BOTH)
 
 
 @pytest.mark.parametrize(
-    ("job", "bad_page"), [(loading.load_latest, '{"list": 1}'), (loading.mirror_latest, [entry(9, None)])]
+    ("job", "bad_page"),
+    [(loading.load_latest, '{"list": 1}'), (loading.mirror_latest, [entry(9, None)])],
 )
 def test_one_bad_page_refuses_the_whole_snapshot(lake, job, bad_page, caplog):
     archive(lake, snapshot(1, day(1), FIRST))
@@ -91,7 +97,8 @@ def test_one_bad_page_refuses_the_whole_snapshot(lake, job, bad_page, caplog):
 
 
 def test_a_load_can_be_limited_to_one_source(lake):
-    archive(lake, snapshot(1, day(1), [entry(1)], source="preview") + snapshot(2, day(2), [entry(2)]))
+    archive(lake, snapshot(1, day(1), [entry(1)], source="preview"))
+    archive(lake, snapshot(2, day(2), [entry(2)]))
     loading.load_latest(lake, source="preview")
     assert bag(lake.catalogue().entity.select("id")) == bag([(1,)])
     with pytest.raises(EmptyArchiveError):
@@ -122,14 +129,15 @@ def test_the_quarantine_names_place_and_reason_and_a_rerun_adds_nothing(lake):
             (1, None, "page", None, "corrupt_page"),
         ]
     )
-    assert bag(lake.catalogue().stacked().select("kind", "id")) == bag([("entity", 1), ("power", 5)])
+    assert bag(row[:2] for row in silver(lake).elements()) == bag([("entity", 1), ("power", 5)])
 
 
 def test_the_files_of_a_stopped_load_never_become_visible(spark, lake, root):
-    archive(lake, snapshot(1, day(1), FIRST))
-    seen = {phase: bag(tables.stacked()) for phase, tables in rehearse_recovery(spark, root).items()}
+    pages = snapshot(1, day(1), FIRST)
+    archive(lake, pages)
+    seen = {phase: bag(found.stacked()) for phase, found in rehearse_recovery(spark, root).items()}
     assert not seen["before"] and not seen["stopped"]
-    assert seen["resumed"] == seen["repeated"] == bag(row_model.load_in_order(snapshot(1, day(1), FIRST)))
+    assert seen["resumed"] == seen["repeated"] == bag(row_model.load_in_order(pages))
 
     attempts = list(Path(lake.silver.root.uri, "entity").glob("000002-*"))
     assert [spark.read.parquet(str(folder)).count() for folder in attempts] == [4, 4]

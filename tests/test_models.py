@@ -46,8 +46,9 @@ def test_predictions_depend_on_neither_test_labels_nor_partitioning(spark, sampl
 
 
 def test_every_entity_gets_a_training_label(spark, as_if_large):
-    categories = {1: "mender", 2: "Tank", 3: "tänk ", 5: "Mender", 6: " ", 7: "UNKNOWN", 8: None, 10: "Solo"}
-    texts = {1: "Heals friends.", 2: "Blocks.", 5: "<b>HEALS</b>", 6: "x " * 9000 + "heals", 7: None}
+    categories = {1: "mender", 2: "Tank", 3: "tänk ", 5: "Mender", 10: "Solo"}
+    categories |= {6: " ", 7: "UNKNOWN", 8: None}
+    texts = {1: "Heals us.", 2: "Blocks.", 5: "<b>HEALS</b>", 6: "x " * 9000 + "heals", 7: None}
     tables = catalogue(
         spark,
         entities=[(key, "Ada", None, category) for key, category in categories.items()],
@@ -68,7 +69,9 @@ def test_every_entity_gets_a_training_label(spark, as_if_large):
     )
 
 
-@pytest.mark.parametrize(("entity_id", "split", "predicted"), [(5, "test", None), (4, "train", "Tank")])
+@pytest.mark.parametrize(
+    ("entity_id", "split", "predicted"), [(5, "test", None), (4, "train", "Tank")]
+)
 def test_predictions_without_any_text(spark, entity_id, split, predicted):
     tables = catalogue(spark, entities=[(entity_id, "Ada", None, "Tank")])
     assert bag(impute_categories(tables)) == bag([(entity_id, split, "Tank", predicted)])
@@ -105,7 +108,7 @@ def test_every_ability_is_counted_in_exactly_one_theme_profile(spark, request, f
 
 
 def assert_is_least_squares(cells):
-    labels = sorted({("tier", cell.tier) for cell in cells} | {("category", cell.category) for cell in cells})
+    labels = sorted({(name, cell[name]) for cell in cells for name in ("tier", "category")})
     design = np.array([[cell[name] == value for name, value in labels] for cell in cells], float)
     weights = np.sqrt([cell.entity_count for cell in cells])
     observed = np.array([cell.observed for cell in cells])

@@ -53,7 +53,8 @@ def test_positions_equal_a_sort_in_one_place(spark, as_if_large):
     ).collect()
     for name, sign in (("largest", -1), ("smallest", 1)):
         expected = sorted((sign * size, tie, key) for key, size, tie in rows)
-        assert {row[name]: row.id for row in numbered} == {n: row[2] for n, row in enumerate(expected, 1)}
+        found = sorted((row[name], row.id) for row in numbered)
+        assert found == [(position, row[2]) for position, row in enumerate(expected, 1)]
 
 
 def test_statistics_read_only_the_owner_of_each_ability(spark, sample_dir):

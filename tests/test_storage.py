@@ -42,8 +42,9 @@ def test_a_commit_replaces_and_appends_and_leaves_old_versions_readable(spark, r
 
 def test_a_failed_write_changes_no_table(spark, root):
     store = TableStore(spark, root, NUMBERS)
+    changes = {"left": spark.range(3), "right": _failing(spark.range(1))}
     with pytest.raises(PySparkException, match="disk full"):
-        store.commit(store.current(), append={"left": spark.range(3), "right": _failing(spark.range(1))})
+        store.commit(store.current(), append=changes)
     assert store.current().read("left").isEmpty()
 
 
@@ -71,8 +72,8 @@ def test_compaction_keeps_every_row_in_few_folders(spark, root):
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_every_value_survives_every_format(spark, root, file_format):
-    texts = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#"]
-    texts += ["null", "é🌀", "\t", "x" * 40_000]
+    texts = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "\r"]
+    texts += ["#", "null", "é🌀", "\t", "x" * 40_000]
     columns = schema(text=STRING, number=BIGINT, time=TIMESTAMP)
     rows = [(text, -(2**63), datetime(2024, 3, 10, 2, 30, 1, 123_456)) for text in texts]
     store = TableStore(spark, root, {"values": Table(columns, file_format)})
@@ -119,7 +120,7 @@ def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
 
 def test_landed_files_come_back_byte_for_byte(spark, tmp_path):
     folder = str(tmp_path / "landing zone")
-    bodies = {-1: "﻿{}", 2: " \r\n{\n}\r", 3: "\n", 4: "<p>🌀\x00</p>", 5: "", 6: None}
+    bodies = {-1: "\ufeff{}", 2: " \r\n{\n}\r", 3: "\n", 4: "<p>🌀\x00</p>", 5: "", 6: None}
     rows = [(key, key % 2 - 1, "a", day(1), 500, body) for key, body in bodies.items()]
     assert write_landing(frame(spark, RESPONSE, rows * 2), folder) == 4
     assert Path(folder, "-1", "2.json").read_bytes() == bodies[2].encode()

@@ -1,4 +1,4 @@
-"""The streaming jobs give the same result however the rows arrive and wherever they are restarted."""
+"""The streaming jobs give the same result however the rows arrive, and across restarts."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ def deliver(data_dir: Path, name: str, rows: list[tuple]) -> None:
         ("stream_orphan_abilities", False),
     ],
 )
-def test_deliveries_with_restarts_equal_one_batch(spark, awkward_dir, tmp_path, name, in_stage_order):
+def test_restarts_change_nothing(spark, awkward_dir, tmp_path, name, in_stage_order):
     data_dir = tmp_path / "data"
     for number in range(DELIVERIES):
         for table in SCHEMAS:
@@ -62,7 +62,8 @@ def test_silver_follows_the_archive_across_restarts(spark, awkward_dir, lake, ro
         lake.bronze.append(frame(spark, PAGE, arrived))
         version = follow_archive(Lakehouse.open(spark, root)).finish()
 
-    assert bag(lake.catalogue().stacked()) == bag(run_sql(awkward_dir, streams_sql.SILVER_STREAM)[1])
+    _, expected = run_sql(awkward_dir, streams_sql.SILVER_STREAM)
+    assert bag(lake.catalogue().stacked()) == bag(expected)
     skipped = version.read("load_log").where("outcome != 'loaded'").select("snapshot_id", "outcome")
     assert bag(skipped) == bag([(3, "late"), (7, "late"), (8, "refused"), (10, "late")])
     assert follow_archive(lake).finish().number == version.number
@@ -75,7 +76,7 @@ def test_a_snapshot_that_is_still_being_written_is_not_taken(spark, lake):
 
 
 @pytest.mark.parametrize("crash_after_commit", [False, True])
-def test_a_batch_is_applied_once_whenever_the_job_crashes(spark, tmp_path, root, crash_after_commit):
+def test_a_batch_is_applied_once_despite_a_crash(spark, tmp_path, root, crash_after_commit):
     deliver(tmp_path, "entity_removals", [(1, 7, day(1))])
     store = TableStore(spark, root, {"seen": Table(schema(entity_id=BIGINT))})
     requests = stream_table(spark, str(tmp_path), "entity_removals")

@@ -1,4 +1,4 @@
-"""The gold views and report data on a catalogue small enough to check by eye, row order included."""
+"""The gold views and report data on a catalogue small enough to check by eye, in row order."""
 
 from __future__ import annotations
 
@@ -55,7 +55,13 @@ def test_shares_are_of_all_entities_and_the_ladder_is_a_parameter(small):
 
 def test_statistics_come_by_total_then_name(small):
     found = views.entity_statistics(small).select("name", "power_count", "gadget_count")
-    assert in_order(found) == [("Zed", 3, 2), ("Émi", 0, 2), ("ash", 1, 0), ("Dee", 0, 0), ("Gone", 0, 0)]
+    assert in_order(found) == [
+        ("Zed", 3, 2),
+        ("Émi", 0, 2),
+        ("ash", 1, 0),
+        ("Dee", 0, 0),
+        ("Gone", 0, 0),
+    ]
 
 
 def test_ability_lists_are_in_id_order_and_null_when_empty(small):
