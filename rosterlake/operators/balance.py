@@ -126,7 +126,7 @@ def kit_outliers(kits: DataFrame, min_deviation: float = 2) -> DataFrame:
     sized = materialize(fully_labelled(kits).drop("power_count", "gadget_count"), "kits")
     peers = Lookup(materialize(_peer_medians(sized), "peers"), ["tier", "category"])
     return (
-        peers.join(sized, "inner", spread_by=["id"])
+        peers.join(sized)
         .select(*sized.columns, "peer_count", "peer_median")
         .withColumn("deviation", F.expr("total_abilities - peer_median"))
         .where(F.abs("deviation") >= min_deviation)

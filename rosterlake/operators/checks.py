@@ -33,10 +33,10 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], content: Sequence[str]) -
     )
 
 
-def orphans(abilities: DataFrame, entities: DataFrame, row_key: Sequence[str]) -> DataFrame:
+def orphans(abilities: DataFrame, entities: DataFrame) -> DataFrame:
     """The abilities without an owner among ``entities``, each with the ``reason``."""
     owners = Lookup(entities.selectExpr("id AS entity_id"), ["entity_id"])
-    return owners.join(abilities, "left_anti", spread_by=row_key).selectExpr(
+    return owners.join(abilities, "left_anti").selectExpr(
         *abilities.columns, "if(entity_id IS NULL, 'null_owner', 'unknown_owner') AS reason"
     )
 

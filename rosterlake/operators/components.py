@@ -32,7 +32,7 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """The distinct edges that remain between the merged nodes."""
     lookup = Lookup(targets, ["node"])
     for end, other in ("ab", "ba"):
-        moved = lookup.join(edges.withColumnRenamed(end, "node"), "inner", spread_by=[other])
+        moved = lookup.join(edges.withColumnRenamed(end, "node"))
         edges = moved.selectExpr(f"target AS {end}", other)
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
@@ -68,7 +68,7 @@ def connected_components(edges: DataFrame, task_edge_limit: int = TASK_EDGE_LIMI
     components = materialize(_finish(edges), "components")
     for targets in reversed(passes):
         final = Lookup(components.toDF("target", "final"), ["target"])
-        followed = final.join(targets, "left", spread_by=["node"])
+        followed = final.join(targets, "left")
         components = materialize(
             followed.selectExpr("node", "coalesce(final, target) AS target"), "components"
         )

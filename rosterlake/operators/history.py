@@ -85,7 +85,7 @@ def snapshot_changes(archive: DataFrame) -> DataFrame:
             | {f"next_{name}": F.lead(name).over(in_order) for name in SNAPSHOT}
         )
     )
-    seen = Lookup(calendar, ["source", *SNAPSHOT]).join(sightings(archive), "inner", ["id"])
+    seen = Lookup(calendar, ["source", *SNAPSHOT]).join(sightings(archive))
 
     timeline, values = _timeline(), F.struct(*ENTITY_VALUES)
     follows = F.lag("step").over(timeline) == F.col("step") - 1
@@ -257,7 +257,7 @@ def ability_revisions(archive: DataFrame) -> DataFrame:
     """
     step = F.row_number().over(Window.orderBy(*SNAPSHOT))
     steps = Lookup(archive.select(*SNAPSHOT).distinct().withColumn("step", step), SNAPSHOT)
-    entries = steps.join(valid_entries(page_entries(archive)), "inner", spread_by=["page_no"])
+    entries = steps.join(valid_entries(page_entries(archive)))
     seen = {
         "snapshots": "bit_or(snapshots)",
         "first_seen": "min(first_seen)",
@@ -311,7 +311,7 @@ def merge_sources(archive: DataFrame, ranking: Sequence[str] = SOURCE_RANKING) -
     # Unlike the join, this bound reaches the scan, which can then skip older payloads.
     oldest_needed = latest.agg(F.min("extraction_date")).scalar()
     recent = archive.where(F.col("extraction_date") >= oldest_needed)
-    pages = Lookup(latest, key).join(recent, "left_semi", spread_by=["page_no"])
+    pages = Lookup(latest, key).join(recent, "left_semi")
 
     rank = F.nullifzero(F.array_position(F.lit(list(ranking)), F.col("source")))
     ranked = sightings(pages).withColumn("rank", F.coalesce(rank, F.lit(len(ranking) + 1)))

@@ -83,7 +83,7 @@ def impute_categories(catalogue: Catalogue) -> DataFrame:
     classes = spellings.agg(F.max("class_no")).first()[0] or 0
     split = (
         Lookup(spellings, ["category"])
-        .join(entities, "left", spread_by=["id"])
+        .join(entities, "left")
         .selectExpr(
             "id AS entity_id",
             "CASE WHEN known_category IS NULL THEN 'unlabelled' WHEN held_out THEN 'test'"
@@ -95,7 +95,7 @@ def impute_categories(catalogue: Catalogue) -> DataFrame:
 
     abilities = catalogue.abilities().where("description IS NOT NULL")
     teachers = Lookup(split.where("split = 'train'").select("entity_id", "class_no"), ["entity_id"])
-    texts = teachers.join(abilities, "inner", spread_by=["id"])
+    texts = teachers.join(abilities)
     weights = materialize(_train(texts, spellings, classes), "weights")
 
     words = abilities.select("entity_id", "id", F.explode(description_words()).alias("word")).union(

@@ -5,19 +5,21 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-_SALT = "_salt"
-_SALTS_PER_PARTITION = 4
+# A table this small is broadcast even where automatic broadcasts are switched off.
+ALWAYS_BROADCAST_BYTES = 256 * 1024
+
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    threshold = int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return max(threshold, ALWAYS_BROADCAST_BYTES)
 
 
 def _value_bytes(field: StructField) -> str:
@@ -33,23 +35,32 @@ def fits_broadcast(table: DataFrame) -> bool:
 
     Its columns must be numbers, times, booleans, strings or arrays of numbers.
     """
-    limit = _broadcast_limit(table.sparkSession)
-    if limit <= 0:
-        return False
     row_bytes = " + ".join(["8L", *map(_value_bytes, table.schema)])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+    size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return size <= _broadcast_limit(table.sparkSession)
+
+
+def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+    """The values that alone would fill over half of an average shuffle partition.
+
+    There cannot be more than two of them per partition, whatever the size of ``rows``.
+    """
+    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(value.alias("value")).count()
+    hot = counts.where(F.col("count") * most > counts.agg(F.sum("count")).scalar())
+    return [row.value for row in hot.take(most)]
 
 
 class Lookup:
     """A table prepared for being joined to large, possibly skewed frames on ``keys``.
 
-    Creating it measures the table. If it is small it is broadcast. Otherwise the large side is
-    salted, and a key's row is copied only for the salts that occur with it, so a hot key spreads
-    over all partitions while rare keys cost nothing extra. Adaptive skew handling cannot do this
-    where the table comes straight from an aggregation.
+    Creating it measures the table, and if it is small it is broadcast. Otherwise a join first
+    counts the large side's keys. The rows of hot keys stay where they are and meet a broadcast of
+    just those keys' table rows; only the others are shuffled. Adaptive skew handling cannot do
+    this where the table comes straight from an aggregation.
 
-    The table is evaluated more than once, so it should be cheap, cached or materialized. Except in
-    semi and anti joins it must have one row per key.
+    The table is evaluated more than once, and with a large table so is the other side; they should
+    be cheap, cached or materialized. Except in semi and anti joins a key may have only one row.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -57,16 +68,18 @@ class Lookup:
         self._keys = list(keys)
         self._is_small = fits_broadcast(table)
 
-    def join(self, rows: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
-        """An inner, left, semi or anti join of ``rows``; ``spread_by`` varies within a hot key."""
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join of ``rows`` with the table."""
+        keys, table = self._keys, self._table
         if self._is_small:
-            return rows.join(F.broadcast(self._table), self._keys, how)
+            return rows.join(F.broadcast(table), keys, how)
 
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salt = F.pmod(F.xxhash64(*spread_by), partitions * _SALTS_PER_PARTITION)
-        salted = rows.withColumn(_SALT, salt)
-        needed = salted.select(*self._keys, _SALT).distinct()
-        table = self._table
         if how in _FILTERING_JOINS:
-            table = table.select(*self._keys).distinct()
-        return salted.join(needed.join(table, self._keys), [*self._keys, _SALT], how).drop(_SALT)
+            table = table.select(keys).distinct()
+        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        hot_hashes = _hot_values(rows, key_hash)
+        if not hot_hashes:
+            return rows.join(table, keys, how)
+        is_hot = key_hash.isin(hot_hashes)
+        hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
+        return hot.unionByName(rows.where(~is_hot).join(table, keys, how))

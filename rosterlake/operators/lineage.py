@@ -20,7 +20,7 @@ def _links(listings: DataFrame) -> DataFrame:
         .where("owners > 1")
         .drop("owners")
     )
-    spokes = Lookup(shared, ["id", "kind"]).join(listings, "inner", spread_by=["entity_id"])
+    spokes = Lookup(shared, ["id", "kind"]).join(listings)
     return spokes.where("entity_id != hub").selectExpr("hub AS a", "entity_id AS b").distinct()
 
 
@@ -34,7 +34,7 @@ def lineage_groups(archive: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -
     components = connected_components(_links(listings.where("kind != 'entity'")), task_edge_limit)
 
     groups = components.groupBy("target").agg(*named({"least": "min(node)", "size": "count(*)"}))
-    linked = Lookup(groups, ["target"]).join(components, "inner", spread_by=["node"])
+    linked = Lookup(groups, ["target"]).join(components)
     return (
         listings.where("kind = 'entity'")
         .join(linked, F.expr("id = node"), "left")

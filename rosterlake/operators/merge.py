@@ -121,7 +121,7 @@ def without_entities(catalogue: Catalogue, requests: DataFrame) -> Catalogue:
     return Catalogue(
         catalogue.entity.join(requested, "id", "left_anti"),
         *(
-            owners.join(abilities, "left_anti", spread_by=["id"]).select(*abilities.columns)
+            owners.join(abilities, "left_anti").select(*abilities.columns)
             for abilities in catalogue.ability_tables().values()
         ),
     )

@@ -23,8 +23,8 @@ def _entries(catalogue: Catalogue, run_length: int) -> DataFrame:
     long_kits = Lookup(materialize(sizes.where(F.col("count") > run_length), "kits"), _KIT)
 
     # Only the kits that need several entries are ranked; the rest are shuffled just once.
-    short = long_kits.join(abilities, "left_anti", spread_by=["id"])
-    long = long_kits.join(abilities, "left_semi", spread_by=["id"])
+    short = long_kits.join(abilities, "left_anti")
+    long = long_kits.join(abilities, "left_semi")
     entry_no = F.expr(f"place div {run_length}")
     ranked = with_group_places(long, _KIT, ["id"]).withColumn("entry_no", entry_no)
     numbered = union_all([short.withColumn("entry_no", F.lit(0)), ranked])

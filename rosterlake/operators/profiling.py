@@ -32,6 +32,9 @@ KNOWN_KEYS = {
 # 2^15 registers give a distinct count a standard error of about 0.6%.
 _SKETCH_BITS = 15
 
+# Every task fills a sketch and one task merges them, so their number must not grow with the input.
+_MAX_SKETCHES = 10_000
+
 
 def key_usage(archive: DataFrame) -> DataFrame:
     """Which JSON keys each source fills on each level, since when, and whether they are read."""
@@ -144,6 +147,7 @@ def estimate_distinct_ids(archive: DataFrame) -> DataFrame:
         .selectExpr("source", "pos", f"stack({len(estimates)}, {lists}) AS (kind, ids)")
         .selectExpr("source", "pos", "kind", "explode(ids) AS id")
         .withColumn("id", F.expr(integer_id("id")))
+        .coalesce(_MAX_SKETCHES)
     )
     sketches = ids.groupBy("source", "kind").agg(
         F.count("pos").alias("rows"), F.hll_sketch_agg("id", _SKETCH_BITS).alias("sketch")
@@ -171,6 +175,7 @@ def length_quantiles(
     fractions = [percent / 100 for percent in percents]
     profiles = (
         lengths.where("length IS NOT NULL")
+        .coalesce(_MAX_SKETCHES)
         .groupBy("field")
         .agg(
             F.count("*").alias("value_count"),
@@ -193,6 +198,7 @@ def heavy_owners(abilities: DataFrame, share: float = 0.01) -> DataFrame:
     top = f"approx_top_k(entity_id, {int(2 / share)}, {int(40 / share)}) AS top"
     sketched = (
         abilities.where("entity_id IS NOT NULL")
+        .coalesce(_MAX_SKETCHES)
         .groupBy("kind")
         .agg(F.expr(top), F.count("*").alias("total_rows"))
     )

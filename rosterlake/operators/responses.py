@@ -29,7 +29,7 @@ def gate_responses(responses: DataFrame) -> DataFrame:
     checked = responses.select("response_id", "run_id", "status", reject_reason())
     verdicts = materialize(checked.distinct(), "verdicts")
     runs = verdicts.groupBy("run_id").agg(F.expr("count(reject_reason) = 0 AS run_accepted"))
-    gated = Lookup(runs, ["run_id"]).join(verdicts, "inner", spread_by=["response_id"])
+    gated = Lookup(runs, ["run_id"]).join(verdicts)
     return gated.select(*verdicts.columns, "run_accepted")
 
 
@@ -53,7 +53,7 @@ def responses_as_pages(responses: DataFrame, runs: DataFrame, archived_at: datet
     snapshots = runs.where("snapshot_id IS NOT NULL").drop("reject_reason")
     return (
         Lookup(snapshots, ["run_id"])
-        .join(responses, "inner", spread_by=["response_id"])
+        .join(responses)
         .selectExpr(
             "snapshot_id", "response_id AS page_no", "source", "extraction_date", "body AS payload"
         )

@@ -81,7 +81,7 @@ def snapshot_findings(entries: DataFrame) -> DataFrame:
 def entries_of(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The valid entries that belong to one of ``snapshots``."""
     chosen = Lookup(snapshots.select(*SNAPSHOT), SNAPSHOT)
-    return chosen.join(valid_entries(entries), "left_semi", spread_by=["page_no"])
+    return chosen.join(valid_entries(entries), "left_semi")
 
 
 def validate_snapshots(archive: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def insert_staged_abilities(lake: Lakehouse, staged: Catalogue, load_time: datet
     unseen = {
         kind: merge.unseen_abilities(
             base.read(kind),
-            owners.join(rows, "left_semi", spread_by=["stage_id"]),
+            owners.join(rows, "left_semi"),
             order=STAGE_ORDER,
             load_time=time_literal(load_time),
         )

@@ -10,18 +10,33 @@ from rosterlake.operators import views
 from rosterlake.plans.publishing import register_views
 from rosterlake.sources.tables import read_bronze, read_entities, read_silver
 
+# Per power name: its powers, its owners, and those among them with a full kit. The join is salted
+# for the owners with the most powers, whose names would otherwise all meet in one task.
 POWER_NAME_USAGE = f"""
-WITH uses AS (
-    SELECT entity_id, min(name) AS spelling, count(*) AS powers
-    FROM power
-    GROUP BY entity_id, name COLLATE {COLLATION}
+WITH busiest AS (
+    SELECT collect_list(entity_id) AS ids
+    FROM (SELECT entity_id FROM power GROUP BY entity_id ORDER BY count(*) DESC, entity_id LIMIT 20)
+),
+uses AS (
+    SELECT *, pmod(hash(spelling), if(array_contains((TABLE busiest), entity_id), 1000, 1)) AS salt
+    FROM (
+        SELECT entity_id, min(name) AS spelling, count(*) AS powers
+        FROM power
+        GROUP BY entity_id, name COLLATE {COLLATION}
+    )
+),
+owners AS (
+    SELECT entity_id, full_kit, explode(sequence(0, salts - 1)) AS salt
+    FROM (
+        SELECT id AS entity_id,
+               power_count = {FULL_KIT} AND gadget_count = {FULL_KIT} AS full_kit,
+               if(array_contains((TABLE busiest), id), 1000, 1) AS salts
+        FROM entity_statistics
+    )
 ),
 spellings AS (
-    SELECT spelling,
-           sum(powers) AS powers,
-           count(*) AS owners,
-           count_if(power_count = {FULL_KIT} AND gadget_count = {FULL_KIT}) AS full_kits
-    FROM uses JOIN entity_statistics ON id = entity_id
+    SELECT spelling, sum(powers) AS powers, count(*) AS owners, count_if(full_kit) AS full_kits
+    FROM uses JOIN owners USING (entity_id, salt)
     GROUP BY spelling
 )
 SELECT min(spelling) AS power_name,

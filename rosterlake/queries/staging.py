@@ -94,7 +94,7 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = read_staged(spark, data_dir)
     owners = read_entities(spark, data_dir).select("id").union(staged.entity.select("id"))
     abilities = staged.abilities().select("kind", "stage_id", "id", "entity_id")
-    return checks.orphans(abilities, owners, row_key=["stage_id"]).distinct()
+    return checks.orphans(abilities, owners).distinct()
 
 
 def check_cardinality(spark: SparkSession, data_dir: str, limit: int = FULL_KIT) -> DataFrame:

@@ -71,7 +71,7 @@ def _match_owners(base: Version, batch: DataFrame, progress: Properties) -> None
         # Waiting rows have failed against all earlier owners, so only the new rows need those.
         earlier = within_range(base.read("owners"), abilities, "extraction_date")
         unmatched = Lookup(arrived.unionByName(earlier), _OWNER.names).join(
-            base.read("unmatched").unionByName(abilities), "left_anti", spread_by=["stage_id"]
+            base.read("unmatched").unionByName(abilities), "left_anti"
         )
         base.store.commit(
             base,

@@ -55,8 +55,9 @@ def lake(spark: SparkSession, root: str) -> Lakehouse:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small inputs take the paths of large ones: no broadcasts and no merged partitions."""
+    monkeypatch.setattr("rosterlake.operators.joins.ALWAYS_BROADCAST_BYTES", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -10,37 +10,47 @@ from pyspark.sql import functions as F
 
 from rosterlake.model import BIGINT, schema
 from rosterlake.operators.joins import Lookup, fits_broadcast
-from rosterlake.operators.ordering import with_positions
+from rosterlake.operators.ordering import with_group_places, with_positions
 from rosterlake.queries import archive, gold, history, reports, staging
 from tests.support import bag, frame, physical_plan, session_settings
 
 
+def largest_share(rows) -> float:
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows has the key 0, and a few have none."""
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 != 1 THEN id % 3000 END"
-    return spark.range(30_000).selectExpr("id", f"{key} AS key")
+    return spark.range(30_000, numPartitions=8).selectExpr("id", f"{key} AS key")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_the_plain_join(spark, skewed, as_if_large, how):
-    table = spark.range(0, 4000, 2).selectExpr("id AS key", "string(id) AS value")
-    salted = Lookup(table, ["key"]).join(skewed, how, spread_by=["id"])
-    assert bag(salted) == bag(skewed.join(table, "key", how))
-    assert "Broadcast" not in physical_plan(salted)
+def test_a_large_lookup_equals_the_plain_join(spark, skewed, as_if_large, how):
+    table = spark.range(0, 4000, 2).selectExpr("int(id) AS key", "string(id) AS value")
+    assert bag(Lookup(table, ["key"]).join(skewed, how)) == bag(skewed.join(table, "key", how))
 
 
-def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, as_if_large):
-    joined = Lookup(spark.range(3000).toDF("key"), ["key"]).join(skewed, "inner", spread_by=["id"])
-    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < sum(sizes) / 5
+def test_a_large_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(spark, skewed, as_if_large):
+    joined = Lookup(spark.range(3000).toDF("key"), ["key"]).join(skewed.select("key"))
+    assert largest_share(joined) < 0.15
 
 
 def test_a_broadcast_depends_on_the_measured_bytes(spark):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10KB"}):
-        assert fits_broadcast(spark.range(100))
-        assert not fits_broadcast(spark.range(1000))
-        assert not fits_broadcast(spark.range(1).selectExpr("repeat('x', 20000) AS text"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        assert fits_broadcast(spark.range(50_000))
+        assert not fits_broadcast(spark.range(100_000))
+        assert not fits_broadcast(spark.range(1).selectExpr("repeat('x', 2000000) AS text"))
+
+
+def test_places_in_a_hot_group_are_counted_in_parallel(spark, skewed, as_if_large):
+    rows = skewed.where("key IS NOT NULL").selectExpr("key", "xxhash64(id) AS id")
+    placed = with_group_places(rows, ["key"], ["id"])
+    in_one_task = "row_number() OVER (PARTITION BY key ORDER BY id) - 1"
+    assert bag(placed) == bag(rows.selectExpr("*", in_one_task))
+    assert largest_share(placed.where("key = 0")) < 0.8
 
 
 def test_positions_equal_a_sort_in_one_place(spark, as_if_large):
