@@ -1,4 +1,4 @@
-"""Shorthands for lists of aggregate columns."""
+"""Aggregate columns that several operators share."""
 
 from __future__ import annotations
 
@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 from rosterlake.model import KINDS
 
 
-def named(expressions: Mapping[str, str]) -> list[Column]:
-    """SQL expressions as columns with the given names."""
-    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
-
-
 def sums(names: Iterable[str]) -> list[Column]:
     """The sum of each column, under the column's own name."""
-    return named({name: f"sum({name})" for name in names})
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
+
+
+def counts_where(conditions: Mapping[str, str]) -> list[Column]:
+    """For each name, the number of rows that meet its SQL condition."""
+    return [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
 
 
 def kind_counts() -> list[Column]:
     """``power_count`` and ``gadget_count`` of rows that have a ``kind``."""
-    return named({f"{kind}_count": f"count_if(kind = '{kind}')" for kind in KINDS})
+    return counts_where({f"{kind}_count": f"kind = '{kind}'" for kind in KINDS})
 
 
-def comma_list(values: str, order: str) -> str:
-    """The SQL aggregate that joins ``values`` with commas in the given order. Nothing is cut."""
-    return f"listagg({values}, ', ') WITHIN GROUP (ORDER BY {order})"
+def comma_list(values: str, *order: str) -> Column:
+    """A group's ``values`` joined by commas, sorted by the SQL terms ``order``. Nothing is cut."""
+    return F.expr(f"listagg({values}, ', ') WITHIN GROUP (ORDER BY {', '.join(order)})")

@@ -1,91 +1,119 @@
 """Strict JSON reading on top of ``from_json``.
 
 On its own, ``from_json`` accepts single quotes and ``NaN``, and ignores whatever follows the first
-value. Here a text is parsed as the first of two array elements, the second being a seal made from
-its hash: the seal is found in its place only if the text was exactly one value.
+value. Options stop the former. For the latter, a text is parsed inside a frame::
 
-The functions take and return SQL expressions. Spark receives those in one call, where the same
-expression built from columns would take hundreds.
+    {"<pair>": [<text>, {"seal": "<token>"}]}
+
+The seal is found as the second and last element only if the text was exactly one value. The token
+is random, so no text can imitate the frame; it has no bearing on any result.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The type that reads an object of unknown keys; values that are no strings become their JSON text.
 ANY_OBJECT = "map<string, string>"
 
-_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'misfit')"""
-_IS_PAIR = "framed.misfit IS NULL AND array_size(framed.pair) <=> 2"
+_TOKEN = uuid.uuid4().hex
+_PAIR = f"pair_{_TOKEN}"
+_SEAL = f'{{"seal":"{_TOKEN}"}}'
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+
+_INTEGER = r"^-?(0|[1-9][0-9]*)\z"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
 
 
-def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` standing for ``value``, which is evaluated only once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def _sealed_pair(text: Column, element_type: str, is_seal: Callable[[Column], Column]) -> Column:
+    """The array ``[value, seal]``; null unless ``text`` is one JSON value of ``element_type``."""
 
+    def is_intact(parsed: Column) -> Column:
+        pair = parsed[_PAIR]
+        return parsed["misfit"].isNull() & (F.size(pair) == 2) & is_seal(F.get(pair, 1))
 
-def _seal(text: str) -> str:
-    return f"string(xxhash64({text}))"
+    frame = F.concat(F.lit(f'{{"{_PAIR}":['), text, F.lit(f",{_SEAL}]}}"))
+    parsed = F.from_json(frame, f"{_PAIR} array<{element_type}>, misfit string", _STRICT)
+    # Filtering an array of one, unlike when(), looks at the result without parsing again.
+    return F.get(F.filter(F.array(parsed), is_intact), 0)[_PAIR]
 
 
-def parse_object(text: str, fields: str) -> str:
+def parse_object(text: Column, fields: str) -> Column:
     """A struct of the DDL ``fields``; null unless ``text`` is one JSON object that fits them."""
-    frame = f"""concat('{{"pair":[', {text}, ',{{"seal":"', {_seal(text)}, '"}}]}}')"""
-    layout = f"pair array<struct<seal: string, {fields}>>, misfit string"
-    return let(
-        "framed",
-        f"from_json({frame}, '{layout}', {_STRICT})",
-        f"if({_IS_PAIR} AND get(framed.pair, 1).seal = {_seal(text)}, get(framed.pair, 0), NULL)",
-    )
+    pair = _sealed_pair(text, f"struct<seal: string, {fields}>", lambda end: end["seal"] == _TOKEN)
+    return pair[0]
 
 
-def is_json(text: str) -> str:
+def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value, of any shape. False for null."""
-    frame = f"""concat('{{"pair":[', {text}, ',"', {_seal(text)}, '"]}}')"""
-    any_value = let(
-        "framed",
-        f"from_json({frame}, 'pair array<string>, misfit string', {_STRICT})",
-        f"{_IS_PAIR} AND get(framed.pair, 1) <=> {_seal(text)}",
-    )
     # Objects, the usual case, are skimmed without being copied.
-    return f"({parse_object(text, 'unused: string')} IS NOT NULL OR {any_value})"
+    is_object = parse_object(text, "unused: string").isNotNull()
+    return is_object | _sealed_pair(text, "string", lambda end: end == _SEAL).isNotNull()
 
 
-def integer_id(text: str) -> str:
+def integer_id(text: Column) -> Column:
     """The 64-bit integer that ``text`` spells in JSON's notation; null for anything else."""
-    return rf"if({text} RLIKE r'^-?(0|[1-9][0-9]*)\z', try_cast({text} AS bigint), NULL)"
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
-def last_members(members: str) -> str:
+def last_members(members: Column) -> Column:
     """Of an array of structs with a ``key``, those whose key does not come again later."""
-    later_keys = "slice(members.key, place + 2, size(members))"
-    is_last = f"(candidate, place) -> NOT array_contains({later_keys}, candidate.key)"
-    return let("members", members, f"filter(members, {is_last})")
+
+    def keep_last(found: Column) -> Column:
+        def is_last(member: Column, index: Column) -> Column:
+            later_keys = F.slice(found["key"], index + 2, F.size(found))
+            return ~F.array_contains(later_keys, member["key"])
+
+        return F.filter(found, is_last)
+
+    return F.transform(F.array(members), keep_last)[0]
+
+
+def _as_written(value: Column) -> Column:
+    """The JSON text of a value that was read as a string: quoted again if it is a marked string."""
+    quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+    return F.when(~value.startswith("~"), value).otherwise(quoted)
+
+
+def _rewritten_object(text: Column, value_text: Callable[[Column], Column]) -> Column:
+    """The object with only the last member of each key, whose value ``value_text`` writes."""
+    members = F.transform(
+        last_members(F.map_entries(F.from_json(text, ANY_OBJECT))),
+        lambda member: F.concat_ws(":", _as_written(member["key"]), value_text(member)),
+    )
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 
-def without_superseded_keys(text: str, list_key: str) -> str:
+def without_superseded_keys(text: Column, list_key: str) -> Column:
     """Valid JSON rewritten so that only the last of a repeated key remains.
 
-    This covers the root object and the objects in its array ``list_key``. A typed parse rejects a
-    wrongly typed value even when a later value of the same key replaces it; this is the way to
-    give such a text a second reading. Null if the root is no object.
+    A typed parse rejects ``{"list": 5, "list": []}`` for its first value, although the second
+    replaces it. This turns it into ``{"list":[]}``, so that it can be given a second reading. It
+    covers the root object and the objects in its array ``list_key``, and is null if the root is no
+    object.
     """
 
-    def as_written(value: str) -> str:
-        quoted = f"btrim(to_json(array({value})), '[]')"
-        return f"if(startswith({value}, '~'), {quoted}, coalesce({value}, 'null'))"
-
-    def rewritten_object(source: str, value: str) -> str:
-        members = last_members(f"map_entries(from_json({source}, '{ANY_OBJECT}'))")
-        texts = f"transform({members}, member -> concat({as_written('member.key')}, ':', {value}))"
-        return f"concat('{{', array_join({texts}, ','), '}}')"
-
-    plain_value = as_written("member.value")
-    element = f"coalesce({rewritten_object('element', plain_value)}, {as_written('element')})"
-    elements = f"transform(from_json(member.value, 'array<string>'), element -> {element})"
-    is_list = f"member.key = '~{list_key}' AND startswith(member.value, '[')"
-    root_value = f"if({is_list}, concat('[', array_join({elements}, ','), ']'), {plain_value})"
-
-    # Read as text, the string "[]" and the array [] look alike, so strings wear a ~ meanwhile.
-    marked = f"""regexp_replace({text}, r'"{_STRING_BODY}"', '"~$1"')"""
-    rewritten = rewritten_object(marked, root_value)
-    return f"""regexp_replace({rewritten}, r'"~{_STRING_BODY}"', '"$1"')"""
+    def element_text(element: Column) -> Column:
+        rewritten = _rewritten_object(element, lambda member: _as_written(member["value"]))
+        return F.coalesce(rewritten, _as_written(element))
+
+    def root_value_text(member: Column) -> Column:
+        value = member["value"]
+        elements = F.transform(F.from_json(value, "array<string>"), element_text)
+        rewritten_list = F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))
+        is_list = (member["key"] == f"~{list_key}") & value.startswith("[")
+        return F.when(is_list, rewritten_list).otherwise(_as_written(value))
+
+    # Read as text, the string "[]" and the array [] look alike, so every string is marked with a
+    # leading ~ while the document is taken apart.
+    marked = F.regexp_replace(text, f'"{_STRING_BODY}"', '"~$1"')
+    rewritten = _rewritten_object(marked, root_value_text)
+    return F.regexp_replace(rewritten, f'"~{_STRING_BODY}"', '"$1"')

@@ -49,7 +49,8 @@ ABILITY_VALUES = ("entity_id", "name", "description")
 
 # What "first" and "last" mean, in the archive and in the staged feeds.
 SNAPSHOT = ("extraction_date", "snapshot_id")
-ENTRY_ORDER = (*SNAPSHOT, "page_no", "pos")
+PLACE_IN_SNAPSHOT = ("page_no", "pos")
+ENTRY_ORDER = (*SNAPSHOT, *PLACE_IN_SNAPSHOT)
 ABILITY_ORDER = (*ENTRY_ORDER, "ability_pos")
 STAGE_ORDER = ("extraction_date", "stage_id")
 

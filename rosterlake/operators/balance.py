@@ -1,16 +1,14 @@
-"""Kit sizes by tier and category: the heatmap, its subtotals, its outliers and a model of it.
+"""Kit sizes by tier and category: the heatmap, its subtotals and its outliers.
 
 ``kits`` stands for the output of ``views.kit_sizes``. A *cell* is a tier with a category.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.aggregates import named, sums
+from rosterlake.functions.aggregates import sums
 from rosterlake.functions.collation import folded
 from rosterlake.functions.numbers import exact_ratio
 from rosterlake.model import FULL_KIT
@@ -19,26 +17,22 @@ from rosterlake.operators.labels import fully_labelled, with_shown_spellings
 from rosterlake.operators.ordering import sum_before
 from rosterlake.sources.scratch import materialize
 
-# The model is solved from four numbers per cell, so this bounds what it collects to 128 MB.
-MAX_MODEL_CELLS = 4_000_000
-
-_TOTALS = {
-    "entity_count": "count(*)",
-    "full_both": f"count_if(power_count = {FULL_KIT} AND gadget_count = {FULL_KIT})",
-    "empty_kits": "count_if(total_abilities = 0)",
-    "powers": "sum(power_count)",
-    "gadgets": "sum(gadget_count)",
-    "abilities": "sum(total_abilities)",
-}
-
 
 def _totals_by_spelling(kits: DataFrame) -> DataFrame:
     """Additive totals for each pair of spellings, relabelled with their groups' shown spellings."""
-    totals = kits.groupBy("tier", "category").agg(*named(_TOTALS))
+    totals = kits.groupBy("tier", "category").agg(
+        F.expr("count(*) AS entity_count"),
+        F.expr(f"count_if(power_count = {FULL_KIT} AND gadget_count = {FULL_KIT}) AS full_both"),
+        F.expr("count_if(total_abilities = 0) AS empty_kits"),
+        F.expr("sum(power_count) AS powers"),
+        F.expr("sum(gadget_count) AS gadgets"),
+        F.expr("sum(total_abilities) AS abilities"),
+    )
     return with_shown_spellings(totals, "tier", "category")
 
 
-def _cells(kits: DataFrame) -> DataFrame:
+def cell_totals(kits: DataFrame) -> DataFrame:
+    """Each cell that has entities, with their ``entity_count`` and their number of ``abilities``."""
     return (
         fully_labelled(_totals_by_spelling(kits))
         .groupBy("tier", "category")
@@ -49,7 +43,7 @@ def _cells(kits: DataFrame) -> DataFrame:
 def average_abilities(kits: DataFrame) -> DataFrame:
     """The mean kit size of each cell that has entities, rounded half up to four decimals."""
     mean = exact_ratio("abilities", "entity_count", places=4)
-    return _cells(kits).select("tier", "category", mean.alias("avg_abilities"))
+    return cell_totals(kits).select("tier", "category", mean.alias("avg_abilities"))
 
 
 def heatmap_cells(averages: DataFrame) -> DataFrame:
@@ -89,7 +83,8 @@ def heatmap(averages: DataFrame) -> DataFrame:
 def completeness_cube(kits: DataFrame) -> DataFrame:
     """Full kits, empty kits and mean sizes per cell, per tier, per category and overall."""
     level = "elt(int(grouping_id()) + 1, 'tier_category', 'tier', 'category', 'all') AS level"
-    cube = _totals_by_spelling(kits).cube("tier", "category").agg(F.expr(level), *sums(_TOTALS))
+    totals = sums(["entity_count", "full_both", "empty_kits", "powers", "gadgets"])
+    cube = _totals_by_spelling(kits).cube("tier", "category").agg(F.expr(level), *totals)
     return cube.selectExpr(
         "level",
         "tier",
@@ -131,60 +126,3 @@ def kit_outliers(kits: DataFrame, min_deviation: float = 2) -> DataFrame:
         .withColumn("deviation", F.expr("total_abilities - peer_median"))
         .where(F.abs("deviation") >= min_deviation)
     )
-
-
-def _additive_effects(
-    row: np.ndarray, column: np.ndarray, weight: np.ndarray, total: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Least-squares row and column effects for cells with the given weights and sums.
-
-    Preconditioned conjugate gradients need only the occupied cells, and cope with the normal
-    equations being singular.
-    """
-    row_count = row.max(initial=-1) + 1
-
-    def margins(cells: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.bincount(row, cells), np.bincount(column, cells)]).astype(float)
-
-    diagonal, residual = margins(weight), margins(total)
-    effects, direction = np.zeros_like(residual), residual / diagonal
-    error = residual @ direction
-    tolerance = error * 1e-24
-    for _ in range(10 * len(effects)):
-        if error <= tolerance:
-            break
-        image = margins(weight * (direction[row] + direction[row_count + column]))
-        step = error / (direction @ image)
-        effects += step * direction
-        residual -= step * image
-        previous, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / previous * direction
-    return effects[:row_count], effects[row_count:]
-
-
-def kit_size_model(kits: DataFrame) -> DataFrame:
-    """Each cell's ``observed`` mean kit size, and the size ``expected`` from tier and category.
-
-    Kit size is fitted as a tier effect plus a category effect. Spark reduces the entities to each
-    cell's count and sum, which is all that least squares over the entities needs.
-    """
-    indexes = {f"{label}_no": Window.orderBy(label) for label in ("tier", "category")}
-    numbered = _cells(kits).withColumns(
-        {name: F.dense_rank().over(order) - 1 for name, order in indexes.items()}
-    )
-    cells = materialize(numbered, "cells")
-    sums = cells.select(*indexes, "entity_count", "abilities").limit(MAX_MODEL_CELLS + 1).toArrow()
-    if sums.num_rows > MAX_MODEL_CELLS:
-        raise ValueError(f"Cannot fit more than {MAX_MODEL_CELLS} pairs of tier and category")
-
-    solved = _additive_effects(*(column.to_numpy() for column in sums.columns))
-    for index, effects in zip(indexes, solved, strict=True):
-        table = pa.table({index: np.arange(len(effects)), f"{index}_effect": effects})
-        cells = cells.join(kits.sparkSession.createDataFrame(table), index)
-    return cells.selectExpr(
-        "tier",
-        "category",
-        "entity_count",
-        "abilities / entity_count AS observed",
-        "round(round(tier_no_effect + category_no_effect, 8), 4) AS expected",
-    )

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.rules import Rule, storable_name
-from rosterlake.model import ENTITY_VALUES, FULL_KIT, Catalogue
-from rosterlake.operators.documents import page_entries, valid_entries, winning_records
+from rosterlake.model import FULL_KIT, Catalogue
+from rosterlake.operators.documents import RECORD_VALUES, page_entries, winning_records
 from rosterlake.operators.joins import Lookup
 
 
@@ -53,22 +53,20 @@ def reconcile(stored: Catalogue, pages: DataFrame) -> DataFrame:
     ``finding`` is ``not_stored``, ``stale`` or ``differs``; the last comes with the names of the
     ``differing_columns``.
     """
-    compared = ("entity_id", *ENTITY_VALUES, "description")
-    is_ability = F.col("kind") != "entity"
-    records = winning_records(valid_entries(page_entries(pages))).withColumns(
-        {"entity_id": F.when(is_ability, F.col("entity_id")), "name": storable_name()}
+    owner = F.expr("if(kind = 'entity', NULL, entity_id)")
+    records = winning_records(page_entries(pages)).withColumns(
+        {"entity_id": owner, "name": storable_name()}
     )
-    listed = records.select("kind", "id", F.struct(*compared).alias("listed"))
-    kept = stored.stacked().select("kind", "id", F.struct(*compared).alias("kept"))
-    differing = ", ".join(f"if(listed.{name} <=> kept.{name}, NULL, '{name}')" for name in compared)
-    return (
-        listed.join(kept, ["id", "kind"], "full")
-        .where("NOT listed <=> kept")
-        .selectExpr(
-            "kind",
-            "id",
-            "CASE WHEN kept IS NULL THEN 'not_stored' WHEN listed IS NULL THEN 'stale'"
-            " ELSE 'differs' END AS finding",
-            f"if(listed != kept, concat_ws(',', {differing}), NULL) AS differing_columns",
-        )
+    values = F.struct(*RECORD_VALUES)
+    listed = records.select("kind", "id", values.alias("listed"))
+    kept = stored.stacked().select("kind", "id", values.alias("kept"))
+    disagreeing = listed.join(kept, ["id", "kind"], "full").where("NOT listed <=> kept")
+
+    finding = F.when(F.isnull("kept"), "not_stored").when(F.isnull("listed"), "stale")
+    unequal = (F.when(F.expr(f"NOT listed.{name} <=> kept.{name}"), name) for name in RECORD_VALUES)
+    return disagreeing.select(
+        "kind",
+        "id",
+        finding.otherwise("differs").alias("finding"),
+        F.when(finding.isNull(), F.concat_ws(",", *unequal)).alias("differing_columns"),
     )

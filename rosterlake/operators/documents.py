@@ -13,19 +13,21 @@ A page is *corrupt* if it is no JSON object, or if an array or object above has
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.json_text import (
     integer_id,
     is_json,
-    let,
     parse_object,
     without_superseded_keys,
 )
 from rosterlake.functions.rules import ENTITY_FAULT
-from rosterlake.model import ABILITY_ORDER, ENTITY_VALUES, KINDS
+from rosterlake.model import ABILITY_ORDER, ENTRY_ORDER, KINDS
+from rosterlake.operators.spreading import spread
 
 # The document's keys for the entry list, the two labels and the two kinds of ability.
 LIST_KEY = "list"
@@ -34,65 +36,61 @@ ABILITY_KEYS = {"power": "starPowers", "gadget": "gadgets"}
 
 ABILITY_FIELDS = ("id", "name", "description")
 PAGE_COLUMNS = ("source", "snapshot_id", "extraction_date", "page_no")
+RECORD_VALUES = ("entity_id", "name", "tier", "category", "description")
 
 
-def document_layout(label_type: str, ability_type: str) -> str:
-    """The document's DDL fields, given the types to read its innermost objects as."""
-    labels = [f"{key}: {label_type}" for key in LABEL_KEYS.values()]
-    abilities = [f"{key}: array<{ability_type}>" for key in ABILITY_KEYS.values()]
-    return f"{LIST_KEY}: array<struct<id: string, name: string, {', '.join(labels + abilities)}>>"
-
-
-def read_document(layout: str) -> str:
-    """The select item ``document``: the payload read with ``layout``, null if the page is corrupt.
+@lru_cache(maxsize=1)
+def _simplified_payload(application: SparkContext) -> Column:
+    """A payload that is valid JSON, without its superseded keys.
 
-    It is a generator of one value, and so is evaluated once per page. Were it a plain column, the
-    optimizer would copy the parse into every filter that it pushes down.
+    Building this expression takes hundreds of calls to the JVM, so it is done once per application.
     """
-    rewritten = without_superseded_keys("payload", LIST_KEY)
-    first_reading = parse_object("payload", layout)
-    second_reading = let("rewritten", rewritten, parse_object("rewritten", layout))
-    document = f"coalesce({first_reading}, if({is_json('payload')}, {second_reading}, NULL))"
-    return f"explode(array({document})) AS document"
+    payload = F.col("payload")
+    return F.when(is_json(payload), without_superseded_keys(payload, LIST_KEY))
 
 
-def spread_pages(pages: DataFrame) -> DataFrame:
-    """Redistribute pages that lie in too few splits to keep half of the cores busy parsing them.
+def with_documents(pages: DataFrame, label_type: str, ability_type: str) -> DataFrame:
+    """Add each page's ``document``, with its innermost objects read as the given types.
 
-    Pages compress so well that one split can hold gigabytes of text, and the pages of a snapshot
-    lie together. The check reads no payloads, and an input that is large enough is left as it is.
+    It is null if the page is corrupt. Only a page that fails the typed parse is simplified and read
+    a second time.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    splits = pages.selectExpr("spark_partition_id()")
-    if splits.rdd.getNumPartitions() * 2 > cores and splits.distinct().count() * 2 > cores:
-        return pages
-    return pages.repartition(cores, "snapshot_id", "page_no")
+    labels = [f"{key}: {label_type}" for key in LABEL_KEYS.values()]
+    abilities = [f"{key}: array<{ability_type}>" for key in ABILITY_KEYS.values()]
+    layout = f"{LIST_KEY}: array<struct<id: string, name: string, {', '.join(labels + abilities)}>>"
+    document = F.coalesce(
+        parse_object(F.col("payload"), layout),
+        parse_object(_simplified_payload(pages.sparkSession.sparkContext), layout),
+    )
+    # A generator of one value is evaluated once per page. A plain column would be copied into
+    # every filter that the optimizer pushes down.
+    return spread(pages, "snapshot_id", "page_no").withColumn(
+        "document", F.explode(F.array(document))
+    )
 
 
 def parse_pages(pages: DataFrame, ability_fields: Sequence[str] = ABILITY_FIELDS) -> DataFrame:
-    """One row per page with its typed ``document``, null if the page is corrupt.
+    """One row per page: whether it is ``corrupt``, and its typed ``entries``, null without a list.
 
     Ability fields that are not asked for are checked for syntax but never decoded.
     """
-    ability_type = f"struct<{', '.join(f'{name}: string' for name in ability_fields)}>"
-    layout = document_layout("struct<name: string>", ability_type)
-    return spread_pages(pages).selectExpr(*PAGE_COLUMNS, read_document(layout))
+    fields = ", ".join(f"{name}: string" for name in ability_fields)
+    return with_documents(pages, "struct<name: string>", f"struct<{fields}>").selectExpr(
+        *PAGE_COLUMNS, "document IS NULL AS corrupt", f"document.{LIST_KEY} AS entries"
+    )
 
 
 def page_contents(pages: DataFrame) -> DataFrame:
     """Per page: whether it is corrupt, and how many entries, powers and gadgets it holds."""
-    entries = f"coalesce(document.{LIST_KEY}, array())"
-    return parse_pages(pages, ability_fields=()).selectExpr(
-        "snapshot_id",
-        "page_no",
-        "document IS NULL AS corrupt",
-        f"bigint(size({entries})) AS entry_count",
-        *(
-            f"aggregate({entries}, 0L, (n, e) -> n + coalesce(array_size(e.{key}), 0))"
-            f" AS {kind}_count"
-            for kind, key in ABILITY_KEYS.items()
-        ),
-    )
+    lists = {"entry": F.col("entries")} | {
+        kind: F.flatten(F.array_compact(f"entries.{key}")) for kind, key in ABILITY_KEYS.items()
+    }
+    sizes = {
+        f"{name}_count": F.zeroifnull(F.array_size(elements)).cast("bigint")
+        for name, elements in lists.items()
+    }
+    parsed = parse_pages(pages, ability_fields=())
+    return parsed.withColumns(sizes).select("snapshot_id", "page_no", "corrupt", *sizes)
 
 
 def page_entries(pages: DataFrame, ability_fields: Sequence[str] = ABILITY_FIELDS) -> DataFrame:
@@ -103,18 +101,17 @@ def page_entries(pages: DataFrame, ability_fields: Sequence[str] = ABILITY_FIELD
     """
     return (
         parse_pages(pages, ability_fields)
-        .selectExpr(*PAGE_COLUMNS, "document IS NULL AS corrupt", f"document.{LIST_KEY} AS entries")
         .selectExpr("*", "posexplode_outer(entries) AS (pos, entry)")
-        .selectExpr(
+        .select(
             *PAGE_COLUMNS,
             "corrupt",
             "pos",
-            f"{integer_id('entry.id')} AS id",
+            integer_id(F.col("entry.id")).alias("id"),
             "entry.name",
-            *(f"entry.{key}.name AS {label}" for label, key in LABEL_KEYS.items()),
-            *(f"entry.{key} AS {kind}" for kind, key in ABILITY_KEYS.items()),
+            *(F.col(f"entry.{key}.name").alias(label) for label, key in LABEL_KEYS.items()),
+            *(F.col(f"entry.{key}").alias(kind) for kind, key in ABILITY_KEYS.items()),
         )
-        .selectExpr("*", f"nvl2(pos, {ENTITY_FAULT}, NULL) AS fault")
+        .selectExpr("*", f"if(pos IS NULL, NULL, {ENTITY_FAULT}) AS fault")
     )
 
 
@@ -123,85 +120,82 @@ def valid_entries(entries: DataFrame) -> DataFrame:
     return entries.where("pos IS NOT NULL AND fault IS NULL")
 
 
-def _ability_texts(entries: DataFrame) -> list[str]:
-    return [name for name in entries.schema[KINDS[0]].dataType.elementType.names if name != "id"]
-
-
 def entry_abilities(
-    entries: DataFrame, kinds: Sequence[str] = KINDS, carry: Sequence[str] = ()
+    entries: DataFrame, kinds: Sequence[str] = KINDS, keep: Sequence[str] = PAGE_COLUMNS
 ) -> DataFrame:
-    """One row per ability, with its place, ``kind``, ``entity_id`` and the columns to ``carry``."""
-    place = [*carry, *PAGE_COLUMNS, "pos", "kind"]
+    """One row per ability of the given ``kinds``, with its parsed fields and its entry's columns.
+
+    Those are the ones to ``keep``, ``pos``, and the entry's id as ``entity_id``.
+    """
     lists = ", ".join(f"'{kind}', {kind}" for kind in kinds)
     return (
         entries.selectExpr("*", f"stack({len(kinds)}, {lists}) AS (kind, listed)")
-        .selectExpr(*place, "id AS entity_id", "posexplode(listed) AS (ability_pos, ability)")
-        .selectExpr(
-            *place,
-            "ability_pos",
-            f"{integer_id('ability.id')} AS id",
-            "entity_id",
-            *(f"ability.{name}" for name in _ability_texts(entries)),
-        )
+        .selectExpr("*", "posexplode(listed) AS (ability_pos, ability)")
+        .selectExpr(*keep, "pos", "kind", "ability_pos", "id AS entity_id", "ability.*")
+        .withColumn("id", integer_id(F.col("id")))
     )
 
 
-def _own_and_ability_rows(entries: DataFrame) -> DataFrame:
-    """Each row once with the ``kind`` ``entity``, and once more for each ``ability`` it lists."""
-    lists = ", ".join(f"'{kind}', {kind}" for kind in KINDS)
-    itself = f"CAST(array(NULL) AS {entries.schema[KINDS[0]].dataType.simpleString()})"
-    return entries.selectExpr(
-        "*", f"stack({1 + len(KINDS)}, 'entity', {itself}, {lists}) AS (kind, listed)"
-    ).selectExpr("*", "posexplode(listed) AS (ability_pos, ability)")
-
-
 def entry_records(entries: DataFrame) -> DataFrame:
-    """Entries and their abilities as rows of one shape, so that one parse serves all three tables.
+    """Entries and their abilities as rows of one shape, so that one pass serves all three tables.
 
-    ``kind`` is ``entity``, ``power`` or ``gadget``, and an entity is its own ``entity_id``.
-    Records without an id are left out.
+    A record has its place, a ``kind``, an ``id`` and the ``RECORD_VALUES``. The kind is ``entity``,
+    ``power`` or ``gadget``, or ``page`` for a page without entries. An entity is its own
+    ``entity_id``. ``fault`` says why no load can take the record, and is null if one can.
     """
-    texts = _ability_texts(entries)
-
-    def value(name: str) -> str:
-        own = name if name in ENTITY_VALUES else "NULL"
-        listed = f"ability.{name}" if name in texts else "NULL"
-        return f"if(kind = 'entity', {own}, {listed}) AS {name}"
-
-    records = _own_and_ability_rows(entries).selectExpr(
-        *ABILITY_ORDER,
-        "kind",
-        f"if(kind = 'entity', id, {integer_id('ability.id')}) AS id",
-        "id AS entity_id",
-        *map(value, dict.fromkeys([*ENTITY_VALUES, *texts])),
+    list_type = entries.schema["power"].dataType
+    name, description = (
+        f"ability.{field}" if field in list_type.elementType.names else "string(NULL)"
+        for field in ("name", "description")
+    )
+    # A row's own record comes from a third list, which holds a single null.
+    lists = f"""stack(3,
+        if(pos IS NULL, 'page', 'entity'), false, CAST(array(NULL) AS {list_type.simpleString()}),
+        'power', true, power,
+        'gadget', true, gadget
+    ) AS (kind, is_ability, listed)"""
+    fault = """CASE
+        WHEN corrupt THEN 'corrupt_page'
+        WHEN NOT is_ability THEN fault
+        WHEN fault IS NOT NULL THEN 'invalid_owner'
+        WHEN ability_id IS NULL THEN 'id_not_null'
+    END AS fault"""
+    return (
+        entries.selectExpr("*", lists)
+        .selectExpr("*", "posexplode(listed) AS (ability_pos, ability)")
+        .withColumn("ability_id", integer_id(F.col("ability.id")))
+        .selectExpr(
+            "source",
+            *ENTRY_ORDER,
+            "if(is_ability, ability_pos, NULL) AS ability_pos",
+            "kind",
+            "if(is_ability, ability_id, id) AS id",
+            "id AS entity_id",
+            f"if(is_ability, {name}, name) AS name",
+            "if(is_ability, NULL, tier) AS tier",
+            "if(is_ability, NULL, category) AS category",
+            f"{description} AS description",
+            fault,
+        )
     )
-    return records.where("id IS NOT NULL")
+
+
+def sound_records(entries: DataFrame) -> DataFrame:
+    """The ``entry_records`` that a load can take: valid entries and their abilities with an id."""
+    return entry_records(valid_entries(entries)).where("id IS NOT NULL").drop("fault")
 
 
 def winning_records(entries: DataFrame) -> DataFrame:
-    """One record per kind and id, by the loads' rules: an entity's last and an ability's first."""
-    records = entry_records(entries)
-    record = f"struct({', '.join(name for name in records.columns if name not in ('id', 'kind'))})"
-    last, first = f"max(if(kind = 'entity', {record}, NULL))", f"min({record})"
-    winners = records.groupBy("id", "kind").agg(F.expr(f"coalesce({last}, {first}) AS winner"))
-    return winners.selectExpr("id", "kind", "winner.*")
+    """One sound record per kind and id, by the loads' rules: an entity's last, an ability's first."""
+    record = F.struct(*ABILITY_ORDER, *RECORD_VALUES)
+    last_entry = F.max(F.when(F.col("kind") == "entity", record))
+    winner = F.coalesce(last_entry, F.min(record)).alias("winner")
+    return sound_records(entries).groupBy("id", "kind").agg(winner).select("id", "kind", "winner.*")
 
 
 def unloadable_records(entries: DataFrame) -> DataFrame:
     """The place, ``kind`` and ``reason`` of every page, entry and ability that no load can take."""
-    reason = f"""CASE
-        WHEN corrupt THEN 'corrupt_page'
-        WHEN kind = 'entity' THEN fault
-        WHEN fault IS NOT NULL THEN 'invalid_owner'
-        WHEN {integer_id("ability.id")} IS NULL THEN 'id_not_null'
-    END"""
-    records = _own_and_ability_rows(entries).selectExpr(
-        "snapshot_id",
-        "extraction_date",
-        "page_no",
-        "pos",
-        "if(corrupt, 'page', kind) AS kind",
-        "if(kind = 'entity', NULL, ability_pos) AS ability_pos",
-        f"{reason} AS reason",
+    faulty = entry_records(entries).where("fault IS NOT NULL")
+    return faulty.selectExpr(
+        "snapshot_id", "extraction_date", "page_no", "pos", "kind", "ability_pos", "fault AS reason"
     )
-    return records.where("reason IS NOT NULL")

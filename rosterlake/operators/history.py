@@ -1,4 +1,4 @@
-"""What the archive remembers and silver does not: changes, versions and past states.
+"""What the archive remembers and silver does not: how entities changed from snapshot to snapshot.
 
 Corrupt pages and invalid entries are left out. A *sighting* is an entity's last valid entry in one
 snapshot of one source, so a window over an entity holds at most one row per snapshot. Every
@@ -8,84 +8,64 @@ function parses the archive once.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rosterlake.functions.aggregates import kind_counts, named
 from rosterlake.functions.collation import folded, ladder_rank
 from rosterlake.functions.numbers import percentage
-from rosterlake.functions.times import time_literal
-from rosterlake.model import ENTITY_VALUES, SNAPSHOT, TIER_LADDER, union_all
-from rosterlake.operators.documents import (
-    entry_abilities,
-    entry_records,
-    page_entries,
-    valid_entries,
-    winning_records,
-)
+from rosterlake.model import ENTITY_VALUES, PLACE_IN_SNAPSHOT, SNAPSHOT, TIER_LADDER
+from rosterlake.operators.documents import page_entries, valid_entries
 from rosterlake.operators.joins import Lookup
 from rosterlake.operators.labels import with_shown_spellings
 from rosterlake.operators.ordering import last_per_key
-from rosterlake.operators.snapshots import LOADABLE, entries_of, snapshot_findings
 from rosterlake.sources.scratch import materialize
 
-# The sources from most to least trusted.
-SOURCE_RANKING = ("catalog", "publisher", "preview")
-
-
-def _last_entries(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    place = ("page_no", "pos")
-    return last_per_key(entries.select(*keys, *place, *ENTITY_VALUES), keys, place).drop(*place)
+# A sighting may be news in its own snapshot, and its absence may be news in the next one.
+_POSSIBLE_CHANGES = """inline(array(
+    struct(
+        step > 1 AND NOT before <=> now AS happened,
+        snapshot_id, extraction_date, before AS old, now AS new
+    ),
+    struct(
+        next_snapshot_id IS NOT NULL AND NOT stays AS happened,
+        next_snapshot_id AS snapshot_id, next_date AS extraction_date, now AS old, NULL AS new
+    )
+))"""
 
 
-def sightings(archive: DataFrame) -> DataFrame:
-    """Name, tier and category per source, snapshot and entity id."""
+def sightings(archive: DataFrame, values: Sequence[str] = ENTITY_VALUES) -> DataFrame:
+    """The entity ``values`` per source, snapshot and id."""
+    keys = ["id", "source", *SNAPSHOT]
     entries = valid_entries(page_entries(archive, ability_fields=()))
-    return _last_entries(entries, ["id", "source", *SNAPSHOT])
+    last = last_per_key(entries.select(*keys, *PLACE_IN_SNAPSHOT, *values), keys, PLACE_IN_SNAPSHOT)
+    return last.select(*keys, *values)
 
 
 def _timeline() -> WindowSpec:
     return Window.partitionBy("id", "source").orderBy(*SNAPSHOT)
 
 
-def kit_sizes_of_entries(entries: DataFrame) -> DataFrame:
-    """The per-entity statistics that loading the valid ``entries`` into empty tables would give."""
-    own = f"struct({', '.join(ENTITY_VALUES)}, extraction_date AS last_seen)"
-    kits = (
-        winning_records(entries)
-        .groupBy("entity_id")
-        .agg(F.expr(f"max({own}) FILTER (WHERE kind = 'entity') AS own"), *kind_counts())
-    )
-    return kits.selectExpr(
-        "entity_id AS id",
-        "own.*",
-        "power_count",
-        "gadget_count",
-        "power_count + gadget_count AS total_abilities",
+def _source_calendars(archive: DataFrame) -> DataFrame:
+    """Each source's snapshots, numbered by ``step`` and with the identity of the next one."""
+    in_order = Window.partitionBy("source").orderBy(*SNAPSHOT)
+    snapshots = archive.select("source", *SNAPSHOT).distinct()
+    return snapshots.withColumns(
+        {
+            "step": F.row_number().over(in_order),
+            "next_snapshot_id": F.lead("snapshot_id").over(in_order),
+            "next_date": F.lead("extraction_date").over(in_order),
+        }
     )
 
 
-def catalogue_as_of(archive: DataFrame, moment: datetime) -> DataFrame:
-    """The per-entity statistics after loading every loadable snapshot up to ``moment``."""
-    past = archive.where(F.col("extraction_date") <= time_literal(moment))
-    entries = materialize(page_entries(past, ability_fields=["id"]), "entries")
-    return kit_sizes_of_entries(entries_of(entries, snapshot_findings(entries).where(LOADABLE)))
-
-
 def snapshot_changes(archive: DataFrame) -> DataFrame:
-    """The entities added, removed or changed between consecutive snapshots of a source."""
-    in_order = Window.partitionBy("source").orderBy(*SNAPSHOT)
-    calendar = (
-        archive.select("source", *SNAPSHOT)
-        .distinct()
-        .withColumns(
-            {"step": F.row_number().over(in_order)}
-            | {f"next_{name}": F.lead(name).over(in_order) for name in SNAPSHOT}
-        )
-    )
-    seen = Lookup(calendar, ["source", *SNAPSHOT]).join(sightings(archive))
+    """The entities added, removed or changed between consecutive snapshots of a source.
+
+    Instead of joining every snapshot with the one before, each sighting looks at its neighbours on
+    the entity's timeline. A neighbour counts only if it is from the adjacent snapshot.
+    """
+    seen = Lookup(_source_calendars(archive), ["source", *SNAPSHOT]).join(sightings(archive))
 
     timeline, values = _timeline(), F.struct(*ENTITY_VALUES)
     follows = F.lag("step").over(timeline) == F.col("step") - 1
@@ -96,29 +76,26 @@ def snapshot_changes(archive: DataFrame) -> DataFrame:
             "stays": F.lead("step").over(timeline).eqNullSafe(F.col("step") + 1),
         }
     )
-    # A sighting may be news in its own snapshot, and its absence may be news in the next one.
-    events = neighbours.selectExpr(
-        "source",
-        "id",
-        """stack(2,
-            step > 1 AND NOT before <=> now, snapshot_id, extraction_date, before, now,
-            next_snapshot_id IS NOT NULL AND NOT stays,
-                next_snapshot_id, next_extraction_date, now, NULL
-        ) AS (happened, snapshot_id, extraction_date, old, new)""",
-    )
-    return events.where("happened").selectExpr(
+    changes = neighbours.selectExpr("source", "id", _POSSIBLE_CHANGES).where("happened")
+    return changes.selectExpr(
         "source",
         "snapshot_id",
         "extraction_date",
         "id",
-        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'"
-        " ELSE 'changed' END AS change_type",
-        *(f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in ENTITY_VALUES),
+        """CASE
+            WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed'
+        END AS change_type""",
+        *(f"old.{name} AS old_{name}" for name in ENTITY_VALUES),
+        *(f"new.{name} AS new_{name}" for name in ENTITY_VALUES),
     )
 
 
 def entity_versions(archive: DataFrame) -> DataFrame:
-    """Every version of every entity per source, with its period of validity and its sightings."""
+    """Every version of every entity per source, with its period of validity and its sightings.
+
+    Only the sightings that start a version are kept. A version was seen as often as there are
+    sightings from its start up to the next one's, which needs no further grouping.
+    """
     timeline, values = _timeline(), F.struct(*ENTITY_VALUES)
     whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = sightings(archive).withColumns(
@@ -143,30 +120,39 @@ def entity_versions(archive: DataFrame) -> DataFrame:
 def tier_mix(archive: DataFrame) -> DataFrame:
     """The tier distribution within each snapshot of each source."""
     snapshot = ("source", "snapshot_id", "extraction_date")
-    spellings = sightings(archive).groupBy(*snapshot, "tier").count()
-    total = f"sum(entity_count) OVER (PARTITION BY {', '.join(snapshot)})"
+    spellings = sightings(archive, ["tier"]).groupBy(*snapshot, "tier").count()
     return (
         with_shown_spellings(spellings, "tier")
         .groupBy(*snapshot, "tier")
         .agg(F.sum("count").alias("entity_count"))
-        .withColumn("percentage", percentage("entity_count", total))
+        .withColumn("total", F.sum("entity_count").over(Window.partitionBy(*snapshot)))
+        .withColumn("percentage", percentage("entity_count", "total"))
         .where("tier IS NOT NULL")
+        .drop("total")
     )
 
 
-def tier_transitions(archive: DataFrame, ladder: Sequence[str] = TIER_LADDER) -> DataFrame:
-    """Per source, how often and how many entities moved from one tier to another, and which way."""
+def _tier_steps(archive: DataFrame) -> DataFrame:
+    """The ``count`` of sightings per source and ``tier``; for moves also per origin and mover.
+
+    Sightings that are no move have a null ``from_tier`` and ``mover``, and so add up to a few rows.
+    They are kept for the spellings that they contribute.
+    """
     earlier = F.lag("tier").over(_timeline())
+    # The bytewise test settles nearly every row, and is far cheaper than the collated one.
     moved = (earlier != F.col("tier")) & (folded(earlier) != folded("tier"))
-    # Sightings that are no move are kept, without their ids, for the spellings they contribute.
-    steps = materialize(
-        sightings(archive)
+    return (
+        sightings(archive, ["tier"])
         .where("tier IS NOT NULL")
         .withColumn("from_tier", F.when(moved, earlier))
-        .groupBy("source", "from_tier", "tier", F.expr("nvl2(from_tier, id, NULL) AS mover"))
-        .count(),
-        "tier-steps",
+        .groupBy("source", "from_tier", "tier", F.expr("if(from_tier IS NULL, NULL, id) AS mover"))
+        .count()
     )
+
+
+def tier_transitions(archive: DataFrame, ladder: Sequence[str] = TIER_LADDER) -> DataFrame:
+    """Per source, how often and how many entities moved from one tier to another, and which way."""
+    steps = materialize(_tier_steps(archive), "tier-steps")
     moves = (
         steps.where("from_tier IS NOT NULL")
         .groupBy("source", folded("from_tier").alias("from_key"), folded("tier").alias("to_key"))
@@ -182,149 +168,3 @@ def tier_transitions(archive: DataFrame, ladder: Sequence[str] = TIER_LADDER) ->
     return moves.select(
         "source", "from_tier", "to_tier", "move_count", "entity_count", direction.alias("direction")
     )
-
-
-def _label_turnover(entries: DataFrame) -> DataFrame:
-    """Per snapshot, a ``change`` of 1 for a label that comes into use, -1 for one that goes."""
-    in_order = Window.partitionBy("id").orderBy(*SNAPSHOT)
-    seen = _last_entries(entries, ["id", *SNAPSHOT]).withColumns(
-        {f"old_{label}": F.lag(label).over(in_order) for label in ("category", "tier")}
-    )
-    moves = seen.selectExpr(
-        *SNAPSHOT,
-        """stack(4,
-            'category', category, 1, 'category', old_category, -1,
-            'tier', tier, 1, 'tier', old_tier, -1
-        ) AS (measure, label, gain)""",
-    )
-    gains = (
-        moves.where("label IS NOT NULL")
-        .groupBy(*SNAPSHOT, "measure", "label")
-        .agg(F.sum("gain").alias("gain"))
-        .groupBy(*SNAPSHOT, "measure", folded("label").alias("group"))
-        .agg(F.sum("gain").alias("gain"))
-    )
-    members = F.sum("gain").over(Window.partitionBy("measure", "group").orderBy(*SNAPSHOT))
-    return gains.withColumn("members", members).selectExpr(
-        *SNAPSHOT, "measure", "bigint(members > 0) - bigint(members - gain > 0) AS change"
-    )
-
-
-def dashboard_history(archive: DataFrame) -> DataFrame:
-    """The dashboard's totals as they would have stood after each snapshot.
-
-    Each total is a running sum of what the snapshots changed, so no state is rebuilt per snapshot.
-    """
-    totals = {
-        "entity": "total_entities",
-        "power": "total_powers",
-        "gadget": "total_gadgets",
-        "category": "total_categories",
-        "tier": "total_tiers",
-    }
-    entries = materialize(page_entries(archive, ability_fields=["id"]), "entries")
-    snapshots = snapshot_findings(entries).selectExpr(*SNAPSHOT, f"{LOADABLE} AS loaded")
-    loaded = entries_of(entries, snapshots.where("loaded"))
-
-    debuts = (
-        entry_records(loaded)
-        .groupBy("id", "kind")
-        .agg(F.min(F.struct(*SNAPSHOT)).alias("debut"))
-        .selectExpr("debut.*", "kind AS measure", "1L AS change")
-    )
-    changes = (
-        union_all([snapshots, debuts, _label_turnover(loaded)])
-        .groupBy(*SNAPSHOT)
-        .agg(
-            F.max("loaded").alias("loaded"),
-            *(F.expr(f"sum(if(measure = '{name}', change, 0)) AS {name}") for name in totals),
-        )
-    )
-    so_far = Window.orderBy(*SNAPSHOT)
-    return changes.select(
-        "snapshot_id",
-        "extraction_date",
-        "loaded",
-        *(F.sum(name).over(so_far).alias(total) for name, total in totals.items()),
-    )
-
-
-def ability_revisions(archive: DataFrame) -> DataFrame:
-    """The abilities that were listed with several names, descriptions or owners.
-
-    Most listings repeat an earlier one, so they are first reduced to distinct variants. A variant
-    notes the snapshots that list it as bits, 64 snapshots to a word.
-    """
-    step = F.row_number().over(Window.orderBy(*SNAPSHOT))
-    steps = Lookup(archive.select(*SNAPSHOT).distinct().withColumn("step", step), SNAPSHOT)
-    entries = steps.join(valid_entries(page_entries(archive)))
-    seen = {
-        "snapshots": "bit_or(snapshots)",
-        "first_seen": "min(first_seen)",
-        "last_seen": "max(last_seen)",
-    }
-    variants = (
-        entry_abilities(entries, carry=["step"])
-        .where("id IS NOT NULL")
-        .selectExpr(
-            "*",
-            "step div 64 AS word",
-            "shiftleft(1L, step % 64) AS snapshots",
-            "extraction_date AS first_seen",
-            "extraction_date AS last_seen",
-        )
-        .groupBy("id", "kind", "entity_id", "name", "description", "word")
-        .agg(*named(seen))
-    )
-    facets = """stack(4,
-        'name', name, 'description', description, 'owner', string(entity_id), 'word', string(word)
-    ) AS (facet, value)"""
-    values = (
-        variants.selectExpr("*", facets)
-        .where("value IS NOT NULL")
-        .groupBy("id", "kind", "facet", "value")
-        .agg(*named(seen))
-    )
-    counts = {
-        "name_count": "count_if(facet = 'name')",
-        "description_count": "count_if(facet = 'description')",
-        "owner_count": "count_if(facet = 'owner')",
-        "snapshot_count": "sum(if(facet = 'word', bit_count(snapshots), 0))",
-    }
-    return (
-        values.groupBy("kind", "id")
-        .agg(*named(counts | seen))
-        .drop("snapshots")
-        .where("greatest(name_count, description_count, owner_count) > 1")
-    )
-
-
-def merge_sources(archive: DataFrame, ranking: Sequence[str] = SOURCE_RANKING) -> DataFrame:
-    """One entity list from every source's latest snapshot.
-
-    Each value comes from the best-ranked source that has one. Sources that are not in ``ranking``
-    follow those that are, in bytewise order.
-    """
-    key = ["source", *SNAPSHOT]
-    snapshots = archive.select(*key).distinct()
-    latest = materialize(last_per_key(snapshots, ["source"], SNAPSHOT), "latest")
-    # Unlike the join, this bound reaches the scan, which can then skip older payloads.
-    oldest_needed = latest.agg(F.min("extraction_date")).scalar()
-    recent = archive.where(F.col("extraction_date") >= oldest_needed)
-    pages = Lookup(latest, key).join(recent, "left_semi")
-
-    rank = F.nullifzero(F.array_position(F.lit(list(ranking)), F.col("source")))
-    ranked = sightings(pages).withColumn("rank", F.coalesce(rank, F.lit(len(ranking) + 1)))
-    best = ranked.groupBy("id").agg(
-        *(
-            F.expr(f"min(struct(rank, source, {name})) FILTER (WHERE {name} IS NOT NULL) AS {name}")
-            for name in ENTITY_VALUES
-        ),
-        F.count("*").alias("source_count"),
-    )
-    return best.selectExpr(
-        "id",
-        *(f"{name}.{name}" for name in ENTITY_VALUES),
-        *(f"{name}.source AS {name}_source" for name in ENTITY_VALUES),
-        "source_count",
-    )

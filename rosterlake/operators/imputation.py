@@ -7,14 +7,14 @@ predicting is summing, so no step gathers an entity's texts or the vocabulary in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.collation import folded
 from rosterlake.model import UNKNOWN, Catalogue
 from rosterlake.operators.joins import Lookup
 from rosterlake.operators.labels import with_shown_spellings
-from rosterlake.operators.words import WEIGHT_SCALE, best_class, description_words
+from rosterlake.operators.words import WEIGHT_SCALE, best_class, with_words
 from rosterlake.sources.scratch import materialize
 
 # Labelled entities whose id is a multiple of this are held out from training.
@@ -24,47 +24,64 @@ HOLDOUT_EVERY = 5
 _PRIOR_WORD = ""
 
 
+def _is_held_out() -> Column:
+    return F.col("id") % HOLDOUT_EVERY == 0
+
+
 def _spellings(entities: DataFrame) -> DataFrame:
     """Each spelling of a real category with its ``known_category`` and ``train_count``.
 
     ``class_no`` numbers the categories that have training entities; it is null for the others.
     """
-    labelled = entities.groupBy("category").agg(F.count_if(~F.col("held_out")).alias("train_count"))
-    shown = with_shown_spellings(
-        labelled.where(~folded("category").isin("", UNKNOWN)).withColumn(
-            "known_category", F.col("category")
-        ),
-        "known_category",
+    real = (
+        entities.groupBy("category")
+        .agg(F.count_if(~_is_held_out()).alias("train_count"))
+        .where(~folded("category").isin("", UNKNOWN))
+        .withColumn("known_category", F.col("category"))
     )
     trained = F.sum("train_count").over(Window.partitionBy(folded("category"))) > 0
     in_order = Window.partitionBy("trained").orderBy(folded("category"))
     return (
-        shown.withColumn("trained", trained)
+        with_shown_spellings(real, "known_category")
+        .withColumn("trained", trained)
         .withColumn("class_no", F.when(F.col("trained"), F.dense_rank().over(in_order)))
         .drop("trained")
     )
 
 
-def _per_class(counts: DataFrame, keys: list[str], classes: int) -> DataFrame:
-    """``count`` summed per key into an array ``counts`` with one element per class."""
-    sums = ", ".join(f"sum(if(class_no = {no}, count, 0))" for no in range(1, classes + 1))
-    return counts.groupBy(*keys).agg(F.expr(f"CAST(array({sums}) AS array<bigint>) AS counts"))
+def _split(entities: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Each ``entity_id`` with its ``split``, ``known_category`` and ``class_no``."""
+    split = (
+        F.when(F.isnull("known_category"), "unlabelled")
+        .when(_is_held_out(), "test")
+        .otherwise("train")
+    )
+    return (
+        Lookup(spellings, ["category"])
+        .join(entities, "left")
+        .select(F.col("id").alias("entity_id"), split.alias("split"), "known_category", "class_no")
+    )
+
+
+def _sum_per_class(amount: str, classes: int) -> Column:
+    """The aggregate ``counts``: the sum of the SQL ``amount`` for each class, as an array."""
+    totals = (F.expr(f"sum(if(class_no = {no}, {amount}, 0))") for no in range(1, classes + 1))
+    return F.array(*totals).cast("array<bigint>").alias("counts")
 
 
 def _train(texts: DataFrame, spellings: DataFrame, classes: int) -> DataFrame:
-    """Each word's log-probability in every class, from descriptions that carry a ``class_no``."""
-    occurrences = texts.select("class_no", F.explode(description_words()).alias("word"))
-    counts = materialize(
-        _per_class(occurrences.withColumn("count", F.lit(1)), ["word"], classes), "word-counts"
-    )
-    smoothed = counts.selectExpr("posexplode(counts) AS (index, seen)").selectExpr(
-        "index + 1 AS class_no", "seen + 1 AS count"
+    """Each word's log-probability in every class, from texts that carry a ``class_no``."""
+    occurrences = texts.select("class_no", F.explode("words").alias("word"))
+    counts = materialize(occurrences.groupBy("word").agg(_sum_per_class("1", classes)), "words")
+    class_totals = (
+        counts.selectExpr("posexplode(counts) AS (index, seen)")
+        .withColumn("class_no", F.col("index") + 1)
+        .agg(_sum_per_class("seen + 1", classes))
     )
-    totals = _per_class(smoothed, [], classes).scalar()
-    likelihoods = counts.withColumn("totals", totals).selectExpr(
-        "word", "zip_with(counts, totals, (count, total) -> (count + 1) / total) AS odds"
+    likelihoods = counts.withColumn("totals", class_totals.scalar()).selectExpr(
+        "word", "zip_with(counts, totals, (seen, total) -> (seen + 1) / total) AS odds"
     )
-    priors = _per_class(spellings.withColumnRenamed("train_count", "count"), [], classes).select(
+    priors = spellings.agg(_sum_per_class("train_count", classes)).select(
         F.lit(_PRIOR_WORD).alias("word"), F.col("counts").cast("array<double>").alias("odds")
     )
     return likelihoods.unionByName(priors).selectExpr(
@@ -78,41 +95,28 @@ def impute_categories(catalogue: Catalogue) -> DataFrame:
     An entity is ``unlabelled`` if its category is null, empty or Unknown. The others are ``train``
     or ``test``; only the former are learned from. An entity without text gets the commonest class.
     """
-    entities = catalogue.entity.withColumn("held_out", F.col("id") % HOLDOUT_EVERY == 0)
-    spellings = materialize(_spellings(entities), "spellings")
+    spellings = materialize(_spellings(catalogue.entity), "spellings")
     classes = spellings.agg(F.max("class_no")).first()[0] or 0
-    split = (
-        Lookup(spellings, ["category"])
-        .join(entities, "left")
-        .selectExpr(
-            "id AS entity_id",
-            "CASE WHEN known_category IS NULL THEN 'unlabelled' WHEN held_out THEN 'test'"
-            " ELSE 'train' END AS split",
-            "known_category",
-            "class_no",
-        )
-    )
+    entities = _split(catalogue.entity, spellings)
+    texts = with_words(catalogue.abilities()).select("entity_id", "words")
 
-    abilities = catalogue.abilities().where("description IS NOT NULL")
-    teachers = Lookup(split.where("split = 'train'").select("entity_id", "class_no"), ["entity_id"])
-    texts = teachers.join(abilities)
-    weights = materialize(_train(texts, spellings, classes), "weights")
+    training = entities.where("split = 'train'").select("entity_id", "class_no")
+    labelled_texts = Lookup(training, ["entity_id"]).join(texts)
+    weights = materialize(_train(labelled_texts, spellings, classes), "weights")
 
-    words = abilities.select("entity_id", "id", F.explode(description_words()).alias("word")).union(
-        entities.select("id", "id", F.lit(_PRIOR_WORD))
-    )
-    predicted = best_class(words, weights, classes, keys=["entity_id"])
-    names = spellings.where("class_no IS NOT NULL").selectExpr(
+    prior_texts = catalogue.entity.select("id", F.array(F.lit(_PRIOR_WORD)))
+    predicted = best_class(texts.union(prior_texts), weights, classes, keys=["entity_id"])
+    class_names = spellings.where("class_no IS NOT NULL").selectExpr(
         "sort_array(collect_set(struct(class_no, known_category))).known_category"
     )
     return (
-        split.drop("class_no")
+        entities.drop("class_no")
         .join(predicted, "entity_id")
         .select(
             F.col("entity_id").alias("id"),
             "split",
             "known_category",
-            F.get(names.scalar(), F.expr("int(class_no) - 1")).alias("predicted_category"),
+            F.get(class_names.scalar(), F.expr("int(class_no) - 1")).alias("predicted_category"),
         )
     )
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.aggregates import named
+from rosterlake.functions.aggregates import sums
 from rosterlake.functions.collation import folded, ladder_rank
 from rosterlake.model import DIMENSIONS, UNKNOWN
 
@@ -28,7 +28,7 @@ def with_shown_spellings(aggregated: DataFrame, *labels: str) -> DataFrame:
 
 def merge_spellings(counts: DataFrame, label: str, within: Sequence[str] = ()) -> DataFrame:
     """Add up ``entity_count`` over each label group, shown as its smallest spelling."""
-    merged = named({label: f"min({label})", "entity_count": "sum(entity_count)"})
+    merged = F.min(label).alias(label), *sums(["entity_count"])
     return counts.groupBy(*within, folded(label)).agg(*merged).select(*counts.columns)
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.aggregates import named
 from rosterlake.operators.components import TASK_EDGE_LIMIT, connected_components
-from rosterlake.operators.documents import entry_records, page_entries, valid_entries
+from rosterlake.operators.documents import page_entries, sound_records
 from rosterlake.operators.joins import Lookup
 from rosterlake.sources.scratch import materialize
 
@@ -29,11 +28,13 @@ def lineage_groups(archive: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -
 
     Two entities are linked if both ever listed the same ability; chains of links form a group.
     """
-    records = entry_records(valid_entries(page_entries(archive, ability_fields=["id"])))
+    records = sound_records(page_entries(archive, ability_fields=["id"]))
     listings = materialize(records.select("kind", "id", "entity_id").distinct(), "listings")
     components = connected_components(_links(listings.where("kind != 'entity'")), task_edge_limit)
 
-    groups = components.groupBy("target").agg(*named({"least": "min(node)", "size": "count(*)"}))
+    groups = components.groupBy("target").agg(
+        F.min("node").alias("least"), F.count("*").alias("size")
+    )
     linked = Lookup(groups, ["target"]).join(components)
     return (
         listings.where("kind = 'entity'")

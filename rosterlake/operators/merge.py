@@ -1,6 +1,7 @@
 """Keyed writes: upsert, insert-if-absent, mirror and cascading delete.
 
-Values are compared bytewise, with null as a value like any other.
+Values are compared bytewise, with null as a value like any other. The offered rows are always
+reduced to one per id before they meet the stored table, so no join here is skewed.
 """
 
 from __future__ import annotations
@@ -11,65 +12,87 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.rules import storable_name
-from rosterlake.model import ABILITY_VALUES, ENTITY, ENTITY_VALUES, NAME_LIMIT, Catalogue, union_all
+from rosterlake.model import ABILITY_VALUES, ENTITY_VALUES, NAME_LIMIT, Catalogue
 from rosterlake.operators.joins import Lookup
 from rosterlake.operators.ordering import first_per_key, last_per_key
 
 
-def upsert_entities(
-    stored: DataFrame,
-    offered: DataFrame,
-    *,
-    loads: Sequence[str],
-    order: Sequence[str],
-    load_time: Column,
-) -> DataFrame:
-    """Apply any number of loads of valid entity rows in one pass; the last write wins.
-
-    The ``loads`` columns identify and order the loads (none for a single load), and ``order``
-    decides which of an id's rows counts within one. It overwrites name, tier and category, even
-    with null. ``created_at`` is set on insert and ``updated_at`` moves only on a real change.
+def _merge_offers(stored: DataFrame, offers: DataFrame) -> DataFrame:
+    """The entity table after one or more loads, which ``offers`` sums up in a row per id.
 
-    Returns the merged table with ``action`` (``inserted``, ``updated`` or ``unchanged``) and
-    ``change_count``, the number of loads that changed the row. An id's timeline has at most one row
-    per load, however often the id was offered.
+    That row has the values that were offered ``first`` and ``last``, the time ``first_at`` of the
+    former, the number of ``later_changes`` and the time ``changed_at`` of the last of those.
     """
-    content = ["id", *ENTITY_VALUES]
-    winners = last_per_key(offered.select(*loads, *order, *content), ["id", *loads], order)
-    timeline = union_all(
-        [
-            stored.select(*ENTITY.names, F.lit(False).alias("offered")),
-            winners.select(*loads, *content, F.lit(True).alias("offered")).withColumns(
-                {"created_at": load_time, "updated_at": load_time}
-            ),
-        ]
+    before = stored.select("id", F.struct(*ENTITY_VALUES).alias("kept"), "created_at", "updated_at")
+    compared = before.join(offers, "id", "full").selectExpr(
+        "*",
+        "coalesce(last, kept) AS merged",
+        "if(first != kept, 1, 0) + coalesce(later_changes, 0L) AS change_count",
     )
-
-    in_order = Window.partitionBy("id").orderBy("offered", *loads)
-    values = F.struct(*ENTITY_VALUES)
-    steps = timeline.withColumns(
-        {
-            "changed": F.coalesce(values != F.lag(values).over(in_order), F.lit(False)),
-            "is_last": F.lead("id").over(in_order).isNull(),
-        }
+    return compared.selectExpr(
+        "id",
+        "merged.*",
+        "if(kept IS NULL, first_at, created_at) AS created_at",
+        """CASE
+            WHEN later_changes > 0 THEN changed_at
+            WHEN kept IS NULL OR change_count > 0 THEN first_at
+            ELSE updated_at
+        END AS updated_at""",
+        """CASE
+            WHEN kept IS NULL THEN 'inserted'
+            WHEN change_count > 0 THEN 'updated'
+            ELSE 'unchanged'
+        END AS action""",
+        "change_count",
     )
 
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_change = F.max(F.expr("if(changed, updated_at, NULL)")).over(so_far)
-    states = steps.withColumns(
+
+def upsert_entities(
+    stored: DataFrame, offered: DataFrame, *, order: Sequence[str], load_time: Column
+) -> DataFrame:
+    """Apply one load of valid entity rows; an id's last row by ``order`` wins.
+
+    It overwrites name, tier and category, even with null. ``created_at`` is set on insert and
+    ``updated_at`` moves only on a real change. Returns the merged table with each row's ``action``
+    (``inserted``, ``updated`` or ``unchanged``) and its ``change_count``, here 0 or 1.
+    """
+    rows = offered.select("id", *order, F.struct(*ENTITY_VALUES).alias("last"))
+    offers = last_per_key(rows, ["id"], order).withColumns(
         {
-            "created_at": F.first("created_at").over(so_far),
-            "updated_at": F.coalesce(last_change, F.first("updated_at").over(so_far)),
-            "is_new": F.first("offered").over(so_far),
-            "change_count": F.count_if("changed").over(so_far),
+            "first": F.col("last"),
+            "first_at": load_time,
+            "later_changes": F.lit(0),
+            "changed_at": F.lit(None),
         }
     )
-    return states.where("is_last").selectExpr(
-        *ENTITY.names,
-        "CASE WHEN is_new THEN 'inserted' WHEN change_count > 0 THEN 'updated'"
-        " ELSE 'unchanged' END AS action",
-        "change_count",
+    return _merge_offers(stored, offers)
+
+
+def upsert_entity_backlog(
+    stored: DataFrame, offered: DataFrame, *, loads: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Apply any number of loads in one pass, as if ``upsert_entities`` had run for each in turn.
+
+    The ``loads`` columns identify and order the loads. The first of them, ``extraction_date``, is
+    the load time. ``change_count`` is the number of loads that changed a row, its insert aside.
+    The window holds at most one row per load, however often an id was offered.
+    """
+    rows = offered.select("id", *loads, *order, F.struct(*ENTITY_VALUES).alias("offer"))
+    previous = F.lag("offer").over(Window.partitionBy("id").orderBy(*loads))
+    load = F.struct(*loads)
+    offers = (
+        last_per_key(rows, ["id", *loads], order)
+        .withColumn("changed_at", F.when(F.col("offer") != previous, F.col("extraction_date")))
+        .groupBy("id")
+        .agg(
+            F.min_by("offer", load).alias("first"),
+            F.max_by("offer", load).alias("last"),
+            F.min("extraction_date").alias("first_at"),
+            F.count("changed_at").alias("later_changes"),
+            F.max("changed_at").alias("changed_at"),
+        )
     )
+    return _merge_offers(stored, offers)
 
 
 def first_abilities(offered: DataFrame, order: Sequence[str]) -> DataFrame:

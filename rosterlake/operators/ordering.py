@@ -1,8 +1,8 @@
 """Order-dependent results computed without bringing a whole group into one task.
 
-Where a window or a list would put a group in one place, the rows are instead range-partitioned into
-*slices*. Slices are of about equal size however the groups are skewed, and they follow each other
-in sort order, so each can be worked on alone and the outcomes put together afterwards.
+Where a window or a list would put a group in one place, the rows are instead cut into *slices* that
+follow each other in sort order. Each slice can be worked on alone, and the outcomes are put
+together afterwards. Range partitions make slices of about equal size however the groups are skewed.
 """
 
 from __future__ import annotations
@@ -12,12 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rosterlake.functions.aggregates import comma_list, named
+from rosterlake.functions.aggregates import comma_list
 from rosterlake.model import union_all
 from rosterlake.sources.scratch import materialize
 
-_SLICE = "spark_partition_id() AS _slice"
-
 
 def _extreme_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str
@@ -46,22 +44,20 @@ def sum_before(count: str, window: WindowSpec) -> Column:
     return F.zeroifnull(F.sum(count).over(earlier))
 
 
-def name_lists(rows: DataFrame, key: str, group: Column, order: Sequence[str]) -> DataFrame:
-    """Per ``group`` of ``key`` values: the least ``key``, a ``name_count`` and all ``names``.
+def name_lists(rows: DataFrame, key: str, order: Sequence[str], slice_no: Column) -> DataFrame:
+    """Per ``key``: a ``name_count``, and all ``names`` joined by commas.
 
-    The names are joined by commas in ``order``, SQL terms that leave no ties. They are sorted and
-    joined slice by slice, and only a group's finished pieces meet in one task.
+    ``order`` are SQL terms that leave no ties, and ``slice_no`` must never fall along that order.
+    The names are sorted and joined slice by slice; only a key's finished pieces meet in one task.
     """
-    sliced = rows.repartitionByRange(group, *map(F.expr, order)).selectExpr("*", _SLICE)
-    pieces = sliced.groupBy(group.alias("_group"), "_slice").agg(
-        F.min(key).alias(key),
-        *named({"name_count": "count(*)", "names": comma_list("name", ", ".join(order))}),
+    pieces = (
+        rows.withColumn("slice_no", slice_no)
+        .groupBy(key, "slice_no")
+        .agg(F.count("*").alias("size"), comma_list("name", *order).alias("piece"))
     )
-    lists = pieces.groupBy("_group").agg(
-        F.min(key).alias(key),
-        *named({"name_count": "sum(name_count)", "names": comma_list("names", "_slice")}),
+    return pieces.groupBy(key).agg(
+        F.sum("size").alias("name_count"), comma_list("piece", "slice_no").alias("names")
     )
-    return lists.drop("_group")
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -69,23 +65,45 @@ def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     They are materialized, because a second evaluation could cut the slices elsewhere.
     """
-    sliced = rows.orderBy(*order).selectExpr("*", _SLICE, "monotonically_increasing_id() AS _row")
+    sliced = rows.orderBy(*order).selectExpr(
+        "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"
+    )
     return materialize(sliced, "slices")
 
 
 def with_group_places(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``place``, which numbers the rows of each group of ``keys`` from 0 in ``order``."""
+    """Add ``place``, which numbers the rows of each group of ``keys`` from 0 in ``order``.
+
+    A row's place is its distance from its group's first row in the slice, plus the group's rows in
+    earlier slices. A key of the join has at most one slice of rows, so the join is not skewed.
+    """
     sliced = _sorted_slices(rows, [*keys, *order])
     earlier = sum_before("size", Window.partitionBy(*keys).orderBy("_slice"))
     shifts = (
         sliced.groupBy(*keys, "_slice")
-        .agg(*named({"size": "count(*)", "first_row": "min(_row)"}))
+        .agg(F.count("*").alias("size"), F.min("_row").alias("first_row"))
         .select(*keys, "_slice", (earlier - F.col("first_row")).alias("_shift"))
     )
     shifted = sliced.join(shifts, [*keys, "_slice"])
     return shifted.selectExpr(*rows.columns, "_row + _shift AS place")
 
 
+def _markers(sliced: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """A row per measure, value and slice, with the number of rows that sort ``_before`` those.
+
+    The value stands in its measure's column; the other measures are null.
+    """
+    in_order = Window.partitionBy("measure").orderBy("value", "_slice")
+    own_values = (f"if(measure = '{name}', value, NULL) AS {name}" for name in measures)
+    return (
+        sliced.unpivot("_slice", list(measures), "measure", "value")
+        .groupBy("measure", "value", "_slice")
+        .count()
+        .withColumn("_before", sum_before("count", in_order))
+        .selectExpr("_slice", "_before", *own_values)
+    )
+
+
 def with_positions(
     rows: DataFrame, measures: Mapping[str, str], ties: Sequence[Column | str]
 ) -> DataFrame:
@@ -100,26 +118,13 @@ def with_positions(
     measured = (f"bigint({measure}) AS {values[name]}" for name, measure in measures.items())
     sliced = _sorted_slices(rows, ties).selectExpr("*", *measured)
 
-    in_order = Window.partitionBy("measure").orderBy("value", "_slice")
-    markers = (
-        sliced.unpivot("_slice", list(values.values()), "measure", "value")
-        .groupBy("measure", "value", "_slice")
-        .count()
-        .withColumn("_before", sum_before("count", in_order))
-        .selectExpr(
-            "_slice",
-            "_before",
-            *(f"if(measure = '{value}', value, NULL) AS {value}" for value in values.values()),
-        )
-    )
-
     def position(value: str) -> Column:
         marker_first = Window.partitionBy(value, "_slice").orderBy(F.asc_nulls_first("_row"))
         return F.sum(F.expr("coalesce(_before, 1)")).over(marker_first)
 
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        union_all([sliced, markers])
+        union_all([sliced, _markers(sliced, list(values.values()))])
         .repartitionById(slices, "_slice")
         .withColumns({name: position(value) for name, value in values.items()})
         .where("_row IS NOT NULL")

@@ -1,80 +1,11 @@
-"""Watching the inputs: format drift, freshness, repetition, sizes and flooding owners."""
+"""Watching the archive without parsing it: how fresh the sources are, and how much they repeat."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.aggregates import named
-from rosterlake.functions.json_text import ANY_OBJECT, integer_id, last_members
-from rosterlake.model import KINDS, SNAPSHOT, union_tagged
-from rosterlake.operators.documents import (
-    ABILITY_FIELDS,
-    ABILITY_KEYS,
-    LABEL_KEYS,
-    LIST_KEY,
-    document_layout,
-    page_entries,
-    read_document,
-    spread_pages,
-)
-
-# The keys that a load reads, per level of the document.
-KNOWN_KEYS = {
-    "document": [LIST_KEY],
-    "entry": ["id", "name", *LABEL_KEYS.values(), *ABILITY_KEYS.values()],
-    **{key: ["name"] for key in LABEL_KEYS.values()},
-    **{kind: list(ABILITY_FIELDS) for kind in ABILITY_KEYS},
-}
-
-# 2^15 registers give a distinct count a standard error of about 0.6%.
-_SKETCH_BITS = 15
-
-# Every task fills a sketch and one task merges them, so their number must not grow with the input.
-_MAX_SKETCHES = 10_000
-
-
-def key_usage(archive: DataFrame) -> DataFrame:
-    """Which JSON keys each source fills on each level, since when, and whether they are read."""
-    pages = (
-        spread_pages(archive)
-        .selectExpr("*", read_document(document_layout(ANY_OBJECT, ANY_OBJECT)))
-        .where("document IS NOT NULL")
-        .selectExpr("*", f"explode(array(from_json(payload, '{ANY_OBJECT}'))) AS root")
-    )
-    list_text = f"try_element_at(filter(map_entries(root), m -> m.key = '{LIST_KEY}'), -1).value"
-    levels = {
-        "document": "array(root)",
-        "entry": f"from_json({list_text}, 'array<{ANY_OBJECT}>')",
-        **{key: f"document.{LIST_KEY}.{key}" for key in LABEL_KEYS.values()},
-        **{
-            kind: f"flatten(array_compact(document.{LIST_KEY}.{key}))"
-            for kind, key in ABILITY_KEYS.items()
-        },
-    }
-    stacked = ", ".join(f"'{level}', {objects}" for level, objects in levels.items())
-    # Objects share a handful of shapes, so they are counted by shape before keys are looked at.
-    shape = "transform(map_entries(object), m -> struct(m.key, m.value IS NOT NULL AS filled))"
-    shapes = (
-        pages.selectExpr("*", f"stack({len(levels)}, {stacked}) AS (level, objects)")
-        .selectExpr("source", "extraction_date", "level", "explode(objects) AS object")
-        .groupBy("source", "extraction_date", "level", F.expr(shape).alias("shape"))
-        .count()
-    )
-    known = [f"{level}.{key}" for level, keys in KNOWN_KEYS.items() for key in keys]
-    return (
-        shapes.selectExpr("*", f"inline({last_members('shape')}) AS (json_key, filled)")
-        .where("filled")
-        .groupBy("source", "level", "json_key")
-        .agg(
-            F.sum("count").alias("object_count"),
-            F.min("extraction_date").alias("first_seen"),
-            F.max("extraction_date").alias("last_seen"),
-        )
-        .withColumn("known", F.concat_ws(".", "level", "json_key").isin(known))
-    )
+from rosterlake.model import SNAPSHOT
 
 
 def source_freshness(archive: DataFrame) -> DataFrame:
@@ -133,74 +64,3 @@ def repeated_payloads(archive: DataFrame) -> DataFrame:
             F.expr("sum(repeats * size) AS repeated_bytes"),
         )
     )
-
-
-def estimate_distinct_ids(archive: DataFrame) -> DataFrame:
-    """Entries, and estimated distinct entities, powers and gadgets, per source and overall.
-
-    Each source gets HyperLogLog sketches; the overall row is their union, not a second pass.
-    """
-    estimates = {"entity": "approx_entities", "power": "approx_powers", "gadget": "approx_gadgets"}
-    lists = ", ".join(["'entity', array(string(id))", *(f"'{kind}', {kind}.id" for kind in KINDS)])
-    ids = (
-        page_entries(archive, ability_fields=["id"])
-        .selectExpr("source", "pos", f"stack({len(estimates)}, {lists}) AS (kind, ids)")
-        .selectExpr("source", "pos", "kind", "explode(ids) AS id")
-        .withColumn("id", F.expr(integer_id("id")))
-        .coalesce(_MAX_SKETCHES)
-    )
-    sketches = ids.groupBy("source", "kind").agg(
-        F.count("pos").alias("rows"), F.hll_sketch_agg("id", _SKETCH_BITS).alias("sketch")
-    )
-    # The extra row keeps the overall line when the archive is empty.
-    overall = archive.sparkSession.sql("SELECT 'all' AS level")
-    levels = sketches.selectExpr(
-        "stack(2, 'source', source, 'all', NULL) AS (level, source)", "kind", "rows", "sketch"
-    ).unionByName(overall, allowMissingColumns=True)
-    figures = {"entry_count": "sum(if(kind = 'entity', rows, 0))"} | {
-        name: f"hll_sketch_estimate(hll_union_agg(if(kind = '{kind}', sketch, NULL)))"
-        for kind, name in estimates.items()
-    }
-    return levels.groupBy("level", "source").agg(*named(figures))
-
-
-def length_quantiles(
-    texts: Mapping[str, DataFrame], percents: Sequence[int] = (50, 90, 95, 99)
-) -> DataFrame:
-    """Count, greatest length and approximate length percentiles of named one-column frames."""
-    lengths = union_tagged(
-        "field",
-        {name: rows.select(F.length(rows[0]).alias("length")) for name, rows in texts.items()},
-    )
-    fractions = [percent / 100 for percent in percents]
-    profiles = (
-        lengths.where("length IS NOT NULL")
-        .coalesce(_MAX_SKETCHES)
-        .groupBy("field")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.max("length").cast("bigint").alias("max_length"),
-            F.percentile_approx("length", fractions, 2000).cast("array<bigint>").alias("lengths"),
-        )
-    )
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "lengths"))
-    return profiles.select("*", by_percent.alias("percent", "approx_length")).select(
-        "field", "percent", "value_count", "max_length", "approx_length"
-    )
-
-
-def heavy_owners(abilities: DataFrame, share: float = 0.01) -> DataFrame:
-    """Per kind, the owners of at least ``share`` of the rows, and none with under half of that.
-
-    One pass fills a frequent-items sketch of fixed size. It tracks enough owners to keep the error
-    of a count below a tenth of ``share``, so a cut at three quarters of it separates the two cases.
-    """
-    top = f"approx_top_k(entity_id, {int(2 / share)}, {int(40 / share)}) AS top"
-    sketched = (
-        abilities.where("entity_id IS NOT NULL")
-        .coalesce(_MAX_SKETCHES)
-        .groupBy("kind")
-        .agg(F.expr(top), F.count("*").alias("total_rows"))
-    )
-    owners = sketched.selectExpr("kind", "inline(top) AS (entity_id, approx_rows)", "total_rows")
-    return owners.where(F.col("approx_rows") >= F.col("total_rows") * (0.75 * share))

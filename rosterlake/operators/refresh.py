@@ -9,26 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.aggregates import sums
-from rosterlake.functions.collation import COLLATION, folded
+from rosterlake.functions.collation import folded
 from rosterlake.functions.rules import IS_VALID_ENTITY
-from rosterlake.model import STAGE_ORDER
+from rosterlake.model import STAGE_ORDER, union_all
 from rosterlake.operators import labels, views
 from rosterlake.operators.ordering import last_per_key
 
-_MOVEMENTS = ("inserted", "moved_in", "moved_out")
-COUNT_COLUMNS = ("count_before", *_MOVEMENTS, "count_after")
-
-
-def _unmoved(counts: DataFrame, count: str) -> DataFrame:
-    none = (f"0L AS {name}" for name in _MOVEMENTS)
-    return counts.selectExpr(
-        "category", f"{count} AS count_before", *none, f"{count} AS count_after"
-    )
+COUNT_COLUMNS = ("count_before", "inserted", "moved_in", "moved_out", "count_after")
 
 
 def initial_counts(entities: DataFrame) -> DataFrame:
     """The counts of a full recount, with no movements."""
-    return _unmoved(entities.groupBy("category").count(), "count")
+    return labels.spelling_counts(entities, "category").selectExpr(
+        "category",
+        "entity_count AS count_before",
+        "0L AS inserted",
+        "0L AS moved_in",
+        "0L AS moved_out",
+        "entity_count AS count_after",
+    )
 
 
 def category_updates(assignments: DataFrame, staged: DataFrame) -> DataFrame:
@@ -39,14 +38,15 @@ def category_updates(assignments: DataFrame, staged: DataFrame) -> DataFrame:
     same columns, plus ``is_new`` and the ``old_category`` that the row replaces.
     """
     columns = ["id", "category", *STAGE_ORDER]
-    order = f"struct({', '.join(STAGE_ORDER)})"
+    arrival = F.struct(*STAGE_ORDER)
     winners = last_per_key(staged.where(IS_VALID_ENTITY).select(columns), ["id"], STAGE_ORDER)
     known = last_per_key(assignments.join(winners, "id", "left_semi"), ["id"], STAGE_ORDER)
-    replaced = known.selectExpr("id", "category AS old_category", f"{order} AS since")
+    replaced = known.select("id", F.col("category").alias("old_category"), arrival.alias("since"))
     return (
         winners.join(replaced, "id", "left")
-        .where(f"since IS NULL OR {order} > since")
-        .selectExpr(*columns, "since IS NULL AS is_new", "old_category")
+        .withColumn("is_new", F.isnull("since"))
+        .where(F.col("is_new") | (arrival > F.col("since")))
+        .select(*columns, "is_new", "old_category")
     )
 
 
@@ -55,17 +55,23 @@ def updated_counts(counts: DataFrame, updates: DataFrame) -> DataFrame:
 
     A respelling shifts an entity between two spellings of one group, which is no move.
     """
-    same_group = f"category COLLATE {COLLATION} <=> old_category COLLATE {COLLATION}"
-    changes = updates.selectExpr(
-        "*", "bigint(is_new) AS added", f"bigint(NOT (is_new OR {same_group})) AS moved"
-    ).selectExpr(
-        f"""stack(2,
-            category, 0L, added, moved, 0L, 1L,
-            old_category, 0L, 0L, 0L, moved, added - 1
-        ) AS (category, {", ".join(COUNT_COLUMNS)})"""
+    stayed = F.col("is_new") | folded("category").eqNullSafe(folded("old_category"))
+    transitions = (
+        updates.groupBy("is_new", "old_category", "category")
+        .count()
+        .withColumn("moved", F.when(stayed, 0).otherwise(F.col("count")))
+    )
+    carried_over = counts.where("count_after > 0").selectExpr(
+        "category", "count_after AS count_before", "count_after"
+    )
+    arrivals = transitions.selectExpr(
+        "category", "if(is_new, count, 0) AS inserted", "moved AS moved_in", "count AS count_after"
+    )
+    departures = transitions.where("NOT is_new").selectExpr(
+        "old_category AS category", "moved AS moved_out", "-count AS count_after"
     )
-    entries = _unmoved(counts, "count_after").unionByName(changes).where("count_after != 0")
-    return entries.groupBy("category").agg(*sums(COUNT_COLUMNS))
+    ledger = union_all([carried_over, arrivals, departures]).fillna(0, COUNT_COLUMNS)
+    return ledger.groupBy("category").agg(*sums(COUNT_COLUMNS))
 
 
 def group_movements(counts: DataFrame) -> DataFrame:

@@ -15,12 +15,12 @@ from rosterlake.sources.scratch import materialize
 
 def reject_reason() -> Column:
     """``no_response``, ``http_error`` or ``invalid_json``, whichever applies first; else null."""
-    return F.expr(
-        f"""CASE
-            WHEN status IS NULL THEN 'no_response'
-            WHEN status BETWEEN 400 AND 599 THEN 'http_error'
-            WHEN NOT {is_json("body")} THEN 'invalid_json'
-        END AS reject_reason"""
+    status = F.col("status")
+    return (
+        F.when(status.isNull(), "no_response")
+        .when(status.between(400, 599), "http_error")
+        .when(~is_json(F.col("body")), "invalid_json")
+        .alias("reject_reason")
     )
 
 

@@ -9,25 +9,26 @@ from __future__ import annotations
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.aggregates import named, sums
-from rosterlake.functions.json_text import integer_id
+from rosterlake.functions.aggregates import counts_where, sums
 from rosterlake.functions.times import time_literal
-from rosterlake.model import KINDS, SNAPSHOT
-from rosterlake.operators.documents import page_entries, valid_entries
+from rosterlake.model import SNAPSHOT
+from rosterlake.operators.documents import entry_records, page_entries, valid_entries
 from rosterlake.operators.joins import Lookup
 
+# On the findings of a snapshot: whether a load accepts it.
 LOADABLE = "corrupt_pages = 0 AND invalid_entries = 0"
 
-_ABILITY_IDS = " || ".join(f"coalesce({kind}.id, array())" for kind in KINDS)
-_TALLIES = {
-    "corrupt_pages": "count_if(corrupt)",
-    "entry_count": "count(pos)",
-    "invalid_entries": "count(fault)",
-    "idless_abilities": f"sum(size(filter({_ABILITY_IDS}, text -> {integer_id('text')} IS NULL)))",
+# Each finding counts the records that meet a condition.
+_FINDINGS = {
+    "corrupt_pages": "kind = 'page' AND fault IS NOT NULL",
+    "entry_count": "kind = 'entity'",
+    "invalid_entries": "kind = 'entity' AND fault IS NOT NULL",
+    "idless_abilities": "ability_pos IS NOT NULL AND id IS NULL",
 }
+_OPENS_A_PAGE = "ability_pos IS NULL AND coalesce(pos, 0) = 0"
 
 
 class EmptyArchiveError(LookupError):
@@ -73,9 +74,20 @@ def latest_pages_if_any(archive: DataFrame) -> DataFrame:
         return archive
 
 
+def with_steps(snapshots: DataFrame) -> DataFrame:
+    """Add ``step`` to a frame with one row per snapshot: its place in snapshot order, from 1."""
+    return snapshots.withColumn("step", F.row_number().over(Window.orderBy(*SNAPSHOT)))
+
+
+def snapshot_verdicts(entries: DataFrame) -> DataFrame:
+    """Per snapshot of ``page_entries``: whether it is ``loadable``. No ability is looked at."""
+    loadable = F.expr("every(NOT corrupt AND fault IS NULL) AS loadable")
+    return entries.groupBy(*SNAPSHOT).agg(loadable)
+
+
 def snapshot_findings(entries: DataFrame) -> DataFrame:
     """Per snapshot of ``page_entries``: its entries and what in it a load cannot take."""
-    return entries.groupBy(*SNAPSHOT).agg(*named(_TALLIES))
+    return entry_records(entries).groupBy(*SNAPSHOT).agg(*counts_where(_FINDINGS))
 
 
 def entries_of(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -85,13 +97,16 @@ def entries_of(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def validate_snapshots(archive: DataFrame) -> DataFrame:
-    """A dry run of the load's checks: one row per snapshot with what is wrong with it."""
-    tallies = {"page_count": "count_if(coalesce(pos, 0) = 0)", **_TALLIES}
-    entries = page_entries(archive, ability_fields=["id"])
-    per_id = entries.groupBy(*SNAPSHOT, "id").agg(*named(tallies))
-    per_snapshot = per_id.groupBy(*SNAPSHOT).agg(
-        *sums(tallies),
-        F.expr("count_if(id IS NOT NULL AND entry_count > 1) AS repeated_ids"),
+    """A dry run of the load's checks: one row per snapshot with what is wrong with it.
+
+    The findings are first counted per entity id, which brings out the repeated ids in the same pass.
+    """
+    findings = {"page_count": _OPENS_A_PAGE, **_FINDINGS}
+    records = entry_records(page_entries(archive, ability_fields=["id"]))
+    per_entity = records.groupBy(*SNAPSHOT, "entity_id").agg(*counts_where(findings))
+    per_snapshot = per_entity.groupBy(*SNAPSHOT).agg(
+        *sums(findings),
+        F.expr("count_if(entity_id IS NOT NULL AND entry_count > 1) AS repeated_ids"),
     )
     return per_snapshot.selectExpr(
         "snapshot_id",

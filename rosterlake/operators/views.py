@@ -19,6 +19,9 @@ from rosterlake.operators.ordering import name_lists
 
 _NAME_ORDER = (f"name COLLATE {COLLATION}", "name", "id")
 
+# Ability ids are unique, so the abilities whose ids agree above this many bits are at most 4096.
+_SLICE_BITS = 12
+
 
 def largest_first(measure: str) -> list[Column]:
     """The order of the per-entity views: by ``measure`` descending, then by name, then by id."""
@@ -27,11 +30,12 @@ def largest_first(measure: str) -> list[Column]:
 
 def _rosters(entities: DataFrame, label: str, position: Column) -> DataFrame:
     """Each label group's size and sorted names. Groups are numbered apart from their long lists."""
-    members = entities.selectExpr(f"{label} AS spelling", "name", "id")
-    lists = name_lists(members, "spelling", folded("spelling"), _NAME_ORDER)
+    members = entities.select(folded(label).alias("group"), "name", "id")
+    sliced = members.repartitionByRange("group", *map(F.expr, _NAME_ORDER))
+    lists = name_lists(sliced, "group", _NAME_ORDER, slice_no=F.spark_partition_id())
     groups = labels.label_counts(entities, label).withColumn("position", position)
     return (
-        groups.join(lists, F.expr(f"{label} <=> spelling"))
+        groups.join(lists, folded(label).eqNullSafe(F.col("group")))
         .withColumn(label, labels.or_unknown(label))
         .selectExpr("position", label, "entity_count", "names AS entities")
         .orderBy("position")
@@ -50,8 +54,7 @@ def entities_by_tier(entities: DataFrame, ladder: Sequence[str] = TIER_LADDER) -
 
 def abilities_per_entity(entities: DataFrame, abilities: DataFrame, kind: str) -> DataFrame:
     """Every entity with the number of its abilities of one kind, and their names in id order."""
-    owned = abilities.select("entity_id", "id", "name")
-    kits = name_lists(owned, "entity_id", F.col("entity_id"), order=["id"])
+    kits = name_lists(abilities, "entity_id", ["id"], slice_no=F.shiftright("id", _SLICE_BITS))
     return (
         entities.join(kits, F.expr("id = entity_id"), "left")
         .selectExpr(

@@ -6,21 +6,23 @@ together with a line in ``load_log`` for every snapshot it looked at.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.times import time_literal
 from rosterlake.model import (
     ABILITY_ORDER,
     ABILITY_VALUES,
     ENTITY,
     ENTITY_VALUES,
-    ENTRY_ORDER,
+    PLACE_IN_SNAPSHOT,
     SNAPSHOT,
     Catalogue,
 )
-from rosterlake.operators import merge
+from rosterlake.operators import merge, snapshots
 from rosterlake.operators.documents import (
     entry_abilities,
     page_entries,
@@ -28,19 +30,13 @@ from rosterlake.operators.documents import (
     valid_entries,
 )
 from rosterlake.operators.ordering import last_per_key
-from rosterlake.operators.snapshots import (
-    LOADABLE,
-    entries_of,
-    latest_pages,
-    latest_snapshot,
-    of_source,
-    snapshot_findings,
-)
 from rosterlake.plans.notices import logger, warn_rows
 from rosterlake.sources.lakehouse import Lakehouse, catalogue_of
 from rosterlake.sources.scratch import cached
 from rosterlake.sources.store import Properties, Version
 
+_ABILITY_PLACE = (*PLACE_IN_SNAPSHOT, "ability_pos")
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -56,14 +52,14 @@ class LoadResult:
 
 def log_lines(entries: DataFrame, if_faulty: str = "refused") -> DataFrame:
     """The load log's line for each snapshot of ``page_entries``; a sound one is ``loaded``."""
-    outcome = f"if({LOADABLE}, 'loaded', '{if_faulty}') AS outcome"
-    return snapshot_findings(entries).selectExpr("*", outcome)
+    outcome = F.when(F.expr(snapshots.LOADABLE), "loaded").otherwise(if_faulty)
+    return snapshots.snapshot_findings(entries).withColumn("outcome", outcome)
 
 
 def accepted_entries(entries: DataFrame, log: DataFrame) -> DataFrame:
     """The entries of the snapshots that ``log`` marks as loaded; the others are reported."""
     warn_rows("Snapshot skipped", log.where("outcome != 'loaded'"))
-    return entries_of(entries, log.where("outcome = 'loaded'"))
+    return snapshots.entries_of(entries, log.where("outcome = 'loaded'"))
 
 
 def _is_accepted(log: DataFrame) -> bool:
@@ -83,27 +79,45 @@ def _is_accepted(log: DataFrame) -> bool:
     return line.outcome == "loaded"
 
 
-def _merged(stored: Catalogue, entries: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The entity table after the snapshots of the valid ``entries``, and the abilities they add."""
-    load_time = F.col("extraction_date")
-    entity = merge.upsert_entities(
-        stored.entity, entries, loads=SNAPSHOT, order=("page_no", "pos"), load_time=load_time
-    )
-    return entity.select(*ENTITY.names), {
+def _new_abilities(
+    stored: Catalogue, entries: DataFrame, order: Sequence[str], load_time: Column
+) -> dict[str, DataFrame]:
+    return {
         kind: merge.unseen_abilities(
-            table, entry_abilities(entries, [kind]), order=ABILITY_ORDER, load_time=load_time
+            table, entry_abilities(entries, [kind]), order=order, load_time=load_time
         )
         for kind, table in stored.ability_tables().items()
     }
 
 
+def merge_snapshot(stored: Catalogue, entries: DataFrame, load_time: Column) -> Catalogue:
+    """The entity table after one snapshot's valid ``entries``, and the abilities that they add."""
+    entity = merge.upsert_entities(
+        stored.entity, entries, order=PLACE_IN_SNAPSHOT, load_time=load_time
+    )
+    abilities = _new_abilities(stored, entries, _ABILITY_PLACE, load_time)
+    return Catalogue(entity.select(*ENTITY.names), **abilities)
+
+
+def merge_backlog(stored: Catalogue, entries: DataFrame) -> Catalogue:
+    """Like ``merge_snapshot`` for each of any number of snapshots in turn, but in one pass."""
+    entity = merge.upsert_entity_backlog(
+        stored.entity, entries, loads=SNAPSHOT, order=PLACE_IN_SNAPSHOT
+    )
+    abilities = _new_abilities(stored, entries, ABILITY_ORDER, F.col("extraction_date"))
+    return Catalogue(entity.select(*ENTITY.names), **abilities)
+
+
 def commit_merge(
-    base: Version, entries: DataFrame, log: DataFrame, properties: Properties
+    base: Version, merged: Catalogue, log: DataFrame, properties: Properties
 ) -> Version:
-    """Merge valid ``entries`` into silver. Abilities never change, so only new ones are written."""
-    entity, abilities = _merged(catalogue_of(base), entries)
-    added = {**abilities, "load_log": log}
-    return base.store.commit(base, replace={"entity": entity}, append=added, properties=properties)
+    """Store the outcome of a merge. Abilities never change, so only the new ones are written."""
+    return base.store.commit(
+        base,
+        replace={"entity": merged.entity},
+        append={**merged.ability_tables(), "load_log": log},
+        properties=properties,
+    )
 
 
 def load_latest(lake: Lakehouse, source: str | None = None) -> LoadResult:
@@ -114,47 +128,55 @@ def load_latest(lake: Lakehouse, source: str | None = None) -> LoadResult:
     ``EmptyArchiveError`` if there is no snapshot.
     """
     base = lake.silver.current()
-    archive = of_source(lake.bronze.read(), source)
-    snapshot = latest_snapshot(archive)
-    load = [snapshot.snapshot_id, snapshot.extraction_date.isoformat(), source]
-    if base.properties.get("last_load") == [base.number, *load]:
+    archive = snapshots.of_source(lake.bronze.read(), source)
+    snapshot = snapshots.latest_snapshot(archive)
+    load = {
+        "snapshot_id": snapshot.snapshot_id,
+        "extraction_date": snapshot.extraction_date.isoformat(),
+        "source": source,
+    }
+    if base.properties.get("last_load") == load | {"commit": base.number}:
         logger.info("Snapshot %d is loaded already", snapshot.snapshot_id)
         return LoadResult(base, base)
 
-    pages = snapshot.pages(archive)
+    pages, load_time = snapshot.pages(archive), time_literal(snapshot.extraction_date)
     with cached(page_entries(pages)) as entries, cached(log_lines(entries)) as log:
         if not _is_accepted(log):
-            return LoadResult(base, lake.silver.commit(base, append={"load_log": log}))
-        note = {"last_load": [base.number + 1, *load]}
-        return LoadResult(base, commit_merge(base, valid_entries(entries), log, note))
+            return _replace(base, {}, log)
+        merged = merge_snapshot(catalogue_of(base), valid_entries(entries), load_time)
+        note = {"last_load": load | {"commit": base.number + 1}}
+        return LoadResult(base, commit_merge(base, merged, log, note))
+
+
+def _replace(base: Version, tables: dict[str, DataFrame | None], log: DataFrame) -> LoadResult:
+    return LoadResult(base, base.store.commit(base, replace=tables, append={"load_log": log}))
 
 
-def _mirrored(stored: Catalogue, entries: DataFrame) -> dict[str, DataFrame]:
-    load_time = F.col("extraction_date")
-    listed = last_per_key(entries.select("id", *ENTRY_ORDER, *ENTITY_VALUES), ["id"], ENTRY_ORDER)
+def _mirrored(stored: Catalogue, entries: DataFrame, load_time: Column) -> dict[str, DataFrame]:
+    offered = entries.select("id", *PLACE_IN_SNAPSHOT, *ENTITY_VALUES)
+    listed = last_per_key(offered, ["id"], PLACE_IN_SNAPSHOT)
     tables = {"entity": merge.mirror_table(stored.entity, listed, ENTITY_VALUES, load_time)}
     for kind, table in stored.ability_tables().items():
-        listed = merge.first_abilities(entry_abilities(entries, [kind]), ABILITY_ORDER)
+        listed = merge.first_abilities(entry_abilities(entries, [kind]), _ABILITY_PLACE)
         tables[kind] = merge.mirror_table(table, listed, ABILITY_VALUES, load_time)
     return tables
 
 
-def _replace(base: Version, tables: dict[str, DataFrame | None], log: DataFrame) -> LoadResult:
-    return LoadResult(base, base.store.commit(base, replace=tables, append={"load_log": log}))
-
-
 def mirror_latest(lake: Lakehouse, source: str | None = None) -> LoadResult:
     """Make silver hold exactly the latest snapshot, by inserts, updates and deletes."""
     base = lake.silver.current()
-    pages = latest_pages(lake.bronze.read(), source)
+    archive = snapshots.of_source(lake.bronze.read(), source)
+    snapshot = snapshots.latest_snapshot(archive)
+
+    pages, load_time = snapshot.pages(archive), time_literal(snapshot.extraction_date)
     with cached(page_entries(pages)) as entries, cached(log_lines(entries)) as log:
-        tables = _mirrored(catalogue_of(base), valid_entries(entries)) if _is_accepted(log) else {}
-        return _replace(base, tables, log)
+        if not _is_accepted(log):
+            return _replace(base, {}, log)
+        return _replace(base, _mirrored(catalogue_of(base), valid_entries(entries), load_time), log)
 
 
 def _rebuilt(lake: Lakehouse, entries: DataFrame) -> dict[str, DataFrame]:
-    entity, abilities = _merged(catalogue_of(lake.silver.empty()), entries)
-    return {"entity": entity, **abilities}
+    return merge_backlog(catalogue_of(lake.silver.empty()), entries).tables()
 
 
 def replay(lake: Lakehouse) -> LoadResult:

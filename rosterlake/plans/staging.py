@@ -37,13 +37,15 @@ def upsert_staged_entities(
     invalid = staged.withColumn("fault", F.expr(ENTITY_FAULT)).where("fault IS NOT NULL")
     warn_rows("Staged entity rows set aside", invalid.groupBy("fault").count())
 
+    stored, valid = base.read("entity"), staged.where(IS_VALID_ENTITY)
     if load_time is None:
-        loads, order, time = ["extraction_date"], ["stage_id"], F.col("extraction_date")
+        merged = merge.upsert_entity_backlog(
+            stored, valid, loads=["extraction_date"], order=["stage_id"]
+        )
     else:
-        loads, order, time = [], STAGE_ORDER, time_literal(load_time)
-    merged = merge.upsert_entities(
-        base.read("entity"), staged.where(IS_VALID_ENTITY), loads=loads, order=order, load_time=time
-    )
+        merged = merge.upsert_entities(
+            stored, valid, order=STAGE_ORDER, load_time=time_literal(load_time)
+        )
     # The two outcome columns are stored with the rows; the table's own schema does not show them.
     after = lake.silver.commit(base, replace={"entity": merged})
     return UpsertResult(Table(merged.schema).scan(lake.spark, after.paths("entity")), invalid)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.model import ABILITY_VALUES, ENTITY_VALUES
-from rosterlake.operators import documents, profiling, snapshots
+from rosterlake.operators import documents, drift, profiling, snapshots
 from rosterlake.operators.responses import gate_responses
 from rosterlake.sources.landing import read_landing, write_landing
 from rosterlake.sources.scratch import scratch_folder
@@ -67,7 +67,7 @@ def archive_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON keys each source sends where, since when, and whether the load reads them."""
-    return profiling.key_usage(read_bronze(spark, data_dir))
+    return drift.key_usage(read_bronze(spark, data_dir))
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

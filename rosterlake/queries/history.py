@@ -6,8 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.operators import history
-from rosterlake.operators.documents import page_entries, valid_entries
+from rosterlake.operators import enrichment, history, past_states, revisions
+from rosterlake.operators.documents import page_entries
 from rosterlake.operators.lineage import lineage_groups
 from rosterlake.operators.snapshots import latest_pages_if_any
 from rosterlake.sources.tables import read_bronze
@@ -18,15 +18,15 @@ DEFAULT_MOMENT = datetime(2024, 4, 15)
 def latest_snapshot_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-entity statistics straight from the latest raw snapshot, with no stored silver."""
     pages = latest_pages_if_any(read_bronze(spark, data_dir))
-    entries = valid_entries(page_entries(pages, ability_fields=["id"]))
-    return history.kit_sizes_of_entries(entries).drop("last_seen")
+    entries = page_entries(pages, ability_fields=["id"])
+    return past_states.kit_sizes_of_entries(entries).drop("last_seen")
 
 
 def catalogue_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT
 ) -> DataFrame:
     """Time travel: the per-entity statistics that replaying the archive up to ``moment`` gives."""
-    return history.catalogue_as_of(read_bronze(spark, data_dir), moment)
+    return past_states.catalogue_as_of(read_bronze(spark, data_dir), moment)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def entity_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's totals as they would have stood after each archived snapshot."""
-    return history.dashboard_history(read_bronze(spark, data_dir))
+    return past_states.dashboard_history(read_bronze(spark, data_dir))
 
 
 def tier_mix_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +56,12 @@ def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ability_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The abilities that were renamed, rewritten or moved, which insert-only silver never shows."""
-    return history.ability_revisions(read_bronze(spark, data_dir))
+    return revisions.ability_revisions(read_bronze(spark, data_dir))
 
 
 def source_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """One entity list from every source's latest snapshot, each filling the others' gaps."""
-    return history.merge_sources(read_bronze(spark, data_dir))
+    return enrichment.merge_sources(read_bronze(spark, data_dir))
 
 
 def entity_lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.operators import balance, reports, views
+from rosterlake.operators import balance, effects, reports, views
 from rosterlake.queries.workspace import RUN_TIME
 from rosterlake.sources.tables import read_bronze, read_entities, read_silver
 
@@ -103,4 +103,4 @@ def kit_balance_outliers(spark: SparkSession, data_dir: str, min_deviation: floa
 
 def kit_size_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each heatmap cell's mean kit size against the size expected from its two labels."""
-    return balance.kit_size_model(_kits(spark, data_dir))
+    return effects.kit_size_model(_kits(spark, data_dir))

@@ -29,12 +29,12 @@ def write_landing(responses: DataFrame, folder: str) -> int:
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(uri)
-        draft = f"{base}/_draft-{uuid.uuid4().hex}"
+        draft_name = f"_draft-{uuid.uuid4().hex}"
         for batch in batches:
             for run_id in batch["run_id"].unique():
                 file_system.create_dir(f"{base}/{run_id}")
             for run_id, response_id, body in zip(*batch.columns, strict=True):
-                path = f"{base}/{run_id}/{response_id}.json"
+                draft, path = f"{base}/{run_id}/{draft_name}", f"{base}/{run_id}/{response_id}.json"
                 if not file_system.get_file_info(path).is_file:
                     with file_system.open_output_stream(draft) as file:
                         file.write(body.as_buffer())

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.operators.documents import page_entries
-from rosterlake.plans.loading import accepted_entries, commit_merge, log_lines
-from rosterlake.sources.lakehouse import Lakehouse
+from rosterlake.plans.loading import accepted_entries, commit_merge, log_lines, merge_backlog
+from rosterlake.sources.lakehouse import Lakehouse, catalogue_of
 from rosterlake.sources.scratch import cached
 from rosterlake.sources.store import Properties, Version
 from rosterlake.streaming.incremental import RunningJob, start_job
@@ -26,7 +26,8 @@ def _load_arrivals(base: Version, pages: DataFrame, progress: Properties) -> Non
         cached(page_entries(pages)) as entries,
         cached(_mark_late(log_lines(entries), base.read("load_log"))) as log,
     ):
-        commit_merge(base, accepted_entries(entries, log), log, progress)
+        merged = merge_backlog(catalogue_of(base), accepted_entries(entries, log))
+        commit_merge(base, merged, log, progress)
 
 
 def follow_archive(lake: Lakehouse, every: str | None = None) -> RunningJob:

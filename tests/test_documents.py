@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from rosterlake.functions.json_text import is_json
 from rosterlake.model import PAGE, STRING, schema
 from rosterlake.operators.documents import entry_abilities, page_contents, page_entries
-from rosterlake.operators.profiling import key_usage
+from rosterlake.operators.drift import key_usage
 from tests import row_model
 from tests.support import bag, day, frame, snapshot
 
@@ -103,7 +103,7 @@ def test_generated_pages(spark, payloads):
 def test_json_check_agrees_with_python(spark, damaged):
     texts = [None, *TRICKY_TEXTS, *damaged]
     rows = frame(spark, schema(text=STRING), [(text,) for text in texts])
-    verdicts = dict(rows.selectExpr("text", is_json("text")).collect())
+    verdicts = dict(rows.select("text", is_json(rows.text)).collect())
     assert verdicts == {text: row_model.is_json(text) for text in texts}
 
 

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from rosterlake.model import KINDS
-from rosterlake.operators.profiling import heavy_owners
+from rosterlake.operators.sketches import heavy_owners
 from rosterlake.queries import insights
 from tests import row_model
 from tests.support import table_rows

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlake.model import BIGINT, STRING, schema
-from rosterlake.operators.balance import kit_size_model
+from rosterlake.operators.effects import kit_size_model
 from rosterlake.operators.imputation import impute_categories
 from rosterlake.operators.themes import assign_themes, kit_themes
 from rosterlake.queries import insights, reports
