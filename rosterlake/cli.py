@@ -7,22 +7,30 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from typing import get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.model import RESPONSE
+from rosterlake.model import REMOVAL, RESPONSE
 from rosterlake.operators.snapshots import EmptyArchiveError
-from rosterlake.plans import loading
-from rosterlake.plans.exporting import export_catalogue, export_reports
+from rosterlake.plans import exporting, loading
 from rosterlake.plans.extraction import extract
 from rosterlake.plans.medallion import run_all
 from rosterlake.plans.notices import logger
-from rosterlake.plans.publishing import GoldViews
+from rosterlake.plans.publishing import publish_gold
 from rosterlake.plans.setup import set_up_layers
+from rosterlake.plans.staging import (
+    delete_entities,
+    insert_staged_abilities,
+    upsert_staged_entities,
+)
 from rosterlake.queries import archive, gold, history, insights, jobs, reports, staging, streams
+from rosterlake.queries.workspace import adopt_tables
 from rosterlake.session import build_session
 from rosterlake.sources.lakehouse import Lakehouse
 from rosterlake.sources.landing import landed_responses
+from rosterlake.sources.tables import read_staged
 from rosterlake.streaming.silver import follow_archive
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -34,6 +42,17 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# Mistakes in the input or the order of commands, which get a message instead of a traceback.
+_USER_ERRORS = (AnalysisException, EmptyArchiveError, FileExistsError, FileNotFoundError)
+
+# How an option is declared for each type of query parameter; any other type is taken as text.
+_PARAMETER_OPTIONS = {
+    int: {"type": int},
+    float: {"type": float},
+    bool: {"action": "store_true"},
+    datetime: {"type": datetime.fromisoformat},
+}
+
 
 def _responses(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     if options.landing:
@@ -46,8 +65,13 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return set_up_layers(spark, options.root, options.reset).describe()
 
 
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Start the layers over from a data folder's bronze and silver tables, without copying them."""
+    return adopt_tables(spark, options.data_dir, options.root).describe()
+
+
 def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Archive every run of responses that has no failure."""
+    """Archive every new run of responses that has no failure."""
     return extract(Lakehouse.open(spark, options.root), _responses(spark, options), options.now)
 
 
@@ -69,20 +93,37 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job.finish().read("load_log")
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge a data folder's staged entities, then its staged abilities, into silver."""
+    lake, staged = Lakehouse.open(spark, options.root), read_staged(spark, options.data_dir)
+    upsert_staged_entities(lake, staged.entity, None if options.by_batch else options.now)
+    insert_staged_abilities(lake, staged, options.now)
+    return lake.describe()
+
+
+def _remove(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Delete the entities that a Parquet table of requests names, and their abilities."""
+    lake = Lakehouse.open(spark, options.root)
+    delete_entities(lake, spark.read.schema(REMOVAL).parquet(options.requests))
+    return lake.describe()
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish the gold views and answer SQL over them; by default, show the dashboard."""
-    return GoldViews(Lakehouse.open(spark, options.root)).sql(options.sql)
+    return publish_gold(Lakehouse.open(spark, options.root)).sql(options.sql)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the datasets behind the charts and the summary report."""
-    GoldViews(Lakehouse.open(spark, options.root))
-    return export_reports(spark, options.folder, options.now).read("summary_report/parquet")
+    publish_gold(Lakehouse.open(spark, options.root))
+    export = exporting.export_reports(spark, options.folder, options.now)
+    return export.read(exporting.SUMMARY_TABLE)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write silver as JSON documents of the source's shape."""
-    return export_catalogue(Lakehouse.open(spark, options.root).catalogue(), options.folder)
+    catalogue = Lakehouse.open(spark, options.root).catalogue()
+    return exporting.export_catalogue(catalogue, options.folder)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -91,9 +132,24 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_all(lake, _responses(spark, options), options.folder, options.now)
 
 
+def _parameters(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """What a query takes besides the session and the data folder."""
+    return list(inspect.signature(query).parameters.values())[2:]
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a named query on a folder of input tables."""
-    return QUERIES[options.name](spark, options.data_dir)
+    query = QUERIES[options.name]
+    values = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(query)}
+    return query(spark, options.data_dir, **values)
+
+
+def _common_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("--output", help="write the whole result as Parquet to this new folder")
+    parser.add_argument("--show", type=int, default=40, help="otherwise, print this many rows")
+    parser.add_argument("--spark-log", default="ERROR", help="the level of Spark's own log")
+    return parser
 
 
 def _add_response_options(parser: argparse.ArgumentParser, required: bool) -> None:
@@ -103,17 +159,32 @@ def _add_response_options(parser: argparse.ArgumentParser, required: bool) -> No
     parser.add_argument("--source", default="catalog", help="the source of the landed files")
 
 
+def _add_queries(parser: argparse.ArgumentParser) -> None:
+    """A subcommand per query, with an option for each of its parameters."""
+    parser.set_defaults(command=_query)
+    names = parser.add_subparsers(required=True, dest="name", metavar="name")
+    for name, query in sorted(QUERIES.items()):
+        about = inspect.getdoc(query)
+        sub = names.add_parser(
+            name, help=about.splitlines()[0], description=about, parents=[_common_options()]
+        )
+        sub.add_argument("data_dir")
+        for parameter in _parameters(query):
+            declaration = _PARAMETER_OPTIONS.get(get_type_hints(query)[parameter.name], {})
+            flag = f"--{parameter.name.replace('_', '-')}"
+            sub.add_argument(flag, default=parameter.default, **declaration)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rosterlake")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, *positionals: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
+        name = command.__name__.lstrip("_")
+        sub = commands.add_parser(name, help=command.__doc__, parents=[_common_options()])
         sub.set_defaults(command=command)
-        for name in positionals:
-            sub.add_argument(name)
-        sub.add_argument("--output", help="write the whole result as Parquet to this new folder")
-        sub.add_argument("--show", type=int, default=40, help="otherwise, print this many rows")
+        for positional in positionals:
+            sub.add_argument(positional)
         sub.add_argument(
             "--now",
             type=datetime.fromisoformat,
@@ -123,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     add(_init, "root").add_argument("--reset", action="store_true", help="start over, empty")
+    add(_adopt, "root", "data_dir")
     _add_response_options(add(_extract, "root"), required=True)
     load = add(_load, "root")
     load.add_argument("--source", help="take the latest snapshot of this source")
@@ -131,13 +203,15 @@ def _parser() -> argparse.ArgumentParser:
         "--quarantine", action="store_true", help="set bad records aside, not whole snapshots"
     )
     add(_follow, "root").add_argument("--every", help="keep running at this interval: '1 minute'")
+    add(_merge, "root", "data_dir").add_argument(
+        "--by-batch", action="store_true", help="date each entity's changes by their batches"
+    )
+    add(_remove, "root", "requests")
     add(_publish, "root").add_argument("--sql", default="SELECT * FROM dashboard_summary")
     add(_report, "root", "folder")
     add(_export, "root", "folder")
     _add_response_options(add(_run, "root", "folder"), required=False)
-    query = add(_query)
-    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
-    query.add_argument("data_dir")
+    _add_queries(commands.add_parser("query", help=_query.__doc__))
     return parser
 
 
@@ -146,13 +220,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
+    spark = build_session()
+    spark.sparkContext.setLogLevel(options.spark_log)
     try:
-        result = options.command(build_session(), options)
-    except (EmptyArchiveError, FileExistsError, FileNotFoundError) as error:
+        result = options.command(spark, options)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(options.show, truncate=60)
+    except _USER_ERRORS as error:
         logger.error("%s", error)
         return 1
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.show, truncate=60)
     return 0

@@ -20,4 +20,5 @@ def folded(text: Column | str) -> Column:
 
 def ladder_rank(label: Column | str, ladder: Sequence[str]) -> Column:
     """The place of ``label`` in ``ladder``, from 1; 0 if it is null or not on the ladder."""
-    return F.coalesce(F.array_position(F.lit(list(ladder)), folded(label)), F.lit(0))
+    steps = F.lit(list(ladder)).cast(f"array<string collate {COLLATION}>")
+    return F.zeroifnull(F.array_position(steps, folded(label)))

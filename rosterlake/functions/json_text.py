@@ -64,7 +64,7 @@ def integer_id(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
-def last_members(members: Column) -> Column:
+def _last_members(members: Column) -> Column:
     """Of an array of structs with a ``key``, those whose key does not come again later."""
 
     def keep_last(found: Column) -> Column:
@@ -86,7 +86,7 @@ def _as_written(value: Column) -> Column:
 def _rewritten_object(text: Column, value_text: Callable[[Column], Column]) -> Column:
     """The object with only the last member of each key, whose value ``value_text`` writes."""
     members = F.transform(
-        last_members(F.map_entries(F.from_json(text, ANY_OBJECT))),
+        _last_members(F.map_entries(F.from_json(text, ANY_OBJECT))),
         lambda member: F.concat_ws(":", _as_written(member["key"]), value_text(member)),
     )
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))

@@ -32,7 +32,7 @@ def _totals_by_spelling(kits: DataFrame) -> DataFrame:
 
 
 def cell_totals(kits: DataFrame) -> DataFrame:
-    """Each cell that has entities, with their ``entity_count`` and their number of ``abilities``."""
+    """Each cell that has entities, with its ``entity_count`` and its number of ``abilities``."""
     return (
         fully_labelled(_totals_by_spelling(kits))
         .groupBy("tier", "category")

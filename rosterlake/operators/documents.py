@@ -49,24 +49,24 @@ def _simplified_payload(application: SparkContext) -> Column:
     return F.when(is_json(payload), without_superseded_keys(payload, LIST_KEY))
 
 
-def with_documents(pages: DataFrame, label_type: str, ability_type: str) -> DataFrame:
-    """Add each page's ``document``, with its innermost objects read as the given types.
+def _read_payload(pages: DataFrame, fields: str) -> Column:
+    """The ``payload`` as a struct of the DDL ``fields``; null if it does not fit them.
 
-    It is null if the page is corrupt. Only a page that fails the typed parse is simplified and read
-    a second time.
+    Only a page that fails the typed parse is simplified and read a second time.
     """
+    simplified = _simplified_payload(pages.sparkSession.sparkContext)
+    return F.coalesce(parse_object(F.col("payload"), fields), parse_object(simplified, fields))
+
+
+def with_documents(pages: DataFrame, label_type: str, ability_type: str) -> DataFrame:
+    """Add each page's ``document``, null if it is corrupt, given its innermost objects' types."""
     labels = [f"{key}: {label_type}" for key in LABEL_KEYS.values()]
     abilities = [f"{key}: array<{ability_type}>" for key in ABILITY_KEYS.values()]
-    layout = f"{LIST_KEY}: array<struct<id: string, name: string, {', '.join(labels + abilities)}>>"
-    document = F.coalesce(
-        parse_object(F.col("payload"), layout),
-        parse_object(_simplified_payload(pages.sparkSession.sparkContext), layout),
-    )
+    entry_type = f"struct<id: string, name: string, {', '.join(labels + abilities)}>"
     # A generator of one value is evaluated once per page. A plain column would be copied into
     # every filter that the optimizer pushes down.
-    return spread(pages, "snapshot_id", "page_no").withColumn(
-        "document", F.explode(F.array(document))
-    )
+    document = F.explode(F.array(_read_payload(pages, f"{LIST_KEY}: array<{entry_type}>")))
+    return spread(pages, "snapshot_id", "page_no").withColumn("document", document)
 
 
 def parse_pages(pages: DataFrame, ability_fields: Sequence[str] = ABILITY_FIELDS) -> DataFrame:
@@ -186,7 +186,7 @@ def sound_records(entries: DataFrame) -> DataFrame:
 
 
 def winning_records(entries: DataFrame) -> DataFrame:
-    """One sound record per kind and id, by the loads' rules: an entity's last, an ability's first."""
+    """One sound record per kind and id, as in a load: an entity's last and an ability's first."""
     record = F.struct(*ABILITY_ORDER, *RECORD_VALUES)
     last_entry = F.max(F.when(F.col("kind") == "entity", record))
     winner = F.coalesce(last_entry, F.min(record)).alias("winner")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.json_text import ANY_OBJECT, last_members
+from rosterlake.functions.json_text import ANY_OBJECT
 from rosterlake.operators.documents import (
     ABILITY_FIELDS,
     ABILITY_KEYS,
@@ -23,8 +23,19 @@ KNOWN_KEYS = {
 }
 
 
+def _root_object(entries: Column) -> Column:
+    """The payload's root as a map from its keys to their values' texts.
+
+    The usual root holds only the list, whose text then simply starts after the first colon.
+    """
+    only_list = F.json_object_keys("payload") == F.lit([LIST_KEY])
+    list_text = F.when(entries.isNotNull(), F.expr("substring(payload, instr(payload, ':') + 1)"))
+    parsed = F.from_json("payload", ANY_OBJECT)
+    return F.when(only_list, F.create_map(F.lit(LIST_KEY), list_text)).otherwise(parsed)
+
+
 def _entry_objects(root: Column) -> Column:
-    """The elements of the root's last list, as maps."""
+    """The elements of the root's last list as maps; the typed document has only the known keys."""
     lists = F.filter(F.map_entries(root), lambda member: member["key"] == LIST_KEY)
     return F.from_json(F.try_element_at(lists, F.lit(-1))["value"], f"array<{ANY_OBJECT}>")
 
@@ -42,33 +53,25 @@ def _objects(archive: DataFrame) -> DataFrame:
     return (
         with_documents(archive, label_type=ANY_OBJECT, ability_type=ANY_OBJECT)
         .where("document IS NOT NULL")
-        .withColumn("root", F.explode(F.array(F.from_json("payload", ANY_OBJECT))))
+        .withColumn("root", F.explode(F.array(_root_object(entries))))
         .select("*", F.stack(F.lit(len(levels)), *pairs).alias("level", "objects"))
         .select("source", "extraction_date", "level", F.explode("objects").alias("object"))
     )
 
 
 def key_usage(archive: DataFrame) -> DataFrame:
-    """Which JSON keys each source fills on each level, since when, and whether they are read.
-
-    Objects share a handful of shapes, so they are counted by shape before keys are looked at.
-    """
-    shapes = _objects(archive).groupBy(
-        "source",
-        "extraction_date",
-        "level",
-        F.map_keys("object").alias("key"),
-        F.transform(F.map_values("object"), F.isnotnull).alias("filled"),
-    )
-    members = F.inline(last_members(F.arrays_zip("key", "filled"))).alias("json_key", "has_value")
+    """Which JSON keys each source fills on each level, since when, and whether they are read."""
     known = [f"{level}.{key}" for level, keys in KNOWN_KEYS.items() for key in keys]
+    # A parsed map keeps every member of a repeated key, and only the last one counts.
+    is_last_of_its_key = "array_position(keys_backwards, json_key) = size(keys_backwards) - index"
     return (
-        shapes.count()
-        .select("*", members)
-        .where("has_value")
+        _objects(archive)
+        .withColumn("keys_backwards", F.reverse(F.map_keys("object")))
+        .selectExpr("*", "posexplode(object) AS (index, json_key, value)")
+        .where(f"value IS NOT NULL AND {is_last_of_its_key}")
         .groupBy("source", "level", "json_key")
         .agg(
-            F.sum("count").alias("object_count"),
+            F.count("*").alias("object_count"),
             F.min("extraction_date").alias("first_seen"),
             F.max("extraction_date").alias("last_seen"),
         )

@@ -1,7 +1,7 @@
 """Kit size as a tier effect plus a category effect, to show which heatmap cells are out of balance.
 
-Least squares over the entities needs only each cell's number of entities and sum of kit sizes. Spark
-reduces the entities to those, and the small system that is left is solved with NumPy.
+Least squares over the entities needs only each cell's number of entities and sum of kit sizes.
+Spark reduces the entities to those, and the small system that is left is solved with NumPy.
 """
 
 from __future__ import annotations

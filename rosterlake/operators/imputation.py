@@ -7,85 +7,93 @@ predicting is summing, so no step gathers an entity's texts or the vocabulary in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.collation import folded
+from rosterlake.functions.collation import folded, ladder_rank
 from rosterlake.model import UNKNOWN, Catalogue
+from rosterlake.operators import words
 from rosterlake.operators.joins import Lookup
-from rosterlake.operators.labels import with_shown_spellings
-from rosterlake.operators.words import WEIGHT_SCALE, best_class, with_words
 from rosterlake.sources.scratch import materialize
 
 # Labelled entities whose id is a multiple of this are held out from training.
 HOLDOUT_EVERY = 5
 
-# No description has the empty word. Every entity gets it once, and its weights are the priors.
-_PRIOR_WORD = ""
-
+# Every word has a weight for every category, so more categories than this are refused.
+MAX_CATEGORIES = 10_000
 
-def _is_held_out() -> Column:
-    return F.col("id") % HOLDOUT_EVERY == 0
 
+def _split() -> Column:
+    unlabelled = F.isnull("category") | folded("category").isin("", UNKNOWN)
+    held_out = F.col("id") % HOLDOUT_EVERY == 0
+    return F.when(unlabelled, "unlabelled").when(held_out, "test").otherwise("train")
 
-def _spellings(entities: DataFrame) -> DataFrame:
-    """Each spelling of a real category with its ``known_category`` and ``train_count``.
 
-    ``class_no`` numbers the categories that have training entities; it is null for the others.
-    """
-    real = (
-        entities.groupBy("category")
-        .agg(F.count_if(~_is_held_out()).alias("train_count"))
-        .where(~folded("category").isin("", UNKNOWN))
-        .withColumn("known_category", F.col("category"))
-    )
-    trained = F.sum("train_count").over(Window.partitionBy(folded("category"))) > 0
-    in_order = Window.partitionBy("trained").orderBy(folded("category"))
-    return (
-        with_shown_spellings(real, "known_category")
-        .withColumn("trained", trained)
-        .withColumn("class_no", F.when(F.col("trained"), F.dense_rank().over(in_order)))
-        .drop("trained")
-    )
-
-
-def _split(entities: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Each ``entity_id`` with its ``split``, ``known_category`` and ``class_no``."""
-    split = (
-        F.when(F.isnull("known_category"), "unlabelled")
-        .when(_is_held_out(), "test")
-        .otherwise("train")
-    )
-    return (
-        Lookup(spellings, ["category"])
-        .join(entities, "left")
-        .select(F.col("id").alias("entity_id"), split.alias("split"), "known_category", "class_no")
+def _training_sizes(entities: DataFrame) -> dict[str, int]:
+    """Each real category's shown spelling and number of training entities, in collation order."""
+    found = (
+        entities.where("split != 'unlabelled'")
+        .groupBy("category")
+        .agg(F.expr("count_if(split = 'train') AS size"))
+        .groupBy(folded("category").alias("group"))
+        .agg(F.min("category").alias("shown"), F.sum("size").alias("size"))
+        .orderBy("group")
+        .take(MAX_CATEGORIES + 1)
     )
+    if len(found) > MAX_CATEGORIES:
+        raise ValueError(f"Cannot learn more than {MAX_CATEGORIES} categories")
+    return {row.shown: row.size for row in found}
 
 
 def _sum_per_class(amount: str, classes: int) -> Column:
-    """The aggregate ``counts``: the sum of the SQL ``amount`` for each class, as an array."""
+    """The aggregate ``counts``: the sum of the SQL ``amount`` per ``class_no``, as an array."""
     totals = (F.expr(f"sum(if(class_no = {no}, {amount}, 0))") for no in range(1, classes + 1))
-    return F.array(*totals).cast("array<bigint>").alias("counts")
+    return F.array(*totals).alias("counts")
 
 
-def _train(texts: DataFrame, spellings: DataFrame, classes: int) -> DataFrame:
-    """Each word's log-probability in every class, from texts that carry a ``class_no``."""
-    occurrences = texts.select("class_no", F.explode("words").alias("word"))
-    counts = materialize(occurrences.groupBy("word").agg(_sum_per_class("1", classes)), "words")
+def _word_weights(entities: DataFrame, texts: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """Each word's log-probability in every class, learned from the training entities' texts."""
+    training = entities.where("split = 'train'").select(
+        F.col("id").alias("entity_id"), ladder_rank("category", classes).alias("class_no")
+    )
+    labelled_texts = Lookup(training, ["entity_id"]).join(texts)
+    counts = materialize(
+        words.occurrences(labelled_texts, "class_no")
+        .where("word IS NOT NULL")
+        .groupBy("word")
+        .agg(_sum_per_class("1", len(classes))),
+        "word-counts",
+    )
     class_totals = (
         counts.selectExpr("posexplode(counts) AS (index, seen)")
         .withColumn("class_no", F.col("index") + 1)
-        .agg(_sum_per_class("seen + 1", classes))
+        .agg(_sum_per_class("seen + 1", len(classes)))
     )
-    likelihoods = counts.withColumn("totals", class_totals.scalar()).selectExpr(
-        "word", "zip_with(counts, totals, (seen, total) -> (seen + 1) / total) AS odds"
-    )
-    priors = spellings.agg(_sum_per_class("train_count", classes)).select(
-        F.lit(_PRIOR_WORD).alias("word"), F.col("counts").cast("array<double>").alias("odds")
+
+    def weight(seen: Column, total: Column) -> Column:
+        return (F.ln((seen + 1) / total) * words.WEIGHT_SCALE).cast("bigint")
+
+    return counts.withColumn("totals", class_totals.scalar()).select(
+        "word", F.zip_with("counts", "totals", weight).alias("weights")
     )
-    return likelihoods.unionByName(priors).selectExpr(
-        "word", f"transform(odds, p -> bigint(ln(p) * {WEIGHT_SCALE})) AS weights"
+
+
+def _with_predictions(entities: DataFrame, texts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Add ``predicted_category``: one of the classes that have the given training ``sizes``."""
+    if not sizes:
+        return entities.withColumn("predicted_category", F.lit(None).cast("string"))
+
+    classes = list(sizes)
+    weights = _word_weights(entities, texts, classes)
+    evidence = words.class_scores(texts, weights, len(classes), keys=["entity_id"])
+    priors = F.lit([int(math.log(size) * words.WEIGHT_SCALE) for size in sizes.values()])
+    with_evidence = F.zip_with(priors, "scores", lambda prior, score: prior + F.zeroifnull(score))
+    best = words.best_class(F.coalesce(with_evidence, priors))
+    return entities.join(evidence, F.expr("id = entity_id"), "left").withColumn(
+        "predicted_category", words.class_name(best, classes)
     )
 
 
@@ -95,29 +103,13 @@ def impute_categories(catalogue: Catalogue) -> DataFrame:
     An entity is ``unlabelled`` if its category is null, empty or Unknown. The others are ``train``
     or ``test``; only the former are learned from. An entity without text gets the commonest class.
     """
-    spellings = materialize(_spellings(catalogue.entity), "spellings")
-    classes = spellings.agg(F.max("class_no")).first()[0] or 0
-    entities = _split(catalogue.entity, spellings)
-    texts = with_words(catalogue.abilities()).select("entity_id", "words")
-
-    training = entities.where("split = 'train'").select("entity_id", "class_no")
-    labelled_texts = Lookup(training, ["entity_id"]).join(texts)
-    weights = materialize(_train(labelled_texts, spellings, classes), "weights")
-
-    prior_texts = catalogue.entity.select("id", F.array(F.lit(_PRIOR_WORD)))
-    predicted = best_class(texts.union(prior_texts), weights, classes, keys=["entity_id"])
-    class_names = spellings.where("class_no IS NOT NULL").selectExpr(
-        "sort_array(collect_set(struct(class_no, known_category))).known_category"
-    )
-    return (
-        entities.drop("class_no")
-        .join(predicted, "entity_id")
-        .select(
-            F.col("entity_id").alias("id"),
-            "split",
-            "known_category",
-            F.get(class_names.scalar(), F.expr("int(class_no) - 1")).alias("predicted_category"),
-        )
+    entities = catalogue.entity.withColumn("split", _split())
+    sizes = _training_sizes(entities)
+    texts = words.with_words(catalogue.abilities()).select("entity_id", "words")
+    trained = {category: size for category, size in sizes.items() if size}
+    known = words.class_name(ladder_rank("category", list(sizes)), list(sizes))
+    return _with_predictions(entities, texts, trained).select(
+        "id", "split", known.alias("known_category"), "predicted_category"
     )
 
 

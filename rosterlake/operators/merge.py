@@ -20,8 +20,8 @@ from rosterlake.operators.ordering import first_per_key, last_per_key
 def _merge_offers(stored: DataFrame, offers: DataFrame) -> DataFrame:
     """The entity table after one or more loads, which ``offers`` sums up in a row per id.
 
-    That row has the values that were offered ``first`` and ``last``, the time ``first_at`` of the
-    former, the number of ``later_changes`` and the time ``changed_at`` of the last of those.
+    That row has the values that were offered ``first`` and ``last``, the times ``first_at`` and
+    ``last_at`` at which they came up, and the number of ``later_changes`` from one to the other.
     """
     before = stored.select("id", F.struct(*ENTITY_VALUES).alias("kept"), "created_at", "updated_at")
     compared = before.join(offers, "id", "full").selectExpr(
@@ -33,11 +33,7 @@ def _merge_offers(stored: DataFrame, offers: DataFrame) -> DataFrame:
         "id",
         "merged.*",
         "if(kept IS NULL, first_at, created_at) AS created_at",
-        """CASE
-            WHEN later_changes > 0 THEN changed_at
-            WHEN kept IS NULL OR change_count > 0 THEN first_at
-            ELSE updated_at
-        END AS updated_at""",
+        "if(kept IS NULL OR change_count > 0, last_at, updated_at) AS updated_at",
         """CASE
             WHEN kept IS NULL THEN 'inserted'
             WHEN change_count > 0 THEN 'updated'
@@ -61,8 +57,8 @@ def upsert_entities(
         {
             "first": F.col("last"),
             "first_at": load_time,
+            "last_at": load_time,
             "later_changes": F.lit(0),
-            "changed_at": F.lit(None),
         }
     )
     return _merge_offers(stored, offers)
@@ -82,14 +78,15 @@ def upsert_entity_backlog(
     load = F.struct(*loads)
     offers = (
         last_per_key(rows, ["id", *loads], order)
-        .withColumn("changed_at", F.when(F.col("offer") != previous, F.col("extraction_date")))
+        .withColumn("previous", previous)
+        .where("NOT offer <=> previous")
         .groupBy("id")
         .agg(
             F.min_by("offer", load).alias("first"),
             F.max_by("offer", load).alias("last"),
             F.min("extraction_date").alias("first_at"),
-            F.count("changed_at").alias("later_changes"),
-            F.max("changed_at").alias("changed_at"),
+            F.max("extraction_date").alias("last_at"),
+            F.expr("count(*) - 1 AS later_changes"),
         )
     )
     return _merge_offers(stored, offers)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.model import KINDS, Catalogue, union_all
+from rosterlake.functions.aggregates import kind_counts
+from rosterlake.model import ENTITY_VALUES, KINDS, Catalogue
 from rosterlake.operators.documents import ABILITY_FIELDS, ABILITY_KEYS, LABEL_KEYS, LIST_KEY
 from rosterlake.operators.joins import Lookup
 from rosterlake.operators.ordering import with_group_places
@@ -13,30 +14,41 @@ from rosterlake.sources.scratch import materialize
 
 RUN_LENGTH = 100
 
-_KIT = ["entity_id", "kind"]
 
-
-def _entries(catalogue: Catalogue, run_length: int) -> DataFrame:
-    """One row per entity and ``entry_no``, with that entry's runs in ``power`` and ``gadget``."""
-    abilities = catalogue.abilities().select(*_KIT, *ABILITY_FIELDS)
-    sizes = abilities.groupBy(_KIT).count()
-    long_kits = Lookup(materialize(sizes.where(F.col("count") > run_length), "kits"), _KIT)
-
-    # Only the kits that need several entries are ranked; the rest are shuffled just once.
-    short = long_kits.join(abilities, "left_anti")
-    long = long_kits.join(abilities, "left_semi")
-    entry_no = F.expr(f"place div {run_length}")
-    ranked = with_group_places(long, _KIT, ["id"]).withColumn("entry_no", entry_no)
-    numbered = union_all([short.withColumn("entry_no", F.lit(0)), ranked])
+def _runs(abilities: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the abilities in id order as the arrays ``power`` and ``gadget``."""
 
     def run(kind: str) -> Column:
         ability = F.when(F.col("kind") == kind, F.struct(*ABILITY_FIELDS))
         return F.sort_array(F.collect_list(ability)).alias(kind)
 
-    runs = numbered.groupBy("entity_id", "entry_no").agg(*map(run, KINDS))
-    numbers = ranked.selectExpr("entity_id AS id", "entry_no").distinct()
-    headers = catalogue.entity.join(numbers, "id", "left").fillna({"entry_no": 0})
-    return headers.join(runs.withColumnRenamed("entity_id", "id"), ["id", "entry_no"], "left")
+    return abilities.groupBy(*keys).agg(*map(run, KINDS))
+
+
+def _entries(catalogue: Catalogue, run_length: int) -> DataFrame:
+    """One row per entity and ``entry_no``, with that entry's runs in ``power`` and ``gadget``.
+
+    Nearly all kits fit in one entry and are shuffled just once. Only the others are ranked and cut
+    into runs, so no list is ever longer than ``run_length``.
+    """
+    entities = catalogue.entity.selectExpr("id AS entity_id", *ENTITY_VALUES)
+    abilities = catalogue.abilities().select("entity_id", "kind", *ABILITY_FIELDS)
+    sizes = abilities.groupBy("entity_id").agg(*kind_counts())
+    too_long = F.greatest("power_count", "gadget_count") > run_length
+    long_kits = Lookup(materialize(sizes.where(too_long), "long-kits"), ["entity_id"])
+
+    single_entries = (
+        long_kits.join(entities, "left_anti")
+        .join(_runs(long_kits.join(abilities, "left_anti"), "entity_id"), "entity_id", "left")
+        .withColumn("entry_no", F.lit(0))
+    )
+
+    in_long_kits = long_kits.join(abilities, "left_semi")
+    ranked = with_group_places(in_long_kits, ["entity_id", "kind"], ["id"])
+    numbered = ranked.withColumn("entry_no", F.expr(f"place div {run_length}"))
+    owners = Lookup(long_kits.join(entities, "left_semi"), ["entity_id"])
+    split_entries = owners.join(_runs(numbered, "entity_id", "entry_no"))
+    return single_entries.unionByName(split_entries).withColumnRenamed("entity_id", "id")
 
 
 def catalogue_documents(catalogue: Catalogue, run_length: int = RUN_LENGTH) -> DataFrame:

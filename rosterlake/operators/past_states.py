@@ -1,7 +1,7 @@
 """The gold figures as they would have stood in the past, worked out from the archive alone.
 
 Whether a snapshot counts is known only once all its pages are parsed. The entries are therefore
-parsed once, without ability texts, into a scratch table that both the verdicts and the figures read.
+parsed once, without ability texts, into a scratch table that the verdicts and the figures share.
 """
 
 from __future__ import annotations
@@ -91,8 +91,10 @@ def _label_gains(entries: DataFrame) -> DataFrame:
 def _label_turnover(entries: DataFrame) -> DataFrame:
     """Per ``step``, a ``change`` of 1 for a label that comes into use and -1 for one that goes."""
     members = F.sum("gain").over(Window.partitionBy("counted", "group").orderBy("step"))
-    change = "bigint(members > 0) - bigint(members - gain > 0) AS change"
-    return _label_gains(entries).withColumn("members", members).selectExpr("step", "counted", change)
+    sizes = _label_gains(entries).withColumn("members", members)
+    return sizes.selectExpr(
+        "step", "counted", "bigint(members > 0) - bigint(members - gain > 0) AS change"
+    )
 
 
 def dashboard_history(archive: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.json_text import is_json
 from rosterlake.functions.times import time_literal, whole_seconds
+from rosterlake.model import PAGE
 from rosterlake.operators.joins import Lookup
 from rosterlake.sources.scratch import materialize
 
@@ -33,6 +34,18 @@ def gate_responses(responses: DataFrame) -> DataFrame:
     return gated.select(*verdicts.columns, "run_accepted")
 
 
+def without_archived_runs(responses: DataFrame, origins: DataFrame) -> DataFrame:
+    """The responses of the runs that have one which is not among the archived pages ``origins``.
+
+    So a run that has gained a late response since it was archived is kept whole.
+    """
+    key = ["source", "run_id", "response_id"]
+    archived = origins.withColumnRenamed("page_no", "response_id")
+    unseen = responses.select(key).distinct().join(archived, key, "left_anti")
+    open_runs = materialize(unseen.select("run_id").distinct(), "runs")
+    return Lookup(open_runs, ["run_id"]).join(responses, "left_semi")
+
+
 def number_runs(responses: DataFrame, last_snapshot_id: int) -> DataFrame:
     """One row per run: its ``extraction_date``, and a ``snapshot_id`` or a ``reject_reason``.
 
@@ -54,9 +67,8 @@ def responses_as_pages(responses: DataFrame, runs: DataFrame, archived_at: datet
     return (
         Lookup(snapshots, ["run_id"])
         .join(responses)
-        .selectExpr(
-            "snapshot_id", "response_id AS page_no", "source", "extraction_date", "body AS payload"
-        )
+        .withColumnsRenamed({"response_id": "page_no", "body": "payload"})
         .dropDuplicates(["page_no"])
         .withColumn("created_at", time_literal(archived_at))
+        .select(*PAGE.names, "run_id")
     )

@@ -1,4 +1,4 @@
-"""Abilities that were renamed, rewritten or moved, which the insert-only silver tables never show."""
+"""Abilities that were renamed, rewritten or moved, which insert-only silver never shows."""
 
 from __future__ import annotations
 

@@ -99,7 +99,7 @@ def entries_of(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
 def validate_snapshots(archive: DataFrame) -> DataFrame:
     """A dry run of the load's checks: one row per snapshot with what is wrong with it.
 
-    The findings are first counted per entity id, which brings out the repeated ids in the same pass.
+    The findings are first counted per entity id, so the same pass brings out the repeated ids.
     """
     findings = {"page_count": _OPENS_A_PAGE, **_FINDINGS}
     records = entry_records(page_entries(archive, ability_fields=["id"]))

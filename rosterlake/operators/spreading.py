@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def _keeps_busy(scan: DataFrame, cores: float) -> bool:
-    """Whether the rows of ``scan`` lie evenly enough in its splits to occupy more than ``cores``."""
+    """Whether the rows lie evenly enough in the splits to occupy more than ``cores``."""
     splits = scan.select(F.spark_partition_id().alias("split"))
     if splits.rdd.getNumPartitions() <= cores:
         return False

@@ -1,4 +1,8 @@
-"""Stored per-category counts that are brought up to date from each load's changes."""
+"""Stored per-category counts that are brought up to date from each load's changes.
+
+``assignments`` logs the category that each entity was given, ``counts`` holds the counts with the
+last load's movements, and ``distribution`` the shares as they were last published.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from rosterlake.model import BIGINT, DOUBLE, STRING, TIMESTAMP, schema, union_all
 from rosterlake.operators import refresh
+from rosterlake.sources.formats import Table
 from rosterlake.sources.scratch import cached
-from rosterlake.sources.store import Properties, Table, TableStore, Version
+from rosterlake.sources.store import Properties, TableStore, Version
 
 _ASSIGNMENT = schema(id=BIGINT, category=STRING, extraction_date=TIMESTAMP, stage_id=BIGINT)
 
@@ -18,10 +23,6 @@ TABLES = {
 }
 
 
-def _published(counts: DataFrame) -> dict[str, DataFrame]:
-    return {"counts": counts, "distribution": refresh.group_distribution(counts)}
-
-
 def open_counts(entities: DataFrame, folder: str) -> TableStore:
     """The counts stored in ``folder``. The first time, they start from ``entities``."""
     store = TableStore(entities.sparkSession, folder, TABLES)
@@ -29,11 +30,11 @@ def open_counts(entities: DataFrame, folder: str) -> TableStore:
     if not base.number:
         start = union_all([base.read("assignments"), entities.select("id", "category")])
         counts = refresh.initial_counts(entities)
-        store.commit(base, append={"assignments": start}, replace=_published(counts))
+        store.commit(base, replace={"assignments": start, "counts": counts})
     return store
 
 
-def apply_load(base: Version, staged: DataFrame, properties: Properties | None = None) -> Version:
+def apply_load(base: Version, staged: DataFrame) -> Version:
     """Adjust the counts by what the staged entity rows change.
 
     A row counts only if it is newer than what is known of its id, so repeated and late rows, and
@@ -43,6 +44,11 @@ def apply_load(base: Version, staged: DataFrame, properties: Properties | None =
         return base.store.commit(
             base,
             append={"assignments": updates.select(*_ASSIGNMENT.names)},
-            replace=_published(refresh.updated_counts(base.read("counts"), updates)),
-            properties=properties,
+            replace={"counts": refresh.updated_counts(base.read("counts"), updates)},
         )
+
+
+def publish_distribution(base: Version, properties: Properties | None = None) -> Version:
+    """Store each category's count and share, as the stored counts give them."""
+    distribution = refresh.group_distribution(base.read("counts"))
+    return base.store.commit(base, replace={"distribution": distribution}, properties=properties)

@@ -7,20 +7,25 @@ single step, and a reader never finds half of each.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rosterlake.model import STRING, Catalogue, schema
 from rosterlake.operators import balance, reports
 from rosterlake.operators.nesting import RUN_LENGTH, catalogue_documents
+from rosterlake.plans.notices import logger
 from rosterlake.sources.concurrency import map_concurrently
+from rosterlake.sources.formats import Table
 from rosterlake.sources.scratch import cached
-from rosterlake.sources.store import Table, TableStore, Version
+from rosterlake.sources.store import TableStore, Version
 
 REPORT_FORMATS = ("parquet", "csv", "json")
+SUMMARY_TABLE = "summary_report/parquet"
 
 # A dataset is split into several files only when it has more rows than this.
 ROWS_PER_FILE = 100_000
@@ -41,6 +46,28 @@ def report_datasets(
     }
 
 
+def _report_store(spark: SparkSession, folder: str, columns: Mapping[str, dict]) -> TableStore:
+    """The store with a table ``<dataset>/<format>`` for each dataset's schema, given as JSON."""
+    tables = {
+        f"{name}/{file_format}": Table(StructType.fromJson(fields), file_format)
+        for name, fields in columns.items()
+        for file_format in REPORT_FORMATS
+    }
+    return TableStore(spark, folder, tables)
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame | None:
+    """Cached ``rows`` in as many partitions as their number calls for; ``None`` without rows."""
+    size = rows.count()
+    return rows.coalesce(math.ceil(size / ROWS_PER_FILE)) if size else None
+
+
+def _log_locations(export: Version) -> None:
+    for table in sorted(export.folders):
+        for path in export.paths(table):
+            logger.info("Exported %s", path)
+
+
 def export_reports(
     spark: SparkSession,
     folder: str,
@@ -56,18 +83,28 @@ def export_reports(
         # Repartitioning lets the optimizer drop the view's sort, which no dataset needs.
         kits = stack.enter_context(cached(spark.table("entity_statistics").repartition("id")))
         planned = report_datasets(kits, spark.table("dashboard_summary"), generated_at)
-        datasets = {name: stack.enter_context(cached(rows)) for name, rows in planned.items()}
-        sizes = map_concurrently(spark, lambda rows: rows.count(), datasets.values())
-
-        tables, contents = {}, {}
-        for (name, rows), size in zip(datasets.items(), sizes, strict=True):
-            content = rows.coalesce(math.ceil(size / ROWS_PER_FILE)) if size else None
-            for file_format in formats:
-                tables[f"{name}/{file_format}"] = Table(rows.schema, file_format)
-                contents[f"{name}/{file_format}"] = content
-        store = TableStore(spark, folder, tables)
-        base = store.current()
-        return store.commit(base, replace=dict.fromkeys(base.folders) | contents)
+        datasets = [stack.enter_context(cached(rows)) for rows in planned.values()]
+        contents = map_concurrently(spark, _in_few_files, datasets)
+        tables = {
+            f"{name}/{file_format}": content
+            for name, content in zip(planned, contents, strict=True)
+            for file_format in formats
+        }
+        columns = {name: rows.schema.jsonValue() for name, rows in planned.items()}
+        base = _report_store(spark, folder, columns).current()
+        export = base.store.commit(
+            base, replace=dict.fromkeys(base.folders) | tables, properties={"columns": columns}
+        )
+    _log_locations(export)
+    return export
+
+
+def open_reports(spark: SparkSession, folder: str) -> Version:
+    """The last report export in ``folder``, for a reader that did not make it."""
+    last = TableStore(spark, folder, {}).current()
+    if "columns" not in last.properties:
+        raise FileNotFoundError(f"No reports have been exported to {folder}")
+    return replace(last, store=_report_store(spark, folder, last.properties["columns"]))
 
 
 def export_catalogue(catalogue: Catalogue, folder: str, run_length: int = RUN_LENGTH) -> DataFrame:
@@ -78,4 +115,6 @@ def export_catalogue(catalogue: Catalogue, folder: str, run_length: int = RUN_LE
     tables = {"documents": Table(schema(value=STRING), "text")}
     store = TableStore(catalogue.entity.sparkSession, folder, tables)
     documents = catalogue_documents(catalogue, run_length)
-    return store.commit(store.current(), replace={"documents": documents}).read("documents")
+    export = store.commit(store.current(), replace={"documents": documents})
+    _log_locations(export)
+    return export.read("documents")

@@ -5,9 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rosterlake.operators.responses import number_runs, responses_as_pages
+from rosterlake.operators.responses import number_runs, responses_as_pages, without_archived_runs
 from rosterlake.plans.notices import warn_rows
 from rosterlake.sources.lakehouse import Lakehouse
 from rosterlake.sources.scratch import materialize
@@ -17,11 +16,16 @@ def extract(lake: Lakehouse, responses: DataFrame, now: datetime) -> DataFrame:
     """Append every run without a failed response to the archive, as one snapshot each.
 
     Returns a row per run with its ``snapshot_id``, or the ``reject_reason`` for which it was
-    refused. The archive records extractions, so giving it the same run twice archives it twice.
+    refused. A run whose responses this job has all archived before is passed over, so the job can
+    be repeated after a crash, or on a landing folder that keeps its old files.
     """
     archived = lake.bronze.paths()
-    last_snapshot_id = lake.bronze.read(archived).agg(F.max("snapshot_id")).first()[0] or 0
-    runs = materialize(number_runs(responses, last_snapshot_id), "runs")
+    origins = lake.bronze.origins(archived)
+    last_snapshot_id, extracted = origins.selectExpr("max(snapshot_id)", "count(run_id)").first()
+    if extracted:
+        responses = without_archived_runs(responses, origins)
+
+    runs = materialize(number_runs(responses, last_snapshot_id or 0), "runs")
     warn_rows("Run refused", runs.where("snapshot_id IS NULL").select("run_id", "reject_reason"))
     if not runs.where("snapshot_id IS NOT NULL").isEmpty():
         lake.bronze.append(responses_as_pages(responses, runs, now), after=archived)

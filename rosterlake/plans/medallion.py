@@ -6,10 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from rosterlake.plans.exporting import export_reports
+from rosterlake.plans.exporting import SUMMARY_TABLE, export_reports
 from rosterlake.plans.extraction import extract
 from rosterlake.plans.loading import load_latest
-from rosterlake.plans.publishing import GoldViews
+from rosterlake.plans.publishing import publish_gold
 from rosterlake.sources.lakehouse import Lakehouse
 
 
@@ -18,12 +18,12 @@ def run_all(
 ) -> DataFrame:
     """Run the four stages and return the exported summary report.
 
-    The stages share nothing but storage, and all but the first can be repeated safely. To go on
-    after a run that stopped later than its extraction, pass no ``responses``. A refused snapshot
-    does not stop the run: the reports then describe silver as it was.
+    The stages share nothing but storage and each can be repeated safely, so a run that has stopped
+    is simply started again. Without ``responses`` it starts at the load. A refused snapshot does
+    not stop the run: the reports then describe silver as it was.
     """
     if responses is not None:
         extract(lake, responses, now)
     load_latest(lake)
-    GoldViews(lake).verify()
-    return export_reports(lake.spark, report_folder, now).read("summary_report/parquet")
+    publish_gold(lake).verify()
+    return export_reports(lake.spark, report_folder, now).read(SUMMARY_TABLE)

@@ -36,17 +36,11 @@ def register_views(archive: DataFrame, catalogue: Catalogue) -> None:
 
 
 class GoldViews:
-    """The views of a lakehouse, published on creation. They store no rows and follow its commits.
-
-    Commits through the given handle renew the views at once. Those of other processes are picked
-    up by ``sql`` and ``refresh``.
-    """
+    """The published views of a lakehouse. They store no rows and follow its commits."""
 
     def __init__(self, lake: Lakehouse) -> None:
         self._lake = lake
         self._shown: tuple[list[str], int] | None = None
-        self.refresh()
-        lake.bronze.on_change = lake.silver.on_change = self.refresh
 
     def refresh(self) -> None:
         """Point the views at the layers' present state, if that is not the one they show."""
@@ -66,3 +60,15 @@ class GoldViews:
         summary = self.sql("SELECT * FROM dashboard_summary").first()
         logger.info("Gold layer: %s", summary.asDict())
         return summary
+
+
+def publish_gold(lake: Lakehouse) -> GoldViews:
+    """Create or replace the session's views of ``lake``.
+
+    Commits through this handle renew them at once. Those of other processes are picked up by the
+    result's ``sql`` and ``refresh``.
+    """
+    gold = GoldViews(lake)
+    gold.refresh()
+    lake.bronze.on_change = lake.silver.on_change = gold.refresh
+    return gold

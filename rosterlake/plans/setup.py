@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from rosterlake.plans.publishing import GoldViews
+from rosterlake.plans.publishing import publish_gold
 from rosterlake.sources.lakehouse import Lakehouse
 
 
 def set_up_layers(spark: SparkSession, root: str, reset: bool = False) -> Lakehouse:
     """Create the layer tables at ``root`` and the gold views over them; safe to repeat."""
     lake = Lakehouse.initialise(spark, root, reset)
-    GoldViews(lake)
+    publish_gold(lake)
     return lake

@@ -14,8 +14,8 @@ from rosterlake.model import KINDS, STAGE_ORDER, Catalogue, union_all, union_tag
 from rosterlake.operators import merge
 from rosterlake.operators.joins import Lookup
 from rosterlake.plans.notices import warn_rows
+from rosterlake.sources.formats import Table
 from rosterlake.sources.lakehouse import Lakehouse, catalogue_of
-from rosterlake.sources.store import Table
 
 
 class UpsertResult(NamedTuple):

@@ -15,7 +15,11 @@ _PLACE = ("snapshot_id", "page_no", "pos")
 
 
 def landing_file_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each response as a file, read the files back whole, and give their sizes and digests."""
+    """Land each response as a file, read the files back whole, and give their sizes and digests.
+
+    Responses without a body get no file, whatever their status. The ids are taken from each file's
+    path, and ``payload_bytes`` and ``payload_md5`` show that the text came back byte for byte.
+    """
     folder = scratch_folder(spark, "landing")
     write_landing(read_table(spark, data_dir, "api_responses"), folder)
     return read_landing(spark, folder).selectExpr(
@@ -27,54 +31,96 @@ def landing_file_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each response and its run may enter the archive, and if not, why."""
+    """Whether each response and its run may enter the archive, and if not, why.
+
+    One row per distinct response. ``reject_reason`` is ``no_response`` after a timeout,
+    ``http_error`` for a status of 400 to 599, and ``invalid_json`` for a body that is not one JSON
+    value. A single failure sets ``run_accepted`` to false for the whole run, since a snapshot with
+    a gap would look like deleted entities.
+    """
     return gate_responses(read_table(spark, data_dir, "api_responses"))
 
 
 def bronze_latest(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
-    """Every page of the newest snapshot, of one ``source`` or of any."""
+    """Every page of the newest snapshot, of one ``source`` or of any.
+
+    The extraction date decides, and the higher snapshot number breaks a tie, so a snapshot that was
+    archived late does not win. Raises ``EmptyArchiveError`` if there is none.
+    """
     pages = snapshots.latest_pages(read_bronze(spark, data_dir), source)
     return pages.select("page_no", "snapshot_id", "source", "extraction_date", "payload")
 
 
 def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived page: whether it is corrupt, and its numbers of entries and abilities."""
+    """Every archived page: whether it is corrupt, and its numbers of entries and abilities.
+
+    Invalid and repeated elements are counted too. A corrupt page has zeros.
+    """
     return documents.page_contents(read_bronze(spark, data_dir))
 
 
 def entity_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived entry, valid or not, as a flat row with its place."""
+    """Every archived entry, valid or not, as a flat row with its place.
+
+    ``pos`` counts from 0 within the page. Texts are decoded but not trimmed or cut, and whatever is
+    missing is null. Corrupt pages give no rows.
+    """
     entries = documents.page_entries(read_bronze(spark, data_dir), ability_fields=())
     return entries.where("pos IS NOT NULL").select(*_PLACE, "id", *ENTITY_VALUES)
 
 
 def ability_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived power and gadget as a flat row with its place and its owner's id."""
+    """Every archived power and gadget as a flat row with its place and its owner's id.
+
+    Nothing is filtered or merged, so abilities without id and those of invalid entries are there
+    too.
+    """
     abilities = documents.entry_abilities(documents.page_entries(read_bronze(spark, data_dir)))
     return abilities.select(*_PLACE, "kind", "ability_pos", "id", *ABILITY_VALUES)
 
 
 def snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which snapshots would load, and what is wrong with the others."""
+    """Which snapshots would load, and what is wrong with the others.
+
+    One row per snapshot. Corrupt pages and invalid entries make it unloadable; ``repeated_ids`` and
+    ``idless_abilities`` are only warnings.
+    """
     return snapshots.validate_snapshots(read_bronze(spark, data_dir))
 
 
 def archive_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place and reason of every page, entry and ability that no load can take."""
+    """The place and reason of every page, entry and ability that no load can take.
+
+    These are the rows that a lenient rebuild would quarantine, without running one. A ``reason`` is
+    ``corrupt_page``, ``invalid_owner``, or a column with its broken rule, such as
+    ``name_max_length``.
+    """
     entries = documents.page_entries(read_bronze(spark, data_dir), ability_fields=["id"])
     return documents.unloadable_records(entries)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which JSON keys each source sends where, since when, and whether the load reads them."""
+    """Which JSON keys each source sends where, since when, and whether the load reads them.
+
+    One row per source, ``level`` of the document and key that some object fills there. A row whose
+    ``known`` is false is data that loads ignore, such as a new or renamed key.
+    """
     return drift.key_usage(read_bronze(spark, data_dir))
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fresh and how regular each source's extractions are."""
+    """How fresh and how regular each source's extractions are.
+
+    ``behind_seconds`` is the lag behind the freshest source and ``longest_gap_seconds`` the longest
+    pause between two snapshots. A snapshot is late if one with a later date was archived before it.
+    """
     return profiling.source_freshness(read_bronze(spark, data_dir))
 
 
 def repeated_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each snapshot repeats pages that the archive already holds."""
+    """How much of each snapshot repeats pages that the archive already holds.
+
+    One row per snapshot, in pages and in bytes. A page is a repeat if any earlier page, of any
+    source, has exactly the same payload; the sum is what deduplicating the archive would save.
+    """
     return profiling.repeated_payloads(read_bronze(spark, data_dir))

@@ -10,29 +10,19 @@ from rosterlake.operators import views
 from rosterlake.plans.publishing import register_views
 from rosterlake.sources.tables import read_bronze, read_entities, read_silver
 
-# Per power name: its powers, its owners, and those among them with a full kit. The join is salted
-# for the owners with the most powers, whose names would otherwise all meet in one task.
+# Per power name: its powers, its owners, and those among them with a full kit. The join is salted,
+# so that the names of an owner with very many powers do not all meet in one task. An owner's row is
+# repeated only for the salts that its names really have.
 POWER_NAME_USAGE = f"""
-WITH busiest AS (
-    SELECT collect_list(entity_id) AS ids
-    FROM (SELECT entity_id FROM power GROUP BY entity_id ORDER BY count(*) DESC, entity_id LIMIT 20)
-),
-uses AS (
-    SELECT *, pmod(hash(spelling), if(array_contains((TABLE busiest), entity_id), 1000, 1)) AS salt
-    FROM (
-        SELECT entity_id, min(name) AS spelling, count(*) AS powers
-        FROM power
-        GROUP BY entity_id, name COLLATE {COLLATION}
-    )
+WITH uses AS (
+    SELECT entity_id, min(name) AS spelling, count(*) AS powers, pmod(hash(min(name)), 1000) AS salt
+    FROM power
+    GROUP BY entity_id, name COLLATE {COLLATION}
 ),
 owners AS (
-    SELECT entity_id, full_kit, explode(sequence(0, salts - 1)) AS salt
-    FROM (
-        SELECT id AS entity_id,
-               power_count = {FULL_KIT} AND gadget_count = {FULL_KIT} AS full_kit,
-               if(array_contains((TABLE busiest), id), 1000, 1) AS salts
-        FROM entity_statistics
-    )
+    SELECT entity_id, salt, power_count = {FULL_KIT} AND gadget_count = {FULL_KIT} AS full_kit
+    FROM (SELECT DISTINCT entity_id, salt FROM uses)
+    JOIN entity_statistics ON id = entity_id
 ),
 spellings AS (
     SELECT spelling, sum(powers) AS powers, count(*) AS owners, count_if(full_kit) AS full_kits
@@ -49,48 +39,81 @@ GROUP BY spelling COLLATE {COLLATION}
 
 
 def entities_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number and sorted names of the entities in each category, largest category first."""
+    """Number and sorted names of the entities in each category, largest category first.
+
+    Entities without a category form a group shown as ``Unknown``, apart from any category that is
+    really spelled so; ``position`` tells the two apart. ``entities`` joins all names by commas.
+    """
     return views.entities_by_category(read_entities(spark, data_dir))
 
 
 def entities_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number and sorted names of the entities in each tier, in tier order."""
+    """Number and sorted names of the entities in each tier, in tier order.
+
+    Tiers that are not on the ladder come first. The entities without a tier, shown as ``Unknown``,
+    and then any tier that is really spelled so come last.
+    """
     return views.entities_by_tier(read_entities(spark, data_dir))
 
 
 def gadgets_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entity with the number and the names of its gadgets, most gadgets first."""
+    """Every entity with the number and the names of its gadgets, most gadgets first.
+
+    The names are joined by commas in id order. An entity without gadgets has 0 and null.
+    """
     silver = read_silver(spark, data_dir)
     return views.abilities_per_entity(silver.entity, silver.gadget, "gadget")
 
 
 def powers_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entity with the number and the names of its powers, most powers first."""
+    """Every entity with the number and the names of its powers, most powers first.
+
+    The names are joined by commas in id order. An entity without powers has 0 and null.
+    """
     silver = read_silver(spark, data_dir)
     return views.abilities_per_entity(silver.entity, silver.power, "power")
 
 
 def entity_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many powers, gadgets and abilities in all each entity has, largest kit first."""
+    """How many powers, gadgets and abilities in all each entity has, largest kit first.
+
+    One row per stored entity, with zeros if it owns nothing. Abilities whose owner is not stored
+    count for nobody. Most report datasets are built on this view.
+    """
     return views.entity_statistics(read_silver(spark, data_dir))
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue's totals and the time of its last extraction, in one row."""
+    """The catalogue's totals and the time of its last extraction, in one row.
+
+    ``last_update`` comes from the archive, so it is ahead of the totals while a snapshot waits to
+    be loaded. Empty tables give zeros and no time.
+    """
     return views.dashboard_summary(read_silver(spark, data_dir), read_bronze(spark, data_dir))
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's share of all entities, largest first."""
+    """Each category's share of all entities, largest first.
+
+    Entities without a category get no row but belong to the whole, so the shares may add up to less
+    than 100.
+    """
     return views.category_distribution(read_entities(spark, data_dir))
 
 
 def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tier's share of all entities, in tier order."""
+    """Each tier's share of all entities, in tier order.
+
+    Tiers that are not on the ladder come first. Entities without a tier get no row but belong to
+    the whole.
+    """
     return views.tier_distribution(read_entities(spark, data_dir))
 
 
 def gold_adhoc_sql(spark: SparkSession, data_dir: str, sql: str = POWER_NAME_USAGE) -> DataFrame:
-    """Answer ``sql`` over the layers and views; by default, how widely each power name is used."""
+    """Answer ``sql`` over the layers and views; by default, how widely each power name is used.
+
+    The text may name ``bronze``, ``entity``, ``power``, ``gadget`` and the eight views.
+    """
     register_views(read_bronze(spark, data_dir), read_silver(spark, data_dir))
     return spark.sql(sql)

@@ -16,7 +16,11 @@ DEFAULT_MOMENT = datetime(2024, 4, 15)
 
 
 def latest_snapshot_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-entity statistics straight from the latest raw snapshot, with no stored silver."""
+    """Per-entity statistics straight from the latest raw snapshot, with no stored silver.
+
+    Bad pages and entries are passed over. An entity shows its last entry, and an ability counts for
+    the first entity that lists it, as in a load.
+    """
     pages = latest_pages_if_any(read_bronze(spark, data_dir))
     entries = page_entries(pages, ability_fields=["id"])
     return past_states.kit_sizes_of_entries(entries).drop("last_seen")
@@ -25,45 +29,83 @@ def latest_snapshot_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT
 ) -> DataFrame:
-    """Time travel: the per-entity statistics that replaying the archive up to ``moment`` gives."""
+    """Time travel: the per-entity statistics that replaying the archive up to ``moment`` gives.
+
+    Snapshots count by their extraction date, ``moment`` included, and those that a load would
+    refuse are skipped. Entities that have vanished stay; ``last_seen`` dates their last entry.
+    """
     return past_states.catalogue_as_of(read_bronze(spark, data_dir), moment)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entities added, removed or changed between consecutive extractions of a source."""
+    """The entities added, removed or changed between consecutive extractions of a source.
+
+    One row per change, filed under the later snapshot, with the old and the new name, tier and
+    category. A source's first snapshot has nothing to be compared with.
+    """
     return history.snapshot_changes(read_bronze(spark, data_dir))
 
 
 def entity_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every entity, with its period of validity."""
+    """Every version of every entity, with its period of validity.
+
+    Each source has its own history. A version starts whenever name, tier or category changes, also
+    back to earlier values, and outlasts snapshots that miss the entity. ``valid_to`` is null for
+    the current one.
+    """
     return history.entity_versions(read_bronze(spark, data_dir))
 
 
 def dashboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's totals as they would have stood after each archived snapshot."""
+    """The dashboard's totals as they would have stood after each archived snapshot.
+
+    The replay starts from nothing. A snapshot that a load would refuse has ``loaded`` false and
+    repeats the totals before it. Only the numbers of categories and tiers can fall.
+    """
     return past_states.dashboard_history(read_bronze(spark, data_dir))
 
 
 def tier_mix_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tier distribution of every extraction."""
+    """The tier distribution of every extraction.
+
+    Each snapshot of each source stands alone. Entities without a tier get no row but belong to the
+    whole that ``percentage`` refers to.
+    """
     return history.tier_mix(read_bronze(spark, data_dir))
 
 
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rebalancing moves of entities from one tier to another."""
+    """The rebalancing moves of entities from one tier to another.
+
+    One row per source and pair of tiers. A respelling is no move, and sightings without a tier are
+    passed over. ``direction`` is ``up``, ``down``, or ``unranked`` if a tier is not on the ladder.
+    """
     return history.tier_transitions(read_bronze(spark, data_dir))
 
 
 def ability_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The abilities that were renamed, rewritten or moved, which insert-only silver never shows."""
+    """The abilities that were renamed, rewritten or moved, which insert-only silver never shows.
+
+    One row per such ability, with its numbers of distinct names, descriptions, owners and
+    snapshots, and when it was first and last listed. A missing text is no revision.
+    """
     return revisions.ability_revisions(read_bronze(spark, data_dir))
 
 
 def source_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One entity list from every source's latest snapshot, each filling the others' gaps."""
+    """One entity list from every source's latest snapshot, each filling the others' gaps.
+
+    Name, tier and category each come from the most trusted source that has one, which the
+    ``*_source`` columns name. Older snapshots never fill a gap.
+    """
     return enrichment.merge_sources(read_bronze(spark, data_dir))
 
 
 def entity_lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of entities linked, directly or through others, by shared abilities."""
+    """The groups of entities linked, directly or through others, by shared abilities.
+
+    Loads give an ability to its first owner for good, which hides that others listed it too. One
+    row per entity: ``group_id`` is the smallest id of its group, and an entity without links is
+    alone.
+    """
     return lineage_groups(read_bronze(spark, data_dir))

@@ -16,7 +16,7 @@ from rosterlake.plans import loading
 from rosterlake.plans.exporting import export_catalogue, export_reports
 from rosterlake.plans.extraction import extract
 from rosterlake.plans.medallion import run_all
-from rosterlake.plans.publishing import GoldViews, register_views
+from rosterlake.plans.publishing import publish_gold, register_views
 from rosterlake.plans.recovery import rehearse_recovery
 from rosterlake.plans.setup import set_up_layers
 from rosterlake.queries.workspace import RUN_TIME, adopt_tables
@@ -65,42 +65,67 @@ def layers_init(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_extract(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
-    """Archive every sound run of responses; returns all pages, with a digest for the payload."""
+    """Archive every sound run of responses; returns all pages, with a digest for the payload.
+
+    Each run without a failed response becomes one snapshot, numbered after the stored ones and
+    dated by its last response. Refused runs are logged.
+    """
     lake = adopt_tables(spark, data_dir)
     extract(lake, read_table(spark, data_dir, "api_responses"), now)
     return lake.bronze.read().withColumn("payload_md5", F.md5("payload")).drop("payload")
 
 
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the latest snapshot into silver, all or nothing; returns the three tables."""
+    """Merge the latest snapshot into silver, all or nothing; returns the three tables.
+
+    An entity's last entry overwrites its values, and only abilities with a new id are inserted. One
+    corrupt page or invalid entry leaves silver as it was. The tables come stacked, one row per
+    ``kind`` and ``id``.
+    """
     lake = adopt_tables(spark, data_dir)
     loading.load_latest(lake)
     return lake.catalogue().stacked()
 
 
 def silver_mirror_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make silver hold exactly the latest snapshot; returns the three tables."""
+    """Make silver hold exactly the latest snapshot; returns the three tables.
+
+    Unlike a load, this also updates abilities and deletes whatever the snapshot does not list. Rows
+    that stay keep their ``created_at``.
+    """
     lake = adopt_tables(spark, data_dir)
     loading.mirror_latest(lake)
     return lake.catalogue().stacked()
 
 
 def silver_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild silver from every loadable snapshot of the archive; returns the three tables."""
+    """Rebuild silver from every loadable snapshot of the archive; returns the three tables.
+
+    The outcome, audit times included, is that of loading the snapshots one by one into empty
+    tables.
+    """
     lake = adopt_tables(spark, data_dir)
     loading.replay(lake)
     return lake.catalogue().stacked()
 
 
 def silver_replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild silver from the archive, setting only bad records aside; returns the three tables."""
+    """Rebuild silver from the archive, setting only bad records aside; returns the three tables.
+
+    Corrupt pages, invalid entries and abilities without id go to the ``quarantine`` table with
+    their place and reason, and the rest of their snapshot loads.
+    """
     lake = adopt_tables(spark, data_dir)
     loading.replay_with_quarantine(lake)
     return lake.catalogue().stacked()
 
 
 def silver_load_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interrupt a load and restart it: the rows a reader sees, and those the load ``touched``."""
+    """Interrupt a load and restart it: the rows a reader sees, and those the load ``touched``.
+
+    One row per phase and table. If commits are sound, ``stopped`` equals ``before``, and
+    ``resumed`` and ``repeated`` both equal an undisturbed load.
+    """
     root = scratch_folder(spark, "layers")
     snapshot = latest_snapshot(adopt_tables(spark, data_dir, root).bronze.read())
     touched = (F.col("updated_at") == time_literal(snapshot.extraction_date)).cast("bigint")
@@ -113,10 +138,13 @@ def silver_load_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the gold views, replace them, and read each by name for its control totals."""
+    """Publish the gold views, replace them, and read each by name for its control totals.
+
+    One row per view, with its ``row_count`` and the ``total`` of its column in ``VIEW_MEASURES``.
+    """
     lake = adopt_tables(spark, data_dir)
-    GoldViews(lake)
-    GoldViews(lake).verify()
+    publish_gold(lake)
+    publish_gold(lake).verify()
     measures = {
         (view,): spark.sql(f"SELECT {column} FROM {view}") for view, column in VIEW_MEASURES.items()
     }
@@ -124,7 +152,11 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_export(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
-    """Export the report datasets in every format; returns the control totals of the files."""
+    """Export the report datasets in every format; returns the control totals of the files.
+
+    One row per dataset and format, with the ``total`` of its column in ``DATASET_MEASURES``. An
+    empty dataset is not ``written``.
+    """
     register_views(read_bronze(spark, data_dir), read_silver(spark, data_dir))
     export = export_reports(spark, scratch_folder(spark, "reports"), now)
     measures = {}
@@ -138,12 +170,20 @@ def report_export(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME)
 
 
 def medallion_run(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
-    """Run extraction, load, gold views and reports in order; returns the summary report."""
+    """Run extraction, load, gold views and reports in order; returns the summary report.
+
+    Each stage works on what the one before has stored. If the load is refused, the report describes
+    the unchanged silver.
+    """
     responses = read_table(spark, data_dir, "api_responses")
     return run_all(adopt_tables(spark, data_dir), responses, scratch_folder(spark, "reports"), now)
 
 
 def catalogue_export(spark: SparkSession, data_dir: str, run_length: int = RUN_LENGTH) -> DataFrame:
-    """Write silver as JSON documents of the source's shape; returns the entries read back."""
+    """Write silver as JSON documents of the source's shape; returns the entries read back.
+
+    An entry holds at most ``run_length`` abilities of each kind, and a longer kit goes on in
+    further entries, numbered by ``entry_no``. Loading the files gives back the catalogue.
+    """
     folder = scratch_folder(spark, "catalogue")
     return exported_entries(export_catalogue(read_silver(spark, data_dir), folder, run_length))

@@ -16,12 +16,18 @@ def _kits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pie-chart data: each category's share of the entities, the uncategorised included."""
+    """Pie-chart data: each category's share of the entities, the uncategorised included.
+
+    ``share`` is the slice's caption: a percentage as text with one decimal.
+    """
     return reports.category_share(read_entities(spark, data_dir))
 
 
 def tier_colours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bar-chart data: entities per tier in tier order, with each tier's colour."""
+    """Bar-chart data: entities per tier in tier order, with each tier's colour.
+
+    ``tier_tag`` is looked up by the exact shown spelling; any other tier is grey.
+    """
     return reports.tagged_tiers(read_entities(spark, data_dir))
 
 
@@ -31,7 +37,11 @@ def dominant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_name_previews(spark: SparkSession, data_dir: str, names: int = 20) -> DataFrame:
-    """Every category and tier with its full count and its first ``names`` names."""
+    """Every category and tier with its full count and its first ``names`` names.
+
+    This stands in for the two roster views where their lists would be too long to use. ``omitted``
+    counts the names left out.
+    """
     return reports.group_name_previews(read_entities(spark, data_dir), names)
 
 
@@ -41,7 +51,10 @@ def tier_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_report(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
-    """The summary report's figures: totals, freshness, abilities per entity and report time."""
+    """The summary report's figures: totals, freshness, abilities per entity and report time.
+
+    One row. The two averages are text with two decimals, and null without entities.
+    """
     summary = views.dashboard_summary(read_silver(spark, data_dir), read_bronze(spark, data_dir))
     return reports.summary_report(summary, now)
 
@@ -62,7 +75,10 @@ def full_kit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_entities(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    """The ``k`` entities with the most abilities."""
+    """The ``k`` entities with the most abilities.
+
+    Ties go by name, then by id, so there are never more than ``k`` rows.
+    """
     return reports.top_entities(_kits(spark, data_dir), k)
 
 
@@ -72,35 +88,58 @@ def top_entities_per_category(spark: SparkSession, data_dir: str, k: int = 10) -
 
 
 def entity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entity's place by abilities, by powers and by gadgets."""
+    """Every entity's place by abilities, by powers and by gadgets.
+
+    The three positions are the row numbers of the three sorted per-entity views.
+    """
     return reports.entity_ranking(_kits(spark, data_dir))
 
 
 def avg_abilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean number of abilities for each combination of tier and category."""
+    """The mean number of abilities for each combination of tier and category.
+
+    Entities that lack either label are left out, and those without abilities count as 0.
+    """
     return balance.average_abilities(_kits(spark, data_dir))
 
 
-def abilities_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heatmap's full tier-by-category matrix, one row per cell, empty cells included."""
-    return balance.heatmap_cells(avg_abilities(spark, data_dir))
+def abilities_pivot(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
+    """The heatmap's full tier-by-category matrix of mean abilities; an empty cell is null.
+
+    It has one row per cell, with its ``row_no`` and ``column_no``. If ``wide`` is set, it has one
+    row per tier and one column per category instead.
+    """
+    averages = avg_abilities(spark, data_dir)
+    return balance.heatmap(averages) if wide else balance.heatmap_cells(averages)
 
 
 def abilities_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heatmap's matrix in wide form: one row per tier and one column per category."""
-    return balance.heatmap(avg_abilities(spark, data_dir))
+    return abilities_pivot(spark, data_dir, wide=True)
 
 
 def kit_completeness_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kit completeness by tier and category, with subtotals and a grand total."""
+    """Kit completeness by tier and category, with subtotals and a grand total.
+
+    ``level`` names what a row is grouped by, which tells a subtotal's null from a missing label.
+    ``full_both`` counts the complete kits and ``empty_kits`` the entities without any ability.
+    """
     return balance.completeness_cube(_kits(spark, data_dir))
 
 
 def kit_balance_outliers(spark: SparkSession, data_dir: str, min_deviation: float = 2) -> DataFrame:
-    """The entities whose kit is much larger or smaller than usual for their tier and category."""
+    """The entities whose kit is much larger or smaller than usual for their tier and category.
+
+    ``deviation`` is the distance from ``peer_median``, the exact median of the entities that share
+    both labels. It must reach ``min_deviation`` in either direction.
+    """
     return balance.kit_outliers(_kits(spark, data_dir), min_deviation)
 
 
 def kit_size_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each heatmap cell's mean kit size against the size expected from its two labels."""
+    """Each heatmap cell's mean kit size against the size expected from its two labels.
+
+    ``expected`` is the least-squares fit of one effect per tier plus one per category. A cell whose
+    ``observed`` mean is far from it is out of balance.
+    """
     return effects.kit_size_model(_kits(spark, data_dir))

@@ -26,14 +26,22 @@ from rosterlake.sources.tables import (
 
 
 def entity_upsert(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
-    """Upsert all staged entities as one load; returns the table with each row's ``action``."""
+    """Upsert all staged entities as one load; returns the table with each row's ``action``.
+
+    Invalid rows are set aside and logged. Of an id's other rows the newest wins, even with null
+    values. The action is ``inserted``, ``updated`` or ``unchanged``.
+    """
     staged = read_table(spark, data_dir, "staged_entity")
     result = staging.upsert_staged_entities(adopt_tables(spark, data_dir), staged, now)
     return result.entities.drop("change_count")
 
 
 def entity_audit_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the staged entities batch by batch; returns the table with each row's changes."""
+    """Upsert the staged entities batch by batch; returns the table with each row's changes.
+
+    Each batch is a load at its own extraction date, so the audit columns tell when a change
+    happened. ``change_count`` is the number of batches that changed the row after its insert.
+    """
     staged = read_table(spark, data_dir, "staged_entity")
     result = staging.upsert_staged_entities(adopt_tables(spark, data_dir), staged)
     return result.entities.drop("action")
@@ -42,25 +50,39 @@ def entity_audit_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def ability_insert_ignore(
     spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Add the unseen staged powers and gadgets; returns both tables with the new rows marked."""
+    """Add the unseen staged powers and gadgets; returns both tables with the new rows marked.
+
+    Rows without id or without a known owner are skipped. Of a new id's other rows the oldest wins,
+    and no stored row ever changes.
+    """
     lake = adopt_tables(spark, data_dir)
     return staging.insert_staged_abilities(lake, read_staged(spark, data_dir), now)
 
 
 def ability_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct staged ability row, adjusted to silver's rules, and what that took."""
+    """Each distinct staged ability row, adjusted to silver's rules, and what that took.
+
+    ``outcome`` is ``dropped`` (no id or no owner), ``name_filled``, ``name_cut`` or ``kept``.
+    """
     staged = read_staged(spark, data_dir).abilities().drop("extraction_date")
     return merge.coerce_abilities(staged.distinct())
 
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the requested entities with their abilities; returns what remains of the tables."""
+    """Delete the requested entities with their abilities; returns what remains of the tables.
+
+    Requests for unknown entities do nothing, and repeated ones act once.
+    """
     requests = read_table(spark, data_dir, "entity_removals")
     return staging.delete_entities(adopt_tables(spark, data_dir), requests).stacked()
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the per-category counts, update them from the staged rows, and show the movements."""
+    """Store the per-category counts, update them from the staged rows, and show the movements.
+
+    One row per category. ``count_before`` plus ``inserted`` plus ``moved_in`` less ``moved_out``
+    gives ``count_after``, which equals a full recount.
+    """
     stored = read_entities(spark, data_dir)
     counts = open_counts(stored, scratch_folder(spark, "counts"))
     refreshed = apply_load(counts.current(), read_table(spark, data_dir, "staged_entity"))
@@ -68,7 +90,10 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged value that breaks a required-value or maximum-length rule."""
+    """Every staged value that breaks a required-value or maximum-length rule.
+
+    One row per table, staged row and column; the ``rule`` is ``not_null`` or ``max_length``.
+    """
     violations = {
         f"staged_{name}": checks.column_violations(
             rows, ABILITY_RULES if name in KINDS else ENTITY_RULES
@@ -79,7 +104,10 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that occur more than once within a staged batch, and in how many versions."""
+    """The ids that occur more than once within a staged batch, and in how many versions.
+
+    A ``version_count`` of 1 means harmless copies; anything more is a conflict.
+    """
     violations = {
         f"staged_{name}": checks.repeated_keys(
             rows, ["extraction_date", "id"], ABILITY_VALUES if name in KINDS else ENTITY_VALUES
@@ -90,7 +118,11 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged powers and gadgets whose owner is neither stored nor staged."""
+    """The staged powers and gadgets whose owner is neither stored nor staged.
+
+    The ``reason`` is ``null_owner`` or ``unknown_owner``. A staged owner counts even if it is
+    invalid.
+    """
     staged = read_staged(spark, data_dir)
     owners = read_entities(spark, data_dir).select("id").union(staged.entity.select("id"))
     abilities = staged.abilities().select("kind", "stage_id", "id", "entity_id")
@@ -98,11 +130,18 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_cardinality(spark: SparkSession, data_dir: str, limit: int = FULL_KIT) -> DataFrame:
-    """The entities with more than two powers or more than two gadgets."""
+    """The entities with more than two powers or more than two gadgets.
+
+    Loads do not enforce this ``limit``, so the check only reports.
+    """
     return checks.oversized_kits(kit_sizes(read_silver(spark, data_dir)), limit)
 
 
 def silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is missing, stale or different in silver when it is held against the latest snapshot."""
+    """What is missing, stale or different in silver when it is held against the latest snapshot.
+
+    One row per ``kind`` and ``id`` that disagrees. The ``finding`` is ``not_stored``, ``stale``, or
+    ``differs`` with the ``differing_columns``. Nothing is changed.
+    """
     pages = latest_pages_if_any(read_bronze(spark, data_dir))
     return checks.reconcile(read_silver(spark, data_dir), pages)

@@ -21,7 +21,10 @@ FILES_PER_BATCH = 5000
 
 
 def silver_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Merge the snapshots into silver in their order of arrival; returns the three tables."""
+    """Merge the snapshots into silver in their order of arrival; returns the three tables.
+
+    A snapshot is skipped if a load would refuse it, or if one with a later date arrived before it.
+    """
     root = folder or scratch_folder(spark, "layers")
     try:
         lake = Lakehouse.open(spark, root)
@@ -33,14 +36,21 @@ def silver_stream(spark: SparkSession, data_dir: str, folder: str | None = None)
 def stream_response_landing(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Land sound responses and quarantine failed ones; returns each run's tally."""
+    """Land sound responses and quarantine failed ones; returns each run's tally.
+
+    Each response is handled once, however late its copy comes. A run is ``archivable`` as long as
+    none of its responses was rejected.
+    """
     responses = stream_table(spark, data_dir, "api_responses", FILES_PER_BATCH)
     job = land_responses(responses, folder or scratch_folder(spark, "landing"))
     return landed_runs(job.finish())
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Responses, timeouts and HTTP errors per source and hour."""
+    """Responses, timeouts and HTTP errors per source and hour.
+
+    A response counts once, in the hour in which it was fetched, however late it arrives.
+    """
     responses = stream_table(spark, data_dir, "api_responses", FILES_PER_BATCH)
     job = watch_fetch_health(responses, folder or scratch_folder(spark, "health"))
     return job.finish().read("hourly")
@@ -49,7 +59,10 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, folder: str | None =
 def stream_category_distribution(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """The category distribution of the stored entities after the staged rows have streamed in."""
+    """The category distribution of the stored entities after the staged rows have streamed in.
+
+    An entity is in the category of its newest row, so a late row never undoes a newer one.
+    """
     job = track_categories(
         read_entities(spark, data_dir),
         stream_table(spark, data_dir, "staged_entity", FILES_PER_BATCH),
@@ -61,7 +74,10 @@ def stream_category_distribution(
 def stream_new_abilities(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """One announcement for each power or gadget that is new to the catalogue."""
+    """One announcement for each power or gadget that is new to the catalogue.
+
+    The first row to arrive is announced, and is never revised or repeated.
+    """
     job = announce_new_abilities(
         read_silver(spark, data_dir).abilities(),
         stream_staged(spark, data_dir).abilities(),
@@ -73,7 +89,10 @@ def stream_new_abilities(
 def stream_orphan_abilities(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """The staged ability rows for which no owner row of the same batch has arrived."""
+    """The staged ability rows for which no owner row of the same batch has arrived.
+
+    It does not matter which of the two arrives first: an ability waits for as long as it takes.
+    """
     staged = stream_staged(spark, data_dir, FILES_PER_BATCH)
     job = watch_orphans(staged, folder or scratch_folder(spark, "orphans"))
     return job.finish().read("unmatched")

@@ -11,12 +11,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.model import PAGE, union_all
+from rosterlake.model import BIGINT, PAGE, STRING, schema, union_all
+from rosterlake.sources.formats import Table
 from rosterlake.sources.paths import StoragePath
-from rosterlake.sources.store import Table
 
 _ADOPTED = "_adopted"
 _PAGES = Table(PAGE)
+_ORIGINS = Table(schema(snapshot_id=BIGINT, page_no=BIGINT, source=STRING, run_id=BIGINT))
 
 
 class Archive:
@@ -35,9 +36,13 @@ class Archive:
         """The folders that hold the archive, oldest first."""
         return self._adopted_paths() + [(self.root / name).uri for name in self.root.children()]
 
-    def read(self, paths: list[str] | None = None) -> DataFrame:
-        """Every page archived so far, or as of an earlier answer of ``paths``."""
-        return _PAGES.scan(self.spark, self.paths() if paths is None else paths)
+    def read(self) -> DataFrame:
+        """Every page archived so far."""
+        return _PAGES.scan(self.spark, self.paths())
+
+    def origins(self, paths: list[str]) -> DataFrame:
+        """The pages in ``paths`` without payloads, but with the ``run_id`` of extracted ones."""
+        return _ORIGINS.scan(self.spark, paths)
 
     def stream(self) -> DataFrame:
         """The pages archived so far and from now on. A micro-batch holds only whole appends."""
@@ -52,8 +57,7 @@ class Archive:
         """
         number = len(self.paths() if after is None else after)
         draft = self.root / f"_draft-{uuid.uuid4().hex}"
-        ordered = pages.select(*PAGE.names).sortWithinPartitions("snapshot_id")
-        ordered.write.parquet(draft.uri)
+        _PAGES.write(pages.sortWithinPartitions("snapshot_id"), draft.uri)
         draft.move_to(self.root / f"append-{number:08d}")
         self.on_change()
 

@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from rosterlake.sources.concurrency import map_concurrently
+from rosterlake.sources.formats import Table
 from rosterlake.sources.paths import StoragePath
 
 # What a job notes with a commit, such as how far it has got. Later commits carry it along.
@@ -25,54 +25,6 @@ Properties = Mapping[str, Any]
 
 COMPACTION_FAN_IN = 16
 
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
-# Options under which every value comes back from a file exactly as it was written.
-FORMAT_OPTIONS: dict[str, dict[str, str]] = {
-    "parquet": {},
-    "csv": {
-        "header": "true",
-        "multiLine": "true",
-        "lineSep": "\n",
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": _TIME_FORMAT,
-    },
-    "json": {"timestampNTZFormat": _TIME_FORMAT},
-    "text": {},
-}
-
-# CSV holds null as nothing and the empty text as "". The reader keeps the two apart only if its
-# stand-in for null is something else; this one is a Unicode noncharacter.
-_READ_OPTIONS = {"nullValue": "\uffff"}
-
-
-@dataclass(frozen=True)
-class Table:
-    """The columns and the file format of a stored table."""
-
-    schema: StructType
-    file_format: str = "parquet"
-
-    def scan(self, spark: SparkSession, paths: list[str]) -> DataFrame:
-        """The rows in ``paths``. Without paths, a frame that the optimizer knows to be empty."""
-        options = FORMAT_OPTIONS[self.file_format] | _READ_OPTIONS
-        rows = spark.read.load(paths, self.file_format, self.schema, **options)
-        return rows if paths else rows.limit(0)
-
-    def stream(
-        self, spark: SparkSession, path: str, files_per_batch: int | None = None
-    ) -> DataFrame:
-        """The files that ``path`` has and gets as a stream, oldest first."""
-        options = FORMAT_OPTIONS[self.file_format] | _READ_OPTIONS
-        if files_per_batch:
-            options["maxFilesPerTrigger"] = str(files_per_batch)
-        # The file source takes a single file only when it is named by a pattern.
-        parent, slash, name = path.rpartition("/")
-        pattern = f"{parent}{slash}{{{name}}}"
-        return spark.readStream.load(pattern, self.file_format, self.schema, **options)
-
 
 @dataclass(frozen=True)
 class Version:
@@ -199,8 +151,7 @@ class TableStore:
 
     def write_folder(self, table: str, rows: DataFrame, folder: str) -> None:
         """Write rows of ``table`` to a new folder, which readers see once a commit lists it."""
-        file_format = self.tables[table].file_format
-        rows.write.options(**FORMAT_OPTIONS[file_format]).save(self.locate(folder), file_format)
+        self.tables[table].write(rows, self.locate(folder))
 
     def _publish(
         self, base: Version, folders: Mapping[str, list[str]], properties: Properties

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake import model
 from rosterlake.model import Catalogue
-from rosterlake.sources.store import Table
+from rosterlake.sources.formats import Table
 
 SCHEMAS = {
     "api_responses": model.RESPONSE,

@@ -8,9 +8,10 @@ from rosterlake.functions.rules import storable_name
 from rosterlake.model import BIGINT, STRING, TIMESTAMP, Catalogue, schema, union_tagged
 from rosterlake.operators.joins import Lookup
 from rosterlake.operators.ordering import first_per_key
-from rosterlake.plans.category_counts import apply_load, open_counts
+from rosterlake.plans.category_counts import apply_load, open_counts, publish_distribution
+from rosterlake.sources.formats import Table
 from rosterlake.sources.scratch import cached
-from rosterlake.sources.store import Properties, Table, TableStore, Version
+from rosterlake.sources.store import Properties, TableStore, Version
 from rosterlake.streaming.incremental import RunningJob, start_job, within_range
 
 _ANNOUNCEMENT = schema(
@@ -30,11 +31,20 @@ ANNOUNCEMENT_TABLES = {"announcements": Table(_ANNOUNCEMENT)}
 ORPHAN_TABLES = {"owners": Table(_OWNER), "unmatched": Table(_ORPHAN)}
 
 
+def _update_distribution(base: Version, batch: DataFrame, progress: Properties) -> None:
+    # A crash between the two commits does no harm, since a load can be applied twice.
+    publish_distribution(apply_load(base, batch), progress)
+
+
 def track_categories(
     stored: DataFrame, staged: DataFrame, folder: str, every: str | None = None
 ) -> RunningJob:
     """Keep ``distribution`` current while ``staged`` rows change the ``stored`` entities."""
-    return start_job("track_categories", staged, open_counts(stored, folder), apply_load, every)
+    store = open_counts(stored, folder)
+    start = store.current()
+    if not start.paths("distribution"):
+        publish_distribution(start)
+    return start_job("track_categories", staged, store, _update_distribution, every)
 
 
 def announce_new_abilities(

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rosterlake.functions.aggregates import sums
 from rosterlake.model import BIGINT, DOUBLE, RESPONSE, STRING, TIMESTAMP, schema, union_all
 from rosterlake.operators.responses import reject_reason
+from rosterlake.sources.formats import Table
 from rosterlake.sources.scratch import cached
-from rosterlake.sources.store import Properties, Table, TableStore, Version
+from rosterlake.sources.store import Properties, TableStore, Version
 from rosterlake.streaming.incremental import RunningJob, start_job, within_range
 
 LANDING_TABLES = {

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from rosterlake.cli import main
-from tests.support import bag, entry
+from rosterlake.sources.lakehouse import Lakehouse
+from rosterlake.sources.tables import table_path
+from tests.support import bag, day, entry, write_tables
 
 
 def test_every_stage_runs_alone(spark, tmp_path, root, capsys):
@@ -34,3 +38,38 @@ def test_loading_an_empty_archive_fails_with_a_message(lake, root, caplog):
 def test_a_query_runs_by_name(spark, sample_dir, capsys):
     assert main(["query", "full_kit_counts", sample_dir]) == 0
     assert "full_both" in capsys.readouterr().out
+
+
+def test_a_query_takes_its_parameters_as_options(spark, sample_dir, tmp_path):
+    answer = str(tmp_path / "answer")
+    assert main(["query", "top_entities", sample_dir, "--k", "3", "--output", answer]) == 0
+    assert bag(spark.read.parquet(answer).select("rank")) == bag([(1,), (2,), (3,)])
+
+
+def test_staged_rows_and_removals_reach_adopted_tables(spark, tmp_path, root):
+    data_dir = write_tables(
+        tmp_path,
+        silver_entity=[(1, "Ada")],
+        silver_power=[(10, 1, "Dash")],
+        staged_entity=[(1, day(1), 2, "Zed")],
+        staged_gadget=[(1, day(1), 20, 2, "Hook")],
+        entity_removals=[(1, 1, day(2))],
+    )
+    assert main(["adopt", root, data_dir]) == 0
+    assert main(["merge", root, data_dir]) == 0
+    assert main(["remove", root, table_path(data_dir, "entity_removals")]) == 0
+    remaining = Lakehouse.open(spark, root).catalogue().stacked()
+    assert bag(remaining.select("kind", "name")) == bag([("entity", "Zed"), ("gadget", "Hook")])
+
+
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["publish", "--sql", "SELECT nickname FROM entity"], "nickname"),
+        (["extract", "--landing", "no-such-folder"], "no-such-folder"),
+        (["adopt", "no-such-folder"], "no table to adopt"),
+    ],
+)
+def test_a_mistake_fails_with_a_message(lake, root, caplog, arguments, message):
+    assert main([arguments[0], root, *arguments[1:]]) == 1
+    assert message in caplog.text

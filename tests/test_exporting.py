@@ -9,7 +9,12 @@ import pytest
 
 from rosterlake.model import KINDS, PAGE, RESPONSE
 from rosterlake.operators import reports, views
-from rosterlake.plans.exporting import REPORT_FORMATS, export_catalogue, export_reports
+from rosterlake.plans.exporting import (
+    REPORT_FORMATS,
+    export_catalogue,
+    export_reports,
+    open_reports,
+)
 from rosterlake.plans.medallion import run_all
 from rosterlake.plans.publishing import register_views
 from rosterlake.queries import jobs
@@ -28,10 +33,16 @@ def test_formats_agree_and_a_later_export_replaces_everything(spark, awkward_dir
     register_views(frame(spark, PAGE, []), catalogue(spark, entities=[(1, "Ada")]))
     export = export_reports(spark, root, day(2), formats=["csv"])
     assert bag(export.read("ability_points/csv")) == bag([("Ada", 0, 0, 0)])
+    assert bag(open_reports(spark, root).read("ability_points/csv")) == bag([("Ada", 0, 0, 0)])
     assert not export.paths("abilities_pivot/csv") and not export.paths("ability_points/json")
     assert not list(Path(root, "abilities_pivot", "csv").glob("000002-*"))
 
 
+def test_opening_reports_that_were_never_exported_fails(spark, root):
+    with pytest.raises(FileNotFoundError, match="No reports"):
+        open_reports(spark, root)
+
+
 @pytest.mark.parametrize("run_length", [1, 2, 100])
 def test_exported_entries_split_kits_into_runs(spark, awkward_dir, as_if_large, run_length):
     abilities = {kind: sorted(table_rows(awkward_dir, f"silver_{kind}")) for kind in KINDS}

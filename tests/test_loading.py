@@ -66,6 +66,19 @@ def test_extraction_numbers_sound_runs_and_reports_the_others(spark, lake, caplo
     assert "Run refused: run_id=8" in caplog.text
 
 
+def test_extraction_passes_over_archived_runs_unless_they_have_grown(spark, lake):
+    responses = [(1, 7, "a", day(1), 200, "{}"), (2, 8, "a", day(2), 200, "{}")]
+    extract(lake, frame(spark, RESPONSE, responses), day(9))
+    assert extract(lake, frame(spark, RESPONSE, responses * 2), day(10)).isEmpty()
+
+    responses += [(3, 8, "a", day(2), 200, "{}"), (4, 9, "a", day(3), 200, "{}")]
+    runs = extract(lake, frame(spark, RESPONSE, responses), day(11))
+    assert bag(runs.select("run_id", "snapshot_id")) == bag([(8, 3), (9, 4)])
+    assert bag(lake.bronze.read().select("snapshot_id", "page_no")) == bag(
+        [(1, 1), (2, 2), (3, 2), (3, 3), (4, 4)]
+    )
+
+
 def test_last_entity_wins_first_ability_wins_and_a_rerun_changes_nothing(lake):
     for number, entries in enumerate([FIRST, SECOND], 1):
         archive(lake, snapshot(number, day(number), entries))

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from rosterlake.model import BIGINT, schema
 from rosterlake.operators.joins import Lookup, fits_broadcast
 from rosterlake.operators.ordering import with_group_places, with_positions
+from rosterlake.operators.spreading import spread
+from rosterlake.operators.words import occurrences, with_words
 from rosterlake.queries import archive, gold, history, reports, staging
+from rosterlake.sources.tables import read_silver
 from tests.support import bag, frame, physical_plan, session_settings
 
 
@@ -73,6 +76,20 @@ def test_statistics_read_only_the_owner_of_each_ability(spark, sample_dir):
     assert "Expand" not in plan
 
 
+def test_descriptions_are_tokenised_once(spark, sample_dir):
+    texts = with_words(read_silver(spark, sample_dir).abilities())
+    assert physical_plan(occurrences(texts, "id")).count("regexp_extract_all") == 1
+
+
+def test_only_a_scan_that_would_leave_cores_idle_is_redistributed(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(1000 * cores, numPartitions=cores)
+    assert spread(wide, "id") is wide
+    for narrow in (wide.where("id < 1000"), spark.range(1000, numPartitions=1)):
+        assert bag(spread(narrow, "id")) == bag(narrow)
+        assert largest_share(spread(narrow, "id")) < 2 / cores
+
+
 def test_the_choice_of_snapshot_reaches_the_scan(spark, sample_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(archive.bronze_latest(spark, sample_dir))

@@ -11,10 +11,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rosterlake.model import BIGINT, ENTITY, PAGE, RESPONSE, STRING, TIMESTAMP, schema
+from rosterlake.sources.formats import Table
 from rosterlake.sources.lakehouse import Lakehouse
 from rosterlake.sources.landing import landed_responses, read_landing, write_landing
 from rosterlake.sources.scratch import CHECKPOINT_DIR, scratch_folder
-from rosterlake.sources.store import Table, TableStore
+from rosterlake.sources.store import TableStore
 from tests.support import bag, day, frame, snapshot
 
 NUMBERS = {"left": Table(schema(id=BIGINT)), "right": Table(schema(id=BIGINT))}

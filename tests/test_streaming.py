@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from rosterlake.model import BIGINT, PAGE, schema
 from rosterlake.queries import streams, streams_sql
+from rosterlake.sources.formats import Table
 from rosterlake.sources.lakehouse import Lakehouse
-from rosterlake.sources.store import Table, TableStore
+from rosterlake.sources.store import TableStore
 from rosterlake.sources.tables import SCHEMAS, read_silver, stream_table, table_path
 from rosterlake.streaming.incremental import start_job
 from rosterlake.streaming.responses import watch_fetch_health
@@ -94,6 +96,16 @@ def test_a_batch_is_applied_once_despite_a_crash(spark, tmp_path, root, crash_af
     assert bag(start_job("record", requests, store, record).finish().read("seen")) == bag([(7,)])
 
 
+def test_a_file_that_turns_up_years_late_is_still_taken(spark, tmp_path, root):
+    deliver(tmp_path, "api_responses", [(1, 1, "a", day(9), 200)])
+    streams.stream_fetch_health(spark, str(tmp_path), root)
+
+    late = Path(table_path(str(tmp_path), "api_responses"), "late.parquet")
+    pq.write_table(arrow_table(SCHEMAS["api_responses"], [(2, 1, "a", day(9), 200)]), late)
+    os.utime(late, (0, 0))
+    assert streams.stream_fetch_health(spark, str(tmp_path), root).first().responses == 2
+
+
 def test_a_running_job_keeps_its_table_current(spark, tmp_path, root):
     deliver(tmp_path, "api_responses", [(1, 1, "a", day(9), 200, "{}")])
     responses = stream_table(spark, str(tmp_path), "api_responses", files_per_batch=1)

@@ -7,7 +7,7 @@ import pytest
 from rosterlake.model import ENTITY, PAGE
 from rosterlake.operators import balance, reports, views
 from rosterlake.plans.loading import load_latest
-from rosterlake.plans.publishing import GoldViews
+from rosterlake.plans.publishing import publish_gold
 from rosterlake.sources.lakehouse import Lakehouse
 from tests.support import bag, catalogue, day, entry, frame, in_order, snapshot
 
@@ -105,7 +105,7 @@ def test_long_lists_stay_whole_and_sorted_across_partitions(spark, as_if_large):
 
 
 def test_published_views_follow_loads_from_this_handle_and_from_others(spark, lake, root):
-    gold = GoldViews(lake)
+    gold = publish_gold(lake)
     assert tuple(gold.verify()) == (0, 0, 0, 0, 0, None)
 
     lake.bronze.append(frame(spark, PAGE, snapshot(1, day(1), [entry(1, powers=[(7,)])])))
