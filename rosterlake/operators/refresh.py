@@ -40,7 +40,8 @@ def category_updates(assignments: DataFrame, staged: DataFrame) -> DataFrame:
     columns = ["id", "category", *STAGE_ORDER]
     arrival = F.struct(*STAGE_ORDER)
     winners = last_per_key(staged.where(IS_VALID_ENTITY).select(columns), ["id"], STAGE_ORDER)
-    known = last_per_key(assignments.join(winners, "id", "left_semi"), ["id"], STAGE_ORDER)
+    touched = assignments.select(columns).join(winners, "id", "left_semi")
+    known = last_per_key(touched, ["id"], STAGE_ORDER)
     replaced = known.select("id", F.col("category").alias("old_category"), arrival.alias("since"))
     return (
         winners.join(replaced, "id", "left")

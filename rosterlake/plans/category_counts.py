@@ -8,13 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rosterlake.model import BIGINT, DOUBLE, STRING, TIMESTAMP, schema, union_all
+from rosterlake.model import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, schema, union_all
 from rosterlake.operators import refresh
 from rosterlake.sources.formats import Table
-from rosterlake.sources.scratch import cached
 from rosterlake.sources.store import Properties, TableStore, Version
 
-_ASSIGNMENT = schema(id=BIGINT, category=STRING, extraction_date=TIMESTAMP, stage_id=BIGINT)
+_ASSIGNMENT = schema(
+    id=BIGINT,
+    category=STRING,
+    extraction_date=TIMESTAMP,
+    stage_id=BIGINT,
+    is_new=BOOLEAN,
+    old_category=STRING,
+)
 
 TABLES = {
     "assignments": Table(_ASSIGNMENT),
@@ -40,15 +46,13 @@ def apply_load(base: Version, staged: DataFrame) -> Version:
     A row counts only if it is newer than what is known of its id, so repeated and late rows, and
     whole loads applied twice, change nothing.
     """
-    with cached(refresh.category_updates(base.read("assignments"), staged)) as updates:
-        return base.store.commit(
-            base,
-            append={"assignments": updates.select(*_ASSIGNMENT.names)},
-            replace={"counts": refresh.updated_counts(base.read("counts"), updates)},
-        )
+    updates = refresh.category_updates(base.read("assignments"), staged)
+    pending = base.store.prepare(base, append={"assignments": updates})
+    counts = refresh.updated_counts(base.read("counts"), pending.written_since(base, "assignments"))
+    return base.store.commit(pending, replace={"counts": counts})
 
 
-def publish_distribution(base: Version, properties: Properties | None = None) -> Version:
+def publish_distribution(base: Version, properties: Properties) -> Version:
     """Store each category's count and share, as the stored counts give them."""
     distribution = refresh.group_distribution(base.read("counts"))
     return base.store.commit(base, replace={"distribution": distribution}, properties=properties)

@@ -21,7 +21,7 @@ from rosterlake.operators.nesting import RUN_LENGTH, catalogue_documents
 from rosterlake.plans.notices import logger
 from rosterlake.sources.concurrency import map_concurrently
 from rosterlake.sources.formats import Table
-from rosterlake.sources.scratch import cached
+from rosterlake.sources.scratch import cached, materialize
 from rosterlake.sources.store import TableStore, Version
 
 REPORT_FORMATS = ("parquet", "csv", "json")
@@ -79,22 +79,21 @@ def export_reports(
     Each dataset is computed once and written in every format, as the table ``<dataset>/<format>``
     of the returned version. An empty dataset gets no files.
     """
+    # Repartitioning lets the optimizer drop the view's sort, which no dataset needs.
+    kits = materialize(spark.table("entity_statistics").repartition("id"), "kits")
+    planned = report_datasets(kits, spark.table("dashboard_summary"), generated_at)
+    columns = {name: rows.schema.jsonValue() for name, rows in planned.items()}
+    base = _report_store(spark, folder, columns).current()
+
     with ExitStack() as stack:
-        # Repartitioning lets the optimizer drop the view's sort, which no dataset needs.
-        kits = stack.enter_context(cached(spark.table("entity_statistics").repartition("id")))
-        planned = report_datasets(kits, spark.table("dashboard_summary"), generated_at)
         datasets = [stack.enter_context(cached(rows)) for rows in planned.values()]
         contents = map_concurrently(spark, _in_few_files, datasets)
-        tables = {
+        tables = dict.fromkeys(base.folders) | {
             f"{name}/{file_format}": content
             for name, content in zip(planned, contents, strict=True)
             for file_format in formats
         }
-        columns = {name: rows.schema.jsonValue() for name, rows in planned.items()}
-        base = _report_store(spark, folder, columns).current()
-        export = base.store.commit(
-            base, replace=dict.fromkeys(base.folders) | tables, properties={"columns": columns}
-        )
+        export = base.store.commit(base, replace=tables, properties={"columns": columns})
     _log_locations(export)
     return export
 

@@ -53,7 +53,7 @@ class LoadResult:
 def log_lines(entries: DataFrame, if_faulty: str = "refused") -> DataFrame:
     """The load log's line for each snapshot of ``page_entries``; a sound one is ``loaded``."""
     outcome = F.when(F.expr(snapshots.LOADABLE), "loaded").otherwise(if_faulty)
-    return snapshots.snapshot_findings(entries).withColumn("outcome", outcome)
+    return snapshots.snapshot_findings(entries).withColumn("outcome", outcome).coalesce(1)
 
 
 def accepted_entries(entries: DataFrame, log: DataFrame) -> DataFrame:

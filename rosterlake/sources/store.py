@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from types import MappingProxyType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +24,27 @@ from rosterlake.sources.paths import StoragePath
 # What a job notes with a commit, such as how far it has got. Later commits carry it along.
 Properties = Mapping[str, Any]
 
+# New rows by the name of their table.
+Changes = Mapping[str, DataFrame | None]
+
+_NOTHING: Mapping[str, Any] = MappingProxyType({})
+
 COMPACTION_FAN_IN = 16
 
 
 @dataclass(frozen=True)
 class Version:
-    """One committed state of a store. It stays readable whatever is committed later."""
+    """One state of a store. It stays readable whatever is committed later."""
 
     store: TableStore
     number: int
     folders: Mapping[str, list[str]]
     properties: Properties
 
+    def with_folders(self, folders: Mapping[str, list[str]]) -> Version:
+        """This version with other folders for some of its tables."""
+        return Version(self.store, self.number, {**self.folders, **folders}, self.properties)
+
     def paths(self, table: str) -> list[str]:
         """The folders that hold the table's rows."""
         return [self.store.locate(folder) for folder in self.folders.get(table, [])]
@@ -91,33 +101,51 @@ class TableStore:
     def adopt(self, paths: Mapping[str, str]) -> Version:
         """Take existing files as the content of tables, without copying or ever changing them."""
         uris = {name: [StoragePath(self.spark, path).qualified()] for name, path in paths.items()}
-        return self._publish(self.current(), uris, {})
+        return self.commit(self.current().with_folders(uris))
 
-    def commit(
-        self,
-        base: Version,
-        *,
-        replace: Mapping[str, DataFrame | None] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
-        properties: Properties | None = None,
+    def prepare(
+        self, base: Version, *, replace: Changes = _NOTHING, append: Changes = _NOTHING
     ) -> Version:
-        """Write the changes side by side, then make them visible at once.
+        """Write the changes side by side, and return ``base`` as it would be with them.
 
-        Replacing a table with ``None`` leaves it without files. If another writer has committed
-        since ``base``, this raises ``FileExistsError`` and nothing changes.
+        Nobody else sees them until the result is committed. Meanwhile a job can read back what it
+        has written and derive further tables from it. Replacing a table with ``None`` leaves it
+        without files.
         """
-        replace, append = replace or {}, append or {}
         label = _folder_name(base, level=0)
-        folders = {name: [] for name in replace}
-        folders |= {name: list(base.folders.get(name, [])) for name in append}
         changes = {name: rows for name, rows in {**replace, **append}.items() if rows is not None}
 
         def write(name: str) -> None:
             self.write_folder(name, changes[name], f"{name}/{label}")
-            folders[name].append(f"{name}/{label}")
 
         map_concurrently(self.spark, write, changes)
-        return self._publish(base, folders, properties or {})
+        kept = base.with_folders({name: [] for name in replace})
+        return kept.with_folders(
+            {name: [*kept.folders.get(name, []), f"{name}/{label}"] for name in changes}
+        )
+
+    def commit(
+        self,
+        base: Version,
+        *,
+        replace: Changes = _NOTHING,
+        append: Changes = _NOTHING,
+        properties: Properties = _NOTHING,
+    ) -> Version:
+        """Write the changes, then make them and any that ``base`` has prepared visible at once.
+
+        If another writer has committed since ``base``, this raises ``FileExistsError`` and nothing
+        changes.
+        """
+        number = base.number + 1
+        manifest = {
+            "number": number,
+            "folders": self.prepare(base, replace=replace, append=append).folders,
+            "properties": {**base.properties, **properties},
+        }
+        self._manifests.publish_text(_manifest_name(number), json.dumps(manifest, indent=1))
+        self.on_change()
+        return Version(self, **manifest)
 
     def compact(self, base: Version, fan_in: int = COMPACTION_FAN_IN) -> Version:
         """Merge each table's newest ``fan_in`` folders if they have been compacted equally often.
@@ -132,7 +160,7 @@ class TableStore:
                 merged = f"{table}/{_folder_name(base, int(levels.pop()) + 1)}"
                 rows = self.tables[table].scan(self.spark, base.paths(table)[-fan_in:])
                 self.write_folder(table, rows, merged)
-                compacted = self._publish(base, {table: [*folders[:-fan_in], merged]}, {})
+                compacted = self.commit(base.with_folders({table: [*folders[:-fan_in], merged]}))
                 return self.compact(compacted, fan_in)
         return base
 
@@ -152,16 +180,3 @@ class TableStore:
     def write_folder(self, table: str, rows: DataFrame, folder: str) -> None:
         """Write rows of ``table`` to a new folder, which readers see once a commit lists it."""
         self.tables[table].write(rows, self.locate(folder))
-
-    def _publish(
-        self, base: Version, folders: Mapping[str, list[str]], properties: Properties
-    ) -> Version:
-        number = base.number + 1
-        manifest = {
-            "number": number,
-            "folders": {**base.folders, **folders},
-            "properties": {**base.properties, **properties},
-        }
-        self._manifests.publish_text(_manifest_name(number), json.dumps(manifest, indent=1))
-        self.on_change()
-        return Version(self, **manifest)

@@ -43,7 +43,7 @@ def track_categories(
     store = open_counts(stored, folder)
     start = store.current()
     if not start.paths("distribution"):
-        publish_distribution(start)
+        publish_distribution(start, properties={})
     return start_job("track_categories", staged, store, _update_distribution, every)
 
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.aggregates import sums
-from rosterlake.model import BIGINT, DOUBLE, RESPONSE, STRING, TIMESTAMP, schema, union_all
+from rosterlake.functions.aggregates import counts_where, sums
+from rosterlake.model import BIGINT, DOUBLE, INT, RESPONSE, STRING, TIMESTAMP, schema, union_all
 from rosterlake.operators.responses import reject_reason
 from rosterlake.sources.formats import Table
-from rosterlake.sources.scratch import cached
 from rosterlake.sources.store import Properties, TableStore, Version
 from rosterlake.streaming.incremental import RunningJob, start_job, within_range
 
@@ -26,8 +25,10 @@ _HEALTH_COUNTS = {
 }
 _FAILURE_RATE = "(timeouts + client_errors + server_errors) / responses"
 
+_HEADER = schema(response_id=BIGINT, source=STRING, fetched_at=TIMESTAMP, status=INT)
+
 HEALTH_TABLES = {
-    "counted": Table(schema(response_id=BIGINT)),
+    "counted": Table(_HEADER),
     "hourly": Table(
         schema(
             source=STRING,
@@ -39,20 +40,21 @@ HEALTH_TABLES = {
 }
 
 
-def _unhandled(batch: DataFrame, handled: DataFrame) -> DataFrame:
-    """One row for each response of the batch that no earlier batch has brought."""
+def _unhandled(responses: DataFrame, handled: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row for each of the ``responses``, a part of ``batch``, that is not yet ``handled``."""
     known = within_range(handled.select("response_id"), batch, "response_id")
-    return batch.dropDuplicates(["response_id"]).join(known, "response_id", "left_anti")
+    return responses.dropDuplicates(["response_id"]).join(known, "response_id", "left_anti")
 
 
 def _land(base: Version, batch: DataFrame, progress: Properties) -> None:
-    fresh = _unhandled(batch, union_all(map(base.read, LANDING_TABLES)))
-    with cached(fresh.select("*", reject_reason())) as checked:
-        outputs = {
-            "landed": checked.where("reject_reason IS NULL").drop("reject_reason"),
-            "quarantine": checked.where("reject_reason IS NOT NULL"),
-        }
-        base.store.commit(base, append=outputs, properties=progress)
+    # Copies get the same verdict, so each table need only be checked against itself.
+    checked = batch.select("*", reject_reason())
+    parts = {
+        "landed": checked.where("reject_reason IS NULL").drop("reject_reason"),
+        "quarantine": checked.where("reject_reason IS NOT NULL"),
+    }
+    fresh = {name: _unhandled(rows, base.read(name), batch) for name, rows in parts.items()}
+    base.store.commit(base, append=fresh, properties=progress)
 
 
 def land_responses(responses: DataFrame, folder: str, every: str | None = None) -> RunningJob:
@@ -77,29 +79,27 @@ def landed_runs(landing: Version) -> DataFrame:
     )
 
 
+def _add_to_hours(hourly: DataFrame, responses: DataFrame) -> DataFrame:
+    added = responses.groupBy(
+        "source", F.window("fetched_at", "1 hour")["start"].alias("hour_start")
+    ).agg(*counts_where(_HEALTH_COUNTS))
+    return (
+        union_all([hourly, added])
+        .groupBy("source", "hour_start")
+        .agg(*sums(_HEALTH_COUNTS))
+        .withColumn("failure_rate", F.expr(_FAILURE_RATE))
+    )
+
+
 def _count_health(base: Version, batch: DataFrame, progress: Properties) -> None:
-    with cached(_unhandled(batch, base.read("counted"))) as fresh:
-        added = fresh.select(
-            "source",
-            F.window("fetched_at", "1 hour")["start"].alias("hour_start"),
-            *(F.expr(f"if({test}, 1L, 0L) AS {name}") for name, test in _HEALTH_COUNTS.items()),
-        )
-        hourly = (
-            union_all([base.read("hourly"), added])
-            .groupBy("source", "hour_start")
-            .agg(*sums(_HEALTH_COUNTS))
-            .withColumn("failure_rate", F.expr(_FAILURE_RATE))
-        )
-        base.store.commit(
-            base,
-            replace={"hourly": hourly},
-            append={"counted": fresh.select("response_id")},
-            properties=progress,
-        )
+    fresh = _unhandled(batch, base.read("counted"), batch)
+    pending = base.store.prepare(base, append={"counted": fresh})
+    hourly = _add_to_hours(base.read("hourly"), pending.written_since(base, "counted"))
+    base.store.commit(pending, replace={"hourly": hourly}, properties=progress)
 
 
 def watch_fetch_health(responses: DataFrame, folder: str, every: str | None = None) -> RunningJob:
     """Keep responses, timeouts and HTTP errors per source and hour current in ``hourly``."""
     store = TableStore(responses.sparkSession, folder, HEALTH_TABLES)
-    headers = responses.select("response_id", "source", "fetched_at", "status")
+    headers = responses.select(*_HEADER.names)
     return start_job("watch_fetch_health", headers, store, _count_health, every)

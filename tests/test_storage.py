@@ -41,6 +41,16 @@ def test_a_commit_replaces_and_appends_and_leaves_old_versions_readable(spark, r
     assert bag(first.read("left")) == bag([(0,), (1,)])
 
 
+def test_prepared_rows_are_seen_by_their_writer_alone_until_the_commit(spark, root):
+    store = TableStore(spark, root, NUMBERS)
+    pending = store.prepare(store.current(), append={"left": spark.range(2)})
+    assert store.current().read("left").isEmpty()
+
+    store.commit(pending, replace={"right": pending.read("left").selectExpr("id + 5 AS id")})
+    assert bag(store.current().read("left")) == bag([(0,), (1,)])
+    assert bag(store.current().read("right")) == bag([(5,), (6,)])
+
+
 def test_a_failed_write_changes_no_table(spark, root):
     store = TableStore(spark, root, NUMBERS)
     changes = {"left": spark.range(3), "right": _failing(spark.range(1))}

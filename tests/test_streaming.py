@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,7 +19,17 @@ from rosterlake.sources.tables import SCHEMAS, read_silver, stream_table, table_
 from rosterlake.streaming.incremental import start_job
 from rosterlake.streaming.responses import watch_fetch_health
 from rosterlake.streaming.silver import follow_archive
-from tests.support import arrow_table, bag, day, entry, frame, run_sql, snapshot, table_rows
+from tests.support import (
+    arrow_table,
+    bag,
+    day,
+    entry,
+    frame,
+    run_sql,
+    session_settings,
+    snapshot,
+    table_rows,
+)
 
 DELIVERIES = 3
 
@@ -56,6 +67,15 @@ def test_restarts_change_nothing(spark, awkward_dir, tmp_path, name, in_stage_or
     assert bag(result) == bag(run_sql(awkward_dir, getattr(streams_sql, name.upper()))[1])
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_response_landing", "stream_fetch_health", "stream_category_distribution"]
+)
+def test_a_small_batch_is_not_scattered_over_many_files(spark, sample_dir, tmp_path, name):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        getattr(streams, name)(spark, sample_dir, str(tmp_path))
+    assert max(Counter(file.parent for file in tmp_path.rglob("*.parquet")).values()) == 1
+
+
 def test_silver_follows_the_archive_across_restarts(spark, awkward_dir, lake, root):
     lake.silver.commit(lake.silver.current(), append=read_silver(spark, awkward_dir).tables())
     pages = table_rows(awkward_dir, "bronze_pages")
