@@ -30,7 +30,7 @@ from rosterlake.queries.workspace import adopt_tables
 from rosterlake.session import build_session
 from rosterlake.sources.lakehouse import Lakehouse
 from rosterlake.sources.landing import landed_responses
-from rosterlake.sources.tables import read_staged
+from rosterlake.sources.tables import read_bronze, read_silver, read_staged
 from rosterlake.streaming.silver import follow_archive
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -67,6 +67,9 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Start the layers over from a data folder's bronze and silver tables, without copying them."""
+    # Opening the tables fails on a mistyped folder, before the present layers are left behind.
+    read_bronze(spark, options.data_dir)
+    read_silver(spark, options.data_dir)
     return adopt_tables(spark, options.data_dir, options.root).describe()
 
 

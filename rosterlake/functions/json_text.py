@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 # The type that reads an object of unknown keys; values that are no strings become their JSON text.
 ANY_OBJECT = "map<string, string>"
 
+# The parser's default limits would make a valid text malformed for one very long value.
+ANY_LENGTH = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
+
 _TOKEN = uuid.uuid4().hex
 _PAIR = f"pair_{_TOKEN}"
 _SEAL = f'{{"seal":"{_TOKEN}"}}'
-_STRICT = {
+_STRICT = ANY_LENGTH | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
@@ -86,7 +89,7 @@ def _as_written(value: Column) -> Column:
 def _rewritten_object(text: Column, value_text: Callable[[Column], Column]) -> Column:
     """The object with only the last member of each key, whose value ``value_text`` writes."""
     members = F.transform(
-        _last_members(F.map_entries(F.from_json(text, ANY_OBJECT))),
+        _last_members(F.map_entries(F.from_json(text, ANY_OBJECT, ANY_LENGTH))),
         lambda member: F.concat_ws(":", _as_written(member["key"]), value_text(member)),
     )
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
@@ -107,7 +110,7 @@ def without_superseded_keys(text: Column, list_key: str) -> Column:
 
     def root_value_text(member: Column) -> Column:
         value = member["value"]
-        elements = F.transform(F.from_json(value, "array<string>"), element_text)
+        elements = F.transform(F.from_json(value, "array<string>", ANY_LENGTH), element_text)
         rewritten_list = F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))
         is_list = (member["key"] == f"~{list_key}") & value.startswith("[")
         return F.when(is_list, rewritten_list).otherwise(_as_written(value))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.json_text import ANY_OBJECT
+from rosterlake.functions.json_text import ANY_LENGTH, ANY_OBJECT
 from rosterlake.operators.documents import (
     ABILITY_FIELDS,
     ABILITY_KEYS,
@@ -30,14 +30,15 @@ def _root_object(entries: Column) -> Column:
     """
     only_list = F.json_object_keys("payload") == F.lit([LIST_KEY])
     list_text = F.when(entries.isNotNull(), F.expr("substring(payload, instr(payload, ':') + 1)"))
-    parsed = F.from_json("payload", ANY_OBJECT)
+    parsed = F.from_json("payload", ANY_OBJECT, ANY_LENGTH)
     return F.when(only_list, F.create_map(F.lit(LIST_KEY), list_text)).otherwise(parsed)
 
 
 def _entry_objects(root: Column) -> Column:
     """The elements of the root's last list as maps; the typed document has only the known keys."""
     lists = F.filter(F.map_entries(root), lambda member: member["key"] == LIST_KEY)
-    return F.from_json(F.try_element_at(lists, F.lit(-1))["value"], f"array<{ANY_OBJECT}>")
+    last_list = F.try_element_at(lists, F.lit(-1))["value"]
+    return F.from_json(last_list, f"array<{ANY_OBJECT}>", ANY_LENGTH)
 
 
 def _objects(archive: DataFrame) -> DataFrame:

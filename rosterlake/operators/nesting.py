@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.aggregates import kind_counts
+from rosterlake.functions.json_text import ANY_LENGTH
 from rosterlake.model import ENTITY_VALUES, KINDS, Catalogue
 from rosterlake.operators.documents import ABILITY_FIELDS, ABILITY_KEYS, LABEL_KEYS, LIST_KEY
 from rosterlake.operators.joins import Lookup
@@ -83,7 +84,7 @@ def exported_entries(documents: DataFrame) -> DataFrame:
         *(f"{key}: {ability}" for key in ABILITY_KEYS.values()),
     ]
     layout = f"{LIST_KEY} array<struct<{', '.join(fields)}>>"
-    listed = F.from_json("value", layout, {"mode": "FAILFAST"})[LIST_KEY]
+    listed = F.from_json("value", layout, ANY_LENGTH | {"mode": "FAILFAST"})[LIST_KEY]
     text = F.to_json(F.col("entry").dropFields("entry_no"), {"ignoreNullFields": "true"})
     return documents.select(F.explode(listed).alias("entry")).select(
         "entry.id",

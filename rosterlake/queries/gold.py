@@ -8,7 +8,7 @@ from rosterlake.functions.collation import COLLATION
 from rosterlake.model import FULL_KIT
 from rosterlake.operators import views
 from rosterlake.plans.publishing import register_views
-from rosterlake.sources.tables import read_bronze, read_entities, read_silver
+from rosterlake.sources.tables import read_bronze, read_entities, read_silver, read_table
 
 # Per power name: its powers, its owners, and those among them with a full kit. The join is salted,
 # so that the names of an owner with very many powers do not all meet in one task. An owner's row is
@@ -61,8 +61,8 @@ def gadgets_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The names are joined by commas in id order. An entity without gadgets has 0 and null.
     """
-    silver = read_silver(spark, data_dir)
-    return views.abilities_per_entity(silver.entity, silver.gadget, "gadget")
+    gadgets = read_table(spark, data_dir, "silver_gadget")
+    return views.abilities_per_entity(read_entities(spark, data_dir), gadgets, "gadget")
 
 
 def powers_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +70,8 @@ def powers_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The names are joined by commas in id order. An entity without powers has 0 and null.
     """
-    silver = read_silver(spark, data_dir)
-    return views.abilities_per_entity(silver.entity, silver.power, "power")
+    powers = read_table(spark, data_dir, "silver_power")
+    return views.abilities_per_entity(read_entities(spark, data_dir), powers, "power")
 
 
 def entity_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

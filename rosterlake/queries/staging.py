@@ -17,6 +17,7 @@ from rosterlake.plans.category_counts import apply_load, open_counts
 from rosterlake.queries.workspace import RUN_TIME, adopt_tables
 from rosterlake.sources.scratch import scratch_folder
 from rosterlake.sources.tables import (
+    read_abilities,
     read_bronze,
     read_entities,
     read_silver,
@@ -64,7 +65,7 @@ def ability_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``outcome`` is ``dropped`` (no id or no owner), ``name_filled``, ``name_cut`` or ``kept``.
     """
-    staged = read_staged(spark, data_dir).abilities().drop("extraction_date")
+    staged = read_abilities(spark, data_dir, "staged").drop("extraction_date")
     return merge.coerce_abilities(staged.distinct())
 
 

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.model import KINDS
 from rosterlake.queries.workspace import adopt_tables
 from rosterlake.sources.lakehouse import Lakehouse, catalogue_of
 from rosterlake.sources.scratch import scratch_folder
-from rosterlake.sources.tables import read_entities, read_silver, stream_staged, stream_table
+from rosterlake.sources.tables import read_abilities, read_entities, stream_staged, stream_table
 from rosterlake.streaming.feeds import announce_new_abilities, track_categories, watch_orphans
 from rosterlake.streaming.responses import land_responses, landed_runs, watch_fetch_health
 from rosterlake.streaming.silver import follow_archive
@@ -79,8 +80,8 @@ def stream_new_abilities(
     The first row to arrive is announced, and is never revised or repeated.
     """
     job = announce_new_abilities(
-        read_silver(spark, data_dir).abilities(),
-        stream_staged(spark, data_dir).abilities(),
+        read_abilities(spark, data_dir, "silver"),
+        stream_staged(spark, data_dir, KINDS),
         folder or scratch_folder(spark, "announcements"),
     )
     return job.finish().read("announcements")
@@ -93,6 +94,6 @@ def stream_orphan_abilities(
 
     It does not matter which of the two arrives first: an ability waits for as long as it takes.
     """
-    staged = stream_staged(spark, data_dir, FILES_PER_BATCH)
+    staged = stream_staged(spark, data_dir, ("entity", *KINDS), FILES_PER_BATCH)
     job = watch_orphans(staged, folder or scratch_folder(spark, "orphans"))
     return job.finish().read("unmatched")

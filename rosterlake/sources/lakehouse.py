@@ -103,9 +103,6 @@ class Lakehouse:
         cls, spark: SparkSession, root: str, bronze: str, silver: Mapping[str, str]
     ) -> Lakehouse:
         """Start a new generation from existing Parquet tables, which are read where they lie."""
-        for table in (bronze, *silver.values()):
-            if not StoragePath(spark, table).exists():
-                raise FileNotFoundError(f"There is no table to adopt at {table}")
         path = StoragePath(spark, root)
         lake = cls._at(path, _last_generation(path) + 1)
         lake.bronze.adopt(bronze)

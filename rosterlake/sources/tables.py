@@ -5,10 +5,12 @@ They are read with declared schemas, so opening one starts no Spark job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake import model
-from rosterlake.model import Catalogue
+from rosterlake.model import KINDS, Catalogue, union_tagged
 from rosterlake.sources.formats import Table
 
 SCHEMAS = {
@@ -51,6 +53,12 @@ def read_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "silver_entity")
 
 
+def read_abilities(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
+    """The powers and gadgets of the ``layer`` ``silver`` or ``staged``, told apart by ``kind``."""
+    tables = {kind: read_table(spark, data_dir, f"{layer}_{kind}") for kind in KINDS}
+    return union_tagged("kind", tables)
+
+
 def read_silver(spark: SparkSession, data_dir: str) -> Catalogue:
     """The stored entities, powers and gadgets."""
     return Catalogue(*(read_table(spark, data_dir, f"silver_{name}") for name in Catalogue._fields))
@@ -62,8 +70,10 @@ def read_staged(spark: SparkSession, data_dir: str) -> Catalogue:
 
 
 def stream_staged(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-) -> Catalogue:
-    """The three staged feeds as streams."""
-    names = (f"staged_{name}" for name in Catalogue._fields)
-    return Catalogue(*(stream_table(spark, data_dir, name, files_per_batch) for name in names))
+    spark: SparkSession, data_dir: str, kinds: Sequence[str], files_per_batch: int | None = None
+) -> DataFrame:
+    """The staged feeds of the ``kinds`` as one stream, told apart by ``kind``."""
+    feeds = {
+        kind: stream_table(spark, data_dir, f"staged_{kind}", files_per_batch) for kind in kinds
+    }
+    return union_tagged("kind", feeds)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rosterlake.functions.rules import storable_name
-from rosterlake.model import BIGINT, STRING, TIMESTAMP, Catalogue, schema, union_tagged
+from rosterlake.model import BIGINT, STRING, TIMESTAMP, schema
 from rosterlake.operators.joins import Lookup
 from rosterlake.operators.ordering import first_per_key
 from rosterlake.plans.category_counts import apply_load, open_counts, publish_distribution
@@ -91,11 +91,11 @@ def _match_owners(base: Version, batch: DataFrame, progress: Properties) -> None
         )
 
 
-def watch_orphans(staged: Catalogue, folder: str, every: str | None = None) -> RunningJob:
+def watch_orphans(staged: DataFrame, folder: str, every: str | None = None) -> RunningJob:
     """Keep in ``unmatched`` the ability rows whose owner has no row of the same extraction date.
 
-    A row leaves the table as soon as its owner arrives, however late that is.
+    ``staged`` holds all three feeds, told apart by ``kind``. A row leaves the table as soon as its
+    owner arrives, however late that is.
     """
-    rows = union_tagged("kind", staged.tables()).select(*_ORPHAN.names)
-    store = TableStore(rows.sparkSession, folder, ORPHAN_TABLES)
-    return start_job("watch_orphans", rows, store, _match_owners, every)
+    store = TableStore(staged.sparkSession, folder, ORPHAN_TABLES)
+    return start_job("watch_orphans", staged.select(*_ORPHAN.names), store, _match_owners, every)

@@ -67,9 +67,10 @@ def test_staged_rows_and_removals_reach_adopted_tables(spark, tmp_path, root):
     [
         (["publish", "--sql", "SELECT nickname FROM entity"], "nickname"),
         (["extract", "--landing", "no-such-folder"], "no-such-folder"),
-        (["adopt", "no-such-folder"], "no table to adopt"),
+        (["adopt", "no-such-folder"], "bronze_pages"),
     ],
 )
 def test_a_mistake_fails_with_a_message(lake, root, caplog, arguments, message):
     assert main([arguments[0], root, *arguments[1:]]) == 1
     assert message in caplog.text
+    assert Lakehouse.open(lake.spark, root).silver.root == lake.silver.root

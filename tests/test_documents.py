@@ -15,8 +15,9 @@ from rosterlake.functions.json_text import is_json
 from rosterlake.model import PAGE, STRING, schema
 from rosterlake.operators.documents import entry_abilities, page_contents, page_entries
 from rosterlake.operators.drift import key_usage
+from rosterlake.queries.archive import ability_explode
 from tests import row_model
-from tests.support import bag, day, frame, snapshot
+from tests.support import bag, day, entry, frame, snapshot, write_tables
 
 TRICKY_TEXTS = [
     *("", " ", "{}", " {}\r\n", "[]", "[{}]", "null", "true", "5", "-", '"text"', "\ufeff{}"),
@@ -80,11 +81,11 @@ def assert_read_like_python(spark, payloads):
     }
     entries = page_entries(pages).where("pos IS NOT NULL")
     assert bag(entries.select("page_no", "pos", "id", "name", "tier", "category")) == bag(
-        (no, pos, *entry[:4]) for no, pos, entry in placed
+        (no, pos, *found[:4]) for no, pos, found in placed
     )
     columns = "page_no", "pos", "entity_id", "kind", "ability_pos", "id", "name", "description"
     assert bag(entry_abilities(entries).select(*columns)) == bag(
-        (no, pos, entry.id, *ability) for no, pos, entry in placed for ability in entry.abilities
+        (no, pos, found.id, *ability) for no, pos, found in placed for ability in found.abilities
     )
 
 
@@ -92,6 +93,14 @@ def test_tricky_pages(spark):
     assert_read_like_python(spark, TRICKY_TEXTS)
 
 
+def test_a_description_of_any_length_is_read_whole(spark, tmp_path):
+    length = 20_100_000
+    page = [entry(1, powers=[(2, "P", "x" * length)])]
+    data_dir = write_tables(tmp_path, bronze_pages=snapshot(1, day(1), page))
+    lengths = ability_explode(spark, data_dir).selectExpr("length(description)")
+    assert bag(lengths) == bag([(length,)])
+
+
 @settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(_documents, min_size=40, max_size=40))
 def test_generated_pages(spark, payloads):
