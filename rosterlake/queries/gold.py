@@ -10,23 +10,25 @@ from rosterlake.operators import views
 from rosterlake.plans.publishing import register_views
 from rosterlake.sources.tables import read_bronze, read_entities, read_silver, read_table
 
+_SALTS = 1000
+
 # Per power name: its powers, its owners, and those among them with a full kit. The join is salted,
 # so that the names of an owner with very many powers do not all meet in one task. An owner's row is
 # repeated only for the salts that its names really have.
 POWER_NAME_USAGE = f"""
 WITH uses AS (
-    SELECT entity_id, min(name) AS spelling, count(*) AS powers, pmod(hash(min(name)), 1000) AS salt
+    SELECT entity_id, min(name) AS spelling, count(*) AS powers
     FROM power
     GROUP BY entity_id, name COLLATE {COLLATION}
 ),
 owners AS (
-    SELECT entity_id, salt, power_count = {FULL_KIT} AND gadget_count = {FULL_KIT} AS full_kit
-    FROM (SELECT DISTINCT entity_id, salt FROM uses)
+    SELECT id, salt, power_count = {FULL_KIT} AND gadget_count = {FULL_KIT} AS full_kit
+    FROM (SELECT DISTINCT entity_id, pmod(hash(name), {_SALTS}) AS salt FROM power)
     JOIN entity_statistics ON id = entity_id
 ),
 spellings AS (
     SELECT spelling, sum(powers) AS powers, count(*) AS owners, count_if(full_kit) AS full_kits
-    FROM uses JOIN owners USING (entity_id, salt)
+    FROM uses JOIN owners ON id = entity_id AND salt = pmod(hash(spelling), {_SALTS})
     GROUP BY spelling
 )
 SELECT min(spelling) AS power_name,
