@@ -68,7 +68,7 @@ def responses_as_pages(responses: DataFrame, runs: DataFrame, archived_at: datet
         Lookup(snapshots, ["run_id"])
         .join(responses)
         .withColumnsRenamed({"response_id": "page_no", "body": "payload"})
-        .dropDuplicates(["page_no"])
+        .dropDuplicates(["page_no", "snapshot_id"])
         .withColumn("created_at", time_literal(archived_at))
         .select(*PAGE.names, "run_id")
     )

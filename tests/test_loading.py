@@ -1,4 +1,7 @@
-"""The jobs that write bronze and silver."""
+"""The jobs that write bronze and silver.
+
+The pages and responses, the corrupt and failed ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -79,6 +82,13 @@ def test_extraction_passes_over_archived_runs_unless_they_have_grown(spark, lake
     )
 
 
+def test_runs_that_number_their_responses_alike_keep_all_their_pages(spark, lake):
+    responses = [(page, run, "a", day(run), 200, "{}") for run in (1, 2) for page in (0, 1, 1)]
+    extract(lake, frame(spark, RESPONSE, responses), day(9))
+    pages = lake.bronze.read().select("snapshot_id", "page_no")
+    assert bag(pages) == bag([(1, 0), (1, 1), (2, 0), (2, 1)])
+
+
 def test_last_entity_wins_first_ability_wins_and_a_rerun_changes_nothing(lake):
     for number, entries in enumerate([FIRST, SECOND], 1):
         archive(lake, snapshot(number, day(number), entries))
