@@ -48,7 +48,7 @@ def _training_sizes(entities: DataFrame) -> dict[str, int]:
     return {row.shown: row.size for row in found}
 
 
-def _sum_per_class(amount: str, classes: int) -> Column:
+def _class_counts(amount: str, classes: int) -> Column:
     """The aggregate ``counts``: the sum of the SQL ``amount`` per ``class_no``, as an array."""
     totals = (F.expr(f"sum(if(class_no = {no}, {amount}, 0))") for no in range(1, classes + 1))
     return F.array(*totals).alias("counts")
@@ -64,13 +64,13 @@ def _word_weights(entities: DataFrame, texts: DataFrame, classes: Sequence[str])
         words.occurrences(labelled_texts, "class_no")
         .where("word IS NOT NULL")
         .groupBy("word")
-        .agg(_sum_per_class("1", len(classes))),
+        .agg(_class_counts("1", len(classes))),
         "word-counts",
     )
     class_totals = (
         counts.selectExpr("posexplode(counts) AS (index, seen)")
         .withColumn("class_no", F.col("index") + 1)
-        .agg(_sum_per_class("seen + 1", len(classes)))
+        .agg(_class_counts("seen + 1", len(classes)))
     )
 
     def weight(seen: Column, total: Column) -> Column:

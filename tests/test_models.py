@@ -98,6 +98,20 @@ def test_themes_recover_planted_effects_whatever_the_partitioning(spark):
     assert bag(profile) == bag([(1, 0), (1, 0), (0, 3)])
 
 
+def test_words_too_rare_to_be_clustered_follow_the_company_they_keep(spark, as_if_large):
+    random, rare = Random(1), ["salves", "singes", "scurries"]
+    texts = [" ".join(random.sample(EFFECTS[key % 3], 3)) for key in range(300)]
+    texts += [f"{rare[effect]} {EFFECTS[effect][0]}" for effect in range(3)] + rare
+    powers = [(key, key, "P", text) for key, text in enumerate(texts)]
+    loners = [(key, key, "G", "Hums.") for key in range(2)]
+    abilities = catalogue(spark, powers=powers, gadgets=loners).abilities()
+
+    rows = assign_themes(abilities, themes=3, max_share=0.5, core_words=18).collect()
+    found = {(row.id % 3, row.theme_no) for row in rows if row.kind == "power"}
+    assert sorted(theme_no for _, theme_no in found) == [1, 2, 3]
+    assert [row.theme_no for row in rows if row.kind == "gadget"] == [None] * 2
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_every_ability_is_counted_in_exactly_one_theme_profile(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

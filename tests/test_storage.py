@@ -131,6 +131,7 @@ def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
 
 def test_landed_files_come_back_byte_for_byte(spark, tmp_path):
     folder = str(tmp_path / "landing zone")
+    # Made up for the test: bodies that a careless reader would trim, split or re-encode.
     bodies = {-1: "\ufeff{}", 2: " \r\n{\n}\r", 3: "\n", 4: "<p>🌀\x00</p>", 5: "", 6: None}
     rows = [(key, key % 2 - 1, "a", day(1), 500, body) for key, body in bodies.items()]
     assert write_landing(frame(spark, RESPONSE, rows * 2), folder) == 4
