@@ -26,7 +26,8 @@ KNOWN_KEYS = {
 def _root_object(entries: Column) -> Column:
     """The payload's root as a map from its keys to their values' texts.
 
-    The usual root holds only the list, whose text then simply starts after the first colon.
+    The usual root holds only the list and need not be parsed: the list's text starts after the
+    first colon, and ``from_json`` ignores the brace that follows it.
     """
     only_list = F.json_object_keys("payload") == F.lit([LIST_KEY])
     list_text = F.when(entries.isNotNull(), F.expr("substring(payload, instr(payload, ':') + 1)"))

@@ -35,9 +35,9 @@ def gate_responses(responses: DataFrame) -> DataFrame:
 
 
 def without_archived_runs(responses: DataFrame, origins: DataFrame) -> DataFrame:
-    """The responses of the runs that have one which is not among the archived pages ``origins``.
+    """The responses without the runs that are completely among the archived pages ``origins``.
 
-    So a run that has gained a late response since it was archived is kept whole.
+    A run that has gained a late response since it was archived is kept, and kept whole.
     """
     key = ["source", "run_id", "response_id"]
     archived = origins.withColumnRenamed("page_no", "response_id")
@@ -68,7 +68,7 @@ def responses_as_pages(responses: DataFrame, runs: DataFrame, archived_at: datet
         Lookup(snapshots, ["run_id"])
         .join(responses)
         .withColumnsRenamed({"response_id": "page_no", "body": "payload"})
-        .dropDuplicates(["page_no", "snapshot_id"])
+        .dropDuplicates(["snapshot_id", "page_no"])
         .withColumn("created_at", time_literal(archived_at))
         .select(*PAGE.names, "run_id")
     )

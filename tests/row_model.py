@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
 
@@ -73,6 +73,20 @@ def parse_page(payload: str) -> list[Entry] | None:
         return None
 
 
+def filled_keys(payload: str) -> Iterator[tuple[str, str]]:
+    """The level and key of every value that a page has; nothing if it is corrupt."""
+    if parse_page(payload) is None:
+        return
+    document = json.loads(payload)
+    objects = [("document", document)]
+    for item in filter(None, document.get("list") or ()):
+        objects += [("entry", item), ("rarity", item.get("rarity")), ("class", item.get("class"))]
+        objects += [("power", element) for element in item.get("starPowers") or ()]
+        objects += [("gadget", element) for element in item.get("gadgets") or ()]
+    for level, members in objects:
+        yield from ((level, key) for key, value in (members or {}).items() if value is not None)
+
+
 def load_in_order(pages: Iterable[tuple], lenient: bool = False) -> list[tuple]:
     """The stacked silver rows after loading the archive's snapshots one by one, row by row."""
     silver = {}

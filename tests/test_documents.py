@@ -6,6 +6,7 @@ The malformed texts here are made up for the tests.
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -87,6 +88,8 @@ def assert_read_like_python(spark, payloads):
     assert bag(entry_abilities(entries).select(*columns)) == bag(
         (no, pos, found.id, *ability) for no, pos, found in placed for ability in found.abilities
     )
+    usage = {(row.level, row.json_key): row.object_count for row in key_usage(pages).collect()}
+    assert usage == Counter(key for payload in payloads for key in row_model.filled_keys(payload))
 
 
 def test_tricky_pages(spark):
