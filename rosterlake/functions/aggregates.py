@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from rosterlake.model import KINDS
 
 
+def named(aggregates: Mapping[str, str]) -> list[Column]:
+    """Each SQL aggregate under its name."""
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+
+
 def sums(names: Iterable[str]) -> list[Column]:
     """The sum of each column, under the column's own name."""
-    return [F.expr(f"sum({name}) AS {name}") for name in names]
+    return named({name: f"sum({name})" for name in names})
 
 
 def counts_where(conditions: Mapping[str, str]) -> list[Column]:
     """For each name, the number of rows that meet its SQL condition."""
-    return [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
+    return named({name: f"count_if({condition})" for name, condition in conditions.items()})
 
 
 def kind_counts() -> list[Column]:

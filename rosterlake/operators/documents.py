@@ -93,6 +93,14 @@ def page_contents(pages: DataFrame) -> DataFrame:
     return parsed.withColumns(sizes).select("snapshot_id", "page_no", "corrupt", *sizes)
 
 
+def _listed_abilities(key: str, ability_fields: Sequence[str]) -> Column:
+    """An entry's array ``key``. Its ids become numbers here, once for all later passes."""
+    listed = F.col(f"entry.{key}")
+    if "id" not in ability_fields:
+        return listed
+    return F.transform(listed, lambda ability: ability.withField("id", integer_id(ability["id"])))
+
+
 def page_entries(pages: DataFrame, ability_fields: Sequence[str] = ABILITY_FIELDS) -> DataFrame:
     """One row per entry, and one with a null ``pos`` for each page that has none.
 
@@ -109,7 +117,7 @@ def page_entries(pages: DataFrame, ability_fields: Sequence[str] = ABILITY_FIELD
             integer_id(F.col("entry.id")).alias("id"),
             "entry.name",
             *(F.col(f"entry.{key}.name").alias(label) for label, key in LABEL_KEYS.items()),
-            *(F.col(f"entry.{key}").alias(kind) for kind, key in ABILITY_KEYS.items()),
+            *(_listed_abilities(ABILITY_KEYS[kind], ability_fields).alias(kind) for kind in KINDS),
         )
         .selectExpr("*", f"if(pos IS NULL, NULL, {ENTITY_FAULT}) AS fault")
     )
@@ -132,7 +140,6 @@ def entry_abilities(
         entries.selectExpr("*", f"stack({len(kinds)}, {lists}) AS (kind, listed)")
         .selectExpr("*", "posexplode(listed) AS (ability_pos, ability)")
         .selectExpr(*keep, "pos", "kind", "ability_pos", "id AS entity_id", "ability.*")
-        .withColumn("id", integer_id(F.col("id")))
     )
 
 
@@ -158,18 +165,17 @@ def entry_records(entries: DataFrame) -> DataFrame:
         WHEN corrupt THEN 'corrupt_page'
         WHEN NOT is_ability THEN fault
         WHEN fault IS NOT NULL THEN 'invalid_owner'
-        WHEN ability_id IS NULL THEN 'id_not_null'
+        WHEN ability.id IS NULL THEN 'id_not_null'
     END AS fault"""
     return (
         entries.selectExpr("*", lists)
         .selectExpr("*", "posexplode(listed) AS (ability_pos, ability)")
-        .withColumn("ability_id", integer_id(F.col("ability.id")))
         .selectExpr(
             "source",
             *ENTRY_ORDER,
             "if(is_ability, ability_pos, NULL) AS ability_pos",
             "kind",
-            "if(is_ability, ability_id, id) AS id",
+            "if(is_ability, ability.id, id) AS id",
             "id AS entity_id",
             f"if(is_ability, {name}, name) AS name",
             "if(is_ability, NULL, tier) AS tier",
@@ -191,11 +197,3 @@ def winning_records(entries: DataFrame) -> DataFrame:
     last_entry = F.max(F.when(F.col("kind") == "entity", record))
     winner = F.coalesce(last_entry, F.min(record)).alias("winner")
     return sound_records(entries).groupBy("id", "kind").agg(winner).select("id", "kind", "winner.*")
-
-
-def unloadable_records(entries: DataFrame) -> DataFrame:
-    """The place, ``kind`` and ``reason`` of every page, entry and ability that no load can take."""
-    faulty = entry_records(entries).where("fault IS NOT NULL")
-    return faulty.selectExpr(
-        "snapshot_id", "extraction_date", "page_no", "pos", "kind", "ability_pos", "fault AS reason"
-    )

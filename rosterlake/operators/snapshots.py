@@ -6,29 +6,34 @@ ordered by date, then by number; one with a corrupt page or an invalid entry can
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.aggregates import counts_where, sums
+from rosterlake.functions.aggregates import named, sums
 from rosterlake.functions.times import time_literal
-from rosterlake.model import SNAPSHOT
-from rosterlake.operators.documents import entry_records, page_entries, valid_entries
+from rosterlake.model import KINDS, SNAPSHOT
+from rosterlake.operators.documents import (
+    ABILITY_FIELDS,
+    entry_records,
+    page_entries,
+    valid_entries,
+)
 from rosterlake.operators.joins import Lookup
 
 # On the findings of a snapshot: whether a load accepts it.
 LOADABLE = "corrupt_pages = 0 AND invalid_entries = 0"
 
-# Each finding counts the records that meet a condition.
+# Each finding as an aggregate over ``checked_entries``.
 _FINDINGS = {
-    "corrupt_pages": "kind = 'page' AND fault IS NOT NULL",
-    "entry_count": "kind = 'entity'",
-    "invalid_entries": "kind = 'entity' AND fault IS NOT NULL",
-    "idless_abilities": "ability_pos IS NOT NULL AND id IS NULL",
+    "corrupt_pages": "count_if(corrupt)",
+    "entry_count": "count(pos)",
+    "invalid_entries": "count(fault)",
+    "idless_abilities": "sum(idless_abilities)",
 }
-_OPENS_A_PAGE = "ability_pos IS NULL AND coalesce(pos, 0) = 0"
 
 
 class EmptyArchiveError(LookupError):
@@ -85,9 +90,32 @@ def snapshot_verdicts(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*SNAPSHOT).agg(loadable)
 
 
+def checked_entries(pages: DataFrame, ability_fields: Sequence[str] = ABILITY_FIELDS) -> DataFrame:
+    """The ``page_entries``, each with its number of ``idless_abilities``.
+
+    They are counted while the page is parsed, so a load checks its cached entries by reading four
+    small columns and none of the abilities.
+    """
+    idless = (f"zeroifnull(array_size(filter({kind}.id, key -> key IS NULL)))" for kind in KINDS)
+    entries = page_entries(pages, ability_fields)
+    return entries.withColumn("idless_abilities", F.expr(" + ".join(idless)))
+
+
 def snapshot_findings(entries: DataFrame) -> DataFrame:
-    """Per snapshot of ``page_entries``: its entries and what in it a load cannot take."""
-    return entry_records(entries).groupBy(*SNAPSHOT).agg(*counts_where(_FINDINGS))
+    """Per snapshot of ``checked_entries``: its entries and what in it a load cannot take."""
+    return entries.groupBy(*SNAPSHOT).agg(*named(_FINDINGS))
+
+
+def unloadable_records(entries: DataFrame) -> DataFrame:
+    """The place, ``kind`` and ``reason`` of every page, entry and ability that no load can take.
+
+    Of the ``checked_entries``, only the few that have such a record are taken apart.
+    """
+    flawed = entries.where("corrupt OR fault IS NOT NULL OR idless_abilities > 0")
+    faulty = entry_records(flawed).where("fault IS NOT NULL")
+    return faulty.selectExpr(
+        "snapshot_id", "extraction_date", "page_no", "pos", "kind", "ability_pos", "fault AS reason"
+    )
 
 
 def entries_of(entries: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -101,12 +129,11 @@ def validate_snapshots(archive: DataFrame) -> DataFrame:
 
     The findings are first counted per entity id, so the same pass brings out the repeated ids.
     """
-    findings = {"page_count": _OPENS_A_PAGE, **_FINDINGS}
-    records = entry_records(page_entries(archive, ability_fields=["id"]))
-    per_entity = records.groupBy(*SNAPSHOT, "entity_id").agg(*counts_where(findings))
+    findings = {"page_count": "count_if(coalesce(pos, 0) = 0)", **_FINDINGS}
+    entries = checked_entries(archive, ability_fields=["id"])
+    per_entity = entries.groupBy(*SNAPSHOT, "id").agg(*named(findings))
     per_snapshot = per_entity.groupBy(*SNAPSHOT).agg(
-        *sums(findings),
-        F.expr("count_if(entity_id IS NOT NULL AND entry_count > 1) AS repeated_ids"),
+        *sums(findings), F.expr("count_if(id IS NOT NULL AND entry_count > 1) AS repeated_ids")
     )
     return per_snapshot.selectExpr(
         "snapshot_id",

@@ -23,13 +23,9 @@ from rosterlake.model import (
     Catalogue,
 )
 from rosterlake.operators import merge, snapshots
-from rosterlake.operators.documents import (
-    entry_abilities,
-    page_entries,
-    unloadable_records,
-    valid_entries,
-)
+from rosterlake.operators.documents import entry_abilities, valid_entries
 from rosterlake.operators.ordering import last_per_key
+from rosterlake.operators.snapshots import checked_entries, unloadable_records
 from rosterlake.plans.notices import logger, warn_rows
 from rosterlake.sources.lakehouse import Lakehouse, catalogue_of
 from rosterlake.sources.scratch import cached
@@ -51,7 +47,7 @@ class LoadResult:
 
 
 def log_lines(entries: DataFrame, if_faulty: str = "refused") -> DataFrame:
-    """The load log's line for each snapshot of ``page_entries``; a sound one is ``loaded``."""
+    """The load log's line for each snapshot of ``checked_entries``; a sound one is ``loaded``."""
     outcome = F.when(F.expr(snapshots.LOADABLE), "loaded").otherwise(if_faulty)
     return snapshots.snapshot_findings(entries).withColumn("outcome", outcome).coalesce(1)
 
@@ -140,7 +136,7 @@ def load_latest(lake: Lakehouse, source: str | None = None) -> LoadResult:
         return LoadResult(base, base)
 
     pages, load_time = snapshot.pages(archive), time_literal(snapshot.extraction_date)
-    with cached(page_entries(pages)) as entries, cached(log_lines(entries)) as log:
+    with cached(checked_entries(pages)) as entries, cached(log_lines(entries)) as log:
         if not _is_accepted(log):
             return _replace(base, {}, log)
         merged = merge_snapshot(catalogue_of(base), valid_entries(entries), load_time)
@@ -169,7 +165,7 @@ def mirror_latest(lake: Lakehouse, source: str | None = None) -> LoadResult:
     snapshot = snapshots.latest_snapshot(archive)
 
     pages, load_time = snapshot.pages(archive), time_literal(snapshot.extraction_date)
-    with cached(page_entries(pages)) as entries, cached(log_lines(entries)) as log:
+    with cached(checked_entries(pages)) as entries, cached(log_lines(entries)) as log:
         if not _is_accepted(log):
             return _replace(base, {}, log)
         return _replace(base, _mirrored(catalogue_of(base), valid_entries(entries), load_time), log)
@@ -185,7 +181,7 @@ def replay(lake: Lakehouse) -> LoadResult:
     The outcome is that of loading the snapshots one by one, but it takes a single pass.
     """
     base = lake.silver.current()
-    with cached(page_entries(lake.bronze.read())) as entries, cached(log_lines(entries)) as log:
+    with cached(checked_entries(lake.bronze.read())) as entries, cached(log_lines(entries)) as log:
         tables = _rebuilt(lake, accepted_entries(entries, log))
         return _replace(base, {**tables, "quarantine": None}, log)
 
@@ -196,7 +192,7 @@ def replay_with_quarantine(lake: Lakehouse) -> LoadResult:
     They go to the ``quarantine`` table, which is replaced in the same commit.
     """
     base = lake.silver.current()
-    with cached(page_entries(lake.bronze.read())) as entries:
+    with cached(checked_entries(lake.bronze.read())) as entries:
         tables = _rebuilt(lake, valid_entries(entries))
         log = log_lines(entries, if_faulty="partly_loaded")
         return _replace(base, {**tables, "quarantine": unloadable_records(entries)}, log)

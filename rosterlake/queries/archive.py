@@ -95,8 +95,8 @@ def archive_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     ``corrupt_page``, ``invalid_owner``, or a column with its broken rule, such as
     ``name_max_length``.
     """
-    entries = documents.page_entries(read_bronze(spark, data_dir), ability_fields=["id"])
-    return documents.unloadable_records(entries)
+    entries = snapshots.checked_entries(read_bronze(spark, data_dir), ability_fields=["id"])
+    return snapshots.unloadable_records(entries)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rosterlake.sources.paths import StoragePath
 
 _FILE_NAME = r"/(-?[0-9]+)/(-?[0-9]+)\.json$"
+_TASKS_PER_CORE = 4
 
 
 def write_landing(responses: DataFrame, folder: str) -> int:
@@ -57,8 +58,11 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     modification time in UTC) and its text as ``payload``.
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
+    # Spark reckons each file at 4 MB or more, which would make a task of every 32 small pages.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _TASKS_PER_CORE * max(spark.sparkContext.defaultParallelism, partitions)
     landed_micros = "unix_micros(modificationTime)"
-    return files.select(
+    return files.coalesce(tasks).select(
         F.regexp_extract("path", _FILE_NAME, 2).try_cast("bigint").alias("response_id"),
         F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint").alias("run_id"),
         "path",

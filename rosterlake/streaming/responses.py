@@ -9,6 +9,7 @@ from rosterlake.functions.aggregates import counts_where, sums
 from rosterlake.model import BIGINT, DOUBLE, INT, RESPONSE, STRING, TIMESTAMP, schema, union_all
 from rosterlake.operators.responses import reject_reason
 from rosterlake.sources.formats import Table
+from rosterlake.sources.scratch import cached
 from rosterlake.sources.store import Properties, TableStore, Version
 from rosterlake.streaming.incremental import RunningJob, start_job, within_range
 
@@ -40,21 +41,22 @@ HEALTH_TABLES = {
 }
 
 
-def _unhandled(responses: DataFrame, handled: DataFrame, batch: DataFrame) -> DataFrame:
-    """One row for each of the ``responses``, a part of ``batch``, that is not yet ``handled``."""
-    known = within_range(handled.select("response_id"), batch, "response_id")
+def _unhandled(responses: DataFrame, handled: DataFrame) -> DataFrame:
+    """One row for each of the ``responses`` that is not yet ``handled``."""
+    known = within_range(handled.select("response_id"), responses, "response_id")
     return responses.dropDuplicates(["response_id"]).join(known, "response_id", "left_anti")
 
 
 def _land(base: Version, batch: DataFrame, progress: Properties) -> None:
-    # Copies get the same verdict, so each table need only be checked against itself.
-    checked = batch.select("*", reject_reason())
-    parts = {
-        "landed": checked.where("reject_reason IS NULL").drop("reject_reason"),
-        "quarantine": checked.where("reject_reason IS NOT NULL"),
-    }
-    fresh = {name: _unhandled(rows, base.read(name), batch) for name, rows in parts.items()}
-    base.store.commit(base, append=fresh, properties=progress)
+    # The verdicts are cached so that each body is read and checked once, not once per table.
+    with cached(batch.select("*", reject_reason())) as checked:
+        parts = {
+            "landed": checked.where("reject_reason IS NULL").drop("reject_reason"),
+            "quarantine": checked.where("reject_reason IS NOT NULL"),
+        }
+        # Copies get the same verdict, so each table need only be checked against itself.
+        fresh = {name: _unhandled(rows, base.read(name)) for name, rows in parts.items()}
+        base.store.commit(base, append=fresh, properties=progress)
 
 
 def land_responses(responses: DataFrame, folder: str, every: str | None = None) -> RunningJob:
@@ -92,7 +94,7 @@ def _add_to_hours(hourly: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def _count_health(base: Version, batch: DataFrame, progress: Properties) -> None:
-    fresh = _unhandled(batch, base.read("counted"), batch)
+    fresh = _unhandled(batch, base.read("counted"))
     pending = base.store.prepare(base, append={"counted": fresh})
     hourly = _add_to_hours(base.read("hourly"), pending.written_since(base, "counted"))
     base.store.commit(pending, replace={"hourly": hourly}, properties=progress)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.operators.documents import page_entries
+from rosterlake.operators.snapshots import checked_entries
 from rosterlake.plans.loading import accepted_entries, commit_merge, log_lines, merge_backlog
 from rosterlake.sources.lakehouse import Lakehouse, catalogue_of
 from rosterlake.sources.scratch import cached
@@ -23,7 +23,7 @@ def _mark_late(log: DataFrame, earlier_log: DataFrame) -> DataFrame:
 
 def _load_arrivals(base: Version, pages: DataFrame, progress: Properties) -> None:
     with (
-        cached(page_entries(pages)) as entries,
+        cached(checked_entries(pages)) as entries,
         cached(_mark_late(log_lines(entries), base.read("load_log"))) as log,
     ):
         merged = merge_backlog(catalogue_of(base), accepted_entries(entries, log))
