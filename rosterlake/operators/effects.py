@@ -1,7 +1,8 @@
 """Kit size as a tier effect plus a category effect, to show which heatmap cells are out of balance.
 
 Least squares over the entities needs only each cell's number of entities and sum of kit sizes.
-Spark reduces the entities to those, and the small system that is left is solved with NumPy.
+Spark reduces the entities to those. If the cells are few, as they normally are, the system that is
+left is solved with NumPy; otherwise every step of the same method is a pass over the cells.
 """
 
 from __future__ import annotations
@@ -11,11 +12,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlake.model import DIMENSIONS
 from rosterlake.operators.balance import cell_totals
+from rosterlake.operators.joins import Lookup
 from rosterlake.sources.scratch import materialize
 
-# The model is solved from four numbers per cell, so this bounds what it collects to 128 MB.
-MAX_MODEL_CELLS = 4_000_000
+# NumPy solves the model from four numbers per cell, so this bounds what is collected to 32 MB.
+COLLECTED_CELL_LIMIT = 1_000_000
+
+# The fit ends when the squared residual of its equations has shrunk by this factor.
+_TOLERANCE = 1e-24
 
 
 def additive_effects(
@@ -34,7 +40,7 @@ def additive_effects(
     diagonal, residual = margins(weight), margins(total)
     effects, direction = np.zeros_like(residual), residual / diagonal
     error = residual @ direction
-    tolerance = error * 1e-24
+    tolerance = error * _TOLERANCE
     for _ in range(10 * len(effects)):
         if error <= tolerance:
             break
@@ -51,24 +57,59 @@ def _index_of(label: str) -> Column:
     return F.dense_rank().over(Window.orderBy(label)) - 1
 
 
-def kit_size_model(kits: DataFrame) -> DataFrame:
-    """Each cell's ``observed`` mean kit size, and the size ``expected`` from tier and category."""
-    indexes = {"tier_no": _index_of("tier"), "category_no": _index_of("category")}
-    cells = materialize(cell_totals(kits).withColumns(indexes), "cells")
-    figures = cells.select(*indexes, "entity_count", "abilities")
-    system = figures.limit(MAX_MODEL_CELLS + 1).toArrow()
-    if system.num_rows > MAX_MODEL_CELLS:
-        raise ValueError(f"Cannot fit more than {MAX_MODEL_CELLS} pairs of tier and category")
-
+def _fit_collected(cells: DataFrame) -> DataFrame:
+    """Add the ``fitted`` value to cells whose number has been checked."""
+    indexes = {f"{label}_no": _index_of(label) for label in DIMENSIONS}
+    cells = cells.withColumns(indexes)
+    system = cells.select(*indexes, "entity_count", "abilities").toArrow()
     solved = additive_effects(*(column.to_numpy() for column in system.columns))
-    for label, effects in zip(("tier", "category"), solved, strict=True):
+    for label, effects in zip(DIMENSIONS, solved, strict=True):
         table = pa.table({f"{label}_no": np.arange(len(effects)), f"{label}_effect": effects})
-        cells = cells.join(kits.sparkSession.createDataFrame(table), f"{label}_no")
+        cells = cells.join(cells.sparkSession.createDataFrame(table), f"{label}_no")
+    return cells.withColumn("fitted", F.expr("tier_effect + category_effect"))
+
+
+def _with_image(cells: DataFrame, values: str) -> DataFrame:
+    """Add ``image``: the mean of ``values`` over the cell's tier plus that over its category."""
+    mean = F.expr(f"sum(entity_count * {values}) / sum(entity_count)")
+    joined = cells
+    for label in DIMENSIONS:
+        joined = Lookup(cells.groupBy(label).agg(mean.alias(f"{label}_mean")), [label]).join(joined)
+    imaged = joined.selectExpr(*cells.columns, "tier_mean + category_mean AS image")
+    return materialize(imaged, "cells")
+
+
+def _weighted_product(cells: DataFrame, left: str, right: str) -> float:
+    return cells.selectExpr(f"sum(entity_count * {left} * {right})").first()[0]
+
+
+def _fit_in_passes(cells: DataFrame, cell_count: int) -> DataFrame:
+    """Add the ``fitted`` value to any number of cells, by conjugate gradients on their columns."""
+    fitted, residual, direction, image = map(F.col, ("fitted", "residual", "direction", "image"))
+    state = _with_image(cells, "observed").selectExpr(
+        *cells.columns, "0D AS fitted", "image AS residual", "image AS direction"
+    )
+    error = _weighted_product(state, "residual", "residual")
+    tolerance = error * _TOLERANCE
+    for _ in range(10 * cell_count):
+        if error <= tolerance:
+            break
+        state = _with_image(state, "direction")
+        step = error / _weighted_product(state, "direction", "image")
+        moved = {"fitted": fitted + step * direction, "residual": residual - step * image}
+        state = state.withColumns(moved).drop("image")
+        previous, error = error, _weighted_product(state, "residual", "residual")
+        state = state.withColumn("direction", residual + error / previous * direction)
+    return state
+
+
+def kit_size_model(kits: DataFrame, collected_cell_limit: int = COLLECTED_CELL_LIMIT) -> DataFrame:
+    """Each cell's ``observed`` mean kit size, and the size ``expected`` from tier and category."""
+    observed = F.expr("abilities / entity_count")
+    cells = materialize(cell_totals(kits).withColumn("observed", observed), "cells")
+    count = cells.count()
+    fit = _fit_collected(cells) if count <= collected_cell_limit else _fit_in_passes(cells, count)
     # The inner rounding removes the solver's noise, which could tip an exact tie the wrong way.
-    return cells.selectExpr(
-        "tier",
-        "category",
-        "entity_count",
-        "abilities / entity_count AS observed",
-        "round(round(tier_effect + category_effect, 8), 4) AS expected",
+    return fit.selectExpr(
+        "tier", "category", "entity_count", "observed", "round(round(fitted, 8), 4) AS expected"
     )

@@ -146,3 +146,16 @@ def test_the_kit_size_model_copes_with_barely_connected_and_separate_cells(spark
     kits = frame(spark, KIT, [(f"t{t}", f"c{c}", size, 0, size) for t, c, size in sizes])
     assert_is_least_squares(kit_size_model(kits).collect())
     assert kit_size_model(kits.limit(0)).isEmpty()
+
+
+def test_the_kit_size_model_fits_cells_that_are_too_many_to_collect(spark):
+    random = Random(1)
+    pairs = [(0, 0), (0, 1), (0, 2), (1, 0), (1, 2), (2, 2), (2, 3), (100, 100)]
+    sizes = [(t, c, random.randrange(9)) for t, c in pairs for _ in range(random.choice([1, 40]))]
+    kits = frame(spark, KIT, [(f"t{t}", f"c{c}", size, 0, size) for t, c, size in sizes])
+    cells = kit_size_model(kits, collected_cell_limit=0).collect()
+    assert len(cells) == len(pairs)
+    assert_is_least_squares(cells)
+
+    unarmed = frame(spark, KIT, [("Epic", "Tank", 0, 0, 0)])
+    assert bag(kit_size_model(unarmed, collected_cell_limit=0)) == bag([("Epic", "Tank", 1, 0, 0)])
