@@ -30,6 +30,11 @@ def initial_counts(entities: DataFrame) -> DataFrame:
     )
 
 
+def current_assignments(rows: DataFrame) -> DataFrame:
+    """Each ``id``'s newest ``category``, with the arrival of the row that gave it."""
+    return last_per_key(rows.select("id", "category", *STAGE_ORDER), ["id"], STAGE_ORDER)
+
+
 def category_updates(assignments: DataFrame, staged: DataFrame) -> DataFrame:
     """The valid staged rows that are newer than all that is known of their ids.
 
@@ -37,17 +42,15 @@ def category_updates(assignments: DataFrame, staged: DataFrame) -> DataFrame:
     ``stage_id`` of the row that gave it; both are null for the starting state. The result has the
     same columns, plus ``is_new`` and the ``old_category`` that the row replaces.
     """
-    columns = ["id", "category", *STAGE_ORDER]
     arrival = F.struct(*STAGE_ORDER)
-    winners = last_per_key(staged.where(IS_VALID_ENTITY).select(columns), ["id"], STAGE_ORDER)
-    touched = assignments.select(columns).join(winners, "id", "left_semi")
-    known = last_per_key(touched, ["id"], STAGE_ORDER)
+    winners = current_assignments(staged.where(IS_VALID_ENTITY))
+    known = current_assignments(assignments.join(winners, "id", "left_semi"))
     replaced = known.select("id", F.col("category").alias("old_category"), arrival.alias("since"))
     return (
         winners.join(replaced, "id", "left")
         .withColumn("is_new", F.isnull("since"))
         .where(F.col("is_new") | (arrival > F.col("since")))
-        .select(*columns, "is_new", "old_category")
+        .select(*winners.columns, "is_new", "old_category")
     )
 
 

@@ -28,6 +28,10 @@ TABLES = {
     "distribution": Table(schema(category=STRING, count=BIGINT, percentage=DOUBLE)),
 }
 
+# Once the log has this many folders it is cut down to a row per entity, so that the cost of a load
+# depends on the size of the catalogue and not on how many loads came before.
+MAX_LOG_FOLDERS = 8
+
 
 def open_counts(entities: DataFrame, folder: str) -> TableStore:
     """The counts stored in ``folder``. The first time, they start from ``entities``."""
@@ -46,6 +50,9 @@ def apply_load(base: Version, staged: DataFrame) -> Version:
     A row counts only if it is newer than what is known of its id, so repeated and late rows, and
     whole loads applied twice, change nothing.
     """
+    if len(base.paths("assignments")) >= MAX_LOG_FOLDERS:
+        current = refresh.current_assignments(base.read("assignments"))
+        base = base.store.prepare(base, replace={"assignments": current})
     updates = refresh.category_updates(base.read("assignments"), staged)
     pending = base.store.prepare(base, append={"assignments": updates})
     counts = refresh.updated_counts(base.read("counts"), pending.written_since(base, "assignments"))

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from rosterlake.model import PAGE, RESPONSE
+from rosterlake.model import ENTITY, PAGE, RESPONSE, STAGED_ENTITY
 from rosterlake.operators.snapshots import EmptyArchiveError
 from rosterlake.plans import loading, staging
 from rosterlake.plans.category_counts import apply_load, open_counts
@@ -191,3 +191,16 @@ def test_applying_a_load_to_the_counts_twice_changes_none(spark, awkward_dir, ro
     twice = apply_load(once, staged)
     kept = once.read("counts").where("count_after > 0").select("category", "count_after").collect()
     assert bag(twice.read("counts")) == bag((label, count, 0, 0, 0, count) for label, count in kept)
+
+
+def test_the_category_log_is_cut_down_and_still_outranks_late_rows(spark, root, monkeypatch):
+    monkeypatch.setattr("rosterlake.plans.category_counts.MAX_LOG_FOLDERS", 3)
+    stored = frame(spark, ENTITY, [(1, "Ada", None, "Tank"), (2, "Zed", None, "Tank")])
+    version = open_counts(stored, root).current()
+    for stage_id, (date, category) in enumerate([(2, "Mender"), (3, "Scout"), (1, "Late")]):
+        load = frame(spark, STAGED_ENTITY, [(stage_id, day(date), 1, "Ada", None, category)])
+        version = apply_load(version, load)
+    log = version.read("assignments").select("id", "category")
+    assert bag(log) == bag([(1, "Scout"), (2, "Tank")])
+    counts = version.read("counts").select("category", "count_after")
+    assert bag(counts) == bag([("Scout", 1), ("Tank", 1)])
