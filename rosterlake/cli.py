@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.model import REMOVAL, RESPONSE
+from rosterlake.operators.integrity import audit_layers
 from rosterlake.operators.snapshots import EmptyArchiveError
 from rosterlake.plans import exporting, loading
 from rosterlake.plans.extraction import extract
@@ -73,6 +74,12 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return adopt_tables(spark, options.data_dir, options.root).describe()
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the stored rows that break each key, required-value and length rule."""
+    lake = Lakehouse.open(spark, options.root)
+    return audit_layers(lake.bronze.read(), lake.catalogue())
+
+
 def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Archive every new run of responses that has no failure."""
     return extract(Lakehouse.open(spark, options.root), _responses(spark, options), options.now)
@@ -198,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_init, "root").add_argument("--reset", action="store_true", help="start over, empty")
     add(_adopt, "root", "data_dir")
+    add(_check, "root")
     _add_response_options(add(_extract, "root"), required=True)
     load = add(_load, "root")
     load.add_argument("--source", help="take the latest snapshot of this source")

@@ -1,4 +1,4 @@
-"""The column rules of the silver tables, which Parquet does not enforce by itself."""
+"""The column rules of the stored tables, which Parquet does not enforce by itself."""
 
 from __future__ import annotations
 
@@ -29,6 +29,9 @@ def max_length(column: str, limit: int) -> Rule:
     return Rule(column, "max_length", f"length({column}) > {limit}")
 
 
+PAGE_RULES = tuple(
+    map(not_null, ("snapshot_id", "page_no", "source", "extraction_date", "payload"))
+)
 ENTITY_RULES = (
     not_null("id"),
     not_null("name"),

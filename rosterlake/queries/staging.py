@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlake.functions.rules import ABILITY_RULES, ENTITY_RULES
 from rosterlake.model import ABILITY_VALUES, ENTITY_VALUES, FULL_KIT, KINDS, union_tagged
 from rosterlake.operators import checks, merge
+from rosterlake.operators.integrity import audit_layers
 from rosterlake.operators.refresh import group_movements
 from rosterlake.operators.snapshots import latest_pages_if_any
 from rosterlake.operators.views import kit_sizes
@@ -138,6 +139,15 @@ def check_cardinality(spark: SparkSession, data_dir: str, limit: int = FULL_KIT)
     return checks.oversized_kits(kit_sizes(read_silver(spark, data_dir)), limit)
 
 
+def layer_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every constraint of the stored bronze and silver tables, and how many rows break it.
+
+    The ``rule`` is ``not_null``, ``max_length``, ``primary_key`` or ``foreign_key``. Sound tables
+    give only zeros; check this before adopting tables that something else has written.
+    """
+    return audit_layers(read_bronze(spark, data_dir), read_silver(spark, data_dir))
+
+
 def silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is missing, stale or different in silver when it is held against the latest snapshot.
 

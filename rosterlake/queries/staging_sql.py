@@ -146,6 +146,39 @@ WITH {KIT}
 SELECT id, name, power_count, gadget_count FROM kit WHERE power_count > 2 OR gadget_count > 2
 """
 
+LAYER_INTEGRITY = f"""
+WITH {STORED},
+kinds(kind) AS (VALUES ('entity'), ('power'), ('gadget')),
+silver AS (
+    SELECT kind, count(present) AS rows, count(id) AS ids, count(DISTINCT id) AS keys,
+           count(entity_id) AS owned, count(name) AS named,
+           count(*) FILTER (length(name) > 100) AS long_names,
+           count(*) FILTER (length(tier) > 50) AS long_tiers,
+           count(*) FILTER (length(category) > 50) AS long_categories,
+           count(*) FILTER (entity_id IN (SELECT id FROM silver_entity)) AS matched
+    FROM kinds LEFT JOIN (SELECT *, true AS present FROM stored) USING (kind) GROUP BY kind
+),
+pages AS (
+    SELECT count(*) - count(COLUMNS('^(snapshot_id|page_no|source|extraction_date|payload)$'))
+    FROM bronze_pages
+)
+SELECT 'bronze' AS table_name, column_name, 'not_null' AS rule, violations
+FROM (UNPIVOT pages ON COLUMNS(*) INTO NAME column_name VALUE violations)
+UNION ALL
+SELECT 'bronze', 'snapshot_id,page_no', 'primary_key',
+       count(*) - count(DISTINCT (snapshot_id, page_no))
+FROM bronze_pages WHERE snapshot_id IS NOT NULL AND page_no IS NOT NULL
+UNION ALL SELECT kind, 'id', 'not_null', rows - ids FROM silver
+UNION ALL SELECT kind, 'id', 'primary_key', ids - keys FROM silver
+UNION ALL SELECT kind, 'name', 'not_null', rows - named FROM silver
+UNION ALL SELECT kind, 'name', 'max_length', long_names FROM silver
+UNION ALL SELECT kind, 'tier', 'max_length', long_tiers FROM silver WHERE kind = 'entity'
+UNION ALL SELECT kind, 'category', 'max_length', long_categories FROM silver WHERE kind = 'entity'
+UNION ALL SELECT kind, 'entity_id', 'not_null', rows - owned FROM silver WHERE kind != 'entity'
+UNION ALL SELECT kind, 'entity_id', 'foreign_key', owned - matched FROM silver
+          WHERE kind != 'entity'
+"""
+
 SILVER_RECONCILE = f"""
 WITH {ARCHIVE}, {STORED}, {winners("latest")},
 listed AS (

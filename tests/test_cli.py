@@ -62,6 +62,15 @@ def test_staged_rows_and_removals_reach_adopted_tables(spark, tmp_path, root):
     assert bag(remaining.select("kind", "name")) == bag([("entity", "Zed"), ("gadget", "Hook")])
 
 
+def test_adopted_tables_can_be_checked(spark, tmp_path, root):
+    data_dir = write_tables(tmp_path, silver_power=[(10, 1, "Dash")])
+    answer = str(tmp_path / "answer")
+    assert main(["adopt", root, data_dir]) == 0
+    assert main(["check", root, "--output", answer]) == 0
+    broken = spark.read.parquet(answer).where("violations > 0")
+    assert bag(broken) == bag([("power", "entity_id", "foreign_key", 1)])
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
