@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""Joins whose sides are far apart in size, or where one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -40,6 +40,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= _broadcast_limit(table.sparkSession)
 
 
+def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A part of ``stored`` that holds every row which ``batch`` matches on ``keys``.
+
+    The batch's range of the first key reaches the Parquet scan, so recent keys read only recent
+    files. If the batch's keys fit a broadcast, just their matches are left, and so a small batch
+    never makes a join shuffle a large table.
+    """
+    low, high = (batch.agg(bound(keys[0])).scalar() for bound in (F.min, F.max))
+    in_range = stored.where(F.col(keys[0]).between(low, high))
+    wanted = batch.select(*keys)
+    if not fits_broadcast(wanted):
+        return in_range
+    return in_range.join(F.broadcast(wanted), list(keys), "left_semi")
+
+
 def _hot_values(rows: DataFrame, value: Column) -> list[int]:
     """The values that alone would fill over half of an average shuffle partition.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.json_text import is_json
 from rosterlake.functions.times import time_literal, whole_seconds
 from rosterlake.model import PAGE
-from rosterlake.operators.joins import Lookup
+from rosterlake.operators.joins import Lookup, narrowed_to
 from rosterlake.sources.scratch import materialize
 
 
@@ -39,8 +39,8 @@ def without_archived_runs(responses: DataFrame, origins: DataFrame) -> DataFrame
 
     A run that has gained a late response since it was archived is kept, and kept whole.
     """
-    key = ["source", "run_id", "response_id"]
-    archived = origins.withColumnRenamed("page_no", "response_id")
+    key = ["run_id", "response_id", "source"]
+    archived = narrowed_to(origins.withColumnRenamed("page_no", "response_id"), responses, key)
     unseen = responses.select(key).distinct().join(archived, key, "left_anti")
     open_runs = materialize(unseen.select("run_id").distinct(), "runs")
     return Lookup(open_runs, ["run_id"]).join(responses, "left_semi")

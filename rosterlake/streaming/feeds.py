@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from rosterlake.functions.rules import storable_name
 from rosterlake.model import BIGINT, STRING, TIMESTAMP, schema
-from rosterlake.operators.joins import Lookup
+from rosterlake.operators.joins import Lookup, narrowed_to
 from rosterlake.operators.ordering import first_per_key
 from rosterlake.plans.category_counts import apply_load, open_counts, publish_distribution
 from rosterlake.sources.formats import Table
 from rosterlake.sources.scratch import cached
 from rosterlake.sources.store import Properties, TableStore, Version
-from rosterlake.streaming.incremental import RunningJob, start_job, within_range
+from rosterlake.streaming.incremental import RunningJob, start_job
 
 _ANNOUNCEMENT = schema(
     kind=STRING,
@@ -59,7 +59,7 @@ def announce_new_abilities(
     def announce(base: Version, batch: DataFrame, progress: Properties) -> None:
         known = stored.select(*key).union(base.read("announcements").select(*key))
         news = first_per_key(batch, key, ["stage_id"]).join(
-            within_range(known, batch, "id"), key, "left_anti"
+            narrowed_to(known, batch, key), key, "left_anti"
         )
         base.store.commit(base, append={"announcements": news}, properties=progress)
 
@@ -79,7 +79,7 @@ def _match_owners(base: Version, batch: DataFrame, progress: Properties) -> None
         )
         abilities = rows.where("kind != 'entity'")
         # Waiting rows have failed against all earlier owners, so only the new rows need those.
-        earlier = within_range(base.read("owners"), abilities, "extraction_date")
+        earlier = narrowed_to(base.read("owners"), abilities, _OWNER.names)
         unmatched = Lookup(arrived.unionByName(earlier), _OWNER.names).join(
             base.read("unmatched").unionByName(abilities), "left_anti"
         )

@@ -12,7 +12,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.sources.store import Properties, TableStore, Version
@@ -57,12 +56,3 @@ def start_job(
         .start()
     )
     return RunningJob(query, store)
-
-
-def within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose ``column`` lies between the batch's least and greatest value.
-
-    The bounds reach the Parquet scan, so a batch of recent keys reads only the recent state.
-    """
-    low, high = (batch.agg(bound(column)).scalar() for bound in (F.min, F.max))
-    return stored.where(F.col(column).between(low, high))

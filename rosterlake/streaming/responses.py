@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.aggregates import counts_where, sums
 from rosterlake.model import BIGINT, DOUBLE, INT, RESPONSE, STRING, TIMESTAMP, schema, union_all
+from rosterlake.operators.joins import narrowed_to
 from rosterlake.operators.responses import reject_reason
 from rosterlake.sources.formats import Table
 from rosterlake.sources.scratch import cached
 from rosterlake.sources.store import Properties, TableStore, Version
-from rosterlake.streaming.incremental import RunningJob, start_job, within_range
+from rosterlake.streaming.incremental import RunningJob, start_job
 
 LANDING_TABLES = {
     "landed": Table(RESPONSE),
@@ -43,7 +44,7 @@ HEALTH_TABLES = {
 
 def _unhandled(responses: DataFrame, handled: DataFrame) -> DataFrame:
     """One row for each of the ``responses`` that is not yet ``handled``."""
-    known = within_range(handled.select("response_id"), responses, "response_id")
+    known = narrowed_to(handled.select("response_id"), responses, ["response_id"])
     return responses.dropDuplicates(["response_id"]).join(known, "response_id", "left_anti")
 
 

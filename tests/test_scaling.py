@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlake.model import BIGINT, schema
-from rosterlake.operators.joins import Lookup, fits_broadcast
+from rosterlake.operators.joins import Lookup, fits_broadcast, narrowed_to
 from rosterlake.operators.ordering import with_group_places, with_positions
 from rosterlake.operators.spreading import spread
 from rosterlake.operators.words import occurrences, with_words
@@ -48,6 +48,20 @@ def test_a_broadcast_depends_on_the_measured_bytes(spark):
         assert not fits_broadcast(spark.range(1).selectExpr("repeat('x', 2000000) AS text"))
 
 
+def test_a_small_batch_picks_its_matches_without_shuffling_the_stored_rows(spark):
+    batch = frame(spark, schema(id=BIGINT), [(7,), (7,), (None,), (90_000,), (200_000,)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        narrowed = narrowed_to(spark.range(100_000), batch, ["id"])
+        assert "hashpartitioning" not in physical_plan(narrowed)
+        assert bag(narrowed) == bag([(7,), (90_000,)])
+
+
+def test_a_large_batch_is_not_broadcast_and_keeps_its_range(spark, as_if_large):
+    narrowed = narrowed_to(spark.range(100), spark.range(10, 21, 5), ["id"])
+    assert "Broadcast" not in physical_plan(narrowed)
+    assert bag(narrowed) == bag(spark.range(10, 21))
+
+
 def test_places_in_a_hot_group_are_counted_in_parallel(spark, skewed, as_if_large):
     rows = skewed.where("key IS NOT NULL").selectExpr("key", "xxhash64(id) AS id")
     placed = with_group_places(rows, ["key"], ["id"])
