@@ -15,7 +15,12 @@ from rosterlake.functions.aggregates import kind_counts
 from rosterlake.functions.collation import folded
 from rosterlake.functions.times import time_literal
 from rosterlake.model import DIMENSIONS, ENTITY_VALUES, PLACE_IN_SNAPSHOT, SNAPSHOT, union_all
-from rosterlake.operators.documents import page_entries, valid_entries, winning_records
+from rosterlake.operators.documents import (
+    page_entries,
+    sound_records,
+    valid_entries,
+    winning_records,
+)
 from rosterlake.operators.joins import Lookup
 from rosterlake.operators.ordering import last_per_key
 from rosterlake.operators.snapshots import entries_of, snapshot_verdicts, with_steps
@@ -52,17 +57,10 @@ def catalogue_as_of(archive: DataFrame, moment: datetime) -> DataFrame:
     return kit_sizes_of_entries(entries_of(entries, snapshot_verdicts(entries).where("loadable")))
 
 
-def _debuts(entries: DataFrame) -> DataFrame:
+def _debuts(records: DataFrame) -> DataFrame:
     """A ``change`` of 1 for each entity, power and gadget, at the first ``step`` that has it."""
-    lists = "stack(3, 'entity', array(id), 'power', power.id, 'gadget', gadget.id)"
-    return (
-        entries.selectExpr("step", f"{lists} AS (counted, ids)")
-        .selectExpr("step", "counted", "explode(ids) AS id")
-        .where("id IS NOT NULL")
-        .groupBy("id", "counted")
-        .agg(F.min("step").alias("step"))
-        .selectExpr("step", "counted", "1L AS change")
-    )
+    first_steps = records.groupBy("id", "kind").agg(F.min("step").alias("step"))
+    return first_steps.selectExpr("step", "kind AS counted", "1L AS change")
 
 
 def _label_gains(entries: DataFrame) -> DataFrame:
@@ -104,12 +102,16 @@ def dashboard_history(archive: DataFrame) -> DataFrame:
 
     Each total is a running sum of what the snapshots changed, so no state is rebuilt per snapshot.
     """
-    parsed = page_entries(archive, ability_fields=["id"])
-    entries = materialize(parsed.drop("source", "name"), "entries")
+    entries = materialize(page_entries(archive, ability_fields=["id"]), "entries")
     snapshots = materialize(with_steps(snapshot_verdicts(entries)), "snapshots")
-    loaded = Lookup(snapshots.where("loadable"), SNAPSHOT).join(valid_entries(entries))
+    loaded = Lookup(snapshots.where("loadable"), SNAPSHOT)
 
-    changes = union_all([_debuts(loaded), _label_turnover(loaded)])
+    changes = union_all(
+        [
+            _debuts(loaded.join(sound_records(entries))),
+            _label_turnover(loaded.join(valid_entries(entries))),
+        ]
+    )
     per_step = changes.groupBy("step").pivot("counted", list(_TOTALS)).sum("change")
     so_far = Window.orderBy("step")
     return snapshots.join(per_step, "step", "left").select(

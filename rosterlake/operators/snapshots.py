@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.aggregates import named, sums
+from rosterlake.functions.json_text import integer_id
 from rosterlake.functions.times import time_literal
 from rosterlake.model import KINDS, SNAPSHOT
 from rosterlake.operators.documents import (
@@ -96,9 +97,13 @@ def checked_entries(pages: DataFrame, ability_fields: Sequence[str] = ABILITY_FI
     They are counted while the page is parsed, so a load checks its cached entries by reading four
     small columns and none of the abilities.
     """
-    idless = (f"zeroifnull(array_size(filter({kind}.id, key -> key IS NULL)))" for kind in KINDS)
+
+    def idless(kind: str) -> Column:
+        missing = F.filter(f"{kind}.id", lambda text: integer_id(text).isNull())
+        return F.zeroifnull(F.array_size(missing))
+
     entries = page_entries(pages, ability_fields)
-    return entries.withColumn("idless_abilities", F.expr(" + ".join(idless)))
+    return entries.withColumn("idless_abilities", sum(map(idless, KINDS)))
 
 
 def snapshot_findings(entries: DataFrame) -> DataFrame:
