@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 # A table this small is broadcast even where automatic broadcasts are switched off.
 ALWAYS_BROADCAST_BYTES = 256 * 1024
@@ -22,21 +22,24 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return max(threshold, ALWAYS_BROADCAST_BYTES)
 
 
-def _value_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
-        return f"8L + coalesce(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"8L * (3 + coalesce(array_size(`{field.name}`), 0))"
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType):
+        element = _value_bytes("element", kind.elementType)
+        return f"coalesce(aggregate({value}, 24L, (total, element) -> total + {element}), 8L)"
+    if isinstance(kind, StructType):
+        return _row_bytes(kind, f"{value}.")
     return "8L"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the session's broadcast threshold, measured and not estimated.
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    return " + ".join(["8L", *(_value_bytes(f"{prefix}`{f.name}`", f.dataType) for f in schema)])
 
-    Its columns must be numbers, times, booleans, strings or arrays of numbers.
-    """
-    row_bytes = " + ".join(["8L", *map(_value_bytes, table.schema)])
-    size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` is within the session's broadcast threshold, measured and not estimated."""
+    size = table.selectExpr(f"coalesce(sum({_row_bytes(table.schema)}), 0)").first()[0]
     return size <= _broadcast_limit(table.sparkSession)
 
 

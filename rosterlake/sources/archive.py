@@ -30,7 +30,7 @@ class Archive:
 
     def adopt(self, path: str) -> None:
         """Take an existing table of pages as the start of the archive, without copying it."""
-        self.root.publish_text(_ADOPTED, StoragePath(self.spark, path).qualified())
+        self.root.publish(_ADOPTED, StoragePath(self.spark, path).qualified().encode())
 
     def paths(self) -> list[str]:
         """The folders that hold the archive, oldest first."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -47,6 +49,15 @@ class StoragePath:
         child._file_system.deleteOnExit(child._path)
         return child
 
+    @contextmanager
+    def passing_child(self, prefix: str) -> Iterator[StoragePath]:
+        """Create a folder with a new name in this one, and remove it at the end of the block."""
+        child = self.make_temporary_child(prefix)
+        try:
+            yield child
+        finally:
+            child._file_system.delete(child._path, True)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._path)
@@ -55,12 +66,12 @@ class StoragePath:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Make the file ``name`` appear in this folder, whole or not at all."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
         stream = draft._file_system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self / name)

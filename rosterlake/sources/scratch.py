@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.session import session_settings
 from rosterlake.sources.paths import StoragePath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Materializer = Callable[[DataFrame], DataFrame]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -28,16 +33,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return shared.make_temporary_child(f"rosterlake-{purpose}").qualified()
 
 
+def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage and fixes the content, and later passes read only the columns they need.
     It suits results that are handed back lazily, where nobody would release a cache.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Materializer]:
+    """A function like ``materialize`` whose tables last only for the block.
+
+    A written table makes the shuffles behind it useless, so within the block each action releases
+    its shuffle files. A job of many steps then needs the disk of its largest step, not of all.
+    """
+    shared, numbers = StoragePath(spark, _shared_folder(spark)), itertools.count()
+    with shared.passing_child(f"rosterlake-{purpose}") as folder:
+        with session_settings(spark, _RELEASE_SHUFFLES):
+            yield lambda rows: _write_and_scan(rows, f"{folder.qualified()}/{next(numbers)}")
 
 
 @contextmanager

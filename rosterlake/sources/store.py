@@ -143,7 +143,7 @@ class TableStore:
             "folders": self.prepare(base, replace=replace, append=append).folders,
             "properties": {**base.properties, **properties},
         }
-        self._manifests.publish_text(_manifest_name(number), json.dumps(manifest, indent=1))
+        self._manifests.publish(_manifest_name(number), json.dumps(manifest, indent=1).encode())
         self.on_change()
         return Version(self, **manifest)
 

@@ -9,10 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from rosterlake.session import build_session
+from rosterlake.session import build_session, session_settings
 from rosterlake.sources.lakehouse import Lakehouse
 from tests.awkward import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,16 +22,22 @@ def spark() -> SparkSession:
     return session
 
 
+def generated_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the generated data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return generated_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A generated data set with enough entities to measure accuracy on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return generated_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

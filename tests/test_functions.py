@@ -9,7 +9,8 @@ from rosterlake.functions.collation import ladder_rank
 from rosterlake.functions.numbers import exact_ratio, percentage, ratio_text
 from rosterlake.functions.times import time_literal, whole_seconds
 from rosterlake.model import BIGINT, STRING, TIER_LADDER, schema
-from tests.support import frame, in_order, session_settings
+from rosterlake.session import session_settings
+from tests.support import frame, in_order
 
 PAIR = schema(n=BIGINT, d=BIGINT)
 PAIRS = [(n, d) for d in (1, 3, 8, 16, 20, 32, 40, 200, 2000, 20_000) for n in range(260)]

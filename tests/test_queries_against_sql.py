@@ -7,7 +7,8 @@ from importlib import import_module
 import pytest
 
 from rosterlake.operators.snapshots import EmptyArchiveError
-from tests.support import bag, run_sql, session_settings
+from rosterlake.session import session_settings
+from tests.support import bag, run_sql
 
 AREAS = ("jobs", "archive", "staging", "gold", "reports", "history", "streams")
 NEED_A_SNAPSHOT = {

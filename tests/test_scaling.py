@@ -14,8 +14,9 @@ from rosterlake.operators.ordering import with_group_places, with_positions
 from rosterlake.operators.spreading import spread
 from rosterlake.operators.words import occurrences, with_words
 from rosterlake.queries import archive, gold, history, reports, staging
+from rosterlake.session import session_settings
 from rosterlake.sources.tables import read_silver
-from tests.support import bag, frame, physical_plan, session_settings
+from tests.support import bag, frame, physical_plan
 
 
 def largest_share(rows) -> float:

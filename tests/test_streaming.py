@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from rosterlake.model import BIGINT, PAGE, schema
 from rosterlake.queries import streams, streams_sql
+from rosterlake.session import session_settings
 from rosterlake.sources.formats import Table
 from rosterlake.sources.lakehouse import Lakehouse
 from rosterlake.sources.store import TableStore
@@ -26,7 +27,6 @@ from tests.support import (
     entry,
     frame,
     run_sql,
-    session_settings,
     snapshot,
     table_rows,
 )
