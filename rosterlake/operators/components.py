@@ -3,73 +3,48 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). In each pass every
 node merges into the neighbour with the least hash, which removes a constant share of the nodes
 whatever the graph's shape: a chain of n nodes takes O(log n) passes, not n.
+
+Every join has a stored table on one side and a fresh shuffle on the other, so adaptive execution
+splits the partition of a hub.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import Lookup
-from rosterlake.sources.scratch import materialize
+from rosterlake.sources.scratch import materialize, working_tables
 
-# A remainder of this many edges takes 16 MB, and is finished in one task instead of more passes.
-TASK_EDGE_LIMIT = 1_000_000
 
+def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
+    """For each ``node``, the ``target`` that comes first among itself and its neighbours.
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the ``target`` with the least hash among itself and its neighbours."""
+    The first pass orders by id: links mostly come as stars around a smallest id, and it ends these.
+    """
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, target)")
-    least = F.min_by("target", F.xxhash64(F.lit(seed), "target"))
-    return choices.groupBy("node").agg(least.alias("target"))
+    order = F.xxhash64(F.lit(pass_no), "target") if pass_no else F.col("target")
+    return choices.groupBy("node").agg(F.min_by("target", order).alias("target"))
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """The distinct edges that remain between the merged nodes."""
-    lookup = Lookup(targets, ["node"])
     for end, other in ("ab", "ba"):
-        moved = lookup.join(edges.withColumnRenamed(end, "node"))
-        edges = moved.selectExpr(f"target AS {end}", other)
+        edges = edges.join(targets.toDF(end, "target"), end).selectExpr(f"target AS {end}", other)
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of a graph of checked size, a ``target`` that its component shares."""
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch({"node": nodes, "target": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(link, "node bigint, target bigint")
-
-
-def connected_components(edges: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
-    """For every ``node`` of the edges ``(a, b)``, a ``target`` that just its component shares."""
-    edges = materialize(edges, "edges")
-    passes = []
-    while edges.count() > task_edge_limit:
-        passes.append(materialize(_merge_targets(edges, seed=len(passes)), "targets"))
-        edges = materialize(_contract(edges, passes[-1]), "edges")
-
-    components = materialize(_finish(edges), "components")
-    for targets in reversed(passes):
-        final = Lookup(components.toDF("target", "final"), ["target"])
-        followed = final.join(targets, "left")
-        components = materialize(
-            followed.selectExpr("node", "coalesce(final, target) AS target"), "components"
-        )
-    return components
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Every ``node`` of the edges ``(a, b)``, with its component's ``least`` node and ``size``."""
+    with working_tables(edges.sparkSession, "contraction") as stored:
+        edges = stored(edges)
+        passes = [stored(_merge_targets(edges, 0))]
+        while not (edges := stored(_contract(edges, passes[-1]))).isEmpty():
+            passes.append(stored(_merge_targets(edges, len(passes))))
+
+        roots = passes.pop()
+        for targets in reversed(passes):
+            followed = targets.join(roots.toDF("target", "root"), "target", "left")
+            roots = followed.selectExpr("node", "coalesce(root, target) AS target")
+        roots = stored(roots)
+        groups = roots.groupBy("target").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+        return materialize(roots.join(stored(groups), "target").drop("target"), "components")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.components import TASK_EDGE_LIMIT, connected_components
+from rosterlake.operators.components import connected_components
 from rosterlake.operators.documents import page_entries, sound_records
 from rosterlake.operators.joins import Lookup
 from rosterlake.sources.scratch import materialize
@@ -23,19 +23,14 @@ def _links(listings: DataFrame) -> DataFrame:
     return spokes.where("entity_id != hub").selectExpr("hub AS a", "entity_id AS b").distinct()
 
 
-def lineage_groups(archive: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+def lineage_groups(archive: DataFrame) -> DataFrame:
     """Every entity with the smallest id and the size of its group.
 
     Two entities are linked if both ever listed the same ability; chains of links form a group.
     """
     records = sound_records(page_entries(archive, ability_fields=["id"]))
     listings = materialize(records.select("kind", "id", "entity_id").distinct(), "listings")
-    components = connected_components(_links(listings.where("kind != 'entity'")), task_edge_limit)
-
-    groups = components.groupBy("target").agg(
-        F.min("node").alias("least"), F.count("*").alias("size")
-    )
-    linked = Lookup(groups, ["target"]).join(components)
+    linked = connected_components(_links(listings.where("kind != 'entity'")))
     return (
         listings.where("kind = 'entity'")
         .join(linked, F.expr("id = node"), "left")

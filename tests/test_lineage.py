@@ -27,25 +27,21 @@ def merged_sets(links) -> set[frozenset]:
     return groups
 
 
-def assert_components(spark, edges, task_edge_limit):
-    found = connected_components(frame(spark, EDGE, edges), task_edge_limit).collect()
-    targets = {row.target for row in found}
-    groups = {frozenset(row.node for row in found if row.target == target) for target in targets}
-    assert groups == merged_sets(edges)
-    assert max(Counter(row.node for row in found).values()) == 1
+def assert_components(spark, edges):
+    expected = [(node, min(group), len(group)) for group in merged_sets(edges) for node in group]
+    assert bag(connected_components(frame(spark, EDGE, edges))) == bag(expected)
 
 
-@pytest.mark.parametrize("task_edge_limit", [0, 100, 10_000])
-def test_a_long_chain_a_hub_and_random_edges(spark, task_edge_limit):
+def test_a_long_chain_a_hub_and_random_edges(spark):
     random = Random(1)
     chain = pairwise(random.sample(range(-150, 150), 300))
     hub = [(2**63 - 1, leaf) for leaf in range(1000, 1200)]
     scattered = [(random.randrange(2000, 2300), random.randrange(2000, 2300)) for _ in range(140)]
-    assert_components(spark, [*chain, *hub, *hub, *scattered, (5000, 5000)], task_edge_limit)
+    assert_components(spark, [*chain, *hub, *hub, *scattered, (5000, 5000)])
 
 
 def test_contraction_without_broadcasts(spark, as_if_large):
-    assert_components(spark, [*pairwise(range(12)), *((20, leaf) for leaf in range(21, 40))], 3)
+    assert_components(spark, [*pairwise(range(12)), *((20, leaf) for leaf in range(21, 40))])
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
