@@ -10,15 +10,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.llm.decontamination import find_contamination
+from rosterlake.llm.html_extraction import example_blocks, extract_main_text, train_block_tree
+from rosterlake.llm.language import declared_language, identify_languages, train_text_model
+from rosterlake.llm.line_dedup import drop_common_lines
+from rosterlake.llm.minhash import Similarity
+from rosterlake.llm.near_dedup import near_duplicate_groups
+from rosterlake.llm.quality import score_quality, train_quality_model
 from rosterlake.llm.substring_dedup import remove_repeats, span_total
 from rosterlake.llm.tasks import utf8
 from rosterlake.llm.token_codec import encode_texts
 from rosterlake.llm.token_counts import count_tokens
+from rosterlake.llm.top_k import quantised, top_inner_products
 from rosterlake.sources.tables import table_path
 
 CONTEXT_TOKENS = 2048
 COUNTING_VOCABULARY = "word_bpe_49k.json"
 ENCODING_VOCABULARY = "byte_bpe_50k.json"
+CLOSE_COPIES = Similarity(shingle_words=3, percent=85)
+QUERY_ID_STEP, NEIGHBOURS, VECTOR_SCALE = 50, 5, 256
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -73,3 +83,75 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         _size("removed").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: 85 percent alike in their three-word shingles."""
+    return near_duplicate_groups(read_corpus(spark, data_dir), CLOSE_COPIES).drop("doc")
+
+
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when lines found in three documents stay only in the last."""
+    cleaned = drop_common_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 13-word passages of the benchmark, and of which items."""
+    docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        _size("item_ids").alias("n_items"),
+        _list_digest("item_ids").alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that never saw the ``held_out`` third's labels."""
+    docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    return score_quality(docs, train_quality_model(docs, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def _extracted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    tree = train_block_tree(example_blocks(spark))
+    return extract_main_text(read_corpus(spark, data_dir, "pages"), tree)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length in characters."""
+    return _extracted_pages(spark, data_dir).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document (by ``doc_id``) and of each page's main text (by ``page_id``).
+
+    The documents' ``lang`` trains the text model and is no evidence about a row. A page brings its
+    address and the language its markup declares; a document's source stands in for a host.
+    """
+    docs = read_corpus(spark, data_dir)
+    pages = _extracted_pages(spark, data_dir).withColumn("declared", declared_language(F.col("html")))
+    texts = docs.select("doc_id", "text", F.col("source").alias("url")).unionByName(
+        pages.select("page_id", "text", "url", "declared"), allowMissingColumns=True
+    )
+    identified = identify_languages(texts, train_text_model(docs), F.col("url"), F.col("declared"))
+    return identified.select("doc_id", "page_id", "language", "confidence", "accepted")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is a multiple of 50, the five with the largest inner product."""
+    vectors = read_corpus(spark, data_dir, "embeddings").select(
+        "vec_id", quantised(F.col("embedding"), VECTOR_SCALE).alias("vector")
+    )
+    asked = vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return top_inner_products(asked, vectors, NEIGHBOURS)
