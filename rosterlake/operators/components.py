@@ -46,5 +46,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             followed = targets.join(roots.toDF("target", "root"), "target", "left")
             roots = followed.selectExpr("node", "coalesce(root, target) AS target")
         roots = stored(roots)
-        groups = roots.groupBy("target").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-        return materialize(roots.join(stored(groups), "target").drop("target"), "components")
+        summary = F.min("node").alias("least"), F.count("*").alias("size")
+        groups = stored(roots.groupBy("target").agg(*summary))
+        return materialize(roots.join(groups, "target").drop("target"), "components")
