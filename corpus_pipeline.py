@@ -51,7 +51,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with a twentieth of their words in benchmark passages. Wordless ones stay."""
+    """Drop documents with a twentieth of their words in benchmark passages. Wordless ones stay."""
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 

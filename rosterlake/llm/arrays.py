@@ -215,7 +215,7 @@ def window_starts(rows: Ragged, width: int) -> Ragged:
 
 
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For every ``width`` consecutive hashes the place of the least, by upper half, first of equals.
+    """For every ``width`` consecutive hashes, the place of the first with the least upper half.
 
     Equal windows choose the same member, wherever they lie.
     """

@@ -31,8 +31,8 @@ _CACHED_WORDS, _CACHED_WORD_BYTES = 1_000_000, 40
 # Pre-tokenisers under which no token spans a cut of ``Vocabulary.distinct_words``: the byte-level
 # default pattern, and the pattern of vocabularies that mark word ends.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORDS = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+_WORD_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+_WORDS = {"type": "Split", "pattern": _WORD_PATTERN, "behavior": "Removed", "invert": True}
 _WORDWISE_PRE_TOKENISERS = (
     _BYTE_LEVEL | {"use_regex": True},
     {"type": "Sequence", "pretokenizers": [_WORDS, _BYTE_LEVEL | {"use_regex": False}]},

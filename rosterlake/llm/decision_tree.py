@@ -24,14 +24,15 @@ Tree = Split | bool
 
 
 def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
-    """The least weighted Gini impurity that a threshold on ``values`` leaves, and that threshold."""
+    """The least weighted Gini impurity that a threshold on ``values`` leaves, and the threshold."""
     order = np.argsort(values, kind="stable")
     values, positives = values[order], np.cumsum(labels[order])
     below = np.arange(min_leaf, len(values) - min_leaf + 1)
     below = below[values[below - 1] < values[below]]
     if not len(below):
         return np.inf, 0.0
-    sides = ((below, positives[below - 1]), (len(values) - below, positives[-1] - positives[below - 1]))
+    low_positives = positives[below - 1]
+    sides = ((below, low_positives), (len(values) - below, positives[-1] - low_positives))
     impurities = sum(positive * (rows - positive) / rows for rows, positive in sides)
     best = below[impurities.argmin()]
     return float(impurities.min()), float(values[best - 1] + values[best]) / 2

@@ -38,7 +38,7 @@ _BITS_PER_WINDOW, _MAX_BITMAP_BITS = 1024, 1 << 28
 
 # A phrase of some words, with the fingerprint of the k-gram that starts `lead` words into it. It
 # starts at word `start` of its text and serves windows of `length` words.
-_PHRASE_FIELDS = "fingerprint bigint, length int, start int, lead int, phrase string"
+_PHRASES = "array<struct<fingerprint bigint, length int, start int, lead int, phrase string>>"
 _PHRASE = pa.struct(
     {"fingerprint": pa.int64()}
     | dict.fromkeys(("length", "start", "lead"), pa.int32())
@@ -166,7 +166,7 @@ def find_contamination(
     spark = docs.sparkSession
     prepare_workers(spark)
     with working_tables(spark, "winnowing") as stored:
-        phrases = map_texts(partial(_item_windows, window_words), f"array<struct<{_PHRASE_FIELDS}>>")
+        phrases = map_texts(partial(_item_windows, window_words), _PHRASES)
         items = benchmark.select(F.col("item_id").cast("string"), phrases.alias("phrases"))
         items = items.select("item_id", F.inline("phrases")).drop("start")
         items = items.withColumnsRenamed({"phrase": "window", "lead": "window_lead"})
@@ -174,7 +174,7 @@ def find_contamination(
         windows = stored(windows.agg(F.collect_set("item_id").alias("item_ids")))
 
         sieve = spark.sparkContext.broadcast(_Sieve.of(windows))
-        probe_type = f"n_words bigint, phrases array<struct<{_PHRASE_FIELDS}>>"
+        probe_type = f"n_words bigint, phrases {_PHRASES}"
         probe = map_texts(lambda texts: sieve.value.probe(texts), probe_type).alias("probe")
         probed = docs.select(document_key(), F.monotonically_increasing_id().alias("row_no"), probe)
         probed = stored(probed.select("doc", "row_no", "probe.*"))
@@ -188,13 +188,14 @@ def find_contamination(
             .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         )
         hits = _hit_spans(occurrences).join(found_items, "row_no", "left")
+        has_enough_hits = 100 * F.col("n_hit") >= percent * F.col("n_words")
         report = probed.join(hits, "row_no", "left").select(
             "doc.doc_id",
             "n_words",
             F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
             F.coalesce("spans", F.array()).alias("spans"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
-            (100 * F.col("n_hit") >= percent * F.col("n_words")).eqNullSafe(True).alias("contaminated"),
+            F.coalesce(has_enough_hits, F.lit(False)).alias("contaminated"),
             "doc",
         )
         return materialize(report, "contamination")

@@ -50,8 +50,8 @@ _FOREIGN_NAMES = set("comment comments disqus recommended related replies reply"
 _FURNITURE_NAMES = _FOREIGN_NAMES | set(
     "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs"
     " complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr header"
-    " login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
-    " search share sharing side sidebar signup social sponsor sponsored subscribe toolbar"
+    " login masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
+    " promo search share sharing side sidebar signup social sponsor sponsored subscribe toolbar"
     " widget".split()
 )
 _ARTICLE_NAMES = set("article content entry main post story".split())
@@ -137,8 +137,8 @@ class _Page:
         _, block, outer = self._open[-1]
         naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
         names = " ".join(attributes.get(name, "") for name in naming)
-        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        context = _inside(outer, tag, "" if block == "pre" else names, is_hidden)
+        hiding = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+        context = _inside(outer, tag, "" if block == "pre" else names, bool(hiding))
         self._open.append((tag, tag if tag in _BLOCK_TAGS else block, context))
         self._open_counts[tag] += 1
 

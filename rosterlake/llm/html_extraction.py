@@ -53,12 +53,15 @@ def example_blocks(spark: SparkSession) -> DataFrame:
 
 
 def train_block_tree(
-    labelled: DataFrame, max_depth: int = 8, min_leaf: int = 2, max_blocks: int = MAX_TRAINING_BLOCKS
+    labelled: DataFrame,
+    max_depth: int = 8,
+    min_leaf: int = 2,
+    max_blocks: int = MAX_TRAINING_BLOCKS,
 ) -> Tree:
     """Learn which blocks are ``content``, from at most ``max_blocks`` of them, drawn by hash.
 
-    ``labelled`` has all blocks of some pages: ``page``, ``position``, ``content`` and the numbers of
-    a ``Block``. Blocks without a label serve only as neighbours. Without labels all is content.
+    ``labelled`` has all blocks of some pages: ``page``, ``position``, ``content`` and the numbers
+    of a ``Block``. Blocks without a label serve only as neighbours. Without labels all is content.
     """
     blocks = F.sort_array(F.collect_list(F.struct("position", "content", *_MEASURES)))
     features = _features(F.col("block"), F.col("place"))

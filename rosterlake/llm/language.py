@@ -78,7 +78,7 @@ def _normalised(weights: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TextModel:
-    """Trigram log-likelihoods by language. The last language is ``und``: any trigram is as likely."""
+    """Trigram log-likelihoods by language. The last is ``und``, where any trigram is as likely."""
 
     languages: list[str]
     bucket_bits: int
@@ -114,7 +114,8 @@ def declared_language(html: Column) -> Column:
 def train_text_model(labelled: DataFrame) -> TextModel:
     """Count the trigrams of every ``text`` by its ``lang``. Rows that lack either are ignored."""
     prepare_workers(labelled.sparkSession)
-    rows = labelled.select(language_code(F.col("lang")).alias("code"), utf8().alias("data")).dropna()
+    code = language_code(F.col("lang"))
+    rows = labelled.select(code.alias("code"), utf8().alias("data")).dropna()
     languages = sorted(row.code for row in rows.select("code").distinct().collect())
     bucket_bits = min((_MODEL_CELLS // (len(languages) + 1)).bit_length() - 1, _MAX_BUCKET_BITS)
     cells = (len(languages) + 1) << bucket_bits
@@ -126,7 +127,7 @@ def train_text_model(labelled: DataFrame) -> TextModel:
             first_cells = np.searchsorted(languages, batch["code"].to_pylist()) << bucket_bits
             for start, end in chunks(texts):
                 grams = _trigrams(texts.rows(start, end), bucket_bits)
-                np.add.at(counts, grams.values + np.repeat(first_cells[start:end], grams.lengths), 1)
+                np.add.at(counts, grams.values + first_cells[start:end].repeat(grams.lengths), 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     partial_counts = rows.mapInArrow(count_trigrams, "cell bigint, n bigint")
@@ -166,7 +167,7 @@ def _tallies(weighed: DataFrame, languages: int) -> DataFrame:
         .count()
         .groupBy("level", "key")
         .agg(F.map_from_entries(F.collect_list(F.struct("vote", "count"))).alias("counts"))
-        .withColumn("votes", F.transform(numbers, lambda n: F.coalesce(F.col("counts")[n], F.lit(0))))
+        .withColumn("votes", F.transform(numbers, lambda n: F.zeroifnull(F.col("counts")[n])))
         .drop("counts")
     )
 
@@ -195,7 +196,7 @@ class _Fusion:
         )
 
     def _host_prior(self, evidence: pa.StructArray, own: np.ndarray) -> np.ndarray:
-        of_suffix = {s: code for code, suffixes in COUNTRY_SUFFIXES.items() for s in suffixes.split()}
+        of_suffix = {end: code for code, ends in COUNTRY_SUFFIXES.items() for end in ends.split()}
         country = self._marks(list(map(of_suffix.get, evidence.field("suffix").to_pylist())))
         corpus = _normalised(self.corpus_votes - own + 1)
         prior = _normalised((1 - _COUNTRY_SHARE) * corpus + _COUNTRY_SHARE * country)
@@ -220,7 +221,7 @@ class _Fusion:
 
     def _matrix(self, evidence: pa.StructArray, name: str) -> np.ndarray:
         lists, matrix = evidence.field(name), np.zeros((len(evidence), len(self.languages)))
-        matrix[np.asarray(lists.is_valid())] = np.reshape(lists.flatten(), (-1, len(self.languages)))
+        matrix[np.asarray(lists.is_valid())] = np.reshape(lists.flatten(), (-1, matrix.shape[1]))
         return matrix
 
 
@@ -233,9 +234,9 @@ def identify_languages(
 ) -> DataFrame:
     """``rows`` with ``language``, ``confidence`` and ``accepted`` in place of their ``text``.
 
-    ``url`` is a row's address or the name of its source, and ``declared`` its language tag. A row is
-    accepted if it is more likely than not in a ``wanted`` language, by default any that the model
-    knows. The texts are read once, whole, and never shuffled.
+    ``url`` is a row's address or the name of its source, and ``declared`` its language tag. A row
+    is accepted if it is more likely than not in a ``wanted`` language, by default any that the
+    model knows. The texts are read once, whole, and never shuffled.
 
     A text that is null, has no letters or is unlike every known language is ``und``. Null or
     unusable addresses and tags are no evidence. Ties go to the first language in the alphabet. A
@@ -247,7 +248,8 @@ def identify_languages(
     shared, absent = spark.sparkContext.broadcast(model), F.lit(None).cast("string")
     keys = _address_parts(absent if url is None else url)
     keys["declared"] = language_code(absent if declared is None else declared)
-    weights = map_texts(lambda texts: shared.value.weigh(texts), "likelihoods array<double>, vote int")
+    weights_type = "likelihoods array<double>, vote int"
+    weights = map_texts(lambda texts: shared.value.weigh(texts), weights_type)
     weighed = rows.select(
         F.struct("*").withField("text", absent).alias("row"),
         *(key.alias(level) for level, key in keys.items()),
@@ -259,7 +261,7 @@ def identify_languages(
     for level in _LEVELS:
         votes = tallies.where(F.col("level") == level).select("key", "votes")
         weighed = weighed.join(votes.toDF(level, f"{level}_votes"), level, "left")
-    totals = dict(tallies.where("level IN ('corpus', 'declaring')").select("level", "votes").collect())
+    totals = dict(tallies.where("level IN ('corpus', 'declaring')").drop("key").collect())
     fusion = _Fusion(
         np.array(model.languages, object),
         np.isin(model.languages, model.languages[:-1] if wanted is None else list(wanted)),

@@ -39,11 +39,11 @@ _ARRAY_TYPES = {"fingerprints": np.uint64, "counts": np.uint32, "owners": np.int
 
 def _keyed_lines(texts: Ragged, min_characters: int) -> tuple[Ragged, np.ndarray]:
     """The numbers of each text's lines that are long enough, and the hashes of their keys."""
-    numbers, hashes, offsets = [], [], [0]
+    numbers, hashes, offsets, enough_bytes = [], [], [0], 4 * min_characters
     for text in texts:
         for number, line in enumerate(text.tobytes().lower().split(b"\n")):
             key = line.strip()
-            if len(key) >= 4 * min_characters or len(key.decode(errors="replace")) >= min_characters:
+            if len(key) >= enough_bytes or len(key.decode(errors="replace")) >= min_characters:
                 numbers.append(number)
                 hashes.append(xxh3_128_digest(key))
         offsets.append(len(numbers))
@@ -67,7 +67,8 @@ class _Shard:
     @classmethod
     def of_row(cls, row: dict) -> _Shard:
         function = PerfectHash(np.frombuffer(row["bitmap"], np.uint64), row["level_words"])
-        return cls(function, *(np.frombuffer(row[name], kind) for name, kind in _ARRAY_TYPES.items()))
+        arrays = {name: np.frombuffer(row[name], kind) for name, kind in _ARRAY_TYPES.items()}
+        return cls(function, **arrays)
 
     def drops(self, keys: np.ndarray, doc_ids: pa.Array, min_documents: int) -> np.ndarray:
         """Whether each line is frequent and owned by another document than its own."""
@@ -97,7 +98,7 @@ def _shard_row(lines: pa.Table) -> pa.Table:
 
 
 def _hashed_lines(docs: DataFrame, min_characters: int) -> DataFrame:
-    """The ``doc``, the ``number`` and the hash ``(high, low)`` of every line that is long enough."""
+    """The ``doc``, ``number`` and hash ``(high, low)`` of every line that is long enough."""
 
     def hash_lines(texts: Ragged) -> pa.Array:
         numbers, keys = _keyed_lines(texts, min_characters)
@@ -109,7 +110,7 @@ def _hashed_lines(docs: DataFrame, min_characters: int) -> DataFrame:
 
 
 def _build_index(lines: DataFrame, shards: int) -> DataFrame:
-    """One row per shard. Lines of a single document are left out; their fingerprints find nothing."""
+    """One row per shard. Lines of one document are left out: their fingerprints find nothing."""
     return (
         lines.groupBy("high", "low")
         .agg(F.count_distinct("doc.doc_id").alias("documents"), F.max("doc.doc_id").alias("owner"))
@@ -130,10 +131,10 @@ def _probe_in_place(
     def probe(texts: Ragged, doc_ids: pa.Array) -> pa.Array:
         numbers, keys = _keyed_lines(texts, min_characters)
         homes, line_ids = keys[:, 0].view(np.int64) % shards, doc_ids.take(numbers.owners)
-        drops = np.zeros(len(keys), bool)
-        for number, shard in shared.value.items():
-            lines = np.flatnonzero(homes == number)
-            drops[lines] = shard.drops(keys[lines], line_ids.take(lines), min_documents)
+        drops, (probed, probes) = np.zeros(len(keys), bool), np.unique(homes, return_counts=True)
+        for home, lines in zip(probed, Ragged.of_lengths(np.argsort(homes), probes), strict=True):
+            if shard := shared.value.get(home):
+                drops[lines] = shard.drops(keys[lines], line_ids.take(lines), min_documents)
         return numbers.places(drops).with_values(numbers.values[drops]).to_lists()
 
     dropped = map_texts(probe, "array<int>", "text", F.col("doc_id"), chunk_bytes=8 << 20)

@@ -8,7 +8,6 @@ are, the more precisely.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import cached_property
 

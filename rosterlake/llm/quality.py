@@ -52,7 +52,7 @@ def indicators(texts: Ragged) -> Ragged:
     kinds = [_distinct_buckets(words.hashes), _distinct_buckets(word_pairs)]
     repeats = word_pairs.lengths - kinds[1].lengths
     repetition = (_REPETITION_LEVELS * repeats // np.maximum(word_pairs.lengths, 1)).view(np.uint64)
-    first, last = (_SHAPE_OF_BYTE[texts.values[places]] for places in (words.starts, words.ends - 1))
+    first, last = (_SHAPE_OF_BYTE[texts.values[at]] for at in (words.starts, words.ends - 1))
     shapes = hash_pairs(np.repeat(repetition, words.hashes.lengths), first << 8 | last)
     shapes = words.hashes.with_values(shapes)
     kinds += [_distinct_buckets(shapes), _distinct_buckets(shingles(shapes, 2))]
@@ -81,7 +81,9 @@ class QualityModel:
     bias: float
 
     @classmethod
-    def fit(cls, rows: Ragged, is_positive: np.ndarray, tolerance: float = _TOLERANCE) -> QualityModel:
+    def fit(
+        cls, rows: Ragged, is_positive: np.ndarray, tolerance: float = _TOLERANCE
+    ) -> QualityModel:
         """Minimise the L2-regularised hinge loss by coordinate descent on its dual.
 
         It ends when no projected gradient exceeds ``tolerance``. The bias is the weight of a
@@ -94,11 +96,11 @@ class QualityModel:
         random = np.random.default_rng(0)
         for _ in range(_MAX_EPOCHS):
             violation = 0.0
-            for number in random.permutation(len(rows)).tolist():
-                row, vector, sign, dual = rows[number], vectors[number], signs[number], duals[number]
+            for at in random.permutation(len(rows)).tolist():
+                row, vector, sign, dual = rows[at], vectors[at], signs[at], duals[at]
                 gradient = sign * (float(weights.take(row) @ vector) + bias) - 1
-                duals[number] = min(max(dual - gradient / curvatures[number], 0.0), _COST)
-                if step := sign * (duals[number] - dual):
+                duals[at] = min(max(dual - gradient / curvatures[at], 0.0), _COST)
+                if step := sign * (duals[at] - dual):
                     weights[row] += step * vector
                     bias += step
                     violation = max(violation, abs(gradient))
@@ -122,7 +124,7 @@ def train_quality_model(
     max_rows: int = MAX_TRAINING_ROWS,
     max_indicators: int = MAX_TRAINING_INDICATORS,
 ) -> QualityModel:
-    """Learn ``labels.quality``, 1 for good and 0 for bad, from the ``text`` with the same ``doc_id``.
+    """Learn ``labels.quality``, 1 for good and 0 for bad, from the ``text`` of each ``doc_id``.
 
     The model is fitted on a sample: the labelled rows in the order of a hash of their ids, up to
     ``max_rows`` rows with ``max_indicators`` features in all. Each of them is read whole.

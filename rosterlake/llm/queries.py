@@ -56,9 +56,9 @@ def _list_digest(array: str) -> Column:
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a context of 2,048."""
     vocabulary = vocabulary_path(COUNTING_VOCABULARY, tokenizer_dir)
-    return count_tokens(read_corpus(spark, data_dir), vocabulary).select(
-        "doc_id", _byte_count(), "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
-    )
+    counted = count_tokens(read_corpus(spark, data_dir), vocabulary)
+    over_limit = F.col("n_tokens") > CONTEXT_TOKENS
+    return counted.select("doc_id", _byte_count(), "n_tokens", over_limit.alias("over_limit"))
 
 
 def token_round_trip(
@@ -93,11 +93,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when lines found in three documents stay only in the last."""
     cleaned = drop_common_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word passages of the benchmark, and of which items."""
+    """How many words of each document lie in 13-word benchmark passages, and of which items."""
     docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
     return find_contamination(docs, benchmark).select(
         "doc_id",
@@ -110,7 +110,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score, from a model that never saw the ``held_out`` third's labels."""
+    """Each document's quality score, from a model that saw no label of the ``held_out`` third."""
     docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     return score_quality(docs, train_quality_model(docs, labels.where(~held_out))).select(
@@ -139,8 +139,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     The documents' ``lang`` trains the text model and is no evidence about a row. A page brings its
     address and the language its markup declares; a document's source stands in for a host.
     """
-    docs = read_corpus(spark, data_dir)
-    pages = _extracted_pages(spark, data_dir).withColumn("declared", declared_language(F.col("html")))
+    docs, declared = read_corpus(spark, data_dir), declared_language(F.col("html"))
+    pages = _extracted_pages(spark, data_dir).withColumn("declared", declared)
     texts = docs.select("doc_id", "text", F.col("source").alias("url")).unionByName(
         pages.select("page_id", "text", "url", "declared"), allowMissingColumns=True
     )

@@ -10,7 +10,8 @@ keyed AS (
 common AS (
     SELECT key, max(doc_id) AS owner FROM keyed WHERE length(key) >= 20
     GROUP BY key HAVING count(DISTINCT doc_id) >= 3),
-judged AS (SELECT *, coalesce(owner != doc_id, false) AS goes FROM keyed LEFT JOIN common USING (key))
+judged AS (
+    SELECT *, coalesce(owner != doc_id, false) AS goes FROM keyed LEFT JOIN common USING (key))
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), ''))
            AS kept_sha256

@@ -43,11 +43,11 @@ def _anchor_sizes(min_bytes: int) -> list[int]:
 
 
 def _pieces(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """Texts as ``data`` of bounded length at an ``offset``, overlapping so as to keep each window."""
+    """Texts as ``data`` of bounded length at an ``offset``, overlapping to keep each window."""
     texts = docs.select(document_key(), utf8().alias("data")).where(F.length("data") >= min_bytes)
     offsets = F.sequence(F.lit(0), F.length("data") - min_bytes, F.lit(_PIECE_WINDOWS))
     piece = F.substring("data", F.col("offset") + 1, _PIECE_WINDOWS + min_bytes - 1)
-    return texts.withColumn("offset", F.explode(offsets)).select("doc", "offset", piece.alias("data"))
+    return texts.withColumn("offset", F.explode(offsets)).withColumn("data", piece)
 
 
 def _cut_at_anchors(texts: Ragged, min_bytes: int, anchor_bytes: int) -> pa.Array:
@@ -203,4 +203,5 @@ def remove_repeats(
     prepare_workers(docs.sparkSession)
     marked = attach(docs, _repeats(docs, min_bytes, shard_bytes), "left")
     cut = map_texts(_cut_out, f"removed {_SPANS}, kept binary", "row.text", F.col("spans"))
-    return unpacked(marked.withColumn("cut", cut), removed=F.col("cut.removed"), kept=F.col("cut.kept"))
+    results = {name: F.col("cut")[name] for name in ("removed", "kept")}
+    return unpacked(marked.withColumn("cut", cut), **results)

@@ -122,8 +122,8 @@ class SuffixSorter:
             slots = ranges(firsts, sizes)
             suffixes = bucket[slots]
             pivots = np.repeat(bucket[firsts + random.integers(sizes)], sizes)
-            sides = np.sign(self._rank_beside(suffixes, pivots) - self._rank_beside(pivots, suffixes))
-            keys = np.repeat(3 * firsts, sizes) + sides
+            gaps = self._rank_beside(suffixes, pivots) - self._rank_beside(pivots, suffixes)
+            keys = np.repeat(3 * firsts, sizes) + np.sign(gaps)
             by_key = np.argsort(keys, kind="stable")
             bucket[slots] = suffixes[by_key]
             firsts, sizes = _ties(run_starts(keys[by_key]))

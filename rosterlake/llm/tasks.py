@@ -19,7 +19,7 @@ from rosterlake.llm.arrays import Ragged, run_starts
 from rosterlake.sources.paths import StoragePath
 from rosterlake.sources.scratch import scratch_folder
 
-# Working arrays take some tens of bytes per byte of text; at this size they stay in the CPU's cache.
+# Working arrays take tens of bytes per byte of text; at this size they stay in the CPU's cache.
 CHUNK_BYTES = 256 * 1024
 
 _ARROW_BATCH_SETTING, _ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"

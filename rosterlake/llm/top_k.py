@@ -3,10 +3,10 @@
 See de Vries, Mamoulis, Nes and Kersten, "Efficient k-NN search on vertically decomposed data"
 (2002). Candidates are stored dimension by dimension, and a query's scores are accumulated one block
 of dimensions at a time. By the Cauchy-Schwarz inequality the rest of a score is at most the product
-of the two vectors' remaining masses, so after each block the hopeless candidates are compacted away.
+of the two vectors' remaining masses, so after each block hopeless candidates are compacted away.
 
-Queries are cut into batches and candidates into stripes, both of bounded size. One task searches one
-stripe for one batch, and only k results per query leave it.
+Queries are cut into batches and candidates into stripes, both of bounded size. One task searches
+one stripe for one batch, and only k results per query leave it.
 """
 
 from __future__ import annotations
@@ -75,9 +75,9 @@ class StripeSearch:
         for block in self._blocks[1:]:
             if len(alive) > k:
                 leaders, rest = np.argpartition(scores, -k)[-k:], slice(block.start, None)
-                assured = min(scores[leaders] + vector[rest] @ self._candidates[rest, alive[leaders]])
-                masses = self._masses[block.start].take(alive)
-                reach = masses * self._query_masses[block.start, query] + _SLACK * self._largest_score
+                finals = scores[leaders] + vector[rest] @ self._candidates[rest, alive[leaders]]
+                assured = min(finals) - _SLACK * self._largest_score
+                reach = self._masses[block.start, alive] * self._query_masses[block.start, query]
                 hopeful = np.flatnonzero(scores + reach >= assured)
                 alive, scores = alive.take(hopeful), scores.take(hopeful)
             scores += vector[block] @ self._candidates[block].take(alive, axis=1)
@@ -85,7 +85,7 @@ class StripeSearch:
 
 
 def _dealt(vectors: DataFrame, part: str, components: int) -> tuple[DataFrame, int]:
-    """One vector per id, each in a ``part`` of about so many components, and the number of parts."""
+    """One vector per id, in a ``part`` of about so many components, and the number of parts."""
     usable = vectors.select(F.col("vec_id").cast("bigint"), "vector").dropna()
     usable = materialize(usable.groupBy("vec_id").agg(F.max("vector").alias("vector")), "vectors")
     parts = (usable.agg(F.sum(F.size("vector") + 1)).first()[0] or 0) // components + 1
@@ -104,9 +104,9 @@ def top_inner_products(
     Both tables have a ``vec_id`` and a ``vector`` of integers; no other column is read. A query's
     own id is no candidate, and ties go to the smaller id.
 
-    Rows without id or vector take no part, and of rows with one id the greatest vector does. Missing
-    and null components are 0. Scores are exact; one beyond 64 bits counts as the nearest that fits.
-    With fewer than ``k`` candidates all are returned, so an empty table gives no rows.
+    Rows without id or vector take no part, and of rows with one id the greatest vector does.
+    Missing and null components are 0. Scores are exact; one beyond 64 bits counts as the nearest
+    that fits. With fewer than ``k`` candidates all are returned, so an empty table gives no rows.
     """
     prepare_workers(queries.sparkSession)
 

@@ -32,8 +32,8 @@ WORKING_NAMES = ["row", "doc", "result", "data", "offset", "count", "start", "no
 
 def prose(seed: int, words: int) -> str:
     """Words so rare that texts of different seeds share no phrase."""
-    random = Random(seed)
-    return " ".join("".join(random.choices("abcdefghé", k=random.randint(3, 8))) for _ in range(words))
+    random, letters = Random(seed), "abcdefghé"
+    return " ".join("".join(random.choices(letters, k=random.randint(3, 8))) for _ in range(words))
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

@@ -40,13 +40,15 @@ def brute_force(rows, items) -> list[tuple]:
 
 def assert_like_brute_force(spark, rows, items):
     docs = with_clashes(documents(spark, rows), "n_hit", "item_id")
-    report = find_contamination(docs, with_clashes(spark.createDataFrame(items, ITEM), "window"))
-    found = [(*r[:3], tuple(map(tuple, r.spans)), tuple(r.item_ids), r[5]) for r in report.collect()]
+    benchmark = with_clashes(spark.createDataFrame(items, ITEM), "window")
+    report = find_contamination(docs, benchmark).collect()
+    found = [(*r[:3], tuple(map(tuple, r.spans)), tuple(r.item_ids), r[5]) for r in report]
     assert bag(found) == bag(brute_force(rows, items))
 
 
 def test_boundaries_long_texts_and_odd_rows(spark):
-    items = [(10, prose(1, 40)), (9, prose(1, 20)), (9, "Short, item!"), (None, "nameless"), (3, None), (4, "?")]
+    items = [(10, prose(1, 40)), (9, prose(1, 20)), (9, "Short, item!")]
+    items += [(None, "nameless"), (3, None), (4, "?")]
     texts = [
         prose(1, 12),
         f"{prose(1, 13)} {prose(2, 247)}",
@@ -75,7 +77,8 @@ def test_empty_tables(spark, rows, items):
 def test_dropping_tells_rows_of_one_id_apart(spark):
     clean = [(1, "clean"), (None, "clean"), (2, None)]
     docs = documents(spark, [*clean, (1, "test item"), (None, "test item")])
-    assert bag(drop_contaminated(docs, spark.createDataFrame([(1, "test item")], ITEM))) == bag(clean)
+    benchmark = spark.createDataFrame([(1, "test item")], ITEM)
+    assert bag(drop_contaminated(docs, benchmark)) == bag(clean)
 
 
 def test_the_report(spark, medium_dir):

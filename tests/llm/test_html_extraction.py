@@ -63,7 +63,7 @@ def test_block_measures():
     assert block == ("abc d", 2, 0.25, 0, 1, 1, 0)
 
 
-@given(st.lists(st.sampled_from([*"<>/='\"& a", "<p", "<li>", "</p>", "<!--", "<br>", "<td>", "<tr>"])))
+@given(st.lists(st.sampled_from([*"<>/='\"& a", *"<p <li> </p> <!-- <br> <td> <tr>".split()])))
 def test_any_markup_gives_tidy_blocks(parts):
     assert all(b.text == " ".join(b.text.split()) != "" for b in text_blocks("".join(parts)))
 

@@ -18,7 +18,8 @@ AMBIGUOUS = "kiosk"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(f"{ENGLISH} kiosk", "en-GB"), (f"{GERMAN} kiosk", "DE"), ("unlabelled", None), (None, "en")]
+    rows = [(f"{ENGLISH} kiosk", "en-GB"), (f"{GERMAN} kiosk", "DE")]
+    rows += [("unlabelled", None), (None, "en")]
     return train_text_model(spark.createDataFrame(rows, "text string, lang string"))
 
 
@@ -49,9 +50,11 @@ def test_each_kind_of_evidence_settles_an_ambiguous_text_but_no_clear_one(spark,
 
 def test_odd_rows(spark, model):
     undetermined = [None, "", "12 + 34 !", "это совсем другой язык и другое письмо"]
-    rows = [*enumerate(undetermined), (None, f"{ENGLISH} " * 3000 + f"{GERMAN} " * 9000), *[(9, ENGLISH)] * 2]
+    mostly_german = f"{ENGLISH} " * 3000 + f"{GERMAN} " * 9000
+    rows = [*enumerate(undetermined), (None, mostly_german), *[(9, ENGLISH)] * 2]
     docs = with_clashes(documents(spark, rows), "language", "host", "vote")
-    found = identify_languages(docs, model, F.lit("::/ no address"), F.lit("?")).orderBy("doc_id").collect()
+    identified = identify_languages(docs, model, F.lit("::/ no address"), F.lit("?"))
+    found = identified.orderBy("doc_id").collect()
     assert [row.language for row in found] == ["de", "und", "und", "und", "und", "en", "en"]
     assert all(row.accepted == (row.language != "und") and row.confidence > 0.9 for row in found)
     assert kept_clashes(found)
@@ -60,7 +63,8 @@ def test_odd_rows(spark, model):
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
     untrained = train_text_model(spark.createDataFrame([], "text string, lang string"))
-    assert in_order(identify_languages(documents(spark, [(1, "a")]), untrained)) == [(1, "und", 1, False)]
+    found = identify_languages(documents(spark, [(1, "a")]), untrained)
+    assert in_order(found) == [(1, "und", 1, False)]
 
 
 def test_declarations(spark):
@@ -83,6 +87,7 @@ def test_held_out_accuracy(spark, medium_dir):
 
 
 def test_the_report_covers_every_document_and_page(spark, sample_dir):
-    counts = queries.languages(spark, sample_dir).selectExpr("count(doc_id)", "count(page_id)", "count(*)")
-    sizes = [queries.read_corpus(spark, sample_dir, name).count() for name in ("documents", "pages")]
+    report, tables = queries.languages(spark, sample_dir), ("documents", "pages")
+    counts = report.selectExpr("count(doc_id)", "count(page_id)", "count(*)")
+    sizes = [queries.read_corpus(spark, sample_dir, name).count() for name in tables]
     assert in_order(counts) == [(*sizes, sum(sizes))]

@@ -48,15 +48,17 @@ def test_the_hash_is_minimal_perfect_and_compact(size):
 
 def test_boundaries_hot_lines_long_texts_and_odd_rows(spark, placement):
     common, nineteen, twenty = "A line that is common", "é" * 19, "é" * 20
+    long_text = "\n".join(f"line number {n} of a very long text" for n in range(60_000))
     texts = [
         f"{common}\n{nineteen}\n{twenty}\nonly in two documents\n",
-        f" {common.upper()}\t\r\n{nineteen}\n{twenty}\nonly in two documents\nonly in two documents",
+        f" {common.upper()}\t\r\n{nineteen}\n{twenty}" + "\nonly in two documents" * 2,
         f"{nineteen}\n{twenty}\n{twenty.upper()}\n\xa0{common}",
-        "\n".join(f"line number {n} of a very long text" for n in range(60_000)) + f"\n{common}" * 3000,
+        long_text + f"\n{common}" * 3000,
         *(f"{common}\n{prose(n // 3, 6)}" for n in range(300)),
         *ODD_TEXTS,
     ]
-    odd_ids = [(None, common), (2**63 - 1, f"{common}\n{common}"), *[(-1, "thrice in a single document")] * 3]
+    odd_ids = [(None, common), (2**63 - 1, f"{common}\n{common}")]
+    odd_ids += [(-1, "thrice in a single document")] * 3
     rows = [*enumerate(texts), *odd_ids]
     cleaned = drop_common_lines(with_clashes(documents(spark, rows), "n_lines"), shard_lines=200)
     result = cleaned.collect()

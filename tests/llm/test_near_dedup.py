@@ -10,7 +10,14 @@ import pytest
 
 from rosterlake.llm import queries
 from rosterlake.llm.arrays import Ragged
-from rosterlake.llm.minhash import SAMPLES, SKETCH_BITS, Similarity, differing_bits, odd_sketches, sample_minima
+from rosterlake.llm.minhash import (
+    SAMPLES,
+    SKETCH_BITS,
+    Similarity,
+    differing_bits,
+    odd_sketches,
+    sample_minima,
+)
 from rosterlake.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from rosterlake.llm.queries import CLOSE_COPIES
 from tests.llm.corpus import ODD_TEXTS, documents, kept_clashes, prose, stored_rows, with_clashes
@@ -64,10 +71,11 @@ def test_thresholds_chains_long_texts_and_odd_rows(spark):
     chain = [" ".join(prose(4, 200).split()[at : at + 100]) for at in range(0, 60, 6)]
     short = ["one two", "ONE\ttwo ", "two one", "one", "É", "é"]
     texts = [*at_threshold, *just_below, *chain, *short, long_text, mutated(long_text, 1, 500)]
-    odd_ids = [(None, "one two"), (None, "alone"), (0, "other text"), (-(2**63), "one"), *[(99, "x")] * 2]
-    rows = [*enumerate(texts + ODD_TEXTS + ODD_TEXTS), *odd_ids]
+    odd_ids = [(None, "one two"), (None, "alone"), (0, "other text"), (-(2**63), "one")]
+    rows = [*enumerate(texts + ODD_TEXTS + ODD_TEXTS), *odd_ids, *[(99, "x")] * 2]
     docs = with_clashes(documents(spark, rows), "kept", "component_id")
-    assert bag(near_duplicate_groups(docs, CLOSE_COPIES).drop("doc")) == bag(brute_force(rows, CLOSE_COPIES))
+    groups = near_duplicate_groups(docs, CLOSE_COPIES)
+    assert bag(groups.drop("doc")) == bag(brute_force(rows, CLOSE_COPIES))
 
 
 def test_buckets_of_many_blocks_lose_no_link(spark, as_if_large):

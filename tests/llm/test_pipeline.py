@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from rosterlake.llm.queries import read_corpus
 from rosterlake.sources.scratch import materialize
-from tests.llm.corpus import kept_clashes, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, kept_clashes, prose, with_clashes
 from tests.support import bag
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -23,13 +23,15 @@ def write_corpus(spark, folder, rows, items) -> str:
 
 
 def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
-    clean = [(1, prose(1, 200)), (2, prose(2, 40_000)), (None, prose(3, 50)), *[(4, prose(4, 9))] * 2]
+    clean = [(1, prose(1, 200)), (2, prose(2, 40_000)), (None, prose(3, 50))]
+    clean += [(4, prose(4, 9))] * 2
     no_language = [(10, None), (11, ""), (12, "1234 !!!")]
     footed = [(key, f"{prose(key, 40)}\n{FOOTER}") for key in (20, 21, 22)]
     stripped = [(20, prose(20, 40)), (21, prose(21, 40)), footed[2]]
     copies = [(30, prose(1, 195)), (31, prose(2, 40_000))]
     leaked = [(40, f"{prose(40, 100)} {PASSAGE}")]
-    folder = write_corpus(spark, tmp_path, clean + no_language + footed + copies + leaked, [(1, PASSAGE)])
+    everything = clean + no_language + footed + copies + leaked
+    folder = write_corpus(spark, tmp_path, everything, [(1, PASSAGE)])
     expected = [footed + copies + leaked, stripped + copies + leaked, stripped + leaked, stripped]
 
     docs = read_corpus(spark, folder)
@@ -42,7 +44,18 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     rows = encode(spark, docs, folder).collect()
     assert len(rows) == len(clean + stripped) and kept_clashes(rows)
     assert all(row.language == row.n_lines == row.kept == "mine" for row in rows)
-    assert all(r.round_trips and r.n_tokens == len(r.token_ids) and r.n_chars == len(r.text) for r in rows)
+    assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in rows)
+    assert all(row.n_chars == len(row.text) for row in rows)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_the_later_stages_take_odd_rows_that_the_first_would_drop(spark, tmp_path, name, stage):
+    rows = [*enumerate(ODD_TEXTS), (None, None), *[(99, prose(1, 30))] * 2]
+    folder = write_corpus(spark, tmp_path, rows, [(None, None), (1, PASSAGE)])
+    result = stage(spark, read_corpus(spark, folder), folder).collect()
+    expected = bag((key, text or "") for key, text in rows)
+    assert bag((row.doc_id, row.text or "") for row in result) == expected, name
+    assert kept_clashes(result)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, prose(1, 30)), (2, prose(1, 30))]])

@@ -7,7 +7,12 @@ import pytest
 
 from rosterlake.llm import queries
 from rosterlake.llm.arrays import Ragged
-from rosterlake.llm.quality import QualityModel, log_count_ratios, score_quality, train_quality_model
+from rosterlake.llm.quality import (
+    QualityModel,
+    log_count_ratios,
+    score_quality,
+    train_quality_model,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, kept_clashes, prose, stored_rows, with_clashes
 from tests.support import bag
 
@@ -42,7 +47,7 @@ def test_no_step_from_the_solution_lowers_the_regularised_hinge_loss():
 def test_odd_rows_and_labels(spark):
     late_junk = prose(50, 50_000) + " " + prose(51, 200).replace(" ", "$$ ")
     unseen = [*enumerate([prose(50, 50_000), late_junk, *ODD_TEXTS], 50), (None, "junk$$ more$$")]
-    docs = with_clashes(documents(spark, EXAMPLES + EXAMPLES + unseen), "score", "quality", "is_good")
+    docs = with_clashes(documents(spark, EXAMPLES * 2 + unseen), "score", "quality", "is_good")
     labels = spark.createDataFrame([*LABELS, (None, 1), (50, None), (999, 0), (0, 1)], LABEL)
     rows = score_quality(docs, train_quality_model(docs, with_clashes(labels, "text"))).collect()
     scores = {row.doc_id: row.score for row in rows}
@@ -70,7 +75,8 @@ def test_held_out_accuracy_in_both_classes(spark, medium_dir):
     truth = dict(stored_rows(medium_dir, "labels", "doc_id", "quality"))
     held_out = queries.quality_scores(spark, medium_dir).where("held_out").collect()
     for label in (0, 1):
-        assert np.mean([r.predicted == label for r in held_out if truth.get(r.doc_id) == label]) >= 0.9
+        hits = [row.predicted == label for row in held_out if truth.get(row.doc_id) == label]
+        assert np.mean(hits) >= 0.9
 
 
 def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):

@@ -14,7 +14,15 @@ from hypothesis import strategies as st
 from rosterlake.llm import queries
 from rosterlake.llm.substring_dedup import remove_repeats
 from rosterlake.llm.suffix_array import COVER, PERIOD, SuffixSorter
-from tests.llm.corpus import ODD_TEXTS, documents, kept_clashes, prose, sha256, stored_rows, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    kept_clashes,
+    prose,
+    sha256,
+    stored_rows,
+    with_clashes,
+)
 from tests.support import bag
 
 RUNS = st.tuples(st.sampled_from([b"a", b"ab", b"\0", b"\xff", b"abcdefg"]), st.integers(1, 150))
@@ -24,7 +32,8 @@ REPETITIVE = st.lists(RUNS, min_size=1).map(lambda runs: b"".join(part * n for p
 def brute_force(rows, length=200) -> list[tuple]:
     """Each row's id, removed runs and remaining bytes."""
     texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    windows = (text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    counts = Counter(windows)
     results = []
     for (key, _), text in zip(rows, texts, strict=True):
         stays = bytearray(b"\1" * len(text))
@@ -68,7 +77,8 @@ def test_boundaries_overlaps_long_texts_and_odd_rows(spark):
         *ODD_TEXTS,
     ]
     halves = [(50, prose(3, 60)[:150]), (51, prose(3, 60)[150:300]), (52, prose(3, 60))]
-    odd_ids = [(None, prose(4, 60)), (None, passage[:250]), (0, prose(5, 60)), *[(60, prose(6, 60))] * 2]
+    odd_ids = [(None, prose(4, 60)), (None, passage[:250]), (0, prose(5, 60))]
+    odd_ids += [(60, prose(6, 60))] * 2
     rows = [*enumerate(texts), *halves, *odd_ids]
     result = remove_repeats(with_clashes(documents(spark, rows), "kept", "removed")).collect()
     assert outcome(result) == bag(brute_force(rows))

@@ -17,7 +17,15 @@ from rosterlake.llm.arrays import Ragged
 from rosterlake.llm.queries import COUNTING_VOCABULARY, ENCODING_VOCABULARY, vocabulary_path
 from rosterlake.llm.token_codec import TokenCodec, decode_tokens, encode_texts
 from rosterlake.llm.token_counts import TokenCounter, count_tokens
-from tests.llm.corpus import ODD_TEXTS, documents, kept_clashes, prose, sha256, stored_rows, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    kept_clashes,
+    prose,
+    sha256,
+    stored_rows,
+    with_clashes,
+)
 from tests.support import bag, physical_plan
 
 LONG_TEXTS = ["ab" * 30_000, " " * 20_000, prose(1, 20_000)]
@@ -105,7 +113,8 @@ def test_odd_rows_survive_a_round_trip(spark):
 
 
 def test_decoding_skips_null_and_unknown_ids(spark):
-    rows = spark.createDataFrame([(None,), ([],), ([64, None, -5, 99_999, 65],)], "token_ids array<int>")
+    lists = [(None,), ([],), ([64, None, -5, 99_999, 65],)]
+    rows = spark.createDataFrame(lists, "token_ids array<int>")
     decoded = decode_tokens(rows, vocabulary_path(ENCODING_VOCABULARY))
     assert [row.decoded for row in decoded.collect()] == ["", "", "ab"]
 

@@ -20,7 +20,8 @@ VECTOR = "vec_id bigint, vector array<bigint>"
 def brute_force(rows, k) -> list[tuple]:
     results = []
     for query_id, query in rows:
-        scores = {key: sum(map(int.__mul__, query, vector)) for key, vector in rows if key != query_id}
+        scores = {key: sum(map(int.__mul__, query, vector)) for key, vector in rows}
+        del scores[query_id]
         scores = {key: max(min(score, 2**63 - 1), -(2**63)) for key, score in scores.items()}
         best = sorted(scores, key=lambda key: (-scores[key], key))[:k]
         results += [(query_id, rank, key, scores[key]) for rank, key in enumerate(best, 1)]
@@ -28,7 +29,7 @@ def brute_force(rows, k) -> list[tuple]:
 
 
 def test_bounds_rule_out_most_candidates_and_never_the_best():
-    vectors = (np.random.default_rng(1).normal(size=(3000, 64)) * np.geomspace(200, 5, 64)).astype(int)
+    vectors = np.random.default_rng(1).normal(0, np.geomspace(200, 5, 64), (3000, 64)).astype(int)
     stripe = Ragged.of_lengths(vectors.ravel(), np.full(3000, 64))
     alive, scores = StripeSearch(stripe.rows(0, 1), stripe).survivors(0, np.arange(3000), 5)
     assert len(alive) < 100
@@ -43,7 +44,7 @@ def test_ties_and_copies_over_many_batches_and_stripes(spark, as_if_large):
 
 
 def test_odd_rows(spark):
-    usable = [(1, [3, 4]), (2, []), (3, [1] * 3000), (4, [2**53 + 1, 1]), (5, [-(2**62)]), (6, [0, 0])]
+    usable = list(enumerate([[3, 4], [], [1] * 3000, [2**53 + 1, 1], [-(2**62)], [0, 0]], 1))
     unusable = [(None, [9, 9]), (7, None), (1, [3, 4]), (1, [2, 9])]
     table = with_clashes(spark.createDataFrame(usable + unusable, VECTOR), "rank", "score", "batch")
     assert bag(top_inner_products(table, table, 3)) == bag(brute_force(usable, 3))
