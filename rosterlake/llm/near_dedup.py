@@ -1,13 +1,14 @@
 """Groups of near-duplicate documents, by banded MinHash with odd sketches.
 
 1. Equal shingle sets are reduced to one *node*, however many copies there are.
-2. Nodes with a common band key form a *bucket*, which is cut into *blocks* of bounded weight.
+2. The least node with a band key is that key's *hub*, and the nodes that share a key with a hub
+   form its *bucket*. A bucket is cut into *blocks* of bounded weight.
 3. A task takes a *tile* of one or two blocks and compares odd sketches. The few nodes that these
    cannot tell apart are confirmed on their full sets. Only links that join components are emitted,
    fewer than the tile has nodes, so pairs never become rows.
-4. The first round takes each block alone, which connects a large group of near copies in linear
-   work. The second meets whatever is still apart in a bucket with all the rest of it. So no bucket
-   is capped, and the work beyond the first round follows the number of stragglers.
+4. The first pass takes each block with the hub, which connects a large group of near copies in
+   linear work. The second meets whatever is still apart in a bucket with all the rest of it. So no
+   bucket is capped, and the work beyond the first pass follows the number of stragglers.
 """
 
 from __future__ import annotations
@@ -46,46 +47,55 @@ def _sign(similarity: Similarity, texts: Ragged) -> pa.Array:
     )
 
 
+def _known_roots(nodes: pa.Table) -> np.ndarray:
+    """For each row, the first row with the same ``component``."""
+    components = np.unique_all(nodes["component"].to_numpy())
+    return components.indices[components.inverse_indices]
+
+
 def _connect(
     similarity: Similarity, nodes: pa.Table, confirmed: Callable[[int, np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """For each row of ``nodes``, the first row of its component.
+    """For each row of ``nodes``, the first row that its ``component`` or new links lead to.
 
     Two nodes are linked if their sizes and sketches allow it and ``confirmed`` keeps the partner.
-    Nodes that are already connected are not compared.
+    The partner with the closest sketch is tried first, and those it connects need no comparison.
     """
-    sizes, roots = nodes["n_shingles"].to_numpy(), np.arange(len(nodes))
+    sizes, roots = nodes["n_shingles"].to_numpy(), _known_roots(nodes)
     sketches = Ragged.of_binary(nodes["sketch"].combine_chunks()).values.reshape(len(nodes), -1)
-    for row in range(1, len(nodes)):
+    for row, size in enumerate(sizes):
         others = np.flatnonzero(roots[:row] != roots[row])
-        smaller, larger = np.minimum(sizes[others], sizes[row]), np.maximum(sizes[others], sizes[row])
-        is_close = differing_bits(sketches[others], sketches[row]) <= similarity.max_differing_bits
-        partners = confirmed(row, others[is_close & similarity.is_reached(smaller, larger)])
-        joined = np.zeros(len(nodes), bool)
-        joined[roots[partners]] = joined[row] = True
-        roots[joined[roots]] = joined.argmax()
+        distances = differing_bits(sketches[others], sketches[row])
+        is_possible = similarity.is_reached(sizes[others].clip(max=size), sizes[others].clip(size))
+        is_possible &= distances <= similarity.max_differing_bits
+        closest_first = others[is_possible][np.argsort(distances[is_possible])]
+        for partners in (closest_first[:1], closest_first[1:]):
+            if len(apart := partners[roots[partners] != roots[row]]):
+                joined = np.zeros(len(nodes), bool)
+                joined[roots[confirmed(row, apart)]] = joined[roots[row]] = True
+                roots[joined[roots]] = joined.argmax()
     return roots
 
 
 def _suspects(tiles: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``circle``s of nodes that the sketches connect within a tile, named by their members."""
+    """The ``circle``s in which sketches connect components of a tile, named by their members."""
 
     def screen(tile: pa.Table) -> pa.Table:
         roots = _connect(similarity, tile, lambda _, partners: partners)
         circles = np.zeros(len(tile), np.int64)
         np.add.at(circles, roots, mix(tile["node"].to_numpy().view(np.uint64) + 1).view(np.int64))
-        suspects = pa.table({"circle": circles[roots], "node": tile["node"]})
-        return suspects.filter(np.bincount(roots)[roots] > 1)
+        suspects = tile.select(["node", "component"]).append_column("circle", [circles[roots]])
+        return suspects.filter(np.isin(roots, roots[roots != _known_roots(tile)]))
 
-    sketched = tiles.join(signatures.select("node", "n_shingles", "sketch"), "node")
-    return sketched.groupBy("tile").applyInArrow(screen, "circle bigint, node bigint").distinct()
+    sketched = tiles.join(signatures.select("node", "n_shingles", "sketch"), "node").groupBy("tile")
+    return sketched.applyInArrow(screen, "node bigint, component bigint, circle bigint").distinct()
 
 
 def _confirmed_links(suspects: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Stars ``(a, b)`` over the nodes of each circle that their full sets connect."""
+    """Stars ``(a, b)`` over the components of each circle that their nodes' full sets connect."""
 
     def confirm(circle: pa.Table) -> pa.Table:
-        circle = circle.sort_by("node")
+        circle = circle.sort_by("component")
         sets = similarity.sets(Ragged.of_binary(circle["data"].combine_chunks()))
         members, numbers = np.unique(sets.values, return_inverse=True)
         sets, sizes, holder = sets.with_values(numbers), sets.lengths, np.full(len(members), -1)
@@ -96,36 +106,36 @@ def _confirmed_links(suspects: DataFrame, texts: DataFrame, similarity: Similari
             shared = Ragged.of_lengths(holder[theirs] == row, sizes[partners]).sums(np.int64)
             return partners[similarity.is_reached(shared, sizes[partners] + sizes[row] - shared)]
 
-        nodes, roots = circle["node"].to_numpy(), _connect(similarity, circle, confirmed)
-        return pa.table({"a": nodes[roots], "b": nodes}).filter(nodes[roots] != nodes)
+        names, roots = circle["component"].to_numpy(), _connect(similarity, circle, confirmed)
+        return pa.table({"a": names[roots], "b": names}).filter(names[roots] != names)
 
     circles = suspects.join(texts, "node").groupBy("circle")
     return circles.applyInArrow(confirm, "a bigint, b bigint").distinct()
 
 
+def _buckets(distinct: DataFrame, block_nodes: int, stored: Materializer) -> DataFrame:
+    """Each ``node`` that shares a band key, with its ``load``, under that key's hub as ``bucket``.
+
+    Near copies mostly have the same hub in every band, so they meet in a few buckets and not in
+    one per band. A bucket unites at most as many keys as there are bands.
+    """
+    load = ((1 + F.col("n_shingles") / _SHINGLES_PER_WEIGHT) / block_nodes).cast("float")
+    keyed = distinct.select(F.explode("bands").alias("band"), "node", load.alias("load"))
+    hubs = keyed.groupBy("band").agg(F.min("node").alias("bucket"), F.count("*").alias("nodes"))
+    shared = stored(hubs.where("nodes > 1").drop("nodes"))
+    return stored(keyed.join(shared, "band").drop("band").distinct())
+
+
 def _block(blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64("bucket", "node"), blocks)
 
 
-def _shared_buckets(distinct: DataFrame, block_nodes: int, stored: Materializer) -> DataFrame:
-    """Each ``node`` of a ``bucket`` of several, with its ``load`` and the bucket's ``blocks``.
-
-    Of the buckets that have the same members in different bands, one is enough.
-    """
-    load = ((1 + F.col("n_shingles") / _SHINGLES_PER_WEIGHT) / block_nodes).cast("float")
-    members = distinct.select(F.explode("bands").alias("bucket"), "node", load.alias("load"))
-    buckets = (
-        members.groupBy("bucket")
-        .agg(
-            F.count("*").alias("nodes"),
-            F.ceil(F.sum("load")).alias("blocks"),
-            F.bit_xor(F.xxhash64("node")).alias("membership"),
-        )
-        .where("nodes > 1")
-        .groupBy("membership")
-        .agg(F.min("bucket").alias("bucket"), F.max("blocks").alias("blocks"))
-    )
-    return stored(members.join(stored(buckets), "bucket"))
+def _block_tiles(members: DataFrame) -> DataFrame:
+    """A tile for each of a bucket's ``blocks``. The hub is in all of them, and so can link them."""
+    every_block, is_hub = F.sequence(F.lit(0), F.col("blocks") - 1), F.expr("node = bucket")
+    block = F.explode(F.when(is_hub, every_block).otherwise(F.array(_block("blocks"))))
+    tiles = members.withColumn("block", block).withColumn("tile", F.xxhash64("bucket", "block"))
+    return tiles.selectExpr("tile", "node", "node AS component")
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -156,7 +166,8 @@ def _straggler_tiles(members: DataFrame, stored: Materializer) -> DataFrame:
     return (
         members.join(stored(open_buckets), "bucket")
         .withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
-        .selectExpr("xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile", "node")
+        .withColumn("tile", F.xxhash64("bucket", F.sort_array(F.array("block", "partner"))))
+        .select("tile", "node", "component")
     )
 
 
@@ -168,20 +179,23 @@ def _linked_nodes(
     stored: Materializer,
 ) -> DataFrame:
     """The connected components of the ``distinct`` signatures' nodes."""
-    members = _shared_buckets(distinct, block_nodes, stored)
-    candidates = stored(distinct.drop("bands").join(members.select("node").distinct(), "node"))
+    members = _buckets(distinct, block_nodes, stored)
+    candidates = stored(distinct.drop("bands").join(members, "node", "left_semi"))
     with_text = attach(docs, candidates, "inner").withColumn("data", utf8("row.text"))
     texts = stored(with_text.drop("doc", "row").dropDuplicates(["node"]))
 
     def links_within(tiles: DataFrame) -> DataFrame:
         return stored(_confirmed_links(_suspects(tiles, texts, similarity), texts, similarity))
 
-    links = links_within(members.select(F.xxhash64("bucket", _block("blocks")).alias("tile"), "node"))
+    sizes = members.groupBy("bucket").agg(F.ceil(F.sum("load")).alias("blocks"))
+    cut = stored(sizes.where("blocks > 1"))
+    links = links_within(_block_tiles(members.join(cut, "bucket", "left").fillna({"blocks": 1})))
     components = connected_components(links)
-    if members.where("blocks > 1").isEmpty():
+    if cut.isEmpty():
         return components
-    cut_members = stored(_with_components(members.where("blocks > 1"), components))
-    return connected_components(links.union(links_within(_straggler_tiles(cut_members, stored))))
+    cut_members = stored(_with_components(members.join(cut, "bucket", "left_semi"), components))
+    further = links_within(_straggler_tiles(cut_members, stored))
+    return components if further.isEmpty() else connected_components(links.union(further))
 
 
 def near_duplicate_groups(
@@ -201,8 +215,8 @@ def near_duplicate_groups(
     prepare_workers(spark)
     with working_tables(spark, "near-duplicates") as stored:
         signature = map_texts(partial(_sign, similarity), _SIGNATURE).alias("signature")
-        signed = docs.select(document_key(), F.monotonically_increasing_id().alias("node"), signature)
-        signed = stored(signed.select("doc", "node", "signature.*"))
+        node = F.monotonically_increasing_id().alias("node")
+        signed = stored(docs.select(document_key(), signature).select("doc", node, "signature.*"))
 
         sets = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"))
         sets = stored(sets)
