@@ -1,115 +1,87 @@
 """Kit size as a tier effect plus a category effect, to show which heatmap cells are out of balance.
 
-Least squares over the entities needs only each cell's number of entities and sum of kit sizes.
-Spark reduces the entities to those. If the cells are few, as they normally are, the system that is
-left is solved with NumPy; otherwise every step of the same method is a pass over the cells.
+Least squares over the entities needs only each cell's number of entities and sum of kit sizes. The
+normal equations are solved by conjugate gradients with a diagonal preconditioner, which copes with
+their being singular, as they always are. Each step is one Spark aggregation over the cells; only
+the model, one number per label, is held outside Spark.
 """
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.model import DIMENSIONS
 from rosterlake.operators.balance import cell_totals
 from rosterlake.operators.joins import Lookup
-from rosterlake.sources.scratch import materialize
+from rosterlake.operators.labels import by_dimension
+from rosterlake.sources.scratch import materialize, working_tables
 
-# NumPy solves the model from four numbers per cell, so this bounds what is collected to 32 MB.
-COLLECTED_CELL_LIMIT = 1_000_000
+# Without rounding errors the fit would end after one step per label.
+STEPS_PER_LABEL = 10
 
 # The fit ends when the squared residual of its equations has shrunk by this factor.
 _TOLERANCE = 1e-24
 
 
-def additive_effects(
-    row: np.ndarray, column: np.ndarray, weight: np.ndarray, total: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Least-squares row and column effects for cells with the given weights and sums.
+def _numbered_cells(kits: DataFrame) -> DataFrame:
+    """The cells with ``tier_no`` and ``category_no``, their labels' places among the effects."""
+    number = F.row_number().over(Window.orderBy("dimension", "label")) - 1
+    with working_tables(kits.sparkSession, "cells") as stored:
+        cells = stored(cell_totals(kits))
+        labels = stored(by_dimension(cells).distinct().withColumn("number", number))
+        for name in DIMENSIONS:
+            numbers = labels.where(F.col("dimension") == name).select("label", "number")
+            cells = Lookup(numbers.toDF(name, f"{name}_no"), [name]).join(cells)
+        return materialize(cells, "cells")
+
+
+def _cell_values(effects: np.ndarray) -> Column:
+    """The effect of a cell's tier plus that of its category."""
+    values = F.from_json(F.lit(json.dumps(effects.tolist())), "array<double>")
+    return values[F.col("tier_no")] + values[F.col("category_no")]
 
-    The normal equations are solved by conjugate gradients with a diagonal preconditioner. That
-    needs only the occupied cells, and copes with the equations being singular, as they always are.
-    """
-    row_count = row.max(initial=-1) + 1
 
-    def margins(cells: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.bincount(row, cells), np.bincount(column, cells)]).astype(float)
+def _margins(cells: DataFrame, amount: Column) -> np.ndarray:
+    """For each label, the sum of ``amount`` over its cells."""
+    numbered = cells.withColumn("number", F.explode(F.array("tier_no", "category_no")))
+    sums = numbered.groupBy("number").agg(F.sum(amount)).collect()
+    return np.array([total for _, total in sorted(sums)], float)
 
-    diagonal, residual = margins(weight), margins(total)
+
+def _fit_effects(cells: DataFrame, steps_per_label: int) -> np.ndarray:
+    weight = F.col("entity_count")
+    diagonal, residual = _margins(cells, weight), _margins(cells, F.col("abilities"))
     effects, direction = np.zeros_like(residual), residual / diagonal
-    error = residual @ direction
+    error, steps_left = residual @ direction, steps_per_label * len(effects)
     tolerance = error * _TOLERANCE
-    for _ in range(10 * len(effects)):
-        if error <= tolerance:
-            break
-        image = margins(weight * (direction[row] + direction[row_count + column]))
+    while error > tolerance:
+        if (steps_left := steps_left - 1) < 0:
+            raise ArithmeticError(f"The kit size model did not converge: its error is {error:.3g}")
+        image = _margins(cells, weight * _cell_values(direction))
         step = error / (direction @ image)
         effects += step * direction
         residual -= step * image
         previous, error = error, residual @ (residual / diagonal)
         direction = residual / diagonal + error / previous * direction
-    return effects[:row_count], effects[row_count:]
-
-
-def _index_of(label: str) -> Column:
-    return F.dense_rank().over(Window.orderBy(label)) - 1
-
+    return effects
 
-def _fit_collected(cells: DataFrame) -> DataFrame:
-    """Add the ``fitted`` value to cells whose number has been checked."""
-    indexes = {f"{label}_no": _index_of(label) for label in DIMENSIONS}
-    cells = cells.withColumns(indexes)
-    system = cells.select(*indexes, "entity_count", "abilities").toArrow()
-    solved = additive_effects(*(column.to_numpy() for column in system.columns))
-    for label, effects in zip(DIMENSIONS, solved, strict=True):
-        table = pa.table({f"{label}_no": np.arange(len(effects)), f"{label}_effect": effects})
-        cells = cells.join(cells.sparkSession.createDataFrame(table), f"{label}_no")
-    return cells.withColumn("fitted", F.expr("tier_effect + category_effect"))
 
+def kit_size_model(kits: DataFrame, steps_per_label: int = STEPS_PER_LABEL) -> DataFrame:
+    """Each cell's ``observed`` mean kit size, and the size ``expected`` from tier and category.
 
-def _with_image(cells: DataFrame, values: str) -> DataFrame:
-    """Add ``image``: the mean of ``values`` over the cell's tier plus that over its category."""
-    mean = F.expr(f"sum(entity_count * {values}) / sum(entity_count)")
-    joined = cells
-    for label in DIMENSIONS:
-        joined = Lookup(cells.groupBy(label).agg(mean.alias(f"{label}_mean")), [label]).join(joined)
-    imaged = joined.selectExpr(*cells.columns, "tier_mean + category_mean AS image")
-    return materialize(imaged, "cells")
-
-
-def _weighted_product(cells: DataFrame, left: str, right: str) -> float:
-    return cells.selectExpr(f"sum(entity_count * {left} * {right})").first()[0]
-
-
-def _fit_in_passes(cells: DataFrame, cell_count: int) -> DataFrame:
-    """Add the ``fitted`` value to any number of cells, by conjugate gradients on their columns."""
-    fitted, residual, direction, image = map(F.col, ("fitted", "residual", "direction", "image"))
-    state = _with_image(cells, "observed").selectExpr(
-        *cells.columns, "0D AS fitted", "image AS residual", "image AS direction"
-    )
-    error = _weighted_product(state, "residual", "residual")
-    tolerance = error * _TOLERANCE
-    for _ in range(10 * cell_count):
-        if error <= tolerance:
-            break
-        state = _with_image(state, "direction")
-        step = error / _weighted_product(state, "direction", "image")
-        moved = {"fitted": fitted + step * direction, "residual": residual - step * image}
-        state = state.withColumns(moved).drop("image")
-        previous, error = error, _weighted_product(state, "residual", "residual")
-        state = state.withColumn("direction", residual + error / previous * direction)
-    return state
-
-
-def kit_size_model(kits: DataFrame, collected_cell_limit: int = COLLECTED_CELL_LIMIT) -> DataFrame:
-    """Each cell's ``observed`` mean kit size, and the size ``expected`` from tier and category."""
-    observed = F.expr("abilities / entity_count")
-    cells = materialize(cell_totals(kits).withColumn("observed", observed), "cells")
-    count = cells.count()
-    fit = _fit_collected(cells) if count <= collected_cell_limit else _fit_in_passes(cells, count)
+    Raises ``ArithmeticError`` if the fit does not converge.
+    """
+    cells = _numbered_cells(kits)
+    fitted = cells.withColumn("fitted", _cell_values(_fit_effects(cells, steps_per_label)))
     # The inner rounding removes the solver's noise, which could tip an exact tie the wrong way.
-    return fit.selectExpr(
-        "tier", "category", "entity_count", "observed", "round(round(fitted, 8), 4) AS expected"
+    return fitted.selectExpr(
+        "tier",
+        "category",
+        "entity_count",
+        "abilities / entity_count AS observed",
+        "round(round(fitted, 8), 4) AS expected",
     )

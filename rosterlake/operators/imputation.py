@@ -1,29 +1,30 @@
 """Proposing a category for an entity from the descriptions of its abilities.
 
-The classifier is multinomial naive Bayes with add-one smoothing. A word counts once per
-description, so one very long text cannot outvote the rest of a kit. Training is counting and
-predicting is summing, so no step gathers an entity's texts or the vocabulary in one place.
+The classifier is multinomial naive Bayes. A word counts once per description, so one very long text
+cannot outvote the rest of a kit. Each category's word shares are smoothed towards those of all
+texts, and scored relative to them. A word then weighs nothing for a category it was never seen in,
+so the model is as sparse as its counts and there may be any number of categories.
+
+Training is counting and predicting is summing, so no step gathers an entity's texts or the
+vocabulary in one place.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.collation import folded, ladder_rank
+from rosterlake.functions.collation import folded
 from rosterlake.model import UNKNOWN, Catalogue
-from rosterlake.operators import words
 from rosterlake.operators.joins import Lookup
-from rosterlake.sources.scratch import materialize
+from rosterlake.operators.words import WEIGHT_SCALE, occurrences, with_words
+from rosterlake.sources.scratch import Materializer, materialize, working_tables
 
 # Labelled entities whose id is a multiple of this are held out from training.
 HOLDOUT_EVERY = 5
 
-# Every word has a weight for every category, so more categories than this are refused.
-MAX_CATEGORIES = 10_000
+# The odds that a word of a description is its category's own and not drawn from all texts.
+_OWN_WORD_ODDS = 4
 
 
 def _split() -> Column:
@@ -32,68 +33,58 @@ def _split() -> Column:
     return F.when(unlabelled, "unlabelled").when(held_out, "test").otherwise("train")
 
 
-def _training_sizes(entities: DataFrame) -> dict[str, int]:
-    """Each real category's shown spelling and number of training entities, in collation order."""
-    found = (
+def _labels(entities: DataFrame) -> DataFrame:
+    """Each real ``category``'s shown ``label``, and its ``prior``: null if nothing trains it."""
+    group = Window.partitionBy(folded("category"))
+    prior = (F.ln(F.sum("size").over(group)) * WEIGHT_SCALE).cast("bigint")
+    return (
         entities.where("split != 'unlabelled'")
         .groupBy("category")
         .agg(F.expr("count_if(split = 'train') AS size"))
-        .groupBy(folded("category").alias("group"))
-        .agg(F.min("category").alias("shown"), F.sum("size").alias("size"))
-        .orderBy("group")
-        .take(MAX_CATEGORIES + 1)
+        .select("category", F.min("category").over(group).alias("label"), prior.alias("prior"))
     )
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"Cannot learn more than {MAX_CATEGORIES} categories")
-    return {row.shown: row.size for row in found}
-
-
-def _class_counts(amount: str, classes: int) -> Column:
-    """The aggregate ``counts``: the sum of the SQL ``amount`` per ``class_no``, as an array."""
-    totals = (F.expr(f"sum(if(class_no = {no}, {amount}, 0))") for no in range(1, classes + 1))
-    return F.array(*totals).alias("counts")
 
 
-def _word_weights(entities: DataFrame, texts: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """Each word's log-probability in every class, learned from the training entities' texts."""
-    training = entities.where("split = 'train'").select(
-        F.col("id").alias("entity_id"), ladder_rank("category", classes).alias("class_no")
-    )
-    labelled_texts = Lookup(training, ["entity_id"]).join(texts)
-    counts = materialize(
-        words.occurrences(labelled_texts, "class_no")
-        .where("word IS NOT NULL")
+def _word_weights(training: DataFrame, texts: DataFrame, stored: Materializer) -> DataFrame:
+    """Each ``word``'s ``weights``: a ``(label, prior, weight)`` for each label it was seen with."""
+    owners = Lookup(training.selectExpr("id AS entity_id", "label", "prior"), ["entity_id"])
+    seen = occurrences(owners.join(texts), "label", "prior").where("word IS NOT NULL")
+    counts = stored(seen.groupBy("word", "label", "prior").count())
+    label_words = counts.groupBy("label").agg(F.sum("count").alias("label_words"))
+    lift = "(seen.count / seen.label_words) / (total / all_words)"
+    weight = f"bigint(log1p({_OWN_WORD_ODDS} * {lift}) * {WEIGHT_SCALE}) AS weight"
+    weights = f"transform(counts, seen -> struct(seen.label, seen.prior, {weight})) AS weights"
+    return (
+        Lookup(label_words, ["label"])
+        .join(counts)
         .groupBy("word")
-        .agg(_class_counts("1", len(classes))),
-        "word-counts",
-    )
-    class_totals = (
-        counts.selectExpr("posexplode(counts) AS (index, seen)")
-        .withColumn("class_no", F.col("index") + 1)
-        .agg(_class_counts("seen + 1", len(classes)))
-    )
-
-    def weight(seen: Column, total: Column) -> Column:
-        return (F.ln((seen + 1) / total) * words.WEIGHT_SCALE).cast("bigint")
-
-    return counts.withColumn("totals", class_totals.scalar()).select(
-        "word", F.zip_with("counts", "totals", weight).alias("weights")
+        .agg(
+            F.sum("count").alias("total"),
+            F.collect_list(F.struct("label", "prior", "count", "label_words")).alias("counts"),
+        )
+        .withColumn("all_words", counts.agg(F.sum("count")).scalar())
+        .selectExpr("word", weights)
     )
 
 
-def _with_predictions(entities: DataFrame, texts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """Add ``predicted_category``: one of the classes that have the given training ``sizes``."""
-    if not sizes:
-        return entities.withColumn("predicted_category", F.lit(None).cast("string"))
+def _predictions(entities: DataFrame, texts: DataFrame, stored: Materializer) -> DataFrame:
+    """Each entity's ``predicted_category``; a tie goes to the first in the alphabet.
 
-    classes = list(sizes)
-    weights = _word_weights(entities, texts, classes)
-    evidence = words.class_scores(texts, weights, len(classes), keys=["entity_id"])
-    priors = F.lit([int(math.log(size) * words.WEIGHT_SCALE) for size in sizes.values()])
-    with_evidence = F.zip_with(priors, "scores", lambda prior, score: prior + F.zeroifnull(score))
-    best = words.best_class(F.coalesce(with_evidence, priors))
-    return entities.join(evidence, F.expr("id = entity_id"), "left").withColumn(
-        "predicted_category", words.class_name(best, classes)
+    Of the labels that have none of an entity's words, only the commonest can win.
+    """
+    training = entities.where("split = 'train'")
+    weights = Lookup(stored(_word_weights(training, texts, stored)), ["word"])
+    evidence = weights.join(occurrences(texts, "entity_id"))
+    commonest = training.orderBy(F.desc("prior"), folded("label")).limit(1)
+    fallback = commonest.selectExpr("struct(label, prior, 0L AS weight)").scalar()
+    return (
+        entities.withColumn("fallback", fallback)
+        .select("id", "fallback.*")
+        .union(evidence.select("entity_id", F.inline("weights")))
+        .groupBy("id", "label")
+        .agg(F.expr("-(max(prior) + sum(weight)) AS cost"))
+        .groupBy("id")
+        .agg(F.min_by("label", F.struct("cost", folded("label"))).alias("predicted_category"))
     )
 
 
@@ -103,14 +94,13 @@ def impute_categories(catalogue: Catalogue) -> DataFrame:
     An entity is ``unlabelled`` if its category is null, empty or Unknown. The others are ``train``
     or ``test``; only the former are learned from. An entity without text gets the commonest class.
     """
-    entities = catalogue.entity.withColumn("split", _split())
-    sizes = _training_sizes(entities)
-    texts = words.with_words(catalogue.abilities()).select("entity_id", "words")
-    trained = {category: size for category, size in sizes.items() if size}
-    known = words.class_name(ladder_rank("category", list(sizes)), list(sizes))
-    return _with_predictions(entities, texts, trained).select(
-        "id", "split", known.alias("known_category"), "predicted_category"
-    )
+    with working_tables(catalogue.entity.sparkSession, "imputation") as stored:
+        entities = catalogue.entity.select("id", "category", _split().alias("split"))
+        entities = stored(Lookup(stored(_labels(entities)), ["category"]).join(entities, "left"))
+        texts = stored(with_words(catalogue.abilities()).select("entity_id", "words"))
+        predicted = entities.join(_predictions(entities, texts, stored), "id")
+        columns = "id", "split", "label AS known_category", "predicted_category"
+        return materialize(predicted.selectExpr(*columns), "predictions")
 
 
 def holdout_accuracy(predictions: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.model import BIGINT, STRING, schema
 from rosterlake.operators.effects import kit_size_model
-from rosterlake.operators.imputation import impute_categories
+from rosterlake.operators.imputation import holdout_accuracy, impute_categories
 from rosterlake.operators.themes import assign_themes, kit_themes
 from rosterlake.queries import insights, reports
 from rosterlake.sources.tables import read_silver
@@ -77,6 +78,18 @@ def test_predictions_without_any_text(spark, entity_id, split, predicted):
     assert bag(impute_categories(tables)) == bag([(entity_id, split, "Tank", predicted)])
 
 
+def test_more_than_ten_thousand_categories_are_learned(spark):
+    words = ["".join(letters) for letters in product("abcdefghijk", repeat=4)]
+    owners = [(5 * number + offset, word) for number, word in enumerate(words) for offset in (0, 1)]
+    tables = catalogue(
+        spark,
+        entities=[(key, "Ada", None, word) for key, word in owners],
+        powers=[(key, key, "P", f"{word} {word[:3]}") for key, word in owners],
+    )
+    report = holdout_accuracy(impute_categories(tables)).first()
+    assert (report.test_entities, report.accuracy) == (len(words), 1)
+
+
 def test_themes_recover_planted_effects_whatever_the_partitioning(spark):
     random = Random(1)
     powers = [
@@ -98,18 +111,34 @@ def test_themes_recover_planted_effects_whatever_the_partitioning(spark):
     assert bag(profile) == bag([(1, 0), (1, 0), (0, 3)])
 
 
-def test_words_too_rare_to_be_clustered_follow_the_company_they_keep(spark, as_if_large):
-    random, rare = Random(1), ["salves", "singes", "scurries"]
-    texts = [" ".join(random.sample(EFFECTS[key % 3], 3)) for key in range(300)]
-    texts += [f"{rare[effect]} {EFFECTS[effect][0]}" for effect in range(3)] + rare
-    powers = [(key, key, "P", text) for key, text in enumerate(texts)]
-    loners = [(key, key, "G", "Hums.") for key in range(2)]
-    abilities = catalogue(spark, powers=powers, gadgets=loners).abilities()
+def test_a_theme_of_only_rare_words_is_found_beside_thousands_of_commoner_ones(spark, as_if_large):
+    random, stems = Random(1), ["".join(letters) for letters in product("abcdefghijk", repeat=3)]
+    effects = [("heal", 1100, 3000), ("burn", 1100, 3000), ("rare", 300, 150)]
+    texts = [
+        (effect, " ".join(effect + stem for stem in random.sample(stems[:words], 10)))
+        for effect, words, count in effects
+        for _ in range(count)
+    ]
+    counts = Counter(word for _, text in texts for word in text.split())
+    assert not any(word.startswith("rare") for word, _ in counts.most_common(2000))
+    powers = [(key, key, effect, text) for key, (effect, text) in enumerate(texts)]
+    abilities = catalogue(spark, powers=powers, gadgets=[(1, 1, "loner", "Hums.")]).abilities()
+
+    found = assign_themes(abilities, themes=3).select("name", "theme_no").distinct().collect()
+    assert sorted(theme_no for name, theme_no in found if name != "loner") == [1, 2, 3]
+    assert dict(found)["loner"] is not None
 
-    rows = assign_themes(abilities, themes=3, max_share=0.5, core_words=18).collect()
-    found = {(row.id % 3, row.theme_no) for row in rows if row.kind == "power"}
-    assert sorted(theme_no for _, theme_no in found) == [1, 2, 3]
-    assert [row.theme_no for row in rows if row.kind == "gadget"] == [None] * 2
+
+def test_themes_of_generated_abilities_are_distinct_and_tell_the_owners_roles(spark, medium_dir):
+    roles = dict(read_silver(spark, medium_dir).entity.select("id", "category").collect())
+    rows = insights.ability_theme_clusters(spark, medium_dir).dropna(subset="theme").collect()
+    by_theme = defaultdict(Counter)
+    for row in rows:
+        by_theme[row.theme][roles[row.entity_id]] += 1
+    explained = sum(max(counts.values()) for counts in by_theme.values())
+    assert explained > 2 * max(sum(by_theme.values(), Counter()).values())
+    name_words = [word for theme in by_theme for word in theme.split(", ")]
+    assert len(set(name_words)) > 0.95 * len(name_words)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -148,14 +177,8 @@ def test_the_kit_size_model_copes_with_barely_connected_and_separate_cells(spark
     assert kit_size_model(kits.limit(0)).isEmpty()
 
 
-def test_the_kit_size_model_fits_cells_that_are_too_many_to_collect(spark):
-    random = Random(1)
-    pairs = [(0, 0), (0, 1), (0, 2), (1, 0), (1, 2), (2, 2), (2, 3), (100, 100)]
-    sizes = [(t, c, random.randrange(9)) for t, c in pairs for _ in range(random.choice([1, 40]))]
-    kits = frame(spark, KIT, [(f"t{t}", f"c{c}", size, 0, size) for t, c, size in sizes])
-    cells = kit_size_model(kits, collected_cell_limit=0).collect()
-    assert len(cells) == len(pairs)
-    assert_is_least_squares(cells)
-
-    unarmed = frame(spark, KIT, [("Epic", "Tank", 0, 0, 0)])
-    assert bag(kit_size_model(unarmed, collected_cell_limit=0)) == bag([("Epic", "Tank", 1, 0, 0)])
+def test_the_kit_size_model_needs_no_step_for_empty_kits_and_fails_if_it_has_too_few(spark):
+    unarmed, armed = (frame(spark, KIT, [("Epic", "Tank", size, 0, size)]) for size in (0, 2))
+    assert bag(kit_size_model(unarmed, steps_per_label=0)) == bag([("Epic", "Tank", 1, 0, 0)])
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        kit_size_model(armed, steps_per_label=0)
