@@ -22,14 +22,18 @@ _RANK_ACCURACY = 2000
 # Every task fills a sketch and one task merges them, so their number must not grow with the input.
 _MAX_SKETCHES = 10_000
 
+# Distinct-count sketches are merged in two levels instead, so any number of tasks can parse pages.
+_MERGE_GROUPS = 256
+
 
 def estimate_distinct_ids(archive: DataFrame) -> DataFrame:
     """Entries, and estimated distinct entities, powers and gadgets, per source and overall.
 
     Each source gets HyperLogLog sketches; the overall row is their union, not a second pass.
     """
-    records = entry_records(page_entries(archive, ability_fields=["id"])).coalesce(_MAX_SKETCHES)
-    sketches = records.groupBy("source", "kind").agg(
+    records = entry_records(page_entries(archive, ability_fields=["id"]))
+    records = records.select("source", "kind", "id").withColumn("task", F.spark_partition_id())
+    sketches = records.groupBy("source", "kind", F.col("task") % _MERGE_GROUPS).agg(
         F.count("*").alias("rows"), F.hll_sketch_agg("id", _SKETCH_BITS).alias("sketch")
     )
     # The extra row keeps the overall line when the archive is empty.
