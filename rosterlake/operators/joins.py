@@ -15,7 +15,8 @@ ALWAYS_BROADCAST_BYTES = 256 * 1024
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     threshold = int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
@@ -40,7 +41,7 @@ def _row_bytes(schema: StructType, prefix: str = "") -> str:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within the session's broadcast threshold, measured and not estimated."""
     size = table.selectExpr(f"coalesce(sum({_row_bytes(table.schema)}), 0)").first()[0]
-    return size <= _broadcast_limit(table.sparkSession)
+    return size <= broadcast_limit(table.sparkSession)
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
