@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from typing import get_type_hints
 
 from pyspark.errors import AnalysisException
@@ -14,19 +14,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.model import REMOVAL, RESPONSE
 from rosterlake.operators.integrity import audit_layers
+from rosterlake.operators.new_fields import NewField
+from rosterlake.operators.provenance import trace_rows
 from rosterlake.operators.snapshots import EmptyArchiveError
-from rosterlake.plans import exporting, loading
+from rosterlake.plans import exporting, loading, retention
+from rosterlake.plans.backfill import backfill_fields
 from rosterlake.plans.extraction import extract
 from rosterlake.plans.medallion import run_all
 from rosterlake.plans.notices import logger
-from rosterlake.plans.publishing import publish_gold
+from rosterlake.plans.publishing import open_gold, publish_gold
 from rosterlake.plans.setup import set_up_layers
 from rosterlake.plans.staging import (
     delete_entities,
     insert_staged_abilities,
     upsert_staged_entities,
 )
-from rosterlake.queries import archive, gold, history, insights, jobs, reports, staging, streams
+from rosterlake.queries import (
+    archive,
+    gold,
+    history,
+    insights,
+    jobs,
+    reports,
+    staging,
+    streams,
+    upkeep,
+)
 from rosterlake.queries.workspace import adopt_tables
 from rosterlake.session import build_session
 from rosterlake.sources.lakehouse import Lakehouse
@@ -38,7 +51,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 QUERIES = {
     name: function
-    for module in (jobs, archive, staging, gold, reports, history, streams, insights)
+    for module in (jobs, upkeep, archive, staging, gold, reports, history, streams, insights)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -123,11 +136,35 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return publish_gold(Lakehouse.open(spark, options.root)).sql(options.sql)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Answer SQL over the views that were published earlier, writing nothing to the root."""
+    open_gold(spark, options.root)
+    return spark.sql(options.text)
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add columns to silver for keys that the load ignores, and fill them from the archive."""
+    lake = Lakehouse.open(spark, options.root)
+    backfill_fields(lake, options.fields, options.now)
+    return lake.describe()
+
+
+def _trace(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Find for every stored row the archived pages that show its values."""
+    lake = Lakehouse.open(spark, options.root)
+    return trace_rows(lake.catalogue(), lake.bronze.read())
+
+
+def _purge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the folders that no reader needs any more. Those of other runs are not removed."""
+    folders = retention.purge(spark, options.root, options.grace_hours)
+    return spark.createDataFrame(folders, retention.PURGED_FOLDER)
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the datasets behind the charts and the summary report."""
-    publish_gold(Lakehouse.open(spark, options.root))
-    export = exporting.export_reports(spark, options.folder, options.now)
-    return export.read(exporting.SUMMARY_TABLE)
+    lake = Lakehouse.open(spark, options.root)
+    return exporting.export_reports(lake, options.folder, options.now).read(exporting.SUMMARY_TABLE)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -219,6 +256,14 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(_remove, "root", "requests")
     add(_publish, "root").add_argument("--sql", default="SELECT * FROM dashboard_summary")
+    add(_sql, "root", "text")
+    add(_backfill, "root").add_argument(
+        "fields", nargs="+", type=NewField.parse, metavar="table.column=key.key:type"
+    )
+    add(_trace, "root")
+    add(_purge, "root").add_argument(
+        "--grace-hours", type=lambda text: timedelta(hours=float(text)), default=retention.GRACE
+    )
     add(_report, "root", "folder")
     add(_export, "root", "folder")
     _add_response_options(add(_run, "root", "folder"), required=False)

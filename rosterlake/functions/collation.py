@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rosterlake.functions.sql_text import literals
+
 COLLATION = "UNICODE_CI_AI_RTRIM"
 
 
@@ -18,7 +20,7 @@ def folded(text: Column | str) -> Column:
     return F.collate(text, COLLATION)
 
 
-def ladder_rank(label: Column | str, ladder: Sequence[str]) -> Column:
-    """The place of ``label`` in ``ladder``, from 1; 0 if it is null or not on the ladder."""
-    steps = F.lit(list(ladder)).cast(f"array<string collate {COLLATION}>")
-    return F.zeroifnull(F.array_position(steps, folded(label)))
+def ladder_rank(label: str, ladder: Sequence[str]) -> str:
+    """SQL for the place of ``label`` in ``ladder``, from 1; 0 if it is null or not on it."""
+    steps = f"CAST(array({literals(ladder)}) AS array<string collate {COLLATION}>)"
+    return f"coalesce(array_position({steps}, {label} COLLATE {COLLATION}), 0)"

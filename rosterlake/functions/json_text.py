@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 # The type that reads an object of unknown keys; values that are no strings become their JSON text.
 ANY_OBJECT = "map<string, string>"
 
-# The parser's default limits would make a valid text malformed for one very long value.
-ANY_LENGTH = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
+# The parser's default limits would make a valid text malformed for one very long or deep value.
+ANY_LENGTH = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+
+# No option lifts the parser's limit of 50,000 UTF-16 units in a key; this many characters fit it.
+_KEY_CHARACTERS = 24_000
 
 _TOKEN = uuid.uuid4().hex
 _PAIR = f"pair_{_TOKEN}"
@@ -34,32 +37,41 @@ _STRICT = ANY_LENGTH | {
 
 _INTEGER = r"^-?(0|[1-9][0-9]*)\z"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
+_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
 
 
-def _sealed_pair(text: Column, element_type: str, is_seal: Callable[[Column], Column]) -> Column:
-    """The array ``[value, seal]``; null unless ``text`` is one JSON value of ``element_type``."""
+def parse_object(text: Column, fields: str) -> Column:
+    """A struct of the DDL ``fields``; null unless ``text`` is one JSON object that fits them."""
 
     def is_intact(parsed: Column) -> Column:
         pair = parsed[_PAIR]
-        return parsed["misfit"].isNull() & (F.size(pair) == 2) & is_seal(F.get(pair, 1))
+        return parsed["misfit"].isNull() & (F.size(pair) == 2) & (F.get(pair, 1)["seal"] == _TOKEN)
 
     frame = F.concat(F.lit(f'{{"{_PAIR}":['), text, F.lit(f",{_SEAL}]}}"))
-    parsed = F.from_json(frame, f"{_PAIR} array<{element_type}>, misfit string", _STRICT)
+    frame_type = f"{_PAIR} array<struct<seal: string, {fields}>>, misfit string"
     # Filtering an array of one, unlike when(), looks at the result without parsing again.
-    return F.get(F.filter(F.array(parsed), is_intact), 0)[_PAIR]
+    return F.get(F.filter(F.array(F.from_json(frame, frame_type, _STRICT)), is_intact), 0)[_PAIR][0]
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """A struct of the DDL ``fields``; null unless ``text`` is one JSON object that fits them."""
-    pair = _sealed_pair(text, f"struct<seal: string, {fields}>", lambda end: end["seal"] == _TOKEN)
-    return pair[0]
+def with_short_keys(text: Column) -> Column:
+    """``text`` with the keys cut that are too long for the parser. Valid or not, it stays so."""
+    long_key = rf'("{_CHARACTER}{{{_KEY_CHARACTERS}}}+){_CHARACTER}++("\s*+:)'
+    return F.regexp_replace(text, f'{long_key}|("{_STRING_BODY}"?)', "$1$2$3")
 
 
 def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value, of any shape. False for null."""
-    # Objects, the usual case, are skimmed without being copied.
-    is_object = parse_object(text, "unused: string").isNotNull()
-    return is_object | _sealed_pair(text, "string", lambda end: end == _SEAL).isNotNull()
+    """Whether ``text`` is exactly one JSON value, of any shape. False for null.
+
+    Values are skimmed and never built. Objects, the usual case, take one pass. Any other text is a
+    value if it can stand both as a member of an object and as the content of an array.
+    """
+
+    def is_object(*parts: Column) -> Column:
+        return parse_object(F.concat(*parts), "unused: string").isNotNull()
+
+    short = with_short_keys(text)
+    as_member = is_object(F.lit('{"value":'), short, F.lit("}"))
+    return is_object(text) | (as_member & is_object(F.lit('{"value":['), short, F.lit("]}")))
 
 
 def integer_id(text: Column) -> Column:

@@ -9,18 +9,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exact_ratio(numerator: str, denominator: str, places: int) -> Column:
-    """The quotient rounded half up; null if the denominator is 0.
+def exact_ratio(numerator: str, denominator: str, places: int) -> str:
+    """SQL for the quotient rounded half up; null if the denominator is 0.
 
     The rounding is done on integers, because a double cannot hold a tie such as 1.005.
     """
     scale = 10**places
     doubled = f"CAST({numerator} AS decimal(20, 0)) * {2 * scale} + ({denominator})"
-    return F.expr(f"(({doubled}) div nullif(2 * ({denominator}), 0)) / {scale}D")
+    return f"(({doubled}) div nullif(2 * ({denominator}), 0)) / {scale}D"
 
 
-def percentage(count: str, total: str) -> Column:
-    """``count`` as a percentage of ``total``, rounded half up to two decimals."""
+def percentage(count: str, total: str) -> str:
+    """SQL for ``count`` as a percentage of ``total``, rounded half up to two decimals."""
     return exact_ratio(f"100 * ({count})", total, places=2)
 
 

@@ -115,6 +115,7 @@ class Catalogue(NamedTuple):
 
     def stacked(self) -> DataFrame:
         """The three stored tables in one frame, one row per ``kind`` and ``id``."""
-        return union_tagged("kind", self.tables()).select(
-            "kind", "id", "entity_id", *ENTITY_VALUES, "description", *_AUDIT.names
-        )
+        rows = union_tagged("kind", self.tables())
+        values = ["kind", "id", "entity_id", *ENTITY_VALUES, "description"]
+        added = [name for name in rows.columns if name not in (*values, *_AUDIT.names)]
+        return rows.select(*values, *added, *_AUDIT.names)

@@ -43,7 +43,7 @@ def cell_totals(kits: DataFrame) -> DataFrame:
 def average_abilities(kits: DataFrame) -> DataFrame:
     """The mean kit size of each cell that has entities, rounded half up to four decimals."""
     mean = exact_ratio("abilities", "entity_count", places=4)
-    return cell_totals(kits).select("tier", "category", mean.alias("avg_abilities"))
+    return cell_totals(kits).selectExpr("tier", "category", f"{mean} AS avg_abilities")
 
 
 def heatmap_cells(averages: DataFrame) -> DataFrame:

@@ -23,9 +23,11 @@ from rosterlake.functions.json_text import (
     integer_id,
     is_json,
     parse_object,
+    with_short_keys,
     without_superseded_keys,
 )
 from rosterlake.functions.rules import ENTITY_FAULT
+from rosterlake.functions.sql_text import identifier
 from rosterlake.model import ABILITY_ORDER, ENTRY_ORDER, KINDS
 from rosterlake.operators.spreading import spread
 
@@ -41,12 +43,16 @@ RECORD_VALUES = ("entity_id", "name", "tier", "category", "description")
 
 @lru_cache(maxsize=1)
 def _simplified_payload(application: SparkContext) -> Column:
-    """A payload that is valid JSON, without its superseded keys.
+    """A payload that is valid JSON, without its superseded keys and with its longest ones cut.
 
     Building this expression takes hundreds of calls to the JVM, so it is done once per application.
     """
     payload = F.col("payload")
-    return F.when(is_json(payload), without_superseded_keys(payload, LIST_KEY))
+    return F.when(is_json(payload), without_superseded_keys(with_short_keys(payload), LIST_KEY))
+
+
+def _struct_of(texts: Sequence[str], others: Sequence[str]) -> str:
+    return f"struct<{', '.join([*(f'{name}: string' for name in texts), *others])}>"
 
 
 def _read_payload(pages: DataFrame, fields: str) -> Column:
@@ -58,24 +64,32 @@ def _read_payload(pages: DataFrame, fields: str) -> Column:
     return F.coalesce(parse_object(F.col("payload"), fields), parse_object(simplified, fields))
 
 
-def with_documents(pages: DataFrame, label_type: str, ability_type: str) -> DataFrame:
+def with_documents(
+    pages: DataFrame, label_type: str, ability_type: str, entry_fields: Sequence[str] = ()
+) -> DataFrame:
     """Add each page's ``document``, null if it is corrupt, given its innermost objects' types."""
     labels = [f"{key}: {label_type}" for key in LABEL_KEYS.values()]
     abilities = [f"{key}: array<{ability_type}>" for key in ABILITY_KEYS.values()]
-    entry_type = f"struct<id: string, name: string, {', '.join(labels + abilities)}>"
+    entry_type = _struct_of(["id", "name"], [*labels, *abilities, *entry_fields])
     # A generator of one value is evaluated once per page. A plain column would be copied into
     # every filter that the optimizer pushes down.
     document = F.explode(F.array(_read_payload(pages, f"{LIST_KEY}: array<{entry_type}>")))
     return spread(pages, "snapshot_id", "page_no").withColumn("document", document)
 
 
-def parse_pages(pages: DataFrame, ability_fields: Sequence[str] = ABILITY_FIELDS) -> DataFrame:
+def parse_pages(
+    pages: DataFrame,
+    ability_fields: Sequence[str] = ABILITY_FIELDS,
+    further_keys: Sequence[str] = (),
+) -> DataFrame:
     """One row per page: whether it is ``corrupt``, and its typed ``entries``, null without a list.
 
-    Ability fields that are not asked for are checked for syntax but never decoded.
+    Ability fields that are not asked for are checked for syntax but never decoded. The
+    ``further_keys`` of entries, labels and abilities are read as variants, which any value fits.
     """
-    fields = ", ".join(f"{name}: string" for name in ability_fields)
-    return with_documents(pages, "struct<name: string>", f"struct<{fields}>").selectExpr(
+    further = [f"{identifier(key)}: variant" for key in further_keys]
+    types = _struct_of(["name"], further), _struct_of(ability_fields, further)
+    return with_documents(pages, *types, further).selectExpr(
         *PAGE_COLUMNS, "document IS NULL AS corrupt", f"document.{LIST_KEY} AS entries"
     )
 
@@ -93,14 +107,19 @@ def page_contents(pages: DataFrame) -> DataFrame:
     return parsed.withColumns(sizes).select("snapshot_id", "page_no", "corrupt", *sizes)
 
 
-def page_entries(pages: DataFrame, ability_fields: Sequence[str] = ABILITY_FIELDS) -> DataFrame:
+def page_entries(
+    pages: DataFrame,
+    ability_fields: Sequence[str] = ABILITY_FIELDS,
+    further_keys: Sequence[str] = (),
+) -> DataFrame:
     """One row per entry, and one with a null ``pos`` for each page that has none.
 
     Besides the page's columns and ``corrupt``, a row has ``pos``, ``id``, ``name``, ``tier``,
-    ``category``, the arrays ``power`` and ``gadget``, and ``fault``: why the entry is invalid.
+    ``category``, the arrays ``power`` and ``gadget``, and ``fault``: why the entry is invalid. With
+    ``further_keys`` it also has the whole parsed ``entry``.
     """
     return (
-        parse_pages(pages, ability_fields)
+        parse_pages(pages, ability_fields, further_keys)
         .selectExpr("*", "posexplode_outer(entries) AS (pos, entry)")
         .select(
             *PAGE_COLUMNS,
@@ -110,6 +129,7 @@ def page_entries(pages: DataFrame, ability_fields: Sequence[str] = ABILITY_FIELD
             "entry.name",
             *(F.col(f"entry.{key}.name").alias(label) for label, key in LABEL_KEYS.items()),
             *(F.col(f"entry.{key}").alias(kind) for kind, key in ABILITY_KEYS.items()),
+            *(["entry"] if further_keys else []),
         )
         .selectExpr("*", f"if(pos IS NULL, NULL, {ENTITY_FAULT}) AS fault")
     )

@@ -65,12 +65,13 @@ def key_usage(archive: DataFrame) -> DataFrame:
     """Which JSON keys each source fills on each level, since when, and whether they are read."""
     known = [f"{level}.{key}" for level, keys in KNOWN_KEYS.items() for key in keys]
     # A parsed map keeps every member of a repeated key, and only the last one counts.
-    is_last_of_its_key = "array_position(keys_backwards, json_key) = size(keys_backwards) - index"
+    is_last = "array_position(keys_backwards, json_key) = size(keys_backwards) - index"
     return (
         _objects(archive)
         .withColumn("keys_backwards", F.reverse(F.map_keys("object")))
+        .selectExpr("*", "size(array_distinct(keys_backwards)) = size(object) AS has_no_repeats")
         .selectExpr("*", "posexplode(object) AS (index, json_key, value)")
-        .where(f"value IS NOT NULL AND {is_last_of_its_key}")
+        .where(f"value IS NOT NULL AND (has_no_repeats OR {is_last})")
         .groupBy("source", "level", "json_key")
         .agg(
             F.count("*").alias("object_count"),

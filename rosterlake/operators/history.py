@@ -126,7 +126,7 @@ def tier_mix(archive: DataFrame) -> DataFrame:
         .groupBy(*snapshot, "tier")
         .agg(F.sum("count").alias("entity_count"))
         .withColumn("total", F.sum("entity_count").over(Window.partitionBy(*snapshot)))
-        .withColumn("percentage", percentage("entity_count", "total"))
+        .withColumn("percentage", F.expr(percentage("entity_count", "total")))
         .where("tier IS NOT NULL")
         .drop("total")
     )
@@ -162,7 +162,7 @@ def tier_transitions(archive: DataFrame, ladder: Sequence[str] = TIER_LADDER) ->
     for side in ("from", "to"):
         moves = moves.join(shown.toDF(f"{side}_key", f"{side}_tier"), f"{side}_key")
 
-    origin, target = ladder_rank("from_tier", ladder), ladder_rank("to_tier", ladder)
+    origin, target = (F.expr(ladder_rank(tier, ladder)) for tier in ("from_tier", "to_tier"))
     off_ladder = (origin == 0) | (target == 0)
     direction = F.when(off_ladder, "unranked").when(origin < target, "up").otherwise("down")
     return moves.select(

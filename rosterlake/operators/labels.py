@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.aggregates import sums
-from rosterlake.functions.collation import folded, ladder_rank
+from rosterlake.functions.collation import COLLATION, folded, ladder_rank
 from rosterlake.model import DIMENSIONS, UNKNOWN
 
 # On label counts: the number of entities in all groups together.
@@ -52,21 +52,21 @@ def fully_labelled(rows: DataFrame) -> DataFrame:
     return rows.where("tier IS NOT NULL AND category IS NOT NULL")
 
 
-def or_unknown(label: str) -> Column:
-    """The label as it is displayed: ``Unknown`` for the null group."""
-    return F.expr(f"coalesce({label}, '{UNKNOWN}')")
+def or_unknown(label: str) -> str:
+    """SQL for the label as it is displayed: ``Unknown`` for the null group."""
+    return f"coalesce({label}, '{UNKNOWN}')"
 
 
-def _position(label: str, rank: Column) -> Column:
-    order = Window.orderBy(rank, folded(or_unknown(label)), label)
-    return F.row_number().over(order).cast("bigint")
+def _position(label: str, rank: str) -> str:
+    order = f"{rank}, {or_unknown(label)} COLLATE {COLLATION}, {label}"
+    return f"bigint(dense_rank() OVER (ORDER BY {order}))"
 
 
-def position_by_size(label: str, size: str = "entity_count") -> Column:
-    """On label counts: the place from 1 by size, then displayed label, the null group first."""
-    return _position(label, F.desc(size))
+def position_by_size(label: str, size: str = "entity_count") -> str:
+    """SQL on label counts: the place from 1 by size, then displayed label, the null group first."""
+    return _position(label, f"{size} DESC")
 
 
-def position_on_ladder(label: str, ladder: Sequence[str]) -> Column:
-    """On label counts: the place from 1 in ladder order, after the labels that are not on it."""
+def position_on_ladder(label: str, ladder: Sequence[str]) -> str:
+    """SQL on label counts: the place from 1 in ladder order, after the labels that it lacks."""
     return _position(label, ladder_rank(or_unknown(label), ladder))

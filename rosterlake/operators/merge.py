@@ -6,15 +6,31 @@ reduced to one per id before they meet the stored table, so no join here is skew
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.rules import storable_name
-from rosterlake.model import ABILITY_VALUES, ENTITY_VALUES, NAME_LIMIT, Catalogue
-from rosterlake.operators.joins import Lookup
+from rosterlake.model import ABILITY, ABILITY_VALUES, ENTITY, ENTITY_VALUES, NAME_LIMIT, Catalogue
+from rosterlake.operators.joins import Lookup, fits_broadcast
 from rosterlake.operators.ordering import first_per_key, last_per_key
+from rosterlake.sources.concurrency import map_concurrently
+
+
+def _added_columns(stored: DataFrame) -> list[str]:
+    """The columns that a backfill has given a table. A merge carries them along unchanged."""
+    return [name for name in stored.columns if name not in (*ENTITY.names, *ABILITY.names)]
+
+
+def _before(stored: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Stored rows with the ``values`` to compare as ``kept``, and any further ones as ``added``."""
+    kept, added = F.struct(*values), F.struct("id", *_added_columns(stored))
+    return stored.select("id", kept.alias("kept"), added.alias("added"), "created_at", "updated_at")
+
+
+def _carried(stored: DataFrame) -> list[str]:
+    return [f"added.`{name}`" for name in _added_columns(stored)]
 
 
 def _merge_offers(stored: DataFrame, offers: DataFrame) -> DataFrame:
@@ -23,7 +39,7 @@ def _merge_offers(stored: DataFrame, offers: DataFrame) -> DataFrame:
     That row has the values that were offered ``first`` and ``last``, the times ``first_at`` and
     ``last_at`` at which they came up, and the number of ``later_changes`` from one to the other.
     """
-    before = stored.select("id", F.struct(*ENTITY_VALUES).alias("kept"), "created_at", "updated_at")
+    before = _before(stored, ENTITY_VALUES)
     compared = before.join(offers, "id", "full").selectExpr(
         "*",
         "coalesce(last, kept) AS merged",
@@ -34,6 +50,7 @@ def _merge_offers(stored: DataFrame, offers: DataFrame) -> DataFrame:
         "merged.*",
         "if(kept IS NULL, first_at, created_at) AS created_at",
         "if(kept IS NULL OR change_count > 0, last_at, updated_at) AS updated_at",
+        *_carried(stored),
         """CASE
             WHEN kept IS NULL THEN 'inserted'
             WHEN change_count > 0 THEN 'updated'
@@ -99,13 +116,26 @@ def first_abilities(offered: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def unseen_abilities(
-    stored: DataFrame, offered: DataFrame, *, order: Sequence[str], load_time: Column
-) -> DataFrame:
-    """The rows to append to one ability table: the first write wins, and none is ever changed."""
-    unseen = first_abilities(offered, order).join(stored.select("id"), "id", "left_anti")
-    return unseen.select(
-        "id", *ABILITY_VALUES, load_time.alias("created_at"), load_time.alias("updated_at")
-    )
+    stored: Catalogue, offered: Mapping[str, DataFrame], *, order: Sequence[str], load_time: Column
+) -> dict[str, DataFrame]:
+    """The rows to append to each ability table: the first write wins, and none is ever changed.
+
+    Most offers repeat what is stored, so the unseen ids are found first, without any text. If they
+    are measured to fit a broadcast, only their offers are sorted and shuffled.
+    """
+
+    def unseen(kind: str) -> DataFrame:
+        offers, known = offered[kind], stored.ability_tables()[kind].select("id")
+        new_ids = offers.select("id").distinct().join(known, "id", "left_anti")
+        if fits_broadcast(new_ids):
+            rows = first_abilities(offers.join(F.broadcast(new_ids), "id", "left_semi"), order)
+        else:
+            rows = first_abilities(offers, order).join(known, "id", "left_anti")
+        audit = load_time.alias("created_at"), load_time.alias("updated_at")
+        return rows.select("id", *ABILITY_VALUES, *audit)
+
+    tables = map_concurrently(stored.entity.sparkSession, unseen, offered)
+    return dict(zip(offered, tables, strict=True))
 
 
 def coerce_abilities(staged: DataFrame) -> DataFrame:
@@ -123,13 +153,13 @@ def mirror_table(
     stored: DataFrame, wanted: DataFrame, values: Sequence[str], load_time: Column
 ) -> DataFrame:
     """Exactly the ``wanted`` rows, with the audit times of those that are stored carried over."""
-    before = stored.select("id", F.struct(*values).alias("before"), "created_at", "updated_at")
-    unchanged = F.col("before") == F.struct(*values)
-    return wanted.join(before, "id", "left").select(
+    unchanged = F.col("kept") == F.struct(*values)
+    return wanted.join(_before(stored, values), "id", "left").select(
         "id",
         *values,
-        F.when(F.isnull("before"), load_time).otherwise(F.col("created_at")).alias("created_at"),
+        F.when(F.isnull("kept"), load_time).otherwise(F.col("created_at")).alias("created_at"),
         F.when(unchanged, F.col("updated_at")).otherwise(load_time).alias("updated_at"),
+        *_carried(stored),
     )
 
 

@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rosterlake.functions.aggregates import comma_list
 from rosterlake.model import union_all
 from rosterlake.sources.scratch import materialize
 
@@ -44,22 +43,6 @@ def sum_before(count: str, window: WindowSpec) -> Column:
     return F.zeroifnull(F.sum(count).over(earlier))
 
 
-def name_lists(rows: DataFrame, key: str, order: Sequence[str], slice_no: Column) -> DataFrame:
-    """Per ``key``: a ``name_count``, and all ``names`` joined by commas.
-
-    ``order`` are SQL terms that leave no ties, and ``slice_no`` must never fall along that order.
-    The names are sorted and joined slice by slice; only a key's finished pieces meet in one task.
-    """
-    pieces = (
-        rows.withColumn("slice_no", slice_no)
-        .groupBy(key, "slice_no")
-        .agg(F.count("*").alias("size"), comma_list("name", *order).alias("piece"))
-    )
-    return pieces.groupBy(key).agg(
-        F.sum("size").alias("name_count"), comma_list("piece", "slice_no").alias("names")
-    )
-
-
 def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The rows with a ``_slice``, and a ``_row`` number that counts up by one within each slice.
 

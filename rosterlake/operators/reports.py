@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterlake.functions.aggregates import comma_list
-from rosterlake.functions.collation import folded, ladder_rank
+from rosterlake.functions.collation import folded
 from rosterlake.functions.numbers import percentage, ratio_text
 from rosterlake.functions.times import as_utc
 from rosterlake.model import FULL_KIT, KINDS, TIER_LADDER, UNKNOWN
 from rosterlake.operators import labels
 from rosterlake.operators.ordering import with_positions
-from rosterlake.operators.views import largest_first
+from rosterlake.operators.views import largest_first, tier_members
 
 # The colour of each tier's bar, and of any other bar.
 TIER_COLOURS = {
@@ -38,8 +38,8 @@ def category_share(entities: DataFrame) -> DataFrame:
     share = ratio_text("100 * entity_count", labels.ALL_ENTITIES, places=1)
     return (
         labels.label_counts(entities, "category")
-        .withColumns({"position": labels.position_by_size("category"), "share": share})
-        .withColumn("category", labels.or_unknown("category"))
+        .withColumns({"position": F.expr(labels.position_by_size("category")), "share": share})
+        .withColumn("category", F.expr(labels.or_unknown("category")))
         .select("position", "category", "entity_count", "share")
         .orderBy("position")
     )
@@ -55,8 +55,8 @@ def tagged_tiers(
     lookup = F.map_from_arrays(F.lit(list(tags)), F.lit(list(tags.values())))
     return (
         labels.label_counts(entities, "tier")
-        .withColumn("position", labels.position_on_ladder("tier", [*ladder, UNKNOWN]))
-        .select("position", labels.or_unknown("tier").alias("tier"), "entity_count")
+        .withColumn("position", F.expr(labels.position_on_ladder("tier", [*ladder, UNKNOWN])))
+        .selectExpr("position", f"{labels.or_unknown('tier')} AS tier", "entity_count")
         .withColumn("tier_tag", F.coalesce(F.try_element_at(lookup, "tier"), F.lit(default)))
         .orderBy("position")
     )
@@ -70,11 +70,11 @@ def dominant_groups(entities: DataFrame) -> DataFrame:
     ranked = counts.withColumns(
         {"total": F.sum("entity_count").over(dimension), "rank": F.row_number().over(by_size)}
     )
-    return ranked.where("rank = 1 AND label IS NOT NULL").select(
+    return ranked.where("rank = 1 AND label IS NOT NULL").selectExpr(
         "dimension",
-        F.col("label").alias("value"),
-        F.col("entity_count").alias("count"),
-        percentage("entity_count", "total").alias("percentage"),
+        "label AS value",
+        "entity_count AS count",
+        f"{percentage('entity_count', 'total')} AS percentage",
     )
 
 
@@ -173,11 +173,10 @@ def entity_ranking(kits: DataFrame) -> DataFrame:
 def tier_listing(entities: DataFrame, ladder: Sequence[str] = TIER_LADDER) -> DataFrame:
     """Every entity numbered in tier order, then by name: the tier view with a row for each name.
 
-    ``tier_rank`` is the tier's place on the ladder. Other tiers rank 0 and Unknown comes last.
+    ``tier_position`` is the place of the entity's tier in that view.
     """
-    tier_rank = ladder_rank(labels.or_unknown("tier"), [*ladder, UNKNOWN])
     return with_positions(
-        entities.select("id", "name", "tier", tier_rank.alias("tier_rank")),
-        measures={"position": "tier_rank"},
-        ties=[folded("name"), "id"],
+        tier_members(entities, ladder),
+        measures={"position": "tier_position"},
+        ties=[folded("name"), "name", "id"],
     )

@@ -61,14 +61,21 @@ def number_runs(responses: DataFrame, last_snapshot_id: int) -> DataFrame:
     return runs.withColumn("snapshot_id", F.when(accepted, accepted_so_far + last_snapshot_id))
 
 
+def _without_copies(responses: DataFrame) -> DataFrame:
+    """Each response once. Copies are found by their ids, and only their bodies are shuffled."""
+    key = ["run_id", "response_id"]
+    repeated = Lookup(responses.groupBy(key).count().where("count > 1").select(key), key)
+    copies = repeated.join(responses, "left_semi").dropDuplicates(key)
+    return repeated.join(responses, "left_anti").unionByName(copies)
+
+
 def responses_as_pages(responses: DataFrame, runs: DataFrame, archived_at: datetime) -> DataFrame:
     """One page, with the body unchanged, for each distinct response of the numbered ``runs``."""
     snapshots = runs.where("snapshot_id IS NOT NULL").drop("reject_reason")
     return (
         Lookup(snapshots, ["run_id"])
-        .join(responses)
+        .join(_without_copies(responses))
         .withColumnsRenamed({"response_id": "page_no", "body": "payload"})
-        .dropDuplicates(["snapshot_id", "page_no"])
         .withColumn("created_at", time_literal(archived_at))
         .select(*PAGE.names, "run_id")
     )

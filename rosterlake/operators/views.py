@@ -1,6 +1,8 @@
 """The gold views: counts, name lists and distributions over silver.
 
-Every function here only builds a plan, so a published view costs nothing until it is read.
+Each view is defined once, as Spark SQL over the tables ``entity``, ``power``, ``gadget`` and
+``snapshots``. The functions here apply a definition to DataFrames, and publishing stores the same
+text with the layers. Either way only a plan is built, so a view costs nothing until it is read.
 """
 
 from __future__ import annotations
@@ -10,17 +12,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.aggregates import kind_counts
 from rosterlake.functions.collation import COLLATION, folded
 from rosterlake.functions.numbers import percentage
-from rosterlake.model import ENTITY_VALUES, TIER_LADDER, UNKNOWN, Catalogue, union_all
+from rosterlake.model import TIER_LADDER, UNKNOWN, Catalogue
 from rosterlake.operators import labels
-from rosterlake.operators.ordering import name_lists
 
-_NAME_ORDER = (f"name COLLATE {COLLATION}", "name", "id")
-
-# Ability ids are unique, so the abilities whose ids agree above this many bits are at most 4096.
-_SLICE_BITS = 12
+# Abilities are counted before the join, so it is one-to-one however many an entity owns.
+_KIT_SIZES = """
+    SELECT id, name, tier, category,
+           coalesce(power_count, 0) AS power_count,
+           coalesce(gadget_count, 0) AS gadget_count,
+           coalesce(power_count + gadget_count, 0) AS total_abilities
+    FROM entity LEFT JOIN (
+        SELECT entity_id, count_if(is_power) AS power_count, count_if(NOT is_power) AS gadget_count
+        FROM (
+            SELECT entity_id, true AS is_power FROM power
+            UNION ALL SELECT entity_id, false FROM gadget
+        )
+        GROUP BY entity_id
+    ) ON id = entity_id"""
+
+_DASHBOARD_SUMMARY = f"""
+    SELECT coalesce(sum(entities), 0) AS total_entities,
+           sum(powers) AS total_powers,
+           sum(gadgets) AS total_gadgets,
+           count(DISTINCT category COLLATE {COLLATION}) AS total_categories,
+           count(DISTINCT tier COLLATE {COLLATION}) AS total_tiers,
+           max(extracted) AS last_update
+    FROM (
+        SELECT category, tier, count(*), 0, 0, NULL FROM entity GROUP BY category, tier
+        UNION ALL SELECT NULL, NULL, 0, count(*), 0, NULL FROM power
+        UNION ALL SELECT NULL, NULL, 0, 0, count(*), NULL FROM gadget
+        UNION ALL SELECT NULL, NULL, 0, 0, 0, max(extraction_date) FROM snapshots
+    ) AS parts(category, tier, entities, powers, gadgets, extracted)"""
 
 
 def largest_first(measure: str) -> list[Column]:
@@ -28,97 +52,162 @@ def largest_first(measure: str) -> list[Column]:
     return [F.desc(measure), folded("name"), F.col("id")]
 
 
-def _rosters(entities: DataFrame, label: str, position: Column) -> DataFrame:
-    """Each label group's size and sorted names. Groups are numbered apart from their long lists."""
-    members = entities.select(folded(label).alias("group"), "name", "id")
-    sliced = members.repartitionByRange("group", *map(F.expr, _NAME_ORDER))
-    lists = name_lists(sliced, "group", _NAME_ORDER, slice_no=F.spark_partition_id())
-    groups = labels.label_counts(entities, label).withColumn("position", position)
-    return (
-        groups.join(lists, folded(label).eqNullSafe(F.col("group")))
-        .withColumn(label, labels.or_unknown(label))
-        .selectExpr("position", label, "entity_count", "names AS entities")
-        .orderBy("position")
-    )
+def _sorted_by(per_entity: str, measure: str) -> str:
+    return f"{per_entity}\n    ORDER BY {measure} DESC, name COLLATE {COLLATION}, id"
+
+
+def name_pieces(rows: str, keys: str, order: str) -> str:
+    """The names of each group of ``keys`` as consecutive ``piece``s of a list, by ``slice_no``.
+
+    The ``order`` starts with the group and leaves no ties. A piece is a group's share of one range
+    partition, so the tasks sort equal amounts however the groups are skewed.
+    """
+    return f"""
+        SELECT {keys}, slice_no, count(*) AS size,
+               listagg(name, ', ') WITHIN GROUP (ORDER BY {order}) AS piece
+        FROM (
+            SELECT *, spark_partition_id() AS slice_no
+            FROM (SELECT /*+ REPARTITION_BY_RANGE({order}) */ * FROM ({rows}))
+        )
+        GROUP BY {keys}, slice_no"""
+
+
+_WHOLE_LIST = "listagg(piece, ', ') WITHIN GROUP (ORDER BY slice_no)"
+
+
+def _members(label: str, position: str) -> str:
+    """Every entity with the ``position`` and the ``shown`` spelling of its label's group."""
+    return f"""
+        SELECT id, name, entity.{label}, position, coalesce(places.{label}, '{UNKNOWN}') AS shown
+        FROM entity JOIN (
+            SELECT spelling, {label}, {position} AS position
+            FROM (
+                SELECT spelling, min(spelling) OVER alike AS {label},
+                       sum(size) OVER alike AS entity_count
+                FROM (SELECT {label} AS spelling, count(*) AS size FROM entity GROUP BY {label})
+                WINDOW alike AS (PARTITION BY spelling COLLATE {COLLATION})
+            )
+        ) AS places ON entity.{label} <=> spelling"""
+
+
+def _rosters(label: str, position: str) -> str:
+    """The pieces are dealt by range, so the finished lists are in order and never move again."""
+    members = f"""
+        SELECT position, shown, name COLLATE {COLLATION} AS folded_name, name, id
+        FROM ({_members(label, position)})"""
+    pieces = name_pieces(members, "position, shown", "position, folded_name, name, id")
+    return f"""
+    SELECT position, shown AS {label}, sum(size) AS entity_count, {_WHOLE_LIST} AS entities
+    FROM (SELECT /*+ REPARTITION_BY_RANGE(position) */ * FROM ({pieces}))
+    GROUP BY position, shown
+    ORDER BY position"""
+
+
+def _kit_lists(kind: str) -> str:
+    pieces = name_pieces(f"SELECT entity_id, id, name FROM {kind}", "entity_id", "entity_id, id")
+    per_entity = f"""
+    SELECT /*+ MERGE(kits) */ id, name, tier, category,
+           coalesce(kits.size, 0) AS {kind}_count, kits.names AS {kind}s
+    FROM entity LEFT JOIN (
+        SELECT entity_id, sum(size) AS size, {_WHOLE_LIST} AS names
+        FROM ({pieces})
+        GROUP BY entity_id
+    ) AS kits ON id = entity_id"""
+    return _sorted_by(per_entity, f"{kind}_count")
+
+
+def _shares(counts: str, label: str) -> str:
+    share = percentage("entity_count", labels.ALL_ENTITIES)
+    return f"""
+        SELECT * FROM (SELECT {label}, entity_count AS count, {share} AS percentage FROM {counts})
+        WHERE {label} IS NOT NULL"""
+
+
+def _distribution(label: str, position: str) -> str:
+    counts = f"""(
+            SELECT min({label}) AS {label}, sum(size) AS entity_count
+            FROM (SELECT {label}, count(*) AS size FROM entity GROUP BY {label})
+            GROUP BY {label} COLLATE {COLLATION})"""
+    return f"""
+    SELECT *, {position} AS position FROM ({_shares(counts, label)})
+    ORDER BY position"""
+
+
+def _tier_position(ladder: Sequence[str]) -> str:
+    return labels.position_on_ladder("tier", [*ladder, UNKNOWN])
+
+
+def definitions(ladder: Sequence[str] = TIER_LADDER) -> dict[str, str]:
+    """The SQL of the eight views by name."""
+    by_count = labels.position_by_size("category", size="count")
+    return {
+        "entities_by_category": _rosters("category", labels.position_by_size("category")),
+        "entities_by_tier": _rosters("tier", _tier_position(ladder)),
+        "gadgets_per_entity": _kit_lists("gadget"),
+        "powers_per_entity": _kit_lists("power"),
+        "entity_statistics": _sorted_by(_KIT_SIZES, "total_abilities"),
+        "dashboard_summary": _DASHBOARD_SUMMARY,
+        "category_distribution": _distribution("category", by_count),
+        "tier_distribution": _distribution("tier", labels.position_on_ladder("tier", ladder)),
+    }
+
+
+def _over(definition: str, **tables: DataFrame) -> DataFrame:
+    """A definition applied to the given frames, whatever the session has under their names."""
+    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    template = definition.replace("{", "{{").replace("}", "}}")
+    return next(iter(tables.values())).sparkSession.sql(f"WITH {bindings} {template}", **tables)
 
 
 def entities_by_category(entities: DataFrame) -> DataFrame:
     """Number and sorted names of the entities in each category, largest category first."""
-    return _rosters(entities, "category", labels.position_by_size("category"))
+    return _over(definitions()["entities_by_category"], entity=entities)
 
 
 def entities_by_tier(entities: DataFrame, ladder: Sequence[str] = TIER_LADDER) -> DataFrame:
     """Number and sorted names of the entities in each tier, in tier order with Unknown last."""
-    return _rosters(entities, "tier", labels.position_on_ladder("tier", [*ladder, UNKNOWN]))
+    return _over(definitions(ladder)["entities_by_tier"], entity=entities)
+
+
+def tier_members(entities: DataFrame, ladder: Sequence[str] = TIER_LADDER) -> DataFrame:
+    """Every entity with its ``tier_position``: that of its row in ``entities_by_tier``."""
+    members = _over(_members("tier", _tier_position(ladder)), entity=entities)
+    return members.selectExpr("id", "name", "tier", "position AS tier_position")
 
 
 def abilities_per_entity(entities: DataFrame, abilities: DataFrame, kind: str) -> DataFrame:
     """Every entity with the number of its abilities of one kind, and their names in id order."""
-    kits = name_lists(abilities, "entity_id", ["id"], slice_no=F.shiftright("id", _SLICE_BITS))
-    return (
-        entities.join(kits, F.expr("id = entity_id"), "left")
-        .selectExpr(
-            "id", *ENTITY_VALUES, f"coalesce(name_count, 0) AS {kind}_count", f"names AS {kind}s"
-        )
-        .orderBy(*largest_first(f"{kind}_count"))
-    )
+    return _over(_kit_lists(kind), entity=entities, **{kind: abilities})
 
 
 def kit_sizes(catalogue: Catalogue) -> DataFrame:
-    """Every entity with ``power_count``, ``gadget_count`` and ``total_abilities``, in no order.
-
-    Abilities are counted before the join, so it is one-to-one however many an entity owns.
-    """
-    owned = catalogue.abilities().groupBy(F.expr("entity_id AS id")).agg(*kind_counts())
-    return catalogue.entity.join(owned, "id", "left").selectExpr(
-        "id",
-        *ENTITY_VALUES,
-        "coalesce(power_count, 0) AS power_count",
-        "coalesce(gadget_count, 0) AS gadget_count",
-        "coalesce(power_count + gadget_count, 0) AS total_abilities",
-    )
+    """Every entity with ``power_count``, ``gadget_count`` and ``total_abilities``, in no order."""
+    return _over(_KIT_SIZES, **catalogue.tables())
 
 
 def entity_statistics(catalogue: Catalogue) -> DataFrame:
     """How many powers, gadgets and abilities in all each entity has, largest kit first."""
-    return kit_sizes(catalogue).orderBy(*largest_first("total_abilities"))
-
-
-def dashboard_summary(catalogue: Catalogue, archive: DataFrame) -> DataFrame:
-    """The catalogue's totals and the time of its last extraction. Always exactly one row."""
-    parts = union_all(
-        [
-            labels.spelling_counts(catalogue.entity, "category", "tier"),
-            catalogue.power.selectExpr("count(*) AS powers"),
-            catalogue.gadget.selectExpr("count(*) AS gadgets"),
-            archive.selectExpr("max(extraction_date) AS last_update"),
-        ]
-    )
-    return parts.selectExpr(
-        "coalesce(sum(entity_count), 0) AS total_entities",
-        "sum(powers) AS total_powers",
-        "sum(gadgets) AS total_gadgets",
-        f"count(DISTINCT category COLLATE {COLLATION}) AS total_categories",
-        f"count(DISTINCT tier COLLATE {COLLATION}) AS total_tiers",
-        "max(last_update) AS last_update",
-    )
+    return _over(definitions()["entity_statistics"], **catalogue.tables())
+
+
+def dashboard_summary(catalogue: Catalogue, snapshots: DataFrame) -> DataFrame:
+    """The catalogue's totals and the last ``extraction_date`` of some snapshots or their pages.
+
+    Always exactly one row.
+    """
+    return _over(_DASHBOARD_SUMMARY, snapshots=snapshots, **catalogue.tables())
 
 
 def distribution(counts: DataFrame, label: str) -> DataFrame:
     """From label counts: each non-null group's share of all entities, the unlabelled included."""
-    shares = counts.withColumn("percentage", percentage("entity_count", labels.ALL_ENTITIES))
-    return shares.where(f"{label} IS NOT NULL").withColumnRenamed("entity_count", "count")
+    return _over(_shares("counts", label), counts=counts)
 
 
 def category_distribution(entities: DataFrame) -> DataFrame:
     """Each category's share of all entities, largest first."""
-    shares = distribution(labels.label_counts(entities, "category"), "category")
-    position = labels.position_by_size("category", size="count")
-    return shares.withColumn("position", position).orderBy("position")
+    return _over(definitions()["category_distribution"], entity=entities)
 
 
 def tier_distribution(entities: DataFrame, ladder: Sequence[str] = TIER_LADDER) -> DataFrame:
     """Each tier's share of all entities, in tier order."""
-    shares = distribution(labels.label_counts(entities, "tier"), "tier")
-    position = labels.position_on_ladder("tier", ladder)
-    return shares.withColumn("position", position).orderBy("position")
+    return _over(definitions(ladder)["tier_distribution"], entity=entities)

@@ -1,28 +1,27 @@
 """The export jobs: the report datasets, and the catalogue as JSON documents.
 
-An export is a commit to a ``TableStore`` in the output folder, so it replaces the one before in a
-single step, and a reader never finds half of each.
+Each export replaces the one before at fixed paths, where any reader of the format finds it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from contextlib import ExitStack
-from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from rosterlake.model import STRING, Catalogue, schema
-from rosterlake.operators import balance, reports
+from rosterlake.operators import balance, reports, views
 from rosterlake.operators.nesting import RUN_LENGTH, catalogue_documents
 from rosterlake.plans.notices import logger
 from rosterlake.sources.concurrency import map_concurrently
+from rosterlake.sources.exports import ExportFolder
 from rosterlake.sources.formats import Table
-from rosterlake.sources.scratch import cached, materialize
-from rosterlake.sources.store import TableStore, Version
+from rosterlake.sources.lakehouse import Lakehouse
+from rosterlake.sources.paths import StoragePath
+from rosterlake.sources.scratch import cached, working_tables
 
 REPORT_FORMATS = ("parquet", "csv", "json")
 SUMMARY_TABLE = "summary_report/parquet"
@@ -30,6 +29,9 @@ SUMMARY_TABLE = "summary_report/parquet"
 # A dataset is split into several files only when it has more rows than this.
 ROWS_PER_FILE = 100_000
 
+# The one dataset with a row per entity. It is only some columns of the kits, so it is not cached.
+_POINTS = "ability_points"
+
 
 def report_datasets(
     kits: DataFrame, summary: DataFrame, generated_at: datetime
@@ -40,80 +42,47 @@ def report_datasets(
         "tier_colours": reports.tagged_tiers(kits),
         "top_entities": reports.top_entities(kits),
         "ability_count_histograms": reports.ability_count_histograms(kits),
-        "ability_points": reports.ability_points(kits),
+        _POINTS: reports.ability_points(kits),
         "abilities_pivot": balance.heatmap_cells(balance.average_abilities(kits)),
         "summary_report": reports.summary_report(summary, generated_at),
     }
 
 
-def _report_store(spark: SparkSession, folder: str, columns: Mapping[str, dict]) -> TableStore:
-    """The store with a table ``<dataset>/<format>`` for each dataset's schema, given as JSON."""
-    tables = {
-        f"{name}/{file_format}": Table(StructType.fromJson(fields), file_format)
-        for name, fields in columns.items()
-        for file_format in REPORT_FORMATS
-    }
-    return TableStore(spark, folder, tables)
-
-
-def _in_few_files(rows: DataFrame) -> DataFrame | None:
-    """Cached ``rows`` in as many partitions as their number calls for; ``None`` without rows."""
-    size = rows.count()
-    return rows.coalesce(math.ceil(size / ROWS_PER_FILE)) if size else None
-
-
-def _log_locations(export: Version) -> None:
-    for table in sorted(export.folders):
-        for path in export.paths(table):
-            logger.info("Exported %s", path)
-
-
 def export_reports(
-    spark: SparkSession,
-    folder: str,
-    generated_at: datetime,
-    formats: Sequence[str] = REPORT_FORMATS,
-) -> Version:
-    """Write the report datasets of the published gold views, replacing the last export.
-
-    Each dataset is computed once and written in every format, as the table ``<dataset>/<format>``
-    of the returned version. An empty dataset gets no files.
+    lake: Lakehouse, folder: str, generated_at: datetime, formats: Sequence[str] = REPORT_FORMATS
+) -> ExportFolder:
+    """Write the report datasets of the gold views to ``<folder>/<dataset>/<format>``.
+
+    The views are applied to the layers as they are stored, so the session need not have published
+    them. Each dataset is computed once. An empty one, or a format not asked for, has no folder.
     """
-    # Repartitioning lets the optimizer drop the view's sort, which no dataset needs.
-    kits = materialize(spark.table("entity_statistics").repartition("id"), "kits")
-    planned = report_datasets(kits, spark.table("dashboard_summary"), generated_at)
-    columns = {name: rows.schema.jsonValue() for name, rows in planned.items()}
-    base = _report_store(spark, folder, columns).current()
-
-    with ExitStack() as stack:
-        datasets = [stack.enter_context(cached(rows)) for rows in planned.values()]
-        contents = map_concurrently(spark, _in_few_files, datasets)
-        tables = dict.fromkeys(base.folders) | {
-            f"{name}/{file_format}": content
-            for name, content in zip(planned, contents, strict=True)
-            for file_format in formats
-        }
-        export = base.store.commit(base, replace=tables, properties={"columns": columns})
-    _log_locations(export)
+    catalogue = lake.catalogue()
+    summary = views.dashboard_summary(catalogue, lake.bronze.index())
+    with working_tables(lake.spark, "reports") as stored, ExitStack() as caches:
+        datasets = report_datasets(stored(views.kit_sizes(catalogue)), summary, generated_at)
+        for name in datasets.keys() - {_POINTS}:
+            caches.enter_context(cached(datasets[name]))
+        sizes = map_concurrently(lake.spark, lambda rows: rows.count(), datasets.values())
+
+        tables, contents = {}, {}
+        for (name, rows), size in zip(datasets.items(), sizes, strict=True):
+            tables |= {f"{name}/{kind}": Table(rows.schema, kind) for kind in REPORT_FORMATS}
+            if size:
+                in_few_files = rows.coalesce(math.ceil(size / ROWS_PER_FILE))
+                contents |= {f"{name}/{kind}": in_few_files for kind in formats}
+        export = ExportFolder(StoragePath(lake.spark, folder), tables)
+        export.replace(contents)
+    logger.info("Exported the reports to %s", folder)
     return export
 
 
-def open_reports(spark: SparkSession, folder: str) -> Version:
-    """The last report export in ``folder``, for a reader that did not make it."""
-    last = TableStore(spark, folder, {}).current()
-    if "columns" not in last.properties:
-        raise FileNotFoundError(f"No reports have been exported to {folder}")
-    return replace(last, store=_report_store(spark, folder, last.properties["columns"]))
-
-
 def export_catalogue(catalogue: Catalogue, folder: str, run_length: int = RUN_LENGTH) -> DataFrame:
-    """Write the catalogue as JSON documents, one per line, replacing the last export.
+    """Write the catalogue to ``<folder>/documents`` as JSON documents, one per line.
 
     Returns the documents as read back, in a column ``value``.
     """
     tables = {"documents": Table(schema(value=STRING), "text")}
-    store = TableStore(catalogue.entity.sparkSession, folder, tables)
-    documents = catalogue_documents(catalogue, run_length)
-    export = store.commit(store.current(), replace={"documents": documents})
-    _log_locations(export)
+    export = ExportFolder(StoragePath(catalogue.entity.sparkSession, folder), tables)
+    export.replace({"documents": catalogue_documents(catalogue, run_length)})
+    logger.info("Exported the catalogue to %s", folder)
     return export.read("documents")

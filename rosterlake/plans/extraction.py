@@ -6,8 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from rosterlake.functions.times import time_literal
 from rosterlake.operators.responses import number_runs, responses_as_pages, without_archived_runs
 from rosterlake.plans.notices import warn_rows
+from rosterlake.sources.concurrency import map_concurrently
 from rosterlake.sources.lakehouse import Lakehouse
 from rosterlake.sources.scratch import materialize
 
@@ -16,17 +18,28 @@ def extract(lake: Lakehouse, responses: DataFrame, now: datetime) -> DataFrame:
     """Append every run without a failed response to the archive, as one snapshot each.
 
     Returns a row per run with its ``snapshot_id``, or the ``reject_reason`` for which it was
-    refused. A run whose responses this job has all archived before is passed over, so the job can
-    be repeated after a crash, or on a landing folder that keeps its old files.
+    refused. Every refusal is also logged, and added to the journal's table ``refused_runs``. A run
+    whose responses this job has all archived before is passed over, so the job can be repeated
+    after a crash, or on a landing folder that keeps its old files.
     """
     archived = lake.bronze.paths()
-    origins = lake.bronze.origins(archived)
-    last_snapshot_id, extracted = origins.selectExpr("max(snapshot_id)", "count(run_id)").first()
+    index = lake.bronze.index(archived)
+    last_snapshot_id, extracted = index.selectExpr("max(snapshot_id)", "count(run_id)").first()
     if extracted:
+        seen = index.join(responses.select("run_id").distinct(), "run_id", "left_semi")
+        origins = lake.bronze.origins(lake.bronze.paths_of(seen))
         responses = without_archived_runs(responses, origins)
-
     runs = materialize(number_runs(responses, last_snapshot_id or 0), "runs")
-    warn_rows("Run refused", runs.where("snapshot_id IS NULL").select("run_id", "reject_reason"))
-    if not runs.where("snapshot_id IS NOT NULL").isEmpty():
-        lake.bronze.append(responses_as_pages(responses, runs, now), after=archived)
+
+    def archive_accepted() -> None:
+        if not runs.where("snapshot_id IS NOT NULL").isEmpty():
+            lake.bronze.append(responses_as_pages(responses, runs, now), after=archived)
+
+    def record_refused() -> None:
+        refused = runs.where("snapshot_id IS NULL").drop("snapshot_id")
+        if warn_rows("Run refused", refused):
+            dated = refused.withColumn("refused_at", time_literal(now))
+            lake.journal.commit(lake.journal.current(), append={"refused_runs": dated})
+
+    map_concurrently(lake.spark, lambda step: step(), [archive_accepted, record_refused])
     return runs

@@ -16,8 +16,8 @@ from rosterlake.functions.times import time_literal
 from rosterlake.model import (
     ABILITY_ORDER,
     ABILITY_VALUES,
-    ENTITY,
     ENTITY_VALUES,
+    KINDS,
     PLACE_IN_SNAPSHOT,
     SNAPSHOT,
     Catalogue,
@@ -25,10 +25,10 @@ from rosterlake.model import (
 from rosterlake.operators import merge, snapshots
 from rosterlake.operators.documents import entry_abilities, valid_entries
 from rosterlake.operators.ordering import last_per_key
-from rosterlake.operators.snapshots import checked_entries, unloadable_records
+from rosterlake.operators.snapshots import Snapshot, checked_entries, unloadable_records
 from rosterlake.plans.notices import logger, warn_rows
 from rosterlake.sources.lakehouse import Lakehouse, catalogue_of
-from rosterlake.sources.scratch import cached
+from rosterlake.sources.scratch import cached, working_tables
 from rosterlake.sources.store import Properties, Version
 
 _ABILITY_PLACE = (*PLACE_IN_SNAPSHOT, "ability_pos")
@@ -78,12 +78,8 @@ def _is_accepted(log: DataFrame) -> bool:
 def _new_abilities(
     stored: Catalogue, entries: DataFrame, order: Sequence[str], load_time: Column
 ) -> dict[str, DataFrame]:
-    return {
-        kind: merge.unseen_abilities(
-            table, entry_abilities(entries, [kind]), order=order, load_time=load_time
-        )
-        for kind, table in stored.ability_tables().items()
-    }
+    offered = {kind: entry_abilities(entries, [kind]) for kind in KINDS}
+    return merge.unseen_abilities(stored, offered, order=order, load_time=load_time)
 
 
 def merge_snapshot(stored: Catalogue, entries: DataFrame, load_time: Column) -> Catalogue:
@@ -92,7 +88,7 @@ def merge_snapshot(stored: Catalogue, entries: DataFrame, load_time: Column) ->
         stored.entity, entries, order=PLACE_IN_SNAPSHOT, load_time=load_time
     )
     abilities = _new_abilities(stored, entries, _ABILITY_PLACE, load_time)
-    return Catalogue(entity.select(*ENTITY.names), **abilities)
+    return Catalogue(entity.select(*stored.entity.columns), **abilities)
 
 
 def merge_backlog(stored: Catalogue, entries: DataFrame) -> Catalogue:
@@ -101,7 +97,7 @@ def merge_backlog(stored: Catalogue, entries: DataFrame) -> Catalogue:
         stored.entity, entries, loads=SNAPSHOT, order=PLACE_IN_SNAPSHOT
     )
     abilities = _new_abilities(stored, entries, ABILITY_ORDER, F.col("extraction_date"))
-    return Catalogue(entity.select(*ENTITY.names), **abilities)
+    return Catalogue(entity.select(*stored.entity.columns), **abilities)
 
 
 def commit_merge(
@@ -116,6 +112,14 @@ def commit_merge(
     )
 
 
+def _latest(lake: Lakehouse, source: str | None) -> tuple[Snapshot, DataFrame]:
+    """The latest snapshot and its pages. Only the index and the snapshot's folders are opened."""
+    index = snapshots.of_source(lake.bronze.index(), source)
+    snapshot = snapshots.latest_snapshot(index)
+    nearby = lake.bronze.read(lake.bronze.paths_of(snapshot.pages(index)))
+    return snapshot, snapshot.pages(snapshots.of_source(nearby, source))
+
+
 def load_latest(lake: Lakehouse, source: str | None = None) -> LoadResult:
     """Merge the latest snapshot into silver, all or nothing, with its date as the load time.
 
@@ -124,8 +128,7 @@ def load_latest(lake: Lakehouse, source: str | None = None) -> LoadResult:
     ``EmptyArchiveError`` if there is no snapshot.
     """
     base = lake.silver.current()
-    archive = snapshots.of_source(lake.bronze.read(), source)
-    snapshot = snapshots.latest_snapshot(archive)
+    snapshot, pages = _latest(lake, source)
     load = {
         "snapshot_id": snapshot.snapshot_id,
         "extraction_date": snapshot.extraction_date.isoformat(),
@@ -135,7 +138,7 @@ def load_latest(lake: Lakehouse, source: str | None = None) -> LoadResult:
         logger.info("Snapshot %d is loaded already", snapshot.snapshot_id)
         return LoadResult(base, base)
 
-    pages, load_time = snapshot.pages(archive), time_literal(snapshot.extraction_date)
+    load_time = time_literal(snapshot.extraction_date)
     with cached(checked_entries(pages)) as entries, cached(log_lines(entries)) as log:
         if not _is_accepted(log):
             return _replace(base, {}, log)
@@ -161,10 +164,8 @@ def _mirrored(stored: Catalogue, entries: DataFrame, load_time: Column) -> dict[
 def mirror_latest(lake: Lakehouse, source: str | None = None) -> LoadResult:
     """Make silver hold exactly the latest snapshot, by inserts, updates and deletes."""
     base = lake.silver.current()
-    archive = snapshots.of_source(lake.bronze.read(), source)
-    snapshot = snapshots.latest_snapshot(archive)
-
-    pages, load_time = snapshot.pages(archive), time_literal(snapshot.extraction_date)
+    snapshot, pages = _latest(lake, source)
+    load_time = time_literal(snapshot.extraction_date)
     with cached(checked_entries(pages)) as entries, cached(log_lines(entries)) as log:
         if not _is_accepted(log):
             return _replace(base, {}, log)
@@ -178,10 +179,13 @@ def _rebuilt(lake: Lakehouse, entries: DataFrame) -> dict[str, DataFrame]:
 def replay(lake: Lakehouse) -> LoadResult:
     """Rebuild silver from the whole archive, skipping each snapshot that a load would refuse.
 
-    The outcome is that of loading the snapshots one by one, but it takes a single pass.
+    The outcome is that of loading the snapshots one by one, but it takes a single pass. The parsed
+    archive is kept in shared scratch space, not on the executors.
     """
     base = lake.silver.current()
-    with cached(checked_entries(lake.bronze.read())) as entries, cached(log_lines(entries)) as log:
+    with working_tables(lake.spark, "replay") as stored:
+        entries = stored(checked_entries(lake.bronze.read()))
+        log = stored(log_lines(entries))
         tables = _rebuilt(lake, accepted_entries(entries, log))
         return _replace(base, {**tables, "quarantine": None}, log)
 
@@ -192,7 +196,8 @@ def replay_with_quarantine(lake: Lakehouse) -> LoadResult:
     They go to the ``quarantine`` table, which is replaced in the same commit.
     """
     base = lake.silver.current()
-    with cached(checked_entries(lake.bronze.read())) as entries:
+    with working_tables(lake.spark, "replay") as stored:
+        entries = stored(checked_entries(lake.bronze.read()))
         tables = _rebuilt(lake, valid_entries(entries))
         log = log_lines(entries, if_faulty="partly_loaded")
         return _replace(base, {**tables, "quarantine": unloadable_records(entries)}, log)

@@ -26,4 +26,4 @@ def run_all(
         extract(lake, responses, now)
     load_latest(lake)
     publish_gold(lake).verify()
-    return export_reports(lake.spark, report_folder, now).read(SUMMARY_TABLE)
+    return export_reports(lake, report_folder, now).read(SUMMARY_TABLE)

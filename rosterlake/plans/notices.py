@@ -6,16 +6,13 @@ import logging
 
 from pyspark.sql import DataFrame
 
-MAX_LOGGED_ROWS = 50
-
 logger = logging.getLogger("rosterlake")
 
 
-def warn_rows(message: str, rows: DataFrame) -> None:
-    """Log a warning per row, up to ``MAX_LOGGED_ROWS``."""
-    head = rows.take(MAX_LOGGED_ROWS + 1)
-    for row in head[:MAX_LOGGED_ROWS]:
+def warn_rows(message: str, rows: DataFrame) -> int:
+    """Log a warning for each row, such as a run or a snapshot, and return how many there are."""
+    count = 0
+    for count, row in enumerate(rows.toLocalIterator(), 1):
         details = ", ".join(f"{name}={value}" for name, value in row.asDict().items())
         logger.warning("%s: %s", message, details)
-    if len(head) > MAX_LOGGED_ROWS:
-        logger.warning("%s: there are more; the job's result lists them all", message)
+    return count

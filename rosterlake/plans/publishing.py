@@ -1,74 +1,99 @@
-"""The gold job: making the layers and their eight views readable from SQL."""
+"""The gold job: making the layers and their eight views readable from SQL.
+
+Publishing stores a script of view definitions under ``<root>/gold``. A later session runs it once,
+through ``open_gold`` or ``spark-sql -i``, and from then on sees every commit of every process.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from rosterlake.model import Catalogue
 from rosterlake.operators import views
 from rosterlake.plans.notices import logger
-from rosterlake.sources.lakehouse import Lakehouse, catalogue_of
+from rosterlake.sources.lakehouse import Lakehouse, stop_watching
+from rosterlake.sources.live_tables import describe_columns, live_definitions
+from rosterlake.sources.paths import StoragePath
 
+_SCRIPTS = "gold"
+_STATEMENT_END = ";\n\n"
 
-def gold_views(archive: DataFrame, catalogue: Catalogue) -> dict[str, DataFrame]:
-    """The eight views by name."""
-    entity = catalogue.entity
-    return {
-        "entities_by_category": views.entities_by_category(entity),
-        "entities_by_tier": views.entities_by_tier(entity),
-        "gadgets_per_entity": views.abilities_per_entity(entity, catalogue.gadget, "gadget"),
-        "powers_per_entity": views.abilities_per_entity(entity, catalogue.power, "power"),
-        "entity_statistics": views.entity_statistics(catalogue),
-        "dashboard_summary": views.dashboard_summary(catalogue, archive),
-        "category_distribution": views.category_distribution(entity),
-        "tier_distribution": views.tier_distribution(entity),
-    }
 
+def _statements(definitions: Mapping[str, str]) -> list[str]:
+    return [f"CREATE OR REPLACE TEMP VIEW {name} AS {sql}" for name, sql in definitions.items()]
 
-def register_views(archive: DataFrame, catalogue: Catalogue) -> None:
-    """Create or replace ``bronze``, ``entity``, ``power``, ``gadget`` and the eight views."""
-    named = {"bronze": archive, **catalogue.tables(), **gold_views(archive, catalogue)}
-    for name, rows in named.items():
+
+def _run(spark: SparkSession, statements: Iterable[str]) -> None:
+    for statement in filter(None, statements):
+        spark.sql(statement)
+
+
+def _register_tables(archive: DataFrame, index: DataFrame, catalogue: Catalogue) -> None:
+    snapshots = index.select("source", "snapshot_id", "extraction_date").distinct()
+    for name, rows in {"bronze": archive, "snapshots": snapshots, **catalogue.tables()}.items():
         rows.createOrReplaceTempView(name)
 
 
-class GoldViews:
-    """The published views of a lakehouse. They store no rows and follow its commits."""
+def _register_layers(lake: Lakehouse) -> None:
+    paths = lake.bronze.paths()
+    _register_tables(lake.bronze.read(paths), lake.bronze.index(paths), lake.catalogue())
+
 
-    def __init__(self, lake: Lakehouse) -> None:
-        self._lake = lake
-        self._shown: tuple[list[str], int] | None = None
+def register_views(archive: DataFrame, catalogue: Catalogue) -> None:
+    """Create or replace the session's layer tables and eight views, over the given frames."""
+    stop_watching(archive.sparkSession)
+    _register_tables(archive, archive, catalogue)
+    _run(archive.sparkSession, _statements(views.definitions()))
+
+
+def _stored_script(folder: StoragePath) -> str | None:
+    names = folder.children()
+    return (folder / names[-1]).read_text() if names else None
+
+
+@dataclass(frozen=True)
+class GoldViews:
+    """The views of a lakehouse in the session that published them."""
 
-    def refresh(self) -> None:
-        """Point the views at the layers' present state, if that is not the one they show."""
-        version = self._lake.silver.current()
-        state = self._lake.bronze.paths(), version.number
-        if state != self._shown:
-            register_views(self._lake.bronze.read(), catalogue_of(version))
-            self._shown = state
+    lake: Lakehouse
 
     def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Answer SQL over the layer tables and gold views; ``:name`` marks a parameter."""
-        self.refresh()
-        return self._lake.spark.sql(text, args=dict(parameters or {}))
+        """Answer SQL over the layers as they are now; ``:name`` marks a parameter."""
+        _register_layers(Lakehouse.open(self.lake.spark, self.lake.root.uri))
+        return self.lake.spark.sql(text, args=dict(parameters or {}))
 
     def verify(self) -> Row:
-        """Read the dashboard summary, which touches all four tables, and log it."""
-        summary = self.sql("SELECT * FROM dashboard_summary").first()
+        """Read the dashboard summary, which touches all the tables, and log it."""
+        summary = self.lake.spark.table("dashboard_summary").first()
         logger.info("Gold layer: %s", summary.asDict())
         return summary
 
 
 def publish_gold(lake: Lakehouse) -> GoldViews:
-    """Create or replace the session's views of ``lake``.
+    """Store the view definitions with the root, and create or replace the views in this session.
 
-    Commits through this handle renew them at once. Those of other processes are picked up by the
-    result's ``sql`` and ``refresh``.
+    This session's views save themselves the lookup of the last commit at each use: they are renewed
+    by every commit that this application makes to the root, through whatever handle or session.
     """
-    gold = GoldViews(lake)
-    gold.refresh()
-    lake.bronze.on_change = lake.silver.on_change = gold.refresh
-    return gold
+    gold, folder = _statements(views.definitions()), lake.root / _SCRIPTS
+    script = "".join(text + _STATEMENT_END for text in _statements(live_definitions(lake)) + gold)
+    if script != _stored_script(folder):
+        describe_columns(lake)
+        folder.publish(f"views-{len(folder.children()) + 1:06d}.sql", script.encode())
+    _register_layers(lake)
+    _run(lake.spark, gold)
+    lake.watch(_register_layers)
+    return GoldViews(lake)
+
+
+def open_gold(spark: SparkSession, root: str) -> None:
+    """Give a session the views that were published at ``root``. They never need a refresh."""
+    script = _stored_script(StoragePath(spark, root) / _SCRIPTS)
+    if script is None:
+        raise FileNotFoundError(f"No views have been published at {root}")
+    stop_watching(spark)
+    _run(spark, script.split(_STATEMENT_END))

@@ -31,11 +31,14 @@ def upsert_staged_entities(
     """Merge the valid staged rows into the entity table; the newest row of an id wins.
 
     With a ``load_time`` all rows are one load. Without, each batch is a load at its own extraction
-    date, so the audit columns tell when a change happened and not when it was caught up on.
+    date, so the audit columns tell when a change happened and not when it was caught up on. The
+    same commit adds each invalid row, with its ``fault``, once to the table ``set_aside``.
     """
     base = lake.silver.current()
     invalid = staged.withColumn("fault", F.expr(ENTITY_FAULT)).where("fault IS NOT NULL")
     warn_rows("Staged entity rows set aside", invalid.groupBy("fault").count())
+    recorded = base.read("set_aside")
+    unrecorded = invalid.select(*recorded.columns).subtract(recorded)
 
     stored, valid = base.read("entity"), staged.where(IS_VALID_ENTITY)
     if load_time is None:
@@ -47,7 +50,7 @@ def upsert_staged_entities(
             stored, valid, order=STAGE_ORDER, load_time=time_literal(load_time)
         )
     # The two outcome columns are stored with the rows; the table's own schema does not show them.
-    after = lake.silver.commit(base, replace={"entity": merged})
+    after = lake.silver.commit(base, replace={"entity": merged}, append={"set_aside": unrecorded})
     return UpsertResult(Table(merged.schema).scan(lake.spark, after.paths("entity")), invalid)
 
 
@@ -60,15 +63,10 @@ def insert_staged_abilities(lake: Lakehouse, staged: Catalogue, load_time: datet
     base = lake.silver.current()
     entities = union_all([base.read("entity"), staged.entity.where(IS_VALID_ENTITY)])
     owners = Lookup(entities.selectExpr("id AS entity_id"), ["entity_id"])
-    unseen = {
-        kind: merge.unseen_abilities(
-            base.read(kind),
-            owners.join(rows, "left_semi"),
-            order=STAGE_ORDER,
-            load_time=time_literal(load_time),
-        )
-        for kind, rows in staged.ability_tables().items()
-    }
+    owned = {kind: owners.join(rows, "left_semi") for kind, rows in staged.ability_tables().items()}
+    unseen = merge.unseen_abilities(
+        catalogue_of(base), owned, order=STAGE_ORDER, load_time=time_literal(load_time)
+    )
     after = lake.silver.commit(base, append=unseen)
 
     def flagged(kind: str) -> DataFrame:

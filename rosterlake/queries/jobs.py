@@ -16,13 +16,12 @@ from rosterlake.plans import loading
 from rosterlake.plans.exporting import export_catalogue, export_reports
 from rosterlake.plans.extraction import extract
 from rosterlake.plans.medallion import run_all
-from rosterlake.plans.publishing import publish_gold, register_views
+from rosterlake.plans.publishing import publish_gold
 from rosterlake.plans.recovery import rehearse_recovery
 from rosterlake.plans.setup import set_up_layers
-from rosterlake.queries.workspace import RUN_TIME, adopt_tables
-from rosterlake.sources.lakehouse import Lakehouse
+from rosterlake.queries.workspace import RUN_TIME, adopt_tables, store_tables
 from rosterlake.sources.scratch import scratch_folder
-from rosterlake.sources.tables import read_bronze, read_silver, read_table
+from rosterlake.sources.tables import read_silver, read_table
 
 # The column whose sum serves as the control total of each view and each report dataset.
 VIEW_MEASURES = {
@@ -53,12 +52,7 @@ def layers_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = scratch_folder(spark, "layers")
     phases = {"created": set_up_layers(spark, root).describe()}
-
-    lake = Lakehouse.open(spark, root)
-    lake.bronze.append(read_bronze(spark, data_dir))
-    lake.silver.commit(lake.silver.current(), append=read_silver(spark, data_dir).tables())
-    phases["filled"] = lake.describe()
-
+    phases["filled"] = store_tables(spark, data_dir, root).describe()
     phases["kept"] = set_up_layers(spark, root).describe()
     phases["reset"] = set_up_layers(spark, root, reset=True).describe()
     return union_tagged("phase", phases)
@@ -68,7 +62,7 @@ def bronze_extract(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME)
     """Archive every sound run of responses; returns all pages, with a digest for the payload.
 
     Each run without a failed response becomes one snapshot, numbered after the stored ones and
-    dated by its last response. Refused runs are logged.
+    dated by its last response. Every refused run is logged and kept in the table ``refused_runs``.
     """
     lake = adopt_tables(spark, data_dir)
     extract(lake, read_table(spark, data_dir, "api_responses"), now)
@@ -157,10 +151,9 @@ def report_export(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME)
     One row per dataset and format, with the ``total`` of its column in ``DATASET_MEASURES``. An
     empty dataset is not ``written``.
     """
-    register_views(read_bronze(spark, data_dir), read_silver(spark, data_dir))
-    export = export_reports(spark, scratch_folder(spark, "reports"), now)
+    export = export_reports(adopt_tables(spark, data_dir), scratch_folder(spark, "reports"), now)
     measures = {}
-    for table in export.store.tables:
+    for table in export.tables:
         dataset, file_format = table.split("/")
         measure = f"CAST({DATASET_MEASURES[dataset]} AS decimal(24, 4))"
         measures[dataset, file_format] = export.read(table).selectExpr(measure)

@@ -46,7 +46,7 @@ def group_name_previews(spark: SparkSession, data_dir: str, names: int = 20) ->
 
 
 def tier_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entity numbered in tier order, then by name."""
+    """Every entity numbered in the order in which the tier view lists the names."""
     return reports.tier_listing(read_entities(spark, data_dir))
 
 

@@ -49,10 +49,15 @@ GROUP BY dimension, label
 """
 
 TIER_LISTING = f"""
-SELECT id, name, tier,
-       {ladder_place("coalesce(tier, 'Unknown')", TIERS + ", 'Unknown'")}::BIGINT AS tier_rank,
-       row_number() OVER (ORDER BY tier_rank, {_TIES}) AS position
-FROM silver_entity
+SELECT *, row_number() OVER (ORDER BY tier_position, {fold("name")}, name, id) AS position
+FROM (
+    SELECT id, name, tier,
+           dense_rank() OVER (
+               ORDER BY {ladder_place("shown", TIERS + ", 'Unknown'")}, {fold("shown")},
+                        tier IS NOT NULL
+           ) AS tier_position
+    FROM (SELECT *, coalesce(tier, 'Unknown') AS shown FROM silver_entity)
+)
 """
 
 SUMMARY_REPORT = f"WITH {STORED} {summary('stored')}"

@@ -30,8 +30,8 @@ from rosterlake.sources.tables import (
 def entity_upsert(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Upsert all staged entities as one load; returns the table with each row's ``action``.
 
-    Invalid rows are set aside and logged. Of an id's other rows the newest wins, even with null
-    values. The action is ``inserted``, ``updated`` or ``unchanged``.
+    Invalid rows go to the table ``set_aside`` and are counted in the log. Of an id's other rows the
+    newest wins, even with null values. The action is ``inserted``, ``updated`` or ``unchanged``.
     """
     staged = read_table(spark, data_dir, "staged_entity")
     result = staging.upsert_staged_entities(adopt_tables(spark, data_dir), staged, now)

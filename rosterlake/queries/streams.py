@@ -25,6 +25,7 @@ def silver_stream(spark: SparkSession, data_dir: str, folder: str | None = None)
     """Merge the snapshots into silver in their order of arrival; returns the three tables.
 
     A snapshot is skipped if a load would refuse it, or if one with a later date arrived before it.
+    Files that come after the first call wait for a ``_SUCCESS`` marker that is no older than they.
     """
     root = folder or scratch_folder(spark, "layers")
     try:

@@ -9,12 +9,20 @@ from pyspark.sql import SparkSession
 from rosterlake.model import Catalogue
 from rosterlake.sources.lakehouse import Lakehouse
 from rosterlake.sources.scratch import scratch_folder
-from rosterlake.sources.tables import table_path
+from rosterlake.sources.tables import read_bronze, read_silver, table_path
 
 # The queries' default clock. It is fixed so that their results can be reproduced.
 RUN_TIME = datetime(2024, 7, 1)
 
 
+def store_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> Lakehouse:
+    """Layers at ``root``, or in a scratch folder, to which the data folder's tables are copied."""
+    lake = Lakehouse.initialise(spark, root or scratch_folder(spark, "layers"))
+    lake.bronze.append(read_bronze(spark, data_dir))
+    lake.silver.commit(lake.silver.current(), append=read_silver(spark, data_dir).tables())
+    return lake
+
+
 def adopt_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> Lakehouse:
     """Layers at ``root``, or in a scratch folder, that start from the data folder's tables."""
     return Lakehouse.adopt(

@@ -2,52 +2,115 @@
 
 An append is written under a hidden name and then renamed, so batch readers and file streams alike
 see its snapshots whole or not at all. That takes a file system with atomic folder renames.
+
+Each append also holds an *index* of all snapshots up to its own. A job looks there first, and then
+opens only the folders that it needs, so its cost follows the snapshot and not the archive.
 """
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rosterlake.model import BIGINT, PAGE, STRING, schema, union_all
+from rosterlake.functions.sql_text import literals
+from rosterlake.model import BIGINT, INT, PAGE, STRING, TIMESTAMP, schema, union_all
 from rosterlake.sources.formats import Table
 from rosterlake.sources.paths import StoragePath
 
-_ADOPTED = "_adopted"
+APPEND = "append-"
+
+_ADOPTED, _COMPLETION_MARKER, _INDEX_FOLDER = "_adopted", "_SUCCESS", "_index/snapshots"
 _PAGES = Table(PAGE)
 _ORIGINS = Table(schema(snapshot_id=BIGINT, page_no=BIGINT, source=STRING, run_id=BIGINT))
+_INDEX = Table(
+    schema(
+        source=STRING,
+        snapshot_id=BIGINT,
+        extraction_date=TIMESTAMP,
+        run_id=BIGINT,
+        delivered_file=STRING,
+        folder_no=INT,
+    )
+)
+
+
+def _in_files(names: Iterable[str]) -> str:
+    return f"_metadata.file_name IN ({literals(names)})"
+
+
+class Adoption(NamedTuple):
+    """A table that the archive starts from, and the names of the files it had at the time."""
+
+    path: str
+    files: list[str]
+
+    @property
+    def condition(self) -> str:
+        """SQL that is true for the rows of those files."""
+        return _in_files(self.files)
 
 
 class Archive:
     """The archived pages under the folder ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, on_change: Callable[[], None] = lambda: None
+    ) -> None:
         self.spark = spark
         self.root = StoragePath(spark, root)
-        self.on_change: Callable[[], None] = lambda: None
+        self._on_change = on_change
 
     def adopt(self, path: str) -> None:
-        """Take an existing table of pages as the start of the archive, without copying it."""
-        self.root.publish(_ADOPTED, StoragePath(self.spark, path).qualified().encode())
+        """Start the archive from the files that a table of pages has now, without copying them."""
+        table = StoragePath(self.spark, path)
+        files = _PAGES.scan(self.spark, [path]).inputFiles() if table.exists() else []
+        adoption = Adoption(table.qualified(), sorted({file.rpartition("/")[2] for file in files}))
+        self.root.publish(_ADOPTED, json.dumps(adoption._asdict()).encode())
+
+    def adoption(self) -> Adoption | None:
+        """The adopted table, if there is one."""
+        record = self.root / _ADOPTED
+        return Adoption(**json.loads(record.read_text())) if record.exists() else None
 
     def paths(self) -> list[str]:
         """The folders that hold the archive, oldest first."""
-        return self._adopted_paths() + [(self.root / name).uri for name in self.root.children()]
+        appends = [(self.root / name).uri for name in self.root.children()]
+        return [adoption.path, *appends] if (adoption := self.adoption()) else appends
 
-    def read(self) -> DataFrame:
-        """Every page archived so far."""
-        return _PAGES.scan(self.spark, self.paths())
+    def read(self, paths: list[str] | None = None) -> DataFrame:
+        """The pages in some of the ``paths``; by default, every page archived so far."""
+        return self._scan(_PAGES, self.paths() if paths is None else paths)
 
     def origins(self, paths: list[str]) -> DataFrame:
         """The pages in ``paths`` without payloads, but with the ``run_id`` of extracted ones."""
-        return _ORIGINS.scan(self.spark, paths)
+        return self._scan(_ORIGINS, paths)
+
+    def index(self, paths: list[str] | None = None) -> DataFrame:
+        """Each snapshot's sources, origins and folders, read from the last of the ``paths``."""
+        paths = self.paths() if paths is None else paths
+        if paths and paths[-1].startswith((self.root / APPEND).uri):
+            return _INDEX.scan(self.spark, [f"{paths[-1]}/{_INDEX_FOLDER}"])
+        return self._index_of(paths, folder_no=0)
+
+    def paths_of(self, indexed: DataFrame) -> list[str]:
+        """The folders that some rows of the ``index`` name."""
+        paths = self.paths()
+        if len(paths) < 2:
+            return paths
+        return [paths[number] for number in indexed.agg(F.collect_set("folder_no")).first()[0]]
 
     def stream(self) -> DataFrame:
         """The pages archived so far and from now on. A micro-batch holds only whole appends."""
-        sources = [*self._adopted_paths(), (self.root / "append-*").uri]
-        return union_all(_PAGES.stream(self.spark, path) for path in sources)
+        appends = _PAGES.stream(self.spark, (self.root / f"{APPEND}*").uri)
+        if adoption := self.adoption():
+            return _PAGES.stream(self.spark, adoption.path).where(adoption.condition).union(appends)
+        return appends
 
     def append(self, pages: DataFrame, after: list[str] | None = None) -> None:
         """Add whole snapshots, sorted so that a read of one skips the row groups of the others.
@@ -55,12 +118,45 @@ class Archive:
         ``after`` is the ``paths`` that the caller numbered its snapshots by. If another writer has
         appended since, this raises ``FileExistsError`` and the archive does not change.
         """
-        number = len(self.paths() if after is None else after)
+        before = self.paths() if after is None else after
         draft = self.root / f"_draft-{uuid.uuid4().hex}"
+        draft.claim()
         _PAGES.write(pages.sortWithinPartitions("snapshot_id"), draft.uri)
-        draft.move_to(self.root / f"append-{number:08d}")
-        self.on_change()
+        index = self.index(before).union(self._index_of([draft.uri], len(before)))
+        _INDEX.write(index.coalesce(1), (draft / _INDEX_FOLDER).uri)
+        draft.move_to(self.root / f"{APPEND}{len(before):08d}")
+        self._on_change()
 
-    def _adopted_paths(self) -> list[str]:
-        pointer = self.root / _ADOPTED
-        return [pointer.read_text()] if pointer.exists() else []
+    def take_deliveries(self) -> None:
+        """Append the files that have been added to the adopted folder and are known to be complete.
+
+        A snapshot may span files, so a file counts only once the folder has a ``_SUCCESS`` marker
+        that is no older than it, as a Spark writer leaves one.
+        """
+        adoption = self.adoption()
+        marker = adoption and StoragePath(self.spark, adoption.path) / _COMPLETION_MARKER
+        if not (marker and marker.exists()):
+            return
+        before = self.paths()
+        taken = self.index(before).agg(F.collect_set("delivered_file")).first()[0]
+        complete = f"unix_millis(_metadata.file_modification_time) <= {marker.modified_millis()}"
+        pages = _PAGES.scan(self.spark, [adoption.path])
+        pages = pages.where(f"{complete} AND NOT {_in_files([*adoption.files, *taken])}")
+        if not pages.isEmpty():
+            self.append(pages.selectExpr("*", "_metadata.file_name AS delivered_file"), before)
+
+    @staticmethod
+    def is_own_folder(name: str) -> bool:
+        """Whether ``name`` is that of an append, finished or not."""
+        return bool(re.fullmatch(rf"{APPEND}[0-9]{{8}}|_draft-[0-9a-f]{{32}}", name))
+
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        adoption = self.adoption()
+        if not adoption or adoption.path not in paths:
+            return table.scan(self.spark, paths)
+        adopted = table.scan(self.spark, [adoption.path]).where(adoption.condition)
+        appends = [path for path in paths if path != adoption.path]
+        return union_all([adopted, table.scan(self.spark, appends)]) if appends else adopted
+
+    def _index_of(self, paths: list[str], folder_no: int) -> DataFrame:
+        return self._scan(_INDEX, paths).withColumn("folder_no", F.lit(folder_no)).distinct()

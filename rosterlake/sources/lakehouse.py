@@ -1,13 +1,15 @@
 """A storage root with the bronze archive and the silver tables.
 
-The layers live in the root's highest ``generation-N`` folder. A reset starts the next generation,
-which empties all tables in one step and destroys nothing.
+The layers live in the root's highest ``generation=N`` folder. A reset starts the next generation,
+which empties all tables in one step and leaves the old files to the retention job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from rosterlake.model import (
     BIGINT,
     ENTITY,
     INT,
+    STAGED_ENTITY,
     STRING,
     TIMESTAMP,
     Catalogue,
@@ -29,7 +32,7 @@ from rosterlake.sources.formats import Table
 from rosterlake.sources.paths import StoragePath
 from rosterlake.sources.store import TableStore, Version
 
-_GENERATION = "generation-"
+_GENERATION = "generation="
 
 LOAD_LOG = schema(
     snapshot_id=BIGINT,
@@ -55,7 +58,14 @@ SILVER_TABLES = {
     "gadget": Table(ABILITY),
     "load_log": Table(LOAD_LOG),
     "quarantine": Table(QUARANTINE),
+    "set_aside": Table(schema(STAGED_ENTITY, fault=STRING)),
 }
+REFUSED_RUN = schema(
+    run_id=BIGINT, extraction_date=TIMESTAMP, reject_reason=STRING, refused_at=TIMESTAMP
+)
+
+# For each session that watches a root: that root, and what to do when its layers have changed.
+_watches: WeakKeyDictionary[SparkSession, tuple[str, Callable]] = WeakKeyDictionary()
 
 
 def catalogue_of(version: Version) -> Catalogue:
@@ -68,13 +78,35 @@ def _last_generation(root: StoragePath) -> int:
     return max((int(name.removeprefix(_GENERATION)) for name in names), default=0)
 
 
+def generation_folder(root: StoragePath, generation: int) -> StoragePath:
+    """Where the layers of one generation lie."""
+    return root / f"{_GENERATION}{generation:04d}"
+
+
+def stop_watching(spark: SparkSession) -> None:
+    """End the session's ``Lakehouse.watch``, if it has one."""
+    _watches.pop(spark, None)
+
+
+def _announce_change(root: StoragePath) -> None:
+    for session, (watched, action) in list(_watches.items()):
+        if watched == root.uri and session.sparkContext is root.spark.sparkContext:
+            action(Lakehouse.open(session, watched))
+
+
 @dataclass(frozen=True)
 class Lakehouse:
-    """A handle on the stored layers. It holds no data: every read goes to storage."""
+    """A handle on the stored layers. It holds no data: every read goes to storage.
+
+    The ``journal`` has the extraction's own commits, so these never collide with a load's.
+    """
 
     spark: SparkSession
+    root: StoragePath
+    generation: int
     bronze: Archive
     silver: TableStore
+    journal: TableStore
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Lakehouse:
@@ -111,13 +143,34 @@ class Lakehouse:
 
     @classmethod
     def _at(cls, root: StoragePath, generation: int) -> Lakehouse:
-        folder = root / f"{_GENERATION}{generation:04d}"
+        spark, root = root.spark, StoragePath(root.spark, root.qualified())
+        folder, announce = generation_folder(root, generation), partial(_announce_change, root)
         return cls(
-            root.spark,
-            Archive(root.spark, (folder / "bronze").uri),
-            TableStore(root.spark, (folder / "silver").uri, SILVER_TABLES),
+            spark,
+            root,
+            generation,
+            Archive(spark, (folder / "bronze").uri, announce),
+            TableStore(spark, (folder / "silver").uri, SILVER_TABLES, announce),
+            TableStore(spark, (folder / "journal").uri, {"refused_runs": Table(REFUSED_RUN)}),
         )
 
+    def generations(self) -> list[Lakehouse]:
+        """The layers of every generation up to this one, oldest first."""
+        return [self._at(self.root, number) for number in range(1, self.generation + 1)]
+
+    def watch(self, action: Callable[[Lakehouse], None]) -> None:
+        """Call ``action`` in this session after each change that the application makes here.
+
+        A session has one watch at most, so this ends the one before.
+        """
+        _watches[self.spark] = self.root.uri, action
+
+    def all_stored_rows(self, table: str) -> DataFrame:
+        """The rows in all of a table's data files under the root, current or not."""
+        place = "bronze" if table == "bronze" else f"silver/{table}"
+        everywhere = self.root / f"{_GENERATION}*" / place
+        return self.spark.read.parquet(everywhere.uri, recursiveFileLookup=True)
+
     def catalogue(self) -> Catalogue:
         """The three silver tables as of one and the same commit, the last."""
         return catalogue_of(self.silver.current())

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import repeat
+from urllib.parse import quote, urlencode, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -15,32 +18,61 @@ from rosterlake.sources.paths import StoragePath
 
 _FILE_NAME = r"/(-?[0-9]+)/(-?[0-9]+)\.json$"
 _TASKS_PER_CORE = 4
+_WRITES_IN_FLIGHT = 16
+
+# Arrow's names for the stores that Hadoop calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
+
+def arrow_uri(spark: SparkSession, hadoop_uri: str) -> str:
+    """The URI under which Arrow reaches a folder, with the session's S3 endpoint and region.
+
+    Credentials are not passed on: Arrow takes them from each executor's environment or role.
+    """
+    scheme, _, rest = quote(hadoop_uri, safe=":/@").partition(":")
+    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+    if not uri.startswith("s3:"):
+        return uri
+    setting = spark.sparkContext._jsc.hadoopConfiguration().get
+    endpoint = setting("fs.s3a.endpoint", "")
+    address = urlsplit(endpoint if "//" in endpoint else f"//{endpoint}")
+    options = {
+        "scheme": address.scheme,
+        "endpoint_override": address.netloc,
+        "region": setting("fs.s3a.endpoint.region", ""),
+    }
+    query = urlencode({name: value for name, value in options.items() if value})
+    return f"{uri}?{query}" if query else uri
+
+
+def _write_file(file_system: FileSystem, path: str, body: pa.StringScalar) -> None:
+    if not file_system.get_file_info(path).is_file:
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        with file_system.open_output_stream(draft) as file:
+            file.write(body.as_buffer())
+        file_system.move(draft, path)
 
 
 def write_landing(responses: DataFrame, folder: str) -> int:
     """Give each distinct response that has a body its own file; returns how many there are.
 
     Spark's writers choose their own file names, so the executors write these through Arrow's file
-    systems. A file gets its name only once it is complete, and one that is there already is left
-    alone, so tasks and whole runs can be repeated.
+    systems, several at a time. A file gets its name only once it is complete, and one that is there
+    already is left alone, so tasks and whole runs can be repeated.
     """
     root = StoragePath(responses.sparkSession, folder)
     root.make_folder()
-    uri = quote(root.qualified(), safe=":/@")
+    uri = arrow_uri(responses.sparkSession, root.qualified())
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(uri)
-        draft_name = f"_draft-{uuid.uuid4().hex}"
-        for batch in batches:
-            for run_id in batch["run_id"].unique():
-                file_system.create_dir(f"{base}/{run_id}")
-            for run_id, response_id, body in zip(*batch.columns, strict=True):
-                draft, path = f"{base}/{run_id}/{draft_name}", f"{base}/{run_id}/{response_id}.json"
-                if not file_system.get_file_info(path).is_file:
-                    with file_system.open_output_stream(draft) as file:
-                        file.write(body.as_buffer())
-                    file_system.move(draft, path)
-            yield pa.record_batch({"files": [batch.num_rows]})
+        with ThreadPoolExecutor(_WRITES_IN_FLIGHT) as pool:
+            for batch in batches:
+                for run_id in batch["run_id"].unique():
+                    file_system.create_dir(f"{base}/{run_id}")
+                paths = map("{}/{}/{}.json".format, repeat(base), batch[0], batch[1])
+                done = list(pool.map(partial(_write_file, file_system), paths, batch["body"]))
+                yield pa.record_batch({"files": [len(done)]})
 
     documents = (
         responses.where("body != ''")

@@ -1,4 +1,7 @@
-"""Small file operations on any file system that Spark can read. None of them overwrites."""
+"""Small file operations on any file system that Spark can read.
+
+None of them overwrites, and none removes a folder that this application did not make itself.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +15,8 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_made_here: set[str] = set()
+
 
 @dataclass(frozen=True)
 class StoragePath:
@@ -31,12 +36,34 @@ class StoragePath:
         """Whether a file or folder is there."""
         return self._file_system.exists(self._path)
 
-    def children(self) -> list[str]:
-        """The sorted names in this folder, except those that start with ``_`` or ``.``."""
+    def children(self, hidden: bool = False) -> list[str]:
+        """The sorted names in this folder. Those that start with ``_`` or ``.`` are ``hidden``."""
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
+
+    def modified_millis(self) -> int:
+        """When this file or folder last changed, in milliseconds since 1970."""
+        return self._file_system.getFileStatus(self._path).getModificationTime()
+
+    def size_bytes(self) -> int:
+        """The size of all files in and below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def claim(self) -> None:
+        """Note that this application makes this folder. Raises ``FileExistsError`` if it exists."""
+        if self.exists():
+            raise FileExistsError(f"{self.uri} exists already")
+        _made_here.add(self.qualified())
+
+    def remove_if_made_here(self) -> bool:
+        """Remove this folder if this application has claimed it; returns whether it did."""
+        if self.qualified() not in _made_here:
+            return False
+        is_removed = self._file_system.delete(self._path, True)
+        _made_here.discard(self.qualified())
+        return is_removed
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless it is there already."""
@@ -45,6 +72,7 @@ class StoragePath:
     def make_temporary_child(self, prefix: str) -> StoragePath:
         """Create a folder with a new name in this one; it is removed when the application exits."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"
+        child.claim()
         child.make_folder()
         child._file_system.deleteOnExit(child._path)
         return child
@@ -56,7 +84,7 @@ class StoragePath:
         try:
             yield child
         finally:
-            child._file_system.delete(child._path, True)
+            child.remove_if_made_here()
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -66,26 +94,34 @@ class StoragePath:
         finally:
             stream.close()
 
-    def publish(self, name: str, content: bytes) -> None:
-        """Make the file ``name`` appear in this folder, whole or not at all."""
-        draft = self / f"_draft-{uuid.uuid4().hex}"
-        stream = draft._file_system.create(draft._path, False)
+    def create(self, content: bytes) -> None:
+        """Write a new file."""
+        stream = self._file_system.create(self._path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
+
+    def publish(self, name: str, content: bytes) -> None:
+        """Make the file ``name`` appear in this folder, whole or not at all."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        draft.create(content)
         draft.move_to(self / name)
 
     def move_to(self, target: StoragePath) -> None:
         """Rename in one step. Raises ``FileExistsError`` if ``target`` is taken."""
         context = self._hadoop("FileContext").getFileContext(self._file_system.getUri(), self._conf)
         no_options = self.spark.sparkContext._gateway.new_array(self._hadoop("Options$Rename"), 0)
+        self._file_system.mkdirs(target._path.getParent())
         try:
             context.rename(self._path, target._path, no_options)
         except Py4JJavaError as error:
             if target.exists():
                 raise FileExistsError(f"{target.uri} was made by another writer") from error
             raise
+        if self.qualified() in _made_here:
+            _made_here.remove(self.qualified())
+            _made_here.add(target.qualified())
 
     def _hadoop(self, class_name: str) -> Any:
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")

@@ -2,13 +2,14 @@
 
 Spark writes each change to a folder of its own. A numbered JSON manifest, published last, lists the
 folders that make up every table. Readers follow the highest manifest, so they never see the files
-of a job that stopped half-way, and an append costs only the new rows. Nothing is ever overwritten
-or deleted.
+of a job that stopped half-way, and an append costs only the new rows. A commit neither overwrites
+nor deletes.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -16,7 +17,9 @@ from types import MappingProxyType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
+from rosterlake.model import schema
 from rosterlake.sources.concurrency import map_concurrently
 from rosterlake.sources.formats import Table
 from rosterlake.sources.paths import StoragePath
@@ -31,10 +34,15 @@ _NOTHING: Mapping[str, Any] = MappingProxyType({})
 
 COMPACTION_FAN_IN = 16
 
+# A table's folders are named like partitions, so that SQL can skip those a manifest does not list.
+MANIFESTS, FOLDER = "_commits", "folder="
+
+_ADDED_COLUMNS = "added_columns"
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a store. It stays readable whatever is committed later."""
+    """One state of a store. It stays readable whatever is committed later, until it is purged."""
 
     store: TableStore
     number: int
@@ -45,19 +53,39 @@ class Version:
         """This version with other folders for some of its tables."""
         return Version(self.store, self.number, {**self.folders, **folders}, self.properties)
 
+    def with_column(self, table: str, column: str, data_type: str) -> Version:
+        """This version with a further column, which is null in the files that lack it."""
+        added = self.properties.get(_ADDED_COLUMNS, {})
+        columns = dict(added.get(table, {}))
+        if columns.setdefault(column, data_type) != data_type:
+            raise ValueError(f"{table}.{column} is already a {columns[column]}")
+        properties = {**self.properties, _ADDED_COLUMNS: {**added, table: columns}}
+        return Version(self.store, self.number, self.folders, properties)
+
     def paths(self, table: str) -> list[str]:
         """The folders that hold the table's rows."""
         return [self.store.locate(folder) for folder in self.folders.get(table, [])]
 
     def read(self, table: str) -> DataFrame:
         """The table as of this version."""
-        return self.store.tables[table].scan(self.store.spark, self.paths(table))
+        return self.scan(table, self.paths(table))
 
     def written_since(self, earlier: Version, table: str) -> DataFrame:
         """The table's rows that were written after ``earlier``."""
         known = set(earlier.paths(table))
-        paths = [path for path in self.paths(table) if path not in known]
-        return self.store.tables[table].scan(self.store.spark, paths)
+        return self.scan(table, [path for path in self.paths(table) if path not in known])
+
+    def scan(self, table: str, paths: list[str]) -> DataFrame:
+        """Some of the table's folders, with the columns that it has in this version."""
+        declared = self.store.tables[table]
+        added = self.properties.get(_ADDED_COLUMNS, {}).get(table, {})
+        columns = schema(declared.schema, **{name: DataType.fromDDL(added[name]) for name in added})
+        return Table(columns, declared.file_format).scan(self.store.spark, paths)
+
+
+def is_adopted(folder: str) -> bool:
+    """Whether a manifest's folder lies outside the store: own ones are relative, these URIs."""
+    return ":" in folder
 
 
 def _manifest_name(number: int) -> str:
@@ -66,23 +94,29 @@ def _manifest_name(number: int) -> str:
 
 def _folder_name(base: Version, level: int) -> str:
     """A unique name that ends in the number of times its rows have been compacted."""
-    return f"{base.number + 1:06d}-{uuid.uuid4().hex[:12]}-{level}"
+    return f"{FOLDER}{base.number + 1:06d}-{uuid.uuid4().hex[:12]}-{level}"
 
 
 class TableStore:
     """The named ``tables`` under the folder ``root``; empty until the first commit."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, Table]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        tables: Mapping[str, Table],
+        on_change: Callable[[], None] = lambda: None,
+    ) -> None:
         self.spark = spark
         self.root = StoragePath(spark, root)
         self.tables = tables
-        self.on_change: Callable[[], None] = lambda: None
-        self._manifests = self.root / "_commits"
+        self._on_change = on_change
+        self._manifests = self.root / MANIFESTS
         self._last_seen = 0
 
     def locate(self, folder: str) -> str:
-        """The path of a manifest's folder: own folders are relative, adopted ones full URIs."""
-        return folder if ":" in folder else (self.root / folder).uri
+        """The path of a manifest's folder."""
+        return folder if is_adopted(folder) else (self.root / folder).uri
 
     def empty(self) -> Version:
         """The state before the first commit."""
@@ -96,8 +130,16 @@ class TableStore:
         if not number:
             return self.empty()
         self._last_seen = number
+        return self.version(number)
+
+    def version(self, number: int) -> Version:
+        """The version of a past commit; they are numbered from 1."""
         return Version(self, **json.loads((self._manifests / _manifest_name(number)).read_text()))
 
+    def committed_millis(self, number: int) -> int:
+        """When a version became current, in milliseconds since 1970."""
+        return (self._manifests / _manifest_name(number)).modified_millis()
+
     def adopt(self, paths: Mapping[str, str]) -> Version:
         """Take existing files as the content of tables, without copying or ever changing them."""
         uris = {name: [StoragePath(self.spark, path).qualified()] for name, path in paths.items()}
@@ -144,7 +186,7 @@ class TableStore:
             "properties": {**base.properties, **properties},
         }
         self._manifests.publish(_manifest_name(number), json.dumps(manifest, indent=1).encode())
-        self.on_change()
+        self._on_change()
         return Version(self, **manifest)
 
     def compact(self, base: Version, fan_in: int = COMPACTION_FAN_IN) -> Version:
@@ -158,25 +200,17 @@ class TableStore:
             levels = {folder.rpartition("-")[2] for folder in newest}
             if len(newest) == fan_in and len(levels) == 1:
                 merged = f"{table}/{_folder_name(base, int(levels.pop()) + 1)}"
-                rows = self.tables[table].scan(self.spark, base.paths(table)[-fan_in:])
-                self.write_folder(table, rows, merged)
+                self.write_folder(table, base.scan(table, base.paths(table)[-fan_in:]), merged)
                 compacted = self.commit(base.with_folders({table: [*folders[:-fan_in], merged]}))
                 return self.compact(compacted, fan_in)
         return base
 
-    def unused_paths(self, version: Version) -> list[str]:
-        """The folders of earlier and failed commits that ``version`` does not read.
-
-        They are listed for a retention job, which may remove them once their readers are done.
-        """
-        return [
-            self.locate(f"{table}/{name}")
-            for table in self.tables
-            for name in (self.root / table).children()
-            if int(name.partition("-")[0]) <= version.number
-            and f"{table}/{name}" not in version.folders.get(table, [])
-        ]
+    @staticmethod
+    def is_own_folder(name: str) -> bool:
+        """Whether ``name`` is that of a table's folder, committed or not."""
+        return bool(re.fullmatch(rf"{FOLDER}[0-9]{{6,}}-[0-9a-f]{{12}}-[0-9]+", name))
 
     def write_folder(self, table: str, rows: DataFrame, folder: str) -> None:
         """Write rows of ``table`` to a new folder, which readers see once a commit lists it."""
+        (self.root / folder).claim()
         self.tables[table].write(rows, self.locate(folder))

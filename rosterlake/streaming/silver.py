@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterlake.operators.snapshots import checked_entries
 from rosterlake.plans.loading import accepted_entries, commit_merge, log_lines, merge_backlog
 from rosterlake.sources.lakehouse import Lakehouse, catalogue_of
-from rosterlake.sources.scratch import cached
+from rosterlake.sources.scratch import working_tables
 from rosterlake.sources.store import Properties, Version
 from rosterlake.streaming.incremental import RunningJob, start_job
 
@@ -22,12 +22,14 @@ def _mark_late(log: DataFrame, earlier_log: DataFrame) -> DataFrame:
 
 
 def _load_arrivals(base: Version, pages: DataFrame, progress: Properties) -> None:
-    with (
-        cached(checked_entries(pages)) as entries,
-        cached(_mark_late(log_lines(entries), base.read("load_log"))) as log,
-    ):
-        merged = merge_backlog(catalogue_of(base), accepted_entries(entries, log))
-        commit_merge(base, merged, log, progress)
+    with working_tables(pages.sparkSession, "arrivals") as stored:
+        entries = stored(checked_entries(pages))
+        log = stored(_mark_late(log_lines(entries), base.read("load_log")))
+        accepted = accepted_entries(entries, log)
+        if log.where("outcome = 'loaded'").isEmpty():
+            base.store.commit(base, append={"load_log": log}, properties=progress)
+        else:
+            commit_merge(base, merge_backlog(catalogue_of(base), accepted), log, progress)
 
 
 def follow_archive(lake: Lakehouse, every: str | None = None) -> RunningJob:
@@ -35,6 +37,8 @@ def follow_archive(lake: Lakehouse, every: str | None = None) -> RunningJob:
 
     A snapshot is skipped if a load would refuse it, or if a newer one was seen before it; the
     ``load_log`` table says which. The archive hands over only completely written snapshots, and
-    the outcome does not depend on how many of them arrive together.
+    the outcome does not depend on how many of them arrive together. Complete deliveries to an
+    adopted folder are taken in when the job starts.
     """
+    lake.bronze.take_deliveries()
     return start_job("follow_archive", lake.bronze.stream(), lake.silver, _load_arrivals, every)

@@ -50,6 +50,10 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def local_path(uri: str) -> Path:
+    return Path(uri.removeprefix("file:"))
+
+
 def table_rows(data_dir: str, name: str) -> list[tuple]:
     table = pq.read_table(table_path(data_dir, name), columns=SCHEMAS[name].names)
     return [tuple(row.values()) for row in table.to_pylist()]

@@ -96,6 +96,18 @@ def test_tricky_pages(spark):
     assert_read_like_python(spark, TRICKY_TEXTS)
 
 
+def test_unknown_keys_may_be_of_any_depth_and_length(spark):
+    deep, long_key = "[" * 1100 + "]" * 1100, '"' + 'k\\"🌀' * 20_000 + '"'
+    page = '{"list": [{"id": 1, %s, "name": "Ada"}]}'
+    valid = [page % f'"deep": {deep}', page % f"{long_key} : 0", deep, f"[{{{long_key}: 0}}]"]
+    invalid = [deep + "]", page % f'{long_key[:-1]}\\x": 0', '1, "next": 2', '1], "next": [2']
+    rows = frame(spark, schema(text=STRING), [(text,) for text in valid + invalid])
+    assert [row[0] for row in rows.select(is_json(rows.text)).collect()] == [True] * 4 + [False] * 4
+
+    entries = page_entries(frame(spark, PAGE, snapshot(1, day(1), *valid[:2])))
+    assert bag(entries.select("corrupt", "id", "name")) == bag([(False, 1, "Ada")] * 2)
+
+
 def test_a_description_of_any_length_is_read_whole(spark, tmp_path):
     length = 20_100_000
     page = [entry(1, powers=[(2, "P", "x" * length)])]

@@ -3,44 +3,41 @@
 from __future__ import annotations
 
 import json
-from pathlib import Path
 
 import pytest
 
-from rosterlake.model import KINDS, PAGE, RESPONSE
+from rosterlake.model import ENTITY, KINDS, PAGE, RESPONSE
 from rosterlake.operators import reports, views
-from rosterlake.plans.exporting import (
-    REPORT_FORMATS,
-    export_catalogue,
-    export_reports,
-    open_reports,
-)
+from rosterlake.plans.exporting import REPORT_FORMATS, export_catalogue, export_reports
 from rosterlake.plans.medallion import run_all
-from rosterlake.plans.publishing import register_views
 from rosterlake.queries import jobs
-from rosterlake.sources.tables import read_bronze, read_silver
+from rosterlake.queries.workspace import adopt_tables
+from rosterlake.session import separate_session
+from rosterlake.sources.exports import SUPERSEDED
+from rosterlake.sources.tables import read_silver
 from tests import row_model
 from tests.support import bag, catalogue, day, entry, frame, snapshot, table_rows
 
 
-def test_formats_agree_and_a_later_export_replaces_everything(spark, awkward_dir, root):
-    silver = read_silver(spark, awkward_dir)
-    register_views(read_bronze(spark, awkward_dir), silver)
-    export = export_reports(spark, root, day(1))
-    points = bag(reports.ability_points(views.kit_sizes(silver)))
+def test_formats_agree_and_a_later_export_replaces_everything(spark, awkward_dir, lake, tmp_path):
+    out, unpublished = tmp_path / "out", separate_session(spark)
+    export = export_reports(adopt_tables(unpublished, awkward_dir), str(out), day(1))
+    points = bag(reports.ability_points(views.kit_sizes(read_silver(spark, awkward_dir))))
     assert all(bag(export.read(f"ability_points/{name}")) == points for name in REPORT_FORMATS)
 
-    register_views(frame(spark, PAGE, []), catalogue(spark, entities=[(1, "Ada")]))
-    export = export_reports(spark, root, day(2), formats=["csv"])
-    assert bag(export.read("ability_points/csv")) == bag([("Ada", 0, 0, 0)])
-    assert bag(open_reports(spark, root).read("ability_points/csv")) == bag([("Ada", 0, 0, 0)])
-    assert not export.paths("abilities_pivot/csv") and not export.paths("ability_points/json")
-    assert not list(Path(root, "abilities_pivot", "csv").glob("000002-*"))
+    (out / "ability_points" / "notes.txt").write_text("mine")
+    lake.silver.commit(lake.silver.current(), append={"entity": frame(spark, ENTITY, [(1, "Ada")])})
+    export_reports(lake, str(out), day(2), formats=["parquet"])
+    assert bag(spark.read.parquet(f"{out}/ability_points/parquet")) == bag([("Ada", 0, 0, 0)])
+    assert sorted(path.name for path in out.glob("ability_points/*")) == ["notes.txt", "parquet"]
+    assert not list(out.glob("abilities_pivot/*"))
+    assert bag(spark.read.parquet(f"{out}/{SUPERSEDED}/*/ability_points/parquet")) == points
 
 
-def test_opening_reports_that_were_never_exported_fails(spark, root):
-    with pytest.raises(FileNotFoundError, match="No reports"):
-        open_reports(spark, root)
+def test_an_export_never_displaces_a_folder_that_it_did_not_make(spark, tmp_path):
+    (tmp_path / "documents").mkdir()
+    with pytest.raises(FileExistsError, match="not made by an export"):
+        export_catalogue(catalogue(spark), str(tmp_path))
 
 
 @pytest.mark.parametrize("run_length", [1, 2, 100])
@@ -65,7 +62,8 @@ def test_exported_entries_split_kits_into_runs(spark, awkward_dir, as_if_large,
 def test_loading_an_export_gives_back_the_catalogue(spark, awkward_dir, root):
     silver = read_silver(spark, awkward_dir)
     export_catalogue(catalogue(spark, entities=[(999, "Replaced")]), root)
-    documents = [row.value for row in export_catalogue(silver, root, run_length=2).collect()]
+    export_catalogue(silver, root, run_length=2)
+    documents = [row.value for row in spark.read.text(root, recursiveFileLookup=True).collect()]
 
     stored = silver.stacked().collect()
     owners = {None, *(row.id for row in stored if row.kind == "entity")}

@@ -5,8 +5,11 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.sql import functions as F
+
 from rosterlake.functions.collation import ladder_rank
 from rosterlake.functions.numbers import exact_ratio, percentage, ratio_text
+from rosterlake.functions.sql_text import identifier, literal
 from rosterlake.functions.times import time_literal, whole_seconds
 from rosterlake.model import BIGINT, STRING, TIER_LADDER, schema
 from rosterlake.session import session_settings
@@ -22,7 +25,7 @@ def _half_up(numerator: int, denominator: int, places: int) -> float:
 
 
 def test_view_figures_are_exact_and_rounded_half_up(spark):
-    found = frame(spark, PAIR, PAIRS).select(percentage("n", "d"), exact_ratio("n", "d", 4))
+    found = frame(spark, PAIR, PAIRS).selectExpr(percentage("n", "d"), exact_ratio("n", "d", 4))
     assert in_order(found) == [(_half_up(100 * n, d, 2), _half_up(n, d, 4)) for n, d in PAIRS]
 
 
@@ -32,7 +35,8 @@ def test_report_texts_match_printf(spark):
 
 
 def test_quotients_by_zero_are_null(spark):
-    found = frame(spark, PAIR, [(1, 0)]).select(percentage("n", "d"), ratio_text("n", "d", 2))
+    quotients = F.expr(percentage("n", "d")), ratio_text("n", "d", 2)
+    found = frame(spark, PAIR, [(1, 0)]).select(*quotients)
     assert in_order(found) == [(None, None)]
 
 
@@ -49,4 +53,10 @@ def test_times_ignore_the_session_zone(spark):
 def test_ladder_ignores_case_accents_and_trailing_but_not_leading_spaces(spark):
     expected = {"Common": 1, "épic  ": 4, "ULTRA LEGENDARY": 7, " Epic": 0, "": 0, None: 0}
     tiers = frame(spark, schema(tier=STRING), [(tier,) for tier in expected])
-    assert dict(tiers.select("tier", ladder_rank("tier", TIER_LADDER)).collect()) == expected
+    assert dict(tiers.selectExpr("tier", ladder_rank("tier", TIER_LADDER)).collect()) == expected
+
+
+def test_any_text_can_be_written_into_sql(spark):
+    text = "it's \\ `a`;\n\n{line}"
+    found = spark.sql(f"SELECT {literal(text)} AS {identifier(text)}")
+    assert found.first().asDict() == {text: text}

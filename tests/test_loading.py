@@ -5,7 +5,7 @@ The pages and responses, the corrupt and failed ones included, are made up for t
 
 from __future__ import annotations
 
-from pathlib import Path
+import json
 
 import pytest
 
@@ -19,7 +19,7 @@ from rosterlake.queries.workspace import adopt_tables
 from rosterlake.sources.tables import read_entities, read_staged, read_table
 from tests import row_model
 from tests.awkward import awkward_tables
-from tests.support import bag, day, entry, frame, snapshot
+from tests.support import bag, day, entry, frame, local_path, snapshot
 
 FIRST = [
     entry(1, "Zed", "Common", "Tank", powers=[(11, "P11", "first")], gadgets=[(11, "G11")]),
@@ -69,6 +69,29 @@ def test_extraction_numbers_sound_runs_and_reports_the_others(spark, lake, caplo
     assert "Run refused: run_id=8" in caplog.text
 
 
+def test_every_refused_run_is_logged_and_stored(spark, lake, caplog):
+    responses = [(run, run, "a", day(1), 500, "{}") for run in range(120)]
+    extract(lake, frame(spark, RESPONSE, responses), day(9))
+    stored = lake.journal.current().read("refused_runs")
+    assert bag(stored) == bag((run, day(1), "http_error", day(9)) for run in range(120))
+    assert caplog.text.count("Run refused") == 120
+
+
+def test_extracting_and_loading_open_no_older_append(spark, lake):
+    def extract_run(number, entries):
+        response = (1, number, "a", day(number), 200, json.dumps({"list": entries}))
+        extract(lake, frame(spark, RESPONSE, [response]), day(9))
+
+    extract_run(1, [])
+    extract_run(2, [])
+    for older in lake.bronze.paths()[:-1]:
+        for file in local_path(older).rglob("*.parquet"):
+            file.write_text("deliberately corrupted, to show that it is not opened")
+    extract_run(3, FIRST)
+    assert loading.load_latest(lake).report().first().snapshot_id == 3
+    assert lake.catalogue().entity.count() == len(FIRST)
+
+
 def test_extraction_passes_over_archived_runs_unless_they_have_grown(spark, lake):
     responses = [(1, 7, "a", day(1), 200, "{}"), (2, 8, "a", day(2), 200, "{}")]
     extract(lake, frame(spark, RESPONSE, responses), day(9))
@@ -162,7 +185,7 @@ def test_the_files_of_a_stopped_load_never_become_visible(spark, lake, root):
     assert not seen["before"] and not seen["stopped"]
     assert seen["resumed"] == seen["repeated"] == bag(row_model.load_in_order(pages))
 
-    attempts = list(Path(lake.silver.root.uri, "entity").glob("000002-*"))
+    attempts = list(local_path(lake.silver.root.uri).glob("entity/folder=000002-*"))
     assert [spark.read.parquet(str(folder)).count() for folder in attempts] == [4, 4]
 
 
@@ -177,6 +200,7 @@ def test_staged_merges_and_deletes_can_be_repeated(spark, awkward_dir, root):
     assert {row.action for row in again.entities.collect()} == {"unchanged"}
     assert staging.insert_staged_abilities(lake, staged, day(21)).where("inserted").isEmpty()
     assert silver(lake) == merged
+    assert bag(lake.silver.current().read("set_aside")) == bag(first.set_aside.distinct())
 
     requests = read_table(spark, awkward_dir, "entity_removals")
     remaining = bag(staging.delete_entities(lake, requests).stacked())

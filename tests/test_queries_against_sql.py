@@ -10,9 +10,10 @@ from rosterlake.operators.snapshots import EmptyArchiveError
 from rosterlake.session import session_settings
 from tests.support import bag, run_sql
 
-AREAS = ("jobs", "archive", "staging", "gold", "reports", "history", "streams")
+AREAS = ("jobs", "upkeep", "archive", "staging", "gold", "reports", "history", "streams")
 NEED_A_SNAPSHOT = {
     "bronze_latest",
+    "gold_serving",
     "medallion_run",
     "silver_load",
     "silver_load_recovery",

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from rosterlake.model import BIGINT, schema
 from rosterlake.operators.joins import Lookup, fits_broadcast, narrowed_to
+from rosterlake.operators.merge import unseen_abilities
 from rosterlake.operators.ordering import with_group_places, with_positions
 from rosterlake.operators.spreading import spread
+from rosterlake.operators.views import name_pieces
 from rosterlake.operators.words import occurrences, with_words
 from rosterlake.queries import archive, gold, history, reports, staging
 from rosterlake.session import session_settings
-from rosterlake.sources.tables import read_silver
+from rosterlake.sources.tables import read_silver, read_staged
 from tests.support import bag, frame, physical_plan
 
 
@@ -85,6 +87,28 @@ def test_positions_equal_a_sort_in_one_place(spark, as_if_large):
         assert found == [(position, row[2]) for position, row in enumerate(expected, 1)]
 
 
+def test_a_hot_owner_with_sparse_ids_is_listed_in_a_few_even_pieces(spark, skewed, as_if_large):
+    abilities = skewed.selectExpr("key AS entity_id", "xxhash64(id) AS id", "string(id) AS name")
+    pieces = spark.sql(name_pieces("FROM {rows}", "entity_id", "entity_id, id"), rows=abilities)
+    sizes = [row.size for row in pieces.collect() if row.entity_id == 0]
+    assert sum(sizes) == 10_000 and 3 <= len(sizes) <= 4 and max(sizes) < 5000
+
+
+def test_finished_rosters_are_neither_joined_nor_shuffled(spark, sample_dir):
+    plan = physical_plan(gold.entities_by_category(spark, sample_dir))
+    assert not re.search("Join|Exchange", plan[: plan.index("partial_listagg(piece")])
+
+
+def test_the_texts_of_stored_abilities_are_dropped_before_any_shuffle(spark, sample_dir):
+    offered = {"power": read_staged(spark, sample_dir).power}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        unseen = unseen_abilities(
+            read_silver(spark, sample_dir), offered, order=["stage_id"], load_time=F.now()
+        )
+        plan = physical_plan(unseen["power"])
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n(.*Filter.*\n)?.*Scan.*description", plan)
+
+
 def test_statistics_read_only_the_owner_of_each_ability(spark, sample_dir):
     plan = physical_plan(gold.entity_statistics(spark, sample_dir))
     assert plan.count("ReadSchema: struct<entity_id:bigint>") == 2

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rosterlake.model import BIGINT, ENTITY, PAGE, RESPONSE, STRING, TIMESTAMP, schema
 from rosterlake.sources.formats import Table
 from rosterlake.sources.lakehouse import Lakehouse
-from rosterlake.sources.landing import landed_responses, read_landing, write_landing
+from rosterlake.sources.landing import arrow_uri, landed_responses, read_landing, write_landing
 from rosterlake.sources.scratch import CHECKPOINT_DIR, scratch_folder
 from rosterlake.sources.store import TableStore
 from tests.support import bag, day, frame, snapshot
@@ -76,9 +76,7 @@ def test_compaction_keeps_every_row_in_few_folders(spark, root):
         version = store.compact(version, fan_in=2)
     assert bag(store.current().read("left")) == bag(spark.range(5))
     assert len(version.paths("left")) == 2
-
-    unused = store.unused_paths(version)
-    assert sorted(unused + version.paths("left")) == sorted(map(str, Path(root, "left").iterdir()))
+    assert all(store.is_own_folder(folder.name) for folder in Path(root, "left").iterdir())
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
@@ -141,6 +139,19 @@ def test_landed_files_come_back_byte_for_byte(spark, tmp_path):
     )
 
 
+def test_landing_folders_are_addressed_as_the_session_addresses_them(spark):
+    assert arrow_uri(spark, "hdfs://node:8020/a b") == "hdfs://node:8020/a%20b"
+    assert arrow_uri(spark, "s3a://bucket/in") == "s3://bucket/in"
+    # A made-up endpoint; nothing connects to it.
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.s3a.endpoint", "http://store.example")
+    try:
+        found = arrow_uri(spark, "s3a://bucket/in")
+    finally:
+        hadoop.unset("fs.s3a.endpoint")
+    assert found == "s3://bucket/in?scheme=http&endpoint_override=store.example"
+
+
 def test_a_misnamed_landed_file_is_an_error(spark, tmp_path):
     (tmp_path / "notes.json").write_text("{}")
     with pytest.raises(PySparkException, match="notes.json"):

@@ -97,6 +97,29 @@ def test_a_snapshot_that_is_still_being_written_is_not_taken(spark, lake):
     assert follow_archive(lake).finish().read("entity").isEmpty()
 
 
+def test_a_snapshot_delivered_in_two_files_is_judged_whole(spark, tmp_path, root):
+    def silver_ids_after(pages: list[tuple], is_complete: bool) -> set[int]:
+        deliver(tmp_path, "bronze_pages", pages)
+        if is_complete:
+            Path(table_path(str(tmp_path), "bronze_pages"), "_SUCCESS").touch()
+        return {row.id for row in streams.silver_stream(spark, str(tmp_path), root).collect()}
+
+    for name in ("silver_entity", "silver_power", "silver_gadget"):
+        deliver(tmp_path, name, [])
+    # Made up for the test: the second page is deliberately cut off.
+    sound, corrupt = snapshot(2, day(2), [entry(2)], '{"list": [')
+    assert silver_ids_after(snapshot(1, day(1), [entry(1)]), is_complete=True) == {1}
+    before = Lakehouse.open(spark, root).silver.current()
+    assert silver_ids_after([sound], is_complete=False) == {1}
+    assert silver_ids_after([corrupt], is_complete=True) == {1}
+    after = Lakehouse.open(spark, root).silver.current()
+    rewritten = [name for name in after.folders if after.paths(name) != before.paths(name)]
+    assert rewritten == ["load_log"]
+
+    assert silver_ids_after(snapshot(3, day(3), [entry(3)]), is_complete=True) == {1, 3}
+    assert Lakehouse.open(spark, root).bronze.read().count() == 4
+
+
 @pytest.mark.parametrize("crash_after_commit", [False, True])
 def test_a_batch_is_applied_once_despite_a_crash(spark, tmp_path, root, crash_after_commit):
     deliver(tmp_path, "entity_removals", [(1, 7, day(1))])

@@ -8,6 +8,7 @@ from rosterlake.model import ENTITY, PAGE
 from rosterlake.operators import balance, reports, views
 from rosterlake.plans.loading import load_latest
 from rosterlake.plans.publishing import publish_gold
+from rosterlake.session import separate_session
 from rosterlake.sources.lakehouse import Lakehouse
 from tests.support import bag, catalogue, day, entry, frame, in_order, snapshot
 
@@ -45,6 +46,15 @@ def test_unlisted_tiers_come_first_and_unknown_last(small):
     ]
 
 
+def test_the_tier_listing_has_the_names_in_the_order_of_the_tier_view(spark):
+    tiers = ["Seasonal", "Heirloom", "seasonal", "Heirloom", *["Unknown", None] * 2, "Rare"]
+    entities = frame(spark, ENTITY, zip(range(9), "abAdefghi", tiers, strict=True))
+    listed = [row.name for row in reports.tier_listing(entities).orderBy("position").collect()]
+    assert "".join(listed) == "bdAaifheg"
+    rosters = [row.entities for row in views.entities_by_tier(entities).collect()]
+    assert ", ".join(listed) == ", ".join(rosters)
+
+
 def test_shares_are_of_all_entities_and_the_ladder_is_a_parameter(small):
     assert in_order(views.tier_distribution(small.entity, ladder=["Epic", "Seasonal"])) == [
         ("Common", 1, 20.0, 1),
@@ -109,7 +119,7 @@ def test_published_views_follow_loads_from_this_handle_and_from_others(spark, la
     assert tuple(gold.verify()) == (0, 0, 0, 0, 0, None)
 
     lake.bronze.append(frame(spark, PAGE, snapshot(1, day(1), [entry(1, powers=[(7,)])])))
-    load_latest(lake)
+    load_latest(Lakehouse.open(separate_session(spark), root))
     assert bag(spark.table("dashboard_summary")) == bag([(1, 1, 0, 0, 0, day(1))])
 
     other = Lakehouse.open(spark, root).silver
