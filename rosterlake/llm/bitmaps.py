@@ -1,0 +1,48 @@
+"""A set of hashes as a bitmap of bounded size, for keeping most non-members out of a join."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_BYTES = 32 * 1024 * 1024
+
+
+@dataclass(frozen=True)
+class HashBitmap:
+    """Every member has its bit set. The more there are, the more other hashes find theirs set."""
+
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, hashes: Column, size_bytes: int) -> HashBitmap:
+        """Of 64-bit ``hashes`` of all ``rows``. Spark combines the bits of each cell."""
+        cells = np.zeros(min(size_bytes, MAX_BYTES) // 8 + 1, np.int64)
+        filled = (
+            rows.select(hashes.alias("hash"))
+            .groupBy(F.pmod(F.shiftright("hash", 6), len(cells)).alias("cell"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(hash & 63)))").alias("bits"))
+            .toArrow()
+        )
+        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(cells)
+
+    @property
+    def fill(self) -> float:
+        """The share of set bits, which is the chance that a non-member passes."""
+        return np.bitwise_count(self.cells.view(np.uint64)).mean() / 64
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash's bit is set."""
+        return self.cells[(hashes >> 6) % len(self.cells)] >> (hashes & 63) & 1 == 1
+
+    def may_hold_column(self, spark: SparkSession, hashes: Column) -> Column:
+        """``may_hold`` as a Spark expression."""
+        in_one_row = pa.ListArray.from_arrays([0, len(self.cells)], self.cells)
+        cells = spark.createDataFrame(pa.table({"cells": in_one_row})).scalar()
+        cell = F.get(cells, F.pmod(F.shiftright(hashes, 6), len(self.cells)).cast("int"))
+        return F.bit_get(cell, hashes.bitwiseAND(63).cast("int")) == 1

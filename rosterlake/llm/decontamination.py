@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm import arrays
 from rosterlake.llm.arrays import Ragged, Words, records
+from rosterlake.llm.bitmaps import HashBitmap
 from rosterlake.llm.rows import document_key, without
 from rosterlake.llm.tasks import map_texts, prepare_workers
 from rosterlake.operators.joins import Lookup
@@ -34,7 +35,7 @@ CONTAMINATED_PERCENT = 5
 
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _SEPARATORS = arrays.byte_class(_WORD.sub(b"", bytes(range(256))))
-_BITS_PER_WINDOW, _MAX_BITMAP_BITS = 1024, 1 << 28
+_BITMAP_BYTES_PER_WINDOW = 128
 
 # A phrase of some words, with the fingerprint of the k-gram that starts `lead` words into it. It
 # starts at word `start` of its text and serves windows of `length` words.
@@ -80,19 +81,13 @@ class _Sieve:
     """The window lengths of a benchmark, and a bitmap in which all its fingerprints are set."""
 
     lengths: list[int]
-    bitmap: np.ndarray
+    bitmap: HashBitmap
 
     @classmethod
     def of(cls, windows: DataFrame) -> _Sieve:
         count, lengths = windows.agg(F.count("*"), F.collect_set("length")).first()
-        bitmap = np.zeros(min(count * _BITS_PER_WINDOW, _MAX_BITMAP_BITS) // 64 + 1, np.int64)
-        cells = (
-            windows.groupBy(F.pmod(F.shiftright("fingerprint", 6), len(bitmap)).alias("cell"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(fingerprint & 63)))").alias("bits"))
-            .toArrow()
-        )
-        bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-        return cls(lengths, bitmap)
+        size = count * _BITMAP_BYTES_PER_WINDOW
+        return cls(lengths, HashBitmap.of(windows, F.col("fingerprint"), size))
 
     def probe(self, texts: Ragged) -> pa.Array:
         """Each text's number of words, and the phrases around its fingerprints that pass."""
@@ -108,8 +103,7 @@ class _Sieve:
         runs = windows.with_values(chosen).runs()
         bounds, owners = np.append(runs.values, len(chosen)), runs.owners
         fingerprints = fingerprints[runs.values]
-        cells = self.bitmap[(fingerprints >> 6) % len(self.bitmap)]
-        for run in np.flatnonzero(cells >> (fingerprints & 63) & 1):
+        for run in np.flatnonzero(self.bitmap.may_hold(fingerprints)):
             row, first, last = owners[run], bounds[run], bounds[run + 1] - 1
             start = windows.values[first]
             place = (start - words.hashes.starts[row], chosen[first] - start)
