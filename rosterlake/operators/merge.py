@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.rules import storable_name
 from rosterlake.model import ABILITY, ABILITY_VALUES, ENTITY, ENTITY_VALUES, NAME_LIMIT, Catalogue
-from rosterlake.operators.joins import Lookup, fits_broadcast
+from rosterlake.operators.bitmaps import HashBitmap
+from rosterlake.operators.joins import Lookup, broadcast_limit, fits_broadcast
 from rosterlake.operators.ordering import first_per_key, last_per_key
 from rosterlake.sources.concurrency import map_concurrently
+from rosterlake.sources.scratch import materialize
 
 
 def _added_columns(stored: DataFrame) -> list[str]:
@@ -120,22 +122,24 @@ def unseen_abilities(
 ) -> dict[str, DataFrame]:
     """The rows to append to each ability table: the first write wins, and none is ever changed.
 
-    Most offers repeat what is stored, so the unseen ids are found first, without any text. If they
-    are measured to fit a broadcast, only their offers are sorted and shuffled.
+    Most offers repeat what is stored, so the unseen ids are found first, without any text. Their
+    offers are picked out before the shuffle: by the ids if these fit a broadcast, else by a bitmap.
     """
+    spark, id_hash = stored.entity.sparkSession, F.xxhash64("id")
 
     def unseen(kind: str) -> DataFrame:
         offers, known = offered[kind], stored.ability_tables()[kind].select("id")
-        new_ids = offers.select("id").distinct().join(known, "id", "left_anti")
+        new_ids = materialize(offers.select("id").distinct().join(known, "id", "left_anti"), "ids")
         if fits_broadcast(new_ids):
             rows = first_abilities(offers.join(F.broadcast(new_ids), "id", "left_semi"), order)
         else:
-            rows = first_abilities(offers, order).join(known, "id", "left_anti")
+            bitmap = HashBitmap.of(new_ids, id_hash, broadcast_limit(spark))
+            likely_new = offers.where(bitmap.may_hold_column(spark, id_hash))
+            rows = first_abilities(likely_new, order).join(new_ids, "id", "left_semi")
         audit = load_time.alias("created_at"), load_time.alias("updated_at")
         return rows.select("id", *ABILITY_VALUES, *audit)
 
-    tables = map_concurrently(stored.entity.sparkSession, unseen, offered)
-    return dict(zip(offered, tables, strict=True))
+    return dict(zip(offered, map_concurrently(spark, unseen, offered), strict=True))
 
 
 def coerce_abilities(staged: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def number_runs(responses: DataFrame, last_snapshot_id: int) -> DataFrame:
 def _without_copies(responses: DataFrame) -> DataFrame:
     """Each response once. Copies are found by their ids, and only their bodies are shuffled."""
     key = ["run_id", "response_id"]
-    repeated = Lookup(responses.groupBy(key).count().where("count > 1").select(key), key)
+    repeated = Lookup(materialize(responses.groupBy(key).count().where("count > 1"), "ids"), key)
     copies = repeated.join(responses, "left_semi").dropDuplicates(key)
     return repeated.join(responses, "left_anti").unionByName(copies)
 

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlake.model import BIGINT, schema
+from rosterlake.model import BIGINT, STAGE_ORDER, schema
 from rosterlake.operators.joins import Lookup, fits_broadcast, narrowed_to
 from rosterlake.operators.merge import unseen_abilities
 from rosterlake.operators.ordering import with_group_places, with_positions
@@ -103,12 +103,18 @@ def test_the_texts_of_stored_abilities_are_dropped_before_any_shuffle(spark, sam
     offered = {"power": read_staged(spark, sample_dir).power}
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         unseen = unseen_abilities(
-            read_silver(spark, sample_dir), offered, order=["stage_id"], load_time=F.now()
+            read_silver(spark, sample_dir), offered, order=STAGE_ORDER, load_time=F.now()
         )
         plan = physical_plan(unseen["power"])
     assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n(.*Filter.*\n)?.*Scan.*description", plan)
 
 
+def test_too_many_unseen_ids_to_broadcast_become_a_bitmap(spark, sample_dir, as_if_large):
+    stored, staged = read_silver(spark, sample_dir), read_staged(spark, sample_dir)
+    unseen = unseen_abilities(stored, {"power": staged.power}, order=STAGE_ORDER, load_time=F.now())
+    assert re.search(r"Filter .*bit_get", physical_plan(unseen["power"]))
+
+
 def test_statistics_read_only_the_owner_of_each_ability(spark, sample_dir):
     plan = physical_plan(gold.entity_statistics(spark, sample_dir))
     assert plan.count("ReadSchema: struct<entity_id:bigint>") == 2
