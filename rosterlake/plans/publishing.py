@@ -1,7 +1,7 @@
 """The gold job: making the layers and their eight views readable from SQL.
 
 Publishing stores a script of view definitions under ``<root>/gold``. A later session runs it once,
-through ``open_gold`` or ``spark-sql -i``, and from then on sees every commit of every process.
+as ``open_gold`` does, and from then on sees every commit of every process.
 """
 
 from __future__ import annotations

@@ -139,10 +139,12 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = adopt_tables(spark, data_dir)
     publish_gold(lake)
     publish_gold(lake).verify()
-    measures = {
-        (view,): spark.sql(f"SELECT {column} FROM {view}") for view, column in VIEW_MEASURES.items()
-    }
-    return control_totals(["view_name"], measures)
+    totals = (
+        f"SELECT '{view}' AS view_name, count(*) AS row_count,"
+        f" coalesce(sum({column}), 0) AS total FROM {view}"
+        for view, column in VIEW_MEASURES.items()
+    )
+    return spark.sql(" UNION ALL ".join(totals))
 
 
 def report_export(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from rosterlake.functions.sql_text import identifier, literal, literals
 from rosterlake.model import PAGE, Catalogue
 from rosterlake.sources.archive import APPEND
+from rosterlake.sources.concurrency import map_concurrently
 from rosterlake.sources.lakehouse import SILVER_TABLES, Lakehouse, generation_folder
 from rosterlake.sources.store import FOLDER, MANIFESTS, is_adopted
 
@@ -26,14 +27,17 @@ def describe_columns(lake: Lakehouse) -> None:
 
     SQL takes a table's columns from its first file, and an adopted table has none under the root.
     """
-    for name, columns in _SCHEMAS.items():
+
+    def describe(name: str) -> None:
         place = f"bronze/{APPEND}none" if name == "bronze" else f"silver/{name}/{FOLDER}none"
         folder = generation_folder(lake.root, 0) / place
         if not (folder / "columns.parquet").exists():
             content = io.BytesIO()
-            pq.write_table(to_arrow_schema(columns).empty_table(), content)
+            pq.write_table(to_arrow_schema(_SCHEMAS[name]).empty_table(), content)
             folder.publish("columns.parquet", content.getvalue())
 
+    map_concurrently(lake.spark, describe, _SCHEMAS)
+
 
 def _everywhere(lake: Lakehouse, place: str) -> str:
     return identifier(f"{lake.root.uri}/generation=*/{place}")
