@@ -122,8 +122,8 @@ def _sorted_out(segments: DataFrame, min_bytes: int, shard_bytes: int) -> DataFr
     shards = (segments.agg(F.sum("length")).first()[0] or 0) // shard_bytes + 1
     cores = segments.sparkSession.sparkContext.defaultParallelism
     return (
-        segments.select("doc", "offset", "data", F.pmod("anchor", F.lit(shards)).alias("shard"))
-        .repartition(max(shards // _SHARDS_PER_TASK, min(shards, 2 * cores)), "shard")
+        segments.selectExpr("doc", "offset", "data", f"int(pmod(anchor, {shards})) AS shard")
+        .repartitionById(max(shards // _SHARDS_PER_TASK, min(shards, 2 * cores)), "shard")
         .groupBy("shard")
         .applyInArrow(repeated_spans, _whole_spans(segments).schema)
     )
@@ -159,7 +159,8 @@ def _repeats(docs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
         else:
             found.append(_sorted_out(pieces, min_bytes, shard_bytes))
         spans = F.collect_set(F.struct("start", "end")).alias("spans")
-        return materialize(reduce(DataFrame.union, found).groupBy("doc").agg(spans), "repeats")
+        by_document = reduce(DataFrame.union, map(stored, found)).groupBy("doc")
+        return materialize(by_document.agg(spans), "repeats")
 
 
 def _cut_out(texts: Ragged, spans: pa.Array) -> pa.Array:
