@@ -117,29 +117,35 @@ def first_abilities(offered: DataFrame, order: Sequence[str]) -> DataFrame:
     return first_per_key(fitted.select("id", *order, *ABILITY_VALUES), ["id"], order)
 
 
-def unseen_abilities(
-    stored: Catalogue, offered: Mapping[str, DataFrame], *, order: Sequence[str], load_time: Column
-) -> dict[str, DataFrame]:
-    """The rows to append to each ability table: the first write wins, and none is ever changed.
+def _first_unseen(stored: DataFrame, offered: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The ``first_abilities`` whose ids are not stored.
 
     Most offers repeat what is stored, so the unseen ids are found first, without any text. Their
     offers are picked out before the shuffle: by the ids if these fit a broadcast, else by a bitmap.
     """
-    spark, id_hash = stored.entity.sparkSession, F.xxhash64("id")
+    if stored.isEmpty():
+        return first_abilities(offered, order)
+    new_ids = materialize(offered.select("id").distinct().join(stored, "id", "left_anti"), "ids")
+    if fits_broadcast(new_ids):
+        return first_abilities(offered.join(F.broadcast(new_ids), "id", "left_semi"), order)
+    spark, id_hash = offered.sparkSession, F.xxhash64("id")
+    bitmap = HashBitmap.of(new_ids, id_hash, broadcast_limit(spark))
+    likely_new = offered.where(bitmap.may_hold_column(spark, id_hash))
+    return first_abilities(likely_new, order).join(new_ids, "id", "left_semi")
+
+
+def unseen_abilities(
+    stored: Catalogue, offered: Mapping[str, DataFrame], *, order: Sequence[str], load_time: Column
+) -> dict[str, DataFrame]:
+    """The rows to append to each ability table: the first write wins, and none is ever changed."""
 
     def unseen(kind: str) -> DataFrame:
-        offers, known = offered[kind], stored.ability_tables()[kind].select("id")
-        new_ids = materialize(offers.select("id").distinct().join(known, "id", "left_anti"), "ids")
-        if fits_broadcast(new_ids):
-            rows = first_abilities(offers.join(F.broadcast(new_ids), "id", "left_semi"), order)
-        else:
-            bitmap = HashBitmap.of(new_ids, id_hash, broadcast_limit(spark))
-            likely_new = offers.where(bitmap.may_hold_column(spark, id_hash))
-            rows = first_abilities(likely_new, order).join(new_ids, "id", "left_semi")
+        rows = _first_unseen(stored.ability_tables()[kind], offered[kind], order)
         audit = load_time.alias("created_at"), load_time.alias("updated_at")
         return rows.select("id", *ABILITY_VALUES, *audit)
 
-    return dict(zip(offered, map_concurrently(spark, unseen, offered), strict=True))
+    tables = map_concurrently(stored.entity.sparkSession, unseen, offered)
+    return dict(zip(offered, tables, strict=True))
 
 
 def coerce_abilities(staged: DataFrame) -> DataFrame:
