@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import fits_broadcast
+from rosterlake.operators.bitmaps import HashBitmap
+from rosterlake.operators.joins import broadcast_limit, fits_broadcast
 
 
 def document_key() -> Column:
@@ -40,10 +41,22 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 def attach(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join the packed ``docs`` with a stored table that has one row per ``doc``.
 
-    If the table is measured to fit a broadcast, the texts are not shuffled.
+    If the table is measured to fit a broadcast, no text is shuffled. Otherwise a bitmap of its ids,
+    of the size of a broadcast, lets most of the other documents pass by the shuffle. Only when that
+    bitmap is too full to help are all of them shuffled.
     """
-    side = F.broadcast(findings) if fits_broadcast(findings) else findings.hint("merge")
-    return docs.select(packed(), document_key()).join(side, "doc", how)
+    rows = docs.select(packed(), document_key())
+    if fits_broadcast(findings):
+        return rows.join(F.broadcast(findings), "doc", how)
+    id_hash, side = F.xxhash64("doc.doc_id"), findings.hint("merge")
+    bitmap = HashBitmap.of(findings, id_hash, broadcast_limit(docs.sparkSession))
+    if bitmap.fill > 0.5:
+        return rows.join(side, "doc", how)
+    may_match = bitmap.may_hold_column(docs.sparkSession, id_hash)
+    joined = rows.where(may_match).join(side, "doc", how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(rows.where(~may_match), allowMissingColumns=True)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
