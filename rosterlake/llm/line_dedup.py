@@ -31,7 +31,7 @@ MIN_DOCUMENTS = 3
 SHARD_LINES = 100_000
 
 _SHARD_ROW = (
-    "shard bigint, probes bigint, level_words array<bigint>,"
+    "shard bigint, level_words array<bigint>,"
     " bitmap binary, fingerprints binary, counts binary, owners binary"
 )
 _ARRAY_TYPES = {"fingerprints": np.uint64, "counts": np.uint32, "owners": np.int64}
@@ -88,7 +88,6 @@ def _shard_row(lines: pa.Table) -> pa.Table:
     contents = {"fingerprints": keys[:, 1], "counts": counts, "owners": lines["owner"].to_numpy()}
     row = {
         "shard": lines["shard"][0].as_py(),
-        "probes": int(lines["documents"].to_numpy().sum()),
         "level_words": function.level_words,
         "bitmap": function.bitmap.tobytes(),
     }
@@ -157,14 +156,13 @@ def _probe_at_shards(
         drops = _Shard.of_row(row).drops(_keys_of(probes), doc_ids, min_documents)
         return probes.select(["doc", "number"]).filter(drops)
 
-    index = index.withColumn("copies", F.ceil(F.col("probes") / shard_lines))
-    probes = (
-        lines.withColumn("shard", F.pmod("high", shards))
-        .join(stored(index.select("shard", "copies")), "shard")
-        .withColumn("copy", F.pmod(F.xxhash64("doc", "number"), "copies"))
-        .drop("copies")
-    )
-    copies = index.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    lines = lines.withColumn("shard", F.pmod("high", shards))
+    demand = lines.groupBy("shard").agg(F.ceil(F.count("*") / shard_lines).alias("copies"))
+    demand = stored(demand.join(index, "shard", "left_semi"))
+    own_copy = F.pmod(F.xxhash64("doc", "number"), "copies")
+    probes = lines.join(demand, "shard").withColumn("copy", own_copy).drop("copies")
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    copies = index.join(demand, "shard").withColumn("copy", every_copy)
     return (
         probes.groupBy("shard", "copy")
         .cogroup(copies.groupBy("shard", "copy"))
