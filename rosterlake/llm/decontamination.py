@@ -28,7 +28,7 @@ from rosterlake.llm.rows import document_key, without
 from rosterlake.llm.tasks import map_texts, prepare_workers
 from rosterlake.operators.bitmaps import HashBitmap
 from rosterlake.operators.joins import Lookup
-from rosterlake.sources.scratch import materialize, working_tables
+from rosterlake.sources.scratch import Materializer, materialize, working_tables
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -111,14 +111,21 @@ class _Sieve:
             yield row, (fingerprints[run], length, *place, phrase)
 
 
-def _occurrences(probed: DataFrame, windows: DataFrame) -> DataFrame:
-    """Join the fingerprints and extend each hit: the ``start`` of every ``window`` in a row."""
+def _occurrences(probed: DataFrame, windows: DataFrame, stored: Materializer) -> DataFrame:
+    """Join the fingerprints and extend each hit: the ``start`` of every ``window`` in a row.
+
+    A hit is extended once for each place that its k-gram has in a window, however many windows of
+    a templated benchmark share that k-gram.
+    """
+    places = stored(windows.select("fingerprint", "length", "window_lead").distinct())
+    extended = "array_join(slice(split(phrase, ' '), greatest(skip, 0) + 1, length), ' ')"
     return (
         probed.select("row_no", F.inline("phrases"))
-        .join(windows, ["fingerprint", "length"])
+        .join(places, ["fingerprint", "length"])
         .withColumn("skip", F.col("lead") - F.col("window_lead"))
         .where("skip >= 0")
-        .where("array_join(slice(split(phrase, ' '), greatest(skip, 0) + 1, length), ' ') = window")
+        .withColumn("window", F.expr(extended))
+        .join(windows, ["window", "length"], "left_semi")
         .selectExpr("row_no", "start + skip AS start", "start + skip + length AS end", "window")
     )
 
@@ -173,7 +180,7 @@ def find_contamination(
         probed = docs.select(document_key(), F.monotonically_increasing_id().alias("row_no"), probe)
         probed = stored(probed.select("doc", "row_no", "probe.*"))
 
-        occurrences = stored(_occurrences(probed, windows.drop("item_ids")))
+        occurrences = stored(_occurrences(probed, windows, stored))
         found_items = (
             Lookup(windows.select("window", "item_ids"), ["window"])
             .join(occurrences)

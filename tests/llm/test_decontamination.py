@@ -69,6 +69,12 @@ def test_items_of_every_length_in_texts_full_of_equal_grams(spark, as_if_large):
     assert_like_brute_force(spark, list(enumerate([*texts, "a " * 99, "c d d d e e"])), items)
 
 
+def test_a_template_that_all_items_and_documents_share(spark):
+    items = [(n, f"{prose(0, 12)} {prose(n, 5)}") for n in range(1, 2000)]
+    rows = [(n, f"{prose(0, 12)} {prose(n, 30)}") for n in range(1990, 6000)]
+    assert_like_brute_force(spark, rows, items)
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b")]), ([(1, "a b")], [])])
 def test_empty_tables(spark, rows, items):
     assert_like_brute_force(spark, rows, items)
