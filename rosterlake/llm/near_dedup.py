@@ -7,8 +7,9 @@
    cannot tell apart are confirmed on their full sets. Only links that join components are emitted,
    fewer than the tile has nodes, so pairs never become rows.
 4. The first pass takes each block with the hub, which connects a large group of near copies in
-   linear work. The second meets whatever is still apart in a bucket with all the rest of it. So no
-   bucket is capped, and the work beyond the first pass follows the number of stragglers.
+   linear work. The second meets whatever is still apart in a bucket with all the rest of it, except
+   for nodes that have too much text of their own to be linked. So no bucket is capped, and a
+   passage that very many documents share does not make them all meet.
 """
 
 from __future__ import annotations
@@ -114,16 +115,16 @@ def _confirmed_links(suspects: DataFrame, texts: DataFrame, similarity: Similari
 
 
 def _buckets(distinct: DataFrame, block_nodes: int, stored: Materializer) -> DataFrame:
-    """Each ``node`` that shares a band key, with its ``load``, under that key's hub as ``bucket``.
+    """Each ``node`` that shares a band key, its ``size`` and ``load``, and the hub as ``bucket``.
 
     Near copies mostly have the same hub in every band, so they meet in a few buckets and not in
     one per band. A bucket unites at most as many keys as there are bands.
     """
-    load = ((1 + F.col("n_shingles") / _SHINGLES_PER_WEIGHT) / block_nodes).cast("float")
-    keyed = distinct.select(F.explode("bands").alias("band"), "node", load.alias("load"))
+    load = ((1 + F.col("size") / _SHINGLES_PER_WEIGHT) / block_nodes).cast("float")
+    keyed = distinct.selectExpr("explode(bands) AS band", "node", "n_shingles AS size")
     hubs = keyed.groupBy("band").agg(F.min("node").alias("bucket"), F.count("*").alias("nodes"))
     shared = stored(hubs.where("nodes > 1").drop("nodes"))
-    return stored(keyed.join(shared, "band").drop("band").distinct())
+    return stored(keyed.join(shared, "band").drop("band").distinct().withColumn("load", load))
 
 
 def _block(blocks: Column | str) -> Column:
@@ -144,6 +145,34 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, F.coalesce("least", "node").alias("component"))
 
 
+def _linkable(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, stored: Materializer
+) -> DataFrame:
+    """The ``members`` whose *own* shingles, which no other member has, leave room for a link.
+
+    A node's own shingles are in no intersection, and its partner's add to the union.
+    """
+
+    def signed_sets(chunk: Ragged) -> pa.Array:
+        sets = similarity.sets(chunk)
+        return sets.to_lists(sets.values.view(np.int64))
+
+    texts = texts.join(members, "node", "left_semi")
+    own = (
+        texts.select("node", map_texts(signed_sets, "array<bigint>", "data").alias("shingles"))
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    members = stored(members.join(own, "node", "left").fillna({"own": 0}))
+    fewest = stored(members.groupBy("bucket").agg(F.min("own").alias("fewest_own")))
+    is_possible = similarity.is_reached(F.expr("size - own"), F.expr("size + fewest_own"))
+    return stored(members.join(fewest, "bucket").where(is_possible))
+
+
 def _straggler_tiles(members: DataFrame, stored: Materializer) -> DataFrame:
     """Tiles in which every node outside its bucket's heaviest component meets all other members.
 
@@ -194,7 +223,8 @@ def _linked_nodes(
     if cut.isEmpty():
         return components
     cut_members = stored(_with_components(members.join(cut, "bucket", "left_semi"), components))
-    further = links_within(_straggler_tiles(cut_members, stored))
+    linkable = _linkable(cut_members, texts, similarity, stored)
+    further = links_within(_straggler_tiles(linkable, stored))
     return components if further.isEmpty() else connected_components(links.union(further))
 
 

@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from rosterlake.llm import queries
+from rosterlake.llm import near_dedup, queries
 from rosterlake.llm.arrays import Ragged
 from rosterlake.llm.minhash import (
     SAMPLES,
@@ -85,6 +85,21 @@ def test_buckets_of_many_blocks_lose_no_link(spark, as_if_large):
     assert bag(groups.drop("doc")) == bag(brute_force(rows, CLOSE_COPIES))
 
 
+def test_of_many_variants_of_a_template_only_those_that_can_be_linked_all_meet(spark, monkeypatch):
+    texts = [f"{prose(0, 160)} {prose(seed, 30)}" for seed in range(1, 80)]
+    rows = list(enumerate([*texts, f"{texts[-1]} and more"]))
+    met, straggler_tiles = set(), near_dedup._straggler_tiles
+
+    def recorded(members, stored):
+        met.update(row.node for row in members.collect())
+        return straggler_tiles(members, stored)
+
+    monkeypatch.setattr(near_dedup, "_straggler_tiles", recorded)
+    groups = near_duplicate_groups(documents(spark, rows), CLOSE_COPIES, block_nodes=4)
+    assert bag(groups.drop("doc")) == bag(brute_force(rows, CLOSE_COPIES))
+    assert len(met) == 2
+
+
 def test_texts_heavier_than_a_block_still_meet(spark):
     rows = [(n, mutated(prose(n // 2, 30_000), n, 20)) for n in range(6)]
     groups = near_duplicate_groups(documents(spark, rows), block_nodes=1)
