@@ -9,24 +9,25 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, reduce
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from rosterlake.llm.arrays import WHITE_SPACE, Ragged, byte_class
+from rosterlake.llm.arrays import WHITE_SPACE, Ragged, byte_class, hash_pairs, ranges
 from rosterlake.sources.paths import StoragePath
 
 MERGED_AWAY = -1
 
 # Words repeat so often that large chunks save more lookups than they cost in cache misses.
-WORD_CHUNK_BYTES = 4 * 1024 * 1024
-_CACHED_WORDS, _CACHED_WORD_BYTES = 1_000_000, 40
+WORD_CHUNK_BYTES = 1024 * 1024
+_CACHE_SLOTS, _KEY_BYTES = 1 << 20, 24
 
 # Pre-tokenisers under which no token spans a cut of ``Vocabulary.distinct_words``: the byte-level
 # default pattern, and the pattern of vocabularies that mark word ends.
@@ -93,20 +94,47 @@ def merge_pairs(symbols: list[int], ranks: dict[tuple[int, int], int], products:
     return merges
 
 
-class WordCache(dict):
-    """The results of a function of words, kept within a fixed amount of memory."""
+def _cache_keys(words: Ragged) -> np.ndarray:
+    """Each word, padded and followed by its length, as a row of numbers; zeros if too long."""
+    lengths = np.where(words.lengths < _KEY_BYTES, words.lengths, 0)
+    keys = np.zeros((len(words), _KEY_BYTES), np.uint8)
+    keys[np.arange(_KEY_BYTES) < lengths[:, None]] = words.values[ranges(words.starts, lengths)]
+    keys[:, -1] = lengths
+    return keys.view(np.uint64)
 
-    def __init__(self, function: Callable[[bytes], object]) -> None:
-        super().__init__()
-        self._function = function
 
-    def __missing__(self, word: bytes) -> object:
-        result = self._function(word)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _CACHED_WORD_BYTES:
-            self[word] = result
-        return result
+class WordCache:
+    """The results of a function from words to lists of numbers, in arrays of fixed size.
+
+    A word has one slot, and displaces the word that was there. A long word, or one with more than
+    ``width`` numbers, is computed each time.
+    """
+
+    def __init__(self, function: Callable[[bytes], list[int]], width: int) -> None:
+        self._function, self._width = function, width
+        self._keys = np.zeros((_CACHE_SLOTS, _KEY_BYTES // 8), np.uint64)
+        self._sizes = np.zeros(_CACHE_SLOTS, np.uint8)
+        self._numbers = np.zeros((_CACHE_SLOTS, width), np.int32)
+
+    def results(self, words: pa.Array) -> Ragged:
+        """The function's result for each of the ``words``."""
+        keys = _cache_keys(Ragged.of_binary(words))
+        slots, is_short = reduce(hash_pairs, keys.T) % len(self._keys), keys[:, -1] > 0
+        missed = np.flatnonzero(~is_short | (self._keys[slots] != keys).any(axis=1))
+        computed = map(self._function, words.take(missed).to_numpy(zero_copy_only=False))
+        fresh = Ragged.of_lists(pa.array(list(computed), pa.list_(pa.int32())))
+
+        known = self._numbers[slots].ravel()
+        numbers = np.concatenate([known, fresh.values])
+        starts, sizes = self._width * np.arange(len(words)), self._sizes[slots].astype(np.int64)
+        starts[missed], sizes[missed] = len(known) + fresh.starts, fresh.lengths
+
+        fitting = missed[is_short[missed] & (sizes[missed] <= self._width)]
+        taken, firsts = np.unique(slots[fitting], return_index=True)
+        new = fitting[firsts]
+        self._keys[taken], self._sizes[taken] = keys[new], sizes[new]
+        self._numbers[taken] = numbers.take(starts[new, None] + np.arange(self._width), mode="clip")
+        return Ragged.of_lengths(numbers[ranges(starts, sizes)], sizes)
 
 
 class Vocabulary:
@@ -134,7 +162,7 @@ class Vocabulary:
             return cls(json.loads(StoragePath(spark, path).read_text()))
         return cls(json.loads(Path(path).read_bytes()))
 
-    def distinct_words(self, texts: Ragged) -> tuple[list[bytes], Ragged]:
+    def distinct_words(self, texts: Ragged) -> tuple[pa.Array, Ragged]:
         """Cut texts where no token can span: the distinct parts, and each text as their numbers.
 
         Under a pre-tokeniser for which no such places are known, each text is one part.
@@ -147,8 +175,7 @@ class Vocabulary:
         is_cut[texts.ends_of_rows()[0]] = True
         cuts = texts.places(is_cut)
         words = Ragged(data, np.append(cuts.values, len(data))).to_binary().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return distinct, cuts.with_values(words.indices.to_numpy())
+        return words.dictionary, cuts.with_values(words.indices.to_numpy())
 
     def symbol_runs(self, word: bytes) -> Iterator[list[int]]:
         """The initial symbols of each pre-token. A special string is one finished symbol."""

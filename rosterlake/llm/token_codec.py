@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from array import array
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +15,8 @@ from rosterlake.llm.bpe import MERGED_AWAY, WORD_CHUNK_BYTES, Vocabulary, WordCa
 from rosterlake.llm.rows import with_fields
 from rosterlake.llm.tasks import map_batches, map_texts, prepare_workers
 
+_CACHED_IDS_PER_WORD = 10
+
 
 def _byte_alphabet() -> dict[str, int]:
     """Byte-level vocabularies spell a visible byte as itself, and the others from U+0100 on."""
@@ -30,6 +31,14 @@ def _concatenated(strings: pa.Array, choices: Ragged) -> Ragged:
     return Ragged(chosen.values, chosen.offsets[choices.offsets])
 
 
+def _encode_word(vocabulary: Vocabulary, word: bytes) -> list[int]:
+    ids = []
+    for symbols in vocabulary.symbol_runs(word):
+        merge_pairs(symbols, vocabulary.ranks, vocabulary.products)
+        ids += [symbol for symbol in symbols if symbol != MERGED_AWAY]
+    return ids
+
+
 class TokenCodec:
     """Encodes and decodes chunks of texts with a byte-level vocabulary."""
 
@@ -39,9 +48,8 @@ class TokenCodec:
     def encode(self, texts: Ragged) -> Ragged:
         """The token ids of each text."""
         words, numbers = self._vocabulary.distinct_words(texts)
-        packed_ids = pa.array(list(map(self._packed_ids.__getitem__, words)), pa.large_binary())
-        ids = _concatenated(packed_ids, numbers)
-        return Ragged(ids.values.view(np.int32), ids.offsets // 4)
+        ids = Ragged.of_lists(self._word_ids.results(words).to_lists().take(numbers.values))
+        return Ragged(ids.values, ids.offsets[numbers.offsets])
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The text of each row of ids."""
@@ -50,16 +58,9 @@ class TokenCodec:
         texts = _concatenated(self._token_bytes, ids.with_values(known))
         return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
 
-    def _encode_word(self, word: bytes) -> bytes:
-        ids = array("i")
-        for symbols in self._vocabulary.symbol_runs(word):
-            merge_pairs(symbols, self._vocabulary.ranks, self._vocabulary.products)
-            ids.extend([symbol for symbol in symbols if symbol != MERGED_AWAY])
-        return ids.tobytes()
-
     @cached_property
-    def _packed_ids(self) -> WordCache:
-        return WordCache(self._encode_word)
+    def _word_ids(self) -> WordCache:
+        return WordCache(partial(_encode_word, self._vocabulary), _CACHED_IDS_PER_WORD)
 
     @cached_property
     def _token_bytes(self) -> pa.Array:

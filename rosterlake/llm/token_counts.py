@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,14 @@ from rosterlake.llm.bpe import WORD_CHUNK_BYTES, Vocabulary, WordCache, merge_pa
 from rosterlake.llm.tasks import map_texts, prepare_workers
 
 
+def _count_word(vocabulary: Vocabulary, word: bytes) -> list[int]:
+    counts = (
+        len(symbols) - merge_pairs(symbols, vocabulary.ranks, vocabulary.products)
+        for symbols in vocabulary.symbol_runs(word)
+    )
+    return [sum(counts)]
+
+
 class TokenCounter:
     """Counts a text's tokens as its initial symbols minus the merges among them."""
 
@@ -22,19 +30,12 @@ class TokenCounter:
     def count(self, texts: Ragged) -> np.ndarray:
         """The number of tokens in each text."""
         words, numbers = self._vocabulary.distinct_words(texts)
-        counts = np.fromiter(map(self._counts.__getitem__, words), np.int64, len(words))
-        return numbers.with_values(counts[numbers.values]).sums()
-
-    def _count_word(self, word: bytes) -> int:
-        vocabulary = self._vocabulary
-        return sum(
-            len(symbols) - merge_pairs(symbols, vocabulary.ranks, vocabulary.products)
-            for symbols in vocabulary.symbol_runs(word)
-        )
+        counts = self._counts.results(words).values
+        return numbers.with_values(counts[numbers.values]).sums(np.int64)
 
     @cached_property
     def _counts(self) -> WordCache:
-        return WordCache(self._count_word)
+        return WordCache(partial(_count_word, self._vocabulary), width=1)
 
 
 def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:

@@ -87,11 +87,15 @@ def test_a_vocabulary_with_other_rules_is_refused():
         bpe.Vocabulary(changed)
 
 
-def test_the_word_cache_is_bounded(monkeypatch):
-    monkeypatch.setattr(bpe, "_CACHED_WORDS", 3)
-    lengths = bpe.WordCache(len)
-    assert [lengths[b"x" * size] for size in (1, 2, 3, 4, 5, 500)] == [1, 2, 3, 4, 5, 500]
-    assert list(lengths.values()) == [4, 5]
+def test_the_word_cache_is_bounded_and_never_confuses_words(monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHE_SLOTS", 3)
+    computed = []
+    spelled = bpe.WordCache(lambda word: computed.append(word) or list(word), width=4)
+    words = [b"a", b"a\0", b"\0", b"abcd", b"abcde", b"x" * 23, b"x" * 24, b"x" * 25]
+    for batch in (words, words[::-1], [], [b"ab"], [b"ab"]):
+        results = spelled.results(pa.array(batch, pa.binary()))
+        assert [row.tolist() for row in results] == list(map(list, batch))
+    assert computed.count(b"ab") == 1 and len(computed) >= 2 * len(words) - 3 + 1
 
 
 def test_counting_odd_rows(spark):
