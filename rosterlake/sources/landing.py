@@ -45,14 +45,6 @@ def arrow_uri(spark: SparkSession, hadoop_uri: str) -> str:
     return f"{uri}?{query}" if query else uri
 
 
-def _write_file(file_system: FileSystem, path: str, body: pa.StringScalar) -> None:
-    if not file_system.get_file_info(path).is_file:
-        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-        with file_system.open_output_stream(draft) as file:
-            file.write(body.as_buffer())
-        file_system.move(draft, path)
-
-
 def write_landing(responses: DataFrame, folder: str) -> int:
     """Give each distinct response that has a body its own file; returns how many there are.
 
@@ -64,6 +56,14 @@ def write_landing(responses: DataFrame, folder: str) -> int:
     root.make_folder()
     uri = arrow_uri(responses.sparkSession, root.qualified())
 
+    # Both are sent to the executors by value, so these need not have the library.
+    def write_file(file_system: FileSystem, path: str, body: pa.StringScalar) -> None:
+        if not file_system.get_file_info(path).is_file:
+            draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+            with file_system.open_output_stream(draft) as file:
+                file.write(body.as_buffer())
+            file_system.move(draft, path)
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(uri)
         with ThreadPoolExecutor(_WRITES_IN_FLIGHT) as pool:
@@ -71,7 +71,7 @@ def write_landing(responses: DataFrame, folder: str) -> int:
                 for run_id in batch["run_id"].unique():
                     file_system.create_dir(f"{base}/{run_id}")
                 paths = map("{}/{}/{}.json".format, repeat(base), batch[0], batch[1])
-                done = list(pool.map(partial(_write_file, file_system), paths, batch["body"]))
+                done = list(pool.map(partial(write_file, file_system), paths, batch["body"]))
                 yield pa.record_batch({"files": [len(done)]})
 
     documents = (
