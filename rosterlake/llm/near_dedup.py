@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from rosterlake.llm.arrays import Ragged, mix, ranges, records
 from rosterlake.llm.minhash import Similarity, differing_bits, odd_sketches, sample_minima
 from rosterlake.llm.rows import attach, document_key, without
-from rosterlake.llm.tasks import map_texts, prepare_workers, utf8
+from rosterlake.llm.tasks import in_chunks, map_texts, prepare_workers, utf8
 from rosterlake.operators.components import connected_components
 from rosterlake.sources.scratch import Materializer, materialize, working_tables
 
@@ -97,7 +97,7 @@ def _confirmed_links(suspects: DataFrame, texts: DataFrame, similarity: Similari
 
     def confirm(circle: pa.Table) -> pa.Table:
         circle = circle.sort_by("component")
-        sets = similarity.sets(Ragged.of_binary(circle["data"].combine_chunks()))
+        sets = in_chunks(similarity.sets, Ragged.of_binary(circle["data"].combine_chunks()))
         members, numbers = np.unique(sets.values, return_inverse=True)
         sets, sizes, holder = sets.with_values(numbers), sets.lengths, np.full(len(members), -1)
 

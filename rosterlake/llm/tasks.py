@@ -57,6 +57,13 @@ def chunks(rows: Ragged, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     return pairwise([*firsts.tolist(), len(rows)])
 
 
+def in_chunks(function: Callable[[Ragged], Ragged], texts: Ragged) -> Ragged:
+    """``function(texts)`` of at least one text, with the working arrays of one chunk at a time."""
+    parts = [function(texts.rows(start, end)) for start, end in chunks(texts)]
+    lengths = np.concatenate([part.lengths for part in parts])
+    return Ragged.of_lengths(np.concatenate([part.values for part in parts]), lengths)
+
+
 def map_batches(function: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
     """``function`` of Arrow batches of the ``columns``, evaluated once per row.
 
