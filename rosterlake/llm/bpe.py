@@ -107,14 +107,16 @@ class WordCache:
     """The results of a function from words to lists of numbers, in arrays of fixed size.
 
     A word has one slot, and displaces the word that was there. A long word, or one with more than
-    ``width`` numbers, is computed each time.
+    ``width`` numbers, is computed each time. All numbers must fit the type ``kind``.
     """
 
-    def __init__(self, function: Callable[[bytes], list[int]], width: int) -> None:
+    def __init__(
+        self, function: Callable[[bytes], list[int]], width: int, kind: type = np.int32
+    ) -> None:
         self._function, self._width = function, width
         self._keys = np.zeros((_CACHE_SLOTS, _KEY_BYTES // 8), np.uint64)
         self._sizes = np.zeros(_CACHE_SLOTS, np.uint8)
-        self._numbers = np.zeros((_CACHE_SLOTS, width), np.int32)
+        self._numbers = np.zeros((_CACHE_SLOTS, width), kind)
 
     def results(self, words: pa.Array) -> Ragged:
         """The function's result for each of the ``words``."""

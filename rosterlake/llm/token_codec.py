@@ -60,7 +60,8 @@ class TokenCodec:
 
     @cached_property
     def _word_ids(self) -> WordCache:
-        return WordCache(partial(_encode_word, self._vocabulary), _CACHED_IDS_PER_WORD)
+        kind = np.uint16 if len(self._token_bytes) <= 1 << 16 else np.int32
+        return WordCache(partial(_encode_word, self._vocabulary), _CACHED_IDS_PER_WORD, kind)
 
     @cached_property
     def _token_bytes(self) -> pa.Array:

@@ -98,6 +98,15 @@ def test_the_word_cache_is_bounded_and_never_confuses_words(monkeypatch):
     assert computed.count(b"ab") == 1 and len(computed) >= 2 * len(words) - 3 + 1
 
 
+@pytest.mark.parametrize("number", [2**16 - 2, 2**16, 200_000])
+def test_large_ids_come_back_whole_from_the_word_cache(number):
+    changed = definition(ENCODING_VOCABULARY)
+    changed["model"]["vocab"]["the"] = number
+    codec, texts = TokenCodec(bpe.Vocabulary(changed)), Ragged.of_binary(pa.array(["the"]))
+    for ids in (codec.encode(texts), codec.encode(texts)):
+        assert ids.to_lists() == pa.array([[number]], pa.list_(pa.int32()))
+
+
 def test_counting_odd_rows(spark):
     docs = with_clashes(documents(spark, ODD_ROWS), "n_tokens")
     counted = count_tokens(docs, vocabulary_path(COUNTING_VOCABULARY)).collect()
