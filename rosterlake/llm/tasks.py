@@ -22,7 +22,8 @@ from rosterlake.sources.scratch import scratch_folder
 # Working arrays take tens of bytes per byte of text; at this size they stay in the CPU's cache.
 CHUNK_BYTES = 256 * 1024
 
-_ARROW_BATCH_SETTING, _ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+# A batch and its result are held several times over outside the heap, by the JVM and by Python.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "1m"
 _LIBRARY = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
