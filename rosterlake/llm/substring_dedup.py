@@ -6,9 +6,11 @@ sharded by anchor and each shard given a suffix array of its own. Consecutive wi
 their anchor and travel together as one *segment*. A segment whose anchor occurs only once in the
 corpus cannot hold a repeat, and stays behind.
 
-An anchor is *crowded* if its segments would overfill a shard. Equal segments of such anchors are
-merged, and the distinct ones are dealt anew by longer anchors. The longest is the window itself,
-so no shard is unbounded and no window is left out.
+An anchor is *crowded* if its segments make several *loads* of half a shard. Equal segments of such
+anchors are merged, and the distinct ones are searched load by load. Of the equal windows that meet
+there, as all do in a phrase said over and over, one goes on to stand for the others. What goes on
+is dealt anew by longer anchors. The longest is the window itself, so no shard is unbounded and no
+repeat is missed.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rosterlake.llm import arrays
@@ -82,14 +84,14 @@ def _shared_segments(
         cuts.groupBy("anchor")
         .agg(
             F.expr("count(*) > 1 OR any(recurs)").alias("is_shared"),
-            (F.sum("length") > shard_bytes // 2).alias("crowded"),
+            F.ceil(2 * F.sum("length") / shard_bytes).alias("loads"),
         )
         .where("is_shared")
     )
     wanted = (
         cuts.join(stored(shared), "anchor")
         .groupBy("doc", "offset")
-        .agg(F.collect_set(F.struct("start", "length", "anchor", "crowded")).alias("cuts"))
+        .agg(F.collect_set(F.struct("start", "length", "anchor", "loads")).alias("cuts"))
     )
     return stored(
         pieces.join(stored(wanted), ["doc", "offset"])
@@ -100,11 +102,33 @@ def _shared_segments(
             "substring(data, start + 1, length) AS data",
             "length",
             "anchor",
-            "crowded",
+            "loads",
         )
     )
 
 
+def _sharded(segments: DataFrame, key: str, shard_bytes: int, *columns: str) -> GroupedData:
+    """The ``columns`` in shards of about ``shard_bytes``, dealt by the hash expression ``key``."""
+    shards = (segments.agg(F.sum("length")).first()[0] or 0) // shard_bytes + 1
+    cores = segments.sparkSession.sparkContext.defaultParallelism
+    return (
+        segments.selectExpr(*columns, f"int(pmod({key}, {shards})) AS shard")
+        .repartitionById(max(shards // _SHARDS_PER_TASK, min(shards, 2 * cores)), "shard")
+        .groupBy("shard")
+    )
+
+
+def _stretches(
+    windows: Ragged, marked: np.ndarray, min_bytes: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of ``marked`` windows: its segment, its start in there, and its bytes' count."""
+    runs = windows.with_values(marked).runs()
+    owners, chosen = runs.owners, marked[runs.values]
+    starts = runs.values - windows.starts[owners]
+    lengths = np.diff(runs.values, append=len(marked)) + min_bytes - 1
+    return owners[chosen], starts[chosen].astype(np.int32), lengths[chosen].astype(np.int32)
+
+
 def _sorted_out(segments: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
     """The spans of repeated windows, from one suffix array per shard of anchors."""
 
@@ -112,21 +136,13 @@ def _sorted_out(segments: DataFrame, min_bytes: int, shard_bytes: int) -> DataFr
         texts = Ragged.of_binary(shard["data"].combine_chunks())
         windows = arrays.window_starts(texts, min_bytes)
         is_repeated = SuffixSorter(texts.values).repeated(windows.values, min_bytes)
-        runs = windows.with_values(is_repeated).runs()
-        owners = runs.owners
-        starts = shard["offset"].to_numpy()[owners] + runs.values - windows.starts[owners]
-        ends = starts + np.diff(runs.values, append=len(is_repeated)) + min_bytes - 1
-        spans = [shard["doc"].take(owners), starts.astype(np.int32), ends.astype(np.int32)]
-        return pa.table(spans, ["doc", "start", "end"]).filter(is_repeated[runs.values])
+        owners, starts, lengths = _stretches(windows, is_repeated, min_bytes)
+        starts += shard["offset"].to_numpy()[owners]
+        spans = [shard["doc"].take(owners), starts, starts + lengths]
+        return pa.table(spans, ["doc", "start", "end"])
 
-    shards = (segments.agg(F.sum("length")).first()[0] or 0) // shard_bytes + 1
-    cores = segments.sparkSession.sparkContext.defaultParallelism
-    return (
-        segments.selectExpr("doc", "offset", "data", f"int(pmod(anchor, {shards})) AS shard")
-        .repartitionById(max(shards // _SHARDS_PER_TASK, min(shards, 2 * cores)), "shard")
-        .groupBy("shard")
-        .applyInArrow(repeated_spans, _whole_spans(segments).schema)
-    )
+    shards = _sharded(segments, "anchor", shard_bytes, "doc", "offset", "data")
+    return shards.applyInArrow(repeated_spans, _whole_spans(segments).schema)
 
 
 def _whole_spans(segments: DataFrame) -> DataFrame:
@@ -145,17 +161,52 @@ def _merge_copies(segments: DataFrame, stored: Materializer) -> tuple[DataFrame,
     return distinct.select("segment.*"), _whole_spans(copied)
 
 
+def _merge_windows(
+    segments: DataFrame, min_bytes: int, shard_bytes: int, stored: Materializer
+) -> tuple[DataFrame, DataFrame]:
+    """Parts of the segments that hold each window once per shard, and the spans repeated in one.
+
+    The loads of an anchor go to consecutive shards, so the parts may still repeat one another.
+    """
+    columns = ["doc", "offset", "data", "length", "anchor"]
+
+    def merged(shard: pa.Table) -> pa.Table:
+        """The first occurrences with their ``data``, and the repeats without."""
+        texts = Ragged.of_binary(shard["data"].combine_chunks())
+        windows = arrays.window_starts(texts, min_bytes)
+        firsts = SuffixSorter(texts.values).first_places(windows.values, min_bytes)
+
+        def parts(marked: np.ndarray, with_data: bool) -> pa.Table:
+            owners, starts, lengths = _stretches(windows, marked, min_bytes)
+            data = pa.nulls(len(owners), pa.binary())
+            if with_data:
+                places = arrays.ranges(texts.starts[owners] + starts, lengths)
+                data = Ragged.of_lengths(texts.values[places], lengths).to_binary()
+            doc, offset, anchor = (shard[name].take(owners) for name in ("doc", "offset", "anchor"))
+            return pa.table([doc, offset.to_numpy() + starts, data, lengths, anchor], columns)
+
+        is_first, is_repeated = firsts == windows.values, np.bincount(firsts)[firsts] > 1
+        return pa.concat_tables([parts(is_first, True), parts(is_repeated, False)])
+
+    load = "anchor div 2 + pmod(xxhash64(doc, offset), loads)"
+    shards = _sharded(segments, load, shard_bytes, *columns)
+    both = stored(shards.applyInArrow(merged, segments.select(columns).schema))
+    return both.where("data IS NOT NULL"), _whole_spans(both.where("data IS NULL"))
+
+
 def _repeats(docs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
     """Each ``doc`` that has repeats, with ``spans`` that cover them, unordered and overlapping."""
     with working_tables(docs.sparkSession, "suffixes") as stored:
         pieces, found = _pieces(docs, min_bytes), []
         for anchor_bytes in _anchor_sizes(min_bytes):
             segments = _shared_segments(pieces, min_bytes, anchor_bytes, shard_bytes, stored)
-            found.append(_sorted_out(segments.where("NOT crowded"), min_bytes, shard_bytes))
-            if segments.where("crowded").isEmpty():
+            found.append(_sorted_out(segments.where("loads = 1"), min_bytes, shard_bytes))
+            crowded = segments.where("loads > 1")
+            if crowded.isEmpty():
                 break
-            pieces, copied = _merge_copies(segments.where("crowded"), stored)
-            found.append(copied)
+            distinct, copied = _merge_copies(crowded, stored)
+            pieces, repeated = _merge_windows(distinct, min_bytes, shard_bytes, stored)
+            found += [copied, repeated]
         else:
             found.append(_sorted_out(pieces, min_bytes, shard_bytes))
         spans = F.collect_set(F.struct("start", "end")).alias("spans")

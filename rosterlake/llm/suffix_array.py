@@ -80,15 +80,36 @@ class SuffixSorter:
 
         Such suffixes are neighbours in the suffix array. None may be shorter than ``length``.
         """
-        strings = sliding_window_view(self._text, length)
         is_repeated = np.zeros(len(self._text), bool)
-        for bucket in self.sorted_buckets(suffixes):
-            for first in range(0, len(bucket), BUCKET_SUFFIXES):
-                part = bucket[first : first + BUCKET_SUFFIXES + 1]
-                equal = np.flatnonzero(~_differs_from_previous(strings[part]))
-                is_repeated[part[equal]] = is_repeated[part[equal - 1]] = True
+        for bucket, starts_group in self._grouped_buckets(suffixes, length):
+            equal = np.flatnonzero(~starts_group)
+            is_repeated[bucket[equal]] = is_repeated[bucket[equal - 1]] = True
         return is_repeated[suffixes]
 
+    def first_places(self, suffixes: np.ndarray, length: int) -> np.ndarray:
+        """For each suffix, the least of those that start with the same ``length`` bytes.
+
+        The arguments are as for ``repeated``.
+        """
+        firsts = np.empty(len(self._text), np.int64)
+        for bucket, starts_group in self._grouped_buckets(suffixes, length):
+            least = np.minimum.reduceat(bucket, np.flatnonzero(starts_group))
+            firsts[bucket] = least[np.cumsum(starts_group) - 1]
+        return firsts[suffixes]
+
+    def _grouped_buckets(
+        self, suffixes: np.ndarray, length: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each sorted bucket, and where in it the first ``length`` bytes change."""
+        strings = sliding_window_view(self._text, length)
+        for bucket in self.sorted_buckets(suffixes):
+            starts_group = np.ones(len(bucket), bool)
+            for start in range(1, len(bucket), BUCKET_SUFFIXES):
+                end = start + BUCKET_SUFFIXES
+                part = bucket[start - 1 : end]
+                starts_group[start:end] = _differs_from_previous(strings[part])[1:]
+            yield bucket, starts_group
+
     def _order_by_prefix(self, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The order by the first ``PERIOD`` bytes, and where in it a new prefix starts."""
         prefixes = self._prefixes[suffixes]

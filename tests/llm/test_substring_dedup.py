@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 from collections import Counter
 from itertools import compress
+from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from rosterlake.llm import queries
+from rosterlake.llm import queries, substring_dedup
 from rosterlake.llm.substring_dedup import remove_repeats
 from rosterlake.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tests.llm.corpus import (
@@ -61,6 +62,16 @@ def test_the_buckets_in_order_are_the_suffix_array(text, step, bucket):
     assert np.concatenate(list(buckets)).tolist() == sorted(places, key=lambda at: text[at:])
 
 
+@settings(max_examples=150, deadline=None)
+@given(text=REPETITIVE, length=st.integers(8, 100))
+@example(text=b"a" * 40_000 + b"b" + b"a" * 90, length=100)
+def test_each_string_is_traced_to_its_first_place(text, length):
+    text = text.ljust(length)
+    places = np.arange(len(text) - length + 1)
+    firsts = SuffixSorter(np.frombuffer(text, np.uint8)).first_places(places, length)
+    assert firsts.tolist() == [text.index(text[at : at + length]) for at in places]
+
+
 def test_boundaries_overlaps_long_texts_and_odd_rows(spark):
     passage, long_text = prose(1, 100).replace("é", "x"), prose(2, 20_000)
     texts = [
@@ -93,6 +104,31 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark, as_if_large):
     assert outcome(result) == bag(brute_force(rows, 48))
 
 
+def test_a_phrase_said_over_and_over_does_not_become_a_row_per_byte(spark, monkeypatch):
+    merge_copies, merged = substring_dedup._merge_copies, []
+
+    def counting(segments, stored):
+        merged.append(segments.count())
+        return merge_copies(segments, stored)
+
+    monkeypatch.setattr(substring_dedup, "_merge_copies", counting)
+    # Spam made up for the test: no two runs of the phrase are equally long.
+    rows = [(n, f"{prose(n, 9)} {'buy more ' * (40 + n)}{prose(99 + n, 9)}") for n in range(60)]
+    result = remove_repeats(documents(spark, rows), shard_bytes=4000).collect()
+    assert outcome(result) == bag(brute_force(rows))
+    assert len(rows) <= sum(merged) <= 10 * len(rows)
+
+
+@pytest.mark.parametrize("min_bytes", [8, 24])
+def test_crowded_windows_meet_their_copies_in_other_shards(spark, as_if_large, min_bytes):
+    random = Random(min_bytes)
+    parts = ["a" * min_bytes, "ab" * min_bytes, "abc" * 5, "aaaa", "ab", *"bcdefgh"]
+    rows = [(n % 70 or None, "".join(random.choices(parts, k=14))) for n in range(120)]
+    rows += rows[:3]
+    result = remove_repeats(documents(spark, rows), min_bytes, shard_bytes=300).collect()
+    assert outcome(result) == bag(brute_force(rows, min_bytes))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_tables_without_a_window(spark, rows):
     assert outcome(remove_repeats(documents(spark, rows)).collect()) == bag(brute_force(rows))
