@@ -1,6 +1,7 @@
 """Kit sizes by tier and category: the heatmap, its subtotals and its outliers.
 
-``kits`` stands for the output of ``views.kit_sizes``. A *cell* is a tier with a category.
+``kits`` stands for the output of ``views.kit_sizes``. A *cell* is a tier with a category. A
+``weight`` is SQL for the number of entities that a row of ``kits`` stands for.
 """
 
 from __future__ import annotations
@@ -18,32 +19,33 @@ from rosterlake.operators.ordering import sum_before
 from rosterlake.sources.scratch import materialize
 
 
-def _totals_by_spelling(kits: DataFrame) -> DataFrame:
+def _totals_by_spelling(kits: DataFrame, weight: str = "1") -> DataFrame:
     """Additive totals for each pair of spellings, relabelled with their groups' shown spellings."""
+    is_full = f"power_count = {FULL_KIT} AND gadget_count = {FULL_KIT}"
     totals = kits.groupBy("tier", "category").agg(
-        F.expr("count(*) AS entity_count"),
-        F.expr(f"count_if(power_count = {FULL_KIT} AND gadget_count = {FULL_KIT}) AS full_both"),
-        F.expr("count_if(total_abilities = 0) AS empty_kits"),
-        F.expr("sum(power_count) AS powers"),
-        F.expr("sum(gadget_count) AS gadgets"),
-        F.expr("sum(total_abilities) AS abilities"),
+        F.expr(f"sum({weight}) AS entity_count"),
+        F.expr(f"sum(if({is_full}, {weight}, 0)) AS full_both"),
+        F.expr(f"sum(if(total_abilities = 0, {weight}, 0)) AS empty_kits"),
+        F.expr(f"sum(power_count * {weight}) AS powers"),
+        F.expr(f"sum(gadget_count * {weight}) AS gadgets"),
+        F.expr(f"sum(total_abilities * {weight}) AS abilities"),
     )
     return with_shown_spellings(totals, "tier", "category")
 
 
-def cell_totals(kits: DataFrame) -> DataFrame:
+def cell_totals(kits: DataFrame, weight: str = "1") -> DataFrame:
     """Each cell that has entities, with its ``entity_count`` and its number of ``abilities``."""
     return (
-        fully_labelled(_totals_by_spelling(kits))
+        fully_labelled(_totals_by_spelling(kits, weight))
         .groupBy("tier", "category")
         .agg(*sums(["entity_count", "abilities"]))
     )
 
 
-def average_abilities(kits: DataFrame) -> DataFrame:
+def average_abilities(kits: DataFrame, weight: str = "1") -> DataFrame:
     """The mean kit size of each cell that has entities, rounded half up to four decimals."""
     mean = exact_ratio("abilities", "entity_count", places=4)
-    return cell_totals(kits).selectExpr("tier", "category", f"{mean} AS avg_abilities")
+    return cell_totals(kits, weight).selectExpr("tier", "category", f"{mean} AS avg_abilities")
 
 
 def heatmap_cells(averages: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 Large tables are first aggregated by the plain spelling, which Spark can hash and combine before the
 shuffle. The functions here then work on that result, which has one row per spelling.
+
+A ``weight`` is SQL for the number of entities that a row stands for.
 """
 
 from __future__ import annotations
@@ -32,14 +34,16 @@ def merge_spellings(counts: DataFrame, label: str, within: Sequence[str] = ()) -
     return counts.groupBy(*within, folded(label)).agg(*merged).select(*counts.columns)
 
 
-def spelling_counts(entities: DataFrame, *keys: str) -> DataFrame:
+def spelling_counts(entities: DataFrame, *keys: str, weight: str = "1") -> DataFrame:
     """``entity_count`` for each exact spelling of the keys."""
-    return entities.groupBy(*keys).agg(F.expr("count(*) AS entity_count"))
+    return entities.groupBy(*keys).agg(F.expr(f"sum({weight}) AS entity_count"))
 
 
-def label_counts(entities: DataFrame, label: str, within: Sequence[str] = ()) -> DataFrame:
+def label_counts(
+    entities: DataFrame, label: str, within: Sequence[str] = (), weight: str = "1"
+) -> DataFrame:
     """``entity_count`` per label group. Null is a group of its own and stays null."""
-    return merge_spellings(spelling_counts(entities, *within, label), label, within)
+    return merge_spellings(spelling_counts(entities, *within, label, weight=weight), label, within)
 
 
 def by_dimension(entities: DataFrame, *keep: str) -> DataFrame:

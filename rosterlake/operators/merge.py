@@ -177,7 +177,7 @@ def without_entities(catalogue: Catalogue, requests: DataFrame) -> Catalogue:
     """The catalogue without the stored entities that ``entity_id`` names, and their abilities."""
     requested = requests.selectExpr("entity_id AS id").distinct()
     deleted = requested.join(catalogue.entity, "id", "left_semi").toDF("entity_id")
-    owners = Lookup(deleted, ["entity_id"])
+    owners = Lookup(materialize(deleted, "deleted"), ["entity_id"])
     return Catalogue(
         catalogue.entity.join(requested, "id", "left_anti"),
         *(

@@ -1,6 +1,7 @@
 """The datasets behind the charts and the summary report.
 
 ``kits`` stands for the output of ``views.kit_sizes``: one row per entity with its ability counts.
+A function with a ``weight`` also takes ``kit_groups``, given the column that has their sizes.
 """
 
 from __future__ import annotations
@@ -33,11 +34,17 @@ TIER_COLOURS = {
 OTHER_COLOUR = "#808080"
 
 
-def category_share(entities: DataFrame) -> DataFrame:
+def kit_groups(kits: DataFrame) -> DataFrame:
+    """The ``entity_count`` of each combination of label spellings and ability counts."""
+    counts = "power_count", "gadget_count", "total_abilities"
+    return labels.spelling_counts(kits, "tier", "category", *counts)
+
+
+def category_share(entities: DataFrame, weight: str = "1") -> DataFrame:
     """Pie-chart slices: each category's share as text with one decimal, the null group included."""
     share = ratio_text("100 * entity_count", labels.ALL_ENTITIES, places=1)
     return (
-        labels.label_counts(entities, "category")
+        labels.label_counts(entities, "category", weight=weight)
         .withColumns({"position": F.expr(labels.position_by_size("category")), "share": share})
         .withColumn("category", F.expr(labels.or_unknown("category")))
         .select("position", "category", "entity_count", "share")
@@ -50,11 +57,12 @@ def tagged_tiers(
     tags: Mapping[str, str] = TIER_COLOURS,
     default: str = OTHER_COLOUR,
     ladder: Sequence[str] = TIER_LADDER,
+    weight: str = "1",
 ) -> DataFrame:
     """Bar-chart data: entities per tier in tier order, each tier tagged by its exact spelling."""
     lookup = F.map_from_arrays(F.lit(list(tags)), F.lit(list(tags.values())))
     return (
-        labels.label_counts(entities, "tier")
+        labels.label_counts(entities, "tier", weight=weight)
         .withColumn("position", F.expr(labels.position_on_ladder("tier", [*ladder, UNKNOWN])))
         .selectExpr("position", f"{labels.or_unknown('tier')} AS tier", "entity_count")
         .withColumn("tier_tag", F.coalesce(F.try_element_at(lookup, "tier"), F.lit(default)))
@@ -91,13 +99,13 @@ def ability_points(kits: DataFrame) -> DataFrame:
     return kits.select("name", "power_count", "gadget_count", "total_abilities")
 
 
-def ability_count_histograms(kits: DataFrame) -> DataFrame:
+def ability_count_histograms(kits: DataFrame, weight: str = "1") -> DataFrame:
     """Entities per number of powers and per number of gadgets; numbers nobody has get no row."""
     counts = ", ".join(f"'{kind}', {kind}_count" for kind in KINDS)
     return (
-        kits.selectExpr(f"stack({len(KINDS)}, {counts}) AS (kind, ability_count)")
+        kits.selectExpr("*", f"stack({len(KINDS)}, {counts}) AS (kind, ability_count)")
         .groupBy("kind", "ability_count")
-        .agg(F.count("*").alias("entity_count"))
+        .agg(F.expr(f"sum({weight}) AS entity_count"))
         .orderBy("kind", "ability_count")
     )
 

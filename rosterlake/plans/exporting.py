@@ -26,7 +26,7 @@ from rosterlake.sources.scratch import cached, working_tables
 REPORT_FORMATS = ("parquet", "csv", "json")
 SUMMARY_TABLE = "summary_report/parquet"
 
-# A dataset is split into several files only when it has more rows than this.
+# The per-entity dataset is split into several files only when it has more rows than this.
 ROWS_PER_FILE = 100_000
 
 # The one dataset with a row per entity. It is only some columns of the kits, so it is not cached.
@@ -34,16 +34,20 @@ _POINTS = "ability_points"
 
 
 def report_datasets(
-    kits: DataFrame, summary: DataFrame, generated_at: datetime
+    kits: DataFrame, groups: DataFrame, summary: DataFrame, generated_at: datetime
 ) -> dict[str, DataFrame]:
-    """The datasets behind the charts and the summary report, by name."""
+    """The datasets behind the charts and the summary report, by name.
+
+    Those that name no entity are added up from ``groups``, the ``kit_groups`` of the ``kits``.
+    """
+    weight = "entity_count"
     return {
-        "category_share": reports.category_share(kits),
-        "tier_colours": reports.tagged_tiers(kits),
+        "category_share": reports.category_share(groups, weight),
+        "tier_colours": reports.tagged_tiers(groups, weight=weight),
         "top_entities": reports.top_entities(kits),
-        "ability_count_histograms": reports.ability_count_histograms(kits),
+        "ability_count_histograms": reports.ability_count_histograms(groups, weight),
         _POINTS: reports.ability_points(kits),
-        "abilities_pivot": balance.heatmap_cells(balance.average_abilities(kits)),
+        "abilities_pivot": balance.heatmap_cells(balance.average_abilities(groups, weight)),
         "summary_report": reports.summary_report(summary, generated_at),
     }
 
@@ -59,19 +63,21 @@ def export_reports(
     catalogue = lake.catalogue()
     summary = views.dashboard_summary(catalogue, lake.bronze.index())
     with working_tables(lake.spark, "reports") as stored, ExitStack() as caches:
-        datasets = report_datasets(stored(views.kit_sizes(catalogue)), summary, generated_at)
-        for name in datasets.keys() - {_POINTS}:
-            caches.enter_context(cached(datasets[name]))
-        sizes = map_concurrently(lake.spark, lambda rows: rows.count(), datasets.values())
+        kits = stored(views.kit_sizes(catalogue))
+        groups = stored(reports.kit_groups(kits))
+        datasets = report_datasets(kits, groups, summary, generated_at)
+        entities = groups.selectExpr("sum(entity_count)").first()[0]
+        point_files = math.ceil(entities / ROWS_PER_FILE) if entities else 1
 
         tables, contents = {}, {}
-        for (name, rows), size in zip(datasets.items(), sizes, strict=True):
+        for name, rows in datasets.items():
+            if name != _POINTS and len(formats) > 1:
+                caches.enter_context(cached(rows))
+            in_few_files = rows.coalesce(point_files if name == _POINTS else 1)
             tables |= {f"{name}/{kind}": Table(rows.schema, kind) for kind in REPORT_FORMATS}
-            if size:
-                in_few_files = rows.coalesce(math.ceil(size / ROWS_PER_FILE))
-                contents |= {f"{name}/{kind}": in_few_files for kind in formats}
+            contents |= {f"{name}/{kind}": in_few_files for kind in formats}
         export = ExportFolder(StoragePath(lake.spark, folder), tables)
-        export.replace(contents)
+        export.replace(contents, skip_empty=True)
     logger.info("Exported the reports to %s", folder)
     return export
 

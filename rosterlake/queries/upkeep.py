@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.model import Catalogue
+from rosterlake.model import Catalogue, union_all
 from rosterlake.operators.new_fields import NewField
 from rosterlake.operators.provenance import trace_rows
 from rosterlake.operators.totals import control_totals
@@ -49,20 +49,24 @@ def _changes(data_dir: str) -> dict[str, Callable[[Lakehouse], object]]:
 
 
 def _as_seen_by(reader: SparkSession, report_folder: str) -> list[tuple]:
-    """Each view's and dataset's ``(channel, name, row_count, total)``, by plain SQL and files."""
+    """Each view's and dataset's ``(channel, name, row_count, total)``, by plain SQL and files.
 
-    def look(place: tuple[str, str, str]) -> tuple:
+    It is one query, so the views share their lookups of the last commit and their equal shuffles.
+    """
+
+    def look(place: tuple[str, str, str]) -> DataFrame:
         channel, name, measure = place
         folder = f"{report_folder}/{name}/parquet"
+        key = f"'{channel}' AS channel", f"'{name}' AS name"
         if channel == "report" and not StoragePath(reader, folder).exists():
-            return channel, name, 0, 0.0
+            return reader.sql(f"SELECT {', '.join(key)}, 0L AS row_count, 0D AS total")
         rows = reader.sql(f"TABLE {name}") if channel == "view" else reader.read.parquet(folder)
-        total = f"double(coalesce(sum(CAST({measure} AS decimal(24, 4))), 0))"
-        return channel, name, *rows.selectExpr("count(*)", total).first()
+        total = f"double(coalesce(sum(CAST({measure} AS decimal(24, 4))), 0)) AS total"
+        return rows.selectExpr(*key, "count(*) AS row_count", total)
 
     channels = {"view": VIEW_MEASURES, "report": DATASET_MEASURES}
     places = [(channel, *item) for channel in channels for item in channels[channel].items()]
-    return map_concurrently(reader, look, places)
+    return union_all(map_concurrently(reader, look, places)).collect()
 
 
 def gold_serving(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:

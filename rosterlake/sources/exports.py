@@ -26,9 +26,10 @@ class ExportFolder:
     root: StoragePath
     tables: Mapping[str, Table]
 
-    def replace(self, contents: Mapping[str, DataFrame]) -> None:
+    def replace(self, contents: Mapping[str, DataFrame], skip_empty: bool = False) -> None:
         """Give each table its ``contents``; one that is not named is left without a folder.
 
+        With ``skip_empty``, so is one that turns out to have no rows.
         All tables are written before the first is swapped in, so a failed write changes nothing.
         The export before is kept under ``_superseded``, and nothing else in the folder is touched.
         Raises ``FileExistsError`` if a table's path is taken by something that no export made.
@@ -45,13 +46,19 @@ class ExportFolder:
                 self.tables[name].write(contents[name], (draft / name).uri)
                 (draft / name / _MARKER).create(b"")
 
+            def is_skipped(name: str) -> bool:
+                written = [(draft / name).uri]
+                return skip_empty and self.tables[name].scan(self.root.spark, written).isEmpty()
+
             def swap(name: str) -> None:
                 if name in previous:
                     (self.root / name).move_to(self.root / SUPERSEDED / stamp / name)
-                if name in contents:
+                if name in contents and not skipped[name]:
                     (draft / name).move_to(self.root / name)
 
             map_concurrently(self.root.spark, write, contents)
+            verdicts = map_concurrently(self.root.spark, is_skipped, contents)
+            skipped = dict(zip(contents, verdicts, strict=True))
             map_concurrently(self.root.spark, swap, self.tables)
 
     def read(self, name: str) -> DataFrame:

@@ -7,13 +7,19 @@ import json
 import pytest
 
 from rosterlake.model import ENTITY, KINDS, PAGE, RESPONSE
-from rosterlake.operators import reports, views
-from rosterlake.plans.exporting import REPORT_FORMATS, export_catalogue, export_reports
+from rosterlake.operators import balance, reports, views
+from rosterlake.plans.exporting import (
+    REPORT_FORMATS,
+    export_catalogue,
+    export_reports,
+    report_datasets,
+)
 from rosterlake.plans.medallion import run_all
 from rosterlake.queries import jobs
 from rosterlake.queries.workspace import adopt_tables
 from rosterlake.session import separate_session
 from rosterlake.sources.exports import SUPERSEDED
+from rosterlake.sources.scratch import materialize
 from rosterlake.sources.tables import read_silver
 from tests import row_model
 from tests.support import bag, catalogue, day, entry, frame, snapshot, table_rows
@@ -34,6 +40,31 @@ def test_formats_agree_and_a_later_export_replaces_everything(spark, awkward_dir
     assert bag(spark.read.parquet(f"{out}/{SUPERSEDED}/*/ability_points/parquet")) == points
 
 
+@pytest.mark.parametrize("copies", [0, 1, 3])
+def test_chart_totals_come_from_the_groups_and_equal_those_of_the_kits(spark, copies):
+    entities = [
+        (1, "Ada", "Rare", "Tank"),
+        (2, "Bo", "rare ", "TANK"),
+        (3, "", "Rare", "Tank"),
+        (4, None, None, ""),
+        (None, "Cy", "Epic", None),
+    ]
+    stored = catalogue(spark, entities * copies, [(1, 1), (2, 1), (3, 9), (4, None)], [(1, 2)])
+    kits = materialize(views.kit_sizes(stored), "kits")
+    groups = materialize(reports.kit_groups(kits), "groups")
+    summary = views.dashboard_summary(stored, frame(spark, PAGE, []))
+    datasets = report_datasets(kits, groups, summary, day(1))
+    from_kits = {
+        "category_share": reports.category_share(kits),
+        "tier_colours": reports.tagged_tiers(kits),
+        "ability_count_histograms": reports.ability_count_histograms(kits),
+        "abilities_pivot": balance.heatmap_cells(balance.average_abilities(kits)),
+    }
+    for name, expected in from_kits.items():
+        assert datasets[name].inputFiles() == groups.inputFiles()
+        assert bag(datasets[name]) == bag(expected)
+
+
 def test_an_export_never_displaces_a_folder_that_it_did_not_make(spark, tmp_path):
     (tmp_path / "documents").mkdir()
     with pytest.raises(FileExistsError, match="not made by an export"):

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from rosterlake.model import BIGINT, STAGE_ORDER, schema
 from rosterlake.operators.joins import Lookup, fits_broadcast, narrowed_to
-from rosterlake.operators.merge import unseen_abilities
+from rosterlake.operators.merge import unseen_abilities, without_entities
 from rosterlake.operators.ordering import with_group_places, with_positions
 from rosterlake.operators.spreading import spread
 from rosterlake.operators.views import name_pieces
 from rosterlake.operators.words import occurrences, with_words
 from rosterlake.queries import archive, gold, history, reports, staging
 from rosterlake.session import session_settings
-from rosterlake.sources.tables import read_silver, read_staged
+from rosterlake.sources.tables import read_silver, read_staged, read_table
 from tests.support import bag, frame, physical_plan
 
 
@@ -115,6 +115,12 @@ def test_too_many_unseen_ids_to_broadcast_become_a_bitmap(spark, sample_dir, as_
     assert re.search(r"Filter .*bit_get", physical_plan(unseen["power"]))
 
 
+def test_a_cascade_does_not_read_the_entities_again_for_their_abilities(spark, sample_dir):
+    stored = read_silver(spark, sample_dir)
+    remaining = without_entities(stored, read_table(spark, sample_dir, "entity_removals"))
+    assert set(stored.entity.inputFiles()).isdisjoint(remaining.abilities().inputFiles())
+
+
 def test_statistics_read_only_the_owner_of_each_ability(spark, sample_dir):
     plan = physical_plan(gold.entity_statistics(spark, sample_dir))
     assert plan.count("ReadSchema: struct<entity_id:bigint>") == 2
