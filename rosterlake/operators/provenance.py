Shuffle narrower rows in silver_provenance

Symptom: silver_provenance shuffled three times as many bytes as it read.
Evidence: over 0.08 GB, 227 of 244 MB came from the first aggregation, whose 3.9 million rows each carried a 32-byte digest that does not compress.
Fix: narrow those rows: keep 128 bits of the SHA-256 digest, which is only compared within one kind and id, and group by kind first so that the rest compresses better.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 812 -> 848 s, shuffle 2.49 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 47 -> 50 s, peak JVM execution memory of a task 705 -> 638 MB; at 6 GB of input CPU 2972 -> 3013 s, shuffle 15.10 -> 10.54 GB, spill 5.93 -> 1.93 GB, read 4.87 -> 4.87 GB, longest task 51 -> 53 s, peak JVM execution memory of a task 1141 -> 906 MB; with hot keys, at 1 GB of input CPU 791 -> 795 s, shuffle 2.49 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 46 -> 45 s, peak JVM execution memory of a task 705 -> 638 MB.

@@ -10,13 +10,17 @@ from rosterlake.functions.rules import storable_name
 from rosterlake.model import ENTRY_ORDER, Catalogue, union_all
 from rosterlake.operators.documents import RECORD_VALUES, page_entries, sound_records
 
+# Digests do not compress, so they are most of the shuffle. One is only ever compared within its own
+# kind and id, where 128 bits of SHA-256 mistake other values for a match with a chance of 2^-128.
+_DIGEST_BYTES = 16
+
 
 def _digested(records: DataFrame, *keep: str) -> DataFrame:
     """Records with one ``digest`` for all the values that a load would store of them."""
     storable = records.withColumns(
         {"name": storable_name(), "entity_id": F.expr("if(kind = 'entity', NULL, entity_id)")}
     )
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*RECORD_VALUES)), 256))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*RECORD_VALUES)), 256)).substr(1, _DIGEST_BYTES)
     return storable.withColumn("digest", digest).selectExpr("id", "kind", "digest", *keep)
 
 
@@ -25,6 +29,7 @@ def trace_rows(stored: Catalogue, archive: DataFrame) -> DataFrame:
 
     Sightings and stored rows meet in an aggregation and not in a join, so the pages are parsed
     once, no text is shuffled, and an id that fills the archive is combined before the shuffle.
+    With ``kind`` as the first key, the shuffled rows come in long runs that compress well.
     """
     place = f"struct({', '.join(ENTRY_ORDER)}, source) AS place"
     sightings = _digested(sound_records(page_entries(archive)), place)
@@ -40,9 +45,9 @@ def trace_rows(stored: Catalogue, archive: DataFrame) -> DataFrame:
     }
     return (
         union_all([sightings, _digested(stored.stacked(), "true AS is_stored")])
-        .groupBy("id", "kind", "digest")
+        .groupBy("kind", "id", "digest")
         .agg(*named(per_digest))
-        .groupBy("id", "kind")
+        .groupBy("kind", "id")
         .agg(*named(per_id))
         .where("matches IS NOT NULL")
         .selectExpr(
