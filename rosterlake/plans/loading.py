@@ -33,6 +33,9 @@ from rosterlake.sources.store import Properties, Version
 
 _ABILITY_PLACE = (*PLACE_IN_SNAPSHOT, "ability_pos")
 
+# A scan's filter names at most this many snapshots, so that it stays short for any backlog.
+_SNAPSHOTS_IN_FILTER = 32
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -52,9 +55,26 @@ def log_lines(entries: DataFrame, if_faulty: str = "refused") -> DataFrame:
     return snapshots.snapshot_findings(entries).withColumn("outcome", outcome).coalesce(1)
 
 
+def _past_skipped(entries: DataFrame, log: DataFrame) -> DataFrame:
+    """``entries`` with a filter that lets their scans pass over the largest skipped snapshots.
+
+    A snapshot's rows lie together, so Parquet leaves most of them unread, which a join cannot do.
+    Dates do not reach Parquet, so the filter names only numbers under which nothing is loaded.
+    """
+    skipped = (
+        log.groupBy("snapshot_id")
+        .agg(F.expr("any(outcome = 'loaded') AS loaded"), F.expr("sum(entry_count) AS size"))
+        .where("NOT loaded AND snapshot_id IS NOT NULL")
+    )
+    for line in skipped.orderBy(F.desc("size")).take(_SNAPSHOTS_IN_FILTER):
+        entries = entries.where(F.col("snapshot_id") != line.snapshot_id)
+    return entries
+
+
 def accepted_entries(entries: DataFrame, log: DataFrame) -> DataFrame:
     """The entries of the snapshots that ``log`` marks as loaded; the others are reported."""
-    warn_rows("Snapshot skipped", log.where("outcome != 'loaded'"))
+    if warn_rows("Snapshot skipped", log.where("outcome != 'loaded'")):
+        entries = _past_skipped(entries, log)
     return snapshots.entries_of(entries, log.where("outcome = 'loaded'"))
 
 

@@ -8,17 +8,20 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlake.model import BIGINT, STAGE_ORDER, schema
+from rosterlake.model import BIGINT, PAGE, STAGE_ORDER, schema
 from rosterlake.operators.joins import Lookup, fits_broadcast, narrowed_to
 from rosterlake.operators.merge import unseen_abilities, without_entities
 from rosterlake.operators.ordering import with_group_places, with_positions
+from rosterlake.operators.snapshots import checked_entries
 from rosterlake.operators.spreading import spread
 from rosterlake.operators.views import name_pieces
 from rosterlake.operators.words import occurrences, with_words
+from rosterlake.plans.loading import accepted_entries, log_lines
 from rosterlake.queries import archive, gold, history, reports, staging
 from rosterlake.session import session_settings
+from rosterlake.sources.scratch import materialize
 from rosterlake.sources.tables import read_silver, read_staged, read_table
-from tests.support import bag, frame, physical_plan
+from tests.support import bag, day, entry, frame, physical_plan, snapshot
 
 
 def largest_share(rows) -> float:
@@ -141,6 +144,20 @@ def test_only_a_scan_that_would_leave_cores_idle_is_redistributed(spark):
         assert largest_share(spread(narrow, "id")) < 2 / cores
 
 
+@pytest.mark.parametrize("further_refusals", [0, 50])
+def test_skipped_snapshots_are_left_out_at_the_scan(spark, further_refusals):
+    sound = [(1, day(1)), (1, day(1)), (2, day(2)), (None, day(3)), (3, None)]
+    refused = [(1, day(2)), (2, day(1)), (None, day(1)), (2, None), (4, day(1))]
+    refused += [(10 + number, day(4)) for number in range(further_refusals)]
+    pages = [page for key in sound for page in snapshot(*key, [entry(7)], [])]
+    pages += [page for key in refused for page in snapshot(*key, [entry(8), entry(None)])]
+    entries = materialize(checked_entries(frame(spark, PAGE, pages)), "entries")
+    accepted = accepted_entries(entries, log_lines(entries)).select("snapshot_id", "id")
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert re.search(r"PushedFilters: .*Not\(EqualTo\(snapshot_id", physical_plan(accepted))
+    assert bag(accepted) == bag([(1, 7), (1, 7), (2, 7)])
+
+
 def test_the_choice_of_snapshot_reaches_the_scan(spark, sample_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(archive.bronze_latest(spark, sample_dir))
